@@ -84,7 +84,7 @@ class AddressUpdate:
         )
         if publish:
             self.publish()
-        log.info("run %s %s", run_id, "finished" if publish else "stopped before publishing")
+        log.info("run %s %s", run_id, "finished" if publish else "has its reports; the addresses are not published yet")
         return summary
 
     @cached_property
@@ -136,8 +136,7 @@ class AddressUpdate:
         )
 
     def _once(self, table: PublishedTable, build: Callable[[], DataFrame]) -> DataFrame:
-        run_id = self.settings.run_id
-        return table.read(run_id) if run_id in table.labels() else table.publish(build(), run_id)
+        return table.publish_once(build, self.settings.run_id)
 
 
 def run_address_update(

@@ -7,7 +7,7 @@ nothing that a reader may be using is overwritten or deleted. A table has one wr
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
@@ -36,6 +36,10 @@ class PublishedTable:
         self._schemas[label] = rows.schema
         return self._spark.read.schema(rows.schema).parquet(folder)
 
+    def publish_once(self, build: Callable[[], DataFrame], label: str) -> DataFrame:
+        """The label's content, which is built and published only if there is none yet."""
+        return self.read(label) if label in self.labels() else self.publish(build(), label)
+
     def labels(self) -> list[str]:
         """The labels that have content, in the order in which they were published."""
         return list(self._current_folders())
