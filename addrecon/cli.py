@@ -31,20 +31,36 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run(args: argparse.Namespace) -> None:
     spark, settings = build_session(), _settings(args)
-    addresses = RunOutputs(spark, args.output).addresses.read(args.continue_from) if args.continue_from else None
-    job = run_address_update(
-        spark, args.input, args.output, settings, authority=_service(args), addresses=addresses, publish=args.publish
+    addresses = (
+        RunOutputs(spark, args.output).addresses.read(args.continue_from)
+        if args.continue_from
+        else None
+    )
+    run_address_update(
+        spark,
+        args.input,
+        args.output,
+        settings,
+        authority=_service(args),
+        addresses=addresses,
+        publish=args.publish,
+        log_changes=True,
     )
-    job.write_change_log()
 
 
 def _run_database(args: argparse.Namespace) -> None:
     spark = build_session()
     authority = _service(args) or (args.input and AuthoritySnapshot.read(spark, args.input))
     if not authority:
-        raise SystemExit("give the authority's snapshots with --input, or its service with --service")
-    credentials = {name: spark.conf.get(f"spark.addrecon.jdbc.{name}", None) for name in ("user", "password")}
-    database = Database.connect(spark, args.url, {name: value for name, value in credentials.items() if value})
+        raise SystemExit(
+            "give the authority's snapshots with --input, or its service with --service"
+        )
+    credentials = {
+        name: spark.conf.get(f"spark.addrecon.jdbc.{name}", None) for name in ("user", "password")
+    }
+    database = Database.connect(
+        spark, args.url, {name: value for name, value in credentials.items() if value}
+    )
     update_database(database, authority, args.output, _settings(args))
 
 
@@ -63,7 +79,11 @@ def _export(args: argparse.Namespace) -> None:
 def _query(args: argparse.Namespace) -> None:
     query = QUERIES[args.name]
     offered = {"settings": _settings(args), "output_dir": args.output}
-    taken = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
+    taken = {
+        name: value
+        for name, value in offered.items()
+        if name in inspect.signature(query).parameters
+    }
     result = query(build_session(), args.input, **taken)
     if args.to:
         _save(result, args.to, args.format)
@@ -78,45 +98,88 @@ def _list(_: argparse.Namespace) -> None:
 
 def _save(rows: DataFrame, path: str, file_format: str) -> None:
     """Write to a new folder. CSV keeps spaces and quotes the way that spreadsheets expect."""
-    csv = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    csv = {
+        "header": True,
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    }
     rows.write.format(file_format).options(**(csv if file_format == "csv" else {})).save(path)
 
 
 def _settings(args: argparse.Namespace) -> RunSettings:
-    return RunSettings(args.as_of, None if args.all_history else args.window_days, operator=args.operator or getpass.getuser())
+    return RunSettings(
+        args.as_of,
+        None if args.all_history else args.window_days,
+        operator=args.operator or getpass.getuser(),
+    )
 
 
 def _service(args: argparse.Namespace) -> LookupService | None:
     if not args.service:
         return None
     lot_url, address_url = args.service
-    return LookupService(HttpFetch({"lot": lot_url, "address": address_url}), connections=args.connections)
+    return LookupService(
+        HttpFetch({"lot": lot_url, "address": address_url}), connections=args.connections
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
     settings = argparse.ArgumentParser(add_help=False)
     now = datetime.now().replace(microsecond=0)
-    settings.add_argument("--as-of", type=datetime.fromisoformat, default=now, help="the run time; give it again to resume a run")
-    settings.add_argument("--window-days", type=int, default=RunSettings.window_days, help="what counts as recent")
+    settings.add_argument(
+        "--as-of",
+        type=datetime.fromisoformat,
+        default=now,
+        help="the run time; give it again to resume a run",
+    )
+    settings.add_argument(
+        "--window-days", type=int, default=RunSettings.window_days, help="what counts as recent"
+    )
     settings.add_argument("--all-history", action="store_true", help="use no window")
     settings.add_argument("--operator", help="the name for the run log; by default the login name")
 
     job = argparse.ArgumentParser(add_help=False, parents=[settings])
     job.add_argument("--output", required=True, help="the folder for reports and published tables")
-    job.add_argument("--service", nargs=2, metavar=("LOT_URL", "ADDRESS_URL"), help="ask the live service, not the snapshots")
-    job.add_argument("--connections", type=int, default=LookupService.connections, help="parallel requests to the service")
+    job.add_argument(
+        "--service",
+        nargs=2,
+        metavar=("LOT_URL", "ADDRESS_URL"),
+        help="ask the live service, not the snapshots",
+    )
+    job.add_argument(
+        "--connections",
+        type=int,
+        default=LookupService.connections,
+        help="parallel requests to the service",
+    )
 
-    parser = argparse.ArgumentParser(prog="addrecon", description="Repair incomplete addresses in a property register.")
+    parser = argparse.ArgumentParser(
+        prog="addrecon", description="Repair incomplete addresses in a property register."
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    run = commands.add_parser("run", parents=[job], help="run or resume the address update on an extract")
+    run = commands.add_parser(
+        "run", parents=[job], help="run or resume the address update on an extract"
+    )
     run.add_argument("--input", required=True, help="the folder of Parquet tables")
-    run.add_argument("--no-publish", dest="publish", action="store_false", help="stop once the reports are written")
-    run.add_argument("--continue-from", metavar="RUN_ID", help="start from the addresses that this run published")
+    run.add_argument(
+        "--no-publish",
+        dest="publish",
+        action="store_false",
+        help="stop once the reports are written",
+    )
+    run.add_argument(
+        "--continue-from", metavar="RUN_ID", help="start from the addresses that this run published"
+    )
     run.set_defaults(command=_run)
 
-    database = commands.add_parser("run-database", parents=[job], help="run the address update on a database")
-    database.add_argument("--url", action="append", required=True, help="a JDBC URL; repeat it to name fallbacks")
+    database = commands.add_parser(
+        "run-database", parents=[job], help="run the address update on a database"
+    )
+    database.add_argument(
+        "--url", action="append", required=True, help="a JDBC URL; repeat it to name fallbacks"
+    )
     database.add_argument("--input", help="the folder with the authority's two snapshot tables")
     database.set_defaults(command=_run_database)
 
@@ -135,7 +198,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--input", required=True, help="the folder of Parquet tables")
     query.add_argument("--output", help="the folder for whatever the query publishes")
-    query.add_argument("--to", help="a new folder for the result; without it the first rows are shown")
+    query.add_argument(
+        "--to", help="a new folder for the result; without it the first rows are shown"
+    )
     query.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
     query.set_defaults(command=_query)
 

@@ -35,7 +35,10 @@ LABEL_FORMAT = (
 
 def is_incomplete() -> Column:
     """Whether an address has no house number, lot number, road name or location descriptor."""
-    blank = (f"({name} IS NULL OR {name} = '')" for name in ("lot_no", "road_1_name", "location_descriptor"))
+    blank = (
+        f"({name} IS NULL OR {name} = '')"
+        for name in ("lot_no", "road_1_name", "location_descriptor")
+    )
     return F.expr(" AND ".join(["house_no_1 IS NULL", *blank]))
 
 

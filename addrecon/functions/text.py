@@ -12,7 +12,10 @@ def empty_to_null(rows: DataFrame) -> DataFrame:
     """Turn empty text into null in every string column. Text of spaces only is a value."""
     text = set(text_columns(rows.schema))
     return rows.selectExpr(
-        *(f"nullif(`{name}`, '') AS `{name}`" if name in text else f"`{name}`" for name in rows.columns)
+        *(
+            f"nullif(`{name}`, '') AS `{name}`" if name in text else f"`{name}`"
+            for name in rows.columns
+        )
     )
 
 

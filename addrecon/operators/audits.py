@@ -40,7 +40,9 @@ FOREIGN_KEYS = (
     ForeignKey("changes", EVENT_ID, "events", EVENT_ID),
     ForeignKey("changes", "from_responsibility_id", "responsibilities", "responsibility_id"),
     ForeignKey("changes", "to_responsibility_id", "responsibilities", "responsibility_id"),
-    ForeignKey("events", "responsibility_change_type_id", "codes", "code_id", "kind = 'change_type'"),
+    ForeignKey(
+        "events", "responsibility_change_type_id", "codes", "code_id", "kind = 'change_type'"
+    ),
 )
 
 
@@ -51,7 +53,11 @@ def integrity_audit(register: Register) -> DataFrame:
     shuffle and a hot value is reduced before it.
     """
     spark = register.properties.sparkSession
-    parts = [spark.range(len(FOREIGN_KEYS), numPartitions=1).selectExpr("int(id) AS key", "NULL AS value", "0 AS uses")]
+    parts = [
+        spark.range(len(FOREIGN_KEYS), numPartitions=1).selectExpr(
+            "int(id) AS key", "NULL AS value", "0 AS uses"
+        )
+    ]
     for number, key in enumerate(FOREIGN_KEYS):
         targets = getattr(register, key.target_table).where(key.target_rows)
         parts.append(getattr(register, key.table).selectExpr(str(number), key.column, "1"))
@@ -78,7 +84,9 @@ def integrity_audit(register: Register) -> DataFrame:
 
 def incomplete_backlog(register: Register, settings: RunSettings) -> DataFrame:
     """Suburbs ranked by current properties with an incomplete address, and how many have aged out."""
-    addresses = register.addresses.select("address_id", "suburb_id", is_incomplete().alias("is_incomplete"))
+    addresses = register.addresses.select(
+        "address_id", "suburb_id", is_incomplete().alias("is_incomplete")
+    )
     backlog = (
         register.properties.where(is_current())
         .join(addresses, "address_id")
@@ -87,19 +95,25 @@ def incomplete_backlog(register: Register, settings: RunSettings) -> DataFrame:
             F.expr("count(*) AS properties"),
             F.expr("count_if(is_incomplete) AS incomplete"),
             F.expr("count_if(is_incomplete) / count(*) AS incomplete_share"),
-            F.count_if(F.col("is_incomplete") & ~created_after(settings.window_start)).alias("aged_out"),
+            F.count_if(F.col("is_incomplete") & ~created_after(settings.window_start)).alias(
+                "aged_out"
+            ),
             F.expr("min(IF(is_incomplete, create_date, NULL)) AS oldest_incomplete"),
         )
         .join(broadcast_if_small(register.suburbs), "suburb_id", "left_semi")
     )
     backlog = stage(backlog, "backlog")
     magnitude = F.expr(f"{BANDS - 1} - length(bin(incomplete))")
-    ranks = with_running_totals(backlog.groupBy("incomplete").count(), F.desc("incomplete"), magnitude, at_least="count")
+    ranks = with_running_totals(
+        backlog.groupBy("incomplete").count(), F.desc("incomplete"), magnitude, at_least="count"
+    )
     ranks = ranks.selectExpr("incomplete", "int(at_least - count + 1) AS backlog_rank")
     return backlog.join(ranks, "incomplete").select(*backlog.columns, "backlog_rank")
 
 
-def daily_window_load(properties: DataFrame, addresses: DataFrame, settings: RunSettings) -> DataFrame:
+def daily_window_load(
+    properties: DataFrame, addresses: DataFrame, settings: RunSettings
+) -> DataFrame:
     """Per day with new automatic, incomplete properties, how many the trailing window then holds.
 
     A property enters on its day and leaves a window later. An address enters on each of its days
@@ -114,7 +128,9 @@ def daily_window_load(properties: DataFrame, addresses: DataFrame, settings: Run
         .groupBy("address_id", F.expr("CAST(create_date AS DATE) AS created"))
         .count()
         .withColumn("expires", F.date_add("created", settings.window_days))
-        .withColumn("next", F.lead("created").over(Window.partitionBy("address_id").orderBy("created")))
+        .withColumn(
+            "next", F.lead("created").over(Window.partitionBy("address_id").orderBy("created"))
+        )
     )
     moves = per_address_day.selectExpr(
         """stack(3, created,              count, count,  1,
@@ -122,28 +138,43 @@ def daily_window_load(properties: DataFrame, addresses: DataFrame, settings: Run
                     least(expires, next), 0L,    0L,     -1) AS (day, new_properties, properties, addresses)"""
     )
     days = moves.groupBy("day").agg(*(F.sum(name).alias(name) for name in moves.columns[1:]))
-    year = F.expr(f"least(greatest(year(day) - {settings.as_of.year} + {BANDS - 1}, 0), {BANDS - 1})")
+    year = F.expr(
+        f"least(greatest(year(day) - {settings.as_of.year} + {BANDS - 1}, 0), {BANDS - 1})"
+    )
     return (
-        with_running_totals(days, F.col("day"), year, window_properties="properties", window_addresses="addresses")
+        with_running_totals(
+            days, F.col("day"), year, window_properties="properties", window_addresses="addresses"
+        )
         .where("new_properties > 0")
         .select("day", "new_properties", "window_properties", "window_addresses")
     )
 
 
-def agency_dealings(changes: DataFrame, events: DataFrame, responsibilities: DataFrame) -> DataFrame:
+def agency_dealings(
+    changes: DataFrame, events: DataFrame, responsibilities: DataFrame
+) -> DataFrame:
     """Each agency's acquisitions and disposals per month, with its running balance."""
     dealings = events.where("create_date IS NOT NULL AND dealing_no <> ''")
-    transfers = changes.distinct().join(dealings.selectExpr(EVENT_ID, "trunc(date(create_date), 'MM') AS month"), EVENT_ID)
+    transfers = changes.distinct().join(
+        dealings.selectExpr(EVENT_ID, "trunc(date(create_date), 'MM') AS month"), EVENT_ID
+    )
     for side in ("from", "to"):
-        holders = responsibilities.selectExpr(f"responsibility_id AS {side}_responsibility_id", f"agency_id AS {side}_agency")
+        holders = responsibilities.selectExpr(
+            f"responsibility_id AS {side}_responsibility_id", f"agency_id AS {side}_agency"
+        )
         transfers = transfers.join(holders, f"{side}_responsibility_id")
     months_so_far = Window.partitionBy("agency_id").orderBy("month")
     return (
         transfers.where("from_agency IS DISTINCT FROM to_agency")
-        .selectExpr("month", "stack(2, to_agency, true, from_agency, false) AS (agency_id, acquired)")
+        .selectExpr(
+            "month", "stack(2, to_agency, true, from_agency, false) AS (agency_id, acquired)"
+        )
         .where("agency_id IS NOT NULL")
         .groupBy("agency_id", "month")
-        .agg(F.expr("count_if(acquired) AS acquisitions"), F.expr("count_if(NOT acquired) AS disposals"))
+        .agg(
+            F.expr("count_if(acquired) AS acquisitions"),
+            F.expr("count_if(NOT acquired) AS disposals"),
+        )
         .withColumn("running_net", F.expr("sum(acquisitions - disposals)").over(months_so_far))
     )
 

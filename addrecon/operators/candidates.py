@@ -41,7 +41,9 @@ def recent_dealings(events: DataFrame, codes: DataFrame, settings: RunSettings)
     settlement = F.col("settlement_date")
     settled = settlement.isNull() | ((settlement > start) & (settlement < moment(settings.as_of)))
     recent = created_after(settings.history_start) & created_after(settings.window_start)
-    types = codes.where("kind = 'change_type'").selectExpr("code_id AS responsibility_change_type_id")
+    types = codes.where("kind = 'change_type'").selectExpr(
+        "code_id AS responsibility_change_type_id"
+    )
     return (
         events.where("dealing_no <> ''")
         .where(recent & settled)
@@ -53,8 +55,12 @@ def recent_dealings(events: DataFrame, codes: DataFrame, settings: RunSettings)
 def acquisitions(changes: DataFrame, register: Register) -> DataFrame:
     """The event, property and new party of each change between two existing responsibilities."""
     sources = register.responsibilities.selectExpr("responsibility_id AS from_responsibility_id")
-    targets = register.responsibilities.withColumnRenamed("responsibility_id", "to_responsibility_id")
-    moved = changes.join(sources, "from_responsibility_id", "left_semi").join(targets, "to_responsibility_id")
+    targets = register.responsibilities.withColumnRenamed(
+        "responsibility_id", "to_responsibility_id"
+    )
+    moved = changes.join(sources, "from_responsibility_id", "left_semi").join(
+        targets, "to_responsibility_id"
+    )
     return _with_party(moved, register.codes).select(
         EVENT_ID, "property_id", F.coalesce(PARTY, F.lit(PRIVATE_PARTY)).alias(PARTY)
     )
@@ -76,7 +82,9 @@ def transacted_holdings(register: Register, settings: RunSettings) -> DataFrame:
 
 def auto_created_holdings(register: Register, settings: RunSettings) -> DataFrame:
     """Each new, automatically created property, once for each of its current responsibilities."""
-    return holdings(register.properties.where(is_new_automatic(settings)), current_holders(register))
+    return holdings(
+        register.properties.where(is_new_automatic(settings)), current_holders(register)
+    )
 
 
 def holdings(properties: DataFrame, holders: DataFrame) -> DataFrame:
@@ -100,23 +108,35 @@ def incomplete_addresses(addresses: DataFrame, suburbs: DataFrame) -> DataFrame:
 def candidate_rows(held: DataFrame, register: Register) -> DataFrame:
     """Keep the holdings whose address is incomplete, and repeat each for its current lots."""
     addresses = incomplete_addresses(register.addresses, register.suburbs)
-    incomplete = held.join(addresses.select("address_id", "address", "suburb_and_postcode"), "address_id")
+    incomplete = held.join(
+        addresses.select("address_id", "address", "suburb_and_postcode"), "address_id"
+    )
     return with_lot_keys(incomplete, register.property_lots, register.lots)
 
 
-def transacted_candidates(register: Register, settings: RunSettings, columns: Sequence[str] = CANDIDATE_COLUMNS) -> DataFrame:
+def transacted_candidates(
+    register: Register, settings: RunSettings, columns: Sequence[str] = CANDIDATE_COLUMNS
+) -> DataFrame:
     """The distinct candidate rows of recently transacted properties."""
-    return candidate_rows(transacted_holdings(register, settings), register).select(*columns).distinct()
+    return (
+        candidate_rows(transacted_holdings(register, settings), register)
+        .select(*columns)
+        .distinct()
+    )
 
 
-def auto_created_candidates(register: Register, settings: RunSettings, columns: Sequence[str] = CANDIDATE_COLUMNS) -> DataFrame:
+def auto_created_candidates(
+    register: Register, settings: RunSettings, columns: Sequence[str] = CANDIDATE_COLUMNS
+) -> DataFrame:
     """The candidate rows of new, automatically created properties. Repeated links repeat rows."""
     return candidate_rows(auto_created_holdings(register, settings), register).select(*columns)
 
 
 def select_candidates(register: Register, settings: RunSettings) -> DataFrame:
     """The rows of both rules together. A row that both find appears once for each."""
-    return transacted_candidates(register, settings).unionByName(auto_created_candidates(register, settings))
+    return transacted_candidates(register, settings).unionByName(
+        auto_created_candidates(register, settings)
+    )
 
 
 def candidate_lots(register: Register, settings: RunSettings) -> DataFrame:
@@ -125,11 +145,15 @@ def candidate_lots(register: Register, settings: RunSettings) -> DataFrame:
     These are the combinations in ``select_candidates``, but not as often as they occur there.
     That lets the two rules share one pass over the address and lot tables.
     """
-    held = transacted_holdings(register, settings).unionByName(auto_created_holdings(register, settings))
+    held = transacted_holdings(register, settings).unionByName(
+        auto_created_holdings(register, settings)
+    )
     columns = ("property_id", PARTY, "address_id")
     return candidate_rows(held.select(*columns).distinct(), register).select(*columns, "ptlotsecpn")
 
 
 def _with_party(responsibilities: DataFrame, codes: DataFrame) -> DataFrame:
-    agencies = codes.where("kind = 'agency'").selectExpr("code_id AS agency_id", f"nullif(name, '') AS {PARTY}")
+    agencies = codes.where("kind = 'agency'").selectExpr(
+        "code_id AS agency_id", f"nullif(name, '') AS {PARTY}"
+    )
     return responsibilities.join(broadcast_if_small(agencies), "agency_id", "left")

@@ -29,7 +29,10 @@ MERGE_GROUPS = 256
 
 
 def lookup_volume(
-    responsibilities: DataFrame, property_lots: DataFrame, lots: DataFrame, batch_size: int = BATCH_SIZE
+    responsibilities: DataFrame,
+    property_lots: DataFrame,
+    lots: DataFrame,
+    batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
     """The estimated distinct lot keys and requests of each current holder, and of ``all`` together."""
     holders = responsibilities.where(is_current()).select("property_id", "agency_id").distinct()
@@ -39,7 +42,9 @@ def lookup_volume(
         .agg(F.hll_sketch_agg("ptlotsecpn", HLL_LOG_REGISTERS).alias("sketch"))
     )
     return (
-        sketches.selectExpr("explode(array(coalesce(string(agency_id), 'private'), 'all')) AS holder", "sketch")
+        sketches.selectExpr(
+            "explode(array(coalesce(string(agency_id), 'private'), 'all')) AS holder", "sketch"
+        )
         .groupBy("holder")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("lot_keys"))
         .withColumn("requests", F.expr(f"(lot_keys + {batch_size - 1}) DIV {batch_size}"))
@@ -56,9 +61,24 @@ def latency_quantiles(responses: DataFrame) -> DataFrame:
     )
     return (
         timed.distinct()
-        .groupBy("layer", F.expr("CASE WHEN keys < 10 THEN '1-9' WHEN keys < 200 THEN '10-199' ELSE '200+' END AS size_band"))
-        .agg(F.count("*").alias("responses"), F.percentile_approx("elapsed_ms", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("ms"))
-        .selectExpr("layer", "size_band", "responses", "ms[0] AS p50_ms", "ms[1] AS p90_ms", "ms[2] AS p99_ms")
+        .groupBy(
+            "layer",
+            F.expr(
+                "CASE WHEN keys < 10 THEN '1-9' WHEN keys < 200 THEN '10-199' ELSE '200+' END AS size_band"
+            ),
+        )
+        .agg(
+            F.count("*").alias("responses"),
+            F.percentile_approx("elapsed_ms", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("ms"),
+        )
+        .selectExpr(
+            "layer",
+            "size_band",
+            "responses",
+            "ms[0] AS p50_ms",
+            "ms[1] AS p90_ms",
+            "ms[2] AS p99_ms",
+        )
     )
 
 
@@ -67,15 +87,28 @@ def hot_keys(min_share: float = 0.01, **sources: DataFrame) -> DataFrame:
 
     The cut lies at three quarters of the share, so that the sketch's error can hide none of them.
     """
-    tagged = (rows.where(has_propid()).selectExpr(f"'{name}' AS source", "propid") for name, rows in sources.items())
+    tagged = (
+        rows.where(has_propid()).selectExpr(f"'{name}' AS source", "propid")
+        for name, rows in sources.items()
+    )
     cut = 0.75 * min_share
     tracked = max(TRACKED_KEYS, int(30 / min_share))
     return (
         reduce(DataFrame.union, tagged)
         .groupBy("source", F.spark_partition_id() % MERGE_GROUPS)
-        .agg(F.expr(f"approx_top_k_accumulate(propid, {tracked}) AS sketch"), F.count("*").alias("rows"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(propid, {tracked}) AS sketch"),
+            F.count("*").alias("rows"),
+        )
         .groupBy("source")
-        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("rows").alias("total_rows"))
-        .selectExpr("source", f"inline(approx_top_k_estimate(sketch, {int(2 / cut)})) AS (propid, estimated_rows)", "total_rows")
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+            F.sum("rows").alias("total_rows"),
+        )
+        .selectExpr(
+            "source",
+            f"inline(approx_top_k_estimate(sketch, {int(2 / cut)})) AS (propid, estimated_rows)",
+            "total_rows",
+        )
         .where(F.col("estimated_rows") >= F.col("total_rows") * cut)
     )

@@ -32,7 +32,9 @@ def property_links(register: Register, authority: AuthoritySnapshot) -> DataFram
     ``properties_of_record`` count the rows that share the property and the record.
     """
     xref = _with_site(authority.xref, "ptlotsecpn").distinct()
-    records = stage(_with_site(authority.addresses.where(is_principal()), "objectid").distinct(), "sites")
+    records = stage(
+        _with_site(authority.addresses.where(is_principal()), "objectid").distinct(), "sites"
+    )
     reached = (
         _current_lot_keys(register)
         .distinct()
@@ -50,11 +52,18 @@ def property_links(register: Register, authority: AuthoritySnapshot) -> DataFram
         },
     )
     return counted.join(records, list(_SITE)).select(
-        "property_id", "address_id", "objectid", "lot_keys", "records_of_property", "properties_of_record"
+        "property_id",
+        "address_id",
+        "objectid",
+        "lot_keys",
+        "records_of_property",
+        "properties_of_record",
     )
 
 
-def sole_records(register: Register, authority: AuthoritySnapshot, attributes: Sequence[str]) -> DataFrame:
+def sole_records(
+    register: Register, authority: AuthoritySnapshot, attributes: Sequence[str]
+) -> DataFrame:
     """The current properties that reach exactly one record, with that record's ``attributes``.
 
     A property reaches one record if the least and the greatest that it reaches are the same, so
@@ -67,7 +76,11 @@ def sole_records(register: Register, authority: AuthoritySnapshot, attributes: S
         .groupBy(*_SITE)
         .agg(F.min("objectid").alias("least"), F.max("objectid").alias("greatest"))
     )
-    per_key = join_summary(_with_site(authority.xref, "ptlotsecpn"), per_site, _SITE).groupBy("ptlotsecpn").agg(*span)
+    per_key = (
+        join_summary(_with_site(authority.xref, "ptlotsecpn"), per_site, _SITE)
+        .groupBy("ptlotsecpn")
+        .agg(*span)
+    )
     return (
         join_summary(_current_lot_keys(register), per_key, ["ptlotsecpn"])
         .groupBy("property_id", "address_id")
@@ -80,21 +93,37 @@ def sole_records(register: Register, authority: AuthoritySnapshot, attributes: S
 
 def address_drift(register: Register, authority: AuthoritySnapshot) -> DataFrame:
     """Stored street addresses that differ from their one record, with a flag for each part."""
-    attributes = ("housenumberfirst", "roadname", "roadtype", "unitnumber", "suburbname", "postcode")
-    suburbs = register.suburbs.selectExpr("suburb_id", "name AS stored_suburb", "postcode AS stored_postcode")
+    attributes = (
+        "housenumberfirst",
+        "roadname",
+        "roadtype",
+        "unitnumber",
+        "suburbname",
+        "postcode",
+    )
+    suburbs = register.suburbs.selectExpr(
+        "suburb_id", "name AS stored_suburb", "postcode AS stored_postcode"
+    )
     stored = register.addresses.where(F.isnotnull("house_no_1") | folded("road_1_name").isNotNull())
     agrees = {
         "house_differs": F.expr("house_no_1 <=> housenumberfirst"),
         "road_name_differs": folded("road_1_name").eqNullSafe(folded("roadname")),
         "road_type_differs": folded("road_1_type").eqNullSafe(folded("roadtype")),
         "unit_differs": F.expr("unit_no <=> unitnumber"),
-        "suburb_differs": folded("stored_suburb").eqNullSafe(folded("suburbname")) & F.expr("stored_postcode <=> postcode"),
+        "suburb_differs": folded("stored_suburb").eqNullSafe(folded("suburbname")) & F.expr(
+            "stored_postcode <=> postcode"
+        ),
     }
     return (
         sole_records(register, authority, attributes)
         .join(stored, "address_id")
         .join(broadcast_if_small(suburbs), "suburb_id", "left")
-        .select("property_id", "address_id", "objectid", *((~same).alias(name) for name, same in agrees.items()))
+        .select(
+            "property_id",
+            "address_id",
+            "objectid",
+            *((~same).alias(name) for name, same in agrees.items()),
+        )
         .where(" OR ".join(agrees))
     )
 

@@ -31,7 +31,9 @@ def ambiguity_causes(lookup: Lookup) -> DataFrame:
     """
     links = ambiguous_links(lookup)
     ids = links.select("property_id", "unique_id", "records").distinct()
-    addresses = having(lookup.records, links, "unique_id").select("unique_id", fingerprint(*ADDRESS_ATTRIBUTES).alias("address"))
+    addresses = having(lookup.records, links, "unique_id").select(
+        "unique_id", fingerprint(*ADDRESS_ATTRIBUTES).alias("address")
+    )
     addresses = stage(addresses.distinct(), "addresses_per_id")
     common = addresses.groupBy("address").agg(F.count("*").alias("ids")).where("ids > 1")
     portions = (
@@ -66,7 +68,9 @@ def unmatched_causes(unmatched: DataFrame, authority: AuthoritySnapshot) -> Data
     keys = unmatched.groupBy("ptlotsecpn").agg(F.count_distinct("property_id").alias("properties"))
     keys = stage(keys, "unmatched_keys")
     recorded = (
-        authority.addresses.where(has_propid()).groupBy("propid").agg(F.count_if(is_principal()).alias("principals"))
+        authority.addresses.where(has_propid())
+        .groupBy("propid")
+        .agg(F.count_if(is_principal()).alias("principals"))
     )
     step = (
         F.when(~has_propid(), LOOKUP_STEPS.index("NO_PROPID"))
@@ -75,14 +79,26 @@ def unmatched_causes(unmatched: DataFrame, authority: AuthoritySnapshot) -> Data
         .otherwise(LOOKUP_STEPS.index("UNIQUE_ID_MISS"))
     )
     xref = authority.xref.join(keys, "ptlotsecpn", "left_semi")
-    furthest = join_summary(xref, recorded, ["propid"], "left").groupBy("ptlotsecpn").agg(F.max(step).alias("step"))
-    cause = F.get(F.lit(list(LOOKUP_STEPS)), F.coalesce("step", F.lit(LOOKUP_STEPS.index("NO_XREF"))))
-    return keys.join(furthest, "ptlotsecpn", "left").select("ptlotsecpn", "properties", cause.alias("cause"))
+    furthest = (
+        join_summary(xref, recorded, ["propid"], "left")
+        .groupBy("ptlotsecpn")
+        .agg(F.max(step).alias("step"))
+    )
+    cause = F.get(
+        F.lit(list(LOOKUP_STEPS)), F.coalesce("step", F.lit(LOOKUP_STEPS.index("NO_XREF")))
+    )
+    return keys.join(furthest, "ptlotsecpn", "left").select(
+        "ptlotsecpn", "properties", cause.alias("cause")
+    )
 
 
 def auto_created_exclusions(register: Register, settings: RunSettings) -> DataFrame:
     """Per property with an incomplete address, the first test of the automatic rule that it fails."""
-    holders = register.responsibilities.where(is_current()).groupBy("property_id").agg(F.count("*").alias("current_holders"))
+    holders = (
+        register.responsibilities.where(is_current())
+        .groupBy("property_id")
+        .agg(F.count("*").alias("current_holders"))
+    )
     lots = (
         current_links(register.property_lots)
         .join(current_lots(register.lots), "lot_id", "left_semi")
@@ -104,7 +120,12 @@ def auto_created_exclusions(register: Register, settings: RunSettings) -> DataFr
         register.properties.join(addresses, "address_id")
         .join(holders, "property_id", "left")
         .join(lots, "property_id", "left")
-        .select("property_id", F.coalesce(*failures, F.lit("SELECTED")).alias("verdict"), "current_holders", "current_lots")
+        .select(
+            "property_id",
+            F.coalesce(*failures, F.lit("SELECTED")).alias("verdict"),
+            "current_holders",
+            "current_lots",
+        )
         .fillna(0, ["current_holders", "current_lots"])
     )
 
@@ -115,21 +136,36 @@ def widened_candidates(register: Register, settings: RunSettings, months: int =
     The wider rule also takes complete addresses in an unknown suburb, accepts a dealing of any
     age, and asks for neither a lot nor a current holder.
     """
-    named = broadcast_if_small(register.suburbs.where(is_named_suburb()).selectExpr("suburb_id", "true AS named"))
+    named = broadcast_if_small(
+        register.suburbs.where(is_named_suburb()).selectExpr("suburb_id", "true AS named")
+    )
     addresses = (
         register.addresses.join(named, "suburb_id", "left")
-        .select("address_id", is_incomplete().alias("incomplete"), F.isnull("named").alias("unknown_suburb"))
+        .select(
+            "address_id",
+            is_incomplete().alias("incomplete"),
+            F.isnull("named").alias("unknown_suburb"),
+        )
         .where("incomplete OR unknown_suburb")
     )
     dealt = register.changes.join(register.events.where("dealing_no <> ''"), EVENT_ID, "left_semi")
     acquired = having(
-        register.responsibilities, dealt.selectExpr("to_responsibility_id AS responsibility_id"), "responsibility_id"
+        register.responsibilities,
+        dealt.selectExpr("to_responsibility_id AS responsibility_id"),
+        "responsibility_id",
     )
     transacted = acquired.select("property_id").distinct().withColumn("transacted", F.lit(True))
-    selected = candidate_lots(register, settings).select("property_id").distinct().withColumn("selected_by_job", F.lit(True))
+    selected = (
+        candidate_lots(register, settings)
+        .select("property_id")
+        .distinct()
+        .withColumn("selected_by_job", F.lit(True))
+    )
     flags = ["incomplete", "unknown_suburb", "transacted", "auto_created", "selected_by_job"]
     return (
-        register.properties.where(F.col("create_date") > moment(settings.as_of) - F.expr(f"INTERVAL {months} MONTHS"))
+        register.properties.where(
+            F.col("create_date") > moment(settings.as_of) - F.expr(f"INTERVAL {months} MONTHS")
+        )
         .withColumn("auto_created", is_automatic(settings))
         .join(addresses, "address_id")
         .join(transacted, "property_id", "left")

@@ -35,10 +35,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     while not passes or not edges.isEmpty():
         both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)").repartitionByRange("a", "b")
-        groups = both_ways.sortWithinPartitions("a").mapInArrow(_group_edges(len(passes)), "node bigint, root bigint")
+        groups = both_ways.sortWithinPartitions("a").mapInArrow(
+            _group_edges(len(passes)), "node bigint, root bigint"
+        )
         groups = stage(groups, "groups")
-        names = groups.groupBy("node").agg(F.min("root").alias("component"), F.max("root").alias("last"))
-        bridges = join_summary(groups, names.where("component < last"), ["node"]).where("component < root")
+        names = groups.groupBy("node").agg(
+            F.min("root").alias("component"), F.max("root").alias("last")
+        )
+        bridges = join_summary(groups, names.where("component < last"), ["node"]).where(
+            "component < root"
+        )
         edges = stage(bridges.selectExpr("component AS a", "root AS b").distinct(), "edges")
         passes.append(names.drop("last"))
     components = passes.pop()
@@ -60,13 +66,21 @@ def nearest_origins(edges: DataFrame) -> DataFrame:
     """
     children = edges.selectExpr("node AS parent").distinct().withColumn("is_child", F.lit(True))
     first_steps = join_summary(edges, children, ["parent"], "left").selectExpr(
-        "node", "IF(is_child, parent, NULL) AS lead", "1L AS hops", "IF(is_child, NULL, parent) AS origin", "true AS is_new"
+        "node",
+        "IF(is_child, parent, NULL) AS lead",
+        "1L AS hops",
+        "IF(is_child, NULL, parent) AS origin",
+        "true AS is_new",
     )
     states = [stage(first_steps, "origins")]
     while not states[-1].where("is_new AND origin IS NOT NULL").isEmpty():
         states.append(stage(_follow_leads(states[-1]), "origins"))
     found = reduce(DataFrame.union, states).where("is_new AND origin IS NOT NULL")
-    return found.groupBy("node").agg(F.expr("min(struct(hops, origin)) AS best")).select("node", "best.origin", "best.hops")
+    return (
+        found.groupBy("node")
+        .agg(F.expr("min(struct(hops, origin)) AS best"))
+        .select("node", "best.origin", "best.hops")
+    )
 
 
 def _follow_leads(state: DataFrame) -> DataFrame:
@@ -91,7 +105,9 @@ def _follow_leads(state: DataFrame) -> DataFrame:
         .where(f"origin IS NOT NULL OR (lead <> node AND hops < {ENDLESS})")
     )
     in_play = leads.selectExpr("explode(array(node, lead)) AS node")
-    kept = having(state.where("origin IS NOT NULL"), in_play, "node").withColumn("is_new", F.lit(False))
+    kept = having(state.where("origin IS NOT NULL"), in_play, "node").withColumn(
+        "is_new", F.lit(False)
+    )
     return (
         heard.unionByName(kept)
         .groupBy("node", "lead")
@@ -106,12 +122,16 @@ def _group_edges(seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     The functions are nested so that they travel with the job and executors need no copy of this
     package.
     """
-    scramble = np.random.default_rng(seed).integers(2**63, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    scramble = (
+        np.random.default_rng(seed).integers(2**63, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    )
     limit = EDGES_IN_MEMORY
 
     def roots(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         ends = np.concatenate([batch[side].to_numpy() for side in ("a", "b") for batch in batches])
-        _, first_seen, numbered = np.unique(ends.view(np.uint64) * scramble, return_index=True, return_inverse=True)
+        _, first_seen, numbered = np.unique(
+            ends.view(np.uint64) * scramble, return_index=True, return_inverse=True
+        )
         nodes, parent = ends[first_seen], np.arange(len(first_seen))
         a, b = np.split(numbered, 2)
         while len(a):

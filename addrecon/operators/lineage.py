@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from addrecon.operators.graphs import ENDLESS, connected_components, nearest_origins
 from addrecon.operators.lots import current_links, current_lots
-from addrecon.operators.skew import having, join_summary
+from addrecon.operators.skew import having, join_summary, lacking
 from addrecon.session import run_together
 from addrecon.sources.scratch import stage
 
@@ -17,7 +17,9 @@ from addrecon.sources.scratch import stage
 _NEVER = "TIMESTAMP_NTZ '+200000-01-01 00:00:00'"
 
 
-def cluster_properties(properties: DataFrame, property_lots: DataFrame, lots: DataFrame) -> DataFrame:
+def cluster_properties(
+    properties: DataFrame, property_lots: DataFrame, lots: DataFrame
+) -> DataFrame:
     """Every property with its cluster: all that it is tied to through shared lots or addresses.
 
     The properties that share something are each tied to the least of them, never to one another,
@@ -30,7 +32,9 @@ def cluster_properties(properties: DataFrame, property_lots: DataFrame, lots: Da
         .join(properties, "property_id", "left_semi")
         .selectExpr("property_id", "true AS is_lot", "lot_id AS shared_id")
     )
-    by_address = properties.dropna().selectExpr("property_id", "false AS is_lot", "address_id AS shared_id")
+    by_address = properties.dropna().selectExpr(
+        "property_id", "false AS is_lot", "address_id AS shared_id"
+    )
     shares = stage(by_lot.union(by_address), "shares")
     hubs = (
         shares.groupBy("is_lot", "shared_id")
@@ -39,14 +43,19 @@ def cluster_properties(properties: DataFrame, property_lots: DataFrame, lots: Da
     )
     ties = join_summary(shares, hubs, ["is_lot", "shared_id"]).where("hub < property_id")
     components = connected_components(ties.selectExpr("hub AS a", "property_id AS b"))
-    tied = stage(components.withColumnRenamed("node", "property_id").join(properties, "property_id"), "tied")
+    tied = stage(
+        components.withColumnRenamed("node", "property_id").join(properties, "property_id"), "tied"
+    )
     clusters = tied.groupBy("component").agg(
         F.min("property_id").alias("cluster_id"),
         F.count("*").alias("cluster_size"),
         F.count_distinct("address_id").alias("cluster_addresses"),
     )
     alone = properties.join(tied, "property_id", "left_anti").selectExpr(
-        "property_id", "property_id AS cluster_id", "1L AS cluster_size", "nvl2(address_id, 1L, 0L) AS cluster_addresses"
+        "property_id",
+        "property_id AS cluster_id",
+        "1L AS cluster_size",
+        "nvl2(address_id, 1L, 0L) AS cluster_addresses",
     )
     return alone.union(join_summary(tied, clusters, ["component"]).select(*alone.columns))
 
@@ -56,12 +65,22 @@ def trace_responsibilities(responsibilities: DataFrame, changes: DataFrame) -> D
 
     All three are null for one that only a cycle of transfers leads to.
     """
-    transfers = changes.selectExpr("from_responsibility_id AS parent", "to_responsibility_id AS node").where("parent <> node")
+    transfers = changes.selectExpr(
+        "from_responsibility_id AS parent", "to_responsibility_id AS node"
+    ).where("parent <> node")
     for end in ("parent", "node"):
-        transfers = transfers.join(responsibilities.selectExpr(f"responsibility_id AS {end}"), end, "left_semi")
+        transfers = transfers.join(
+            responsibilities.selectExpr(f"responsibility_id AS {end}"), end, "left_semi"
+        )
     transfers = stage(transfers.distinct(), "transfers")
-    agencies = responsibilities.selectExpr("responsibility_id AS origin", "agency_id AS origin_agency_id")
-    received = transfers.select("node").distinct().join(nearest_origins(transfers).join(agencies, "origin"), "node", "left")
+    agencies = responsibilities.selectExpr(
+        "responsibility_id AS origin", "agency_id AS origin_agency_id"
+    )
+    received = (
+        transfers.select("node")
+        .distinct()
+        .join(nearest_origins(transfers).join(agencies, "origin"), "node", "left")
+    )
     return responsibilities.join(received, F.expr("responsibility_id = node"), "left").selectExpr(
         "responsibility_id",
         "nvl2(node, origin, responsibility_id) AS origin_responsibility_id",
@@ -80,13 +99,19 @@ def find_successors(properties: DataFrame, property_lots: DataFrame) -> DataFram
     """
     spark = properties.sparkSession
     tenures = stage(_tenures(properties, property_lots), "tenures")
-    givers = tenures.where("expired AND left_at IS NOT NULL").select("property_id", "lot_id", "left_at")
+    givers = tenures.where("expired AND left_at IS NOT NULL").select(
+        "property_id", "lot_id", "left_at"
+    )
     takers = tenures.select("property_id", "lot_id", "held_until", "expired")
-    offers = takers.where("NOT expired").selectExpr("lot_id", "property_id AS successor_id", "0L AS handovers", "held_until")
+    offers = takers.where("NOT expired").selectExpr(
+        "lot_id", "property_id AS successor_id", "0L AS handovers", "held_until"
+    )
     reached = _fewest_handovers(_hand_back(offers, givers).withColumn("is_new", F.lit(True)))
     shortcuts = _first_shortcuts(givers, takers)
     while True:
-        reached, shortcuts = run_together(spark, [partial(stage, reached, "successors"), partial(stage, shortcuts, "shortcuts")])
+        reached, shortcuts = run_together(
+            spark, [partial(stage, reached, "successors"), partial(stage, shortcuts, "shortcuts")]
+        )
         if reached.where("is_new").isEmpty():
             break
         offers = (
@@ -96,11 +121,20 @@ def find_successors(properties: DataFrame, property_lots: DataFrame) -> DataFram
             .agg(F.max("held_until").alias("held_until"))
         )
         jumped = shortcuts.join(reached.withColumnRenamed("property_id", "ahead"), "ahead")
-        proposed = _hand_back(offers, givers).union(jumped.selectExpr("property_id", "successor_id", "steps + handovers"))
-        reached = _fewest_handovers(proposed.withColumn("is_new", F.lit(True)).union(reached.withColumn("is_new", F.lit(False))))
+        proposed = _hand_back(offers, givers).union(
+            jumped.selectExpr("property_id", "successor_id", "steps + handovers")
+        )
+        reached = _fewest_handovers(
+            proposed.withColumn("is_new", F.lit(True)).union(
+                reached.withColumn("is_new", F.lit(False))
+            )
+        )
         shortcuts = _doubled(shortcuts)
-    expired = properties.where("end_date IS NOT NULL")
-    return expired.join(reached, "property_id", "left").selectExpr("property_id", "successor_id", "int(handovers) AS handovers")
+    stranded = lacking(
+        properties.where("end_date IS NOT NULL").select("property_id"), reached, "property_id"
+    )
+    found = reached.selectExpr("property_id", "successor_id", "int(handovers) AS handovers")
+    return found.unionByName(stranded, allowMissingColumns=True)
 
 
 def _tenures(properties: DataFrame, property_lots: DataFrame) -> DataFrame:
@@ -109,8 +143,13 @@ def _tenures(properties: DataFrame, property_lots: DataFrame) -> DataFrame:
     return (
         having(property_lots, given_up, "lot_id")
         .groupBy("property_id", "lot_id")
-        .agg(F.min("end_date").alias("left_at"), F.expr(f"max(coalesce(end_date, {_NEVER})) AS held_until"))
-        .join(properties.selectExpr("property_id", "end_date IS NOT NULL AS expired"), "property_id")
+        .agg(
+            F.min("end_date").alias("left_at"),
+            F.expr(f"max(coalesce(end_date, {_NEVER})) AS held_until"),
+        )
+        .join(
+            properties.selectExpr("property_id", "end_date IS NOT NULL AS expired"), "property_id"
+        )
     )
 
 
@@ -122,13 +161,19 @@ def _hand_back(offers: DataFrame, givers: DataFrame) -> DataFrame:
 
 def _fewest_handovers(reached: DataFrame) -> DataFrame:
     """The shortest way for each pair. It is new only if it beats every way that was known."""
-    best = reached.groupBy("property_id", "successor_id").agg(F.expr("min(struct(handovers, is_new)) AS best"))
+    best = reached.groupBy("property_id", "successor_id").agg(
+        F.expr("min(struct(handovers, is_new)) AS best")
+    )
     return best.select("property_id", "successor_id", "best.*")
 
 
 def _first_shortcuts(givers: DataFrame, takers: DataFrame) -> DataFrame:
     """For each expired property that hands over to expired ones, one of those."""
-    last = takers.where("expired").groupBy("lot_id").agg(F.expr("max(struct(held_until, property_id)) AS last"))
+    last = (
+        takers.where("expired")
+        .groupBy("lot_id")
+        .agg(F.expr("max(struct(held_until, property_id)) AS last"))
+    )
     return (
         join_summary(givers, last, ["lot_id"])
         .where("left_at < last.held_until AND property_id <> last.property_id")

@@ -75,7 +75,9 @@ def find_propids(candidates: DataFrame, authority: Authority) -> DataFrame:
     return found.select(*XREF_COLUMNS).distinct().withColumn("unique_id", unique_id())
 
 
-def find_records(xref: DataFrame, authority: Authority, attributes: Sequence[str] = AUTHORITY_COLUMNS) -> DataFrame:
+def find_records(
+    xref: DataFrame, authority: Authority, attributes: Sequence[str] = AUTHORITY_COLUMNS
+) -> DataFrame:
     """The principal records of the properties in ``xref``, each once.
 
     The request is by ``propid`` alone, so one unit of a strata estate brings back all of it.
@@ -86,7 +88,9 @@ def find_records(xref: DataFrame, authority: Authority, attributes: Sequence[str
     return empty_to_null(found.select(*columns, unique_id().alias("unique_id")).distinct())
 
 
-def look_up(candidates: DataFrame, authority: Authority, attributes: Sequence[str] = AUTHORITY_COLUMNS) -> Lookup:
+def look_up(
+    candidates: DataFrame, authority: Authority, attributes: Sequence[str] = AUTHORITY_COLUMNS
+) -> Lookup:
     """Run both lookups. Each step is staged, so the large tables or the service are read once."""
     candidates = stage(candidates, "candidates")
     xref = stage(find_propids(candidates, authority), "xref")

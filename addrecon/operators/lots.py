@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from addrecon.functions.keys import clean_lot_key, has_propid, lot_key
 from addrecon.functions.times import is_current
-from addrecon.operators.skew import having, join_summary, lacking, with_group_totals
+from addrecon.operators.skew import having, join_summary, lacking, splittable, with_group_totals
 from addrecon.sources.scratch import stage
 
 
@@ -24,7 +24,8 @@ def current_links(property_lots: DataFrame) -> DataFrame:
 def with_lot_keys(properties: DataFrame, property_lots: DataFrame, lots: DataFrame) -> DataFrame:
     """Repeat each row for every current link of its property to a current lot, adding the key."""
     return (
-        properties.join(current_links(property_lots), "property_id")
+        splittable(properties, "property_id")
+        .join(current_links(property_lots), "property_id")
         .join(current_lots(lots), "lot_id")
         .drop("lot_id")
     )
@@ -34,7 +35,9 @@ def count_lots_per_key(lots: DataFrame) -> DataFrame:
     """Every lot with its key and the number of current lots that have the same key."""
     keyed = lots.select("lot_id", lot_key().alias("ptlotsecpn"), is_current().alias("is_current"))
     current = (F.sum, F.col("is_current").cast("long"))
-    counted = with_group_totals(keyed, ["lot_id"], {("ptlotsecpn",): {"current_lots_with_key": current}})
+    counted = with_group_totals(
+        keyed, ["lot_id"], {("ptlotsecpn",): {"current_lots_with_key": current}}
+    )
     return counted.select(*keyed.columns, "current_lots_with_key")
 
 
@@ -79,4 +82,6 @@ def repair_keys(lots: DataFrame, xref: DataFrame) -> DataFrame:
         .groupBy("clean_key")
         .agg(F.min("ptlotsecpn").alias("repaired_key"), F.count_distinct("propid").alias("propids"))
     )
-    return join_summary(missed, repairs, ["clean_key"]).select("lot_id", "ptlotsecpn", "repaired_key", "propids")
+    return join_summary(missed, repairs, ["clean_key"]).select(
+        "lot_id", "ptlotsecpn", "repaired_key", "propids"
+    )

@@ -44,7 +44,9 @@ def sized_links(lookup: Lookup) -> DataFrame:
 def ambiguous_links(lookup: Lookup) -> DataFrame:
     """The sized links of the properties that have more than one match, staged."""
     sized = stage(sized_links(lookup), "links")
-    ambiguous = sized.groupBy("property_id").agg(F.sum("records").alias("matches")).where("matches > 1")
+    ambiguous = (
+        sized.groupBy("property_id").agg(F.sum("records").alias("matches")).where("matches > 1")
+    )
     return stage(join_summary(sized, ambiguous, ["property_id"], "left_semi"), "ambiguous_links")
 
 

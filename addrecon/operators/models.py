@@ -69,21 +69,34 @@ def rank_matches(links: DataFrame, records: DataFrame, addresses: DataFrame) ->
         records: The authority's address table.
         addresses: The register's address table.
     """
-    stored = addresses.select("address_id", "house_no_1", folded("road_1_name").alias("stored_road")).dropna()
-    same = F.expr("house_no_1 <=> housenumberfirst") & folded("roadname").eqNullSafe(F.col("stored_road"))
+    stored = addresses.select(
+        "address_id", "house_no_1", folded("road_1_name").alias("stored_road")
+    ).dropna()
+    same = (
+        F.expr("house_no_1 <=> housenumberfirst")
+        & folded("roadname").eqNullSafe(F.col("stored_road"))
+    )
     features = ", ".join(f"coalesce(double({feature}), 0)" for feature in MATCH_FEATURES)
     examples = (
         links.where("records_of_property > 1")
         .join(stored, "address_id", "left")
         .join(distinct_records(records.where(is_principal()), MATCH_ATTRIBUTES), "objectid")
         .withColumn("label", F.when(F.isnotnull("house_no_1"), same.cast("int")))
-        .select("property_id", "objectid", "label", _split("property_id"), F.expr(f"array({features}) AS features"))
+        .select(
+            "property_id",
+            "objectid",
+            "label",
+            _split("property_id"),
+            F.expr(f"array({features}) AS features"),
+        )
     )
     examples = stage(examples, "match_examples").withColumn("features", array_to_vector("features"))
     train = examples.where("split = 'train'")
     if train.selectExpr("min(label) < max(label)").first()[0]:
         model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(train)
-        scored = model.transform(examples).withColumn("score", F.round(vector_to_array("probability")[1], 6))
+        scored = model.transform(examples).withColumn(
+            "score", F.round(vector_to_array("probability")[1], 6)
+        )
     else:
         scored = examples.withColumn("score", F.lit(0.5))
     scored = scored.select("property_id", "objectid", "label", "split", "score")
@@ -104,13 +117,20 @@ def predict_suburbs(records: DataFrame, suburbs: DataFrame) -> DataFrame:
         .withColumn("label", F.expr("IF(suburb_valid, suburb_id, NULL)"))
         .select("objectid", "label", _split("objectid"), *inputs)
     )
-    examples = stage(examples.distinct().withColumn("inputs", F.expr(_context(inputs))), "suburb_examples")
+    examples = stage(
+        examples.distinct().withColumn("inputs", F.expr(_context(inputs))), "suburb_examples"
+    )
     applicable = ", ".join(
         f"IF({' AND '.join(f'{name} IS NOT NULL' for name in names) or 'true'}, {_context(names)}, NULL)"
         for names in SUBURB_CONTEXTS
     )
-    cases = examples.groupBy("inputs", *inputs, F.expr("IF(split = 'train', label, NULL) AS taught")).count()
-    cases = stage(cases.selectExpr("inputs", "taught", "count", f"array({applicable}) AS contexts"), "suburb_cases")
+    cases = examples.groupBy(
+        "inputs", *inputs, F.expr("IF(split = 'train', label, NULL) AS taught")
+    ).count()
+    cases = stage(
+        cases.selectExpr("inputs", "taught", "count", f"array({applicable}) AS contexts"),
+        "suburb_cases",
+    )
     cases = cases.withColumn("context", F.explode("contexts")).where("context IS NOT NULL")
     rules = (
         cases.where("taught IS NOT NULL")
@@ -136,7 +156,9 @@ def predict_suburbs(records: DataFrame, suburbs: DataFrame) -> DataFrame:
 
 
 def _split(key: str) -> Column:
-    return F.expr(f"CASE WHEN label IS NULL THEN 'unlabelled' WHEN {key} % 5 = 0 THEN 'test' ELSE 'train' END AS split")
+    return F.expr(
+        f"CASE WHEN label IS NULL THEN 'unlabelled' WHEN {key} % 5 = 0 THEN 'test' ELSE 'train' END AS split"
+    )
 
 
 def _context(names: tuple[str, ...]) -> str:

@@ -28,12 +28,18 @@ EXCEPTION_COLUMNS = (
 
 def rejections(decisions: DataFrame) -> DataFrame:
     """The ``property_id`` and ``exception_reason`` of every matched property that is not valid."""
-    return decisions.where(f"outcome <> '{VALID}'").selectExpr("property_id", "outcome AS exception_reason")
+    return decisions.where(f"outcome <> '{VALID}'").selectExpr(
+        "property_id", "outcome AS exception_reason"
+    )
 
 
 def exception_report(lookup: Lookup, decisions: DataFrame) -> DataFrame:
     """Every rejected match: the reason first, then the candidate and the record as received."""
-    return counted_matches(lookup).join(rejections(decisions), "property_id").select(*EXCEPTION_COLUMNS)
+    return (
+        counted_matches(lookup)
+        .join(rejections(decisions), "property_id")
+        .select(*EXCEPTION_COLUMNS)
+    )
 
 
 def unmatched_report(candidates: DataFrame, matched: DataFrame) -> DataFrame:
@@ -110,7 +116,9 @@ def party_outcome_cube(candidates: DataFrame, decisions: DataFrame) -> DataFrame
     return (
         rows.cube("party", "outcome")
         .agg(
-            F.expr("element_at(array('party_outcome', 'party', 'outcome', 'total'), int(grouping_id()) + 1) AS level"),
+            F.expr(
+                "element_at(array('party_outcome', 'party', 'outcome', 'total'), int(grouping_id()) + 1) AS level"
+            ),
             F.count_distinct("property_id").alias("properties"),
             F.count_distinct("address_id").alias("addresses"),
             F.count_distinct("ptlotsecpn").alias("lot_keys"),
@@ -127,7 +135,9 @@ def compare_exception_reports(previous: DataFrame, latest: DataFrame) -> DataFra
         reason = F.col("exception_reason").alias(f"{name}_reason")
         return report.groupBy("property_id", reason).agg(F.count("*").alias(f"{name}_rows"))
 
-    both = per_property(previous, "previous").join(per_property(latest, "latest"), "property_id", "full")
+    both = per_property(previous, "previous").join(
+        per_property(latest, "latest"), "property_id", "full"
+    )
     return both.selectExpr(
         "property_id",
         "previous_reason",

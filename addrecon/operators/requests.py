@@ -42,9 +42,15 @@ class Layer:
         return isinstance(self.schema[self.key].dataType, StringType)
 
 
-LOT_LAYER = Layer("lot", SCHEMAS["lot_xref"], "ptlotsecpn", "ptlotsecpn in (%s)", "ptlotsecpn,propid,sppropid")
+LOT_LAYER = Layer(
+    "lot", SCHEMAS["lot_xref"], "ptlotsecpn", "ptlotsecpn in (%s)", "ptlotsecpn,propid,sppropid"
+)
 ADDRESS_LAYER = Layer(
-    "address", SCHEMAS["authority_address"], "propid", "propid in (%s) and principaladdresstype = 1", "*"
+    "address",
+    SCHEMAS["authority_address"],
+    "propid",
+    "propid in (%s) and principaladdresstype = 1",
+    "*",
 )
 
 
@@ -69,7 +75,11 @@ def request_batches(keys: DataFrame, layer: Layer, batch_size: int = BATCH_SIZE)
         bucketed.withColumn("position", in_bucket)
         .join(F.broadcast(_bucket_offsets(bucketed)), "bucket")
         .groupBy(F.expr(f"(keys_before + position - 1) DIV {batch_size} + 1 AS batch_no"))
-        .agg(F.expr(f"sort_array(collect_list({quoted if layer.has_text_keys else 'string(lookup_key)'})) AS keys"))
+        .agg(
+            F.expr(
+                f"sort_array(collect_list({quoted if layer.has_text_keys else 'string(lookup_key)'})) AS keys"
+            )
+        )
         .select(
             F.lit(layer.name).alias("layer"),
             "batch_no",

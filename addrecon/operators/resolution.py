@@ -35,7 +35,15 @@ from addrecon.sources.scratch import stage
 MULTIPLE_ADDRESSES = "(Multiple Addresses)"
 
 #: The record attributes that ``propose_ranges`` reads.
-RANGE_ATTRIBUTES = ("housenumberfirst", "housenumbersecond", "roadname", "roadtype", "roadsuffix", "suburbname", "postcode")
+RANGE_ATTRIBUTES = (
+    "housenumberfirst",
+    "housenumbersecond",
+    "roadname",
+    "roadtype",
+    "roadsuffix",
+    "suburbname",
+    "postcode",
+)
 
 _ROAD = ("road_1_name", "road_1_type", "road_1_suffix")
 
@@ -63,7 +71,12 @@ def merge_compatible(lookup: Lookup) -> DataFrame:
     return (
         _spans(ambiguous_links(lookup), records)
         .where(_agree(ADDRESS_ATTRIBUTES))
-        .selectExpr("property_id", "address_id", "record_count", *(f"min_{name} AS {name}" for name in ADDRESS_ATTRIBUTES))
+        .selectExpr(
+            "property_id",
+            "address_id",
+            "record_count",
+            *(f"min_{name} AS {name}" for name in ADDRESS_ATTRIBUTES),
+        )
     )
 
 
@@ -93,7 +106,9 @@ def propose_ranges(lookup: Lookup) -> DataFrame:
     )
 
 
-def resolve_exceptions(lookup: Lookup, decisions: DataFrame, register: Register, spellings: DataFrame) -> DataFrame:
+def resolve_exceptions(
+    lookup: Lookup, decisions: DataFrame, register: Register, spellings: DataFrame
+) -> DataFrame:
     """The best register address that its records allow, for every property that a run rejected.
 
     Records are repaired and standardised first, so that ``ST`` and ``Street`` no longer conflict.
@@ -120,7 +135,10 @@ def resolve_exceptions(lookup: Lookup, decisions: DataFrame, register: Register,
     present = (f"{name} IS NOT NULL AS has_{name}" for name in COMPONENTS)
     spans = _spans(rejected, records.selectExpr("*", *present), "exception_reason")
     one_road = f"min_has_house_no_1 AND min_has_road_1_name AND {_agree([*_ROAD, 'suburb_id'])}"
-    judged = spans.join(register.addresses.selectExpr("address_id", "suburb_id AS stored_suburb_id"), "address_id").selectExpr(
+    stored = register.addresses.selectExpr(
+        "address_id", "nullif(lot_no, '') AS lot_no", "suburb_id AS stored_suburb_id"
+    )
+    judged = spans.join(stored, "address_id").selectExpr(
         "*",
         "greatest(max_house_no_1, max_house_no_2) AS last_number",
         f"""CASE WHEN record_count = 1 THEN 'SINGLE_RECORD'
@@ -140,6 +158,7 @@ def resolve_exceptions(lookup: Lookup, decisions: DataFrame, register: Register,
         "method",
         "suburb_source",
         "max_types_guessed AS types_guessed",
+        "lot_no",
         *(f"{_proposed(name)} AS {name}" for name in COMPONENTS),
         "IF(suburb_source = 'STORED', stored_suburb_id, min_suburb_id) AS suburb_id",
         f"IF(road_1_name IS NULL, {OTHER_ADDRESS}, {STREET_ADDRESS}) AS address_type_id",
@@ -153,7 +172,10 @@ def _spans(linked: DataFrame, records: DataFrame, *keys: str) -> DataFrame:
     per_id = (
         having(records, linked, "unique_id")
         .groupBy("unique_id")
-        .agg(F.expr("count(*) AS record_count"), *(F.expr(f"{end}({name}) AS {end}_{name}") for end, name in ends))
+        .agg(
+            F.expr("count(*) AS record_count"),
+            *(F.expr(f"{end}({name}) AS {end}_{name}") for end, name in ends),
+        )
     )
     ids = linked.select("property_id", "address_id", *keys, "unique_id").distinct()
     return (
@@ -177,23 +199,31 @@ def _repaired(records: DataFrame, suburbs: DataFrame, spellings: DataFrame) -> D
     A road type that nothing explains moves into the road's name, an unexplained unit or level
     type gives way to the default, and a type without a number is dropped.
     """
-    tidy = stage(records.withColumns({name: folded(name) for name in text_columns(records.schema)}), "rejected_records")
+    tidy = stage(
+        records.withColumns({name: folded(name) for name in text_columns(records.schema)}),
+        "rejected_records",
+    )
     suggested = (
         suggest_suburbs(tidy, suburbs)
         .where("same_postcode OR distance = 0")
-        .selectExpr("suburb_name", "postcode AS asked_postcode", "suggested_suburb_id")
+        .selectExpr("suburb_name AS suburbname", "postcode", "suggested_suburb_id")
     )
     fallbacks = {"types_guessed": ~all_types_valid()}
     for rule in TYPE_RULES:
         if rule.number:
-            fallbacks[f"{rule.name}_type"] = F.expr(f"nvl2({rule.number}, coalesce({rule.name}_type, '{rule.default}'), NULL)")
+            fallbacks[f"{rule.name}_type"] = F.expr(
+                f"nvl2({rule.number}, coalesce({rule.name}_type, '{rule.default}'), NULL)"
+            )
         else:
             road = rule.attribute.replace("type", "name")
-            fallbacks[road] = F.expr(f"IF({rule.name}_valid, {road}, concat({road}, ' ', {rule.attribute}))")
+            fallbacks[road] = F.expr(
+                f"IF({rule.name}_valid, {road}, concat({road}, ' ', {rule.attribute}))"
+            )
     checked = with_suburb(with_types(tidy, spellings).withColumns(fallbacks), suburbs)
     return (
         with_components(checked)
-        .join(suggested, F.expr("suburbname = suburb_name AND coalesce(postcode, 0) = asked_postcode"), "left")
+        .fillna(0, ["postcode"])
+        .transform(join_summary, suggested, ["suburbname", "postcode"], "left")
         .selectExpr(
             "unique_id",
             *COMPONENTS,
@@ -206,8 +236,15 @@ def _repaired(records: DataFrame, suburbs: DataFrame, spellings: DataFrame) -> D
 
 def _proposed(name: str) -> str:
     """SQL for one component of the proposal, given the span of its values and the ``method``."""
-    needed = [name, *(other for part, others in _NEEDS.items() if name.startswith(part) for other in others)]
+    needed = [
+        name,
+        *(other for part, others in _NEEDS.items() if name.startswith(part) for other in others),
+    ]
     unanimous = " AND ".join([*(f"min_has_{other}" for other in needed), _agree(needed)])
-    by_method = {"SINGLE_RECORD": f"min_{name}", "MERGED": f"min_{name}", **_SET_BY_METHOD.get(name, {})}
+    by_method = {
+        "SINGLE_RECORD": f"min_{name}",
+        "MERGED": f"min_{name}",
+        **_SET_BY_METHOD.get(name, {}),
+    }
     cases = " ".join(f"WHEN '{method}' THEN {value}" for method, value in by_method.items())
     return f"CASE method {cases} ELSE IF({unanimous}, min_{name}, NULL) END"

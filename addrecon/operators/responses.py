@@ -44,7 +44,9 @@ def screen(responses: DataFrame) -> DataFrame:
     """
     return (
         _with_verdict(responses, feature_type="STRUCT<>")
-        .withColumns({"feature_count": F.array_size("features"), "body": F.when(~is_usable(), F.col("body"))})
+        .withColumns(
+            {"feature_count": F.array_size("features"), "body": F.when(~is_usable(), F.col("body"))}
+        )
         .drop("features")
     )
 
@@ -67,7 +69,9 @@ def settle_requests(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> D
     return attempts.groupBy("request_id", "layer").agg(
         F.expr("count(*) AS attempts"),
         F.expr("count_if(NOT usable) AS failures"),
-        F.expr("min_by(response_id, struct(attempt, response_id)) FILTER (WHERE usable) AS accepted_response_id"),
+        F.expr(
+            "min_by(response_id, struct(attempt, response_id)) FILTER (WHERE usable) AS accepted_response_id"
+        ),
         F.expr(
             f"""CASE WHEN bool_or(usable) THEN 'ANSWERED'
                      WHEN count(*) >= {max_attempts} THEN 'EXHAUSTED'
@@ -95,7 +99,9 @@ def unpack(responses: DataFrame, layer: Layer) -> DataFrame:
     numbers = [field for field in layer.schema if field.name not in text]
     as_sent = ", ".join(f"sent_{name}" for name in layer.schema.names)
     attributes = ", ".join(f"{name}: STRING" for name in layer.schema.names)
-    unreadable = " OR ".join(f"(sent_{field.name} <> '' AND {field.name} IS NULL)" for field in numbers)
+    unreadable = " OR ".join(
+        f"(sent_{field.name} <> '' AND {field.name} IS NULL)" for field in numbers
+    )
     response = ("response_id", "layer", "sent_at", "verdict")
     return (
         _with_verdict(responses.where(f"layer = '{layer.name}'"), feature_type="VARIANT")
@@ -127,7 +133,9 @@ def good_features(unpacked: DataFrame) -> DataFrame:
 
 def bad_features(unpacked: DataFrame) -> DataFrame:
     """The features that hold an unreadable number, as JSON."""
-    return unpacked.where("bad_feature IS NOT NULL").select("response_id", "layer", "feature_no", "bad_feature")
+    return unpacked.where("bad_feature IS NOT NULL").select(
+        "response_id", "layer", "feature_no", "bad_feature"
+    )
 
 
 def unusable_responses(screened: DataFrame) -> DataFrame:
@@ -143,14 +151,22 @@ def xref_rows(unpacked: DataFrame) -> DataFrame:
 
 def address_rows(unpacked: DataFrame) -> DataFrame:
     """The good features of the address layer."""
-    return good_features(unpacked).select(*ANSWER_ORDER, *AUTHORITY_COLUMNS, unique_id().alias("unique_id"))
+    return good_features(unpacked).select(
+        *ANSWER_ORDER, *AUTHORITY_COLUMNS, unique_id().alias("unique_id")
+    )
+
+
+def identified_records(unpacked: DataFrame) -> DataFrame:
+    """The good features of the address layer that say which record they are."""
+    return good_features(unpacked).where("objectid IS NOT NULL")
 
 
 def latest_records(unpacked: DataFrame) -> DataFrame:
     """Each authority record as the service last sent it."""
-    latest = f"max_by(struct({', '.join(AUTHORITY_COLUMNS)}), struct({', '.join(ANSWER_ORDER)})) AS record"
-    identified = good_features(unpacked).where("objectid IS NOT NULL")
-    return identified.groupBy("objectid").agg(F.expr(latest)).select("record.*")
+    latest = (
+        f"max_by(struct({', '.join(AUTHORITY_COLUMNS)}), struct({', '.join(ANSWER_ORDER)})) AS record"
+    )
+    return identified_records(unpacked).groupBy("objectid").agg(F.expr(latest)).select("record.*")
 
 
 def _with_verdict(responses: DataFrame, feature_type: str) -> DataFrame:
@@ -164,9 +180,13 @@ def _with_verdict(responses: DataFrame, feature_type: str) -> DataFrame:
     whole = "try_variant_get(document, '$[1]', 'INT') = octet_length(body)"
     return (
         responses.selectExpr(
-            "*", "IF(status_code = 200, try_parse_json(concat('[', body, ',', octet_length(body), ']')), NULL) AS document"
+            "*",
+            "IF(status_code = 200, try_parse_json(concat('[', body, ',', octet_length(body), ']')), NULL) AS document",
+        )
+        .selectExpr(
+            "*",
+            f"explode(array(IF({whole}, try_variant_get(document, '$[0]', '{envelope}'), NULL))) AS answer",
         )
-        .selectExpr("*", f"explode(array(IF({whole}, try_variant_get(document, '$[0]', '{envelope}'), NULL))) AS answer")
         .selectExpr(*responses.columns, _VERDICT, "answer.features")
     )
 

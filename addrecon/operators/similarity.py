@@ -21,7 +21,9 @@ CROWDED_BLOCK = 32
 LONG_NAME = 40
 
 
-def within_edits(probes: DataFrame, targets: DataFrame, max_edits: int, block: str | None = None) -> DataFrame:
+def within_edits(
+    probes: DataFrame, targets: DataFrame, max_edits: int, block: str | None = None
+) -> DataFrame:
     """Every pair of a probe's ``name`` and a ``target`` within ``max_edits``, with its ``distance``.
 
     A target is cut into ``max_edits + 1`` segments. The edits must leave one of them whole, and
@@ -34,13 +36,16 @@ def within_edits(probes: DataFrame, targets: DataFrame, max_edits: int, block: s
         max_edits: The greatest Levenshtein distance, in characters.
         block: A column of both sides in which a pair must agree.
     """
-    probe_keys, target_keys, keys = _probe_segments(max_edits), _target_segments(max_edits), ["segment"]
+    probe_keys, target_keys, keys = (
+        _probe_segments(max_edits), _target_segments(max_edits), ["segment"]
+    )
     if block is not None:
         sizes = targets.groupBy(block).agg(F.count("*").alias("crowd"))
         crowded = stage(sizes.where(f"crowd > {CROWDED_BLOCK}"), "crowded_blocks")
         probes, targets = (side.join(crowded, block, "left") for side in (probes, targets))
         probe_keys, target_keys = (
-            F.when(F.isnotnull("crowd"), segments).otherwise(F.expr("array(0L)")) for segments in (probe_keys, target_keys)
+            F.when(F.isnotnull("crowd"), segments).otherwise(F.expr("array(0L)"))
+            for segments in (probe_keys, target_keys)
         )
         keys.append(block)
     return (
@@ -53,17 +58,25 @@ def within_edits(probes: DataFrame, targets: DataFrame, max_edits: int, block: s
     )
 
 
-def link_by_text(addresses: DataFrame, suburbs: DataFrame, records: DataFrame, max_edits: int = 2) -> DataFrame:
+def link_by_text(
+    addresses: DataFrame, suburbs: DataFrame, records: DataFrame, max_edits: int = 2
+) -> DataFrame:
     """For each stored street address, the principal record at its number with the closest road name."""
     places = broadcast_if_small(suburbs.selectExpr("suburb_id", "name AS suburbname", "postcode"))
     stored = (
         addresses.where("house_no_1 IS NOT NULL AND trim(road_1_name) <> ''")
         .join(places, "suburb_id", "left")
-        .select("address_id", _door("house_no_1", "unit_no").alias("door"), folded("road_1_name").alias("name"))
+        .select(
+            "address_id",
+            _door("house_no_1", "unit_no").alias("door"),
+            folded("road_1_name").alias("name"),
+        )
     )
     stored = stage(stored, "street_addresses")
     principal = records.where(is_principal()).select(
-        "objectid", _door("housenumberfirst", "unitnumber").alias("door"), folded("roadname").alias("target")
+        "objectid",
+        _door("housenumberfirst", "unitnumber").alias("door"),
+        folded("roadname").alias("target"),
     )
     roads = (
         having(principal.dropna(), stored, "door")
@@ -71,7 +84,12 @@ def link_by_text(addresses: DataFrame, suburbs: DataFrame, records: DataFrame, m
         .agg(F.count_distinct("objectid").alias("records"), F.min("objectid").alias("objectid"))
     )
     closest = (
-        within_edits(stored.select("door", "name").dropna().distinct(), stage(roads, "roads"), max_edits, "door")
+        within_edits(
+            stored.select("door", "name").dropna().distinct(),
+            stage(roads, "roads"),
+            max_edits,
+            "door",
+        )
         .groupBy("door", "name")
         .agg(F.expr("min(struct(distance, objectid)) AS best"), F.sum("records").alias("records"))
     )
@@ -94,7 +112,8 @@ def similar_road_names(records: DataFrame, threshold: float = 0.7) -> DataFrame:
         .agg(F.count_distinct("objectid").alias("records"))
     )
     bigrams = stage(names, "road_names").selectExpr(
-        "*", "explode(array_distinct(transform(sequence(1, length(name) - 1), i -> substr(name, i, 2)))) AS bigram"
+        "*",
+        "explode(array_distinct(transform(sequence(1, length(name) - 1), i -> substr(name, i, 2)))) AS bigram",
     )
     ordered = (
         join_summary(bigrams, bigrams.groupBy("bigram").count(), ["bigram"])
@@ -103,13 +122,20 @@ def similar_road_names(records: DataFrame, threshold: float = 0.7) -> DataFrame:
     )
     signed = ordered.withColumn("signature", F.explode(_prefix_signatures(threshold)))
     first, second = (
-        signed.withColumnsRenamed({name: f"{name}_{side}" for name in ("name", "records", "bigrams")}) for side in "ab"
+        signed.withColumnsRenamed(
+            {name: f"{name}_{side}" for name in ("name", "records", "bigrams")}
+        )
+        for side in "ab"
+    )
+    similarity = (
+        "size(array_intersect(bigrams_a, bigrams_b)) / size(array_union(bigrams_a, bigrams_b))"
     )
-    similarity = "size(array_intersect(bigrams_a, bigrams_b)) / size(array_union(bigrams_a, bigrams_b))"
     return (
         first.join(second, ["postcode", "signature"])
         .where("name_a < name_b")
-        .selectExpr("postcode", "name_a", "name_b", f"{similarity} AS similarity", "records_a", "records_b")
+        .selectExpr(
+            "postcode", "name_a", "name_b", f"{similarity} AS similarity", "records_a", "records_b"
+        )
         .where(F.col("similarity") >= threshold)
         .distinct()
     )
@@ -124,12 +150,16 @@ def _door(house: str, unit: str) -> Column:
 def _segment(column: str, length: str, index: int, parts: int, shift: int = 0) -> str:
     """The hash of the text in ``column`` where a target of ``length`` has its segment ``index``."""
     start, end = (f"(({length}) * {cut} DIV {parts})" for cut in (index, index + 1))
-    return f"xxhash64({length}, {index}, substr({column}, int({start}) + {shift + 1}, int({end} - {start})))"
+    return (
+        f"xxhash64({length}, {index}, substr({column}, int({start}) + {shift + 1}, int({end} - {start})))"
+    )
 
 
 def _target_segments(max_edits: int) -> Column:
     parts = max_edits + 1
-    return F.expr(f"array({', '.join(_segment('target', 'length(target)', i, parts) for i in range(parts))})")
+    return F.expr(
+        f"array({', '.join(_segment('target', 'length(target)', i, parts) for i in range(parts))})"
+    )
 
 
 def _probe_segments(max_edits: int) -> Column:

@@ -3,7 +3,7 @@
 Three rules keep a hot key out of any single task:
 
 * Aggregates are partial, so a hot group shrinks to one row per task before it is shuffled.
-* Joins are left in the one shape that adaptive execution can split: see ``join_summary``.
+* Joins are left in the one shape that adaptive execution can split: see ``splittable``.
 * No window is partitioned by a data key alone. Use ``with_group_totals``, ``with_rank`` or
   ``first_per_group``.
 """
@@ -36,18 +36,22 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if size <= BROADCAST_BYTES else lookup
 
 
+def splittable(rows: DataFrame, *keys: str) -> DataFrame:
+    """The same rows, in a form that lets a skewed join on ``keys`` be split.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Rows
+    that were just grouped or joined by the keys are already partitioned by them, so Spark would
+    skip that shuffle and send all the other side's rows of a hot key to one task. Restating each
+    key as an expression of the same value gives the rows a shuffle of their own.
+    """
+    return rows.withColumns({key: F.expr(f"greatest({key}, {key})") for key in keys})
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to a table that was just grouped by the join keys, splitting hot keys.
-
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A
-    grouped table is already partitioned by its keys, so Spark would skip that shuffle and send
-    all the rows of a hot key to one task. Restating each key as an expression of the same value
-    gives the summary a shuffle of its own.
-    """
-    restated = summary.withColumns({key: F.greatest(key, key) for key in keys})
-    return rows.join(restated, list(keys), how)
+    """Join ``rows``, in which a key may be hot, to a table that was grouped by the join keys."""
+    return rows.join(splittable(summary, *keys), list(keys), how)
 
 
 def having(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
@@ -90,7 +94,9 @@ def with_group_totals(
     return result.drop("_salt")
 
 
-def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
+def with_rank(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str
+) -> DataFrame:
     """Number the rows of each group from 1 in ``order``, which must leave no ties.
 
     A range sort cuts the rows into even slices, whatever the sizes of the groups. Rows are
@@ -103,15 +109,19 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], nam
     offsets = (
         sliced.groupBy(*keys, "_slice")
         .count()
-        .select(*keys, "_slice", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_offset"))
-    )
-    numbered = sliced.withColumn(
-        name, F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order))
+        .select(*keys, "_slice", F.sum("count").over(earlier).alias("_offset"))
+        .where("_offset > 0")
     )
+    in_slice = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order))
+    # Only the first group of a slice can have begun before it, so there is at most one offset for
+    # each slice.
     return (
-        numbered.join(offsets, [*keys, "_slice"])
-        .withColumn(name, (F.col(name) + F.col("_offset")).cast("int"))
-        .select(*rows.columns, name)
+        sliced.repartitionById(
+            int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_slice"
+        )
+        .withColumn(name, in_slice)
+        .join(F.broadcast(offsets), [*keys, "_slice"], "left")
+        .selectExpr(*rows.columns, f"int({name} + coalesce(_offset, 0)) AS {name}")
     )
 
 

@@ -8,27 +8,38 @@ from pyspark.sql import functions as F
 from addrecon.functions.keys import has_propid
 from addrecon.functions.text import empty_to_null
 from addrecon.operators.requests import LOT_LAYER, requested_keys
-from addrecon.operators.responses import xref_rows
+from addrecon.operators.responses import ANSWER_ORDER, identified_records, xref_rows
 from addrecon.schemas import AUTHORITY_COLUMNS, XREF_COLUMNS
 from addrecon.sources.scratch import stage
 
 
-def upsert_records(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge ``incoming``, one row per record, into the address snapshot and tag each ``action``.
+def upsert_records(stored: DataFrame, unpacked: DataFrame) -> DataFrame:
+    """Merge the unpacked address layer into the address snapshot, and tag each record's ``action``.
 
-    An incoming record replaces the stored one whole, nulls included. Nothing is deleted.
+    A record as last answered replaces the stored one whole, nulls included. Nothing is deleted.
+    One grouping removes the copies, picks the last answer and sets it beside the stored record,
+    so the wide rows are shuffled once.
     """
     record = f"struct({', '.join(AUTHORITY_COLUMNS)})"
-    stored = empty_to_null(stored)
-    kept = stored.join(incoming, "objectid", "left_anti").distinct().withColumn("action", F.lit("KEPT"))
-    before = stored.join(incoming, "objectid", "left_semi").distinct().selectExpr("objectid", f"{record} AS before")
-    merged = incoming.join(before, "objectid", "left").selectExpr(
-        *AUTHORITY_COLUMNS,
-        f"""CASE WHEN before IS NULL THEN 'INSERTED'
-                 WHEN before = {record} THEN 'UNCHANGED'
-                 ELSE 'UPDATED' END AS action""",
+    old = empty_to_null(stored).selectExpr("objectid", f"{record} AS old")
+    new = identified_records(unpacked).selectExpr(
+        "objectid", f"{record} AS new", f"struct({', '.join(ANSWER_ORDER)}) AS answered"
+    )
+    return (
+        old.unionByName(new, allowMissingColumns=True)
+        .groupBy("objectid")
+        .agg(
+            F.first("old", ignorenulls=True).alias("old"), F.max_by("new", "answered").alias("new")
+        )
+        .selectExpr(
+            "coalesce(new, old) AS record",
+            """CASE WHEN new IS NULL THEN 'KEPT'
+                    WHEN old IS NULL THEN 'INSERTED'
+                    WHEN old = new THEN 'UNCHANGED'
+                    ELSE 'UPDATED' END AS action""",
+        )
+        .select("record.*", "action")
     )
-    return kept.unionByName(merged)
 
 
 def refresh_xref(stored: DataFrame, responses: DataFrame, unpacked: DataFrame) -> DataFrame:
@@ -54,7 +65,9 @@ def refresh_xref(stored: DataFrame, responses: DataFrame, unpacked: DataFrame) -
         .join(complete, "response_id", "left_semi")
         .withColumn("ptlotsecpn", F.explode(requested_keys(LOT_LAYER)))
     )
-    sources = asked.groupBy("ptlotsecpn").agg(F.expr("max_by(response_id, struct(sent_at, response_id)) AS response_id"))
+    sources = asked.groupBy("ptlotsecpn").agg(
+        F.expr("max_by(response_id, struct(sent_at, response_id)) AS response_id")
+    )
     sources = stage(sources, "xref_sources")
     answered = xref_rows(unpacked).join(sources, ["ptlotsecpn", "response_id"], "left_semi")
     kept = stored.where(has_propid()).join(sources, "ptlotsecpn", "left_anti")

@@ -23,7 +23,9 @@ def suggest_suburbs(records: DataFrame, suburbs: DataFrame, max_edits: int = 2)
     known = suburb_names(suburbs.where("suburb_id > 0"))
     unresolved = (
         records.where("suburbname <> ''")
-        .selectExpr("objectid", "upper(suburbname) AS suburb_name", "coalesce(postcode, 0) AS postcode")
+        .selectExpr(
+            "objectid", "upper(suburbname) AS suburb_name", "coalesce(postcode, 0) AS postcode"
+        )
         .join(broadcast_if_small(known), ["suburb_name", "postcode"], "left_anti")
         .groupBy("suburb_name", "postcode")
         .agg(F.count_distinct("objectid").alias("records"))
@@ -36,7 +38,11 @@ def suggest_suburbs(records: DataFrame, suburbs: DataFrame, max_edits: int = 2)
             max_edits,
         )
         .groupBy(F.col("name").alias("suburb_name"), "postcode")
-        .agg(F.expr("min(struct(distance, postcode IS DISTINCT FROM target_postcode AS elsewhere, suburb_id)) AS best"))
+        .agg(
+            F.expr(
+                "min(struct(distance, postcode IS DISTINCT FROM target_postcode AS elsewhere, suburb_id)) AS best"
+            )
+        )
     )
     return unresolved.join(nearest, ["suburb_name", "postcode"], "left").selectExpr(
         *unresolved.columns,
@@ -54,55 +60,67 @@ def infer_from_neighbours(register: Register) -> DataFrame:
     largest plan come from a tally that all its properties share. Only neighbours on its other
     plans are listed, and only once for all the properties that have the same two plans.
     """
-    members = stage(_plan_members(register), "plan_members")
+    placed = stage(_known_suburbs(register), "placed_properties")
+    members = stage(_with_plans(placed, register), "plan_members")
     unknown = members.where("suburb_id IS NULL").select("property_id", "plan")
     voters = having(members.dropna(), unknown, "plan").withColumnRenamed("property_id", "voter")
     voters = stage(voters, "plan_voters")
     tallies = voters.groupBy("plan", "suburb_id").agg(F.count("*").alias("votes"))
     plans = tallies.groupBy("plan").agg(
-        F.sum("votes").alias("voters"), F.expr("min(struct(-votes AS deficit, suburb_id)) AS leader")
+        F.sum("votes").alias("voters"),
+        F.expr("min(struct(-votes AS deficit, suburb_id)) AS leader"),
     )
-    sized = join_summary(unknown, plans, ["plan"], "left")
-    electorates = sized.groupBy("property_id").agg(
-        F.expr("max(struct(voters, plan, leader)) AS largest"),
-        F.expr(
-            """struct(min(plan) FILTER (WHERE voters > 0) AS first_plan,
-                      max(plan) FILTER (WHERE voters > 0) AS last_plan,
-                      IF(count(voters) > 2, property_id, NULL) AS owner) AS electorate"""
-        ),
+    electorates = (
+        join_summary(unknown, plans, ["plan"])
+        .groupBy("property_id")
+        .agg(
+            F.expr("max(struct(voters, plan, leader)) AS largest"),
+            F.expr(
+                "struct(min(plan) AS first, max(plan) AS last, IF(count(*) > 2, property_id, NULL) AS owner) AS electorate"
+            ),
+        )
     )
     electorates = stage(electorates.select("property_id", "electorate", "largest.*"), "electorates")
     outside = _votes_outside_largest_plan(electorates, unknown, voters, tallies)
-    return join_summary(electorates, outside, ["electorate"], "left").selectExpr(
-        "property_id",
-        "coalesce(voters, 0) + coalesce(more_voters, 0) AS neighbours",
-        "least(leader, challenger).suburb_id AS proposed_suburb_id",
-        "coalesce(-least(leader, challenger).deficit, 0) AS votes",
+    counted = join_summary(electorates, outside, ["electorate"], "left")
+    return (
+        placed.where("suburb_id IS NULL")
+        .join(counted, "property_id", "left")
+        .selectExpr(
+            "property_id",
+            "coalesce(voters, 0) + coalesce(more_voters, 0) AS neighbours",
+            "least(leader, challenger).suburb_id AS proposed_suburb_id",
+            "coalesce(-least(leader, challenger).deficit, 0) AS votes",
+        )
     )
 
 
-def _plan_members(register: Register) -> DataFrame:
-    """Each current property with its known suburb, if any, and each of its plans, if any."""
-    named = register.suburbs.where(is_named_suburb()).selectExpr("suburb_id", "suburb_id AS known_suburb_id")
-    addresses = register.addresses.join(broadcast_if_small(named), "suburb_id", "left")
-    lots = register.lots.where(is_current()).where("plan_type <> '' AND plan_no <> ''")
-    plans = current_links(register.property_lots).join(
-        lots.selectExpr("lot_id", "concat(length(plan_type), ':', plan_type, plan_no) AS plan"), "lot_id"
-    )
+def _known_suburbs(register: Register) -> DataFrame:
+    """Each current property that has an address, with its ``suburb_id`` or null if that is unknown."""
+    named = register.suburbs.where(is_named_suburb()).selectExpr("suburb_id", "true AS named")
     return (
         register.properties.where(is_current())
-        .join(addresses, "address_id")
-        .join(plans, "property_id", "left")
-        .selectExpr("property_id", "known_suburb_id AS suburb_id", "plan")
-        .distinct()
+        .join(register.addresses, "address_id")
+        .join(broadcast_if_small(named), "suburb_id", "left")
+        .selectExpr("property_id", "IF(named, suburb_id, NULL) AS suburb_id")
     )
 
 
+def _with_plans(properties: DataFrame, register: Register) -> DataFrame:
+    """Repeat each property for every distinct ``plan`` of its current lots."""
+    lots = register.lots.where(is_current()).where("plan_type <> '' AND plan_no <> ''")
+    plans = lots.selectExpr("lot_id", "concat(length(plan_type), ':', plan_type, plan_no) AS plan")
+    linked = properties.join(current_links(register.property_lots), "property_id")
+    return linked.join(plans, "lot_id").drop("lot_id").distinct()
+
+
 def _votes_outside_largest_plan(
     electorates: DataFrame, unknown: DataFrame, voters: DataFrame, tallies: DataFrame
 ) -> DataFrame:
     """Per electorate, the voters that its largest plan lacks, and the best suburb that they support."""
-    delegates = electorates.groupBy("electorate", F.col("plan").alias("largest")).agg(F.min("property_id").alias("property_id"))
+    delegates = electorates.groupBy("electorate", F.col("plan").alias("largest")).agg(
+        F.min("property_id").alias("property_id")
+    )
     return (
         delegates.join(unknown, "property_id")
         .where("plan <> largest")
@@ -115,6 +133,8 @@ def _votes_outside_largest_plan(
         .groupBy("electorate")
         .agg(
             F.sum("more_votes").alias("more_voters"),
-            F.expr("min(struct(-(more_votes + coalesce(votes, 0)) AS deficit, suburb_id)) AS challenger"),
+            F.expr(
+                "min(struct(-(more_votes + coalesce(votes, 0)) AS deficit, suburb_id)) AS challenger"
+            ),
         )
     )

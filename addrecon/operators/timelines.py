@@ -32,12 +32,20 @@ def outage_spells(failures: DataFrame, gap: timedelta) -> DataFrame:
         slotted.groupBy("layer", "slot")
         .agg(F.min("sent_at").alias("first"), F.max("sent_at").alias("last"))
         .withColumn("continues", F.col("first") <= F.lag("last").over(in_order) + gap)
-        .select("layer", "slot", F.expr("max(IF(continues, NULL, first))").over(in_order).alias("started_at"))
+        .select(
+            "layer",
+            "slot",
+            F.expr("max(IF(continues, NULL, first))").over(in_order).alias("started_at"),
+        )
     )
     return (
         slotted.join(starts, ["layer", "slot"])
         .groupBy("layer", "started_at")
-        .agg(F.max("sent_at").alias("ended_at"), F.count("*").alias("failures"), F.count_distinct("request_id").alias("requests"))
+        .agg(
+            F.max("sent_at").alias("ended_at"),
+            F.count("*").alias("failures"),
+            F.count_distinct("request_id").alias("requests"),
+        )
     )
 
 
@@ -60,7 +68,9 @@ def record_changes(sightings: DataFrame) -> DataFrame:
         )
     )
     return (
-        slots.withColumn("before", F.lag("last").over(Window.partitionBy("objectid").orderBy("slot")))
+        slots.withColumn(
+            "before", F.lag("last").over(Window.partitionBy("objectid").orderBy("slot"))
+        )
         .groupBy("objectid")
         .agg(
             F.expr("sum(sightings) AS sightings"),
@@ -80,10 +90,17 @@ def first_followups(mentions: DataFrame, within: timedelta) -> DataFrame:
     two kinds are never paired with each other.
     """
     slotted = mentions.distinct().withColumns(
-        {"slot": slot_start("sent_at", SLOT), "followup": F.expr("IF(is_followup, struct(sent_at, response_id), NULL)")}
+        {
+            "slot": slot_start("sent_at", SLOT),
+            "followup": F.expr("IF(is_followup, struct(sent_at, response_id), NULL)"),
+        }
     )
     from_now = Window.partitionBy("propid", "slot").orderBy(F.desc("sent_at"))
-    later_slots = Window.partitionBy("propid").orderBy(F.desc("slot")).rowsBetween(Window.unboundedPreceding, -1)
+    later_slots = (
+        Window.partitionBy("propid")
+        .orderBy(F.desc("slot"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
     after_slot = (
         slotted.groupBy("propid", "slot")
         .agg(F.min("followup").alias("followup"))
@@ -94,6 +111,14 @@ def first_followups(mentions: DataFrame, within: timedelta) -> DataFrame:
         .where("NOT is_followup")
         .join(after_slot, ["propid", "slot"])
         .withColumn("next", F.coalesce("in_slot", "after_slot"))
-        .withColumn("next", F.when(F.col("next.sent_at") <= F.col("sent_at") + within, F.col("next")))
-        .selectExpr("response_id", "propid", "sent_at", "next.response_id AS followup_response_id", "next.sent_at AS followup_at")
+        .withColumn(
+            "next", F.when(F.col("next.sent_at") <= F.col("sent_at") + within, F.col("next"))
+        )
+        .selectExpr(
+            "response_id",
+            "propid",
+            "sent_at",
+            "next.response_id AS followup_response_id",
+            "next.sent_at AS followup_at",
+        )
     )

@@ -18,7 +18,9 @@ def unknown_types(records: DataFrame, codes: DataFrame) -> DataFrame:
     values = [
         F.struct(
             F.lit(rule.kind).alias("kind"),
-            F.when(~F.col(rule.attribute).isin("", *rule.aliases), F.upper(rule.attribute)).alias("type_value"),
+            F.when(~F.col(rule.attribute).isin("", *rule.aliases), F.upper(rule.attribute)).alias(
+                "type_value"
+            ),
         )
         for rule in TYPE_RULES
     ]
@@ -41,7 +43,9 @@ def mine_aliases(register: Register, authority: AuthoritySnapshot) -> DataFrame:
     record's unlisted one. A second road is no evidence, as it need not be the same road.
     """
     rules = [rule for rule in TYPE_RULES if rule.name != "road_2"]
-    pairs = ", ".join(f"'{rule.kind}', upper({rule.attribute}), upper({rule.name}_type)" for rule in rules)
+    pairs = ", ".join(
+        f"'{rule.kind}', upper({rule.attribute}), upper({rule.name}_type)" for rule in rules
+    )
     listed = broadcast_if_small(listed_types(register.codes).drop("spelling"))
     return (
         sole_records(register, authority, [rule.attribute for rule in rules])
@@ -62,7 +66,9 @@ def mine_aliases(register: Register, authority: AuthoritySnapshot) -> DataFrame:
     )
 
 
-def spellings_with_aliases(codes: DataFrame, aliases: DataFrame, min_votes: int = 2, min_confidence: float = 0.7) -> DataFrame:
+def spellings_with_aliases(
+    codes: DataFrame, aliases: DataFrame, min_votes: int = 2, min_confidence: float = 0.7
+) -> DataFrame:
     """The code lists, as ``listed_types`` gives them, extended by the mined aliases that can be trusted."""
     listed = listed_types(codes)
     trusted = (

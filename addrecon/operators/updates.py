@@ -52,7 +52,9 @@ def replace_rows(addresses: DataFrame, revised: DataFrame) -> DataFrame:
 
 def apply_updates(addresses: DataFrame, updates: DataFrame, settings: RunSettings) -> DataFrame:
     """The whole address table after the updates. No row is inserted or deleted."""
-    return lacking(addresses, updates, "address_id").unionByName(revised_rows(addresses, updates, settings))
+    return lacking(addresses, updates, "address_id").unionByName(
+        revised_rows(addresses, updates, settings)
+    )
 
 
 def change_log(addresses: DataFrame, revised: DataFrame) -> DataFrame:

@@ -102,12 +102,16 @@ def listed_types(codes: DataFrame) -> DataFrame:
     )
 
 
-def with_spellings(rows: DataFrame, spellings: DataFrame, wanted: Mapping[str, tuple[str, str]]) -> DataFrame:
+def with_spellings(
+    rows: DataFrame, spellings: DataFrame, wanted: Mapping[str, tuple[str, str]]
+) -> DataFrame:
     """Add, for each ``name: (kind, column)``, the column's spelling in that list, null if unlisted.
 
     ``spellings`` has the columns of ``listed_types``. All lookups share one copy of it.
     """
-    entries = broadcast_if_small(spellings.selectExpr("concat(kind, ':', type_value) AS entry", "spelling"))
+    entries = broadcast_if_small(
+        spellings.selectExpr("concat(kind, ':', type_value) AS entry", "spelling")
+    )
     for name, (kind, column) in wanted.items():
         rows = (
             rows.withColumn("entry", F.expr(f"concat('{kind}:', upper({column}))"))
@@ -117,7 +121,9 @@ def with_spellings(rows: DataFrame, spellings: DataFrame, wanted: Mapping[str, t
     return rows
 
 
-def with_types(records: DataFrame, spellings: DataFrame, rules: Sequence[TypeRule] = TYPE_RULES) -> DataFrame:
+def with_types(
+    records: DataFrame, spellings: DataFrame, rules: Sequence[TypeRule] = TYPE_RULES
+) -> DataFrame:
     """Add each rule's type, in the register's spelling or null, and its never-null validity flag."""
     wanted = {f"{rule.name}_listed": (rule.kind, rule.attribute) for rule in rules}
     flags = {
@@ -144,8 +150,12 @@ def suburb_names(suburbs: DataFrame) -> DataFrame:
 
 def with_suburb(records: DataFrame, suburbs: DataFrame) -> DataFrame:
     """Add the ``suburb_id`` with the record's suburb name and postcode, else 0, and ``suburb_valid``."""
-    known = broadcast_if_small(suburb_names(suburbs).withColumnRenamed("postcode", "suburb_postcode"))
-    same_place = F.expr("upper(suburbname) = suburb_name AND coalesce(postcode, 0) = suburb_postcode")
+    known = broadcast_if_small(
+        suburb_names(suburbs).withColumnRenamed("postcode", "suburb_postcode")
+    )
+    same_place = F.expr(
+        "upper(suburbname) = suburb_name AND coalesce(postcode, 0) = suburb_postcode"
+    )
     return (
         records.join(known, same_place, "left")
         .drop("suburb_name", "suburb_postcode")

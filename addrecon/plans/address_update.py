@@ -10,27 +10,40 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from addrecon.operators import reports, updates
 from addrecon.operators.candidates import select_candidates
-from addrecon.operators.lookup import AUTHORITY_TABLES, Authority, AuthoritySnapshot, Lookup, find_propids, find_records
+from addrecon.operators.lookup import (
+    AUTHORITY_TABLES,
+    Authority,
+    AuthoritySnapshot,
+    Lookup,
+    find_propids,
+    find_records,
+)
 from addrecon.operators.matching import decide
 from addrecon.session import run_together
 from addrecon.settings import RunSettings
 from addrecon.sources.extract import REGISTER_TABLES, Register, check_schemas, read_register
+from addrecon.sources.filesystem import FileSystem
 from addrecon.sources.published import PublishedTable
 
 log = logging.getLogger(__name__)
 
 
+class RunConflict(RuntimeError):
+    """A run cannot go on without contradicting what its output folder already holds."""
+
+
 class RunOutputs:
     """The tables of an output folder. Each keeps the rows of every run under its run id."""
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.spark = spark
+        self._started = f"{output_dir}/staging/started"
         self.candidates = PublishedTable(spark, f"{output_dir}/staging/candidates")
         self.xref = PublishedTable(spark, f"{output_dir}/staging/lot_xref")
         self.records = PublishedTable(spark, f"{output_dir}/staging/principal_addresses")
@@ -41,6 +54,15 @@ class RunOutputs:
         self.change_log = PublishedTable(spark, f"{output_dir}/change_log")
         self.addresses = PublishedTable(spark, f"{output_dir}/addresses")
 
+    def claim(self, settings: RunSettings) -> None:
+        """Tie the run id to these settings, so that a run is never resumed under other rules."""
+        files, prefix = FileSystem(self.spark, self._started), f"{self._started}/{settings.run_id}"
+        claims = files.glob(f"{prefix}.*")
+        if not claims:
+            files.create_marker(f"{prefix}.{settings.digest}")
+        elif not claims[0].endswith(settings.digest):
+            raise RunConflict(f"run {settings.run_id} was started with other settings")
+
     def current_addresses(self, register: Register) -> DataFrame:
         """The address table that readers see: the one published last, else the register's own."""
         return self.addresses.read() if self.addresses.labels() else register.addresses
@@ -62,18 +84,26 @@ class AddressUpdate:
     outputs: RunOutputs
     settings: RunSettings
 
-    def run(self, publish: bool = True) -> Row:
+    def run(self, *, publish: bool = True, log_changes: bool = False) -> Row:
         """Do whatever is left of the run and return its entry in the run log.
 
-        With ``publish=False`` it stops once the reports are written, so that they can be read
-        before a second call publishes the addresses.
+        Args:
+            publish: If false, stop once the reports are written, so that they can be read before
+                a second call publishes the addresses.
+            log_changes: Whether to write the change log, which ``undo_run`` needs.
         """
         run_id = self.settings.run_id
         log.info("run %s started by %s", run_id, self.settings.operator)
+        self.outputs.claim(self.settings)
         if self.candidates.isEmpty():
-            log.info("run %s finished early: no candidates, so nothing to look up or publish", run_id)
-            return replace(self, authority=AuthoritySnapshot.empty(self.outputs.spark)).write_reports()
-        summary = self.write_reports()
+            # The empty reports are still filed, or an earlier run's would pass for the latest.
+            idle = replace(self, authority=AuthoritySnapshot.empty(self.outputs.spark))
+            summary = idle.write_reports(log_changes)
+            log.info(
+                "run %s finished early: no candidates, so nothing to look up or publish", run_id
+            )
+            return summary
+        summary = self.write_reports(log_changes)
         log.info(
             "run %s: %d addresses examined, %d updates, %d exceptions, %d without a match",
             run_id,
@@ -84,13 +114,17 @@ class AddressUpdate:
         )
         if publish:
             self.publish()
-        log.info("run %s %s", run_id, "finished" if publish else "has its reports; the addresses are not published yet")
+            log.info("run %s finished", run_id)
+        else:
+            log.info("run %s has its reports; the addresses are not published yet", run_id)
         return summary
 
     @cached_property
     def candidates(self) -> DataFrame:
         """The staged candidates. They replace those of earlier runs as the current staging table."""
-        return self._once(self.outputs.candidates, lambda: select_candidates(self.register, self.settings))
+        return self._once(
+            self.outputs.candidates, lambda: select_candidates(self.register, self.settings)
+        )
 
     @cached_property
     def lookup(self) -> Lookup:
@@ -114,26 +148,37 @@ class AddressUpdate:
         """The new row of every address that the run updates."""
         return updates.revised_rows(self.register.addresses, self.updates, self.settings)
 
-    def write_reports(self) -> Row:
-        """Write the exception report, the unmatched report and the run log entry, which is returned."""
+    def write_reports(self, log_changes: bool = False) -> Row:
+        """Write the two reports and the run log's entry, which is returned, and perhaps the change log."""
         lookup, decisions, outputs = self.lookup, self.decisions, self.outputs
-        entry = reports.run_summary(lookup.candidates, decisions, self.settings.operator)
-        steps = [
-            lambda: self._once(outputs.exceptions, lambda: reports.exception_report(lookup, decisions)),
-            lambda: self._once(outputs.unmatched, lambda: reports.unmatched_report(lookup.candidates, decisions)),
-            lambda: self._once(outputs.run_log, lambda: entry).first(),
-        ]
-        return run_together(outputs.spark, steps)[-1]
-
-    def write_change_log(self) -> DataFrame:
-        """Record every value that the run changes, so that it can be audited or undone."""
-        return self._once(self.outputs.change_log, lambda: updates.change_log(self.register.addresses, self.revised_rows))
+        builders = {
+            outputs.run_log: lambda: reports.run_summary(
+                lookup.candidates, decisions, self.settings.operator
+            ),
+            outputs.exceptions: lambda: reports.exception_report(lookup, decisions),
+            outputs.unmatched: lambda: reports.unmatched_report(lookup.candidates, decisions),
+        }
+        if log_changes:
+            builders[outputs.change_log] = lambda: updates.change_log(
+                self.register.addresses, self.revised_rows
+            )
+        entry, *_ = run_together(
+            outputs.spark, [partial(self._once, *step) for step in builders.items()]
+        )
+        return entry.first()
 
     def publish(self) -> DataFrame:
-        """Make the whole updated address table visible in one step."""
-        return self._once(
-            self.outputs.addresses, lambda: updates.apply_updates(self.register.addresses, self.updates, self.settings)
-        )
+        """Make the whole updated address table visible in one step, unless a later run has overtaken this one."""
+
+        def updated_table() -> DataFrame:
+            newest = max(self.outputs.addresses.labels(), default="")
+            if newest > self.settings.run_id:
+                raise RunConflict(
+                    f"run {self.settings.run_id} would hide the addresses of {newest}"
+                )
+            return updates.apply_updates(self.register.addresses, self.updates, self.settings)
+
+        return self._once(self.outputs.addresses, updated_table)
 
     def _once(self, table: PublishedTable, build: Callable[[], DataFrame]) -> DataFrame:
         return table.publish_once(build, self.settings.run_id)
@@ -148,6 +193,7 @@ def run_address_update(
     authority: Authority | None = None,
     addresses: DataFrame | None = None,
     publish: bool = True,
+    log_changes: bool = False,
 ) -> AddressUpdate:
     """Run, or resume, the whole job on an extract.
 
@@ -160,14 +206,17 @@ def run_address_update(
         addresses: An address table to use in place of the extract's, such as the one that an
             earlier run published.
         publish: Whether to go on to publish once the reports are written.
+        log_changes: Whether to write the change log, which ``undo_run`` needs.
     """
-    check_schemas(spark, input_dir, [*REGISTER_TABLES.values(), *(() if authority else AUTHORITY_TABLES)])
+    check_schemas(
+        spark, input_dir, [*REGISTER_TABLES.values(), *(() if authority else AUTHORITY_TABLES)]
+    )
     register = read_register(spark, input_dir)
     if addresses is not None:
         register = replace(register, addresses=addresses)
     authority = authority or AuthoritySnapshot.read(spark, input_dir)
     job = AddressUpdate(register, authority, RunOutputs(spark, output_dir), settings)
-    job.run(publish)
+    job.run(publish=publish, log_changes=log_changes)
     return job
 
 

@@ -33,7 +33,10 @@ def load_register(spark: SparkSession, input_dir: str, snapshot_dir: str, run_id
 
 def read_snapshot(spark: SparkSession, snapshot_dir: str) -> Register:
     """The newest load that stored all nine tables. One that failed half way is never read."""
-    tables = {table: PublishedTable(spark, f"{snapshot_dir}/{table}") for table in REGISTER_TABLES.values()}
+    tables = {
+        table: PublishedTable(spark, f"{snapshot_dir}/{table}")
+        for table in REGISTER_TABLES.values()
+    }
     first, *others = [table.labels() for table in tables.values()]
     complete = [run_id for run_id in first if all(run_id in labels for labels in others)]
     if not complete:
@@ -44,10 +47,12 @@ def read_snapshot(spark: SparkSession, snapshot_dir: str) -> Register:
 def _profile(rows: DataFrame, table: str) -> DataFrame:
     text = text_columns(rows.schema)
     counts = ", ".join(
-        f"""'{name}', count({name}), {f"count_if({name} = '')" if name in text else "0L"}""" for name in rows.columns
+        f"""'{name}', count({name}), {f"count_if({name} = '')" if name in text else "0L"}"""
+        for name in rows.columns
     )
     return rows.selectExpr(
-        "count(*) AS row_count", f"stack({len(rows.columns)}, {counts}) AS (column_name, filled, emptied_count)"
+        "count(*) AS row_count",
+        f"stack({len(rows.columns)}, {counts}) AS (column_name, filled, emptied_count)",
     ).selectExpr(
         f"'{table}' AS table_name",
         "column_name",

@@ -29,7 +29,9 @@ class ResponseLog:
 
     def screen(self) -> DataFrame:
         """Give each response its verdict, and write the unusable ones to ``quarantine/responses``."""
-        screened = responses.screen(self._log).select("response_id", "layer", "verdict", "feature_count", "body")
+        screened = responses.screen(self._log).select(
+            "response_id", "layer", "verdict", "feature_count", "body"
+        )
         screened = stage(screened.distinct(), "screened")
         self._publish("quarantine/responses", responses.unusable_responses(screened))
         return screened.drop("body")
@@ -38,32 +40,43 @@ class ResponseLog:
         """Settle each request, and write those without an answer to ``unanswered_requests``."""
         settled = stage(responses.settle_requests(self._log), "requests")
         unanswered = settled.where("outcome <> 'ANSWERED'")
-        self._publish("unanswered_requests", unanswered.select("request_id", "layer", "attempts", "outcome", "where_clause"))
+        self._publish(
+            "unanswered_requests",
+            unanswered.select("request_id", "layer", "attempts", "outcome", "where_clause"),
+        )
         return settled.drop("where_clause")
 
     def ingest(self, layer: Layer) -> DataFrame:
         """Unpack one layer, and write its bad features to ``quarantine/<layer>_features``."""
-        unpacked = stage(responses.unpack(responses.distinct_responses(self._log), layer), f"{layer.name}_features")
+        unpacked = stage(
+            responses.unpack(responses.distinct_responses(self._log), layer),
+            f"{layer.name}_features",
+        )
         self._publish(f"quarantine/{layer.name}_features", responses.bad_features(unpacked))
         return unpacked
 
     def as_authority(self) -> AuthoritySnapshot:
         """All that the service has answered, to match against in place of the snapshots."""
         lots, addresses = run_together(
-            self._log.sparkSession, [partial(self.ingest, layer) for layer in (LOT_LAYER, ADDRESS_LAYER)]
+            self._log.sparkSession,
+            [partial(self.ingest, layer) for layer in (LOT_LAYER, ADDRESS_LAYER)],
         )
         unusable = responses.unusable_responses(lots).union(responses.unusable_responses(addresses))
         self._publish("quarantine/responses", unusable)
-        return AuthoritySnapshot(responses.xref_rows(lots).select(*XREF_COLUMNS), responses.latest_records(addresses))
+        return AuthoritySnapshot(
+            responses.xref_rows(lots).select(*XREF_COLUMNS), responses.latest_records(addresses)
+        )
 
     def upsert_addresses(self, stored: DataFrame) -> DataFrame:
         """Publish ``authority_address``: the stored snapshot with the newest answers merged in."""
-        incoming = stage(responses.latest_records(self.ingest(ADDRESS_LAYER)), "incoming_records")
-        return self._publish("authority_address", snapshots.upsert_records(stored, incoming))
+        merged = snapshots.upsert_records(stored, self.ingest(ADDRESS_LAYER))
+        return self._publish("authority_address", merged)
 
     def refresh_xref(self, stored: DataFrame) -> DataFrame:
         """Publish ``lot_xref``: the stored snapshot with every answered lot's rows replaced."""
-        return self._publish("lot_xref", snapshots.refresh_xref(stored, self._log, self.ingest(LOT_LAYER)))
+        return self._publish(
+            "lot_xref", snapshots.refresh_xref(stored, self._log, self.ingest(LOT_LAYER))
+        )
 
     def _publish(self, name: str, rows: DataFrame) -> DataFrame:
         return self.table(name).publish(rows, self._run_id)

@@ -14,5 +14,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
     for module in (runs, steps, service, exceptions, quality, history, streams)
     for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    if inspect.isfunction(function)
+    and function.__module__ == module.__name__
+    and not name.startswith("_")
 }

@@ -38,4 +38,6 @@ def register_and_lookup(
 ) -> tuple[Register, Lookup]:
     """An extract's register, and its candidates looked up for just the ``attributes`` needed."""
     register = read_register(spark, data_dir)
-    return register, look_up(select(register, settings), AuthoritySnapshot.read(spark, data_dir), attributes)
+    return register, look_up(
+        select(register, settings), AuthoritySnapshot.read(spark, data_dir), attributes
+    )

@@ -14,67 +14,94 @@ from addrecon.sources.extract import read_register, read_table
 from addrecon.sources.scratch import stage
 
 
-def match_indicator(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS) -> DataFrame:
+def match_indicator(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """Candidates set against matches per address, with the properties that a shared match hides."""
     _, lookup = register_and_lookup(spark, data_dir, settings, (), select_candidates)
     return reports.match_indicator(lookup)
 
 
-def party_outcome_cube(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS) -> DataFrame:
+def party_outcome_cube(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """A run's results by responsible party and outcome, with subtotals."""
     register, lookup = register_and_lookup(spark, data_dir, settings)
     return reports.party_outcome_cube(lookup.candidates, matching.decide(lookup, register))
 
 
-def review_sample(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS) -> DataFrame:
+def review_sample(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """A repeatable random sample of 100 properties per outcome, for spot checks."""
     register, lookup = register_and_lookup(spark, data_dir, settings)
     return reports.sample_per_outcome(matching.decide(lookup, register))
 
 
-def shared_address_conflicts(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS) -> DataFrame:
+def shared_address_conflicts(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """Addresses that several properties would overwrite, and whether their updates disagree."""
-    return updates.shared_address_conflicts(steps.address_updates(spark, data_dir, settings), read_table(spark, data_dir, "reg_property"))
+    return updates.shared_address_conflicts(
+        steps.address_updates(spark, data_dir, settings),
+        read_table(spark, data_dir, "reg_property"),
+    )
 
 
-def ambiguity_causes(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS) -> DataFrame:
+def ambiguity_causes(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """Which ambiguous properties really have several addresses, and which only seem to."""
     _, lookup = register_and_lookup(spark, data_dir, settings)
     return diagnosis.ambiguity_causes(lookup)
 
 
-def unmatched_causes(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS) -> DataFrame:
+def unmatched_causes(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """The step of the lookup at which each unmatched lot was lost."""
     _, lookup = register_and_lookup(spark, data_dir, settings, attributes=())
     unmatched = reports.unmatched_report(lookup.candidates, matching.matched_candidates(lookup))
     return diagnosis.unmatched_causes(unmatched, AuthoritySnapshot.read(spark, data_dir))
 
 
-def auto_created_exclusions(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS) -> DataFrame:
+def auto_created_exclusions(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """Why the rule for automatic properties takes or skips each one with an incomplete address."""
     return diagnosis.auto_created_exclusions(read_register(spark, data_dir), settings)
 
 
-def documented_candidates(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS) -> DataFrame:
+def documented_candidates(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """Properties that a wider rule, which also takes unknown suburbs, would send for repair."""
     return diagnosis.widened_candidates(read_register(spark, data_dir), settings)
 
 
-def merge_compatible_matches(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS) -> DataFrame:
+def merge_compatible_matches(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """One address for each ambiguous property whose records agree wherever they have a value."""
     _, lookup = register_and_lookup(spark, data_dir, settings)
     return resolution.merge_compatible(lookup)
 
 
-def propose_number_ranges(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS) -> DataFrame:
+def propose_number_ranges(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """A house number range, or a note of multiple addresses, for properties with several records."""
     _, lookup = register_and_lookup(spark, data_dir, settings, resolution.RANGE_ATTRIBUTES)
     return resolution.propose_ranges(lookup)
 
 
-def resolve_remaining_exceptions(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS) -> DataFrame:
+def resolve_remaining_exceptions(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """The best address for every exception, from merges, ranges, mined aliases and suburb guesses."""
     register, lookup = register_and_lookup(spark, data_dir, settings)
     aliases = type_lists.mine_aliases(register, AuthoritySnapshot.read(spark, data_dir))
     spellings = stage(type_lists.spellings_with_aliases(register.codes, aliases), "spellings")
-    return resolution.resolve_exceptions(lookup, matching.decide(lookup, register), register, spellings)
+    return resolution.resolve_exceptions(
+        lookup, matching.decide(lookup, register), register, spellings
+    )

@@ -10,19 +10,27 @@ from addrecon.sources.extract import read_tables
 
 def agency_acquisitions_disposals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agency's monthly acquisitions and disposals, with a running balance."""
-    return audits.agency_dealings(*read_tables(spark, data_dir, "reg_change", "reg_change_event", "reg_responsibility"))
+    return audits.agency_dealings(
+        *read_tables(spark, data_dir, "reg_change", "reg_change_event", "reg_responsibility")
+    )
 
 
 def property_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of properties tied by shared lots or addresses, which must be corrected together."""
-    return lineage.cluster_properties(*read_tables(spark, data_dir, "reg_property", "reg_property_lot", "reg_lot"))
+    return lineage.cluster_properties(
+        *read_tables(spark, data_dir, "reg_property", "reg_property_lot", "reg_lot")
+    )
 
 
 def responsibility_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every responsibility traced back through its transfers to the original holder."""
-    return lineage.trace_responsibilities(*read_tables(spark, data_dir, "reg_responsibility", "reg_change"))
+    return lineage.trace_responsibilities(
+        *read_tables(spark, data_dir, "reg_responsibility", "reg_change")
+    )
 
 
 def successor_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current properties that took over the lots of each expired one."""
-    return lineage.find_successors(*read_tables(spark, data_dir, "reg_property", "reg_property_lot"))
+    return lineage.find_successors(
+        *read_tables(spark, data_dir, "reg_property", "reg_property_lot")
+    )

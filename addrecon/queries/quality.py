@@ -16,14 +16,20 @@ def register_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.integrity_audit(read_register(spark, data_dir))
 
 
-def incomplete_backlog(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS) -> DataFrame:
+def incomplete_backlog(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """Suburbs ranked by their incomplete addresses, and how many have aged out of the window."""
     return audits.incomplete_backlog(read_register(spark, data_dir), settings)
 
 
-def daily_window_load(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS) -> DataFrame:
+def daily_window_load(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """For each day, the automatically created incomplete properties in the trailing window."""
-    return audits.daily_window_load(*read_tables(spark, data_dir, "reg_property", "reg_address"), settings)
+    return audits.daily_window_load(
+        *read_tables(spark, data_dir, "reg_property", "reg_address"), settings
+    )
 
 
 def lot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,17 +44,23 @@ def repair_lot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def property_authority_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crosswalk from every current property to its principal authority records."""
-    return crosswalk.property_links(read_register(spark, data_dir), AuthoritySnapshot.read(spark, data_dir)).drop("address_id")
+    return crosswalk.property_links(
+        read_register(spark, data_dir), AuthoritySnapshot.read(spark, data_dir)
+    ).drop("address_id")
 
 
 def address_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored street addresses that no longer agree with their one authority record."""
-    return crosswalk.address_drift(read_register(spark, data_dir), AuthoritySnapshot.read(spark, data_dir))
+    return crosswalk.address_drift(
+        read_register(spark, data_dir), AuthoritySnapshot.read(spark, data_dir)
+    )
 
 
 def link_addresses_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored street addresses matched to authority records by text alone, despite misspelt roads."""
-    return similarity.link_by_text(*read_tables(spark, data_dir, "reg_address", "reg_suburb", "authority_address"))
+    return similarity.link_by_text(
+        *read_tables(spark, data_dir, "reg_address", "reg_suburb", "authority_address")
+    )
 
 
 def duplicate_principal_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +80,9 @@ def unknown_type_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mine_type_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aliases for unlisted types, such as ST for Street, learnt from stored addresses."""
-    return type_lists.mine_aliases(read_register(spark, data_dir), AuthoritySnapshot.read(spark, data_dir))
+    return type_lists.mine_aliases(
+        read_register(spark, data_dir), AuthoritySnapshot.read(spark, data_dir)
+    )
 
 
 def suggest_suburbs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,4 +103,6 @@ def predict_missing_suburb(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_ambiguous_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of a property's several records is likeliest, as learnt from stored addresses."""
     register, authority = read_register(spark, data_dir), AuthoritySnapshot.read(spark, data_dir)
-    return models.rank_matches(crosswalk.property_links(register, authority), authority.addresses, register.addresses)
+    return models.rank_matches(
+        crosswalk.property_links(register, authority), authority.addresses, register.addresses
+    )

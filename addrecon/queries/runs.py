@@ -18,7 +18,12 @@ from addrecon.settings import RunSettings
 from addrecon.sources.extract import read_table
 
 
-def address_update_run(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS, output_dir: str | None = None) -> DataFrame:
+def address_update_run(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = DEFAULTS,
+    output_dir: str | None = None,
+) -> DataFrame:
     """Run the whole job, and show from its stored outputs what became of each candidate address."""
     job = run_address_update(spark, data_dir, output_folder(spark, output_dir), settings)
     counts = count_rows(
@@ -29,55 +34,106 @@ def address_update_run(spark: SparkSession, data_dir: str, settings: RunSettings
         unmatched_rows=job.outputs.unmatched.read(settings.run_id),
     )
     published = counts.join(job.outputs.current_addresses(job.register), "address_id")
-    return published.select(*counts.columns, "version_no", "suburb_id", address_label().alias("address"))
+    return published.select(
+        *counts.columns, "version_no", "suburb_id", address_label().alias("address")
+    )
 
 
-def resume_stopped_run(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS, output_dir: str | None = None) -> DataFrame:
+def resume_stopped_run(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = DEFAULTS,
+    output_dir: str | None = None,
+) -> DataFrame:
     """Stop a run before it publishes, finish it, start it once more, and show every address."""
     folder = output_folder(spark, output_dir)
     run_address_update(spark, data_dir, folder, settings, publish=False)
     run_address_update(spark, data_dir, folder, settings)
     job = run_address_update(spark, data_dir, folder, settings)
     reported = count_rows(
-        "address_id", exception_rows=job.outputs.exceptions.read_all(), unmatched_rows=job.outputs.unmatched.read_all()
+        "address_id",
+        exception_rows=job.outputs.exceptions.read_all(),
+        unmatched_rows=job.outputs.unmatched.read_all(),
+    )
+    stamps = job.outputs.current_addresses(job.register).select(
+        "address_id", "version_no", "update_user", "update_date"
+    )
+    return stamps.join(reported, "address_id", "left").fillna(
+        0, ["exception_rows", "unmatched_rows"]
     )
-    stamps = job.outputs.current_addresses(job.register).select("address_id", "version_no", "update_user", "update_date")
-    return stamps.join(reported, "address_id", "left").fillna(0, ["exception_rows", "unmatched_rows"])
 
 
-def repeat_run(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS, output_dir: str | None = None) -> DataFrame:
+def repeat_run(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = DEFAULTS,
+    output_dir: str | None = None,
+) -> DataFrame:
     """Run the job, then again a week later on what it published, and show what either updated."""
     folder = output_folder(spark, output_dir)
     first = run_address_update(spark, data_dir, folder, settings)
     week_later = replace(settings, as_of=settings.as_of + timedelta(weeks=1))
-    second = run_address_update(spark, data_dir, folder, week_later, addresses=first.outputs.current_addresses(first.register))
+    second = run_address_update(
+        spark,
+        data_dir,
+        folder,
+        week_later,
+        addresses=first.outputs.current_addresses(first.register),
+    )
     counts = count_rows("address_id", first_updates=first.updates, second_updates=second.updates)
     published = counts.join(second.outputs.current_addresses(second.register), "address_id")
-    return published.select(*counts.columns, "version_no", "update_date", is_incomplete().alias("still_incomplete"))
+    return published.select(
+        *counts.columns, "version_no", "update_date", is_incomplete().alias("still_incomplete")
+    )
 
 
-def backfill_all_history(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS, output_dir: str | None = None) -> DataFrame:
+def backfill_all_history(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = DEFAULTS,
+    output_dir: str | None = None,
+) -> DataFrame:
     """Run the whole job without a window, on the whole backlog, and show every match's outcome."""
-    job = run_address_update(spark, data_dir, output_folder(spark, output_dir), replace(settings, window_days=None))
+    job = run_address_update(
+        spark, data_dir, output_folder(spark, output_dir), replace(settings, window_days=None)
+    )
     return classified_matches(job.lookup, job.decisions)
 
 
-def run_from_responses(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS, output_dir: str | None = None) -> DataFrame:
+def run_from_responses(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = DEFAULTS,
+    output_dir: str | None = None,
+) -> DataFrame:
     """Run the whole job on the service's logged answers, and show every match's outcome."""
     folder = output_folder(spark, output_dir)
-    answers = ResponseLog(read_table(spark, data_dir, "service_response"), folder, settings.run_id).as_authority()
+    answers = ResponseLog(
+        read_table(spark, data_dir, "service_response"), folder, settings.run_id
+    ).as_authority()
     job = run_address_update(spark, data_dir, folder, settings, authority=answers)
     return classified_matches(job.lookup, job.decisions)
 
 
-def undo_address_update(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS, output_dir: str | None = None) -> DataFrame:
+def undo_address_update(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = DEFAULTS,
+    output_dir: str | None = None,
+) -> DataFrame:
     """Run the whole job, take it back by its change log, and show the address table then published."""
-    job = run_address_update(spark, data_dir, output_folder(spark, output_dir), settings)
-    job.write_change_log()
+    job = run_address_update(
+        spark, data_dir, output_folder(spark, output_dir), settings, log_changes=True
+    )
     return undo_run(job.outputs, settings.run_id, job.outputs.current_addresses(job.register))
 
 
-def exception_report_changes(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS, output_dir: str | None = None) -> DataFrame:
+def exception_report_changes(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = DEFAULTS,
+    output_dir: str | None = None,
+) -> DataFrame:
     """File today's exception report and that of two weeks before, and show what has changed."""
     folder = output_folder(spark, output_dir)
     for as_of in (settings.as_of, settings.as_of - timedelta(weeks=2)):

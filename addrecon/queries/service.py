@@ -23,39 +23,79 @@ def lookup_request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_batches(lot_keys, LOT_LAYER).union(request_batches(propids, ADDRESS_LAYER))
 
 
-def screen_service_responses(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS, output_dir: str | None = None) -> DataFrame:
+def screen_service_responses(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = DEFAULTS,
+    output_dir: str | None = None,
+) -> DataFrame:
     """Give every response a verdict, and quarantine those that could pass for missing data."""
     return _log(spark, data_dir, settings, output_dir).screen()
 
 
-def lookup_retry_outcomes(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS, output_dir: str | None = None) -> DataFrame:
+def lookup_retry_outcomes(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = DEFAULTS,
+    output_dir: str | None = None,
+) -> DataFrame:
     """Settle every request from its attempts, and write out those that must be sent again."""
     return _log(spark, data_dir, settings, output_dir).settle_requests()
 
 
-def ingest_xref_responses(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS, output_dir: str | None = None) -> DataFrame:
+def ingest_xref_responses(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = DEFAULTS,
+    output_dir: str | None = None,
+) -> DataFrame:
     """The cross-reference rows in all lot answers. Bad features are quarantined."""
-    return responses.xref_rows(_log(spark, data_dir, settings, output_dir).ingest(LOT_LAYER)).drop("sent_at")
+    return responses.xref_rows(_log(spark, data_dir, settings, output_dir).ingest(LOT_LAYER)).drop(
+        "sent_at"
+    )
 
 
-def ingest_address_responses(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS, output_dir: str | None = None) -> DataFrame:
+def ingest_address_responses(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = DEFAULTS,
+    output_dir: str | None = None,
+) -> DataFrame:
     """The typed records in all address answers. Bad features are quarantined."""
-    return responses.address_rows(_log(spark, data_dir, settings, output_dir).ingest(ADDRESS_LAYER)).drop("sent_at")
+    return responses.address_rows(
+        _log(spark, data_dir, settings, output_dir).ingest(ADDRESS_LAYER)
+    ).drop("sent_at")
 
 
-def upsert_authority_snapshot(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS, output_dir: str | None = None) -> DataFrame:
+def upsert_authority_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = DEFAULTS,
+    output_dir: str | None = None,
+) -> DataFrame:
     """Publish the address snapshot with the newest answers merged in, each row with its action."""
-    return _log(spark, data_dir, settings, output_dir).upsert_addresses(read_table(spark, data_dir, "authority_address"))
+    return _log(spark, data_dir, settings, output_dir).upsert_addresses(
+        read_table(spark, data_dir, "authority_address")
+    )
 
 
-def refresh_xref_snapshot(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS, output_dir: str | None = None) -> DataFrame:
+def refresh_xref_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = DEFAULTS,
+    output_dir: str | None = None,
+) -> DataFrame:
     """Publish the cross-reference with each looked-up lot replaced by its latest complete answer."""
-    return _log(spark, data_dir, settings, output_dir).refresh_xref(read_table(spark, data_dir, "lot_xref"))
+    return _log(spark, data_dir, settings, output_dir).refresh_xref(
+        read_table(spark, data_dir, "lot_xref")
+    )
 
 
 def approx_lookup_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated lot keys and requests that each agency's holdings would need."""
-    return capacity.lookup_volume(*read_tables(spark, data_dir, "reg_responsibility", "reg_property_lot", "reg_lot"))
+    return capacity.lookup_volume(
+        *read_tables(spark, data_dir, "reg_responsibility", "reg_property_lot", "reg_lot")
+    )
 
 
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,5 +109,11 @@ def hot_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return capacity.hot_keys(lot_xref=xref, authority_address=addresses)
 
 
-def _log(spark: SparkSession, data_dir: str, settings: RunSettings, output_dir: str | None) -> ResponseLog:
-    return ResponseLog(read_table(spark, data_dir, "service_response"), output_folder(spark, output_dir), settings.run_id)
+def _log(
+    spark: SparkSession, data_dir: str, settings: RunSettings, output_dir: str | None
+) -> ResponseLog:
+    return ResponseLog(
+        read_table(spark, data_dir, "service_response"),
+        output_folder(spark, output_dir),
+        settings.run_id,
+    )

@@ -19,16 +19,27 @@ from addrecon.sources.scratch import stage
 _RULE_COLUMNS = ("property_id", candidates.PARTY, "ptlotsecpn", "property_status", "address_id")
 
 
-def load_register(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS, output_dir: str | None = None) -> DataFrame:
+def load_register(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = DEFAULTS,
+    output_dir: str | None = None,
+) -> DataFrame:
     """Store a checked snapshot of the register, and count the rows and nulls of each column."""
-    return register_snapshot.load_register(spark, data_dir, output_folder(spark, output_dir), settings.run_id)
+    return register_snapshot.load_register(
+        spark, data_dir, output_folder(spark, output_dir), settings.run_id
+    )
 
 
 def address_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored address and its suburb as display text."""
     addresses, suburbs = read_tables(spark, data_dir, "reg_address", "reg_suburb")
-    places = broadcast_if_small(suburbs.select("suburb_id", suburb_label().alias("suburb_and_postcode")))
-    return addresses.join(places, "suburb_id", "left").select("address_id", address_label().alias("address"), "suburb_and_postcode")
+    places = broadcast_if_small(
+        suburbs.select("suburb_id", suburb_label().alias("suburb_and_postcode"))
+    )
+    return addresses.join(places, "suburb_id", "left").select(
+        "address_id", address_label().alias("address"), "suburb_and_postcode"
+    )
 
 
 def build_lot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,45 +47,74 @@ def build_lot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return lots.count_lots_per_key(read_table(spark, data_dir, "reg_lot"))
 
 
-def transacted_candidates(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS) -> DataFrame:
+def transacted_candidates(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """Properties with a recent dealing and an incomplete address, with new holder and lots."""
     return candidates.transacted_candidates(read_register(spark, data_dir), settings, _RULE_COLUMNS)
 
 
-def auto_created_candidates(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS) -> DataFrame:
+def auto_created_candidates(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """New, automatically created properties with an incomplete address, with holders and lots."""
-    return candidates.auto_created_candidates(read_register(spark, data_dir), settings, _RULE_COLUMNS)
+    return candidates.auto_created_candidates(
+        read_register(spark, data_dir), settings, _RULE_COLUMNS
+    )
 
 
-def select_candidates(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS, output_dir: str | None = None) -> DataFrame:
+def select_candidates(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = DEFAULTS,
+    output_dir: str | None = None,
+) -> DataFrame:
     """Stage the candidates of both rules, in place of any staged before."""
     selected = candidates.select_candidates(read_register(spark, data_dir), settings)
     return run_outputs(spark, output_dir).candidates.publish(selected, settings.run_id)
 
 
-def lookup_lot_xref(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS, authority: Authority | None = None) -> DataFrame:
+def lookup_lot_xref(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = DEFAULTS,
+    authority: Authority | None = None,
+) -> DataFrame:
     """The authority's ids for the candidates' lots, from the snapshot or from a ``LookupService``."""
     selected = candidates.candidate_lots(read_register(spark, data_dir), settings)
     return find_propids(selected, authority or AuthoritySnapshot.read(spark, data_dir))
 
 
-def lookup_principal_addresses(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS, authority: Authority | None = None) -> DataFrame:
+def lookup_principal_addresses(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = DEFAULTS,
+    authority: Authority | None = None,
+) -> DataFrame:
     """The principal records behind those ids, from the snapshot or from a ``LookupService``."""
     authority = authority or AuthoritySnapshot.read(spark, data_dir)
     return find_records(lookup_lot_xref(spark, data_dir, settings, authority), authority)
 
 
-def match_addresses(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS) -> DataFrame:
+def match_addresses(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """Every match of a candidate to a principal record, with the matches on each side counted."""
     _, lookup = register_and_lookup(spark, data_dir, settings, attributes=())
-    return matching.counted_matches(lookup).select(*matching.MATCH_COLUMNS, "unique_id", "property_id_count", "unique_id_count")
+    return matching.counted_matches(lookup).select(
+        *matching.MATCH_COLUMNS, "unique_id", "property_id_count", "unique_id_count"
+    )
 
 
 def standardise_authority_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every authority record in the register's address columns and spelling."""
     sources = validation.COPIED_COMPONENTS | validation.NAMED_COMPONENTS
-    records = validation.distinct_records(read_table(spark, data_dir, "authority_address"), list(sources.values()))
-    return validation.with_components(records).select("objectid", *(name for name in COMPONENTS if name in sources), "address_type_id")
+    records = validation.distinct_records(
+        read_table(spark, data_dir, "authority_address"), list(sources.values())
+    )
+    return validation.with_components(records).select(
+        "objectid", *(name for name in COMPONENTS if name in sources), "address_type_id"
+    )
 
 
 def validate_address_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,59 +122,102 @@ def validate_address_types(spark: SparkSession, data_dir: str) -> DataFrame:
     addresses, codes = read_tables(spark, data_dir, "authority_address", "reg_code")
     rules = validation.TYPE_RULES
     attributes = [name for rule in rules for name in (rule.attribute, rule.number) if name]
-    checked = validation.with_types(validation.distinct_records(addresses, attributes), validation.listed_types(codes))
-    return checked.select("objectid", *(f"{rule.name}_{part}" for rule in rules for part in ("type", "valid")))
+    checked = validation.with_types(
+        validation.distinct_records(addresses, attributes), validation.listed_types(codes)
+    )
+    return checked.select(
+        "objectid", *(f"{rule.name}_{part}" for rule in rules for part in ("type", "valid"))
+    )
 
 
 def resolve_suburbs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register's suburb for every authority record, or 0."""
     addresses, suburbs = read_tables(spark, data_dir, "authority_address", "reg_suburb")
-    return validation.with_suburb(addresses, suburbs).select("objectid", "suburb_id", "suburb_valid").distinct()
+    return (
+        validation.with_suburb(addresses, suburbs)
+        .select("objectid", "suburb_id", "suburb_valid")
+        .distinct()
+    )
 
 
-def classify_matches(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS) -> DataFrame:
+def classify_matches(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """Every match with its outcome: valid, or the reason why it is an exception."""
     register, lookup = register_and_lookup(spark, data_dir, settings)
     return matching.classified_matches(lookup, matching.decide(lookup, register))
 
 
-def address_updates(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS) -> DataFrame:
+def address_updates(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """The values that a run would write for each valid property, without writing them."""
     register, lookup = register_and_lookup(spark, data_dir, settings)
     return updates.valid_updates(matching.decide(lookup, register))
 
 
-def publish_addresses(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS, output_dir: str | None = None) -> DataFrame:
+def publish_addresses(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = DEFAULTS,
+    output_dir: str | None = None,
+) -> DataFrame:
     """Merge the valid updates into the address table and publish it in one step."""
     valid = stage(address_updates(spark, data_dir, settings), "updates")
     merged = updates.apply_updates(read_table(spark, data_dir, "reg_address"), valid, settings)
     return run_outputs(spark, output_dir).addresses.publish(merged, settings.run_id)
 
 
-def address_change_log(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS, output_dir: str | None = None) -> DataFrame:
+def address_change_log(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = DEFAULTS,
+    output_dir: str | None = None,
+) -> DataFrame:
     """Write, under the run id, every value that the run fills, replaces or erases."""
     addresses = read_table(spark, data_dir, "reg_address")
     revised = updates.revised_rows(addresses, address_updates(spark, data_dir, settings), settings)
-    return run_outputs(spark, output_dir).change_log.publish(updates.change_log(addresses, revised), settings.run_id)
+    return run_outputs(spark, output_dir).change_log.publish(
+        updates.change_log(addresses, revised), settings.run_id
+    )
 
 
-def exception_report(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS, output_dir: str | None = None) -> DataFrame:
+def exception_report(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = DEFAULTS,
+    output_dir: str | None = None,
+) -> DataFrame:
     """Write, under the run id, every rejected match with its reason and its whole record."""
-    register, lookup = register_and_lookup(spark, data_dir, settings, AUTHORITY_COLUMNS, candidates.select_candidates)
+    register, lookup = register_and_lookup(
+        spark, data_dir, settings, AUTHORITY_COLUMNS, candidates.select_candidates
+    )
     report = reports.exception_report(lookup, matching.decide(lookup, register))
     return run_outputs(spark, output_dir).exceptions.publish(report, settings.run_id)
 
 
-def unmatched_report(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS, output_dir: str | None = None) -> DataFrame:
+def unmatched_report(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = DEFAULTS,
+    output_dir: str | None = None,
+) -> DataFrame:
     """Write, under the run id, the candidate rows whose address found no authority record."""
     _, lookup = register_and_lookup(spark, data_dir, settings, (), candidates.select_candidates)
     report = reports.unmatched_report(lookup.candidates, matching.matched_candidates(lookup))
     return run_outputs(spark, output_dir).unmatched.publish(report, settings.run_id)
 
 
-def run_summary(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS, output_dir: str | None = None) -> DataFrame:
+def run_summary(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = DEFAULTS,
+    output_dir: str | None = None,
+) -> DataFrame:
     """Add to the run log how many addresses the run examines, updates, rejects and cannot match."""
     register, lookup = register_and_lookup(spark, data_dir, settings)
-    summary = reports.run_summary(lookup.candidates, matching.decide(lookup, register), settings.operator)
+    summary = reports.run_summary(
+        lookup.candidates, matching.decide(lookup, register), settings.operator
+    )
     logged = run_outputs(spark, output_dir).run_log.publish(summary, settings.run_id)
     return logged.select(F.lit(settings.run_id).alias("run_id"), "*").drop("operator")

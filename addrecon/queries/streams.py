@@ -15,13 +15,17 @@ from addrecon.streaming.feed import replay
 from addrecon.streaming.register import queue_transacted, repair_new_properties
 
 
-def stream_transacted_candidates(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS) -> DataFrame:
+def stream_transacted_candidates(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """The queue of properties for repair that builds up as their dealings arrive."""
     job = partial(queue_transacted, register=read_register(spark, data_dir), settings=settings)
     return replay(spark, data_dir, "reg_change_event", job)
 
 
-def stream_new_property_repair(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS) -> DataFrame:
+def stream_new_property_repair(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """The addresses that get repaired as automatically created properties arrive."""
     register, authority = read_register(spark, data_dir), AuthoritySnapshot.read(spark, data_dir)
     job = partial(repair_new_properties, register=register, authority=authority, settings=settings)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
+from hashlib import sha256
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,11 @@ class RunSettings:
         """The name that a run's outputs are stored under. Later runs sort after earlier ones."""
         return self.as_of.strftime("%Y%m%d_%H%M%S")
 
+    @property
+    def digest(self) -> str:
+        """A short code for everything that decides the result: all but the operator's name."""
+        return sha256(repr(replace(self, operator="")).encode()).hexdigest()[:16]
+
     @property
     def window_start(self) -> datetime | None:
         """Rows created strictly after this time are recent."""

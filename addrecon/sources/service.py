@@ -7,12 +7,12 @@ staged before anything reads them, so no later step causes a request to be sent
 from __future__ import annotations
 
 import json
-import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 from http.client import HTTPException
+from time import sleep
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import urlopen
@@ -44,7 +44,9 @@ class HttpFetch:
 
     def __call__(self, layer: str, params: Mapping[str, str]) -> tuple[int, str]:
         try:
-            with urlopen(f"{self.urls[layer]}?{urlencode(params)}", timeout=self.timeout_seconds) as reply:
+            with urlopen(
+                f"{self.urls[layer]}?{urlencode(params)}", timeout=self.timeout_seconds
+            ) as reply:
                 return reply.status, reply.read().decode("utf-8", errors="replace")
         except HTTPError as error:
             return error.code, ""
@@ -89,13 +91,19 @@ class LookupService:
             for sent in range(0, max(requests.count(), 1), wave)
         ]
         log = reduce(DataFrame.union, pages).selectExpr(
-            "request_id AS response_id", f"'{layer.name}' AS layer", "sent_at", "200 AS status_code", "body"
+            "request_id AS response_id",
+            f"'{layer.name}' AS layer",
+            "sent_at",
+            "200 AS status_code",
+            "body",
         )
         unpacked = stage(responses.unpack(log, layer), f"{layer.name}_answers")
         # Leaving out one record could make an ambiguous match look single, so none may be bad.
         bad = unpacked.where(~responses.is_usable() | unpacked.bad_feature.isNotNull()).first()
         if bad:
-            raise ServiceError(f"{layer.name} request {bad.response_id}: unreadable {bad.bad_feature or 'body'}")
+            raise ServiceError(
+                f"{layer.name} request {bad.response_id}: unreadable {bad.bad_feature or 'body'}"
+            )
         return responses.good_features(unpacked).select(*layer.schema.names)
 
     def _send(self, requests: DataFrame, layer: Layer) -> DataFrame:
@@ -107,7 +115,7 @@ class LookupService:
             for frame in frames:
                 for request_id, where_clause in zip(frame.batch_no, frame.where_clause):
                     try:
-                        for body in self._pages(layer, where_clause):
+                        for body in self.pages(layer, where_clause):
                             yield _page(request_id, body=body)
                     except ServiceError as error:
                         yield _page(request_id, error=str(error))
@@ -120,12 +128,19 @@ class LookupService:
             raise ServiceError(f"{layer.name} request {failed.request_id}: {failed.error}")
         return pages
 
-    def _pages(self, layer: Layer, where_clause: str) -> Iterator[str]:
+    def pages(self, layer: Layer, where_clause: str) -> Iterator[str]:
         """The bodies that answer one request, following on while the service says it left some out."""
-        params = {"f": "json", "returnGeometry": "false", "outFields": layer.out_fields, "where": where_clause}
+        params = {
+            "f": "json",
+            "returnGeometry": "false",
+            "outFields": layer.out_fields,
+            "where": where_clause,
+        }
         received, previous = 0, None
         while True:
-            body, answer = self._ask(layer, {**params, "resultOffset": str(received)} if received else params)
+            body, answer = self._ask(
+                layer, {**params, "resultOffset": str(received)} if received else params
+            )
             if body == previous:
                 raise ServiceError("the answer is truncated and the service does not page")
             yield body
@@ -146,9 +161,11 @@ class LookupService:
             except (OSError, ValueError) as error:
                 problem = repr(error)
             finally:
-                time.sleep(self.pause_seconds)
+                sleep(self.pause_seconds)
         raise ServiceError(f"failed {self.max_attempts} times, last with {problem}")
 
 
 def _page(request_id: int, body: str | None = None, error: str | None = None) -> pd.DataFrame:
-    return pd.DataFrame([{"request_id": request_id, "sent_at": datetime.now(), "body": body, "error": error}])
+    return pd.DataFrame(
+        [{"request_id": request_id, "sent_at": datetime.now(), "body": body, "error": error}]
+    )

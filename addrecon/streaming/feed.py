@@ -14,7 +14,9 @@ from addrecon.sources.scratch import scratch_folder
 from addrecon.streaming.job import StreamJob
 
 
-def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def read_feed(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The Parquet files that arrive anywhere under ``folder``, as a stream with a table's schema."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
     if files_per_batch:

@@ -74,7 +74,9 @@ class KeyedTable:
 
     _WHOLE = "_whole"
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 50) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 50
+    ) -> None:
         self._table = PublishedTable(spark, path, "batch")
         self._keys = keys
         self._compact_after = compact_after
@@ -84,7 +86,9 @@ class KeyedTable:
         label = batch_label(batch_id)
         earlier = self._live([other for other in self._table.labels() if other < label])
         if len(earlier) >= self._compact_after:
-            rows = self._latest(rows.withColumn("batch", F.lit(label)).unionByName(self._table.read_all(earlier)))
+            rows = self._latest(
+                rows.withColumn("batch", F.lit(label)).unionByName(self._table.read_all(earlier))
+            )
             label += self._WHOLE
         self._table.publish(rows, label)
 
@@ -98,7 +102,9 @@ class KeyedTable:
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         row = F.struct(*(name for name in rows.columns if name != "batch"))
-        return rows.groupBy(*self._keys).agg(F.max_by(row, "batch").alias("latest")).select("latest.*")
+        return (
+            rows.groupBy(*self._keys).agg(F.max_by(row, "batch").alias("latest")).select("latest.*")
+        )
 
 
 def batch_label(batch_id: int) -> str:

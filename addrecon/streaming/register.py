@@ -26,12 +26,14 @@ from addrecon.sources.scratch import stage
 from addrecon.streaming.job import History, KeyedTable, StreamJob
 
 
-def queue_transacted(events: DataFrame, output_dir: str, register: Register, settings: RunSettings) -> StreamJob:
+def queue_transacted(
+    events: DataFrame, output_dir: str, register: Register, settings: RunSettings
+) -> StreamJob:
     """Keep a queue of the properties, parties and lots that the arriving dealings make candidates.
 
     One bulk dealing can move a large share of all properties. The join therefore runs inside the
-    batch, where adaptive execution can split it. Each batch stores its own counts, and as an
-    event arrives only once, the queue is their sum.
+    batch, where adaptive execution can split it. The stream drops an event that it has
+    seen before, so each batch can store its own counts, and the queue is their sum.
 
     Args:
         events: A stream of ``reg_change_event`` rows.
@@ -40,18 +42,32 @@ def queue_transacted(events: DataFrame, output_dir: str, register: Register, set
         settings: Which dealings qualify.
     """
     keys = ("property_id", PARTY, "ptlotsecpn", "address_id")
-    acquired = candidates.holdings(register.properties, candidates.acquisitions(register.changes, register).distinct())
+    acquired = candidates.holdings(
+        register.properties, candidates.acquisitions(register.changes, register).distinct()
+    )
     incomplete = candidates.incomplete_addresses(register.addresses, register.suburbs)
-    acquired = stage(acquired.join(incomplete, "address_id").select(EVENT_ID, "property_id", PARTY, "address_id"), "acquired")
-    lots = with_lot_keys(acquired.select("property_id").distinct(), register.property_lots, register.lots)
+    acquired = stage(
+        acquired.join(incomplete, "address_id").select(
+            EVENT_ID, "property_id", PARTY, "address_id"
+        ),
+        "acquired",
+    )
+    lots = with_lot_keys(
+        acquired.select("property_id").distinct(), register.property_lots, register.lots
+    )
     lots = stage(lots.distinct(), "acquired_lots")
+    dealings = History(events.sparkSession, f"{output_dir}/dealings")
     queue = History(events.sparkSession, f"{output_dir}/queue")
 
-    def enqueue(dealings: DataFrame, batch_id: int) -> None:
+    def enqueue(batch: DataFrame, batch_id: int) -> None:
         counted = (
-            acquired.join(dealings, EVENT_ID)
+            acquired.join(dealings.append(batch, batch_id), EVENT_ID)
             .groupBy("property_id", PARTY, "address_id")
-            .agg(F.count("*").alias("events"), F.min("create_date").alias("first_event_at"), F.max("create_date").alias("last_event_at"))
+            .agg(
+                F.count("*").alias("events"),
+                F.min("create_date").alias("first_event_at"),
+                F.max("create_date").alias("last_event_at"),
+            )
         )
         queue.append(counted.join(lots, "property_id"), batch_id)
 
@@ -59,18 +75,23 @@ def queue_transacted(events: DataFrame, output_dir: str, register: Register, set
         totals = ((F.sum, "events"), (F.min, "first_event_at"), (F.max, "last_event_at"))
         return queue.read().groupBy(*keys).agg(*(merge(name).alias(name) for merge, name in totals))
 
-    return StreamJob(candidates.recent_dealings(events, register.codes, settings), enqueue, read_queue, output_dir)
+    qualifying = candidates.recent_dealings(events, register.codes, settings)
+    return StreamJob(qualifying.dropDuplicates([EVENT_ID]), enqueue, read_queue, output_dir)
 
 
 def repair_new_properties(
-    properties: DataFrame, output_dir: str, register: Register, authority: AuthoritySnapshot, settings: RunSettings
+    properties: DataFrame,
+    output_dir: str,
+    register: Register,
+    authority: AuthoritySnapshot,
+    settings: RunSettings,
 ) -> StreamJob:
     """Repair the address of each automatically created property as it arrives.
 
     A property makes an update if it has one current party and one record, and that record is
-    valid. The stream keeps the count and the winner of each address's updates as its state, and
-    every batch merges the rows that changed into the stored table of repaired addresses, which
-    is the job's result. ``updates.replace_rows`` lays it over the register's own table.
+    valid. The stream's state is the properties seen, and the count and winner of each address's
+    updates. Every batch merges the rows that changed into the stored table of repaired addresses,
+    which is the job's result. ``updates.replace_rows`` lays it over the register's own table.
 
     Args:
         properties: A stream of ``reg_property`` rows.
@@ -81,10 +102,17 @@ def repair_new_properties(
     """
     repairs = stage(_repair_per_property(register, authority), "repairs")
     incomplete = candidates.incomplete_addresses(register.addresses, register.suburbs)
-    repairable = stage(incomplete.select("address_id", "lot_no", "version_no"), "repairable_addresses")
-    updates = properties.where(candidates.is_new_automatic(settings)).join(repairs, "property_id")
+    repairable = stage(
+        incomplete.select("address_id", "lot_no", "version_no"), "repairable_addresses"
+    )
+    arrivals = properties.where(candidates.is_new_automatic(settings)).select(
+        "property_id", "address_id"
+    )
+    updates = arrivals.dropDuplicates(["property_id"]).join(repairs, "property_id")
     repaired = KeyedTable(properties.sparkSession, f"{output_dir}/addresses", ["address_id"])
-    return StreamJob(revised_rows(repairable, updates, settings), repaired.merge, repaired.read, output_dir)
+    return StreamJob(
+        revised_rows(repairable, updates, settings), repaired.merge, repaired.read, output_dir
+    )
 
 
 def _repair_per_property(register: Register, authority: AuthoritySnapshot) -> DataFrame:
@@ -96,5 +124,7 @@ def _repair_per_property(register: Register, authority: AuthoritySnapshot) -> Da
         .where("single")
     )
     expected = replace(register, properties=one_party.to(SCHEMAS["reg_property"]))
-    checked = as_register_addresses(sole_records(expected, authority, ADDRESS_ATTRIBUTES), register.suburbs, register.codes)
+    checked = as_register_addresses(
+        sole_records(expected, authority, ADDRESS_ATTRIBUTES), register.suburbs, register.codes
+    )
     return checked.where("suburb_valid AND types_valid").select("property_id", *ADDRESS_VALUES)

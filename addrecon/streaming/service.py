@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from addrecon.functions.times import moment, slot_start
 from addrecon.operators import timelines
 from addrecon.operators.requests import ADDRESS_LAYER, LOT_LAYER, requested_keys
-from addrecon.operators.responses import ANSWER_ORDER, good_features, is_usable, screen, unpack, xref_rows
+from addrecon.operators.responses import (
+    ANSWER_ORDER,
+    identified_records,
+    is_usable,
+    screen,
+    unpack,
+    xref_rows,
+)
 from addrecon.operators.skew import having
 from addrecon.sources.published import PublishedTable
 from addrecon.streaming.job import History, KeyedTable, StreamJob, batch_label
@@ -47,7 +54,9 @@ def monitor_health(responses: DataFrame, output_dir: str) -> StreamJob:
     return StreamJob(hours, health.merge, health.read, output_dir)
 
 
-def track_outages(responses: DataFrame, output_dir: str, gap: timedelta = timedelta(minutes=10)) -> StreamJob:
+def track_outages(
+    responses: DataFrame, output_dir: str, gap: timedelta = timedelta(minutes=10)
+) -> StreamJob:
     """Keep the spells of failed responses. A late failure may lengthen a spell or join two.
 
     A session window would put each of the two layers in one task, so spells are built from slots
@@ -63,11 +72,21 @@ def track_outages(responses: DataFrame, output_dir: str, gap: timedelta = timede
             spells.publish(timelines.outage_spells(arrived, gap), batch_label(batch_id))
         elif earliest := arrived.agg(F.min("sent_at")).first()[0]:
             known, reopened = spells.read(), F.col("ended_at") + gap >= moment(earliest)
-            since = known.where(reopened).agg(F.least(F.min("started_at"), moment(earliest))).first()[0]
-            redone = timelines.outage_spells(history.read().where(F.col("sent_at") >= moment(since)), gap)
-            spells.publish(known.where(~reopened).union(redone.where(reopened)), batch_label(batch_id))
-
-    failures = screen(responses).where(~is_usable()).select("layer", "response_id", "request_id", "sent_at")
+            since = (
+                known.where(reopened).agg(F.least(F.min("started_at"), moment(earliest))).first()[0]
+            )
+            redone = timelines.outage_spells(
+                history.read().where(F.col("sent_at") >= moment(since)), gap
+            )
+            spells.publish(
+                known.where(~reopened).union(redone.where(reopened)), batch_label(batch_id)
+            )
+
+    failures = (
+        screen(responses)
+        .where(~is_usable())
+        .select("layer", "response_id", "request_id", "sent_at")
+    )
     return StreamJob(failures, regroup, spells.read, output_dir)
 
 
@@ -79,13 +98,22 @@ def track_record_changes(responses: DataFrame, output_dir: str) -> StreamJob:
 
     def recount(batch: DataFrame, batch_id: int) -> None:
         arrived = history.append(batch, batch_id)
-        records.merge(timelines.record_changes(having(history.read(), arrived, "objectid")), batch_id)
+        records.merge(
+            timelines.record_changes(having(history.read(), arrived, "objectid")), batch_id
+        )
 
-    sightings = good_features(unpack(responses, ADDRESS_LAYER)).where("objectid IS NOT NULL")
-    return StreamJob(sightings.select("objectid", *ANSWER_ORDER, *timelines.STREET), recount, records.read, output_dir)
+    sightings = identified_records(unpack(responses, ADDRESS_LAYER))
+    return StreamJob(
+        sightings.select("objectid", *ANSWER_ORDER, *timelines.STREET),
+        recount,
+        records.read,
+        output_dir,
+    )
 
 
-def pair_followups(responses: DataFrame, output_dir: str, within: timedelta = timedelta(days=7)) -> StreamJob:
+def pair_followups(
+    responses: DataFrame, output_dir: str, within: timedelta = timedelta(days=7)
+) -> StreamJob:
     """Keep, for each propid of a lot answer, the first address lookup that followed it in time.
 
     A batch can only change answers with one of its propids, sent from ``within`` before its
@@ -101,11 +129,15 @@ def pair_followups(responses: DataFrame, output_dir: str, within: timedelta = ti
         if first is None:
             followups.merge(timelines.first_followups(arrived, within), batch_id)
             return
-        nearby = history.read().where(F.col("sent_at").between(moment(first) - within, moment(last) + within))
+        nearby = history.read().where(
+            F.col("sent_at").between(moment(first) - within, moment(last) + within)
+        )
         paired = timelines.first_followups(having(nearby, arrived, "propid"), within)
         followups.merge(paired.where(F.col("sent_at") <= moment(last)), batch_id)
 
-    answered = xref_rows(unpack(responses, LOT_LAYER)).selectExpr("response_id", "sent_at", "false AS is_followup", "propid")
+    answered = xref_rows(unpack(responses, LOT_LAYER)).selectExpr(
+        "response_id", "sent_at", "false AS is_followup", "propid"
+    )
     asked = (
         screen(responses.where(f"layer = '{ADDRESS_LAYER.name}'"))
         .where(is_usable())
