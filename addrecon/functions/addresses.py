@@ -42,11 +42,6 @@ def is_incomplete() -> Column:
     return F.expr(" AND ".join(["house_no_1 IS NULL", *blank]))
 
 
-def is_named_suburb() -> Column:
-    """Whether a suburb row names a real place, not nothing or the placeholder ``Unknown``."""
-    return F.expr("coalesce(upper(trim(name)), '') NOT IN ('', 'UNKNOWN')")
-
-
 def address_label() -> Column:
     """An address as people read it, such as ``Flat 7/22B Velnith Road``; null if wholly empty."""
     segments = ", ".join(_segment(required, text) for required, text in LABEL_FORMAT)

@@ -9,7 +9,7 @@ LOT_KEY_SLOTS = ("plan_type", "lot_no", "section_no", "plan_no")
 
 
 def lot_key() -> Column:
-    """A lot's ``plan_type/lot_no/section_no/plan_no``. A missing part keeps its slot: ``DP/4//12``."""
+    """A lot's ``plan_type/lot_no/section_no/plan_no``, with an empty slot for a missing part."""
     slots = ", ".join(f"coalesce({slot}, '')" for slot in LOT_KEY_SLOTS)
     return F.expr(f"concat_ws('/', {slots})")
 

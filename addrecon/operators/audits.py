@@ -52,16 +52,14 @@ def integrity_audit(register: Register) -> DataFrame:
     Values and their targets are grouped together instead of joined, so all ten keys take one
     shuffle and a hot value is reduced before it.
     """
-    spark = register.properties.sparkSession
-    parts = [
-        spark.range(len(FOREIGN_KEYS), numPartitions=1).selectExpr(
-            "int(id) AS key", "NULL AS value", "0 AS uses"
-        )
-    ]
+    # A row without uses for every key gives even an empty table its line of zeros.
+    numbers = register.properties.sparkSession.range(len(FOREIGN_KEYS), numPartitions=1)
+    parts = [numbers.selectExpr("int(id) AS key", "NULL AS value", "0 AS uses")]
     for number, key in enumerate(FOREIGN_KEYS):
+        rows = getattr(register, key.table)
         targets = getattr(register, key.target_table).where(key.target_rows)
-        parts.append(getattr(register, key.table).selectExpr(str(number), key.column, "1"))
-        parts.append(targets.selectExpr(str(number), key.target_column, "0"))
+        parts.append(rows.selectExpr(f"{number} AS key", key.column, "1 AS uses"))
+        parts.append(targets.selectExpr(f"{number} AS key", key.target_column, "0 AS uses"))
     names = {
         "table_name": [REGISTER_TABLES[key.table] for key in FOREIGN_KEYS],
         "column_name": [key.column for key in FOREIGN_KEYS],
@@ -83,10 +81,11 @@ def integrity_audit(register: Register) -> DataFrame:
 
 
 def incomplete_backlog(register: Register, settings: RunSettings) -> DataFrame:
-    """Suburbs ranked by current properties with an incomplete address, and how many have aged out."""
+    """Suburbs ranked by current properties with an incomplete address, with those aged out."""
     addresses = register.addresses.select(
         "address_id", "suburb_id", is_incomplete().alias("is_incomplete")
     )
+    aged_out = F.col("is_incomplete") & ~created_after(settings.window_start)
     backlog = (
         register.properties.where(is_current())
         .join(addresses, "address_id")
@@ -95,9 +94,7 @@ def incomplete_backlog(register: Register, settings: RunSettings) -> DataFrame:
             F.expr("count(*) AS properties"),
             F.expr("count_if(is_incomplete) AS incomplete"),
             F.expr("count_if(is_incomplete) / count(*) AS incomplete_share"),
-            F.count_if(F.col("is_incomplete") & ~created_after(settings.window_start)).alias(
-                "aged_out"
-            ),
+            F.count_if(aged_out).alias("aged_out"),
             F.expr("min(IF(is_incomplete, create_date, NULL)) AS oldest_incomplete"),
         )
         .join(broadcast_if_small(register.suburbs), "suburb_id", "left_semi")
@@ -118,29 +115,28 @@ def daily_window_load(
 
     A property enters on its day and leaves a window later. An address enters on each of its days
     and leaves a window later, or on its next day if that is sooner, so it is never counted twice.
-    The load is the running sum of those moves. The one window by address sees a row per day.
+    The load is the running sum of those moves. An address has at most one row for each day.
     """
     if settings.window_days is None:
         raise ValueError("the window load needs a window")
+    days_of_address = Window.partitionBy("address_id").orderBy("created")
     per_address_day = (
         properties.where(is_current() & is_automatic(settings) & F.isnotnull("create_date"))
         .join(addresses.where(is_incomplete()), "address_id", "left_semi")
         .groupBy("address_id", F.expr("CAST(create_date AS DATE) AS created"))
         .count()
         .withColumn("expires", F.date_add("created", settings.window_days))
-        .withColumn(
-            "next", F.lead("created").over(Window.partitionBy("address_id").orderBy("created"))
-        )
+        .withColumn("next", F.lead("created").over(days_of_address))
     )
     moves = per_address_day.selectExpr(
         """stack(3, created,              count, count,  1,
                     expires,              0L,    -count, 0,
-                    least(expires, next), 0L,    0L,     -1) AS (day, new_properties, properties, addresses)"""
+                    least(expires, next), 0L,    0L,     -1)
+           AS (day, new_properties, properties, addresses)"""
     )
     days = moves.groupBy("day").agg(*(F.sum(name).alias(name) for name in moves.columns[1:]))
-    year = F.expr(
-        f"least(greatest(year(day) - {settings.as_of.year} + {BANDS - 1}, 0), {BANDS - 1})"
-    )
+    first_year = settings.as_of.year - BANDS + 1
+    year = F.expr(f"least(greatest(year(day) - {first_year}, 0), {BANDS - 1})")
     return (
         with_running_totals(
             days, F.col("day"), year, window_properties="properties", window_addresses="addresses"
@@ -180,7 +176,7 @@ def agency_dealings(
 
 
 def duplicate_records(addresses: DataFrame) -> DataFrame:
-    """Principal records that repeat another's address under the same ids. The least one survives."""
+    """Principal records that repeat another's address under the same ids. The least survives."""
     text = text_columns(addresses.schema)
     attributes = (folded(name).alias(name) if name in text else name for name in ADDRESS_ATTRIBUTES)
     records = addresses.where(is_principal() & has_propid()).select(

@@ -1,4 +1,4 @@
-"""Estimates for sizing lookups: keys per agency, service latency, and ids that would swamp a request.
+"""Estimates for sizing lookups: keys per agency, service latency, and ids that swamp a request.
 
 All three use mergeable sketches, so their shuffles do not grow with the number of distinct values.
 """
@@ -34,7 +34,7 @@ def lookup_volume(
     lots: DataFrame,
     batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
-    """The estimated distinct lot keys and requests of each current holder, and of ``all`` together."""
+    """The estimated distinct lot keys and requests of each current holder, and of ``all``."""
     holders = responsibilities.where(is_current()).select("property_id", "agency_id").distinct()
     sketches = (
         with_lot_keys(holders, property_lots, lots)
@@ -59,25 +59,14 @@ def latency_quantiles(responses: DataFrame) -> DataFrame:
         "elapsed_ms",
         "1 + octet_length(where_clause) - octet_length(replace(where_clause, ',')) AS keys",
     )
+    band = "CASE WHEN keys < 10 THEN '1-9' WHEN keys < 200 THEN '10-199' ELSE '200+' END"
+    quantiles = F.percentile_approx("elapsed_ms", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
         timed.distinct()
-        .groupBy(
-            "layer",
-            F.expr(
-                "CASE WHEN keys < 10 THEN '1-9' WHEN keys < 200 THEN '10-199' ELSE '200+' END AS size_band"
-            ),
-        )
+        .groupBy("layer", F.expr(band).alias("size_band"))
         .agg(
             F.count("*").alias("responses"),
-            F.percentile_approx("elapsed_ms", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("ms"),
-        )
-        .selectExpr(
-            "layer",
-            "size_band",
-            "responses",
-            "ms[0] AS p50_ms",
-            "ms[1] AS p90_ms",
-            "ms[2] AS p99_ms",
+            *(quantiles[i].alias(name) for i, name in enumerate(("p50_ms", "p90_ms", "p99_ms"))),
         )
     )
 

@@ -32,9 +32,8 @@ def property_links(register: Register, authority: AuthoritySnapshot) -> DataFram
     ``properties_of_record`` count the rows that share the property and the record.
     """
     xref = _with_site(authority.xref, "ptlotsecpn").distinct()
-    records = stage(
-        _with_site(authority.addresses.where(is_principal()), "objectid").distinct(), "sites"
-    )
+    principal = authority.addresses.where(is_principal())
+    records = stage(_with_site(principal, "objectid").distinct(), "sites")
     reached = (
         _current_lot_keys(register)
         .distinct()
@@ -105,14 +104,13 @@ def address_drift(register: Register, authority: AuthoritySnapshot) -> DataFrame
         "suburb_id", "name AS stored_suburb", "postcode AS stored_postcode"
     )
     stored = register.addresses.where(F.isnotnull("house_no_1") | folded("road_1_name").isNotNull())
+    same_suburb = folded("stored_suburb").eqNullSafe(folded("suburbname"))
     agrees = {
         "house_differs": F.expr("house_no_1 <=> housenumberfirst"),
         "road_name_differs": folded("road_1_name").eqNullSafe(folded("roadname")),
         "road_type_differs": folded("road_1_type").eqNullSafe(folded("roadtype")),
         "unit_differs": F.expr("unit_no <=> unitnumber"),
-        "suburb_differs": folded("stored_suburb").eqNullSafe(folded("suburbname")) & F.expr(
-            "stored_postcode <=> postcode"
-        ),
+        "suburb_differs": same_suburb & F.expr("stored_postcode <=> postcode"),
     }
     return (
         sole_records(register, authority, attributes)

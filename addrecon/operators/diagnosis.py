@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from addrecon.functions.addresses import is_incomplete, is_named_suburb
+from addrecon.functions.addresses import is_incomplete
 from addrecon.functions.keys import has_propid, is_principal
 from addrecon.functions.text import fingerprint
 from addrecon.functions.times import created_after, is_current, moment
@@ -14,6 +14,7 @@ from addrecon.operators.lookup import AuthoritySnapshot, Lookup
 from addrecon.operators.lots import current_links, current_lots
 from addrecon.operators.matching import ambiguous_links
 from addrecon.operators.skew import broadcast_if_small, having, join_summary
+from addrecon.operators.suburbs import with_unknown_suburb
 from addrecon.schemas import ADDRESS_ATTRIBUTES
 from addrecon.settings import RunSettings
 from addrecon.sources.extract import Register
@@ -64,7 +65,7 @@ def ambiguity_causes(lookup: Lookup) -> DataFrame:
 
 
 def unmatched_causes(unmatched: DataFrame, authority: AuthoritySnapshot) -> DataFrame:
-    """Per lot key of an unmatched report, its properties and the furthest step its lookup reached."""
+    """Per lot key of an unmatched report, its properties and how far its lookup got."""
     keys = unmatched.groupBy("ptlotsecpn").agg(F.count_distinct("property_id").alias("properties"))
     keys = stage(keys, "unmatched_keys")
     recorded = (
@@ -84,16 +85,15 @@ def unmatched_causes(unmatched: DataFrame, authority: AuthoritySnapshot) -> Data
         .groupBy("ptlotsecpn")
         .agg(F.max(step).alias("step"))
     )
-    cause = F.get(
-        F.lit(list(LOOKUP_STEPS)), F.coalesce("step", F.lit(LOOKUP_STEPS.index("NO_XREF")))
-    )
-    return keys.join(furthest, "ptlotsecpn", "left").select(
-        "ptlotsecpn", "properties", cause.alias("cause")
+    return (
+        keys.join(furthest, "ptlotsecpn", "left")
+        .fillna({"step": LOOKUP_STEPS.index("NO_XREF")})
+        .select("ptlotsecpn", "properties", F.get(F.lit(list(LOOKUP_STEPS)), "step").alias("cause"))
     )
 
 
 def auto_created_exclusions(register: Register, settings: RunSettings) -> DataFrame:
-    """Per property with an incomplete address, the first test of the automatic rule that it fails."""
+    """Per property with an incomplete address, the first test of the automatic rule it fails."""
     holders = (
         register.responsibilities.where(is_current())
         .groupBy("property_id")
@@ -136,41 +136,28 @@ def widened_candidates(register: Register, settings: RunSettings, months: int =
     The wider rule also takes complete addresses in an unknown suburb, accepts a dealing of any
     age, and asks for neither a lot nor a current holder.
     """
-    named = broadcast_if_small(
-        register.suburbs.where(is_named_suburb()).selectExpr("suburb_id", "true AS named")
-    )
     addresses = (
-        register.addresses.join(named, "suburb_id", "left")
-        .select(
-            "address_id",
-            is_incomplete().alias("incomplete"),
-            F.isnull("named").alias("unknown_suburb"),
-        )
+        with_unknown_suburb(register.addresses, register.suburbs)
+        .withColumn("incomplete", is_incomplete())
         .where("incomplete OR unknown_suburb")
     )
     dealt = register.changes.join(register.events.where("dealing_no <> ''"), EVENT_ID, "left_semi")
-    acquired = having(
-        register.responsibilities,
-        dealt.selectExpr("to_responsibility_id AS responsibility_id"),
-        "responsibility_id",
-    )
-    transacted = acquired.select("property_id").distinct().withColumn("transacted", F.lit(True))
-    selected = (
-        candidate_lots(register, settings)
-        .select("property_id")
-        .distinct()
-        .withColumn("selected_by_job", F.lit(True))
-    )
+    takers = dealt.selectExpr("to_responsibility_id AS responsibility_id")
+    acquired = having(register.responsibilities, takers, "responsibility_id")
+    selected = candidate_lots(register, settings)
+    start = moment(settings.as_of) - F.expr(f"INTERVAL {months} MONTHS")
     flags = ["incomplete", "unknown_suburb", "transacted", "auto_created", "selected_by_job"]
     return (
-        register.properties.where(
-            F.col("create_date") > moment(settings.as_of) - F.expr(f"INTERVAL {months} MONTHS")
-        )
+        register.properties.where(F.col("create_date") > start)
         .withColumn("auto_created", is_automatic(settings))
         .join(addresses, "address_id")
-        .join(transacted, "property_id", "left")
+        .join(_flagged(acquired, "transacted"), "property_id", "left")
         .where("transacted OR auto_created")
-        .join(selected, "property_id", "left")
+        .join(_flagged(selected, "selected_by_job"), "property_id", "left")
         .select("property_id", "address_id", *flags)
         .fillna(False, flags)
     )
+
+
+def _flagged(rows: DataFrame, flag: str) -> DataFrame:
+    return rows.select("property_id", F.lit(True).alias(flag)).distinct()

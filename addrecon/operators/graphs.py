@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import reduce
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -35,16 +36,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     while not passes or not edges.isEmpty():
         both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)").repartitionByRange("a", "b")
-        groups = both_ways.sortWithinPartitions("a").mapInArrow(
-            _group_edges(len(passes)), "node bigint, root bigint"
-        )
+        merge = _group_edges(seed=len(passes))
+        groups = both_ways.sortWithinPartitions("a").mapInArrow(merge, "node bigint, root bigint")
         groups = stage(groups, "groups")
         names = groups.groupBy("node").agg(
             F.min("root").alias("component"), F.max("root").alias("last")
         )
-        bridges = join_summary(groups, names.where("component < last"), ["node"]).where(
-            "component < root"
-        )
+        shared = names.where("component < last")
+        bridges = join_summary(groups, shared, ["node"]).where("component < root")
         edges = stage(bridges.selectExpr("component AS a", "root AS b").distinct(), "edges")
         passes.append(names.drop("last"))
     components = passes.pop()
@@ -57,12 +56,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def nearest_origins(edges: DataFrame) -> DataFrame:
-    """For each ``node`` that an origin reaches over ``(parent, node)`` edges: ``origin`` and ``hops``.
+    """The ``origin`` and ``hops`` of each ``node`` that one reaches over ``(parent, node)`` edges.
 
     An origin is a node without a parent. The nearest wins, then the least. Every node holds its
     best origin so far and *leads*: ancestors that it has yet to hear from. In each pass it takes
     over their origins and jumps past any that has a single lead, so its reach doubles. Nodes
     that neither have nor are a lead drop out. The search ends when no origin improves.
+
+    Only a node that still waits for several ancestors cannot be jumped. A graph made of such
+    nodes throughout takes one pass for each.
     """
     children = edges.selectExpr("node AS parent").distinct().withColumn("is_child", F.lit(True))
     first_steps = join_summary(edges, children, ["parent"], "left").selectExpr(
@@ -84,7 +86,7 @@ def nearest_origins(edges: DataFrame) -> DataFrame:
 
 
 def _follow_leads(state: DataFrame) -> DataFrame:
-    """One pass of ``nearest_origins``. A row of the state has either a ``lead`` or an ``origin``."""
+    """One pass of ``nearest_origins``. A row of the state has a ``lead`` or else an ``origin``."""
     leads = state.where("lead IS NOT NULL")
     ancestors = state.groupBy(F.col("node").alias("lead")).agg(
         F.expr("min(struct(hops, origin)) FILTER (WHERE origin IS NOT NULL) AS found"),
@@ -92,22 +94,17 @@ def _follow_leads(state: DataFrame) -> DataFrame:
         F.expr("max(lead) AS last_lead"),
         F.expr("min(hops) FILTER (WHERE lead IS NOT NULL) AS lead_hops"),
     )
+    take_over_origin = "bigint(NULL), hops + found.hops, found.origin"
+    jump_past = "IF(first_lead = last_lead, first_lead, NULL), hops + lead_hops, NULL"
+    keep_waiting = "IF(first_lead < last_lead, lead, NULL), hops, NULL"
+    moves = f"stack(3, {take_over_origin}, {jump_past}, {keep_waiting}) AS (lead, hops, origin)"
     heard = (
         join_summary(leads, ancestors, ["lead"])
-        .selectExpr(
-            "node",
-            """stack(3, bigint(NULL),                                  hops + found.hops, found.origin,
-                        IF(first_lead = last_lead, first_lead, NULL), hops + lead_hops,  NULL,
-                        IF(first_lead < last_lead, lead, NULL),       hops,              NULL)
-               AS (lead, hops, origin)""",
-            "true AS is_new",
-        )
+        .selectExpr("node", moves, "true AS is_new")
         .where(f"origin IS NOT NULL OR (lead <> node AND hops < {ENDLESS})")
     )
-    in_play = leads.selectExpr("explode(array(node, lead)) AS node")
-    kept = having(state.where("origin IS NOT NULL"), in_play, "node").withColumn(
-        "is_new", F.lit(False)
-    )
+    known = state.where("origin IS NOT NULL").withColumn("is_new", F.lit(False))
+    kept = having(known, leads.selectExpr("explode(array(node, lead)) AS node"), "node")
     return (
         heard.unionByName(kept)
         .groupBy("node", "lead")
@@ -122,18 +119,17 @@ def _group_edges(seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     The functions are nested so that they travel with the job and executors need no copy of this
     package.
     """
-    scramble = (
-        np.random.default_rng(seed).integers(2**63, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    )
+    odd_factor = np.uint64(Random(seed).getrandbits(64) | 1)
     limit = EDGES_IN_MEMORY
 
     def roots(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         ends = np.concatenate([batch[side].to_numpy() for side in ("a", "b") for batch in batches])
-        _, first_seen, numbered = np.unique(
-            ends.view(np.uint64) * scramble, return_index=True, return_inverse=True
-        )
+        # An odd factor shuffles the 64-bit ids without collisions, so nodes get random numbers.
+        shuffled = ends.view(np.uint64) * odd_factor
+        _, first_seen, numbered = np.unique(shuffled, return_index=True, return_inverse=True)
         nodes, parent = ends[first_seen], np.arange(len(first_seen))
         a, b = np.split(numbered, 2)
+        # Union-find on whole arrays: hang each root under a lesser one, then flatten the trees.
         while len(a):
             np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
             while not np.array_equal(grandparent := parent[parent], parent):

@@ -16,6 +16,8 @@ from addrecon.sources.scratch import stage
 # Stands for the end of a link that has none. It is later than any date that a register can hold.
 _NEVER = "TIMESTAMP_NTZ '+200000-01-01 00:00:00'"
 
+_PAIR = ("property_id", "successor_id")
+
 
 def cluster_properties(
     properties: DataFrame, property_lots: DataFrame, lots: DataFrame
@@ -43,9 +45,8 @@ def cluster_properties(
     )
     ties = join_summary(shares, hubs, ["is_lot", "shared_id"]).where("hub < property_id")
     components = connected_components(ties.selectExpr("hub AS a", "property_id AS b"))
-    tied = stage(
-        components.withColumnRenamed("node", "property_id").join(properties, "property_id"), "tied"
-    )
+    members = components.withColumnRenamed("node", "property_id")
+    tied = stage(members.join(properties, "property_id"), "tied")
     clusters = tied.groupBy("component").agg(
         F.min("property_id").alias("cluster_id"),
         F.count("*").alias("cluster_size"),
@@ -67,20 +68,16 @@ def trace_responsibilities(responsibilities: DataFrame, changes: DataFrame) -> D
     """
     transfers = changes.selectExpr(
         "from_responsibility_id AS parent", "to_responsibility_id AS node"
-    ).where("parent <> node")
+    )
     for end in ("parent", "node"):
-        transfers = transfers.join(
-            responsibilities.selectExpr(f"responsibility_id AS {end}"), end, "left_semi"
-        )
-    transfers = stage(transfers.distinct(), "transfers")
+        existing = responsibilities.selectExpr(f"responsibility_id AS {end}")
+        transfers = transfers.join(existing, end, "left_semi")
+    transfers = stage(transfers.where("parent <> node").distinct(), "transfers")
     agencies = responsibilities.selectExpr(
         "responsibility_id AS origin", "agency_id AS origin_agency_id"
     )
-    received = (
-        transfers.select("node")
-        .distinct()
-        .join(nearest_origins(transfers).join(agencies, "origin"), "node", "left")
-    )
+    traced = nearest_origins(transfers).join(agencies, "origin")
+    received = transfers.select("node").distinct().join(traced, "node", "left")
     return responsibilities.join(received, F.expr("responsibility_id = node"), "left").selectExpr(
         "responsibility_id",
         "nvl2(node, origin, responsibility_id) AS origin_responsibility_id",
@@ -97,49 +94,36 @@ def find_successors(properties: DataFrame, property_lots: DataFrame) -> DataFram
     another. Each property also keeps one shortcut along its handovers, whose length doubles in
     every pass, so a long line of them takes few passes.
     """
-    spark = properties.sparkSession
     tenures = stage(_tenures(properties, property_lots), "tenures")
-    givers = tenures.where("expired AND left_at IS NOT NULL").select(
-        "property_id", "lot_id", "left_at"
-    )
-    takers = tenures.select("property_id", "lot_id", "held_until", "expired")
-    offers = takers.where("NOT expired").selectExpr(
+    givers = tenures.where("expired").select("property_id", "lot_id", "left_at").dropna()
+    current = tenures.where("NOT expired").selectExpr(
         "lot_id", "property_id AS successor_id", "0L AS handovers", "held_until"
     )
-    reached = _fewest_handovers(_hand_back(offers, givers).withColumn("is_new", F.lit(True)))
-    shortcuts = _first_shortcuts(givers, takers)
+    reached = _fewest_handovers(_hand_back(current, givers))
+    shortcuts = _first_shortcuts(givers, tenures)
     while True:
-        reached, shortcuts = run_together(
-            spark, [partial(stage, reached, "successors"), partial(stage, shortcuts, "shortcuts")]
-        )
+        writes = [partial(stage, reached, "successors"), partial(stage, shortcuts, "shortcuts")]
+        reached, shortcuts = run_together(properties.sparkSession, writes)
         if reached.where("is_new").isEmpty():
             break
         offers = (
             reached.where("is_new")
-            .join(takers, "property_id")
+            .join(tenures, "property_id")
             .groupBy("lot_id", "successor_id", "handovers")
             .agg(F.max("held_until").alias("held_until"))
         )
-        jumped = shortcuts.join(reached.withColumnRenamed("property_id", "ahead"), "ahead")
-        proposed = _hand_back(offers, givers).union(
-            jumped.selectExpr("property_id", "successor_id", "steps + handovers")
-        )
-        reached = _fewest_handovers(
-            proposed.withColumn("is_new", F.lit(True)).union(
-                reached.withColumn("is_new", F.lit(False))
-            )
-        )
-        shortcuts = _doubled(shortcuts)
-    stranded = lacking(
-        properties.where("end_date IS NOT NULL").select("property_id"), reached, "property_id"
-    )
+        known = reached.withColumn("is_new", F.lit(False))
+        proposed = _hand_back(offers, givers).unionByName(_take_shortcuts(shortcuts, reached))
+        reached, shortcuts = _fewest_handovers(known.unionByName(proposed)), _doubled(shortcuts)
+    expired = properties.where("end_date IS NOT NULL").select("property_id")
     found = reached.selectExpr("property_id", "successor_id", "int(handovers) AS handovers")
-    return found.unionByName(stranded, allowMissingColumns=True)
+    return found.unionByName(lacking(expired, found, "property_id"), allowMissingColumns=True)
 
 
 def _tenures(properties: DataFrame, property_lots: DataFrame) -> DataFrame:
-    """When each property first left and last held a lot, for the lots that any property has left."""
+    """When each property first left and last held a lot, for the lots that any has left."""
     given_up = property_lots.where("end_date IS NOT NULL")
+    status = properties.selectExpr("property_id", "end_date IS NOT NULL AS expired")
     return (
         having(property_lots, given_up, "lot_id")
         .groupBy("property_id", "lot_id")
@@ -147,30 +131,32 @@ def _tenures(properties: DataFrame, property_lots: DataFrame) -> DataFrame:
             F.min("end_date").alias("left_at"),
             F.expr(f"max(coalesce(end_date, {_NEVER})) AS held_until"),
         )
-        .join(
-            properties.selectExpr("property_id", "end_date IS NOT NULL AS expired"), "property_id"
-        )
+        .join(status, "property_id")
     )
 
 
 def _hand_back(offers: DataFrame, givers: DataFrame) -> DataFrame:
     """Pass each successor on offer at a lot to the expired properties that left the lot earlier."""
     earlier = offers.join(givers, "lot_id").where("left_at < held_until")
-    return earlier.selectExpr("property_id", "successor_id", "handovers + 1 AS handovers")
+    return earlier.selectExpr(*_PAIR, "handovers + 1 AS handovers", "true AS is_new")
+
+
+def _take_shortcuts(shortcuts: DataFrame, reached: DataFrame) -> DataFrame:
+    """Give each property the successors of the one that its shortcut leads to."""
+    ahead = shortcuts.join(reached.withColumnRenamed("property_id", "ahead"), "ahead")
+    return ahead.selectExpr(*_PAIR, "steps + handovers AS handovers", "true AS is_new")
 
 
 def _fewest_handovers(reached: DataFrame) -> DataFrame:
     """The shortest way for each pair. It is new only if it beats every way that was known."""
-    best = reached.groupBy("property_id", "successor_id").agg(
-        F.expr("min(struct(handovers, is_new)) AS best")
-    )
-    return best.select("property_id", "successor_id", "best.*")
+    best = reached.groupBy(*_PAIR).agg(F.expr("min(struct(handovers, is_new)) AS best"))
+    return best.select(*_PAIR, "best.*")
 
 
-def _first_shortcuts(givers: DataFrame, takers: DataFrame) -> DataFrame:
+def _first_shortcuts(givers: DataFrame, tenures: DataFrame) -> DataFrame:
     """For each expired property that hands over to expired ones, one of those."""
     last = (
-        takers.where("expired")
+        tenures.where("expired")
         .groupBy("lot_id")
         .agg(F.expr("max(struct(held_until, property_id)) AS last"))
     )
@@ -183,6 +169,7 @@ def _first_shortcuts(givers: DataFrame, takers: DataFrame) -> DataFrame:
 
 
 def _doubled(shortcuts: DataFrame) -> DataFrame:
+    """Each shortcut followed by the one that starts where it ends."""
     onward = shortcuts.selectExpr("property_id AS ahead", "ahead AS further", "steps AS more_steps")
     return (
         shortcuts.join(onward, "ahead")

@@ -1,4 +1,4 @@
-"""Land parcels: their keys, the properties that hold them, and how well the authority knows them."""
+"""Land parcels: their keys, their properties, and how well the authority knows them."""
 
 from __future__ import annotations
 

@@ -72,7 +72,7 @@ def counted_matches(lookup: Lookup) -> DataFrame:
 
 
 def matched_properties(lookup: Lookup) -> DataFrame:
-    """One row per property with any match: its address id, least record, and whether it is ``single``.
+    """Each property with any match: its address id, least record, and whether it is ``single``.
 
     A set has one member exactly when its least and greatest members are equal, and both can be
     found step by step: per unique id, then per lot key, then per property. So each join here has

@@ -1,4 +1,4 @@
-"""Two models that learn from the addresses already known. A fifth of those is held out to test them."""
+"""Two models that learn from known addresses. A fifth of those is held out to test them."""
 
 from __future__ import annotations
 
@@ -118,19 +118,14 @@ def predict_suburbs(records: DataFrame, suburbs: DataFrame) -> DataFrame:
         .select("objectid", "label", _split("objectid"), *inputs)
     )
     examples = stage(
-        examples.distinct().withColumn("inputs", F.expr(_context(inputs))), "suburb_examples"
+        examples.distinct().withColumn("inputs", _hash(inputs)), "suburb_examples"
     )
-    applicable = ", ".join(
-        f"IF({' AND '.join(f'{name} IS NOT NULL' for name in names) or 'true'}, {_context(names)}, NULL)"
-        for names in SUBURB_CONTEXTS
-    )
-    cases = examples.groupBy(
-        "inputs", *inputs, F.expr("IF(split = 'train', label, NULL) AS taught")
-    ).count()
-    cases = stage(
-        cases.selectExpr("inputs", "taught", "count", f"array({applicable}) AS contexts"),
-        "suburb_cases",
+    cases = (
+        examples.groupBy("inputs", *inputs, F.expr("IF(split = 'train', label, NULL) AS taught"))
+        .count()
+        .withColumn("contexts", F.array(*map(_context, SUBURB_CONTEXTS)))
     )
+    cases = stage(cases.drop(*inputs), "suburb_cases")
     cases = cases.withColumn("context", F.explode("contexts")).where("context IS NOT NULL")
     rules = (
         cases.where("taught IS NOT NULL")
@@ -157,10 +152,19 @@ def predict_suburbs(records: DataFrame, suburbs: DataFrame) -> DataFrame:
 
 def _split(key: str) -> Column:
     return F.expr(
-        f"CASE WHEN label IS NULL THEN 'unlabelled' WHEN {key} % 5 = 0 THEN 'test' ELSE 'train' END AS split"
+        f"""CASE WHEN label IS NULL THEN 'unlabelled'
+                 WHEN {key} % 5 = 0 THEN 'test'
+                 ELSE 'train' END AS split"""
     )
 
 
-def _context(names: tuple[str, ...]) -> str:
-    """SQL for a hash of these inputs' names and values."""
-    return f"xxhash64({', '.join(["''", *(f"'{name}', {name}" for name in names)])})"
+def _hash(names: tuple[str, ...]) -> Column:
+    """A short key for the names and values of these inputs."""
+    named_values = "".join(f", '{name}', {name}" for name in names)
+    return F.expr(f"xxhash64('inputs'{named_values})")
+
+
+def _context(names: tuple[str, ...]) -> Column:
+    """The key of a context, or null for a row that lacks one of its inputs."""
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in names) or "true"
+    return F.when(F.expr(complete), _hash(names))

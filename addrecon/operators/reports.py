@@ -28,9 +28,8 @@ EXCEPTION_COLUMNS = (
 
 def rejections(decisions: DataFrame) -> DataFrame:
     """The ``property_id`` and ``exception_reason`` of every matched property that is not valid."""
-    return decisions.where(f"outcome <> '{VALID}'").selectExpr(
-        "property_id", "outcome AS exception_reason"
-    )
+    rejected = decisions.where(f"outcome <> '{VALID}'")
+    return rejected.selectExpr("property_id", "outcome AS exception_reason")
 
 
 def exception_report(lookup: Lookup, decisions: DataFrame) -> DataFrame:
@@ -51,7 +50,7 @@ def unmatched_report(candidates: DataFrame, matched: DataFrame) -> DataFrame:
 
 
 def count_rows(key: str, **tables: DataFrame) -> DataFrame:
-    """For each value of ``key`` in any of the tables, its number of rows in each, in one shuffle."""
+    """For each value of ``key``, its number of rows in each of the tables, from one shuffle."""
     tagged = (rows.selectExpr(key, f"'{name}' AS source") for name, rows in tables.items())
     counts = (F.expr(f"count_if(source = '{name}') AS {name}") for name in tables)
     return reduce(DataFrame.union, tagged).groupBy(key).agg(*counts)
@@ -80,7 +79,7 @@ def run_summary(candidates: DataFrame, decisions: DataFrame, operator: str) -> D
 
 
 def match_indicator(lookup: Lookup) -> DataFrame:
-    """Per address, its candidate rows, its matches, and the unmatched properties that a match hides.
+    """Per address, its candidate rows, its matches, and the unmatched properties that those hide.
 
     Matches come from candidates, so an address is on ``both`` sides or ``left_only``.
     """
@@ -105,20 +104,18 @@ def match_indicator(lookup: Lookup) -> DataFrame:
 
 
 def party_outcome_cube(candidates: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Exact distinct properties, addresses and lot keys by party and outcome, with all subtotals."""
-    rows = candidates.join(decisions.select("property_id", "outcome"), "property_id", "left").selectExpr(
-        f"coalesce({PARTY}, '{PRIVATE_PARTY}') AS party",
-        "coalesce(outcome, 'UNMATCHED') AS outcome",
-        "property_id",
-        "address_id",
-        "ptlotsecpn",
-    )
+    """Exact distinct properties, addresses and lot keys by party and outcome, with subtotals."""
+    level = """CASE grouping_id() WHEN 0 THEN 'party_outcome'
+                                  WHEN 1 THEN 'party'
+                                  WHEN 2 THEN 'outcome'
+                                  ELSE 'total' END"""
     return (
-        rows.cube("party", "outcome")
+        candidates.join(decisions.select("property_id", "outcome"), "property_id", "left")
+        .withColumnRenamed(PARTY, "party")
+        .fillna({"party": PRIVATE_PARTY, "outcome": "UNMATCHED"})
+        .cube("party", "outcome")
         .agg(
-            F.expr(
-                "element_at(array('party_outcome', 'party', 'outcome', 'total'), int(grouping_id()) + 1) AS level"
-            ),
+            F.expr(level).alias("level"),
             F.count_distinct("property_id").alias("properties"),
             F.count_distinct("address_id").alias("addresses"),
             F.count_distinct("ptlotsecpn").alias("lot_keys"),
@@ -129,16 +126,14 @@ def party_outcome_cube(candidates: DataFrame, decisions: DataFrame) -> DataFrame
 
 
 def compare_exception_reports(previous: DataFrame, latest: DataFrame) -> DataFrame:
-    """Per property in either report, whether its exception is new, cleared, changed or still open."""
+    """Per property in either report, whether its exception is new, cleared, changed or open."""
 
     def per_property(report: DataFrame, name: str) -> DataFrame:
         reason = F.col("exception_reason").alias(f"{name}_reason")
         return report.groupBy("property_id", reason).agg(F.count("*").alias(f"{name}_rows"))
 
-    both = per_property(previous, "previous").join(
-        per_property(latest, "latest"), "property_id", "full"
-    )
-    return both.selectExpr(
+    before, now = per_property(previous, "previous"), per_property(latest, "latest")
+    return before.join(now, "property_id", "full").selectExpr(
         "property_id",
         "previous_reason",
         "latest_reason",

@@ -71,15 +71,12 @@ def request_batches(keys: DataFrame, layer: Layer, batch_size: int = BATCH_SIZE)
     )
     in_bucket = F.row_number().over(Window.partitionBy("bucket").orderBy("lookup_key"))
     quoted = """concat("'", replace(lookup_key, "'", "''"), "'")"""
+    written = F.expr(quoted if layer.has_text_keys else "string(lookup_key)")
     return (
         bucketed.withColumn("position", in_bucket)
         .join(F.broadcast(_bucket_offsets(bucketed)), "bucket")
         .groupBy(F.expr(f"(keys_before + position - 1) DIV {batch_size} + 1 AS batch_no"))
-        .agg(
-            F.expr(
-                f"sort_array(collect_list({quoted if layer.has_text_keys else 'string(lookup_key)'})) AS keys"
-            )
-        )
+        .agg(F.sort_array(F.collect_list(written)).alias("keys"))
         .select(
             F.lit(layer.name).alias("layer"),
             "batch_no",

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from addrecon.functions.text import folded
@@ -81,7 +81,7 @@ def merge_compatible(lookup: Lookup) -> DataFrame:
 
 
 def propose_ranges(lookup: Lookup) -> DataFrame:
-    """For each property with several records, their number range if they lie on one road, else a note."""
+    """For each property with several records, their number range on one road, or else a note."""
     records = lookup.records.selectExpr(
         "unique_id",
         "housenumberfirst IS NOT NULL AND roadname IS NOT NULL AS numbered",
@@ -166,7 +166,7 @@ def resolve_exceptions(
 
 
 def _spans(linked: DataFrame, records: DataFrame, *keys: str) -> DataFrame:
-    """Per linked property, its ``record_count`` and the ``min_`` and ``max_`` of each record column."""
+    """Per linked property, its ``record_count`` and each record column's ``min_`` and ``max_``."""
     values = [name for name in records.columns if name != "unique_id"]
     ends = [(end, name) for name in values for end in ("min", "max")]
     per_id = (
@@ -196,30 +196,16 @@ def _agree(names: Iterable[str]) -> str:
 def _repaired(records: DataFrame, suburbs: DataFrame, spellings: DataFrame) -> DataFrame:
     """Records as register addresses that always pass the type rules, with a suburb where possible.
 
-    A road type that nothing explains moves into the road's name, an unexplained unit or level
-    type gives way to the default, and a type without a number is dropped.
+    A suggested suburb is taken only if either its name or its postcode is exactly the record's.
     """
-    tidy = stage(
-        records.withColumns({name: folded(name) for name in text_columns(records.schema)}),
-        "rejected_records",
-    )
+    tidy = records.withColumns({name: folded(name) for name in text_columns(records.schema)})
+    tidy = stage(tidy, "rejected_records")
     suggested = (
         suggest_suburbs(tidy, suburbs)
         .where("same_postcode OR distance = 0")
         .selectExpr("suburb_name AS suburbname", "postcode", "suggested_suburb_id")
     )
-    fallbacks = {"types_guessed": ~all_types_valid()}
-    for rule in TYPE_RULES:
-        if rule.number:
-            fallbacks[f"{rule.name}_type"] = F.expr(
-                f"nvl2({rule.number}, coalesce({rule.name}_type, '{rule.default}'), NULL)"
-            )
-        else:
-            road = rule.attribute.replace("type", "name")
-            fallbacks[road] = F.expr(
-                f"IF({rule.name}_valid, {road}, concat({road}, ' ', {rule.attribute}))"
-            )
-    checked = with_suburb(with_types(tidy, spellings).withColumns(fallbacks), suburbs)
+    checked = with_suburb(with_types(tidy, spellings).withColumns(_type_fallbacks()), suburbs)
     return (
         with_components(checked)
         .fillna(0, ["postcode"])
@@ -234,6 +220,27 @@ def _repaired(records: DataFrame, suburbs: DataFrame, spellings: DataFrame) -> D
     )
 
 
+def _type_fallbacks() -> dict[str, Column]:
+    """What becomes of invalid types.
+
+    A road's moves into its name. A unit's or level's gives way to the default, or is dropped if
+    it has no number.
+    """
+    fallbacks = {
+        name: f"IF({road}_valid, {name}, concat({name}, ' ', {given_type}))"
+        for road, name, given_type in (
+            ("road_1", "roadname", "roadtype"),
+            ("road_2", "secondroadname", "secondroadtype"),
+        )
+    }
+    for rule in TYPE_RULES:
+        if rule.number:
+            column = f"{rule.name}_type"
+            fallbacks[column] = f"nvl2({rule.number}, coalesce({column}, '{rule.default}'), NULL)"
+    columns = {name: F.expr(sql) for name, sql in fallbacks.items()}
+    return {**columns, "types_guessed": ~all_types_valid()}
+
+
 def _proposed(name: str) -> str:
     """SQL for one component of the proposal, given the span of its values and the ``method``."""
     needed = [

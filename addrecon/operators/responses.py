@@ -44,15 +44,14 @@ def screen(responses: DataFrame) -> DataFrame:
     """
     return (
         _with_verdict(responses, feature_type="STRUCT<>")
-        .withColumns(
-            {"feature_count": F.array_size("features"), "body": F.when(~is_usable(), F.col("body"))}
-        )
+        .withColumn("feature_count", F.array_size("features"))
+        .withColumn("body", F.when(~is_usable(), F.col("body")))
         .drop("features")
     )
 
 
 def settle_requests(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """One row per request: its attempts, the first usable answer, and whether it is still owed one."""
+    """One row per request: its attempts, its first usable answer, and whether it is owed one."""
     attempts = (
         screen(responses)
         .select(
@@ -66,20 +65,18 @@ def settle_requests(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> D
         )
         .distinct()
     )
+    order = F.struct("attempt", "response_id")
+    outcome = f"""CASE WHEN bool_or(usable) THEN 'ANSWERED'
+                       WHEN count(*) >= {max_attempts} THEN 'EXHAUSTED'
+                       ELSE 'PENDING' END"""
     return attempts.groupBy("request_id", "layer").agg(
-        F.expr("count(*) AS attempts"),
-        F.expr("count_if(NOT usable) AS failures"),
-        F.expr(
-            "min_by(response_id, struct(attempt, response_id)) FILTER (WHERE usable) AS accepted_response_id"
-        ),
-        F.expr(
-            f"""CASE WHEN bool_or(usable) THEN 'ANSWERED'
-                     WHEN count(*) >= {max_attempts} THEN 'EXHAUSTED'
-                     ELSE 'PENDING' END AS outcome"""
-        ),
-        F.expr("min(sent_at) AS first_sent_at"),
-        F.expr("max(sent_at) AS last_sent_at"),
-        F.expr("max_by(where_clause, struct(attempt, response_id)) AS where_clause"),
+        F.count("*").alias("attempts"),
+        F.count_if(~F.col("usable")).alias("failures"),
+        F.min_by("response_id", F.when(F.col("usable"), order)).alias("accepted_response_id"),
+        F.expr(outcome).alias("outcome"),
+        F.min("sent_at").alias("first_sent_at"),
+        F.max("sent_at").alias("last_sent_at"),
+        F.max_by("where_clause", order).alias("where_clause"),
     )
 
 
@@ -97,8 +94,9 @@ def unpack(responses: DataFrame, layer: Layer) -> DataFrame:
     """
     text = text_columns(layer.schema)
     numbers = [field for field in layer.schema if field.name not in text]
-    as_sent = ", ".join(f"sent_{name}" for name in layer.schema.names)
-    attributes = ", ".join(f"{name}: STRING" for name in layer.schema.names)
+    as_text = ", ".join(f"{name}: STRING" for name in layer.schema.names)
+    attributes = F.try_variant_get("feature", "$.attributes", f"STRUCT<{as_text}>")
+    sent = F.inline(F.array(attributes)).alias(*(f"sent_{name}" for name in layer.schema.names))
     unreadable = " OR ".join(
         f"(sent_{field.name} <> '' AND {field.name} IS NULL)" for field in numbers
     )
@@ -107,10 +105,7 @@ def unpack(responses: DataFrame, layer: Layer) -> DataFrame:
         _with_verdict(responses.where(f"layer = '{layer.name}'"), feature_type="VARIANT")
         .selectExpr(*response, "IF(features IS NULL, body, NULL) AS body", "features")
         .selectExpr(*response, "body", "posexplode_outer(features) AS (position, feature)")
-        .selectExpr(
-            "*",
-            f"inline(array(try_variant_get(feature, '$.attributes', 'STRUCT<{attributes}>'))) AS ({as_sent})",
-        )
+        .select("*", sent)
         .selectExpr(
             "*",
             *(f"nullif(sent_{name}, '') AS {name}" for name in text),
@@ -133,13 +128,12 @@ def good_features(unpacked: DataFrame) -> DataFrame:
 
 def bad_features(unpacked: DataFrame) -> DataFrame:
     """The features that hold an unreadable number, as JSON."""
-    return unpacked.where("bad_feature IS NOT NULL").select(
-        "response_id", "layer", "feature_no", "bad_feature"
-    )
+    bad = unpacked.where("bad_feature IS NOT NULL")
+    return bad.select("response_id", "layer", "feature_no", "bad_feature")
 
 
 def unusable_responses(screened: DataFrame) -> DataFrame:
-    """The verdict and raw body of the unusable responses in the result of ``screen`` or ``unpack``."""
+    """The verdict and raw body of each unusable response that ``screen`` or ``unpack`` gave."""
     return screened.where(~is_usable()).select("response_id", "layer", "verdict", "body")
 
 
@@ -163,10 +157,8 @@ def identified_records(unpacked: DataFrame) -> DataFrame:
 
 def latest_records(unpacked: DataFrame) -> DataFrame:
     """Each authority record as the service last sent it."""
-    latest = (
-        f"max_by(struct({', '.join(AUTHORITY_COLUMNS)}), struct({', '.join(ANSWER_ORDER)})) AS record"
-    )
-    return identified_records(unpacked).groupBy("objectid").agg(F.expr(latest)).select("record.*")
+    latest = F.max_by(F.struct(*AUTHORITY_COLUMNS), F.struct(*ANSWER_ORDER)).alias("record")
+    return identified_records(unpacked).groupBy("objectid").agg(latest).select("record.*")
 
 
 def _with_verdict(responses: DataFrame, feature_type: str) -> DataFrame:
@@ -177,16 +169,12 @@ def _with_verdict(responses: DataFrame, feature_type: str) -> DataFrame:
     Passing the answer through ``explode`` keeps later filters from repeating the parse.
     """
     envelope = f"STRUCT<features: ARRAY<{feature_type}>, exceededTransferLimit: VARIANT>"
-    whole = "try_variant_get(document, '$[1]', 'INT') = octet_length(body)"
+    document = "try_parse_json(concat('[', body, ',', octet_length(body), ']'))"
+    is_whole = "try_variant_get(document, '$[1]', 'INT') = octet_length(body)"
+    answer = f"try_variant_get(document, '$[0]', '{envelope}')"
     return (
-        responses.selectExpr(
-            "*",
-            "IF(status_code = 200, try_parse_json(concat('[', body, ',', octet_length(body), ']')), NULL) AS document",
-        )
-        .selectExpr(
-            "*",
-            f"explode(array(IF({whole}, try_variant_get(document, '$[0]', '{envelope}'), NULL))) AS answer",
-        )
+        responses.selectExpr("*", f"IF(status_code = 200, {document}, NULL) AS document")
+        .selectExpr("*", f"explode(array(IF({is_whole}, {answer}, NULL))) AS answer")
         .selectExpr(*responses.columns, _VERDICT, "answer.features")
     )
 
@@ -197,9 +185,9 @@ def _whole_number(field: StructField) -> str:
     A number written with an exponent shows an ``E`` as text, and only then is its JSON type asked.
     """
     sent, data_type = f"sent_{field.name}", field.dataType.simpleString()
-    value = f"variant_get(feature, '$.attributes.{field.name}')"
+    json_type = f"schema_of_variant(variant_get(feature, '$.attributes.{field.name}'))"
     return rf"""CASE WHEN {sent} RLIKE r'\A[+-]?[0-9]+(\.[0-9]+)?\z'
                      THEN try_cast(substring_index({sent}, '.', 1) AS {data_type})
                      WHEN contains({sent}, 'E')
-                     THEN IF(schema_of_variant({value}) = 'DOUBLE', try_cast(double({sent}) AS {data_type}), NULL)
+                     THEN IF({json_type} = 'DOUBLE', try_cast(double({sent}) AS {data_type}), NULL)
                 END AS {field.name}"""

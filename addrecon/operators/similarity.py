@@ -24,7 +24,7 @@ LONG_NAME = 40
 def within_edits(
     probes: DataFrame, targets: DataFrame, max_edits: int, block: str | None = None
 ) -> DataFrame:
-    """Every pair of a probe's ``name`` and a ``target`` within ``max_edits``, with its ``distance``.
+    """Every pair of a ``name`` and a ``target`` within ``max_edits``, with its ``distance``.
 
     A target is cut into ``max_edits + 1`` segments. The edits must leave one of them whole, and
     it can only have moved a little, so a probe looks up a few of its own substrings (Li et al.,
@@ -36,9 +36,8 @@ def within_edits(
         max_edits: The greatest Levenshtein distance, in characters.
         block: A column of both sides in which a pair must agree.
     """
-    probe_keys, target_keys, keys = (
-        _probe_segments(max_edits), _target_segments(max_edits), ["segment"]
-    )
+    keys = ["segment"]
+    probe_keys, target_keys = _probe_segments(max_edits), _target_segments(max_edits)
     if block is not None:
         sizes = targets.groupBy(block).agg(F.count("*").alias("crowd"))
         crowded = stage(sizes.where(f"crowd > {CROWDED_BLOCK}"), "crowded_blocks")
@@ -61,7 +60,7 @@ def within_edits(
 def link_by_text(
     addresses: DataFrame, suburbs: DataFrame, records: DataFrame, max_edits: int = 2
 ) -> DataFrame:
-    """For each stored street address, the principal record at its number with the closest road name."""
+    """For each stored street address, the principal record at its number with the closest road."""
     places = broadcast_if_small(suburbs.selectExpr("suburb_id", "name AS suburbname", "postcode"))
     stored = (
         addresses.where("house_no_1 IS NOT NULL AND trim(road_1_name) <> ''")
@@ -83,13 +82,9 @@ def link_by_text(
         .groupBy("door", "target")
         .agg(F.count_distinct("objectid").alias("records"), F.min("objectid").alias("objectid"))
     )
+    wanted = stored.select("door", "name").dropna().distinct()
     closest = (
-        within_edits(
-            stored.select("door", "name").dropna().distinct(),
-            stage(roads, "roads"),
-            max_edits,
-            "door",
-        )
+        within_edits(wanted, stage(roads, "roads"), max_edits, block="door")
         .groupBy("door", "name")
         .agg(F.expr("min(struct(distance, objectid)) AS best"), F.sum("records").alias("records"))
     )
@@ -99,7 +94,7 @@ def link_by_text(
 
 
 def similar_road_names(records: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """Pairs of road names in one postcode whose bigram sets have a Jaccard index of ``threshold``.
+    """Pairs of road names in one postcode whose bigrams reach a Jaccard index of ``threshold``.
 
     With every name's bigrams in one order, rarest first, two such names must share two bigrams
     near the front (Wang et al., "Can we beat the prefix filtering?", SIGMOD 2012). Pairs of rare
@@ -111,10 +106,8 @@ def similar_road_names(records: DataFrame, threshold: float = 0.7) -> DataFrame:
         .groupBy("postcode", "name")
         .agg(F.count_distinct("objectid").alias("records"))
     )
-    bigrams = stage(names, "road_names").selectExpr(
-        "*",
-        "explode(array_distinct(transform(sequence(1, length(name) - 1), i -> substr(name, i, 2)))) AS bigram",
-    )
+    adjacent = F.expr("transform(sequence(1, length(name) - 1), i -> substr(name, i, 2))")
+    bigrams = stage(names, "road_names").withColumn("bigram", F.explode(F.array_distinct(adjacent)))
     ordered = (
         join_summary(bigrams, bigrams.groupBy("bigram").count(), ["bigram"])
         .groupBy("postcode", "name", "records")
@@ -149,17 +142,15 @@ def _door(house: str, unit: str) -> Column:
 
 def _segment(column: str, length: str, index: int, parts: int, shift: int = 0) -> str:
     """The hash of the text in ``column`` where a target of ``length`` has its segment ``index``."""
-    start, end = (f"(({length}) * {cut} DIV {parts})" for cut in (index, index + 1))
-    return (
-        f"xxhash64({length}, {index}, substr({column}, int({start}) + {shift + 1}, int({end} - {start})))"
-    )
+    start, end = (f"int(({length}) * {cut} DIV {parts})" for cut in (index, index + 1))
+    text = f"substr({column}, {start} + {shift + 1}, {end} - {start})"
+    return f"xxhash64({length}, {index}, {text})"
 
 
 def _target_segments(max_edits: int) -> Column:
     parts = max_edits + 1
-    return F.expr(
-        f"array({', '.join(_segment('target', 'length(target)', i, parts) for i in range(parts))})"
-    )
+    segments = [_segment("target", "length(target)", i, parts) for i in range(parts)]
+    return F.expr(f"array({', '.join(segments)})")
 
 
 def _probe_segments(max_edits: int) -> Column:
@@ -176,13 +167,16 @@ def _probe_segments(max_edits: int) -> Column:
 
 
 def _prefix_signatures(threshold: float) -> Column:
-    """Pairs of leading bigrams, and single ones for names that need only one or may meet a long name."""
-    needed = f"int(ceil({threshold!r}BD * size(bigrams)))"
-    spare = f"(size(bigrams) - {needed})"
-    singles = f"transform(slice(bigrams, 1, {spare} + 1), a -> xxhash64(a))"
-    pairs = f"""flatten(transform(slice(bigrams, 1, {spare} + 1),
-                (a, i) -> transform(slice(bigrams, i + 2, {spare} + 1 - i), b -> xxhash64(a, b))))"""
-    return F.expr(
-        f"""concat(IF({needed} < 2 OR size(bigrams) > {threshold!r}BD * {LONG_NAME}, {singles}, array()),
-                   IF(size(bigrams) <= {LONG_NAME}, {pairs}, array()))"""
-    )
+    """Pairs of leading bigrams, and single ones for a name that needs one or may meet a long name.
+
+    The threshold is written as a decimal, so that the number of shared bigrams needed is exact.
+    """
+    share = f"{threshold!r}BD"
+    needed = f"int(ceil({share} * size(bigrams)))"
+    front = f"(size(bigrams) - {needed} + 1)"
+    singles = f"transform(slice(bigrams, 1, {front}), a -> xxhash64(a))"
+    partners = f"transform(slice(bigrams, i + 2, {front} - i), b -> xxhash64(a, b))"
+    pairs = f"flatten(transform(slice(bigrams, 1, {front}), (a, i) -> {partners}))"
+    by_singles = f"{needed} < 2 OR size(bigrams) > {share} * {LONG_NAME}"
+    by_pairs = f"size(bigrams) <= {LONG_NAME}"
+    return F.expr(f"concat(IF({by_singles}, {singles}, array()), IF({by_pairs}, {pairs}, array()))")

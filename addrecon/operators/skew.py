@@ -15,6 +15,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from addrecon.session import estimated_bytes
 from addrecon.sources.scratch import stage
 
 #: The number of parts that a hot group is cut into. Parts without rows cost nothing.
@@ -32,8 +33,7 @@ Total = tuple[Callable[[Column | str], Column], Column | str]
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Broadcast a list if the size of its files allows it; a larger one is joined by shuffle."""
-    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(lookup) if size <= BROADCAST_BYTES else lookup
+    return F.broadcast(lookup) if estimated_bytes(lookup) <= BROADCAST_BYTES else lookup
 
 
 def splittable(rows: DataFrame, *keys: str) -> DataFrame:

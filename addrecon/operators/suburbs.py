@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from addrecon.functions.addresses import is_named_suburb
+from addrecon.functions.text import folded
 from addrecon.functions.times import is_current
 from addrecon.operators.lots import current_links
 from addrecon.operators.similarity import within_edits
@@ -15,6 +15,13 @@ from addrecon.sources.extract import Register
 from addrecon.sources.scratch import stage
 
 
+def with_unknown_suburb(addresses: DataFrame, suburbs: DataFrame) -> DataFrame:
+    """Add ``unknown_suburb``: the suburb is missing, nameless or the placeholder ``Unknown``."""
+    named = suburbs.where(folded("name") != "UNKNOWN")
+    known = broadcast_if_small(named.selectExpr("suburb_id", "false AS unknown_suburb"))
+    return addresses.join(known, "suburb_id", "left").fillna({"unknown_suburb": True})
+
+
 def suggest_suburbs(records: DataFrame, suburbs: DataFrame, max_edits: int = 2) -> DataFrame:
     """For each suburb name and postcode of the records that fails to resolve, the nearest suburb.
 
@@ -31,18 +38,13 @@ def suggest_suburbs(records: DataFrame, suburbs: DataFrame, max_edits: int = 2)
         .agg(F.count_distinct("objectid").alias("records"))
     )
     unresolved = stage(unresolved, "unresolved_suburbs")
+    probes = unresolved.selectExpr("suburb_name AS name", "postcode")
+    targets = known.selectExpr("suburb_name AS target", "postcode AS target_postcode", "suburb_id")
     nearest = (
-        within_edits(
-            unresolved.selectExpr("suburb_name AS name", "postcode"),
-            known.selectExpr("suburb_name AS target", "postcode AS target_postcode", "suburb_id"),
-            max_edits,
-        )
+        within_edits(probes, targets, max_edits)
+        .withColumn("elsewhere", F.expr("postcode IS DISTINCT FROM target_postcode"))
         .groupBy(F.col("name").alias("suburb_name"), "postcode")
-        .agg(
-            F.expr(
-                "min(struct(distance, postcode IS DISTINCT FROM target_postcode AS elsewhere, suburb_id)) AS best"
-            )
-        )
+        .agg(F.expr("min(struct(distance, elsewhere, suburb_id)) AS best"))
     )
     return unresolved.join(nearest, ["suburb_name", "postcode"], "left").selectExpr(
         *unresolved.columns,
@@ -66,21 +68,7 @@ def infer_from_neighbours(register: Register) -> DataFrame:
     voters = having(members.dropna(), unknown, "plan").withColumnRenamed("property_id", "voter")
     voters = stage(voters, "plan_voters")
     tallies = voters.groupBy("plan", "suburb_id").agg(F.count("*").alias("votes"))
-    plans = tallies.groupBy("plan").agg(
-        F.sum("votes").alias("voters"),
-        F.expr("min(struct(-votes AS deficit, suburb_id)) AS leader"),
-    )
-    electorates = (
-        join_summary(unknown, plans, ["plan"])
-        .groupBy("property_id")
-        .agg(
-            F.expr("max(struct(voters, plan, leader)) AS largest"),
-            F.expr(
-                "struct(min(plan) AS first, max(plan) AS last, IF(count(*) > 2, property_id, NULL) AS owner) AS electorate"
-            ),
-        )
-    )
-    electorates = stage(electorates.select("property_id", "electorate", "largest.*"), "electorates")
+    electorates = stage(_electorates(unknown, tallies), "electorates")
     outside = _votes_outside_largest_plan(electorates, unknown, voters, tallies)
     counted = join_summary(electorates, outside, ["electorate"], "left")
     return (
@@ -96,13 +84,11 @@ def infer_from_neighbours(register: Register) -> DataFrame:
 
 
 def _known_suburbs(register: Register) -> DataFrame:
-    """Each current property that has an address, with its ``suburb_id`` or null if that is unknown."""
-    named = register.suburbs.where(is_named_suburb()).selectExpr("suburb_id", "true AS named")
+    """Each current property that has an address, with its ``suburb_id``, null if unknown."""
     return (
         register.properties.where(is_current())
-        .join(register.addresses, "address_id")
-        .join(broadcast_if_small(named), "suburb_id", "left")
-        .selectExpr("property_id", "IF(named, suburb_id, NULL) AS suburb_id")
+        .join(with_unknown_suburb(register.addresses, register.suburbs), "address_id")
+        .selectExpr("property_id", "IF(unknown_suburb, NULL, suburb_id) AS suburb_id")
     )
 
 
@@ -114,10 +100,31 @@ def _with_plans(properties: DataFrame, register: Register) -> DataFrame:
     return linked.join(plans, "lot_id").drop("lot_id").distinct()
 
 
+def _electorates(unknown: DataFrame, tallies: DataFrame) -> DataFrame:
+    """Each property that has neighbours, with its largest ``plan``, its ``voters`` and ``leader``.
+
+    Properties with the same one or two plans have the same neighbours, and share an
+    ``electorate``. A property with more plans has one of its own. Of two ``leader`` values, the
+    lesser has more votes or else the lesser suburb id.
+    """
+    plans = tallies.groupBy("plan").agg(
+        F.sum("votes").alias("voters"),
+        F.expr("min(struct(-votes AS deficit, suburb_id)) AS leader"),
+    )
+    electorate = """struct(min(plan) AS first, max(plan) AS last,
+                           IF(count(*) > 2, property_id, NULL) AS owner) AS electorate"""
+    return (
+        join_summary(unknown, plans, ["plan"])
+        .groupBy("property_id")
+        .agg(F.expr(electorate), F.expr("max(struct(voters, plan, leader)) AS largest"))
+        .select("property_id", "electorate", "largest.*")
+    )
+
+
 def _votes_outside_largest_plan(
     electorates: DataFrame, unknown: DataFrame, voters: DataFrame, tallies: DataFrame
 ) -> DataFrame:
-    """Per electorate, the voters that its largest plan lacks, and the best suburb that they support."""
+    """Per electorate, the voters that its largest plan lacks, and the best suburb among theirs."""
     delegates = electorates.groupBy("electorate", F.col("plan").alias("largest")).agg(
         F.min("property_id").alias("property_id")
     )
@@ -130,11 +137,10 @@ def _votes_outside_largest_plan(
         .groupBy("electorate", "plan", "suburb_id")
         .agg(F.count_distinct("voter").alias("more_votes"))
         .transform(join_summary, tallies, ["plan", "suburb_id"], "left")
+        .withColumn("deficit", F.expr("-(more_votes + coalesce(votes, 0))"))
         .groupBy("electorate")
         .agg(
             F.sum("more_votes").alias("more_voters"),
-            F.expr(
-                "min(struct(-(more_votes + coalesce(votes, 0)) AS deficit, suburb_id)) AS challenger"
-            ),
+            F.expr("min(struct(deficit, suburb_id)) AS challenger"),
         )
     )

@@ -22,7 +22,7 @@ STREET = ("housenumberfirst", "roadname", "roadtype")
 
 
 def outage_spells(failures: DataFrame, gap: timedelta) -> DataFrame:
-    """Group each layer's failed responses into spells, in which none follows another by over ``gap``.
+    """Group each layer's failed responses into spells, which a pause of over ``gap`` ends.
 
     Slots are as wide as the gap, so a spell can only start with the first failure of a slot.
     """
@@ -67,10 +67,9 @@ def record_changes(sightings: DataFrame) -> DataFrame:
             F.expr("count_if(street <> before) AS changes"),
         )
     )
+    across_slots = Window.partitionBy("objectid").orderBy("slot")
     return (
-        slots.withColumn(
-            "before", F.lag("last").over(Window.partitionBy("objectid").orderBy("slot"))
-        )
+        slots.withColumn("before", F.lag("last").over(across_slots))
         .groupBy("objectid")
         .agg(
             F.expr("sum(sightings) AS sightings"),
@@ -111,14 +110,12 @@ def first_followups(mentions: DataFrame, within: timedelta) -> DataFrame:
         .where("NOT is_followup")
         .join(after_slot, ["propid", "slot"])
         .withColumn("next", F.coalesce("in_slot", "after_slot"))
-        .withColumn(
-            "next", F.when(F.col("next.sent_at") <= F.col("sent_at") + within, F.col("next"))
-        )
+        .withColumn("in_time", F.col("next.sent_at") <= F.col("sent_at") + within)
         .selectExpr(
             "response_id",
             "propid",
             "sent_at",
-            "next.response_id AS followup_response_id",
-            "next.sent_at AS followup_at",
+            "IF(in_time, next.response_id, NULL) AS followup_response_id",
+            "IF(in_time, next.sent_at, NULL) AS followup_at",
         )
     )

@@ -14,7 +14,7 @@ from addrecon.sources.extract import Register
 
 
 def unknown_types(records: DataFrame, codes: DataFrame) -> DataFrame:
-    """The types of principal records that are neither listed nor an alias, ranked within their kind."""
+    """The types of principal records that are neither listed nor an alias, ranked by kind."""
     values = [
         F.struct(
             F.lit(rule.kind).alias("kind"),
@@ -69,7 +69,7 @@ def mine_aliases(register: Register, authority: AuthoritySnapshot) -> DataFrame:
 def spellings_with_aliases(
     codes: DataFrame, aliases: DataFrame, min_votes: int = 2, min_confidence: float = 0.7
 ) -> DataFrame:
-    """The code lists, as ``listed_types`` gives them, extended by the mined aliases that can be trusted."""
+    """The code lists, as ``listed_types`` gives them, and the mined aliases worth trusting."""
     listed = listed_types(codes)
     trusted = (
         aliases.where((F.col("votes") >= min_votes) & (F.col("confidence") >= min_confidence))

@@ -9,7 +9,7 @@ from addrecon.functions.text import fingerprint
 from addrecon.functions.times import moment, time_text
 from addrecon.operators.matching import VALID
 from addrecon.operators.skew import lacking
-from addrecon.schemas import ADDRESS_COLUMNS, ADDRESS_VALUES, SCHEMAS
+from addrecon.schemas import ADDRESS_VALUES
 from addrecon.settings import RunSettings
 
 #: The columns that an update may change: all but ``address_id`` and ``lot_no``.
@@ -32,7 +32,8 @@ def revised_rows(addresses: DataFrame, updates: DataFrame, settings: RunSettings
         F.expr(f"max_by(struct({', '.join(ADDRESS_VALUES)}), property_id) AS winner"),
         F.count("*").alias("updates"),
     )
-    return winners.join(addresses.select("address_id", "lot_no", "version_no"), "address_id").select(
+    stored = addresses.select("address_id", "lot_no", "version_no")
+    return winners.join(stored, "address_id").select(
         "address_id",
         "lot_no",
         "winner.*",
@@ -85,11 +86,10 @@ def restored_rows(addresses: DataFrame, changes: DataFrame) -> DataFrame:
         F.expr("map_from_entries(collect_list(struct(column_name, old_value))) AS old"),
         F.expr("max(IF(column_name = 'version_no', bigint(new_value), NULL)) AS version_no"),
     )
-    types = {field.name: field.dataType.simpleString() for field in SCHEMAS["reg_address"]}
     return addresses.join(undo, ["address_id", "version_no"]).selectExpr(
         *(
-            f"IF(map_contains_key(old, '{name}'), CAST(old['{name}'] AS {types[name]}), {name}) AS {name}"
-            for name in ADDRESS_COLUMNS
+            f"IF(map_contains_key(old, '{name}'), old['{name}']::{data_type}, {name}) AS {name}"
+            for name, data_type in addresses.dtypes
         )
     )
 

@@ -1,4 +1,4 @@
-"""Turning an authority record into a register address, and checking it against the register's lists.
+"""Turning an authority record into a register address that the register's lists accept.
 
 The functions here expect records in which empty text is already null, as ``distinct_records``
 and the lookups give them.
@@ -124,7 +124,7 @@ def with_spellings(
 def with_types(
     records: DataFrame, spellings: DataFrame, rules: Sequence[TypeRule] = TYPE_RULES
 ) -> DataFrame:
-    """Add each rule's type, in the register's spelling or null, and its never-null validity flag."""
+    """Add each rule's type, in the register's spelling or null, and whether it is valid."""
     wanted = {f"{rule.name}_listed": (rule.kind, rule.attribute) for rule in rules}
     flags = {
         f"{rule.name}_valid": F.expr(f"{rule.attribute} IS NULL OR {rule.name}_type IS NOT NULL")
@@ -139,7 +139,7 @@ def with_types(
 
 
 def suburb_names(suburbs: DataFrame) -> DataFrame:
-    """The least ``suburb_id`` for each ``suburb_name``, in upper case without padding, and postcode."""
+    """The least ``suburb_id`` for each postcode and upper-case, unpadded ``suburb_name``."""
     return (
         suburbs.selectExpr("upper(rtrim(name)) AS suburb_name", "postcode", "suburb_id")
         .where("suburb_name <> ''")
@@ -149,7 +149,7 @@ def suburb_names(suburbs: DataFrame) -> DataFrame:
 
 
 def with_suburb(records: DataFrame, suburbs: DataFrame) -> DataFrame:
-    """Add the ``suburb_id`` with the record's suburb name and postcode, else 0, and ``suburb_valid``."""
+    """Add the ``suburb_id`` of the record's suburb and postcode, else 0, and ``suburb_valid``."""
     known = broadcast_if_small(
         suburb_names(suburbs).withColumnRenamed("postcode", "suburb_postcode")
     )

@@ -63,10 +63,6 @@ class RunOutputs:
         elif not claims[0].endswith(settings.digest):
             raise RunConflict(f"run {settings.run_id} was started with other settings")
 
-    def current_addresses(self, register: Register) -> DataFrame:
-        """The address table that readers see: the one published last, else the register's own."""
-        return self.addresses.read() if self.addresses.labels() else register.addresses
-
     def exception_changes(self) -> DataFrame:
         """Compare the exception reports with the two greatest run ids. A lone report is all new."""
         run_ids = sorted(self.exceptions.labels())
@@ -121,7 +117,7 @@ class AddressUpdate:
 
     @cached_property
     def candidates(self) -> DataFrame:
-        """The staged candidates. They replace those of earlier runs as the current staging table."""
+        """The staged candidates, which take the place of those of earlier runs."""
         return self._once(
             self.outputs.candidates, lambda: select_candidates(self.register, self.settings)
         )
@@ -148,8 +144,13 @@ class AddressUpdate:
         """The new row of every address that the run updates."""
         return updates.revised_rows(self.register.addresses, self.updates, self.settings)
 
+    def current_addresses(self) -> DataFrame:
+        """The address table that readers see: the one published last, else the register's own."""
+        published = self.outputs.addresses
+        return published.read() if published.labels() else self.register.addresses
+
     def write_reports(self, log_changes: bool = False) -> Row:
-        """Write the two reports and the run log's entry, which is returned, and perhaps the change log."""
+        """Write both reports, the run log's entry, which is returned, and any change log."""
         lookup, decisions, outputs = self.lookup, self.decisions, self.outputs
         builders = {
             outputs.run_log: lambda: reports.run_summary(
@@ -168,7 +169,7 @@ class AddressUpdate:
         return entry.first()
 
     def publish(self) -> DataFrame:
-        """Make the whole updated address table visible in one step, unless a later run has overtaken this one."""
+        """Make the updated address table visible in one step, unless a later run already has."""
 
         def updated_table() -> DataFrame:
             newest = max(self.outputs.addresses.labels(), default="")

@@ -28,7 +28,7 @@ class ResponseLog:
         return PublishedTable(self._log.sparkSession, f"{self._output_dir}/{name}")
 
     def screen(self) -> DataFrame:
-        """Give each response its verdict, and write the unusable ones to ``quarantine/responses``."""
+        """Give each response a verdict, and write the unusable to ``quarantine/responses``."""
         screened = responses.screen(self._log).select(
             "response_id", "layer", "verdict", "feature_count", "body"
         )

@@ -9,7 +9,7 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def sql_definition(name: str) -> str:
-    """The statement in ``sql/<name>.sql``, with the files that it ``uses`` put before it as CTEs."""
+    """The statement in ``sql/<name>.sql``, with the files that it ``uses`` as its CTEs."""
     statements: dict[str, str] = {}
 
     def load(wanted: str) -> None:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from addrecon.operators import diagnosis, matching, reports, resolution, type_lists, updates
-from addrecon.operators.candidates import select_candidates
-from addrecon.operators.lookup import AuthoritySnapshot
+from addrecon.operators.candidates import candidate_lots, select_candidates
+from addrecon.operators.lookup import AuthoritySnapshot, look_up
 from addrecon.queries import steps
 from addrecon.queries.common import DEFAULTS, register_and_lookup
+from addrecon.schemas import ADDRESS_ATTRIBUTES
+from addrecon.session import run_together
 from addrecon.settings import RunSettings
 from addrecon.sources.extract import read_register, read_table
 from addrecon.sources.scratch import stage
@@ -90,7 +94,7 @@ def merge_compatible_matches(
 def propose_number_ranges(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
-    """A house number range, or a note of multiple addresses, for properties with several records."""
+    """A house number range, or else a note, for each property with several records."""
     _, lookup = register_and_lookup(spark, data_dir, settings, resolution.RANGE_ATTRIBUTES)
     return resolution.propose_ranges(lookup)
 
@@ -98,10 +102,14 @@ def propose_number_ranges(
 def resolve_remaining_exceptions(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
-    """The best address for every exception, from merges, ranges, mined aliases and suburb guesses."""
-    register, lookup = register_and_lookup(spark, data_dir, settings)
-    aliases = type_lists.mine_aliases(register, AuthoritySnapshot.read(spark, data_dir))
-    spellings = stage(type_lists.spellings_with_aliases(register.codes, aliases), "spellings")
-    return resolution.resolve_exceptions(
-        lookup, matching.decide(lookup, register), register, spellings
-    )
+    """The best address for every exception, from merges, ranges, aliases and suburb guesses."""
+    register, authority = read_register(spark, data_dir), AuthoritySnapshot.read(spark, data_dir)
+
+    def mine_spellings() -> DataFrame:
+        aliases = type_lists.mine_aliases(register, authority)
+        return stage(type_lists.spellings_with_aliases(register.codes, aliases), "spellings")
+
+    match = partial(look_up, candidate_lots(register, settings), authority, ADDRESS_ATTRIBUTES)
+    lookup, spellings = run_together(spark, [match, mine_spellings])
+    decisions = matching.decide(lookup, register)
+    return resolution.resolve_exceptions(lookup, decisions, register, spellings)

@@ -57,7 +57,7 @@ def address_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_addresses_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored street addresses matched to authority records by text alone, despite misspelt roads."""
+    """Stored street addresses matched to records by text alone, despite misspelt roads."""
     return similarity.link_by_text(
         *read_tables(spark, data_dir, "reg_address", "reg_suburb", "authority_address")
     )
@@ -74,7 +74,7 @@ def similar_road_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unknown_type_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The authority's road, unit and level types that the register's lists lack, commonest first."""
+    """The road, unit and level types that the register's lists lack, commonest first."""
     return type_lists.unknown_types(*read_tables(spark, data_dir, "authority_address", "reg_code"))
 
 

@@ -33,7 +33,7 @@ def address_update_run(
         exception_rows=job.outputs.exceptions.read(settings.run_id),
         unmatched_rows=job.outputs.unmatched.read(settings.run_id),
     )
-    published = counts.join(job.outputs.current_addresses(job.register), "address_id")
+    published = counts.join(job.current_addresses(), "address_id")
     return published.select(
         *counts.columns, "version_no", "suburb_id", address_label().alias("address")
     )
@@ -55,11 +55,11 @@ def resume_stopped_run(
         exception_rows=job.outputs.exceptions.read_all(),
         unmatched_rows=job.outputs.unmatched.read_all(),
     )
-    stamps = job.outputs.current_addresses(job.register).select(
-        "address_id", "version_no", "update_user", "update_date"
-    )
-    return stamps.join(reported, "address_id", "left").fillna(
-        0, ["exception_rows", "unmatched_rows"]
+    return (
+        job.current_addresses()
+        .select("address_id", "version_no", "update_user", "update_date")
+        .join(reported, "address_id", "left")
+        .fillna(0, ["exception_rows", "unmatched_rows"])
     )
 
 
@@ -73,15 +73,10 @@ def repeat_run(
     folder = output_folder(spark, output_dir)
     first = run_address_update(spark, data_dir, folder, settings)
     week_later = replace(settings, as_of=settings.as_of + timedelta(weeks=1))
-    second = run_address_update(
-        spark,
-        data_dir,
-        folder,
-        week_later,
-        addresses=first.outputs.current_addresses(first.register),
-    )
+    repaired = first.current_addresses()
+    second = run_address_update(spark, data_dir, folder, week_later, addresses=repaired)
     counts = count_rows("address_id", first_updates=first.updates, second_updates=second.updates)
-    published = counts.join(second.outputs.current_addresses(second.register), "address_id")
+    published = counts.join(second.current_addresses(), "address_id")
     return published.select(
         *counts.columns, "version_no", "update_date", is_incomplete().alias("still_incomplete")
     )
@@ -108,9 +103,8 @@ def run_from_responses(
 ) -> DataFrame:
     """Run the whole job on the service's logged answers, and show every match's outcome."""
     folder = output_folder(spark, output_dir)
-    answers = ResponseLog(
-        read_table(spark, data_dir, "service_response"), folder, settings.run_id
-    ).as_authority()
+    log = read_table(spark, data_dir, "service_response")
+    answers = ResponseLog(log, folder, settings.run_id).as_authority()
     job = run_address_update(spark, data_dir, folder, settings, authority=answers)
     return classified_matches(job.lookup, job.decisions)
 
@@ -121,11 +115,11 @@ def undo_address_update(
     settings: RunSettings = DEFAULTS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Run the whole job, take it back by its change log, and show the address table then published."""
+    """Run the whole job, take it back by its change log, and show the restored address table."""
     job = run_address_update(
         spark, data_dir, output_folder(spark, output_dir), settings, log_changes=True
     )
-    return undo_run(job.outputs, settings.run_id, job.outputs.current_addresses(job.register))
+    return undo_run(job.outputs, settings.run_id, job.current_addresses())
 
 
 def exception_report_changes(
@@ -134,7 +128,7 @@ def exception_report_changes(
     settings: RunSettings = DEFAULTS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """File today's exception report and that of two weeks before, and show what has changed."""
+    """File the exception report and that of two weeks before, and show what has changed."""
     folder = output_folder(spark, output_dir)
     for as_of in (settings.as_of, settings.as_of - timedelta(weeks=2)):
         steps.exception_report(spark, data_dir, replace(settings, as_of=as_of), folder)

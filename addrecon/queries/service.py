@@ -85,7 +85,7 @@ def refresh_xref_snapshot(
     settings: RunSettings = DEFAULTS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Publish the cross-reference with each looked-up lot replaced by its latest complete answer."""
+    """Publish the cross-reference with each answered lot as its latest complete answer has it."""
     return _log(spark, data_dir, settings, output_dir).refresh_xref(
         read_table(spark, data_dir, "lot_xref")
     )

@@ -80,7 +80,7 @@ def lookup_lot_xref(
     settings: RunSettings = DEFAULTS,
     authority: Authority | None = None,
 ) -> DataFrame:
-    """The authority's ids for the candidates' lots, from the snapshot or from a ``LookupService``."""
+    """The authority's ids for the candidates' lots, from the snapshot or a ``LookupService``."""
     selected = candidates.candidate_lots(read_register(spark, data_dir), settings)
     return find_propids(selected, authority or AuthoritySnapshot.read(spark, data_dir))
 
@@ -91,7 +91,7 @@ def lookup_principal_addresses(
     settings: RunSettings = DEFAULTS,
     authority: Authority | None = None,
 ) -> DataFrame:
-    """The principal records behind those ids, from the snapshot or from a ``LookupService``."""
+    """The principal records of the candidates' ids, from the snapshot or a ``LookupService``."""
     authority = authority or AuthoritySnapshot.read(spark, data_dir)
     return find_records(lookup_lot_xref(spark, data_dir, settings, authority), authority)
 
@@ -118,7 +118,7 @@ def standardise_authority_addresses(spark: SparkSession, data_dir: str) -> DataF
 
 
 def validate_address_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every authority record's road, unit and level types as the register spells and accepts them."""
+    """Every record's road, unit and level types as the register spells and accepts them."""
     addresses, codes = read_tables(spark, data_dir, "authority_address", "reg_code")
     rules = validation.TYPE_RULES
     attributes = [name for rule in rules for name in (rule.attribute, rule.number) if name]

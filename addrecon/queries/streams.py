@@ -1,4 +1,4 @@
-"""The streaming jobs, each run over a whole table of an extract in several batches with restarts."""
+"""The streaming jobs, each run over a whole table in several batches with restarts."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ def stream_new_property_repair(
 
 
 def stream_authority_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each authority record's sightings in the arriving answers, and how often its street changed."""
+    """Each record's sightings in the arriving answers, and how often its street changed."""
     return replay(spark, data_dir, "service_response", service.track_record_changes)
 
 

@@ -152,7 +152,6 @@ SCHEMAS = {
     ),
 }
 
-ADDRESS_COLUMNS = tuple(SCHEMAS["reg_address"].names)
 XREF_COLUMNS = tuple(SCHEMAS["lot_xref"].names)
 AUTHORITY_COLUMNS = tuple(SCHEMAS["authority_address"].names)
 

@@ -2,29 +2,50 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-# By default Spark leaves a skewed join alone if splitting it would cost one more shuffle. One
-# key may hold a third of a table here, so the extra shuffle is always the cheaper choice.
-SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+#: SQL settings that the jobs rely on. They are applied only where the application left them unset.
+JOB_SETTINGS = {
+    # Spark would leave a skewed join alone if splitting it cost one more shuffle. One key may hold
+    # a third of a table here, so the extra shuffle is always the cheaper choice.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Narrow rows with one key compress so well that a partition is slow long before it is large.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    # A JSON object that repeats a member is still an answer, and its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+#: Settings that shorten planning and can only be given to a new session.
+STARTUP_SETTINGS = {
+    # One run compiles several hundred classes, many of them more than once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_OVERRIDING = RLock()
 
 
 def build_session(
     app_name: str = "addrecon", master: str | None = None, conf: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to spark-submit is used."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(conf or {}))
+    settings = {**STARTUP_SETTINGS, **(conf or {})}
+    builder = SparkSession.builder.appName(app_name).config(map=settings)
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()
-    set_defaults(spark, SKEW_SETTINGS)
+    set_defaults(spark, JOB_SETTINGS)
     return spark
 
 
@@ -35,6 +56,28 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings for the length of a block, then put back what was there."""
+    with _OVERRIDING:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``, which starts from the sizes of their files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that one fills the cores another leaves idle.
 

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from addrecon.schemas import SCHEMAS
-from addrecon.session import SKEW_SETTINGS, run_together, set_defaults
+from addrecon.session import JOB_SETTINGS, run_together, set_defaults
 
 #: Each attribute of a ``Register`` and the table that it holds.
 REGISTER_TABLES = {
@@ -57,10 +57,10 @@ def table_path(data_dir: str, table: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one table with its declared schema.
 
-    Every job starts here, so this also gives a session that the caller built the skew settings
-    of ``addrecon.session``, unless the caller has set them.
+    Every job starts here, so this is also where a session that the caller built is given those
+    of ``JOB_SETTINGS`` that it has left unset.
     """
-    set_defaults(spark, SKEW_SETTINGS)
+    set_defaults(spark, JOB_SETTINGS)
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 

@@ -54,7 +54,7 @@ class PublishedTable:
         return self._spark.read.schema(self._schema(label, folders[label])).parquet(folders[label])
 
     def read_all(self, labels: Sequence[str] | None = None) -> DataFrame:
-        """The content of several labels, by default all, with the label as a last, string column."""
+        """The content of several labels, by default all, with the label as a last column."""
         folders = self._current_folders()
         if labels is not None:
             folders = {label: folders[label] for label in labels}

@@ -37,7 +37,7 @@ class ServiceError(RuntimeError):
 
 @dataclass(frozen=True)
 class HttpFetch:
-    """A ``Fetch`` that makes GET requests to the query URL of each layer, ``lot`` and ``address``."""
+    """A ``Fetch`` that makes GET requests to the URL of each layer, ``lot`` and ``address``."""
 
     urls: Mapping[str, str]
     timeout_seconds: float = 60.0
@@ -129,7 +129,7 @@ class LookupService:
         return pages
 
     def pages(self, layer: Layer, where_clause: str) -> Iterator[str]:
-        """The bodies that answer one request, following on while the service says it left some out."""
+        """The bodies that answer one request, following on while the service leaves some out."""
         params = {
             "f": "json",
             "returnGeometry": "false",

@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from addrecon.schemas import SCHEMAS
+from addrecon.session import estimated_bytes
 from addrecon.sources.extract import read_table
 from addrecon.sources.filesystem import FileSystem
 from addrecon.sources.scratch import scratch_folder
 from addrecon.streaming.job import StreamJob
 
+#: A replay keeps one part of its state for this much of the stored table.
+BYTES_PER_PART = 128 * 1024 * 1024
+
 
 def read_feed(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive anywhere under ``folder``, as a stream with a table's schema."""
+    """The Parquet files that arrive under ``folder``, as a stream with a table's schema."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -55,6 +60,9 @@ def replay(
         rows.write.parquet(pending[0])
     files.make_folder(f"{folder}/arrived")
     job = build_job(read_feed(spark, f"{folder}/arrived", table), f"{folder}/output")
+    # Every part of the state costs a commit in every batch, so there are no more than are of use.
+    parts = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // BYTES_PER_PART)
+    job = replace(job, state_partitions=parts)
     for number, path in enumerate(pending):
         files.move(path, f"{folder}/arrived/{number}")
         job.catch_up()

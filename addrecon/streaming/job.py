@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from addrecon.session import set_defaults
+from addrecon.session import overridden
 from addrecon.sources.published import PublishedTable
 
 STATE_SETTINGS = {
@@ -27,23 +27,38 @@ STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, what is done with each of its batches, and how to read the outcome so far."""
+    """A streaming job that can be started, stopped and started again.
+
+    Attributes:
+        rows: The stream.
+        handle_batch: Stores the rows of one batch, given with its number.
+        result: Reads the outcome of the batches so far.
+        output_dir: The folder for the job's tables and its checkpoint.
+        state_partitions: Into how many parts the state is cut; by default the session's shuffle
+            partitions. The first start fixes it for the life of the checkpoint.
+    """
 
     rows: DataFrame
     handle_batch: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
     output_dir: str
+    state_partitions: int | None = None
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start with a trigger such as ``processingTime="1 hour"``, going on from any earlier stop."""
-        set_defaults(self.rows.sparkSession, STATE_SETTINGS)
-        return (
-            self.rows.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.output_dir}/checkpoint")
-            .foreachBatch(self.handle_batch)
-            .trigger(**trigger)
-            .start()
-        )
+        """Start, or go on after a stop, with a trigger like ``processingTime="1 hour"``."""
+        spark = self.rows.sparkSession
+        settings = {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        # A stream takes its own copy of the session's settings as it starts.
+        with overridden(spark, settings):
+            return (
+                self.rows.writeStream.outputMode("update")
+                .option("checkpointLocation", f"{self.output_dir}/checkpoint")
+                .foreachBatch(self.handle_batch)
+                .trigger(**trigger)
+                .start()
+            )
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""

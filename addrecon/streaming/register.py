@@ -32,8 +32,8 @@ def queue_transacted(
     """Keep a queue of the properties, parties and lots that the arriving dealings make candidates.
 
     One bulk dealing can move a large share of all properties. The join therefore runs inside the
-    batch, where adaptive execution can split it. The stream drops an event that it has
-    seen before, so each batch can store its own counts, and the queue is their sum.
+    batch, where adaptive execution can split it. The stream drops an event that it has seen
+    before, so each batch can store its own counts, and the queue is their sum.
 
     Args:
         events: A stream of ``reg_change_event`` rows.
@@ -41,20 +41,9 @@ def queue_transacted(
         register: The other tables.
         settings: Which dealings qualify.
     """
-    keys = ("property_id", PARTY, "ptlotsecpn", "address_id")
-    acquired = candidates.holdings(
-        register.properties, candidates.acquisitions(register.changes, register).distinct()
-    )
-    incomplete = candidates.incomplete_addresses(register.addresses, register.suburbs)
-    acquired = stage(
-        acquired.join(incomplete, "address_id").select(
-            EVENT_ID, "property_id", PARTY, "address_id"
-        ),
-        "acquired",
-    )
-    lots = with_lot_keys(
-        acquired.select("property_id").distinct(), register.property_lots, register.lots
-    )
+    acquired = stage(_acquisitions_to_repair(register), "acquired")
+    properties = acquired.select("property_id").distinct()
+    lots = with_lot_keys(properties, register.property_lots, register.lots)
     lots = stage(lots.distinct(), "acquired_lots")
     dealings = History(events.sparkSession, f"{output_dir}/dealings")
     queue = History(events.sparkSession, f"{output_dir}/queue")
@@ -72,8 +61,12 @@ def queue_transacted(
         queue.append(counted.join(lots, "property_id"), batch_id)
 
     def read_queue() -> DataFrame:
-        totals = ((F.sum, "events"), (F.min, "first_event_at"), (F.max, "last_event_at"))
-        return queue.read().groupBy(*keys).agg(*(merge(name).alias(name) for merge, name in totals))
+        batches = queue.read()
+        return batches.groupBy("property_id", PARTY, "ptlotsecpn", "address_id").agg(
+            F.sum("events").alias("events"),
+            F.min("first_event_at").alias("first_event_at"),
+            F.max("last_event_at").alias("last_event_at"),
+        )
 
     qualifying = candidates.recent_dealings(events, register.codes, settings)
     return StreamJob(qualifying.dropDuplicates([EVENT_ID]), enqueue, read_queue, output_dir)
@@ -102,16 +95,25 @@ def repair_new_properties(
     """
     repairs = stage(_repair_per_property(register, authority), "repairs")
     incomplete = candidates.incomplete_addresses(register.addresses, register.suburbs)
-    repairable = stage(
-        incomplete.select("address_id", "lot_no", "version_no"), "repairable_addresses"
+    repairable = stage(incomplete.select("address_id", "lot_no", "version_no"), "repairable")
+    updates = (
+        properties.where(candidates.is_new_automatic(settings))
+        .select("property_id", "address_id")
+        .dropDuplicates(["property_id"])
+        .join(repairs, "property_id")
     )
-    arrivals = properties.where(candidates.is_new_automatic(settings)).select(
-        "property_id", "address_id"
-    )
-    updates = arrivals.dropDuplicates(["property_id"]).join(repairs, "property_id")
+    revised = revised_rows(repairable, updates, settings)
     repaired = KeyedTable(properties.sparkSession, f"{output_dir}/addresses", ["address_id"])
-    return StreamJob(
-        revised_rows(repairable, updates, settings), repaired.merge, repaired.read, output_dir
+    return StreamJob(revised, repaired.merge, repaired.read, output_dir)
+
+
+def _acquisitions_to_repair(register: Register) -> DataFrame:
+    """For every event, the properties with an incomplete address that it moves, and to whom."""
+    moved = candidates.acquisitions(register.changes, register).distinct()
+    return (
+        candidates.holdings(register.properties, moved)
+        .join(candidates.incomplete_addresses(register.addresses, register.suburbs), "address_id")
+        .select(EVENT_ID, "property_id", PARTY, "address_id")
     )
 
 
@@ -123,8 +125,8 @@ def _repair_per_property(register: Register, authority: AuthoritySnapshot) -> Da
         .agg(F.expr(f"min(struct({PARTY})) = max(struct({PARTY})) AS single"))
         .where("single")
     )
+    # The properties have yet to arrive, so their bare ids stand in for them.
     expected = replace(register, properties=one_party.to(SCHEMAS["reg_property"]))
-    checked = as_register_addresses(
-        sole_records(expected, authority, ADDRESS_ATTRIBUTES), register.suburbs, register.codes
-    )
+    records = sole_records(expected, authority, ADDRESS_ATTRIBUTES)
+    checked = as_register_addresses(records, register.suburbs, register.codes)
     return checked.where("suburb_valid AND types_valid").select("property_id", *ADDRESS_VALUES)

@@ -71,16 +71,12 @@ def track_outages(
         if not spells.labels():
             spells.publish(timelines.outage_spells(arrived, gap), batch_label(batch_id))
         elif earliest := arrived.agg(F.min("sent_at")).first()[0]:
-            known, reopened = spells.read(), F.col("ended_at") + gap >= moment(earliest)
-            since = (
-                known.where(reopened).agg(F.least(F.min("started_at"), moment(earliest))).first()[0]
-            )
-            redone = timelines.outage_spells(
-                history.read().where(F.col("sent_at") >= moment(since)), gap
-            )
-            spells.publish(
-                known.where(~reopened).union(redone.where(reopened)), batch_label(batch_id)
-            )
+            known = spells.read()
+            reopened = F.col("ended_at") + gap >= moment(earliest)
+            since = known.where(reopened).agg(F.min("started_at")).first()[0] or earliest
+            recent = history.read().where(F.col("sent_at") >= moment(min(since, earliest)))
+            redone = timelines.outage_spells(recent, gap).where(reopened)
+            spells.publish(known.where(~reopened).union(redone), batch_label(batch_id))
 
     failures = (
         screen(responses)
@@ -98,17 +94,12 @@ def track_record_changes(responses: DataFrame, output_dir: str) -> StreamJob:
 
     def recount(batch: DataFrame, batch_id: int) -> None:
         arrived = history.append(batch, batch_id)
-        records.merge(
-            timelines.record_changes(having(history.read(), arrived, "objectid")), batch_id
-        )
+        touched = having(history.read(), arrived, "objectid")
+        records.merge(timelines.record_changes(touched), batch_id)
 
-    sightings = identified_records(unpack(responses, ADDRESS_LAYER))
-    return StreamJob(
-        sightings.select("objectid", *ANSWER_ORDER, *timelines.STREET),
-        recount,
-        records.read,
-        output_dir,
-    )
+    answered = identified_records(unpack(responses, ADDRESS_LAYER))
+    sightings = answered.select("objectid", *ANSWER_ORDER, *timelines.STREET)
+    return StreamJob(sightings, recount, records.read, output_dir)
 
 
 def pair_followups(

@@ -1,11 +1,12 @@
 """The Spark session and the extracts that the tests share."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from addrecon.session import build_session
+from addrecon.session import build_session, overridden
 from tests.extracts import Extract, messy_extract
 
 
@@ -17,8 +18,6 @@ def spark():
     conf = {
         "spark.driver.memory": "4g",
         "spark.log.level": "OFF",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         # A zone with daylight saving shows up any use of it on the register's wall-clock times.
         "spark.sql.session.timeZone": "Australia/Sydney",
         "spark.sql.shuffle.partitions": "4",
@@ -46,22 +45,17 @@ def empty_dir(tmp_path_factory):
     return Extract().write(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample_dir", "messy_dir"])
+def data_dir(request):
+    """Each of the extracts that have rows."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def configure(spark):
     """Change settings of the session for one test."""
-    before = {}
-
-    def apply(settings):
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield apply
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(overridden(spark, settings))
 
 
 @pytest.fixture

@@ -13,9 +13,9 @@ from tests.compare import bag, by_key, defined_rows, duck
 from tests.extracts import Extract, frame
 
 
-def test_lookup_volume_is_close_to_the_exact_count(spark, sample_dir):
+def test_lookup_volume_is_close_to_the_exact_count(spark, data_dir):
     _, exact = duck(
-        sample_dir,
+        data_dir,
         """SELECT coalesce(holder, 'all'), count(DISTINCT key)
            FROM (SELECT coalesce(agency_id::VARCHAR, 'private') AS holder,
                         concat(plan_type, '/', lot_no, '/', section_no, '/', plan_no) AS key
@@ -24,16 +24,16 @@ def test_lookup_volume_is_close_to_the_exact_count(spark, sample_dir):
                  WHERE coalesce(r.end_date, p.end_date, l.end_date) IS NULL)
            GROUP BY ROLLUP (holder)""",
     )
-    estimates = by_key(service.approx_lookup_volume(spark, sample_dir), "holder")
+    estimates = by_key(service.approx_lookup_volume(spark, data_dir), "holder")
     assert len(estimates) == len(exact)
     for holder, keys in exact:
         assert abs(estimates[holder].lot_keys - keys) <= max(2, 0.05 * keys)
         assert estimates[holder].requests == ceil(estimates[holder].lot_keys / 200)
 
 
-def test_latency_quantiles_are_values_of_nearly_the_right_rank(spark, sample_dir):
+def test_latency_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
     _, timed = duck(
-        sample_dir,
+        data_dir,
         "SELECT DISTINCT response_id, layer, where_clause, elapsed_ms FROM service_response",
     )
     groups = defaultdict(list)
@@ -43,7 +43,7 @@ def test_latency_quantiles_are_values_of_nearly_the_right_rank(spark, sample_dir
             groups[layer, "1-9" if keys < 10 else "10-199" if keys < 200 else "200+"].append(
                 elapsed_ms
             )
-    rows = service.approx_latency_quantiles(spark, sample_dir).collect()
+    rows = service.approx_latency_quantiles(spark, data_dir).collect()
     assert {(row.layer, row.size_band): row.responses for row in rows} == {
         key: len(times) for key, times in groups.items()
     }
@@ -58,9 +58,8 @@ def test_latency_quantiles_are_values_of_nearly_the_right_rank(spark, sample_dir
 
 def test_hot_keys_among_far_more_keys_than_the_sketch_tracks(spark):
     total = 400_000
-    propid = (
-        "CASE WHEN id % 100 = 0 THEN 7 WHEN id % 250 = 1 THEN 8 WHEN id % 4 = 2 THEN -9 ELSE id + 10 END"
-    )
+    propid = """CASE WHEN id % 100 = 0 THEN 7 WHEN id % 250 = 1 THEN 8 WHEN id % 4 = 2 THEN -9
+                     ELSE id + 10 END"""
     rows = spark.range(total, numPartitions=5).selectExpr(
         f"explode(array({propid}, 0, NULL)) AS propid"
     )
@@ -70,10 +69,10 @@ def test_hot_keys_among_far_more_keys_than_the_sketch_tracks(spark):
         assert hot[key].total_rows == total and abs(hot[key].estimated_rows - count) <= total / 1000
 
 
-def test_sample_takes_a_hundred_of_each_outcome_or_all(spark, sample_dir):
-    outcomes = dict(defined_rows(sample_dir, "classify_matches", "property_id, outcome"))
+def test_sample_takes_a_hundred_of_each_outcome_or_all(spark, data_dir):
+    outcomes = dict(defined_rows(data_dir, "classify_matches", "property_id, outcome"))
     populations = Counter(outcomes.values())
-    drawn = by_key(exceptions.review_sample(spark, sample_dir), "property_id").values()
+    drawn = by_key(exceptions.review_sample(spark, data_dir), "property_id").values()
     assert Counter(row.outcome for row in drawn) == {
         outcome: min(size, 100) for outcome, size in populations.items()
     }
@@ -136,7 +135,8 @@ def test_suburb_model_beats_the_commonest_suburb_of_the_postcode(spark, sample_d
     rows = by_key(quality.predict_missing_suburb(spark, sample_dir), "objectid").values()
     _, records = duck(
         sample_dir,
-        "SELECT objectid, (postcode, council, roadname, roadtype, routeoid) FROM authority_address WHERE principaladdresstype = 1",
+        """SELECT objectid, (postcode, council, roadname, roadtype, routeoid)
+           FROM authority_address WHERE principaladdresstype = 1""",
     )
     inputs, resolved = dict(records), dict(
         defined_rows(sample_dir, "resolve_suburbs", "objectid, nullif(suburb_id, 0)")

@@ -1,4 +1,4 @@
-"""Screening and typing raw responses. All bodies, the corrupted ones too, are made up for the tests."""
+"""Screening and typing raw responses. All bodies, sound or corrupted, are made up for the tests."""
 
 import json
 
@@ -31,6 +31,7 @@ VERDICTS = {
     '{"error": {"features": []}}': ("NO_FEATURES", None),
     '\n{ "more": 1,\t"features" : [ ] }\n': ("EMPTY", 0),
     '{"features": [], "exceededTransferLimit": "true"}': ("EMPTY", 0),
+    '{"features": [1], "features": []}': ("EMPTY", 0),
     '{"exceededTransferLimit": true, "features": []}': ("TRUNCATED", 0),
     '{"features": [1, null, "é", [], {}], "exceededTransferLimit": false}': ("OK", 5),
 }
@@ -91,7 +92,8 @@ def test_number(typed, sent):
 
 def test_features_keep_their_position_their_text_and_every_digit(spark):
     body = """{"features": [7, {"attributes": {"unitnumber": "n/a"}}, {"attributes":
-        {"objectid": 9007199254740993.5, "levelnumber": 3, "roadname": " \\u00c9\\"\\n", "RoadType": "ST"}}]}"""
+        {"objectid": 9007199254740993.5, "levelnumber": 3,
+         "roadname": " \\u00c9\\"\\n", "RoadType": "ST"}}]}"""
     unpacked = responses.unpack(log(spark, response(1, body, layer="address")), ADDRESS_LAYER)
     rows = responses.address_rows(unpacked).select(
         "feature_no", "objectid", "levelnumber", "roadname", "roadtype", "unique_id"

@@ -57,7 +57,7 @@ def test_stopped_run_is_invisible_then_resumes_once_without_asking_again(
     spark, input_dir, output_dir
 ):
     job = run_address_update(spark, input_dir, output_dir, DEFAULTS, publish=False)
-    assert versions(job.outputs.current_addresses(job.register)) == [1, 1, 1, 1]
+    assert versions(job.current_addresses()) == [1, 1, 1, 1]
     assert job.outputs.exceptions.labels() == job.outputs.unmatched.labels() == ["20240201_000000"]
 
     with pytest.raises(RunConflict, match="other settings"):
@@ -65,7 +65,7 @@ def test_stopped_run_is_invisible_then_resumes_once_without_asking_again(
 
     colleague = replace(DEFAULTS, operator="colleague")
     run_address_update(spark, input_dir, output_dir, colleague, authority=UnreachableAuthority())
-    assert versions(job.outputs.current_addresses(job.register)) == [2, 2, 1, 1]
+    assert versions(job.current_addresses()) == [2, 2, 1, 1]
 
     finished = files(output_dir)
     run_address_update(spark, input_dir, output_dir, DEFAULTS)

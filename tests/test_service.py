@@ -146,22 +146,20 @@ def test_awkward_keys_survive_a_request(spark):
     ) == sorted(keys)
 
 
-def test_every_current_key_is_requested_exactly_once(spark, sample_dir, many_partitions):
-    lots = (
-        "SELECT DISTINCT concat(plan_type, '/', lot_no, '/', section_no, '/', plan_no) FROM reg_lot WHERE end_date IS NULL"
-    )
-    propids = (
-        f"SELECT DISTINCT propid::VARCHAR FROM lot_xref WHERE propid <> 0 AND ptlotsecpn IN ({lots})"
-    )
+def test_every_current_key_is_requested_exactly_once(spark, data_dir, many_partitions):
+    lots = """SELECT DISTINCT concat(plan_type, '/', lot_no, '/', section_no, '/', plan_no)
+              FROM reg_lot WHERE end_date IS NULL"""
+    propids = f"""SELECT DISTINCT propid::VARCHAR
+                  FROM lot_xref WHERE propid <> 0 AND ptlotsecpn IN ({lots})"""
     layers = {
         "lot": (lots, r"ptlotsecpn in \('(.*)'\)", "','"),
         "address": (propids, r"propid in \((.*)\) and principaladdresstype = 1", ","),
     }
-    rows = sorted(service_queries.lookup_request_batches(spark, sample_dir).collect())
+    rows = sorted(service_queries.lookup_request_batches(spark, data_dir).collect())
     for layer, (sql, pattern, separator) in layers.items():
         batches = [row for row in rows if row.layer == layer]
         listed = [re.fullmatch(pattern, row.where_clause)[1].split(separator) for row in batches]
         assert [row.batch_no for row in batches] == list(range(1, len(batches) + 1))
         assert [row.key_count for row in batches] == [len(keys) for keys in listed]
-        assert {row.key_count for row in batches[:-1]} == {200}
-        assert bag((key,) for keys in listed for key in keys) == bag(duck(sample_dir, sql)[1])
+        assert all(row.key_count == 200 for row in batches[:-1]) and batches[-1].key_count <= 200
+        assert bag((key,) for keys in listed for key in keys) == bag(duck(data_dir, sql)[1])
