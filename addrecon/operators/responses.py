@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from addrecon.functions.keys import has_propid, unique_id
-from addrecon.operators.requests import Layer
+from addrecon.operators.requests import Layer, requested_keys
 from addrecon.schemas import AUTHORITY_COLUMNS, XREF_COLUMNS, text_columns
 
 #: The verdicts of responses that hold a ``features`` array.
@@ -137,6 +137,58 @@ def unusable_responses(screened: DataFrame) -> DataFrame:
     return screened.where(~is_usable()).select("response_id", "layer", "verdict", "body")
 
 
+def answer_quality(unpacked: DataFrame) -> DataFrame:
+    """Per response, whether it is ``usable`` and whether it is also ``complete``.
+
+    Only a complete answer, neither truncated nor with a bad feature, shows all that the service
+    holds for the keys that were asked.
+    """
+    whole = is_usable() & F.expr("verdict <> 'TRUNCATED' AND bad_feature IS NULL")
+    return unpacked.groupBy("response_id").agg(
+        F.bool_and(is_usable()).alias("usable"), F.bool_and(whole).alias("complete")
+    )
+
+
+def asked_keys(responses: DataFrame, unpacked: DataFrame, layer: Layer) -> DataFrame:
+    """Each key that a response of the layer asked for, with its ``sent_at`` and quality."""
+    return (
+        responses.where(f"layer = '{layer.name}'")
+        .select("response_id", "sent_at", "where_clause")
+        .distinct()
+        .join(answer_quality(unpacked), "response_id")
+        .withColumn(layer.key, F.explode(requested_keys(layer)))
+        .drop("where_clause")
+    )
+
+
+def lookup_gaps(keys: DataFrame, asked: DataFrame, layer: Layer) -> DataFrame:
+    """Those of the wanted ``keys`` that have no complete answer in ``asked``, and why.
+
+    The ``gap`` is ``NEVER_ASKED``, ``UNANSWERED`` if every attempt failed, or else ``PARTIAL``.
+    """
+    attempts = asked.groupBy(layer.key).agg(
+        F.count("*").alias("responses"),
+        F.max("sent_at").alias("last_sent_at"),
+        F.bool_or("usable").alias("usable"),
+        F.bool_or("complete").alias("complete"),
+    )
+    return (
+        keys.select(layer.key)
+        .distinct()
+        .join(attempts, layer.key, "left")
+        .where("complete IS NOT TRUE")
+        .selectExpr(
+            f"'{layer.name}' AS layer",
+            f"string({layer.key}) AS lookup_key",
+            """CASE WHEN responses IS NULL THEN 'NEVER_ASKED'
+                    WHEN usable THEN 'PARTIAL'
+                    ELSE 'UNANSWERED' END AS gap""",
+            "coalesce(responses, 0) AS responses",
+            "last_sent_at",
+        )
+    )
+
+
 def xref_rows(unpacked: DataFrame) -> DataFrame:
     """The good features of the lot layer that name a property."""
     named = good_features(unpacked).where(has_propid())

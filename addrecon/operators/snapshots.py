@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from addrecon.functions.keys import has_propid
 from addrecon.functions.text import empty_to_null
-from addrecon.operators.requests import LOT_LAYER, requested_keys
-from addrecon.operators.responses import ANSWER_ORDER, identified_records, xref_rows
+from addrecon.operators.requests import LOT_LAYER
+from addrecon.operators.responses import ANSWER_ORDER, asked_keys, identified_records, xref_rows
 from addrecon.schemas import AUTHORITY_COLUMNS, XREF_COLUMNS
 from addrecon.sources.scratch import stage
 
@@ -53,18 +53,7 @@ def refresh_xref(stored: DataFrame, responses: DataFrame, unpacked: DataFrame) -
         responses: The raw response log.
         unpacked: Its lot layer, as ``responses.unpack`` gives it.
     """
-    complete = (
-        unpacked.groupBy("response_id")
-        .agg(F.expr("bool_and(verdict IN ('OK', 'EMPTY') AND bad_feature IS NULL) AS complete"))
-        .where("complete")
-    )
-    asked = (
-        responses.where(f"layer = '{LOT_LAYER.name}'")
-        .select("response_id", "sent_at", "where_clause")
-        .distinct()
-        .join(complete, "response_id", "left_semi")
-        .withColumn("ptlotsecpn", F.explode(requested_keys(LOT_LAYER)))
-    )
+    asked = asked_keys(responses, unpacked, LOT_LAYER).where("complete")
     sources = asked.groupBy("ptlotsecpn").agg(
         F.expr("max_by(response_id, struct(sent_at, response_id)) AS response_id")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from addrecon.functions.text import empty_to_null
 from addrecon.schemas import text_columns
@@ -23,8 +24,8 @@ def load_register(spark: SparkSession, input_dir: str, snapshot_dir: str, run_id
 
     def load(table: str) -> DataFrame:
         rows = read_table(spark, input_dir, table)
-        PublishedTable(spark, f"{snapshot_dir}/{table}").publish(empty_to_null(rows), run_id)
-        return _profile(rows, table)
+        snapshot = PublishedTable(spark, f"{snapshot_dir}/{table}")
+        return _profile(table, rows, snapshot.publish(empty_to_null(rows), run_id))
 
     tables = REGISTER_TABLES.values()
     check_schemas(spark, input_dir, tables)
@@ -44,19 +45,19 @@ def read_snapshot(spark: SparkSession, snapshot_dir: str) -> Register:
     return Register.from_reader(lambda table: tables[table].read(complete[-1]))
 
 
-def _profile(rows: DataFrame, table: str) -> DataFrame:
-    text = text_columns(rows.schema)
-    counts = ", ".join(
-        f"""'{name}', count({name}), {f"count_if({name} = '')" if name in text else "0L"}"""
-        for name in rows.columns
+def _profile(table: str, given: DataFrame, stored: DataFrame) -> DataFrame:
+    """Count the rows and nulls of the stored table, and the empty text of the given one."""
+    text = text_columns(given.schema)
+    both = stored.withColumn("is_stored", F.lit(True)).unionByName(
+        given.select(*text), allowMissingColumns=True
     )
-    return rows.selectExpr(
-        "count(*) AS row_count",
-        f"stack({len(rows.columns)}, {counts}) AS (column_name, filled, emptied_count)",
+    counts = []
+    for name in stored.columns:
+        emptied = f"count_if({name} = '')" if name in text else "0L"
+        counts.append(f"'{name}', count_if(is_stored AND {name} IS NULL), {emptied}")
+    return both.selectExpr(
+        "count(is_stored) AS row_count",
+        f"stack({len(counts)}, {', '.join(counts)}) AS (column_name, null_count, emptied_count)",
     ).selectExpr(
-        f"'{table}' AS table_name",
-        "column_name",
-        "row_count",
-        "row_count - filled + emptied_count AS null_count",
-        "emptied_count",
+        f"'{table}' AS table_name", "column_name", "row_count", "null_count", "emptied_count"
     )

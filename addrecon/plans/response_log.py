@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from addrecon.operators import responses, snapshots
 from addrecon.operators.lookup import AuthoritySnapshot
 from addrecon.operators.requests import ADDRESS_LAYER, LOT_LAYER, Layer
+from addrecon.operators.skew import having
 from addrecon.schemas import XREF_COLUMNS
 from addrecon.session import run_together
 from addrecon.sources.published import PublishedTable
@@ -57,16 +58,31 @@ class ResponseLog:
 
     def as_authority(self) -> AuthoritySnapshot:
         """All that the service has answered, to match against in place of the snapshots."""
-        lots, addresses = run_together(
-            self._log.sparkSession,
-            [partial(self.ingest, layer) for layer in (LOT_LAYER, ADDRESS_LAYER)],
-        )
+        lots, addresses = self._ingest_both()
         unusable = responses.unusable_responses(lots).union(responses.unusable_responses(addresses))
         self._publish("quarantine/responses", unusable)
         return AuthoritySnapshot(
             responses.xref_rows(lots).select(*XREF_COLUMNS), responses.latest_records(addresses)
         )
 
+    def gaps(self, lot_keys: DataFrame) -> DataFrame:
+        """The lookups that a run on ``as_authority`` would miss for these lots and their propids.
+
+        A missing answer leaves a property unmatched, and a partial one can make a property with
+        several records look as if it had one. Send these keys again before relying on the log.
+        """
+        lot_keys = stage(lot_keys.select(LOT_LAYER.key), "lot_keys")
+        lots, addresses = self._ingest_both()
+        propids = having(responses.xref_rows(lots), lot_keys, LOT_LAYER.key)
+        lot_gaps, address_gaps = (
+            responses.lookup_gaps(keys, responses.asked_keys(self._log, unpacked, layer), layer)
+            for layer, keys, unpacked in (
+                (LOT_LAYER, lot_keys, lots),
+                (ADDRESS_LAYER, propids, addresses),
+            )
+        )
+        return lot_gaps.union(address_gaps)
+
     def upsert_addresses(self, stored: DataFrame) -> DataFrame:
         """Publish ``authority_address``: the stored snapshot with the newest answers merged in."""
         merged = snapshots.upsert_records(stored, self.ingest(ADDRESS_LAYER))
@@ -78,5 +94,9 @@ class ResponseLog:
             "lot_xref", snapshots.refresh_xref(stored, self._log, self.ingest(LOT_LAYER))
         )
 
+    def _ingest_both(self) -> list[DataFrame]:
+        steps = [partial(self.ingest, layer) for layer in (LOT_LAYER, ADDRESS_LAYER)]
+        return run_together(self._log.sparkSession, steps)
+
     def _publish(self, name: str, rows: DataFrame) -> DataFrame:
         return self.table(name).publish(rows, self._run_id)

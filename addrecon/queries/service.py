@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from addrecon.functions.keys import has_propid
 from addrecon.operators import capacity, responses
+from addrecon.operators.candidates import candidate_lots
 from addrecon.operators.lots import current_lots
 from addrecon.operators.requests import ADDRESS_LAYER, LOT_LAYER, request_batches
 from addrecon.operators.skew import having
 from addrecon.plans.response_log import ResponseLog
 from addrecon.queries.common import DEFAULTS, output_folder
 from addrecon.settings import RunSettings
-from addrecon.sources.extract import read_table, read_tables
+from addrecon.sources.extract import read_register, read_table, read_tables
 
 
 def lookup_request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +92,17 @@ def refresh_xref_snapshot(
     )
 
 
+def lookup_gaps(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = DEFAULTS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The candidates' lot keys and propids that the log has no complete answer for."""
+    candidates = candidate_lots(read_register(spark, data_dir), settings)
+    return _log(spark, data_dir, settings, output_dir).gaps(candidates)
+
+
 def approx_lookup_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated lot keys and requests that each agency's holdings would need."""
     return capacity.lookup_volume(
