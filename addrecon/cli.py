@@ -12,13 +12,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from addrecon.operators.lookup import AuthoritySnapshot
-from addrecon.plans.address_update import RunOutputs, run_address_update, undo_run
+from addrecon.plans.address_update import RunConflict, RunOutputs, run_address_update, undo_run
 from addrecon.plans.database_update import update_database
 from addrecon.queries.catalog import QUERIES
 from addrecon.session import build_session
 from addrecon.settings import RunSettings
-from addrecon.sources.database import Database
-from addrecon.sources.service import HttpFetch, LookupService
+from addrecon.sources.database import Database, DatabaseError
+from addrecon.sources.extract import SchemaMismatch
+from addrecon.sources.service import HttpFetch, LookupService, ServiceError
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -26,7 +27,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("addrecon").setLevel(logging.INFO)
-    args.command(args)
+    try:
+        args.command(args)
+    except (DatabaseError, FileNotFoundError, RunConflict, SchemaMismatch, ServiceError) as error:
+        raise SystemExit(f"addrecon: {error}") from error
 
 
 def _run(args: argparse.Namespace) -> None:

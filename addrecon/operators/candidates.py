@@ -76,8 +76,8 @@ def transacted_holdings(register: Register, settings: RunSettings) -> DataFrame:
     """Each property, expired or not, with each distinct party that recently acquired it."""
     dealings = recent_dealings(register.events, register.codes, settings)
     changes = register.changes.join(dealings, EVENT_ID, "left_semi")
-    holders = acquisitions(changes, register).drop(EVENT_ID).distinct()
-    return holdings(register.properties, holders)
+    holders = acquisitions(changes, register).drop(EVENT_ID)
+    return holdings(register.properties, holders).distinct()
 
 
 def auto_created_holdings(register: Register, settings: RunSettings) -> DataFrame:
@@ -145,11 +145,9 @@ def candidate_lots(register: Register, settings: RunSettings) -> DataFrame:
     These are the combinations in ``select_candidates``, but not as often as they occur there.
     That lets the two rules share one pass over the address and lot tables.
     """
-    held = transacted_holdings(register, settings).unionByName(
-        auto_created_holdings(register, settings)
-    )
-    columns = ("property_id", PARTY, "address_id")
-    return candidate_rows(held.select(*columns).distinct(), register).select(*columns, "ptlotsecpn")
+    transacted = transacted_holdings(register, settings)
+    held = transacted.unionByName(auto_created_holdings(register, settings).distinct())
+    return candidate_rows(held, register).select("property_id", PARTY, "address_id", "ptlotsecpn")
 
 
 def _with_party(responsibilities: DataFrame, codes: DataFrame) -> DataFrame:

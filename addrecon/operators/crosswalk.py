@@ -16,7 +16,7 @@ from addrecon.functions.text import folded
 from addrecon.functions.times import is_current
 from addrecon.operators.lookup import AuthoritySnapshot
 from addrecon.operators.lots import with_lot_keys
-from addrecon.operators.skew import broadcast_if_small, join_summary, with_group_totals
+from addrecon.operators.skew import broadcast_if_small, join_many, join_summary, with_group_totals
 from addrecon.operators.validation import distinct_records
 from addrecon.sources.extract import Register
 from addrecon.sources.scratch import stage
@@ -25,15 +25,17 @@ from addrecon.sources.scratch import stage
 _SITE = ("propid", "is_strata", "unique_id")
 
 
-def property_links(register: Register, authority: AuthoritySnapshot) -> DataFrame:
-    """One row per current property and record that its lots reach.
+def property_links(
+    register: Register, authority: AuthoritySnapshot, attributes: Sequence[str] = ()
+) -> DataFrame:
+    """One row per current property and record that its lots reach, with its ``attributes``.
 
     ``lot_keys`` counts the keys that lead there. ``records_of_property`` and
     ``properties_of_record`` count the rows that share the property and the record.
     """
     xref = _with_site(authority.xref, "ptlotsecpn").distinct()
     principal = authority.addresses.where(is_principal())
-    records = stage(_with_site(principal, "objectid").distinct(), "sites")
+    records = stage(_with_site(principal, "objectid", *attributes).distinct(), "sites")
     reached = (
         _current_lot_keys(register)
         .distinct()
@@ -50,13 +52,14 @@ def property_links(register: Register, authority: AuthoritySnapshot) -> DataFram
             _SITE: {"properties_of_record": (F.sum, F.lit(1))},
         },
     )
-    return counted.join(records, list(_SITE)).select(
+    return join_many(counted, records, _SITE).select(
         "property_id",
         "address_id",
         "objectid",
         "lot_keys",
         "records_of_property",
         "properties_of_record",
+        *attributes,
     )
 
 
@@ -126,10 +129,9 @@ def address_drift(register: Register, authority: AuthoritySnapshot) -> DataFrame
     )
 
 
-def _with_site(rows: DataFrame, column: str) -> DataFrame:
-    return rows.where(has_propid()).select(
-        column, "propid", F.isnotnull("sppropid").alias("is_strata"), unique_id().alias("unique_id")
-    )
+def _with_site(rows: DataFrame, *columns: str) -> DataFrame:
+    site = ["propid", F.isnotnull("sppropid").alias("is_strata"), unique_id().alias("unique_id")]
+    return rows.where(has_propid()).select(*columns, *site)
 
 
 def _current_lot_keys(register: Register) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from addrecon.operators.candidates import PARTY
 from addrecon.operators.lookup import Lookup
-from addrecon.operators.skew import having, join_summary, with_group_totals
+from addrecon.operators.skew import having, join_many, join_summary, with_group_totals
 from addrecon.operators.validation import as_register_addresses
 from addrecon.schemas import ADDRESS_VALUES
 from addrecon.sources.extract import Register
@@ -55,11 +55,8 @@ def matched_candidates(lookup: Lookup) -> DataFrame:
     return having(lookup.candidates, having(lookup.xref, lookup.records, "unique_id"), "ptlotsecpn")
 
 
-def counted_matches(lookup: Lookup) -> DataFrame:
-    """Every match, with the number of matches of its property and of its unique id.
-
-    The counts are taken over the links, before each link is repeated for its records.
-    """
+def counted_links(lookup: Lookup) -> DataFrame:
+    """Every link to a record, with the number of matches of its property and of its unique id."""
     counted = with_group_totals(
         stage(sized_links(lookup), "links"),
         ["property_id", PARTY, "xref_propid", "xref_sppropid"],
@@ -68,7 +65,12 @@ def counted_matches(lookup: Lookup) -> DataFrame:
             ("unique_id",): {"unique_id_count": (F.sum, "records")},
         },
     )
-    return counted.drop("records").join(lookup.records, "unique_id")
+    return counted.drop("records")
+
+
+def with_records(linked: DataFrame, records: DataFrame) -> DataFrame:
+    """Turn links into matches. This multiplies the rows, so it should be the last join."""
+    return join_many(linked, records, ["unique_id"])
 
 
 def matched_properties(lookup: Lookup) -> DataFrame:
@@ -122,9 +124,6 @@ def decide(lookup: Lookup, register: Register) -> DataFrame:
 
 def classified_matches(lookup: Lookup, decisions: DataFrame) -> DataFrame:
     """Every match with the outcome of its property."""
-    return (
-        links(lookup)
-        .join(decisions.select("property_id", "outcome"), "property_id")
-        .join(lookup.records, "unique_id")
-        .select(*MATCH_COLUMNS, "outcome")
-    )
+    judged = links(lookup).join(decisions.select("property_id", "outcome"), "property_id")
+    records = lookup.records.select("unique_id", "objectid")
+    return with_records(judged, records).select(*MATCH_COLUMNS, "outcome")

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from addrecon.functions.keys import is_principal
 from addrecon.functions.text import folded
 from addrecon.operators.skew import join_summary, with_rank
-from addrecon.operators.validation import distinct_records, with_suburb
+from addrecon.operators.validation import with_suburb
 from addrecon.sources.scratch import stage
 
 #: The record attributes that ``MATCH_FEATURES`` and the labels read.
@@ -27,22 +27,22 @@ MATCH_ATTRIBUTES = (
 )
 
 #: What the match model knows of a link. None of it comes from the stored address.
-MATCH_FEATURES = (
-    "addresstype = 1",
-    "addresstype = 2",
-    "ruraladdress = 1",
-    "addressstringtype = 1",
-    "addressconfidence = 1",
-    "addressconfidence = 2",
-    "containment = 1",
-    "deliverypointid IS NULL",
-    "housenumberfirst IS NULL OR roadname IS NULL",
-    "unitnumber IS NULL",
-    "ln(lot_keys)",
-    "1 / records_of_property",
-    "ln(records_of_property)",
-    "1 / properties_of_record",
-)
+MATCH_FEATURES = {
+    "is_primary": "addresstype = 1",
+    "is_secondary": "addresstype = 2",
+    "is_rural": "ruraladdress = 1",
+    "has_usual_form": "addressstringtype = 1",
+    "has_best_confidence": "addressconfidence = 1",
+    "has_good_confidence": "addressconfidence = 2",
+    "is_contained": "containment = 1",
+    "lacks_delivery_point": "deliverypointid IS NULL",
+    "lacks_street": "housenumberfirst IS NULL OR roadname IS NULL",
+    "lacks_unit": "unitnumber IS NULL",
+    "log_lot_keys": "ln(lot_keys)",
+    "share_of_property": "1 / records_of_property",
+    "log_records": "ln(records_of_property)",
+    "share_of_record": "1 / properties_of_record",
+}
 
 #: The combinations of inputs from which the suburb model learns rules. The last always applies.
 SUBURB_CONTEXTS = (
@@ -58,15 +58,14 @@ SUBURB_CONTEXTS = (
 DOUBT = 0.25
 
 
-def rank_matches(links: DataFrame, records: DataFrame, addresses: DataFrame) -> DataFrame:
+def rank_matches(links: DataFrame, addresses: DataFrame) -> DataFrame:
     """Score and rank the records of each property that has several, by logistic regression.
 
     Where the property already has a street address, a record is labelled 1 if it has the same
     number and road, else 0. Without examples of both, every score is 0.5.
 
     Args:
-        links: The result of ``crosswalk.property_links``.
-        records: The authority's address table.
+        links: The result of ``crosswalk.property_links`` with the ``MATCH_ATTRIBUTES``.
         addresses: The register's address table.
     """
     stored = addresses.select(
@@ -76,30 +75,21 @@ def rank_matches(links: DataFrame, records: DataFrame, addresses: DataFrame) ->
         F.expr("house_no_1 <=> housenumberfirst")
         & folded("roadname").eqNullSafe(F.col("stored_road"))
     )
-    features = ", ".join(f"coalesce(double({feature}), 0)" for feature in MATCH_FEATURES)
     examples = (
         links.where("records_of_property > 1")
         .join(stored, "address_id", "left")
-        .join(distinct_records(records.where(is_principal()), MATCH_ATTRIBUTES), "objectid")
         .withColumn("label", F.when(F.isnotnull("house_no_1"), same.cast("int")))
         .select(
             "property_id",
             "objectid",
             "label",
             _split("property_id"),
-            F.expr(f"array({features}) AS features"),
+            *(F.expr(f"nvl(double({sql}), 0) AS {name}") for name, sql in MATCH_FEATURES.items()),
         )
     )
-    examples = stage(examples, "match_examples").withColumn("features", array_to_vector("features"))
-    train = examples.where("split = 'train'")
-    if train.selectExpr("min(label) < max(label)").first()[0]:
-        model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(train)
-        scored = model.transform(examples).withColumn(
-            "score", F.round(vector_to_array("probability")[1], 6)
-        )
-    else:
-        scored = examples.withColumn("score", F.lit(0.5))
-    scored = scored.select("property_id", "objectid", "label", "split", "score")
+    examples = stage(examples, "match_examples")
+    score = F.round(_fit_chance(examples.where("split = 'train'")), 6).alias("score")
+    scored = examples.select("property_id", "objectid", "label", "split", score)
     return with_rank(scored, ["property_id"], [F.desc("score"), F.asc("objectid")], "choice")
 
 
@@ -150,6 +140,23 @@ def predict_suburbs(records: DataFrame, suburbs: DataFrame) -> DataFrame:
     )
 
 
+def _fit_chance(train: DataFrame) -> Column:
+    """Fit the chance of label 1, and return it as an expression over the feature columns.
+
+    The features take few values, so equal examples are counted first and the optimiser's passes
+    read only those counts.
+    """
+    features = F.array(*MATCH_FEATURES).alias("features")
+    counted = stage(train.groupBy("label", features).count(), "match_training")
+    if not counted.selectExpr("min(label) < max(label)").first()[0]:
+        return F.lit(0.5)
+    regression = LogisticRegression(weightCol="count", regParam=0.01, maxIter=30, tol=1e-4)
+    model = regression.fit(counted.withColumn("features", array_to_vector("features")))
+    weights = zip(model.coefficients.toArray().tolist(), MATCH_FEATURES, strict=True)
+    log_odds = sum((weight * F.col(name) for weight, name in weights), F.lit(model.intercept))
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def _split(key: str) -> Column:
     return F.expr(
         f"""CASE WHEN label IS NULL THEN 'unlabelled'

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from addrecon.operators.candidates import PARTY, PRIVATE_PARTY
 from addrecon.operators.lookup import Lookup
-from addrecon.operators.matching import VALID, counted_matches, sized_links
+from addrecon.operators.matching import VALID, counted_links, sized_links, with_records
 from addrecon.operators.skew import first_per_group, lacking
 from addrecon.schemas import AUTHORITY_COLUMNS, CANDIDATE_COLUMNS
 from addrecon.sources.scratch import stage
@@ -34,11 +34,8 @@ def rejections(decisions: DataFrame) -> DataFrame:
 
 def exception_report(lookup: Lookup, decisions: DataFrame) -> DataFrame:
     """Every rejected match: the reason first, then the candidate and the record as received."""
-    return (
-        counted_matches(lookup)
-        .join(rejections(decisions), "property_id")
-        .select(*EXCEPTION_COLUMNS)
-    )
+    rejected = counted_links(lookup).join(rejections(decisions), "property_id")
+    return with_records(rejected, lookup.records).select(*EXCEPTION_COLUMNS)
 
 
 def unmatched_report(candidates: DataFrame, matched: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ Three rules keep a hot key out of any single task:
 
 * Aggregates are partial, so a hot group shrinks to one row per task before it is shuffled.
 * Joins are left in the one shape that adaptive execution can split: see ``splittable``.
-* No window is partitioned by a data key alone. Use ``with_group_totals``, ``with_rank`` or
-  ``first_per_group``.
+  Those that multiply rows go through ``join_many``.
+* A window sees a bounded number of rows for each key, such as one for each salt or each day.
+  For anything else, use ``with_group_totals``, ``with_rank`` or ``first_per_group``.
 """
 
 from __future__ import annotations
@@ -24,6 +25,12 @@ SALTS = 1024
 #: The number of stretches that ``with_running_totals`` cuts an order into.
 BANDS = 64
 
+#: With at most this many partners for each row, a join's output follows the size of its input.
+FEW_PARTNERS = 64
+
+#: The output of one key of a many-to-many join is cut into cells of about this many rows.
+CELL_ROWS = 250_000
+
 #: The largest estimated size at which a lookup list is sent to every executor.
 BROADCAST_BYTES = 8 * 1024 * 1024
 
@@ -64,6 +71,45 @@ def lacking(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     return join_summary(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
+def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join whose output is spread even if a key is common on both sides.
+
+    Adaptive execution splits a join by the size of its input, and does not see that two modest
+    groups make an enormous product. Here each such key gets a grid: a left row joins in one of
+    its rows, a right row in one of its columns, and so each pair meets in exactly one cell.
+    ``right`` is read several times, so stage it if it is costly.
+    """
+    crowded = right.groupBy(*keys).agg(F.count("*").alias("width")).where(f"width > {FEW_PARTNERS}")
+    if crowded.isEmpty():
+        return left.join(right, list(keys))
+    left = stage(left, "fan_out")
+    grids = (
+        left.groupBy(*keys)
+        .agg(F.count("*").alias("height"))
+        .join(crowded, list(keys))
+        .selectExpr(
+            *keys,
+            f"ceil(height / {CELL_ROWS} * width) AS cells",
+            "least(ceil(sqrt(cells / width * height)), cells) AS _rows",
+            "ceil(cells / _rows) AS _columns",
+        )
+    )
+    grids = stage(grids.where("cells > 1").drop("cells"), "grids")
+
+    def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
+        gridded = rows.join(broadcast_if_small(grids), list(keys), "left")
+        return gridded.selectExpr(
+            *rows.columns,
+            f"coalesce(pmod(xxhash64({', '.join(rows.columns)}), {own}s), 0) AS {own}",
+            f"explode(sequence(0L, coalesce({other}s, 1) - 1)) AS {other}",
+        )
+
+    # Spark's size estimates miss the copies, so it must not be left to broadcast them.
+    copies = placed(right, "_column", "_row").hint("merge")
+    cell = ["_row", "_column"]
+    return placed(left, "_row", "_column").join(copies, [*keys, *cell]).drop(*cell)
+
+
 def salt(*columns: Column | str) -> Column:
     """One of ``SALTS`` parts, fixed by the row's values so that a retried task picks the same."""
     return F.pmod(F.xxhash64(*columns), F.lit(SALTS))
@@ -113,12 +159,10 @@ def with_rank(
         .where("_offset > 0")
     )
     in_slice = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order))
-    # Only the first group of a slice can have begun before it, so there is at most one offset for
-    # each slice.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Only the first group of a slice can have begun before it, so no task has two offsets.
     return (
-        sliced.repartitionById(
-            int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_slice"
-        )
+        sliced.repartitionById(tasks, "_slice")
         .withColumn(name, in_slice)
         .join(F.broadcast(offsets), [*keys, "_slice"], "left")
         .selectExpr(*rows.columns, f"int({name} + coalesce(_offset, 0)) AS {name}")

@@ -2,7 +2,7 @@
 
 Every step stores its result under the run id before the next begins, and a step that is already
 stored is read instead of repeated. A run that stopped is therefore resumed by starting it again
-with the same ``as_of`` and output folder, and starting a finished run again changes nothing.
+with the same input, ``as_of`` and output folder. Starting a finished run again changes nothing.
 """
 
 from __future__ import annotations
@@ -152,20 +152,17 @@ class AddressUpdate:
     def write_reports(self, log_changes: bool = False) -> Row:
         """Write both reports, the run log's entry, which is returned, and any change log."""
         lookup, decisions, outputs = self.lookup, self.decisions, self.outputs
+        operator = self.settings.operator
         builders = {
-            outputs.run_log: lambda: reports.run_summary(
-                lookup.candidates, decisions, self.settings.operator
-            ),
-            outputs.exceptions: lambda: reports.exception_report(lookup, decisions),
-            outputs.unmatched: lambda: reports.unmatched_report(lookup.candidates, decisions),
+            outputs.run_log: partial(reports.run_summary, lookup.candidates, decisions, operator),
+            outputs.exceptions: partial(reports.exception_report, lookup, decisions),
+            outputs.unmatched: partial(reports.unmatched_report, lookup.candidates, decisions),
         }
         if log_changes:
-            builders[outputs.change_log] = lambda: updates.change_log(
-                self.register.addresses, self.revised_rows
-            )
-        entry, *_ = run_together(
-            outputs.spark, [partial(self._once, *step) for step in builders.items()]
-        )
+            stored = self.register.addresses
+            builders[outputs.change_log] = partial(updates.change_log, stored, self.revised_rows)
+        writes = [partial(self._once, table, build) for table, build in builders.items()]
+        entry, *_ = run_together(outputs.spark, writes)
         return entry.first()
 
     def publish(self) -> DataFrame:

@@ -103,6 +103,5 @@ def predict_missing_suburb(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_ambiguous_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of a property's several records is likeliest, as learnt from stored addresses."""
     register, authority = read_register(spark, data_dir), AuthoritySnapshot.read(spark, data_dir)
-    return models.rank_matches(
-        crosswalk.property_links(register, authority), authority.addresses, register.addresses
-    )
+    links = crosswalk.property_links(register, authority, models.MATCH_ATTRIBUTES)
+    return models.rank_matches(links, register.addresses)

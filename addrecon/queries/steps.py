@@ -101,7 +101,8 @@ def match_addresses(
 ) -> DataFrame:
     """Every match of a candidate to a principal record, with the matches on each side counted."""
     _, lookup = register_and_lookup(spark, data_dir, settings, attributes=())
-    return matching.counted_matches(lookup).select(
+    matches = matching.with_records(matching.counted_links(lookup), lookup.records)
+    return matches.select(
         *matching.MATCH_COLUMNS, "unique_id", "property_id_count", "unique_id_count"
     )
 

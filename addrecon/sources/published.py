@@ -46,20 +46,17 @@ class PublishedTable:
 
     def read(self, label: str | None = None) -> DataFrame:
         """The content of a label; by default that of the label published last."""
-        folders = self._current_folders()
-        if label is None:
-            label = next(reversed(folders), None)
+        folders = self._readable_folders()
+        label = label or next(reversed(folders))
         if label not in folders:
             raise FileNotFoundError(f"{self.path} has no published {self._label_column} {label}")
         return self._spark.read.schema(self._schema(label, folders[label])).parquet(folders[label])
 
     def read_all(self, labels: Sequence[str] | None = None) -> DataFrame:
         """The content of several labels, by default all, with the label as a last column."""
-        folders = self._current_folders()
-        if labels is not None:
+        folders = self._readable_folders()
+        if labels:
             folders = {label: folders[label] for label in labels}
-        if not folders:
-            raise FileNotFoundError(f"nothing is published in {self.path}")
         columns = self._schema(*next(reversed(folders.items()))).fields
         schema = StructType(list(columns)).add(self._label_column, StringType())
         reader = self._spark.read.schema(schema).option("basePath", self.path)
@@ -74,6 +71,11 @@ class PublishedTable:
         latest = {_label(folder): folder for folder in folders}
         return dict(sorted(latest.items(), key=lambda item: _version(item[1])))
 
+    def _readable_folders(self) -> dict[str, str]:
+        if folders := self._current_folders():
+            return folders
+        raise FileNotFoundError(f"nothing is published in {self.path}")
+
     def _schema(self, label: str, folder: str) -> StructType:
         if label not in self._schemas:
             self._schemas[label] = self._spark.read.parquet(folder).schema

@@ -158,6 +158,11 @@ def test_command_line_runs_logs_exports_and_undoes(spark, input_dir, output_dir,
     assert versions(RunOutputs(spark, output_dir).addresses.read()) == [1, 1, 1, 1]
 
 
+def test_command_line_reports_an_expected_failure_in_one_line(spark, output_dir):
+    with pytest.raises(SystemExit, match="addrecon: nothing is published in"):
+        cli.main(["export", "--output", output_dir, "--to", output_dir])
+
+
 def test_command_line_lists_and_runs_queries(spark, input_dir, tmp_path, capsys):
     cli.main(["list"])
     assert "auto_created_candidates" in capsys.readouterr().out

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from addrecon.operators import skew
 from addrecon.operators.lookup import Lookup
 from addrecon.operators.matching import matched_properties
+from addrecon.queries.catalog import QUERIES
 from addrecon.sources.scratch import stage
-from tests.compare import bag
+from tests.compare import bag, defined_rows
 
 ROWS = 30_000
 
@@ -43,6 +44,13 @@ def test_join_summary(rows):
     )
 
 
+def test_join_many_spreads_the_product_of_two_small_groups(rows, monkeypatch):
+    monkeypatch.setattr(skew, "CELL_ROWS", 200)
+    left = rows.where("id < 400").select("key", "value")
+    right = rows.where("id < 300").select("key", "id")
+    assert_spread_and_equal(skew.join_many(left, right, ["key"]), left.join(right, "key"))
+
+
 def test_group_totals(rows):
     totals = {
         ("key",): {"total": (F.sum, "value"), "first": (F.min, "id")},
@@ -91,6 +99,15 @@ def test_only_a_small_list_is_broadcast(rows, monkeypatch):
     assert not is_broadcast()
 
 
+@pytest.mark.parametrize(
+    "name", ["classify_matches", "exception_report", "property_authority_links"]
+)
+def test_listings_are_the_same_when_their_joins_use_grids(spark, messy_dir, monkeypatch, name):
+    monkeypatch.setattr(skew, "FEW_PARTNERS", 1)
+    monkeypatch.setattr(skew, "CELL_ROWS", 2)
+    assert bag(QUERIES[name](spark, messy_dir).collect()) == bag(defined_rows(messy_dir, name))
+
+
 def test_deciding_never_lists_the_ten_billion_matches_of_one_id(spark):
     many = spark.range(100_000)
     lookup = Lookup(
