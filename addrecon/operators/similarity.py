@@ -6,12 +6,14 @@ measure only the pairs that meet.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from addrecon.functions.keys import is_principal
 from addrecon.functions.text import folded
-from addrecon.operators.skew import broadcast_if_small, having, join_summary
+from addrecon.operators.skew import broadcast_if_small, having, join_summary, spread
 from addrecon.sources.scratch import stage
 
 #: A block with more names than this is searched by signature rather than name by name.
@@ -48,7 +50,8 @@ def within_edits(
         )
         keys.append(block)
     return (
-        probes.withColumn("segment", F.explode(probe_keys))
+        spread(probes)
+        .withColumn("segment", F.explode(probe_keys))
         .join(targets.withColumn("segment", F.explode(target_keys)), keys)
         .drop("segment", "crowd")
         .withColumn("distance", F.levenshtein("name", "target", max_edits))
@@ -97,8 +100,8 @@ def similar_road_names(records: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Pairs of road names in one postcode whose bigrams reach a Jaccard index of ``threshold``.
 
     With every name's bigrams in one order, rarest first, two such names must share two bigrams
-    near the front (Wang et al., "Can we beat the prefix filtering?", SIGMOD 2012). Pairs of rare
-    bigrams are selective enough to keep a postcode with very many names cheap.
+    near the front (Wang et al., "Can we beat the prefix filtering?", SIGMOD 2012). Most names
+    that meet there are then ruled out by their masks, so a crowded postcode stays cheap.
     """
     names = (
         records.select("objectid", "postcode", folded("roadname").alias("name"))
@@ -106,30 +109,29 @@ def similar_road_names(records: DataFrame, threshold: float = 0.7) -> DataFrame:
         .groupBy("postcode", "name")
         .agg(F.count_distinct("objectid").alias("records"))
     )
-    adjacent = F.expr("transform(sequence(1, length(name) - 1), i -> substr(name, i, 2))")
-    bigrams = stage(names, "road_names").withColumn("bigram", F.explode(F.array_distinct(adjacent)))
-    ordered = (
-        join_summary(bigrams, bigrams.groupBy("bigram").count(), ["bigram"])
-        .groupBy("postcode", "name", "records")
-        .agg(F.expr("sort_array(collect_list(struct(count, bigram))).bigram AS bigrams"))
-    )
-    signed = ordered.withColumn("signature", F.explode(_prefix_signatures(threshold)))
-    first, second = (
-        signed.withColumnsRenamed(
-            {name: f"{name}_{side}" for name in ("name", "records", "bigrams")}
-        )
-        for side in "ab"
-    )
-    similarity = (
-        "size(array_intersect(bigrams_a, bigrams_b)) / size(array_union(bigrams_a, bigrams_b))"
-    )
+    ordered = _with_bigrams(stage(names, "road_names"))
+    # Two names are similar enough exactly if they share this part of their sizes taken together.
+    index = Fraction(str(threshold))
+    share = index / (1 + index)
+    smaller = _signed(ordered, "small", 2 * share, threshold)
+    larger = _signed(ordered, "large", index, threshold)
+    sizes = "(size_small + size_large)"
+    needed = _at_least(share, sizes)
+    at_most_shared = f"({sizes} - bit_count(mask_small ^ mask_large)) DIV 2"
+    shared = "size(array_intersect(bigrams_small, bigrams_large))"
+    # The IF keeps the cheap test first, whatever order the optimiser gives the conditions.
     return (
-        first.join(second, ["postcode", "signature"])
-        .where("name_a < name_b")
+        smaller.join(larger.hint("merge"), ["postcode", "first", "second"])
+        .where("size_small < size_large OR (size_small = size_large AND name_small < name_large)")
+        .where(f"IF({at_most_shared} >= {needed}, {shared} >= {needed}, false)")
         .selectExpr(
-            "postcode", "name_a", "name_b", f"{similarity} AS similarity", "records_a", "records_b"
+            "postcode",
+            "least(name_small, name_large) AS name_a",
+            "greatest(name_small, name_large) AS name_b",
+            f"{shared} / ({sizes} - {shared}) AS similarity",
+            "IF(name_small < name_large, records_small, records_large) AS records_a",
+            "IF(name_small < name_large, records_large, records_small) AS records_b",
         )
-        .where(F.col("similarity") >= threshold)
         .distinct()
     )
 
@@ -166,17 +168,46 @@ def _probe_segments(max_edits: int) -> Column:
     return F.expr(f"array({', '.join(segments)})")
 
 
-def _prefix_signatures(threshold: float) -> Column:
-    """Pairs of leading bigrams, and single ones for a name that needs one or may meet a long name.
+def _with_bigrams(names: DataFrame) -> DataFrame:
+    """Add each ``name``'s distinct ``bigrams``, rarest first, their ``size`` and their ``mask``.
 
-    The threshold is written as a decimal, so that the number of shared bigrams needed is exact.
+    A bigram is its two code points in one number. Each sets one bit of the mask, so two masks
+    differ in no more bits than the two names have bigrams of their own.
     """
-    share = f"{threshold!r}BD"
-    needed = f"int(ceil({share} * size(bigrams)))"
-    front = f"(size(bigrams) - {needed} + 1)"
-    singles = f"transform(slice(bigrams, 1, {front}), a -> xxhash64(a))"
-    partners = f"transform(slice(bigrams, i + 2, {front} - i), b -> xxhash64(a, b))"
-    pairs = f"flatten(transform(slice(bigrams, 1, {front}), (a, i) -> {partners}))"
-    by_singles = f"{needed} < 2 OR size(bigrams) > {share} * {LONG_NAME}"
-    by_pairs = f"size(bigrams) <= {LONG_NAME}"
-    return F.expr(f"concat(IF({by_singles}, {singles}, array()), IF({by_pairs}, {pairs}, array()))")
+    pair = "shiftleft(bigint(ascii(substr(name, i, 1))), 32) + ascii(substr(name, i + 1, 1))"
+    bigrams = (
+        spread(names)
+        .withColumn("i", F.expr("explode(sequence(1, length(name) - 1))"))
+        .withColumn("bigram", F.expr(pair))
+    )
+    return (
+        join_summary(bigrams, bigrams.groupBy("bigram").count(), ["bigram"])
+        .groupBy(*names.columns)
+        .agg(
+            F.expr("sort_array(collect_set(struct(count, bigram))).bigram AS bigrams"),
+            F.expr("bit_or(shiftleft(1L, hash(bigram) & 63)) AS mask"),
+        )
+        .withColumn("size", F.size("bigrams"))
+    )
+
+
+def _at_least(share: Fraction, size: str) -> str:
+    """SQL for the least whole number that is ``share`` of a size, free of floating-point error."""
+    return f"int(({size} * {share.numerator} - 1) DIV {share.denominator} + 1)"
+
+
+def _signed(names: DataFrame, side: str, own_share: Fraction, threshold: float) -> DataFrame:
+    """Repeat each name for its signatures, given the least share of its bigrams that a partner has.
+
+    A signature is a ``first`` and a ``second`` of its leading bigrams. A name that needs to share
+    only one, or that may meet a long name, also has each of them paired with itself.
+    """
+    needed = _at_least(own_share, "size")
+    alone = f"IF(needed < 2 OR size >= {threshold * LONG_NAME}, array(first), array())"
+    paired = f"IF(size <= {LONG_NAME}, slice(bigrams, i + 2, front - i), array())"
+    own = (f"{name} AS {name}_{side}" for name in names.columns if name != "postcode")
+    return (
+        names.selectExpr("*", f"{needed} AS needed", "size - needed + 1 AS front")
+        .selectExpr("*", "posexplode(slice(bigrams, 1, front)) AS (i, first)")
+        .selectExpr("postcode", "first", f"explode(concat({alone}, {paired})) AS second", *own)
+    )

@@ -110,6 +110,14 @@ def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     return placed(left, "_row", "_column").join(copies, [*keys, *cell]).drop(*cell)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal distinct rows over all shuffle partitions, ahead of work that far outweighs their size.
+
+    Adaptive execution would otherwise size them up by their bytes and give them to a few tasks.
+    """
+    return rows.repartition(_shuffle_partitions(rows), *rows.columns)
+
+
 def salt(*columns: Column | str) -> Column:
     """One of ``SALTS`` parts, fixed by the row's values so that a retried task picks the same."""
     return F.pmod(F.xxhash64(*columns), F.lit(SALTS))
@@ -159,10 +167,9 @@ def with_rank(
         .where("_offset > 0")
     )
     in_slice = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Only the first group of a slice can have begun before it, so no task has two offsets.
     return (
-        sliced.repartitionById(tasks, "_slice")
+        sliced.repartitionById(_shuffle_partitions(rows), "_slice")
         .withColumn(name, in_slice)
         .join(F.broadcast(offsets), [*keys, "_slice"], "left")
         .selectExpr(*rows.columns, f"int({name} + coalesce(_offset, 0)) AS {name}")
@@ -205,3 +212,7 @@ def first_per_group(
         position = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
         rows = rows.withColumn("_position", position).where(f"_position <= {count}")
     return rows.drop("_salt", "_position")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
