@@ -31,6 +31,9 @@ FEW_PARTNERS = 64
 #: The output of one key of a many-to-many join is cut into cells of about this many rows.
 CELL_ROWS = 250_000
 
+#: Beyond one task for each core, ``spread`` adds one for this much of its input.
+SPREAD_BYTES = 1024 * 1024
+
 #: The largest estimated size at which a lookup list is sent to every executor.
 BROADCAST_BYTES = 8 * 1024 * 1024
 
@@ -111,11 +114,13 @@ def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal distinct rows over all shuffle partitions, ahead of work that far outweighs their size.
+    """Deal distinct rows over many tasks, ahead of work that far outweighs their size.
 
     Adaptive execution would otherwise size them up by their bytes and give them to a few tasks.
     """
-    return rows.repartition(_shuffle_partitions(rows), *rows.columns)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    useful = max(cores, estimated_bytes(rows) // SPREAD_BYTES)
+    return rows.repartition(min(useful, _shuffle_partitions(rows)), *rows.columns)
 
 
 def salt(*columns: Column | str) -> Column:
