@@ -59,7 +59,7 @@ class RunOutputs:
         files, prefix = FileSystem(self.spark, self._started), f"{self._started}/{settings.run_id}"
         claims = files.glob(f"{prefix}.*")
         if not claims:
-            files.create_marker(f"{prefix}.{settings.digest}")
+            files.create(f"{prefix}.{settings.digest}")
         elif not claims[0].endswith(settings.digest):
             raise RunConflict(f"run {settings.run_id} was started with other settings")
 

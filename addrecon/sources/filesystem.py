@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -17,9 +19,10 @@ class FileSystem:
         found = self._files.globStatus(self._path(pattern)) or []
         return [status.getPath().toString() for status in found]
 
-    def create_marker(self, path: str) -> None:
-        """Create an empty file, failing if it exists."""
-        self._files.create(self._path(path), False).close()
+    def create(self, path: str, content: bytes = b"") -> None:
+        """Create a small file, failing if it exists."""
+        with closing(self._files.create(self._path(path), False)) as stream:
+            stream.write(content)
 
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents."""

@@ -32,7 +32,7 @@ class PublishedTable:
         taken = [_version(folder) for folder in self._files.glob(self._folder("*", "*"))]
         folder = self._folder(label, max(taken, default=0) + 1)
         rows.write.parquet(folder)
-        self._files.create_marker(f"{folder}/{MARKER}")
+        self._files.create(f"{folder}/{MARKER}")
         self._schemas[label] = rows.schema
         return self._spark.read.schema(rows.schema).parquet(folder)
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,7 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     if root is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="addrecon-"))
-        root = context.getCheckpointDir()
+        root = _local_root()
     return f"{root.rstrip('/')}/addrecon-{context.applicationId}/{name}-{uuid4().hex}"
 
 
@@ -31,3 +31,9 @@ def stage(rows: DataFrame, name: str) -> DataFrame:
     path = scratch_folder(spark, name)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@cache
+def _local_root() -> str:
+    """A folder for sessions that run on one machine and name none."""
+    return tempfile.mkdtemp(prefix="addrecon-")
