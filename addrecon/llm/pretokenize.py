@@ -11,15 +11,12 @@ every character at once (Mytkowicz et al., "Data-parallel finite-state machines"
 
 from __future__ import annotations
 
-import sys
 from enum import IntEnum
-from functools import cache
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from addrecon.llm.arrays import SPACE, Texts
+from addrecon.llm.characters import letters_and_numbers
 
 #: The code points with Unicode's White_Space property.
 WHITE_SPACE = (
@@ -84,7 +81,9 @@ class Pretokenizer:
     """
 
     def __init__(self) -> None:
-        self.kinds = _kinds_of_code_points()
+        is_letter, is_number = letters_and_numbers()
+        self.kinds = np.select([is_letter, is_number], [Kind.LETTER, Kind.NUMBER]).astype(np.uint8)
+        self.kinds[list(WHITE_SPACE)] = Kind.WHITE
         self.opens = np.array([[step(state, kind)[1] for kind in Kind] for state in State])
         generators = [tuple(step(state, kind)[0] for state in State) for kind in Kind]
         generators.append((State.CLOSED,) * len(State))
@@ -128,17 +127,3 @@ class Pretokenizer:
                 found = found[(points[found + ahead] == ord(letter)) & ~is_first[found + ahead]]
             kinds[found] = Kind.APOSTROPHE_AND_ONE if len(ending) == 1 else Kind.APOSTROPHE_AND_TWO
         return kinds
-
-
-@cache
-def _kinds_of_code_points() -> np.ndarray:
-    """Classes by Arrow's Unicode tables, which are newer than Python's. Surrogates count as "?"."""
-    spelled = "".join(map(chr, range(sys.maxunicode + 1))).encode(errors="replace")
-    everything = Texts.from_arrow(pa.array([spelled]))
-    cuts = np.append(everything.code_points()[1], len(spelled))
-    characters = Texts(everything.data, cuts).to_arrow().cast(pa.large_string())
-    kinds = np.full(len(characters), Kind.OTHER, np.uint8)
-    kinds[np.asarray(pc.utf8_is_numeric(characters))] = Kind.NUMBER
-    kinds[np.asarray(pc.utf8_is_alpha(characters))] = Kind.LETTER
-    kinds[list(WHITE_SPACE)] = Kind.WHITE
-    return kinds
