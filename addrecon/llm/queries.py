@@ -16,12 +16,18 @@ from pyspark.sql import functions as F
 
 from addrecon.llm import bpe, settings
 from addrecon.llm.arrays import from_lists
+from addrecon.llm.embedding_dedup import embedding_groups
+from addrecon.llm.html_text import extract_text, fit_extractor, label_by_markup, training_pages
+from addrecon.llm.language import fit_languages, identify_languages
 from addrecon.llm.mixing import plan_mix
+from addrecon.llm.neighbour_graph import build_graph
+from addrecon.llm.neighbour_search import nearest_neighbours
 from addrecon.llm.repeats import repeated_spans
 from addrecon.llm.runtime import call_kernel
 from addrecon.llm.simhash import simhash_groups
 from addrecon.llm.tables import read_corpus_table
 from addrecon.llm.token_files import read_token_files, write_token_files
+from addrecon.llm.toxicity import fit_toxicity, score_toxicity
 from addrecon.llm.word_tokenizer import WordTokenizer
 from addrecon.sources.scratch import scratch_folder
 
@@ -81,6 +87,48 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a classifier fitted on the labels that are not held out."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    labels = read_corpus_table(spark, data_dir, "labels").where(~settings.is_held_out())
+    return score_toxicity(docs, fit_toxicity(docs, labels)).select(
+        "doc_id",
+        settings.is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= settings.TOXIC_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a network fitted on the documents that are not held out."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = fit_languages(docs.where(~settings.is_held_out()))
+    held_out = settings.is_held_out().alias("held_out")
+    return identify_languages(docs, model).select("doc_id", held_out, "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, by a model fitted on pages whose markup labels it."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    model = fit_extractor(label_by_markup(training_pages(pages)))
+    return extract_text(pages, model).selectExpr(
+        "page_id", "url", "text", "bigint(length(text)) AS n_chars"
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner product found."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    asking = embeddings.where(F.col("vec_id") % settings.QUERY_STEP == 0)
+    return nearest_neighbours(build_graph(embeddings), asking, settings.NEIGHBOURS)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of near copies under its label, and the one that stands for them."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return embedding_groups(embeddings, settings.DUPLICATE_COSINE)
+
+
 def _checksums(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """The CRC-32 of each list of ids, written as little-endian 32-bit numbers."""
     for ids, offsets in map(from_lists, arrays):
