@@ -20,6 +20,9 @@ from addrecon.sources.scratch import stage
 #: The most edges that a task holds in memory at a time while it merges them.
 EDGES_IN_MEMORY = 2_000_000
 
+#: So few edges are merged by one task, which saves the passes that would shrink them further.
+FEW_EDGES = 100_000
+
 #: No path without a cycle is this long, and a jump of this length can still be doubled in 64 bits.
 ENDLESS = 2**61
 
@@ -29,12 +32,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The edges are cut into even ranges, whatever the degree of a node. Each task merges its own
     into groups. A node that several groups share links them in a new, smaller graph, and so on
-    until no edges are left. Groups are named after a member picked at random, which shrinks even
+    until ``FEW_EDGES`` are left. Groups are named after a random member, which shrinks even
     a long chain by a constant factor in each pass (Boegeholz et al., "In-database connected
-    component analysis", ICDE 2020).
+    component analysis", ICDE 2020). ``edges`` is read several times, so stage it if it is costly.
     """
     passes = []
-    while not passes or not edges.isEmpty():
+    while edges.count() > FEW_EDGES:
         both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)").repartitionByRange("a", "b")
         merge = _group_edges(seed=len(passes))
         groups = both_ways.sortWithinPartitions("a").mapInArrow(merge, "node bigint, root bigint")
@@ -46,7 +49,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         bridges = join_summary(groups, shared, ["node"]).where("component < root")
         edges = stage(bridges.selectExpr("component AS a", "root AS b").distinct(), "edges")
         passes.append(names.drop("last"))
-    components = passes.pop()
+    last = edges.coalesce(1).mapInArrow(_group_edges(len(passes)), "node bigint, root bigint")
+    components = stage(last.withColumnRenamed("root", "component"), "components")
     for names in reversed(passes):
         merged = components.selectExpr("node AS component", "component AS merged")
         components = join_summary(names, merged, ["component"], "left").selectExpr(

@@ -74,7 +74,8 @@ GRAPHS = {
 
 
 @pytest.mark.parametrize("name", ["sparse", "long chain", "hub"])
-def test_connected_components(spark, many_partitions, passes, name):
+def test_connected_components(spark, many_partitions, passes, monkeypatch, name):
+    monkeypatch.setattr(graphs, "FEW_EDGES", 5)
     found = defaultdict(list)
     for node, component in graphs.connected_components(
         edge_frame(spark, GRAPHS[name], "a", "b")
@@ -89,6 +90,7 @@ def test_connected_components(spark, many_partitions, passes, name):
 def test_connected_components_with_more_edges_than_a_task_may_hold(spark, configure, monkeypatch):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     monkeypatch.setattr(graphs, "EDGES_IN_MEMORY", 200)
+    monkeypatch.setattr(graphs, "FEW_EDGES", 0)
     components = graphs.connected_components(edge_frame(spark, shuffled_chain(300), "a", "b"))
     assert [row["count"] for row in components.groupBy("component").count().collect()] == [300]
 
