@@ -18,9 +18,19 @@ from addrecon.sources.scratch import stage
 AUTHORITY_TABLES = ("lot_xref", "authority_address")
 
 
+@dataclass(frozen=True)
+class Doubts:
+    """The ``ptlotsecpn`` and the ``objectid`` values whose answers could be read only in part."""
+
+    lot_keys: DataFrame
+    records: DataFrame
+
+
 class Authority(Protocol):
     """Whatever answers lookups: snapshot tables or a live service. Answers may repeat rows."""
 
+    doubts: Doubts | None
+
     def lot_xref(self, lot_keys: DataFrame) -> DataFrame:
         """The cross-reference rows for the ``ptlotsecpn`` values in ``lot_keys``."""
 
@@ -34,6 +44,7 @@ class AuthoritySnapshot:
 
     xref: DataFrame
     addresses: DataFrame
+    doubts: Doubts | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> AuthoritySnapshot:

@@ -6,13 +6,18 @@ careless reader. Every response therefore gets a verdict before its features are
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from addrecon.functions.answers import parse_answer
 from addrecon.functions.keys import has_propid, unique_id
 from addrecon.operators.requests import Layer, requested_keys
+from addrecon.operators.skew import is_small
 from addrecon.schemas import AUTHORITY_COLUMNS, XREF_COLUMNS, text_columns
+from addrecon.sources.scratch import stage
 
 #: The verdicts of responses that hold a ``features`` array.
 USABLE_VERDICTS = ("OK", "EMPTY", "TRUNCATED")
@@ -26,9 +31,9 @@ ANSWER_ORDER = ("sent_at", "response_id", "feature_no")
 _VERDICT = """CASE WHEN status_code IS NULL THEN 'NO_RESPONSE'
                    WHEN status_code <> 200 THEN 'HTTP_ERROR'
                    WHEN answer IS NULL THEN 'MALFORMED'
-                   WHEN answer.features IS NULL THEN 'NO_FEATURES'
-                   WHEN to_json(answer.exceededTransferLimit) = 'true' THEN 'TRUNCATED'
-                   WHEN array_size(answer.features) = 0 THEN 'EMPTY'
+                   WHEN answer.feature_count IS NULL THEN 'NO_FEATURES'
+                   WHEN answer.truncated THEN 'TRUNCATED'
+                   WHEN answer.feature_count = 0 THEN 'EMPTY'
                    ELSE 'OK' END AS verdict"""
 
 
@@ -43,10 +48,9 @@ def screen(responses: DataFrame) -> DataFrame:
     The body is kept only where it is unusable, so the result is light enough to shuffle.
     """
     return (
-        _with_verdict(responses, feature_type="STRUCT<>")
-        .withColumn("feature_count", F.array_size("features"))
-        .withColumn("body", F.when(~is_usable(), F.col("body")))
-        .drop("features")
+        _with_verdict(responses)
+        .withColumn("feature_count", F.col("answer.feature_count"))
+        .drop("answer")
     )
 
 
@@ -81,8 +85,19 @@ def settle_requests(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> D
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """The log with each response once. Rows with the same ``response_id`` are copies."""
-    return responses.dropDuplicates(["response_id", "layer"])
+    """The log with each response once. Rows with the same ``response_id`` are copies.
+
+    While the repeated ids are few enough to broadcast, only their bodies are shuffled.
+    """
+    counts = responses.groupBy("response_id").count()
+    repeated = stage(counts.where("count > 1").drop("count"), "repeated_responses")
+    if not is_small(repeated):
+        return responses.dropDuplicates(["response_id"])
+    single, copied = (
+        responses.join(F.broadcast(repeated), "response_id", how)
+        for how in ("left_anti", "left_semi")
+    )
+    return single.union(copied.dropDuplicates(["response_id"]))
 
 
 def unpack(responses: DataFrame, layer: Layer) -> DataFrame:
@@ -90,21 +105,18 @@ def unpack(responses: DataFrame, layer: Layer) -> DataFrame:
 
     Nothing is dropped. A response without features gives one row whose ``feature_no`` is null
     and, if it is unusable, whose ``body`` is set. A feature with an unreadable number has its
-    JSON in ``bad_feature``. ``responses`` may be a stream.
+    attributes, as text, in the JSON ``bad_feature``. ``responses`` may be a stream.
     """
     text = text_columns(layer.schema)
     numbers = [field for field in layer.schema if field.name not in text]
-    as_text = ", ".join(f"{name}: STRING" for name in layer.schema.names)
-    attributes = F.try_variant_get("feature", "$.attributes", f"STRUCT<{as_text}>")
-    sent = F.inline(F.array(attributes)).alias(*(f"sent_{name}" for name in layer.schema.names))
+    sent = F.inline(F.array("feature")).alias(*(f"sent_{name}" for name in layer.schema.names))
     unreadable = " OR ".join(
         f"(sent_{field.name} <> '' AND {field.name} IS NULL)" for field in numbers
     )
     response = ("response_id", "layer", "sent_at", "verdict")
     return (
-        _with_verdict(responses.where(f"layer = '{layer.name}'"), feature_type="VARIANT")
-        .selectExpr(*response, "IF(features IS NULL, body, NULL) AS body", "features")
-        .selectExpr(*response, "body", "posexplode_outer(features) AS (position, feature)")
+        _with_verdict(responses.where(f"layer = '{layer.name}'"), layer.schema.names)
+        .selectExpr(*response, "body", "posexplode_outer(answer.features) AS (position, feature)")
         .select("*", sent)
         .selectExpr(
             "*",
@@ -116,7 +128,7 @@ def unpack(responses: DataFrame, layer: Layer) -> DataFrame:
             "body",
             "position + 1 AS feature_no",
             *layer.schema.names,
-            f"IF({unreadable}, to_json(feature), NULL) AS bad_feature",
+            f"IF({unreadable}, to_json(struct(feature AS attributes)), NULL) AS bad_feature",
         )
     )
 
@@ -189,6 +201,30 @@ def lookup_gaps(keys: DataFrame, asked: DataFrame, layer: Layer) -> DataFrame:
     )
 
 
+def attempts_per_key(responses: DataFrame, found: DataFrame, layer: Layer) -> DataFrame:
+    """Per key asked: the request that answered it, its responses, and its ``found`` rows."""
+    asked = (
+        screen(responses.where(f"layer = '{layer.name}'"))
+        .select("response_id", "request_id", "where_clause", is_usable().alias("usable"))
+        .distinct()
+        .withColumn(layer.key, F.explode(requested_keys(layer)))
+        .groupBy(layer.key)
+        .agg(
+            F.expr("min(request_id) FILTER (WHERE usable) AS request_id"),
+            F.expr("count_if(usable) AS answers"),
+            F.expr("count_if(NOT usable) AS failures"),
+        )
+    )
+    return asked.join(found.groupBy(layer.key).count(), layer.key, "left").selectExpr(
+        f"'{layer.name}' AS layer",
+        f"string({layer.key}) AS lookup_key",
+        "request_id",
+        "answers",
+        "failures",
+        "coalesce(count, 0) AS rows_found",
+    )
+
+
 def xref_rows(unpacked: DataFrame) -> DataFrame:
     """The good features of the lot layer that name a property."""
     named = good_features(unpacked).where(has_propid())
@@ -208,38 +244,25 @@ def identified_records(unpacked: DataFrame) -> DataFrame:
 
 
 def latest_records(unpacked: DataFrame) -> DataFrame:
-    """Each authority record as the service last sent it."""
-    latest = F.max_by(F.struct(*AUTHORITY_COLUMNS), F.struct(*ANSWER_ORDER)).alias("record")
-    return identified_records(unpacked).groupBy("objectid").agg(latest).select("record.*")
-
+    """Each authority record as the service last sent it, and whether that feature ``is_bad``."""
+    record = F.struct(*AUTHORITY_COLUMNS, F.isnotnull("bad_feature").alias("is_bad"))
+    latest = F.max_by(record, F.struct(*ANSWER_ORDER)).alias("record")
+    return unpacked.where("objectid IS NOT NULL").groupBy("objectid").agg(latest).select("record.*")
 
-def _with_verdict(responses: DataFrame, feature_type: str) -> DataFrame:
-    """Add the ``verdict`` and the ``features`` array, whose elements get ``feature_type``.
 
-    Spark's JSON parsers ignore whatever follows the first value. So the body is parsed as the
-    first element of an array that ends with the body's length: text after the object spoils it.
-    Passing the answer through ``explode`` keeps later filters from repeating the parse.
-    """
-    envelope = f"STRUCT<features: ARRAY<{feature_type}>, exceededTransferLimit: VARIANT>"
-    document = "try_parse_json(concat('[', body, ',', octet_length(body), ']'))"
-    is_whole = "try_variant_get(document, '$[1]', 'INT') = octet_length(body)"
-    answer = f"try_variant_get(document, '$[0]', '{envelope}')"
+def _with_verdict(responses: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
+    """Add the parsed ``answer`` and the ``verdict``, and drop the body of a usable response."""
+    body = F.when(F.col("status_code") == 200, F.col("body"))
     return (
-        responses.selectExpr("*", f"IF(status_code = 200, {document}, NULL) AS document")
-        .selectExpr("*", f"explode(array(IF({is_whole}, {answer}, NULL))) AS answer")
-        .selectExpr(*responses.columns, _VERDICT, "answer.features")
+        responses.withColumn("answer", parse_answer(body, attributes))
+        .selectExpr("*", _VERDICT)
+        .withColumn("body", F.when(~is_usable(), F.col("body")))
     )
 
 
 def _whole_number(field: StructField) -> str:
-    """A JSON number, or a string that holds a plain decimal, cut toward zero; otherwise null.
-
-    A number written with an exponent shows an ``E`` as text, and only then is its JSON type asked.
-    """
+    """A plain decimal cut toward zero; null for any other text, or if it is out of range."""
     sent, data_type = f"sent_{field.name}", field.dataType.simpleString()
-    json_type = f"schema_of_variant(variant_get(feature, '$.attributes.{field.name}'))"
     return rf"""CASE WHEN {sent} RLIKE r'\A[+-]?[0-9]+(\.[0-9]+)?\z'
                      THEN try_cast(substring_index({sent}, '.', 1) AS {data_type})
-                     WHEN contains({sent}, 'E')
-                     THEN IF({json_type} = 'DOUBLE', try_cast(double({sent}) AS {data_type}), NULL)
                 END AS {field.name}"""

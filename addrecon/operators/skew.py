@@ -41,9 +41,14 @@ BROADCAST_BYTES = 8 * 1024 * 1024
 Total = tuple[Callable[[Column | str], Column], Column | str]
 
 
+def is_small(lookup: DataFrame) -> bool:
+    """Whether the size of a list's files allows sending it to every executor."""
+    return estimated_bytes(lookup) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Broadcast a list if the size of its files allows it; a larger one is joined by shuffle."""
-    return F.broadcast(lookup) if estimated_bytes(lookup) <= BROADCAST_BYTES else lookup
+    return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
 def splittable(rows: DataFrame, *keys: str) -> DataFrame:
@@ -123,6 +128,13 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(min(useful, _shuffle_partitions(rows)), *rows.columns)
 
 
+def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
+    """Each distinct row as often as its positive column ``copies`` says, many tasks making many."""
+    parts = rows.selectExpr("*", f"explode(sequence(0, {copies} - 1, {CELL_ROWS})) AS _made")
+    more = F.explode(F.expr(f"sequence(1, least({copies} - _made, {CELL_ROWS}))"))
+    return spread(parts).withColumn("_made", more).drop(copies, "_made")
+
+
 def salt(*columns: Column | str) -> Column:
     """One of ``SALTS`` parts, fixed by the row's values so that a retried task picks the same."""
     return F.pmod(F.xxhash64(*columns), F.lit(SALTS))

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from addrecon.operators import responses, snapshots
-from addrecon.operators.lookup import AuthoritySnapshot
+from addrecon.operators.lookup import AuthoritySnapshot, Doubts
 from addrecon.operators.requests import ADDRESS_LAYER, LOT_LAYER, Layer
 from addrecon.operators.skew import having
 from addrecon.schemas import XREF_COLUMNS
@@ -49,10 +49,8 @@ class ResponseLog:
 
     def ingest(self, layer: Layer) -> DataFrame:
         """Unpack one layer, and write its bad features to ``quarantine/<layer>_features``."""
-        unpacked = stage(
-            responses.unpack(responses.distinct_responses(self._log), layer),
-            f"{layer.name}_features",
-        )
+        once = responses.distinct_responses(self._log.where(f"layer = '{layer.name}'"))
+        unpacked = stage(responses.unpack(once, layer), f"{layer.name}_features")
         self._publish(f"quarantine/{layer.name}_features", responses.bad_features(unpacked))
         return unpacked
 
@@ -61,9 +59,13 @@ class ResponseLog:
         lots, addresses = self._ingest_both()
         unusable = responses.unusable_responses(lots).union(responses.unusable_responses(addresses))
         self._publish("quarantine/responses", unusable)
-        return AuthoritySnapshot(
-            responses.xref_rows(lots).select(*XREF_COLUMNS), responses.latest_records(addresses)
+        records = stage(responses.latest_records(addresses), "answered_records")
+        doubts = Doubts(
+            lots.where("bad_feature IS NOT NULL").select("ptlotsecpn"),
+            records.where("is_bad").select("objectid"),
         )
+        xref = responses.xref_rows(lots).select(*XREF_COLUMNS)
+        return AuthoritySnapshot(xref, records.drop("is_bad"), doubts)
 
     def gaps(self, lot_keys: DataFrame) -> DataFrame:
         """The lookups that a run on ``as_authority`` would miss for these lots and their propids.

@@ -21,8 +21,8 @@ JOB_SETTINGS = {
     # Narrow rows with one key compress so well that a partition is slow long before it is large.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-    # A JSON object that repeats a member is still an answer, and its last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Batches for Python are limited by bytes as well as by rows, because one row may be very long.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 #: Settings that shorten planning and can only be given to a new session.

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.errors import PythonException
 
 from addrecon.operators import responses
 from addrecon.operators.requests import ADDRESS_LAYER, LOT_LAYER
@@ -20,6 +21,8 @@ VERDICTS = {
     '{"features": []}{"features": []}': ("MALFORMED", None),
     '{"features": []},{}': ("MALFORMED", None),
     '{"features": []}]': ("MALFORMED", None),
+    '{"features":[]},18': ("MALFORMED", None),
+    '{"features":[]},25] junk!': ("MALFORMED", None),
     '[{"features": []}]': ("MALFORMED", None),
     "{'features': []}": ("MALFORMED", None),
     '{"features": [1,]}': ("MALFORMED", None),
@@ -103,6 +106,46 @@ def test_features_keep_their_position_their_text_and_every_digit(spark):
     )
 
 
+def test_numbers_with_exponents_keep_their_exact_value(spark):
+    cases = [
+        ("levelnumber", "1e2", "100"),
+        ("levelnumber", "1E7", "10000000"),
+        ("levelnumber", "30.0", "30"),
+        ("levelnumber", "0.0", "0"),
+        ("levelnumber", "25e-1", "2.5"),
+        ("levelnumber", "true", "true"),
+        ("levelnumber", '"\\ud800"', "?"),
+        ("objectid", "12345678901234567e0", 12345678901234567),
+        ("objectid", "9.223372036854775807e18", 2**63 - 1),
+        ("objectid", "-9.223372036854775808e18", -(2**63)),
+        ("objectid", "9.223372036854775808e18", BAD),
+        ("objectid", "1e999999999", BAD),
+        ("objectid", "1e-999999999", 0),
+        ("objectid", "9" * 5000, BAD),
+    ]
+    features = ",".join(f'{{"attributes": {{"{name}": {sent}}}}}' for name, sent, _ in cases)
+    rows = log(spark, response(1, f'{{"features": [{features}]}}', layer="address"))
+    found = responses.unpack(rows, ADDRESS_LAYER).collect()
+    read = [
+        BAD if row.bad_feature else row[case[0]] for row, case in zip(found, cases, strict=True)
+    ]
+    assert read == [case[2] for case in cases]
+
+
+def test_size_does_not_make_a_body_malformed(spark):
+    many = answer(*[{"propid": 1, "note": "x" * 100_000}] * 1401)
+    long = answer({"propid": 2, "ptlotsecpn": "x" * 21_000_000})
+    unpacked = responses.unpack(log(spark, response(1, many), response(2, long)), LOT_LAYER)
+    found = responses.xref_rows(unpacked).selectExpr("propid", "length(ptlotsecpn)")
+    assert bag(found.collect()) == {(1, None): 1401, (2, 21_000_000): 1}
+
+
+def test_nesting_beyond_the_parser_fails_the_job(spark):
+    body = '{"features": ' + "[" * 500_000 + "]" * 500_000 + "}"
+    with pytest.raises(PythonException, match="RecursionError"):
+        responses.screen(log(spark, response(1, body))).collect()
+
+
 def test_quarantine_holds_each_unusable_response_and_bad_feature_once(spark, tmp_path):
     rows = [
         response(1, "<html>"),
@@ -164,4 +207,4 @@ def test_only_a_complete_answer_deletes_a_lot(spark, tmp_path):
 def test_filters_do_not_make_spark_parse_a_body_twice(spark, messy_dir, layer):
     rows = spark.read.parquet(f"{messy_dir}/service_response.parquet")
     usable = responses.good_features(responses.unpack(rows, layer)).where(responses.is_usable())
-    assert usable._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+    assert usable._jdf.queryExecution().optimizedPlan().toString().count("parse_answers(") == 1
