@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from addrecon.functions.addresses import address_label, is_incomplete, suburb_label
 from addrecon.functions.times import created_after, is_current, moment
 from addrecon.operators.lots import with_lot_keys
-from addrecon.operators.skew import broadcast_if_small
+from addrecon.operators.skew import broadcast_if_small, repeat_rows
 from addrecon.schemas import CANDIDATE_COLUMNS
 from addrecon.settings import RunSettings
 from addrecon.sources.extract import Register
@@ -129,27 +129,40 @@ def auto_created_candidates(
     register: Register, settings: RunSettings, columns: Sequence[str] = CANDIDATE_COLUMNS
 ) -> DataFrame:
     """The candidate rows of new, automatically created properties. Repeated links repeat rows."""
-    return candidate_rows(auto_created_holdings(register, settings), register).select(*columns)
+    held = auto_created_holdings(register, settings).withColumn("is_transacted", F.lit(False))
+    return _repeated_rows(held, register, columns)
 
 
 def select_candidates(register: Register, settings: RunSettings) -> DataFrame:
     """The rows of both rules together. A row that both find appears once for each."""
-    return transacted_candidates(register, settings).unionByName(
-        auto_created_candidates(register, settings)
-    )
+    transacted = transacted_holdings(register, settings).withColumn("is_transacted", F.lit(True))
+    created = auto_created_holdings(register, settings).withColumn("is_transacted", F.lit(False))
+    return _repeated_rows(transacted.unionByName(created), register, CANDIDATE_COLUMNS)
 
 
 def candidate_lots(register: Register, settings: RunSettings) -> DataFrame:
     """The property, party, address id and lot key of the candidates, for matching alone.
 
     These are the combinations in ``select_candidates``, but not as often as they occur there.
-    That lets the two rules share one pass over the address and lot tables.
     """
     transacted = transacted_holdings(register, settings)
     held = transacted.unionByName(auto_created_holdings(register, settings).distinct())
     return candidate_rows(held, register).select("property_id", PARTY, "address_id", "ptlotsecpn")
 
 
+def _repeated_rows(held: DataFrame, register: Register, columns: Sequence[str]) -> DataFrame:
+    """Candidate rows: once for a transacted holding, and once per holding and link for the others.
+
+    Repeats are carried as counts, so a property meets its links once for each distinct party,
+    however many holders it has, and both rules share one pass over the address and lot tables.
+    """
+    counted = held.groupBy(*held.drop("is_transacted").columns).agg(
+        F.expr("max(int(is_transacted)) AS dealt"), F.expr("count_if(NOT is_transacted) AS holders")
+    )
+    rows = candidate_rows(counted, register).groupBy(*columns)
+    return repeat_rows(rows.agg(F.expr("max(dealt) + sum(holders) AS copies")), "copies")
+
+
 def _with_party(responsibilities: DataFrame, codes: DataFrame) -> DataFrame:
     agencies = codes.where("kind = 'agency'").selectExpr(
         "code_id AS agency_id", f"nullif(name, '') AS {PARTY}"

@@ -36,16 +36,15 @@ def property_links(
     xref = _with_site(authority.xref, "ptlotsecpn").distinct()
     principal = authority.addresses.where(is_principal())
     records = stage(_with_site(principal, "objectid", *attributes).distinct(), "sites")
+    sizes = records.groupBy(*_SITE).agg(F.count("*").alias("records"))
+    leads = stage(join_summary(xref, sizes, _SITE), "site_leads")
     reached = (
-        _current_lot_keys(register)
-        .distinct()
-        .join(xref, "ptlotsecpn")
-        .groupBy("property_id", "address_id", *_SITE)
+        join_many(_current_lot_keys(register).distinct(), leads, ["ptlotsecpn"])
+        .groupBy("property_id", "address_id", *_SITE, "records")
         .agg(F.count("*").alias("lot_keys"))
     )
-    sizes = records.groupBy(*_SITE).agg(F.count("*").alias("records"))
     counted = with_group_totals(
-        stage(join_summary(reached, sizes, _SITE), "site_links"),
+        stage(reached, "site_links"),
         ["property_id", *_SITE],
         {
             ("property_id",): {"records_of_property": (F.sum, "records")},

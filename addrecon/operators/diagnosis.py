@@ -15,6 +15,7 @@ from addrecon.operators.lots import current_links, current_lots
 from addrecon.operators.matching import ambiguous_links
 from addrecon.operators.skew import broadcast_if_small, having, join_summary
 from addrecon.operators.suburbs import with_unknown_suburb
+from addrecon.operators.unions import split_unions
 from addrecon.schemas import ADDRESS_ATTRIBUTES
 from addrecon.settings import RunSettings
 from addrecon.sources.extract import Register
@@ -27,25 +28,23 @@ LOOKUP_STEPS = ("NO_XREF", "NO_PROPID", "NO_RECORD", "NO_PRINCIPAL", "UNIQUE_ID_
 def ambiguity_causes(lookup: Lookup) -> DataFrame:
     """Per ambiguous property, how many parties, records and different addresses its matches hold.
 
-    An address found under one unique id only is counted there in advance. Just the addresses
-    that several ids have in common are compared property by property.
+    A property's addresses are the union of those of its unique ids, which ``split_unions`` counts
+    without repeating a large id's addresses for each of its properties.
     """
     links = ambiguous_links(lookup)
     ids = links.select("property_id", "unique_id", "records").distinct()
     addresses = having(lookup.records, links, "unique_id").select(
-        "unique_id", fingerprint(*ADDRESS_ATTRIBUTES).alias("address")
+        F.col("unique_id").alias("group"), fingerprint(*ADDRESS_ATTRIBUTES).alias("member")
     )
-    addresses = stage(addresses.distinct(), "addresses_per_id")
-    common = addresses.groupBy("address").agg(F.count("*").alias("ids")).where("ids > 1")
-    portions = (
-        join_summary(addresses, common, ["address"], "left")
-        .groupBy("unique_id", F.expr("IF(ids > 1, address, NULL) AS common_address"))
-        .agg(F.expr("count_if(ids IS NULL) AS own_addresses"))
+    unions = split_unions(
+        ids.selectExpr("property_id AS owner", "unique_id AS group"),
+        stage(addresses.distinct(), "addresses_per_id"),
     )
+    shared = unions.shared.groupBy("coalition").agg(F.count("*").alias("shared"))
     address_counts = (
-        ids.join(portions, "unique_id")
-        .groupBy("property_id")
-        .agg(F.expr("sum(own_addresses) + count(DISTINCT common_address) AS addresses"))
+        join_summary(unions.owners, shared, ["coalition"], "left")
+        .join(unions.own.groupBy("owner").agg(F.count("*").alias("own")), "owner", "left")
+        .selectExpr("owner AS property_id", "size + nvl(shared, 0) + nvl(own, 0) AS addresses")
     )
     match_counts = links.groupBy("property_id").agg(
         F.sum("records").alias("match_rows"), F.count_distinct(F.struct(PARTY)).alias("parties")

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from addrecon.operators.graphs import ENDLESS, connected_components, nearest_origins
 from addrecon.operators.lots import current_links, current_lots
-from addrecon.operators.skew import having, join_summary, lacking
+from addrecon.operators.skew import FEW_PARTNERS, join_many, join_summary, lacking
 from addrecon.session import run_together
 from addrecon.sources.scratch import stage
 
@@ -44,7 +44,9 @@ def cluster_properties(
         .where("hub < last")
     )
     ties = join_summary(shares, hubs, ["is_lot", "shared_id"]).where("hub < property_id")
-    components = connected_components(ties.selectExpr("hub AS a", "property_id AS b"))
+    components = connected_components(
+        stage(ties.selectExpr("hub AS a", "property_id AS b"), "ties")
+    )
     members = components.withColumnRenamed("node", "property_id")
     tied = stage(members.join(properties, "property_id"), "tied")
     clusters = tied.groupBy("component").agg(
@@ -95,9 +97,9 @@ def find_successors(properties: DataFrame, property_lots: DataFrame) -> DataFram
     every pass, so a long line of them takes few passes.
     """
     tenures = stage(_tenures(properties, property_lots), "tenures")
-    givers = tenures.where("expired").select("property_id", "lot_id", "left_at").dropna()
+    givers = tenures.where("expired").select("property_id", "lot_id", "crowded", "left_at").dropna()
     current = tenures.where("NOT expired").selectExpr(
-        "lot_id", "property_id AS successor_id", "0L AS handovers", "held_until"
+        "lot_id", "crowded", "property_id AS successor_id", "0L AS handovers", "held_until"
     )
     reached = _fewest_handovers(_hand_back(current, givers))
     shortcuts = _first_shortcuts(givers, tenures)
@@ -109,7 +111,7 @@ def find_successors(properties: DataFrame, property_lots: DataFrame) -> DataFram
         offers = (
             reached.where("is_new")
             .join(tenures, "property_id")
-            .groupBy("lot_id", "successor_id", "handovers")
+            .groupBy("lot_id", "crowded", "successor_id", "handovers")
             .agg(F.max("held_until").alias("held_until"))
         )
         known = reached.withColumn("is_new", F.lit(False))
@@ -122,11 +124,15 @@ def find_successors(properties: DataFrame, property_lots: DataFrame) -> DataFram
 
 def _tenures(properties: DataFrame, property_lots: DataFrame) -> DataFrame:
     """When each property first left and last held a lot, for the lots that any has left."""
-    given_up = property_lots.where("end_date IS NOT NULL")
+    given_up = (
+        property_lots.where("end_date IS NOT NULL")
+        .groupBy("lot_id")
+        .agg((F.count("*") > FEW_PARTNERS).alias("crowded"))
+    )
     status = properties.selectExpr("property_id", "end_date IS NOT NULL AS expired")
     return (
-        having(property_lots, given_up, "lot_id")
-        .groupBy("property_id", "lot_id")
+        join_summary(property_lots, given_up, ["lot_id"])
+        .groupBy("property_id", "lot_id", "crowded")
         .agg(
             F.min("end_date").alias("left_at"),
             F.expr(f"max(coalesce(end_date, {_NEVER})) AS held_until"),
@@ -137,10 +143,26 @@ def _tenures(properties: DataFrame, property_lots: DataFrame) -> DataFrame:
 
 def _hand_back(offers: DataFrame, givers: DataFrame) -> DataFrame:
     """Pass each successor on offer at a lot to the expired properties that left the lot earlier."""
-    earlier = offers.join(givers, "lot_id").where("left_at < held_until")
+    offers = offers.withColumn("fork", _forks("held_until", bit=1)).drop("crowded")
+    givers = givers.withColumn("fork", _forks("left_at", bit=0)).drop("crowded")
+    earlier = join_many(offers, givers, ["lot_id", "fork"]).where("left_at < held_until")
     return earlier.selectExpr(*_PAIR, "handovers + 1 AS handovers", "true AS is_new")
 
 
+def _forks(time: str, bit: int) -> Column:
+    """One row for each prefix of a time's binary digits that is followed by ``bit``.
+
+    One time is before another exactly if, after some common prefix, it has a 0 and the other a 1.
+    Joining on these prefixes therefore yields only the pairs that are in order, and each once.
+    On a lot that is not ``crowded`` it is cheaper to test every pair, so there is one fork for all.
+    """
+    signed = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {time})"
+    leading = f"shiftrightunsigned({signed} ^ shiftleft(1L, 63), place)"
+    forks = f"""transform(filter(sequence(0, 63), place -> {leading} & 1 = {bit}),
+                          place -> shiftleft({leading} | 1, place))"""
+    return F.explode(F.expr(f"IF(crowded, {forks}, array(0L))"))
+
+
 def _take_shortcuts(shortcuts: DataFrame, reached: DataFrame) -> DataFrame:
     """Give each property the successors of the one that its shortcut leads to."""
     ahead = shortcuts.join(reached.withColumnRenamed("property_id", "ahead"), "ahead")

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from addrecon.operators.candidates import PARTY
-from addrecon.operators.lookup import Lookup
+from addrecon.operators.lookup import Doubts, Lookup
 from addrecon.operators.skew import having, join_many, join_summary, with_group_totals
-from addrecon.operators.validation import as_register_addresses
+from addrecon.operators.validation import with_components, with_validity
 from addrecon.schemas import ADDRESS_VALUES
 from addrecon.sources.extract import Register
 from addrecon.sources.scratch import stage
@@ -25,14 +25,20 @@ VALID = "VALID"
 AMBIGUOUS_MATCH = "AMBIGUOUS_MATCH"
 SUBURB_NOT_MATCHED = "SUBURB_NOT_MATCHED"
 INVALID_TYPE = "INVALID_TYPE"
+BAD_FEATURE = "BAD_FEATURE"
 
 MATCH_COLUMNS = ("property_id", PARTY, "xref_propid", "xref_sppropid", "objectid", "address_id")
 
 
 def links(lookup: Lookup) -> DataFrame:
-    """Each candidate, without its lot, with each distinct pair of ids that its lots map to."""
-    xref = lookup.xref.withColumnsRenamed({"propid": "xref_propid", "sppropid": "xref_sppropid"})
-    return lookup.candidates.join(xref, "ptlotsecpn").drop("ptlotsecpn").distinct()
+    """Each property and party with each distinct pair of ids that leads from its lots to a record.
+
+    Ids without a record are dropped first, so a crowded lot key yields only rows that are wanted.
+    """
+    xref = having(lookup.xref, lookup.records, "unique_id")
+    xref = xref.withColumnsRenamed({"propid": "xref_propid", "sppropid": "xref_sppropid"})
+    lots = lookup.candidates.select("property_id", PARTY, "address_id", "ptlotsecpn").distinct()
+    return join_many(lots, xref, ["ptlotsecpn"]).drop("ptlotsecpn").distinct()
 
 
 def sized_links(lookup: Lookup) -> DataFrame:
@@ -102,22 +108,41 @@ def matched_properties(lookup: Lookup) -> DataFrame:
     )
 
 
-def decide(lookup: Lookup, register: Register) -> DataFrame:
-    """One row per matched property with its ``outcome`` and, if that is valid, its ``new_address``.
+def outcomes(lookup: Lookup, register: Register) -> DataFrame:
+    """One row per matched property with its ``outcome``, which needs only ``CHECKED_ATTRIBUTES``.
 
     The first fault that applies is the outcome: more than one match, then a suburb that the
     register lacks, then a road, unit or level type that it does not accept.
     """
     matched = matched_properties(lookup).join(lookup.records, "objectid")
-    checked = as_register_addresses(matched, register.suburbs, register.codes)
-    return checked.selectExpr(
-        "property_id",
-        "address_id",
-        "objectid",
+    return with_validity(matched, register.suburbs, register.codes).selectExpr(
+        "*",
         f"""CASE WHEN NOT single THEN '{AMBIGUOUS_MATCH}'
                  WHEN NOT suburb_valid THEN '{SUBURB_NOT_MATCHED}'
                  WHEN NOT types_valid THEN '{INVALID_TYPE}'
                  ELSE '{VALID}' END AS outcome""",
+    )
+
+
+def decide(lookup: Lookup, register: Register, doubts: Doubts | None = None) -> DataFrame:
+    """The ``outcomes``, each with its ``new_address`` if it is valid.
+
+    A match is not valid if its record, or an answer about any lot of its property, is in doubt:
+    the part that could not be read may hold a house number, or lead to a second record.
+    """
+    judged = outcomes(lookup, register)
+    if doubts is not None:
+        on_doubtful_lot = having(lookup.candidates, doubts.lot_keys, "ptlotsecpn")
+        withheld = F.expr(f"IF(outcome = '{VALID}' AND doubtful, '{BAD_FEATURE}', outcome)")
+        for rows, key in ((doubts.records, "objectid"), (on_doubtful_lot, "property_id")):
+            flags = rows.selectExpr(key, "true AS doubtful").distinct()
+            judged = join_summary(judged, flags, [key], "left")
+            judged = judged.withColumn("outcome", withheld).drop("doubtful")
+    return with_components(judged).selectExpr(
+        "property_id",
+        "address_id",
+        "objectid",
+        "outcome",
         f"IF(outcome = '{VALID}', struct({', '.join(ADDRESS_VALUES)}), NULL) AS new_address",
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from addrecon.operators.candidates import PARTY, PRIVATE_PARTY
 from addrecon.operators.lookup import Lookup
 from addrecon.operators.matching import VALID, counted_links, sized_links, with_records
-from addrecon.operators.skew import first_per_group, lacking
+from addrecon.operators.skew import first_per_group, join_summary, lacking
 from addrecon.schemas import AUTHORITY_COLUMNS, CANDIDATE_COLUMNS
 from addrecon.sources.scratch import stage
 
@@ -34,7 +34,10 @@ def rejections(decisions: DataFrame) -> DataFrame:
 
 def exception_report(lookup: Lookup, decisions: DataFrame) -> DataFrame:
     """Every rejected match: the reason first, then the candidate and the record as received."""
-    rejected = counted_links(lookup).join(rejections(decisions), "property_id")
+    # The matches are counted on their ids. Labels are attached only to those that are reported.
+    labels = lookup.candidates.drop(PARTY, "address_id", "ptlotsecpn").distinct()
+    reasons = labels.join(rejections(decisions), "property_id")
+    rejected = join_summary(counted_links(lookup), reasons, ["property_id"])
     return with_records(rejected, lookup.records).select(*EXCEPTION_COLUMNS)
 
 

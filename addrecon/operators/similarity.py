@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from addrecon.functions.keys import is_principal
 from addrecon.functions.text import folded
-from addrecon.operators.skew import broadcast_if_small, having, join_summary, spread
+from addrecon.operators.skew import broadcast_if_small, having, join_many, join_summary, spread
 from addrecon.sources.scratch import stage
 
 #: A block with more names than this is searched by signature rather than name by name.
@@ -34,7 +34,7 @@ def within_edits(
 
     Args:
         probes: Distinct rows with a ``name`` column.
-        targets: Distinct rows with a ``target`` column. With a block they are read twice.
+        targets: Distinct rows with a ``target`` column. They are read several times.
         max_edits: The greatest Levenshtein distance, in characters.
         block: A column of both sides in which a pair must agree.
     """
@@ -49,11 +49,11 @@ def within_edits(
             for segments in (probe_keys, target_keys)
         )
         keys.append(block)
+    probes = spread(probes).withColumn("segment", F.explode(probe_keys)).drop("crowd")
+    targets = targets.withColumn("segment", F.explode(target_keys)).drop("crowd")
     return (
-        spread(probes)
-        .withColumn("segment", F.explode(probe_keys))
-        .join(targets.withColumn("segment", F.explode(target_keys)), keys)
-        .drop("segment", "crowd")
+        join_many(probes, targets, keys)
+        .drop("segment")
         .withColumn("distance", F.levenshtein("name", "target", max_edits))
         .where("distance >= 0")
         .distinct()
@@ -109,7 +109,7 @@ def similar_road_names(records: DataFrame, threshold: float = 0.7) -> DataFrame:
         .groupBy("postcode", "name")
         .agg(F.count_distinct("objectid").alias("records"))
     )
-    ordered = _with_bigrams(stage(names, "road_names"))
+    ordered = stage(_with_bigrams(stage(names, "road_names")), "road_bigrams")
     # Two names are similar enough exactly if they share this part of their sizes taken together.
     index = Fraction(str(threshold))
     share = index / (1 + index)
@@ -121,7 +121,7 @@ def similar_road_names(records: DataFrame, threshold: float = 0.7) -> DataFrame:
     shared = "size(array_intersect(bigrams_small, bigrams_large))"
     # The IF keeps the cheap test first, whatever order the optimiser gives the conditions.
     return (
-        smaller.join(larger.hint("merge"), ["postcode", "first", "second"])
+        join_many(smaller, larger.hint("merge"), ["postcode", "first", "second"])
         .where("size_small < size_large OR (size_small = size_large AND name_small < name_large)")
         .where(f"IF({at_most_shared} >= {needed}, {shared} >= {needed}, false)")
         .selectExpr(
@@ -207,7 +207,8 @@ def _signed(names: DataFrame, side: str, own_share: Fraction, threshold: float)
     paired = f"IF(size <= {LONG_NAME}, slice(bigrams, i + 2, front - i), array())"
     own = (f"{name} AS {name}_{side}" for name in names.columns if name != "postcode")
     return (
-        names.selectExpr("*", f"{needed} AS needed", "size - needed + 1 AS front")
+        spread(names)
+        .selectExpr("*", f"{needed} AS needed", "size - needed + 1 AS front")
         .selectExpr("*", "posexplode(slice(bigrams, 1, front)) AS (i, first)")
         .selectExpr("postcode", "first", f"explode(concat({alone}, {paired})) AS second", *own)
     )

@@ -10,6 +10,7 @@ from addrecon.functions.times import is_current
 from addrecon.operators.lots import current_links
 from addrecon.operators.similarity import within_edits
 from addrecon.operators.skew import broadcast_if_small, having, join_summary
+from addrecon.operators.unions import Unions, split_unions
 from addrecon.operators.validation import suburb_names
 from addrecon.sources.extract import Register
 from addrecon.sources.scratch import stage
@@ -58,27 +59,23 @@ def infer_from_neighbours(register: Register) -> DataFrame:
     """For each current property in an unknown suburb, the commonest suburb among its neighbours.
 
     Neighbours are the properties with a known suburb and a lot on one of the same plans. Each
-    votes once. A plan may hold a large share of all properties, so the votes of a property's
-    largest plan come from a tally that all its properties share. Only neighbours on its other
-    plans are listed, and only once for all the properties that have the same two plans.
+    votes once. A plan may hold a large share of all properties, so the votes of large plans come
+    from tallies that properties share, and only the neighbours on small plans are listed.
     """
     placed = stage(_known_suburbs(register), "placed_properties")
     members = stage(_with_plans(placed, register), "plan_members")
-    unknown = members.where("suburb_id IS NULL").select("property_id", "plan")
-    voters = having(members.dropna(), unknown, "plan").withColumnRenamed("property_id", "voter")
-    voters = stage(voters, "plan_voters")
-    tallies = voters.groupBy("plan", "suburb_id").agg(F.count("*").alias("votes"))
-    electorates = stage(_electorates(unknown, tallies), "electorates")
-    outside = _votes_outside_largest_plan(electorates, unknown, voters, tallies)
-    counted = join_summary(electorates, outside, ["electorate"], "left")
+    unknown = members.where("suburb_id IS NULL").selectExpr("property_id AS owner", "plan AS group")
+    voters = members.dropna().selectExpr("plan AS group", "property_id AS member", "suburb_id")
+    voters = stage(having(voters, unknown, "group"), "plan_voters")
+    elections = _elections(split_unions(unknown, voters), voters)
     return (
         placed.where("suburb_id IS NULL")
-        .join(counted, "property_id", "left")
+        .join(elections, F.expr("property_id = owner"), "left")
         .selectExpr(
             "property_id",
-            "coalesce(voters, 0) + coalesce(more_voters, 0) AS neighbours",
-            "least(leader, challenger).suburb_id AS proposed_suburb_id",
-            "coalesce(-least(leader, challenger).deficit, 0) AS votes",
+            "coalesce(neighbours, 0) AS neighbours",
+            "winner.suburb_id AS proposed_suburb_id",
+            "coalesce(-winner.deficit, 0) AS votes",
         )
     )
 
@@ -100,47 +97,28 @@ def _with_plans(properties: DataFrame, register: Register) -> DataFrame:
     return linked.join(plans, "lot_id").drop("lot_id").distinct()
 
 
-def _electorates(unknown: DataFrame, tallies: DataFrame) -> DataFrame:
-    """Each property that has neighbours, with its largest ``plan``, its ``voters`` and ``leader``.
+def _elections(unions: Unions, voters: DataFrame) -> DataFrame:
+    """Each ``owner``'s number of ``neighbours`` and the ``winner`` among their suburbs.
 
-    Properties with the same one or two plans have the same neighbours, and share an
-    ``electorate``. A property with more plans has one of its own. Of two ``leader`` values, the
-    lesser has more votes or else the lesser suburb id.
+    Each part of a union adds its votes to those of the parts before it and names a leader among
+    the suburbs that it voted for. The winner leads in the last part in which it got a vote. Of
+    two leaders, the lesser has more votes or else the lesser suburb id.
     """
-    plans = tallies.groupBy("plan").agg(
-        F.sum("votes").alias("voters"),
-        F.expr("min(struct(-votes AS deficit, suburb_id)) AS leader"),
-    )
-    electorate = """struct(min(plan) AS first, max(plan) AS last,
-                           IF(count(*) > 2, property_id, NULL) AS owner) AS electorate"""
-    return (
-        join_summary(unknown, plans, ["plan"])
-        .groupBy("property_id")
-        .agg(F.expr(electorate), F.expr("max(struct(voters, plan, leader)) AS largest"))
-        .select("property_id", "electorate", "largest.*")
-    )
-
-
-def _votes_outside_largest_plan(
-    electorates: DataFrame, unknown: DataFrame, voters: DataFrame, tallies: DataFrame
-) -> DataFrame:
-    """Per electorate, the voters that its largest plan lacks, and the best suburb among theirs."""
-    delegates = electorates.groupBy("electorate", F.col("plan").alias("largest")).agg(
-        F.min("property_id").alias("property_id")
-    )
-    return (
-        delegates.join(unknown, "property_id")
-        .where("plan <> largest")
-        .join(voters, "plan")
-        .selectExpr("electorate", "largest AS plan", "voter", "suburb_id")
-        .join(voters, ["voter", "plan"], "left_anti")
-        .groupBy("electorate", "plan", "suburb_id")
-        .agg(F.count_distinct("voter").alias("more_votes"))
-        .transform(join_summary, tallies, ["plan", "suburb_id"], "left")
-        .withColumn("deficit", F.expr("-(more_votes + coalesce(votes, 0))"))
-        .groupBy("electorate")
-        .agg(
-            F.sum("more_votes").alias("more_voters"),
-            F.expr("min(struct(deficit, suburb_id)) AS challenger"),
+    result, earlier = unions.owners, {}
+    for key, part in (("group", voters), ("coalition", unions.shared), ("owner", unions.own)):
+        tally = part.groupBy(*earlier, key, "suburb_id").agg(F.count("*").alias(f"{key}_votes"))
+        totals = tally
+        for other, votes in earlier.items():
+            totals = join_summary(totals, votes, [other, "suburb_id"], "left")
+        earlier[key] = tally.select(key, "suburb_id", f"{key}_votes")
+        total = " + ".join(f"nvl({name}_votes, 0)" for name in earlier)
+        leaders = totals.groupBy(key).agg(
+            F.sum(f"{key}_votes").alias(f"{key}_voters"),
+            F.expr(f"min(struct(-({total}) AS deficit, suburb_id)) AS {key}_leader"),
         )
+        result = join_summary(result, leaders, [key], "left")
+    return result.selectExpr(
+        "owner",
+        "group_voters + nvl(coalition_voters, 0) + nvl(owner_voters, 0) AS neighbours",
+        "least(group_leader, coalition_leader, owner_leader) AS winner",
     )

@@ -74,6 +74,13 @@ TYPE_RULES = (
     TypeRule("level", "level_type", "leveltype", "levelnumber", "Level"),
 )
 
+#: The attributes that decide whether a record is valid.
+CHECKED_ATTRIBUTES = (
+    *(name for rule in TYPE_RULES for name in (rule.attribute, rule.number) if name),
+    "suburbname",
+    "postcode",
+)
+
 
 def distinct_records(addresses: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """Each record of an authority table once, with ``attributes`` in which empty text is null."""
@@ -164,10 +171,15 @@ def with_suburb(records: DataFrame, suburbs: DataFrame) -> DataFrame:
     )
 
 
+def with_validity(records: DataFrame, suburbs: DataFrame, codes: DataFrame) -> DataFrame:
+    """Add the register's suburb and types, with ``suburb_valid`` and ``types_valid``."""
+    checked = with_suburb(with_types(records, listed_types(codes)), suburbs)
+    return checked.withColumn("types_valid", all_types_valid())
+
+
 def as_register_addresses(records: DataFrame, suburbs: DataFrame, codes: DataFrame) -> DataFrame:
     """Add all the values that an update writes, with ``suburb_valid`` and ``types_valid``."""
-    checked = with_suburb(with_types(records, listed_types(codes)), suburbs)
-    return with_components(checked).withColumn("types_valid", all_types_valid())
+    return with_components(with_validity(records, suburbs, codes))
 
 
 def all_types_valid() -> Column:

@@ -9,6 +9,7 @@ from addrecon.functions.addresses import address_label, suburb_label
 from addrecon.operators import candidates, lots, matching, reports, updates, validation
 from addrecon.operators.lookup import Authority, AuthoritySnapshot, find_propids, find_records
 from addrecon.operators.skew import broadcast_if_small
+from addrecon.operators.validation import CHECKED_ATTRIBUTES
 from addrecon.plans import register_snapshot
 from addrecon.queries.common import DEFAULTS, output_folder, register_and_lookup, run_outputs
 from addrecon.schemas import AUTHORITY_COLUMNS, COMPONENTS
@@ -145,8 +146,8 @@ def classify_matches(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
     """Every match with its outcome: valid, or the reason why it is an exception."""
-    register, lookup = register_and_lookup(spark, data_dir, settings)
-    return matching.classified_matches(lookup, matching.decide(lookup, register))
+    register, lookup = register_and_lookup(spark, data_dir, settings, CHECKED_ATTRIBUTES)
+    return matching.classified_matches(lookup, matching.outcomes(lookup, register))
 
 
 def address_updates(
@@ -216,9 +217,9 @@ def run_summary(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Add to the run log how many addresses the run examines, updates, rejects and cannot match."""
-    register, lookup = register_and_lookup(spark, data_dir, settings)
+    register, lookup = register_and_lookup(spark, data_dir, settings, CHECKED_ATTRIBUTES)
     summary = reports.run_summary(
-        lookup.candidates, matching.decide(lookup, register), settings.operator
+        lookup.candidates, matching.outcomes(lookup, register), settings.operator
     )
     logged = run_outputs(spark, output_dir).run_log.publish(summary, settings.run_id)
     return logged.select(F.lit(settings.run_id).alias("run_id"), "*").drop("operator")
