@@ -7,33 +7,37 @@ the properties that share them.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from addrecon.functions.text import folded
 from addrecon.operators.lookup import Lookup
-from addrecon.operators.matching import ambiguous_links, links
+from addrecon.operators.matching import AMBIGUOUS_MATCH, VALID, ambiguous_links, links
 from addrecon.operators.reports import rejections
-from addrecon.operators.skew import having, join_summary
+from addrecon.operators.skew import having, join_summary, lacking
 from addrecon.operators.suburbs import suggest_suburbs
 from addrecon.operators.validation import (
     OTHER_ADDRESS,
     STREET_ADDRESS,
     TYPE_RULES,
     all_types_valid,
+    as_register_addresses,
     with_components,
     with_suburb,
     with_types,
 )
-from addrecon.schemas import ADDRESS_ATTRIBUTES, COMPONENTS, text_columns
+from addrecon.schemas import ADDRESS_ATTRIBUTES, ADDRESS_VALUES, COMPONENTS, text_columns
 from addrecon.sources.extract import Register
 from addrecon.sources.scratch import stage
 
 #: The location descriptor of a property whose records cannot be told as one address.
 MULTIPLE_ADDRESSES = "(Multiple Addresses)"
 
+#: The ways in which ``accept_resolutions`` settles an ambiguous match, in order of preference.
+METHODS = ("MERGED", "RANGE", "NOTE")
+
 #: The record attributes that ``propose_ranges`` reads.
 RANGE_ATTRIBUTES = (
     "housenumberfirst",
@@ -65,11 +69,10 @@ _SET_BY_METHOD = {
 }
 
 
-def merge_compatible(lookup: Lookup) -> DataFrame:
-    """One raw address for each ambiguous property whose records never contradict one another."""
-    records = lookup.records.select("unique_id", *ADDRESS_ATTRIBUTES)
+def merge_compatible(ambiguous: DataFrame, records: DataFrame) -> DataFrame:
+    """One raw address for each property of ``ambiguous_links`` whose records never contradict."""
     return (
-        _spans(ambiguous_links(lookup), records)
+        _spans(ambiguous, records.select("unique_id", *ADDRESS_ATTRIBUTES))
         .where(_agree(ADDRESS_ATTRIBUTES))
         .selectExpr(
             "property_id",
@@ -80,30 +83,49 @@ def merge_compatible(lookup: Lookup) -> DataFrame:
     )
 
 
-def propose_ranges(lookup: Lookup) -> DataFrame:
+def propose_ranges(ambiguous: DataFrame, records: DataFrame) -> DataFrame:
     """For each property with several records, their number range on one road, or else a note."""
-    records = lookup.records.selectExpr(
-        "unique_id",
-        "housenumberfirst IS NOT NULL AND roadname IS NOT NULL AS numbered",
-        """struct(upper(roadname) AS roadname, upper(roadtype) AS roadtype,
-                  upper(roadsuffix), upper(suburbname), postcode) AS road""",
-        "housenumberfirst AS first",
-        "greatest(housenumberfirst, housenumbersecond) AS last",
+    return _ranges(ambiguous, records).selectExpr(
+        "property_id",
+        "record_count",
+        "IF(is_range, housenumberfirst, NULL) AS house_no_1",
+        "IF(is_range, housenumbersecond, NULL) AS house_no_2",
+        "IF(is_range, roadname, NULL) AS roadname",
+        "IF(is_range, roadtype, NULL) AS roadtype",
+        f"IF(is_range, NULL, '{MULTIPLE_ADDRESSES}') AS location_descriptor",
     )
-    return (
-        _spans(ambiguous_links(lookup), records)
-        .where("record_count > 1")
-        .withColumn("is_range", F.expr("min_numbered AND min_road = max_road"))
-        .selectExpr(
-            "property_id",
-            "record_count",
-            "IF(is_range, min_first, NULL) AS house_no_1",
-            "IF(is_range AND max_last > min_first, max_last, NULL) AS house_no_2",
-            "IF(is_range, min_road.roadname, NULL) AS roadname",
-            "IF(is_range, min_road.roadtype, NULL) AS roadtype",
-            f"IF(is_range, NULL, '{MULTIPLE_ADDRESSES}') AS location_descriptor",
-        )
+
+
+def accept_resolutions(
+    lookup: Lookup, decisions: DataFrame, register: Register, methods: Collection[str] = METHODS
+) -> DataFrame:
+    """An update, with its ``method``, for each ambiguous property whose address the run left alone.
+
+    A property has the first of ``METHODS`` that fits it, and gets no update if that is not among
+    ``methods``. A merge or a range must pass the same checks as a record, or it is dropped. A note
+    changes only the location descriptor.
+    """
+    undecided = lacking(
+        decisions.where(f"outcome = '{AMBIGUOUS_MATCH}'").select("property_id", "address_id"),
+        decisions.where(f"outcome = '{VALID}'"),
+        "address_id",
+    )
+    ambiguous = having(ambiguous_links(lookup), undecided, "property_id")
+    merged = merge_compatible(ambiguous, lookup.records).withColumn("method", F.lit("MERGED"))
+    merged = stage(merged, "merged")
+    ranges = lacking(_ranges(ambiguous, lookup.records).where("is_range"), merged, "property_id")
+    ranges = stage(ranges.withColumn("method", F.lit("RANGE")), "ranges")
+    proposed = merged.unionByName(ranges, allowMissingColumns=True)
+    checked = as_register_addresses(proposed, register.suburbs, register.codes)
+    notes = (
+        lacking(undecided, proposed, "property_id")
+        .join(register.addresses, "address_id")
+        .withColumns({"method": F.lit("NOTE"), "location_descriptor": F.lit(MULTIPLE_ADDRESSES)})
     )
+    columns = ("property_id", "address_id", "method", *ADDRESS_VALUES)
+    valid = checked.where("suburb_valid AND types_valid")
+    resolutions = valid.select(*columns).union(notes.select(*columns))
+    return resolutions.where(F.col("method").isin(*methods))
 
 
 def resolve_exceptions(
@@ -120,6 +142,7 @@ def resolve_exceptions(
     * ``NUMBER_RANGE``: they are numbers on one road, which become a range such as 1-3.
     * ``MULTIPLE_ADDRESSES``: anything else. The location descriptor says so.
 
+    Records in different suburbs, known to the register or not, are always multiple addresses.
     The last three keep only the values that every record has. ``suburb_source`` says whether the
     suburb is the ``AUTHORITY``'s, was ``SUGGESTED`` by spelling, or stays as ``STORED``.
     ``types_guessed`` marks a type that neither the lists nor an alias could explain.
@@ -132,9 +155,10 @@ def resolve_exceptions(
     """
     rejected = stage(links(lookup).join(rejections(decisions), "property_id"), "rejected_links")
     records = _repaired(having(lookup.records, rejected, "unique_id"), register.suburbs, spellings)
-    present = (f"{name} IS NOT NULL AS has_{name}" for name in COMPONENTS)
+    present = (f"{name} IS NOT NULL AS has_{name}" for name in (*COMPONENTS, "place"))
     spans = _spans(rejected, records.selectExpr("*", *present), "exception_reason")
-    one_road = f"min_has_house_no_1 AND min_has_road_1_name AND {_agree([*_ROAD, 'suburb_id'])}"
+    same_road = _agree([*_ROAD, "place", "has_place"])
+    one_road = f"min_has_house_no_1 AND min_has_road_1_name AND {same_road}"
     stored = register.addresses.selectExpr(
         "address_id", "nullif(lot_no, '') AS lot_no", "suburb_id AS stored_suburb_id"
     )
@@ -142,11 +166,11 @@ def resolve_exceptions(
         "*",
         "greatest(max_house_no_1, max_house_no_2) AS last_number",
         f"""CASE WHEN record_count = 1 THEN 'SINGLE_RECORD'
-                 WHEN {_agree([*COMPONENTS, 'suburb_id'])} THEN 'MERGED'
+                 WHEN {_agree([*COMPONENTS, 'place'])} THEN 'MERGED'
                  WHEN NOT ({one_road}) THEN 'MULTIPLE_ADDRESSES'
                  WHEN last_number = min_house_no_1 THEN 'WHOLE_BUILDING'
                  ELSE 'NUMBER_RANGE' END AS method""",
-        """CASE WHEN min_suburb_id IS NULL OR min_suburb_id <> max_suburb_id THEN 'STORED'
+        """CASE WHEN min_suburb_id IS NULL OR min_place <> max_place THEN 'STORED'
                 WHEN max_suburb_valid THEN 'AUTHORITY'
                 ELSE 'SUGGESTED' END AS suburb_source""",
     )
@@ -165,6 +189,32 @@ def resolve_exceptions(
     )
 
 
+def _ranges(ambiguous: DataFrame, records: DataFrame) -> DataFrame:
+    """Per property with several records, whether they make a range, and its attributes."""
+    ends = records.selectExpr(
+        "unique_id",
+        "housenumberfirst IS NOT NULL AND roadname IS NOT NULL AS numbered",
+        """struct(upper(roadname) AS roadname, upper(roadtype) AS roadtype,
+                  upper(roadsuffix) AS roadsuffix, upper(suburbname) AS suburbname,
+                  postcode) AS road""",
+        "housenumberfirst AS first",
+        "greatest(housenumberfirst, housenumbersecond) AS last",
+    )
+    return (
+        _spans(ambiguous, ends)
+        .where("record_count > 1")
+        .selectExpr(
+            "property_id",
+            "address_id",
+            "record_count",
+            "min_numbered AND min_road = max_road AS is_range",
+            "min_first AS housenumberfirst",
+            "IF(max_last > min_first, max_last, NULL) AS housenumbersecond",
+            "min_road.*",
+        )
+    )
+
+
 def _spans(linked: DataFrame, records: DataFrame, *keys: str) -> DataFrame:
     """Per linked property, its ``record_count`` and each record column's ``min_`` and ``max_``."""
     values = [name for name in records.columns if name != "unique_id"]
@@ -197,6 +247,7 @@ def _repaired(records: DataFrame, suburbs: DataFrame, spellings: DataFrame) -> D
     """Records as register addresses that always pass the type rules, with a suburb where possible.
 
     A suggested suburb is taken only if either its name or its postcode is exactly the record's.
+    ``place`` tells suburbs apart even if they do not resolve. It is null if a record names none.
     """
     tidy = records.withColumns({name: folded(name) for name in text_columns(records.schema)})
     tidy = stage(tidy, "rejected_records")
@@ -206,6 +257,8 @@ def _repaired(records: DataFrame, suburbs: DataFrame, spellings: DataFrame) -> D
         .selectExpr("suburb_name AS suburbname", "postcode", "suggested_suburb_id")
     )
     checked = with_suburb(with_types(tidy, spellings).withColumns(_type_fallbacks()), suburbs)
+    suburb = "IF(suburb_valid, suburb_id, suggested_suburb_id)"
+    as_written = "concat(postcode, ' ', nvl(suburbname, ''))"
     return (
         with_components(checked)
         .fillna(0, ["postcode"])
@@ -213,7 +266,8 @@ def _repaired(records: DataFrame, suburbs: DataFrame, spellings: DataFrame) -> D
         .selectExpr(
             "unique_id",
             *COMPONENTS,
-            "IF(suburb_valid, suburb_id, suggested_suburb_id) AS suburb_id",
+            f"{suburb} AS suburb_id",
+            f"coalesce(string({suburb}), nullif({as_written}, '0 ')) AS place",
             "suburb_valid",
             "types_guessed",
         )

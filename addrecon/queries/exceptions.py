@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from addrecon.operators import diagnosis, matching, reports, resolution, type_lists, updates
 from addrecon.operators.candidates import candidate_lots, select_candidates
 from addrecon.operators.lookup import AuthoritySnapshot, look_up
+from addrecon.operators.validation import CHECKED_ATTRIBUTES
 from addrecon.queries import steps
 from addrecon.queries.common import DEFAULTS, register_and_lookup
 from addrecon.schemas import ADDRESS_ATTRIBUTES
@@ -30,16 +31,16 @@ def party_outcome_cube(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
     """A run's results by responsible party and outcome, with subtotals."""
-    register, lookup = register_and_lookup(spark, data_dir, settings)
-    return reports.party_outcome_cube(lookup.candidates, matching.decide(lookup, register))
+    register, lookup = register_and_lookup(spark, data_dir, settings, CHECKED_ATTRIBUTES)
+    return reports.party_outcome_cube(lookup.candidates, matching.outcomes(lookup, register))
 
 
 def review_sample(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
     """A repeatable random sample of 100 properties per outcome, for spot checks."""
-    register, lookup = register_and_lookup(spark, data_dir, settings)
-    return reports.sample_per_outcome(matching.decide(lookup, register))
+    register, lookup = register_and_lookup(spark, data_dir, settings, CHECKED_ATTRIBUTES)
+    return reports.sample_per_outcome(matching.outcomes(lookup, register))
 
 
 def shared_address_conflicts(
@@ -88,7 +89,7 @@ def merge_compatible_matches(
 ) -> DataFrame:
     """One address for each ambiguous property whose records agree wherever they have a value."""
     _, lookup = register_and_lookup(spark, data_dir, settings)
-    return resolution.merge_compatible(lookup)
+    return resolution.merge_compatible(matching.ambiguous_links(lookup), lookup.records)
 
 
 def propose_number_ranges(
@@ -96,7 +97,7 @@ def propose_number_ranges(
 ) -> DataFrame:
     """A house number range, or else a note, for each property with several records."""
     _, lookup = register_and_lookup(spark, data_dir, settings, resolution.RANGE_ATTRIBUTES)
-    return resolution.propose_ranges(lookup)
+    return resolution.propose_ranges(matching.ambiguous_links(lookup), lookup.records)
 
 
 def resolve_remaining_exceptions(
