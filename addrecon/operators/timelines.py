@@ -81,6 +81,23 @@ def record_changes(sightings: DataFrame) -> DataFrame:
     )
 
 
+def extend_record_changes(known: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The ``record_changes`` of the sighted records, going on from any ``known`` ones before them.
+
+    A known record's last sighting is all that the next has to be compared with.
+    """
+    last = known.selectExpr("objectid", "last_seen_at AS sent_at", *STREET)
+    before = known.selectExpr("objectid", "struct(sightings, first_seen_at, changes) AS known")
+    return (
+        record_changes(sightings.unionByName(last, allowMissingColumns=True))
+        .join(before, "objectid", "left")
+        .withColumn("sightings", F.expr("sightings + nvl(known.sightings - 1, 0)"))
+        .withColumn("first_seen_at", F.expr("nvl(known.first_seen_at, first_seen_at)"))
+        .withColumn("changes", F.expr("changes + nvl(known.changes, 0)"))
+        .drop("known")
+    )
+
+
 def first_followups(mentions: DataFrame, within: timedelta) -> DataFrame:
     """For each propid of a lot answer, the earliest address lookup at most ``within`` later.
 

@@ -66,25 +66,53 @@ class StreamJob:
 
 
 class History:
-    """An append-only table of what each batch brought."""
+    """An append-only table of what each batch brought.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    Every ``fan_in`` batches are merged into one part, every ``fan_in`` of those again, and so on.
+    So a reader opens few parts, and a row is rewritten a logarithmic number of times. Parts are
+    sorted by ``order``, which lets a filter on that column skip most of their files.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, order: str, fan_in: int = 8) -> None:
         self._table = PublishedTable(spark, path, "batch")
+        self._order = order
+        self._fan_in = fan_in
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch and return it as stored."""
-        return self._table.publish(rows, batch_label(batch_id))
+        last = batch_label(batch_id)
+        stored = self._table.publish(rows.sortWithinPartitions(self._order), f"{last}-{last}")
+        span = 1
+        while (batch_id + 1) % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        if span > 1:
+            first = batch_label(batch_id + 1 - span)
+            merged = f"{first}-{last}"
+            parts = [label for label in self._table.labels() if first <= label != merged]
+            self._table.publish(self._read(parts).orderBy(self._order), merged)
+        return stored
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        return self._table.read_all().drop("batch")
+        return self._read(self._table.labels())
+
+    def _read(self, labels: Sequence[str]) -> DataFrame:
+        """Read the parts, named ``<first batch>-<last batch>``, that no other covers."""
+        widest = dict(sorted(label.split("-") for label in labels))
+        live, covered = [], ""
+        for first, last in widest.items():
+            if first > covered:
+                live.append(f"{first}-{last}")
+                covered = last
+        return self._table.read_all(live).drop("batch")
 
 
 class KeyedTable:
     """A stored table with one row per key, into which each batch merges its rows.
 
     A batch writes only its own rows, and a reader takes the latest of each key. After
-    ``compact_after`` batches the whole table is written again, which keeps reading cheap.
+    ``compact_after`` batches the whole table is written again in key order, which keeps reading
+    cheap and lets a filter on the first key skip most files.
     """
 
     _WHOLE = "_whole"
@@ -99,11 +127,11 @@ class KeyedTable:
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace the rows of one batch, which holds each key at most once."""
         label = batch_label(batch_id)
-        earlier = self._live([other for other in self._table.labels() if other < label])
+        earlier = self._before(batch_id)
         if len(earlier) >= self._compact_after:
             rows = self._latest(
                 rows.withColumn("batch", F.lit(label)).unionByName(self._table.read_all(earlier))
-            )
+            ).orderBy(*self._keys)
             label += self._WHOLE
         self._table.publish(rows, label)
 
@@ -111,6 +139,21 @@ class KeyedTable:
         """The table as of the last finished batch."""
         return self._latest(self._table.read_all(self._live(self._table.labels())))
 
+    def read_before(
+        self, batch_id: int, wanted: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame | None:
+        """The table as a batch found it, even if that batch is being replayed; ``None`` at first.
+
+        ``wanted`` chooses rows by their keys, before they are shuffled to find the latest.
+        """
+        earlier = self._before(batch_id)
+        return self._latest(wanted(self._table.read_all(earlier))) if earlier else None
+
+    def _before(self, batch_id: int) -> list[str]:
+        return self._live(
+            [label for label in self._table.labels() if label < batch_label(batch_id)]
+        )
+
     def _live(self, labels: list[str]) -> list[str]:
         start = max((label for label in labels if label.endswith(self._WHOLE)), default="")
         return [label for label in labels if label >= start]

@@ -22,8 +22,9 @@ from addrecon.operators.validation import as_register_addresses
 from addrecon.schemas import ADDRESS_ATTRIBUTES, ADDRESS_VALUES, SCHEMAS
 from addrecon.settings import RunSettings
 from addrecon.sources.extract import Register
+from addrecon.sources.published import PublishedTable
 from addrecon.sources.scratch import stage
-from addrecon.streaming.job import History, KeyedTable, StreamJob
+from addrecon.streaming.job import History, KeyedTable, StreamJob, batch_label
 
 
 def queue_transacted(
@@ -45,12 +46,12 @@ def queue_transacted(
     properties = acquired.select("property_id").distinct()
     lots = with_lot_keys(properties, register.property_lots, register.lots)
     lots = stage(lots.distinct(), "acquired_lots")
-    dealings = History(events.sparkSession, f"{output_dir}/dealings")
-    queue = History(events.sparkSession, f"{output_dir}/queue")
+    dealings = PublishedTable(events.sparkSession, f"{output_dir}/dealings", "batch")
+    queue = History(events.sparkSession, f"{output_dir}/queue", "property_id")
 
     def enqueue(batch: DataFrame, batch_id: int) -> None:
         counted = (
-            acquired.join(dealings.append(batch, batch_id), EVENT_ID)
+            acquired.join(dealings.publish(batch, batch_label(batch_id)), EVENT_ID)
             .groupBy("property_id", PARTY, "address_id")
             .agg(
                 F.count("*").alias("events"),

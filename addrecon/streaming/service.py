@@ -25,8 +25,12 @@ from addrecon.operators.responses import (
 )
 from addrecon.operators.skew import having
 from addrecon.sources.published import PublishedTable
+from addrecon.sources.scratch import stage
 from addrecon.streaming.job import History, KeyedTable, StreamJob, batch_label
 
+#: Records and their sightings are stored in the order of this many buckets of their ids.
+RECORD_BUCKETS = 4096
+
 
 def monitor_health(responses: DataFrame, output_dir: str) -> StreamJob:
     """Keep the responses, retries, failures and latency of each layer and clock hour."""
@@ -63,7 +67,7 @@ def track_outages(
     of time instead. Those that ended more than ``gap`` before a batch's first failure are kept.
     """
     spark = responses.sparkSession
-    history = History(spark, f"{output_dir}/failures")
+    history = History(spark, f"{output_dir}/failures", "sent_at")
     spells = PublishedTable(spark, f"{output_dir}/spells", "batch")
 
     def regroup(batch: DataFrame, batch_id: int) -> None:
@@ -87,19 +91,35 @@ def track_outages(
 
 
 def track_record_changes(responses: DataFrame, output_dir: str) -> StreamJob:
-    """Keep, for each authority record, its latest street address and how often that has changed."""
+    """Keep, for each authority record, its latest street address and how often that has changed.
+
+    Sightings that come in order extend a record's stored row. The history is read only for the
+    records that got a late one, and both tables only in the buckets of the records concerned.
+    """
     spark = responses.sparkSession
-    history = History(spark, f"{output_dir}/sightings")
-    records = KeyedTable(spark, f"{output_dir}/records", ["objectid"])
+    history = History(spark, f"{output_dir}/sightings", "bucket")
+    records = KeyedTable(spark, f"{output_dir}/records", ["bucket", "objectid"])
+    bucket = F.pmod(F.hash("objectid"), F.lit(RECORD_BUCKETS)).alias("bucket")
 
     def recount(batch: DataFrame, batch_id: int) -> None:
         arrived = history.append(batch, batch_id)
-        touched = having(history.read(), arrived, "objectid")
-        records.merge(timelines.record_changes(touched), batch_id)
+        stored = records.read_before(batch_id, lambda rows: _of_records(rows, arrived))
+        if stored is None:
+            changed = timelines.record_changes(arrived)
+        else:
+            news = arrived.groupBy("objectid").agg(F.min("sent_at").alias("news_at"))
+            stored = stage(stored.join(news, "objectid"), "touched_records")
+            late = stored.where("news_at <= last_seen_at")
+            in_order = arrived.join(late, "objectid", "left_anti")
+            sightings = in_order.unionByName(_of_records(history.read(), late))
+            changed = timelines.extend_record_changes(
+                stored.where("news_at > last_seen_at"), sightings
+            )
+        records.merge(changed.select("*", bucket), batch_id)
 
     answered = identified_records(unpack(responses, ADDRESS_LAYER))
-    sightings = answered.select("objectid", *ANSWER_ORDER, *timelines.STREET)
-    return StreamJob(sightings, recount, records.read, output_dir)
+    sightings = answered.select("objectid", *ANSWER_ORDER, *timelines.STREET, bucket)
+    return StreamJob(sightings, recount, lambda: records.read().drop("bucket"), output_dir)
 
 
 def pair_followups(
@@ -111,7 +131,7 @@ def pair_followups(
     first row up to its last, so only that stretch of the history is read.
     """
     spark = responses.sparkSession
-    history = History(spark, f"{output_dir}/mentions")
+    history = History(spark, f"{output_dir}/mentions", "sent_at")
     followups = KeyedTable(spark, f"{output_dir}/followups", ["response_id", "propid"])
 
     def pair(batch: DataFrame, batch_id: int) -> None:
@@ -135,3 +155,10 @@ def pair_followups(
         .select("response_id", "sent_at", F.lit(True), F.explode(requested_keys(ADDRESS_LAYER)))
     )
     return StreamJob(answered.union(asked), pair, followups.read, output_dir)
+
+
+def _of_records(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of the ``wanted`` records. Their buckets reach the files as a filter."""
+    (buckets,) = wanted.agg(F.collect_set("bucket")).first()
+    listed = ", ".join(map(str, buckets)) or "NULL"
+    return having(rows.where(f"bucket IN ({listed})"), wanted, "objectid")

@@ -9,11 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from addrecon.operators.lookup import AuthoritySnapshot
+from addrecon.operators.skew import having
 from addrecon.queries.common import DEFAULTS
 from addrecon.sources.extract import read_register, table_path
 from addrecon.streaming import service
 from addrecon.streaming.feed import read_feed
-from addrecon.streaming.job import KeyedTable, StreamJob
+from addrecon.streaming.job import History, KeyedTable, StreamJob
 from addrecon.streaming.register import queue_transacted, repair_new_properties
 from tests.compare import bag, defined_rows
 from tests.extracts import AS_OF, answer, arrow_table, response
@@ -145,3 +146,37 @@ def test_keyed_table_is_the_same_after_compaction_and_replay(spark, tmp_path):
         )
     assert sorted(table.read().collect()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)]
     assert all("000000000004" in path for path in table.read().inputFiles())
+
+
+def test_history_is_compacted_in_tiers_and_survives_replay(spark, tmp_path):
+    history = History(spark, str(tmp_path), "id", fan_in=2)
+    for batch_id in (0, 1, 1, 2, 3, 3, 4, 5, 6):
+        history.append(spark.range(batch_id, batch_id + 1), batch_id)
+    assert sorted(row.id for row in history.read().collect()) == list(range(7))
+    assert len({path.rpartition("/")[0] for path in history.read().inputFiles()}) == 3
+
+
+def test_a_batch_rereads_only_the_history_of_records_with_a_late_row(spark, tmp_path, monkeypatch):
+    feed = Feed(spark, tmp_path, "service_response")
+    job, reread = service.track_record_changes(feed.stream, feed.output_dir), []
+
+    def counting_join(rows, wanted, key):
+        if "response_id" in rows.columns:
+            plan = rows._jdf.queryExecution().executedPlan().toString()
+            reread.append((rows.count(), "EqualTo(bucket" in plan))
+        return having(rows, wanted, key)
+
+    def sight(day, objectids, roadname):
+        body = answer(*({"objectid": objectid, "roadname": roadname} for objectid in objectids))
+        feed.deliver(response(day, body, layer="address", sent_at=AS_OF + timedelta(days=day)))
+        job.catch_up()
+
+    monkeypatch.setattr(service, "having", counting_join)
+    sight(1, range(200), "GORSE")
+    sight(3, [7, 8], "MILL")
+    sight(2, [7], "POND")
+    assert reread == [(0, False), (3, True)]
+    changed = job.result().where("changes > 0").select(
+        "objectid", "sightings", "roadname", "changes"
+    )
+    assert sorted(changed.collect()) == [(7, 3, "MILL", 2), (8, 2, "MILL", 1)]
