@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from addrecon.functions.addresses import address_label
 from addrecon.functions.text import fingerprint
 from addrecon.functions.times import moment, time_text
 from addrecon.operators.matching import VALID
@@ -79,14 +83,19 @@ def change_log(addresses: DataFrame, revised: DataFrame) -> DataFrame:
 def restored_rows(addresses: DataFrame, changes: DataFrame) -> DataFrame:
     """The rows that one run's change log names, with every old value put back.
 
-    An address whose version has moved on since that run is left out, so that later work on it
-    is not lost.
+    An address is left out unless every value that the run wrote still stands, its time and version
+    included. A version alone would not do, since another run may have reached the same number.
     """
     undo = changes.groupBy("address_id").agg(
         F.expr("map_from_entries(collect_list(struct(column_name, old_value))) AS old"),
-        F.expr("max(IF(column_name = 'version_no', bigint(new_value), NULL)) AS version_no"),
+        F.expr("collect_list(struct(column_name, new_value)) AS written"),
+    )
+    now = F.map_from_arrays(F.lit(list(UPDATED_COLUMNS)), _values_as_text())
+    stands = F.forall(
+        "written", lambda change: now[change.column_name].eqNullSafe(change.new_value)
     )
-    return addresses.join(undo, ["address_id", "version_no"]).selectExpr(
+    untouched = addresses.join(undo, "address_id").where(stands)
+    return untouched.selectExpr(
         *(
             f"IF(map_contains_key(old, '{name}'), old['{name}']::{data_type}, {name}) AS {name}"
             for name, data_type in addresses.dtypes
@@ -94,6 +103,42 @@ def restored_rows(addresses: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def newer_rows(addresses: DataFrame, published: DataFrame) -> DataFrame:
+    """The addresses that ``published`` lacks, or holds with an earlier version or time."""
+    stamp = "struct(coalesce(version_no, 0) AS version_no, update_date)"
+    known = published.selectExpr("address_id", f"{stamp} AS known")
+    compared = addresses.join(known, "address_id", "left")
+    return compared.where(f"nvl({stamp} > known, true)").drop("known")
+
+
+def address_history(tables: Sequence[tuple[str, str | None, DataFrame]]) -> DataFrame:
+    """Every state of every address, from successive tables given with their names and their bases.
+
+    A table gives an address a row if it is the first to hold it or has changed its version.
+    """
+    states = (
+        addresses.select(
+            "address_id",
+            F.lit(name).alias("run_id"),
+            F.lit(base).cast("string").alias("base_run_id"),
+            F.lit(position).alias("position"),
+            "version_no",
+            "suburb_id",
+            address_label().alias("address"),
+        )
+        for position, (name, base, addresses) in enumerate(tables)
+    )
+    in_order = Window.partitionBy("address_id").orderBy("position")
+    return (
+        reduce(DataFrame.union, states)
+        .withColumn("before", F.lag(F.struct("version_no")).over(in_order))
+        .where("before IS DISTINCT FROM struct(version_no)")
+        .withColumn("position", F.lead("run_id").over(in_order))
+        .withColumnRenamed("position", "superseded_by")
+        .drop("before")
+    )
+
+
 def shared_address_conflicts(updates: DataFrame, properties: DataFrame) -> DataFrame:
     """Addresses with several updates: who wins, how many versions compete and how many lose."""
     contested = (

@@ -3,6 +3,8 @@
 Every step stores its result under the run id before the next begins, and a step that is already
 stored is read instead of repeated. A run that stopped is therefore resumed by starting it again
 with the same input, ``as_of`` and output folder. Starting a finished run again changes nothing.
+
+Runs into one folder build on each other: each starts from the addresses published there last.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -30,14 +33,27 @@ from addrecon.settings import RunSettings
 from addrecon.sources.extract import REGISTER_TABLES, Register, check_schemas, read_register
 from addrecon.sources.filesystem import FileSystem
 from addrecon.sources.published import PublishedTable
+from addrecon.sources.scratch import stage
+from addrecon.sources.service import LoggedLookups, Service
 
 log = logging.getLogger(__name__)
 
+#: The name of the address table that a run is given, as opposed to one that was published.
+INITIAL = "initial"
+
 
 class RunConflict(RuntimeError):
     """A run cannot go on without contradicting what its output folder already holds."""
 
 
+class Claim(NamedTuple):
+    """How a run began: its settings' digest, its base table, and the table then published last."""
+
+    digest: str
+    base: str
+    head: str
+
+
 class RunOutputs:
     """The tables of an output folder. Each keeps the rows of every run under its run id."""
 
@@ -53,15 +69,63 @@ class RunOutputs:
         self.run_log = PublishedTable(spark, f"{output_dir}/run_log")
         self.change_log = PublishedTable(spark, f"{output_dir}/change_log")
         self.addresses = PublishedTable(spark, f"{output_dir}/addresses")
-
-    def claim(self, settings: RunSettings) -> None:
-        """Tie the run id to these settings, so that a run is never resumed under other rules."""
-        files, prefix = FileSystem(self.spark, self._started), f"{self._started}/{settings.run_id}"
-        claims = files.glob(f"{prefix}.*")
-        if not claims:
-            files.create(f"{prefix}.{settings.digest}")
-        elif not claims[0].endswith(settings.digest):
-            raise RunConflict(f"run {settings.run_id} was started with other settings")
+        self.resolutions = PublishedTable(spark, f"{output_dir}/staging/resolutions")
+        self.unresolved = PublishedTable(spark, f"{output_dir}/reports/unresolved")
+        self.moves = PublishedTable(spark, f"{output_dir}/staging/moves")
+        self.register = PublishedTable(spark, f"{output_dir}/register")
+        self._lookups = f"{output_dir}/lookups"
+
+    def head(self) -> str:
+        """The name of the address table that was published last."""
+        return [INITIAL, *self.addresses.labels()][-1]
+
+    def claims(self) -> dict[str, Claim]:
+        """The claim of every run that has begun."""
+        paths = FileSystem(self.spark, self._started).glob(f"{self._started}/*.*.*.*")
+        names = (path.rpartition("/")[2].split(".") for path in paths)
+        return {run_id: Claim(*claim) for run_id, *claim in names}
+
+    def claim(self, run_id: str, digest: str, base: str | None = None) -> Claim:
+        """Tie a run id to its settings and its base table, so that no restart can change either.
+
+        Without ``base``, a new run takes the table published last and a resumed run keeps its own.
+        """
+        claim = self.claims().get(run_id)
+        if claim is None:
+            if base not in (None, INITIAL, *self.addresses.labels()):
+                raise RunConflict(f"no addresses were published as {base}")
+            claim = Claim(digest, base or self.head(), self.head())
+            name = ".".join([run_id, *claim])
+            FileSystem(self.spark, self._started).create(f"{self._started}/{name}")
+        if claim.digest != digest:
+            raise RunConflict(f"run {run_id} was started with other settings")
+        if base not in (None, claim.base):
+            raise RunConflict(f"run {run_id} was started from {claim.base}, not from {base}")
+        return claim
+
+    def publish_addresses(self, addresses: DataFrame, run_id: str, after: str) -> DataFrame:
+        """Publish a run's table once, as the successor of ``after`` and of no later run's."""
+
+        def checked() -> DataFrame:
+            head = self.head()
+            hidden = [label for label in self.addresses.labels() if label > run_id]
+            if hidden or head != after:
+                raise RunConflict(f"run {run_id} would hide the addresses of {[head, *hidden][-1]}")
+            return addresses
+
+        return self.addresses.publish_once(checked, run_id)
+
+    def lookups(self, run_id: str, service: Service) -> LoggedLookups:
+        """An authority that asks ``service`` and logs every attempt under the run id."""
+        return LoggedLookups(self.spark, service, f"{self._lookups}/run_id={run_id}")
+
+    def history(self, initial: DataFrame) -> DataFrame:
+        """Every state of every address, from the ``initial`` table through all published."""
+        claims, tables = self.claims(), [(INITIAL, None, initial)]
+        for label in self.addresses.labels():
+            base = claims[label].base if label in claims else tables[-1][0]
+            tables.append((label, base, self.addresses.read(label)))
+        return updates.address_history(tables)
 
     def exception_changes(self) -> DataFrame:
         """Compare the exception reports with the two greatest run ids. A lone report is all new."""
@@ -90,7 +154,7 @@ class AddressUpdate:
         """
         run_id = self.settings.run_id
         log.info("run %s started by %s", run_id, self.settings.operator)
-        self.outputs.claim(self.settings)
+        self.outputs.claim(run_id, self.settings.digest)
         if self.candidates.isEmpty():
             # The empty reports are still filed, or an earlier run's would pass for the latest.
             idle = replace(self, authority=AuthoritySnapshot.empty(self.outputs.spark))
@@ -132,7 +196,10 @@ class AddressUpdate:
     @cached_property
     def decisions(self) -> DataFrame:
         """The stored outcome of every matched property, which the reports and the updates share."""
-        return self._once(self.outputs.decisions, lambda: decide(self.lookup, self.register))
+        return self._once(
+            self.outputs.decisions,
+            lambda: decide(self.lookup, self.register, self.authority.doubts),
+        )
 
     @property
     def updates(self) -> DataFrame:
@@ -166,17 +233,11 @@ class AddressUpdate:
         return entry.first()
 
     def publish(self) -> DataFrame:
-        """Make the updated address table visible in one step, unless a later run already has."""
-
-        def updated_table() -> DataFrame:
-            newest = max(self.outputs.addresses.labels(), default="")
-            if newest > self.settings.run_id:
-                raise RunConflict(
-                    f"run {self.settings.run_id} would hide the addresses of {newest}"
-                )
-            return updates.apply_updates(self.register.addresses, self.updates, self.settings)
-
-        return self._once(self.outputs.addresses, updated_table)
+        """Publish the updated addresses in one step, unless another run has since the start."""
+        run_id = self.settings.run_id
+        head = self.outputs.claim(run_id, self.settings.digest).head
+        updated = updates.apply_updates(self.register.addresses, self.updates, self.settings)
+        return self.outputs.publish_addresses(updated, run_id, after=head)
 
     def _once(self, table: PublishedTable, build: Callable[[], DataFrame]) -> DataFrame:
         return table.publish_once(build, self.settings.run_id)
@@ -188,8 +249,8 @@ def run_address_update(
     output_dir: str,
     settings: RunSettings,
     *,
-    authority: Authority | None = None,
-    addresses: DataFrame | None = None,
+    authority: Authority | Service | None = None,
+    base: str | None = None,
     publish: bool = True,
     log_changes: bool = False,
 ) -> AddressUpdate:
@@ -201,24 +262,32 @@ def run_address_update(
         output_dir: The folder for staging tables, reports, the run log and published addresses.
         settings: The run time, the operator's name and the selection rules.
         authority: What answers the lookups; by default the extract's two snapshot tables.
-        addresses: An address table to use in place of the extract's, such as the one that an
-            earlier run published.
+            The requests to a live service are logged under the run id, and none is sent twice.
+        base: The run whose published addresses to start from, or ``INITIAL`` for the extract's
+            alone. By default it is the table published last. Addresses that are new or newer in
+            the extract are taken from there.
         publish: Whether to go on to publish once the reports are written.
         log_changes: Whether to write the change log, which ``undo_run`` needs.
     """
     check_schemas(
         spark, input_dir, [*REGISTER_TABLES.values(), *(() if authority else AUTHORITY_TABLES)]
     )
-    register = read_register(spark, input_dir)
-    if addresses is not None:
-        register = replace(register, addresses=addresses)
+    register, outputs = read_register(spark, input_dir), RunOutputs(spark, output_dir)
+    base = outputs.claim(settings.run_id, settings.digest, base).base
+    if base != INITIAL:
+        published = outputs.addresses.read(base)
+        newer = stage(updates.newer_rows(register.addresses, published), "newer_addresses")
+        register = replace(register, addresses=updates.replace_rows(published, newer))
+    if isinstance(authority, Service):
+        authority = outputs.lookups(settings.run_id, authority)
     authority = authority or AuthoritySnapshot.read(spark, input_dir)
-    job = AddressUpdate(register, authority, RunOutputs(spark, output_dir), settings)
+    job = AddressUpdate(register, authority, outputs, settings)
     job.run(publish=publish, log_changes=log_changes)
     return job
 
 
 def undo_run(outputs: RunOutputs, run_id: str, current: DataFrame) -> DataFrame:
-    """Publish the ``current`` addresses with the changes in one run's change log taken back."""
+    """Publish, once, the ``current`` addresses with one run's change log taken back."""
     restored = updates.restored_rows(current, outputs.change_log.read(run_id))
-    return outputs.addresses.publish(updates.replace_rows(current, restored), f"{run_id}_undone")
+    undone = partial(updates.replace_rows, current, restored)
+    return outputs.addresses.publish_once(undone, f"{run_id}_undone")

@@ -7,7 +7,7 @@ nothing that a reader may be using is overwritten or deleted. A table has one wr
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
@@ -29,13 +29,23 @@ class PublishedTable:
 
     def publish(self, rows: DataFrame, label: str) -> DataFrame:
         """Make ``rows`` the label's content, in place of any before, and return them as stored."""
-        taken = [_version(folder) for folder in self._files.glob(self._folder("*", "*"))]
-        folder = self._folder(label, max(taken, default=0) + 1)
+        folder = self._next_folder(label)
         rows.write.parquet(folder)
         self._files.create(f"{folder}/{MARKER}")
         self._schemas[label] = rows.schema
         return self._spark.read.schema(rows.schema).parquet(folder)
 
+    def publish_parts(self, parts: Mapping[str, DataFrame], label: str) -> None:
+        """Make several tables the label's content under one marker, so all are visible or none."""
+        folder = self._next_folder(label)
+        for name, rows in parts.items():
+            rows.write.parquet(f"{folder}/{name}")
+        self._files.create(f"{folder}/{MARKER}")
+
+    def read_part(self, name: str, label: str | None = None) -> DataFrame:
+        """One of the tables that ``publish_parts`` wrote; by default under the last label."""
+        return self._spark.read.parquet(f"{self._locate(label)[1]}/{name}")
+
     def publish_once(self, build: Callable[[], DataFrame], label: str) -> DataFrame:
         """The label's content, which is built and published only if there is none yet."""
         return self.read(label) if label in self.labels() else self.publish(build(), label)
@@ -46,11 +56,8 @@ class PublishedTable:
 
     def read(self, label: str | None = None) -> DataFrame:
         """The content of a label; by default that of the label published last."""
-        folders = self._readable_folders()
-        label = label or next(reversed(folders))
-        if label not in folders:
-            raise FileNotFoundError(f"{self.path} has no published {self._label_column} {label}")
-        return self._spark.read.schema(self._schema(label, folders[label])).parquet(folders[label])
+        label, folder = self._locate(label)
+        return self._spark.read.schema(self._schema(label, folder)).parquet(folder)
 
     def read_all(self, labels: Sequence[str] | None = None) -> DataFrame:
         """The content of several labels, by default all, with the label as a last column."""
@@ -65,6 +72,17 @@ class PublishedTable:
     def _folder(self, label: str, version: int | str) -> str:
         return f"{self.path}/{self._label_column}={label}/version={version}"
 
+    def _next_folder(self, label: str) -> str:
+        taken = [_version(folder) for folder in self._files.glob(self._folder("*", "*"))]
+        return self._folder(label, max(taken, default=0) + 1)
+
+    def _locate(self, label: str | None) -> tuple[str, str]:
+        folders = self._readable_folders()
+        label = label or next(reversed(folders))
+        if label not in folders:
+            raise FileNotFoundError(f"{self.path} has no published {self._label_column} {label}")
+        return label, folders[label]
+
     def _current_folders(self) -> dict[str, str]:
         markers = self._files.glob(f"{self._folder('*', '*')}/{MARKER}")
         folders = sorted((marker.removesuffix(f"/{MARKER}") for marker in markers), key=_version)

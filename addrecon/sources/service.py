@@ -1,40 +1,68 @@
 """Lookups at the authority's live service, sent from the executors.
 
-Keys are packed into requests by Spark, a fixed number of tasks sends them, and the answers are
-staged before anything reads them, so no later step causes a request to be sent again.
+Keys are packed into requests by Spark, and a fixed number of tasks sends them in waves. Every
+attempt is logged before anything reads it, so neither a later step nor a restart sends a request
+that has been answered.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Generator, Iterator, Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
 from functools import reduce
 from http.client import HTTPException
-from time import sleep
+from time import monotonic, sleep
+from typing import Protocol, runtime_checkable
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import urlopen
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from addrecon.operators import responses
 from addrecon.operators.requests import ADDRESS_LAYER, BATCH_SIZE, LOT_LAYER, Layer, request_batches
-from addrecon.sources.scratch import stage
+from addrecon.operators.skew import having, lacking
+from addrecon.schemas import SCHEMAS
+from addrecon.sources.published import PublishedTable
+from addrecon.sources.scratch import scratch_folder, stage
+from addrecon.sources.shipping import ship_package
 
 #: Sends one request, given the layer's name and the query parameters. Returns status and body,
 #: and raises ``OSError`` if nothing came back.
 Fetch = Callable[[str, Mapping[str, str]], tuple[int, str]]
 
-_PAGES = "request_id bigint, sent_at timestamp_ntz, body string, error string"
+LOG_SCHEMA = SCHEMAS["service_response"]
+
+_LAYERS = (LOT_LAYER, ADDRESS_LAYER)
+
+# A response id is its request's id times this, plus its attempt.
+_IDS_PER_REQUEST = 1_000_000
 
 
 class ServiceError(RuntimeError):
     """The service gave no complete, readable answer. Going on would treat known lots as unknown."""
 
 
+class QuotaReached(ServiceError):
+    """A start of the job has sent as many requests as it was allowed. Another start goes on."""
+
+
+@runtime_checkable
+class Service(Protocol):
+    """Whatever sends requests: ``wave_size`` at a time, of at most ``batch_size`` keys each."""
+
+    batch_size: int
+    wave_size: int
+
+    def send(self, requests: DataFrame, layer: Layer) -> DataFrame:
+        """The log rows for requests with ``request_id``, ``where_clause`` and past ``attempts``."""
+
+
 @dataclass(frozen=True)
 class HttpFetch:
     """A ``Fetch`` that makes GET requests to the URL of each layer, ``lot`` and ``address``."""
@@ -56,7 +84,7 @@ class HttpFetch:
 
 @dataclass(frozen=True)
 class LookupService:
-    """An ``Authority`` that asks a service. Executors must be able to import this package.
+    """A ``Service`` that retries and pages. As an ``Authority``, it logs to a scratch folder.
 
     Attributes:
         fetch: Sends one request.
@@ -64,7 +92,7 @@ class LookupService:
         pause_seconds: How long a connection rests after each request.
         max_attempts: How often a request is tried before the job fails.
         connections: How many tasks send requests at a time.
-        requests_per_task: The answers are staged whenever each connection has sent this many
+        requests_per_task: The answers are logged whenever each connection has sent this many
             requests, which bounds the work that a lost executor takes with it.
     """
 
@@ -75,97 +103,186 @@ class LookupService:
     connections: int = 4
     requests_per_task: int = 500
 
+    doubts = None
+
+    @property
+    def wave_size(self) -> int:
+        """The requests between two writes of the log."""
+        return self.connections * self.requests_per_task
+
     def lot_xref(self, lot_keys: DataFrame) -> DataFrame:
         """The cross-reference rows for the ``ptlotsecpn`` values in ``lot_keys``."""
-        return self._look_up(lot_keys, LOT_LAYER)
+        return self._in_scratch(lot_keys.sparkSession).lot_xref(lot_keys)
 
     def principal_addresses(self, propids: DataFrame) -> DataFrame:
         """The principal records for the ``propid`` values in ``propids``."""
-        return self._look_up(propids, ADDRESS_LAYER)
+        return self._in_scratch(propids.sparkSession).principal_addresses(propids)
 
-    def _look_up(self, keys: DataFrame, layer: Layer) -> DataFrame:
-        requests = stage(request_batches(keys, layer, self.batch_size), f"{layer.name}_requests")
-        wave = self.connections * self.requests_per_task
-        pages = [
-            self._send(requests.where(f"batch_no > {sent} AND batch_no <= {sent + wave}"), layer)
-            for sent in range(0, max(requests.count(), 1), wave)
-        ]
-        log = reduce(DataFrame.union, pages).selectExpr(
-            "request_id AS response_id",
-            f"'{layer.name}' AS layer",
-            "sent_at",
-            "200 AS status_code",
-            "body",
-        )
-        unpacked = stage(responses.unpack(log, layer), f"{layer.name}_answers")
-        # Leaving out one record could make an ambiguous match look single, so none may be bad.
-        bad = unpacked.where(~responses.is_usable() | unpacked.bad_feature.isNotNull()).first()
-        if bad:
-            raise ServiceError(
-                f"{layer.name} request {bad.response_id}: unreadable {bad.bad_feature or 'body'}"
-            )
-        return responses.good_features(unpacked).select(*layer.schema.names)
-
-    def _send(self, requests: DataFrame, layer: Layer) -> DataFrame:
-        """Send the requests and stage a row per page of each answer."""
-
-        def send(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            # A failure is reported as a row. Raised here, Spark would retry the task and with it
-            # every request that had already been answered.
-            for frame in frames:
-                for request_id, where_clause in zip(frame.batch_no, frame.where_clause):
-                    try:
-                        for body in self.pages(layer, where_clause):
-                            yield _page(request_id, body=body)
-                    except ServiceError as error:
-                        yield _page(request_id, error=str(error))
-                        return
-
-        spread = requests.repartitionByRange(self.connections, "batch_no")
-        pages = stage(spread.mapInPandas(send, _PAGES), f"{layer.name}_pages")
-        failed = pages.where("error IS NOT NULL").first()
-        if failed:
-            raise ServiceError(f"{layer.name} request {failed.request_id}: {failed.error}")
-        return pages
-
-    def pages(self, layer: Layer, where_clause: str) -> Iterator[str]:
-        """The bodies that answer one request, following on while the service leaves some out."""
+    def send(self, requests: DataFrame, layer: Layer) -> DataFrame:
+        """The log rows of the requests. A connection stops at the first that it has to give up."""
+
+        def connection(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # A failure is only logged. Raised here, Spark would retry the task and with it every
+            # request that had already been answered.
+            for request in [request for batch in batches for request in batch.to_pylist()]:
+                if not (yield from self.attempts(layer, request)):
+                    return
+
+        ship_package(requests.sparkSession)
+        turn = F.expr(f"int(request_id DIV {len(_LAYERS)} % {self.connections})")
+        return requests.repartitionById(self.connections, turn).mapInArrow(connection, LOG_SCHEMA)
+
+    def attempts(self, layer: Layer, request: Mapping) -> Generator[pa.RecordBatch, None, bool]:
+        """Yield a log row for each try at each page. Return whether the request was answered."""
         params = {
             "f": "json",
             "returnGeometry": "false",
             "outFields": layer.out_fields,
-            "where": where_clause,
+            "where": request["where_clause"],
         }
-        received, previous = 0, None
-        while True:
-            body, answer = self._ask(
-                layer, {**params, "resultOffset": str(received)} if received else params
-            )
-            if body == previous:
-                raise ServiceError("the answer is truncated and the service does not page")
-            yield body
-            if answer.get("exceededTransferLimit") is not True:
-                return
-            received, previous = received + len(answer["features"]), body
-
-    def _ask(self, layer: Layer, params: Mapping[str, str]) -> tuple[str, dict]:
-        """Try one request until it gives a JSON object with a ``features`` array."""
-        problem = "never sent"
-        for _ in range(self.max_attempts):
-            try:
-                status, body = self.fetch(layer.name, params)
-                answer = json.loads(body) if status == 200 else None
-                if isinstance(answer, dict) and isinstance(answer.get("features"), list):
-                    return body, answer
-                problem = "no features array" if status == 200 else f"status {status}"
-            except (OSError, ValueError) as error:
-                problem = repr(error)
-            finally:
-                sleep(self.pause_seconds)
-        raise ServiceError(f"failed {self.max_attempts} times, last with {problem}")
-
-
-def _page(request_id: int, body: str | None = None, error: str | None = None) -> pd.DataFrame:
-    return pd.DataFrame(
-        [{"request_id": request_id, "sent_at": datetime.now(), "body": body, "error": error}]
+        attempt, failures, received, previous = request["attempts"], 0, 0, None
+        while failures < self.max_attempts:
+            attempt += 1
+            paging = {"resultOffset": str(received)} if received else {}
+            row = {**request, **self._ask(layer, params | paging), "attempt": attempt}
+            row["response_id"] = request["request_id"] * _IDS_PER_REQUEST + attempt
+            yield pa.RecordBatch.from_pylist([row], to_arrow_schema(LOG_SCHEMA))
+            answer = _usable_answer(row["body"]) if row["status_code"] == 200 else None
+            if answer is None:
+                failures += 1
+            elif answer.get("exceededTransferLimit") is not True:
+                return True
+            elif answer == previous:
+                return False
+            else:
+                failures, received, previous = 0, received + len(answer["features"]), answer
+        return False
+
+    def _ask(self, layer: Layer, params: Mapping[str, str]) -> dict[str, object]:
+        row, began = {"layer": layer.name, "sent_at": datetime.now()}, monotonic()
+        try:
+            row["status_code"], row["body"] = self.fetch(layer.name, params)
+            row["elapsed_ms"] = round(1000 * (monotonic() - began))
+        except OSError as error:
+            row["status_code"], row["body"] = None, repr(error)
+        sleep(self.pause_seconds)
+        return row
+
+    def _in_scratch(self, spark: SparkSession) -> LoggedLookups:
+        return LoggedLookups(spark, self, scratch_folder(spark, "lookups"))
+
+
+@dataclass(frozen=True)
+class LoggedLookups:
+    """An ``Authority`` that answers from a log in ``folder``, and asks a service for what it lacks.
+
+    The requests of a layer are fixed by the first call, so a folder serves one run. ``quota``
+    limits, by layer, the requests of one call; reaching it raises ``QuotaReached``.
+    """
+
+    spark: SparkSession
+    service: Service
+    folder: str
+    quota: Mapping[str, int] = field(default_factory=dict)
+
+    doubts = None
+
+    def lot_xref(self, lot_keys: DataFrame) -> DataFrame:
+        """The cross-reference rows for the ``ptlotsecpn`` values in ``lot_keys``."""
+        return self._look_up(lot_keys, LOT_LAYER)
+
+    def principal_addresses(self, propids: DataFrame) -> DataFrame:
+        """The principal records for the ``propid`` values in ``propids``."""
+        return self._look_up(propids, ADDRESS_LAYER)
+
+    def log(self) -> DataFrame:
+        """Every attempt so far, failed or not, with the columns of ``service_response``."""
+        logs = (self._waves(layer) for layer in _LAYERS)
+        logged = (waves.read_all().drop("wave") for waves in logs if waves.labels())
+        return reduce(DataFrame.union, logged, self.spark.range(0).to(LOG_SCHEMA))
+
+    def _look_up(self, keys: DataFrame, layer: Layer) -> DataFrame:
+        waves, pending = self._waves(layer), stage(self._unanswered(keys, layer), "unanswered")
+        allowed, sent, last = self.quota.get(layer.name), 0, -1
+        wanted = pending.count() if allowed is None else min(pending.count(), allowed)
+        while sent < wanted:
+            size = min(self.service.wave_size, wanted - sent)
+            wave = pending.where(f"request_id > {last}").orderBy("request_id").limit(size)
+            wave, label = stage(wave, "wave"), str(len(waves.labels()))
+            waves.publish(self.service.send(wave, layer), label)
+            _raise_first_failure(_exchanges(_features(waves.read_all([label]), layer)), layer)
+            sent, last = sent + size, wave.agg(F.max("request_id")).first()[0]
+        if sent == allowed:
+            raise QuotaReached(f"stopped after {sent} {layer.name} requests")
+        if not waves.labels():
+            return self.spark.range(0).to(layer.schema)
+        features = stage(_features(waves.read_all(), layer), f"{layer.name}_answers")
+        answered = _exchanges(features).where("answered")
+        if lost := lacking(pending, answered, "request_id").first():
+            raise ServiceError(f"{layer.name} request {lost.request_id} was not sent")
+        whole = having(features, answered, "request_id", "wave")
+        return responses.good_features(whole).select(*layer.schema.names)
+
+    def _unanswered(self, keys: DataFrame, layer: Layer) -> DataFrame:
+        """The requests that are still to be sent, each with its ``attempts`` so far."""
+
+        def pack() -> DataFrame:
+            request_id = f"batch_no * {len(_LAYERS)} + {_LAYERS.index(layer)} AS request_id"
+            batches = request_batches(keys, layer, self.service.batch_size)
+            return batches.selectExpr(request_id, "where_clause")
+
+        stored = PublishedTable(self.spark, f"{self.folder}/requests", "layer")
+        requests, waves = stored.publish_once(pack, layer.name), self._waves(layer)
+        if not waves.labels():
+            return requests.withColumn("attempts", F.lit(0))
+        log = waves.read_all()
+        answered = _exchanges(_features(log, layer)).where("answered")
+        tried = log.groupBy("request_id").agg(F.max("attempt").alias("attempts"))
+        return lacking(requests, answered, "request_id").join(tried, "request_id", "left").fillna(0)
+
+    def _waves(self, layer: Layer) -> PublishedTable:
+        return PublishedTable(self.spark, f"{self.folder}/{layer.name}", "wave")
+
+
+def _features(log: DataFrame, layer: Layer) -> DataFrame:
+    origins = log.select("response_id", "request_id", "wave")
+    return responses.unpack(log, layer).join(origins, "response_id")
+
+
+def _exchanges(features: DataFrame) -> DataFrame:
+    """What came of each request in each wave.
+
+    It is ``answered`` if its last page came and no feature is bad. Leaving out one record could
+    make an ambiguous match look single.
+    """
+    return (
+        features.groupBy("request_id", "wave")
+        .agg(
+            F.max_by("verdict", "response_id").alias("last"),
+            F.count_if(~responses.is_usable()).alias("failures"),
+            F.min("bad_feature").alias("bad_feature"),
+        )
+        .withColumn("answered", F.expr("last IN ('OK', 'EMPTY') AND bad_feature IS NULL"))
     )
+
+
+def _raise_first_failure(exchanges: DataFrame, layer: Layer) -> None:
+    failed = exchanges.where("NOT answered").orderBy("request_id").first()
+    if failed is None:
+        return
+    if failed.bad_feature:
+        problem = f"unreadable {failed.bad_feature}"
+    elif failed.last == "TRUNCATED":
+        problem = "the answer is truncated and the service does not page"
+    else:
+        problem = f"failed {failed.failures} times, last with {failed.last}"
+    raise ServiceError(f"{layer.name} request {failed.request_id}: {problem}")
+
+
+def _usable_answer(body: str | None) -> dict | None:
+    """The body as a JSON object, if it is one and has a ``features`` array."""
+    try:
+        answer = json.loads(body or "")
+    except ValueError:
+        return None
+    return answer if isinstance(answer, dict) and isinstance(answer.get("features"), list) else None

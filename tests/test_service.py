@@ -13,11 +13,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from addrecon.operators.requests import ADDRESS_LAYER, LOT_LAYER, request_batches, requested_keys
+from addrecon.operators.responses import settle_requests
+from addrecon.plans.address_update import RunOutputs, run_address_update
 from addrecon.queries import service as service_queries
 from addrecon.queries import steps
+from addrecon.queries.common import DEFAULTS
 from addrecon.sources import service
 from addrecon.sources.extract import table_path
-from addrecon.sources.service import HttpFetch, LookupService, ServiceError
+from addrecon.sources.service import LOG_SCHEMA, HttpFetch, LookupService, ServiceError
 from tests.compare import bag, defined_rows, duck
 from tests.extracts import answer, frame
 
@@ -88,6 +91,32 @@ def test_tenth_failure_fails_the_job_and_stops_the_requests(spark, messy_dir, tm
     assert len(broken.request_sizes()) == 10
 
 
+def test_restart_sends_only_the_unanswered_requests(spark, messy_dir, tmp_path):
+    before, after = (FakeService(messy_dir, tmp_path / name) for name in ("before", "after"))
+    folder = str(tmp_path / "out")
+
+    def breaking(layer, params):
+        return before(layer, params) if before.tries.total() < 2 else (503, "")
+
+    def run(fetch):
+        asker = LookupService(fetch, batch_size=9, pause_seconds=0, connections=1)
+        return run_address_update(spark, messy_dir, folder, DEFAULTS, authority=asker)
+
+    with pytest.raises(ServiceError, match="failed 10 times"):
+        run(breaking)
+    assert RunOutputs(spark, folder).addresses.labels() == []
+    job = run(after)
+    assert bag(job.current_addresses().collect()) == bag(
+        defined_rows(messy_dir, "publish_addresses")
+    )
+
+    log = job.authority.log()
+    settled = settle_requests(log).select("outcome", "attempts", "failures").collect()
+    assert log.schema == LOG_SCHEMA
+    assert bag(settled) == {("ANSWERED", 1, 0): len(settled) - 1, ("ANSWERED", 11, 10): 1}
+    assert len(after.request_sizes()) == len(settled) - 2
+
+
 def test_no_keys_send_no_request(spark, messy_dir, tmp_path):
     fake = FakeService(messy_dir, tmp_path / "journal")
     assert LookupService(fake).lot_xref(lot_keys(spark, None)).isEmpty()
@@ -111,10 +140,9 @@ def test_incomplete_answer_fails_the_job(spark, body, complaint):
 def test_connection_rests_two_seconds_after_every_request(monkeypatch):
     pauses, replies = [], iter([(503, ""), (200, answer())])
     monkeypatch.setattr(service, "sleep", pauses.append)
-    pages = LookupService(lambda layer, params: next(replies)).pages(
-        LOT_LAYER, "ptlotsecpn in ('a')"
-    )
-    assert (list(pages), pauses) == ([answer()], [2, 2])
+    request = {"request_id": 1, "where_clause": "ptlotsecpn in ('a')", "attempts": 0}
+    attempts = LookupService(lambda layer, params: next(replies)).attempts(LOT_LAYER, request)
+    assert ([row["body"][0].as_py() for row in attempts], pauses) == (["", answer()], [2, 2])
 
 
 def test_http_fetch_encodes_the_query_and_returns_error_statuses(monkeypatch):
