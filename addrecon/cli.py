@@ -12,8 +12,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from addrecon.operators.lookup import AuthoritySnapshot
+from addrecon.operators.resolution import METHODS
 from addrecon.plans.address_update import RunConflict, RunOutputs, run_address_update, undo_run
 from addrecon.plans.database_update import update_database
+from addrecon.plans.follow_up import publish_resolutions
 from addrecon.queries.catalog import QUERIES
 from addrecon.session import build_session
 from addrecon.settings import RunSettings
@@ -34,22 +36,18 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run(args: argparse.Namespace) -> None:
-    spark, settings = build_session(), _settings(args)
-    addresses = (
-        RunOutputs(spark, args.output).addresses.read(args.continue_from)
-        if args.continue_from
-        else None
-    )
-    run_address_update(
-        spark,
+    job = run_address_update(
+        build_session(),
         args.input,
         args.output,
-        settings,
+        _settings(args),
         authority=_service(args),
-        addresses=addresses,
+        base=args.continue_from,
         publish=args.publish,
         log_changes=True,
     )
+    if args.resolve is not None:
+        publish_resolutions(job, args.resolve or METHODS)
 
 
 def _run_database(args: argparse.Namespace) -> None:
@@ -167,14 +165,23 @@ def _parser() -> argparse.ArgumentParser:
         "run", parents=[job], help="run or resume the address update on an extract"
     )
     run.add_argument("--input", required=True, help="the folder of Parquet tables")
-    run.add_argument(
+    ending = run.add_mutually_exclusive_group()
+    ending.add_argument(
+        "--resolve",
+        nargs="*",
+        choices=METHODS,
+        help="also publish these resolutions of ambiguous matches; all if none is named",
+    )
+    ending.add_argument(
         "--no-publish",
         dest="publish",
         action="store_false",
         help="stop once the reports are written",
     )
     run.add_argument(
-        "--continue-from", metavar="RUN_ID", help="start from the addresses that this run published"
+        "--continue-from",
+        metavar="RUN_ID",
+        help="start from this run's addresses, not the latest; 'initial' takes the input's alone",
     )
     run.set_defaults(command=_run)
 

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from addrecon.functions.addresses import address_label, is_incomplete
 from addrecon.operators.matching import classified_matches
 from addrecon.operators.reports import count_rows
+from addrecon.operators.resolution import METHODS
+from addrecon.operators.skew import join_summary
 from addrecon.plans.address_update import RunOutputs, run_address_update, undo_run
+from addrecon.plans.follow_up import publish_resolutions, publish_split_register
 from addrecon.plans.response_log import ResponseLog
 from addrecon.queries import steps
 from addrecon.queries.common import DEFAULTS, output_folder
@@ -73,8 +78,7 @@ def repeat_run(
     folder = output_folder(spark, output_dir)
     first = run_address_update(spark, data_dir, folder, settings)
     week_later = replace(settings, as_of=settings.as_of + timedelta(weeks=1))
-    repaired = first.current_addresses()
-    second = run_address_update(spark, data_dir, folder, week_later, addresses=repaired)
+    second = run_address_update(spark, data_dir, folder, week_later)
     counts = count_rows("address_id", first_updates=first.updates, second_updates=second.updates)
     published = counts.join(second.current_addresses(), "address_id")
     return published.select(
@@ -82,6 +86,62 @@ def repeat_run(
     )
 
 
+def chained_runs_history(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = DEFAULTS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Run the job three times, a fortnight apart, and show every state of each address."""
+    folder = output_folder(spark, output_dir)
+    for weeks in (0, 2, 4):
+        as_of = settings.as_of + timedelta(weeks=weeks)
+        run_address_update(spark, data_dir, folder, replace(settings, as_of=as_of))
+    return RunOutputs(spark, folder).history(read_table(spark, data_dir, "reg_address"))
+
+
+def publish_resolved_exceptions(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = DEFAULTS,
+    output_dir: str | None = None,
+    methods: Collection[str] = METHODS,
+) -> DataFrame:
+    """Run the job, publish merges, ranges and notes for its ambiguous matches, and show those."""
+    job = run_address_update(spark, data_dir, output_folder(spark, output_dir), settings)
+    winners = (
+        publish_resolutions(job, methods)
+        .groupBy("address_id")
+        .agg(F.max(F.struct("property_id", "method")).alias("winner"))
+        .select("address_id", "winner.*")
+    )
+    return winners.join(job.current_addresses(), "address_id")
+
+
+def split_shared_addresses(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = DEFAULTS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Run the job, moving repaired properties off addresses that others keep, and show where to."""
+    folder = output_folder(spark, output_dir)
+    job = run_address_update(spark, data_dir, folder, settings, publish=False)
+    moves = publish_split_register(job).select("property_id", "action", "old_address_id")
+    addresses, properties = (
+        job.outputs.register.read_part(name, settings.run_id) for name in (
+            "addresses", "properties"
+        )
+    )
+    residents = properties.groupBy("address_id").agg(F.count("*").alias("properties_at_address"))
+    homes = addresses.select(
+        "address_id", "version_no", "suburb_id", address_label().alias("address")
+    )
+    homes = homes.join(residents, "address_id")
+    placed = moves.join(properties, "property_id")
+    return join_summary(placed, homes, ["address_id"]).select(*moves.columns, *homes.columns)
+
+
 def backfill_all_history(
     spark: SparkSession,
     data_dir: str,

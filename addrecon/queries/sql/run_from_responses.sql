@@ -1,6 +1,12 @@
 -- Every match and its outcome when the service's answers stand in for the snapshots.
--- uses: select_candidates, ingest_xref_responses, answered_records
-WITH asked AS (
+-- uses: select_candidates, ingest_xref_responses, address_features
+WITH answered_records AS (
+    SELECT a.* FROM address_features a JOIN screened_responses USING (response_id)
+    WHERE objectid IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY objectid ORDER BY sent_at DESC, response_id DESC, feature_no DESC) = 1
+), doubtful AS (
+    SELECT property_id FROM select_candidates JOIN lot_features USING (ptlotsecpn) WHERE bad
+), asked AS (
     SELECT * FROM select_candidates JOIN ingest_xref_responses USING (ptlotsecpn)
 ), matches AS (
     SELECT DISTINCT property_id, current_responsible_party, x.propid AS xref_propid,
@@ -20,6 +26,7 @@ SELECT matches.*,
              AND (unittype IS NULL OR unitnumber IS NOT NULL
                   AND (unittype = 'U' OR 'unit_type' || upper(unittype) IN (FROM listed)))
              AND (leveltype IS NULL OR levelnumber IS NOT NULL
-                  AND 'level_type' || upper(leveltype) IN (FROM listed)) THEN 'VALID'
+                  AND 'level_type' || upper(leveltype) IN (FROM listed))
+            THEN if(bad OR property_id IN (FROM doubtful), 'BAD_FEATURE', 'VALID')
             ELSE 'INVALID_TYPE' END AS outcome
 FROM matches JOIN answered_records a USING (objectid)

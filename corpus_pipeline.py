@@ -78,7 +78,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def main() -> None:
     """Run the pipeline from the command line."""
-    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenised training mix.")
+    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenised mix.")
     parser.add_argument("input", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the result")
     arguments = parser.parse_args()

@@ -12,12 +12,14 @@ from tests.compare import bag, duck
 WITHOUT_SQL = {
     "approx_latency_quantiles",
     "approx_lookup_volume",
+    "chained_runs_history",
     "hot_lookup_keys",
     "lookup_request_batches",
     "predict_missing_suburb",
     "rank_ambiguous_matches",
     "resolve_remaining_exceptions",
     "review_sample",
+    "split_shared_addresses",
     "undo_address_update",
 }
 

@@ -17,7 +17,7 @@ from addrecon.queries import runs
 from addrecon.queries.common import DEFAULTS
 from addrecon.sources.extract import SchemaMismatch, read_table, table_path
 from tests.compare import bag, by_key
-from tests.extracts import AS_OF, Extract
+from tests.extracts import AS_OF, Extract, days_ago
 
 NEXT_WEEK = replace(DEFAULTS, as_of=AS_OF + timedelta(weeks=1))
 AWKWARD_TEXT = ' "OLD",\nMILL\\'
@@ -90,6 +90,57 @@ def test_later_run_keeps_earlier_reports_and_cannot_be_hidden(spark, input_dir,
         run_address_update(spark, input_dir, output_dir, DEFAULTS)
 
 
+def test_repairs_outlive_the_window_and_a_newer_extract_is_taken_in(spark, tmp_path, output_dir):
+    extract = Extract().with_lists()
+    ageing, edited = extract.add_property(1), extract.add_property(2)
+    ageing.property.update(create_date=days_ago(86))
+    run_address_update(spark, extract.write(tmp_path), output_dir, DEFAULTS)
+
+    edited.address.update(road_1_name="Mill", version_no=2, update_date=days_ago(-1))
+    extract.add_property(3)
+    (newer := tmp_path / "newer").mkdir()
+    job = run_address_update(spark, extract.write(newer), output_dir, NEXT_WEEK)
+    published = job.current_addresses().select("address_id", "road_1_name", "version_no")
+    assert sorted(published.collect()) == [(1, "Gorse", 2), (2, "Mill", 2), (3, "Gorse", 2)]
+
+
+def test_chosen_base_is_kept_and_undo_spares_another_runs_equal_version(
+    spark, input_dir, output_dir
+):
+    def run(as_of, *options):
+        cli.main(["run", "--input", input_dir, "--output", output_dir, "--as-of", as_of, *options])
+
+    outputs = RunOutputs(spark, output_dir)
+    run("2024-02-01")
+    with pytest.raises(SystemExit, match="no addresses were published as yesterday"):
+        run("2024-02-08", "--continue-from", "yesterday")
+    run("2024-02-08", "--continue-from", "initial", "--no-publish")
+    with pytest.raises(SystemExit, match="was started from initial"):
+        run("2024-02-08", "--continue-from", DEFAULTS.run_id)
+    run("2024-02-08")
+    undone = undo_run(outputs, DEFAULTS.run_id, outputs.addresses.read())
+    assert versions(undone) == [2, 2, 1, 1]
+    assert by_key(undone, "address_id")[1].update_date == NEXT_WEEK.as_of
+
+
+def test_history_has_a_row_for_each_run_that_updated_an_address(spark, tmp_path):
+    extract = Extract().with_lists()
+    completed, still_open = extract.add_property(1), extract.add_property(2)
+    completed.address.update(version_no=None)
+    still_open.record.update(housenumberfirst=None, roadname=None, roadtype=None)
+    still_open.property.update(create_date=days_ago(70))
+    first, second = "20240201_000000", "20240215_000000"
+    assert bag(runs.chained_runs_history(spark, extract.write(tmp_path)).collect()) == bag(
+        [
+            (1, "initial", None, first, None, 2, None),
+            (1, first, "initial", None, 1, 1, "10 Gorse Street"),
+            (2, "initial", None, first, 1, 2, None),
+            (2, first, "initial", second, 2, 1, None),
+            (2, second, first, None, 3, 1, None),
+        ]
+    )
+
+
 def test_run_without_candidates_asks_and_publishes_nothing(spark, input_dir, output_dir):
     next_year = replace(DEFAULTS, as_of=AS_OF + timedelta(days=365))
     outputs = run_address_update(
