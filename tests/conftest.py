@@ -30,6 +30,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir():
     """The shared sample extract."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
