@@ -78,7 +78,9 @@ def layout_examples(count: int, seed: int = 0) -> Iterator[tuple[str, str]]:
         body = "".join(_fill(rng, part) for part in rng.choices(ARTICLE_PARTS, k=rng.randint(1, 6)))
         extra = _furniture(rng, inside=True) if rng.random() < 0.7 else ""
         article = rng.choice(ARTICLE_FRAMES).format(title=title, body=body, extra=extra)
-        above, below = ("".join(_furniture(rng) for _ in range(rng.randint(0, 3))) for _ in range(2))
+        above, below = (
+            "".join(_furniture(rng) for _ in range(rng.randint(0, 3))) for _ in range(2)
+        )
         text = "\n".join(block.text for block in leaf_blocks(title + body))
         yield f"<body>{above}{article}{below}</body>", text
 
@@ -87,14 +89,18 @@ def _furniture(rng: Random, inside: bool = False) -> str:
     if rng.random() < 0.35:
         return _fill(rng, rng.choice(SPECIAL_FURNITURE + (() if inside else OUTER_FURNITURE)))
     region = rng.choice(sorted(REGION_WORDS.keys() - ({"main", "header"} if inside else {"main"})))
-    content = _fill(rng, rng.choice(FURNITURE_PARTS))
+    # Furniture may look just like an article, so that only its region tells them apart.
+    content = _fill(rng, rng.choice(rng.choice([FURNITURE_PARTS, ARTICLE_PARTS])))
     if region in REGION_TAGS and rng.random() < 0.5:
         return f"<{REGION_TAGS[region]}>{content}</{REGION_TAGS[region]}>"
-    return f'<div class="{rng.choice(REGION_WORDS[region].split())}">{content}</div>'
+    tag = rng.choice(["div", "div", "section", "div" if "<" in content else "p"])
+    return f'<{tag} class="{rng.choice(REGION_WORDS[region].split())}">{content}</{tag}>'
 
 
 def _fill(rng: Random, fragment: str) -> str:
     def words(least: int, most: int) -> str:
-        return " ".join("lorem"[: rng.randint(1, 5)] + "ip" for _ in range(rng.randint(least, most)))
+        return " ".join(
+            "lorem"[: rng.randint(1, 5)] + "ip" for _ in range(rng.randint(least, most))
+        )
 
     return fragment.format(s=words(1, 4), m=words(3, 16) + ".", l=words(15, 120) + ".")
