@@ -1 +1 @@
-"""Operators that turn a text corpus into training data. The rest of the library does not use them."""
+"""Operators that turn a text corpus into training data. No other package imports them."""

@@ -124,7 +124,7 @@ def to_struct(**fields: np.ndarray | pa.Array) -> pa.StructArray:
 
 
 def unite(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Join the sets of each ``a`` and ``b``. Before and after, ``parent`` names each set's least."""
+    """Join the sets of each ``a`` and ``b``. ``parent`` always names each set's least."""
     while (apart := parent[a] != parent[b]).any():
         a, b = parent[a[apart]], parent[b[apart]]
         np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))

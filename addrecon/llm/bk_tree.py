@@ -38,7 +38,7 @@ class BKTree:
         return cls(nodes, edges)
 
     def search(self, probes: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each level, the numbers of the probes and nodes that differ in at most ``radius`` bits.
+        """For each level, the numbers of the probes and nodes that are at most ``radius`` apart.
 
         By the triangle inequality, a match can only lie behind an edge whose distance is within
         ``radius`` of the probe's distance to the parent. No other edge is followed.

@@ -18,15 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from addrecon.llm.arrays import (
-    Texts,
-    from_lists,
-    offsets_of,
-    owners,
-    run_starts,
-    to_lists,
-    to_struct,
-)
+from addrecon.llm.arrays import Texts, from_lists, owners, run_starts, to_lists, to_struct
 from addrecon.llm.piece_cache import LOOKUP_BYTES, PieceCache
 from addrecon.llm.pretokenize import Pretokenizer
 from addrecon.llm.runtime import call_kernel, valid_utf8, with_fields

@@ -32,7 +32,10 @@ class ChainModel:
             if best is None:
                 best = (0.0, own)
                 continue
-            ways = [(best[0] + self.transitions[0][to], best[1] + self.transitions[1][to]) for to in (0, 1)]
+            ways = [
+                (best[0] + self.transitions[0][to], best[1] + self.transitions[1][to])
+                for to in (0, 1)
+            ]
             pointers.append([int(from_one > from_zero) for from_zero, from_one in ways])
             best = (max(ways[0]), max(ways[1]) + own)
         if best is None:

@@ -149,6 +149,7 @@ def _enter(outer: Place, tag: str, attributes: dict[str, str | None]) -> Place:
         named = {_REGION_OF.get(word.lower()) for word in _WORDS.findall(_ASIDES.sub("", names))}
         region = next((name for name in REGION_WORDS if name in named or name == region), None)
         is_silent |= "hidden" in attributes or bool(_HIDING.search(attributes.get("style") or ""))
-    regions = (*(name for name in outer.regions if name != region), region) if region else outer.regions
+    around = tuple(name for name in outer.regions if name != region)
+    regions = (*around, region) if region else around
     nesting = (tag, outer.tag, outer.ancestors | {tag}) if tag in BLOCK_TAGS else outer[:3]
     return Place(*nesting, regions, outer.is_link or "href" in attributes, is_silent)

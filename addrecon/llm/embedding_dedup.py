@@ -72,7 +72,9 @@ def embedding_groups(rows: DataFrame, threshold: float, block_size: int | None =
     compare = partial(_compare_tiles, axes=axes, threshold=threshold)
     found = stage(map_batches(tiles, compare, "node long, links long, root long"), "links")
 
-    components = connected_components(found.where("node <> root").selectExpr("node AS a", "root AS b"))
+    components = connected_components(
+        found.where("node <> root").selectExpr("node AS a", "root AS b")
+    )
     linked = (
         points.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(components, "node", "left")
@@ -191,4 +193,6 @@ def _compare_tiles(
             np.add.at(links, len(first.nodes) + j, first.copies[i])
             unite(parent, i, len(first.nodes) + j)
         found = np.flatnonzero(links)
-        yield pa.record_batch({"node": nodes[found], "links": links[found], "root": nodes[parent[found]]})
+        yield pa.record_batch(
+            {"node": nodes[found], "links": links[found], "root": nodes[parent[found]]}
+        )

@@ -74,16 +74,18 @@ def extract_text(pages: DataFrame, model: ChainModel) -> DataFrame:
 
 def _per_page(function: Callable[[str], str]) -> Column:
     def apply(pages: Texts) -> pa.Array:
-        return pa.array([function(html.decode()) for html in pages.to_arrow().to_pylist()], pa.string())
+        return pa.array(
+            [function(html.decode()) for html in pages.to_arrow().to_pylist()], pa.string()
+        )
 
     return map_texts(apply, "string", valid_utf8("html"))
 
 
 def _marked_text(html: str) -> str:
     return "\n".join(
-        block.text
-        for block in leaf_blocks(html)
-        if "article" in block.place.ancestors and block.place.regions in (("main",), ("main", "header"))
+        text
+        for text, place, _ in leaf_blocks(html)
+        if "article" in place.ancestors and place.regions in (("main",), ("main", "header"))
     )
 
 

@@ -97,7 +97,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is ``UNDETERMINED`` with score 0. A tie goes to the first
     language by name. All rows and columns are kept; columns named like the new ones are replaced.
     """
-    return with_fields(docs, map_texts(model.identify, "lang_pred string, score double", valid_utf8()))
+    return with_fields(
+        docs, map_texts(model.identify, "lang_pred string, score double", valid_utf8())
+    )
 
 
 def _excerpts(docs: DataFrame, limit: int) -> pa.Table:

@@ -82,22 +82,30 @@ class Codes:
         records = data.view(cls.layout((len(data) // len(codes) - 16) // 2))
         return cls(records["node"], records["length"], records["direction"].astype(np.float64))
 
-    def scores(self, rows: slice | np.ndarray, other: Codes, columns: slice | np.ndarray) -> np.ndarray:
+    def scores(
+        self, rows: slice | np.ndarray, other: Codes, columns: slice | np.ndarray
+    ) -> np.ndarray:
         """The inner products of some of these vectors with some of the others."""
         cosines = self.directions[rows] @ other.directions[columns].T
         return (cosines * (self.lengths[rows, None] * other.lengths[columns])).astype(np.float32)
 
 
-def build_graph(embeddings: DataFrame, degree: int = DEGREE, passes: int = PASSES) -> NeighbourGraph:
+def build_graph(
+    embeddings: DataFrame, degree: int = DEGREE, passes: int = PASSES
+) -> NeighbourGraph:
     """Index every row that has a ``vec_id`` and a ``usable_vector``. Other columns are ignored."""
     dimension = common_dimension(embeddings)
     rows = with_nodes(embeddings, dimension)
     points = encode_nodes(rows)
     count = points.count()
     groups = math.ceil(max(count, 1) / SEED_GROUP)
-    hubs = [deal * groups + F.pmod(F.xxhash64("node", F.lit(deal)), F.lit(groups)) for deal in (0, 1)]
+    hubs = [
+        deal * groups + F.pmod(F.xxhash64("node", F.lit(deal)), F.lit(groups)) for deal in (0, 1)
+    ]
     strangers = points.select(
-        F.explode(F.array(*hubs)).alias("hub"), "code", F.expr("float('-inf') AS floor"), F.expr("true AS is_new")
+        F.explode(F.array(*hubs)).alias("hub"), "code", F.expr(
+            "float('-inf') AS floor"
+        ), F.expr("true AS is_new")
     )
     edges = stage(keep_best(_introduce(strangers, degree), degree), "edges")
     for _ in range(passes):
@@ -184,7 +192,9 @@ def _introduce(members: DataFrame, degree: int) -> DataFrame:
             found.append((codes.nodes[own[i]], codes.nodes[own[j]], scores[i, j]))
         yield to_proposals(found)
 
-    lists = members.groupBy("hub").agg(F.expr("collect_list(struct(code, floor, is_new)) AS members"))
+    lists = members.groupBy("hub").agg(
+        F.expr("collect_list(struct(code, floor, is_new)) AS members")
+    )
     return map_batches(lists, compare, PROPOSALS)
 
 

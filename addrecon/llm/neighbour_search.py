@@ -48,7 +48,7 @@ RECALL_QUERIES = 500
 def nearest_neighbours(
     graph: NeighbourGraph, queries: DataFrame, count: int, beam: int = BEAM
 ) -> DataFrame:
-    """For each query's ``vec_id``, as ``query_id``, the ``count`` rows of largest inner product found.
+    """For each query, as ``query_id``, the ``count`` rows of largest inner product found.
 
     Each has its ``rank`` from 1, its ``vec_id`` and its exact ``score``. Ties go to the smaller id,
     and a query never finds its own id. A query with a null id or without a ``usable_vector`` gets
@@ -77,9 +77,13 @@ def nearest_neighbours(
 
 
 def measure_recall(
-    graph: NeighbourGraph, queries: DataFrame, found: DataFrame, count: int, limit: int = RECALL_QUERIES
+    graph: NeighbourGraph,
+    queries: DataFrame,
+    found: DataFrame,
+    count: int,
+    limit: int = RECALL_QUERIES,
 ) -> float:
-    """The share of the true neighbours that ``found`` has, for a sample of at most ``limit`` queries.
+    """The share of the true neighbours that ``found`` has, for at most ``limit`` queries.
 
     The sample is compared with every row. Recall falls as a corpus grows, and this tells when the
     beam has to be widened.
@@ -118,17 +122,21 @@ def _walk(graph: NeighbourGraph, askers: DataFrame, wanted: int, beam: int) -> D
     while walking is None or not walking.isEmpty():
         visitors = F.collect_list(F.struct("code", "floor")).alias("visitors")
         meetings = visits.groupBy("hub", party).agg(visitors).join(graph.neighbourhoods, "hub")
-        proposals = map_batches(meetings.select("visitors", "members"), partial(_visit, beam=beam), PROPOSALS)
+        proposals = map_batches(
+            meetings.select("visitors", "members"), partial(_visit, beam=beam), PROPOSALS
+        )
         gained = F.max(F.col("is_new") & (F.col("rank") <= wanted)).over(Window.partitionBy("node"))
         beams = stage(keep_best(proposals, beam, walking).withColumn("gained", gained), "beams")
         arrived.append(beams.where(~F.col("gained") & (F.col("rank") <= wanted)))
         walking = beams.where("gained")
-        visits = walking.where("is_new").selectExpr("node", "neighbour AS hub", "floor").join(askers, "node")
+        frontier = walking.where("is_new").selectExpr("node", "neighbour AS hub", "floor")
+        visits = frontier.join(askers, "node")
     return reduce(DataFrame.union, arrived).select("node", "neighbour")
 
 
 def _visit(batch: pa.RecordBatch, beam: int) -> Iterator[pa.RecordBatch]:
-    (visitors, parties), (members, groups) = from_lists(batch["visitors"]), from_lists(batch["members"])
+    visitors, parties = from_lists(batch["visitors"])
+    members, groups = from_lists(batch["members"])
     askers, floors = Codes.read(visitors.field("code")), visitors.field("floor").to_numpy()
     members, found = Codes.read(members), []
     for (first, last), (start, end) in zip(pairwise(parties), pairwise(groups)):

@@ -21,7 +21,9 @@ def with_prefix_sums(
     ``order`` must leave no ties.
     """
     sliced = rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
-    sliced = stage(sliced.withColumns({name: _column(value) for name, value in sums.items()}), "sums")
+    sliced = stage(
+        sliced.withColumns({name: _column(value) for name, value in sums.items()}), "sums"
+    )
 
     def before(name: str, window: Window) -> Column:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)

@@ -32,7 +32,9 @@ from addrecon.llm.word_tokenizer import WordTokenizer
 from addrecon.sources.scratch import scratch_folder
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode and decode every document, and report digests of its ids and of the decoded bytes."""
     vocabulary = bpe.read_vocabulary(settings.tokenizer_file(settings.BYTE_RANKS, tokenizer_dir))
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -47,7 +49,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def token_file_index(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Write all documents as token files, and report each one's place and checksum from the files."""
+    """Write all documents as token files, and read back each one's place and checksum."""
     tokenizer = WordTokenizer(settings.tokenizer_file(settings.WORD_TOKENIZER, tokenizer_dir))
     folder = scratch_folder(spark, "token_files")
     docs = read_corpus_table(spark, data_dir, "documents")

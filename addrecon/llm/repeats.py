@@ -93,7 +93,9 @@ def repeated_spans(
     repeats = (
         counted.repartition("bucket")
         .sortWithinPartitions("bucket", "name")
-        .mapInArrow(partial(_sort_buckets, window=window), "bucket long, name long, low int, high int")
+        .mapInArrow(
+            partial(_sort_buckets, window=window), "bucket long, name long, low int, high int"
+        )
     )
     spans = places.join(repeats, ["bucket", "name"]).selectExpr(
         "key", "start + low AS start", "start + high AS end"
@@ -223,4 +225,6 @@ def _whole_characters(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[
         return "".join(kept[start:end].decode(errors="ignore") for start, end in stretches)
 
     for kept, spans in batches:
-        yield pa.array(map(decoded, kept.fill_null(b"").to_pylist(), spans.to_pylist()), pa.string())
+        yield pa.array(
+            map(decoded, kept.fill_null(b"").to_pylist(), spans.to_pylist()), pa.string()
+        )

@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator
-from importlib.resources import files
-from importlib.resources.abc import Traversable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,26 +11,13 @@ from pyspark.sql import functions as F
 from addrecon.llm.arrays import Texts
 from addrecon.session import JOB_SETTINGS, overridden, set_defaults
 from addrecon.sources import scratch
-from addrecon.sources.filesystem import FileSystem
-
-#: Rows of a corpus are long, so batches for Python are limited by bytes as well as by rows.
-CORPUS_SETTINGS = {**JOB_SETTINGS, "spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
-
-_ARCHIVE = "addrecon-kernels.zip"
+from addrecon.sources.shipping import ship_package
 
 
 def prepare(spark: SparkSession) -> None:
     """Give the session the defaults that it left unset, and its executors this package."""
-    set_defaults(spark, CORPUS_SETTINGS)
-    if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, source in _sources(files("addrecon"), "addrecon"):
-            archive.writestr(name, source)
-    path = f"{scratch.scratch_folder(spark, 'code')}/{_ARCHIVE}"
-    FileSystem(spark, path).create(path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
+    set_defaults(spark, JOB_SETTINGS)
+    ship_package(spark)
 
 
 def stage(rows: DataFrame, name: str) -> DataFrame:
@@ -87,7 +70,7 @@ def call_kernel(kernel: Callable[[Iterator], Iterator], result: str, *inputs: Co
 
 
 def map_texts(function: Callable[[Texts], pa.Array], result: str, text: Column) -> Column:
-    """A column computed from the binary column ``text``, a bounded group of whole texts at a time."""
+    """A column computed from the binary ``text``, a bounded group of whole texts at a time."""
 
     def kernel(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for array in arrays:
@@ -107,11 +90,3 @@ def map_batches(
             yield from function(batch)
 
     return rows.mapInArrow(task, schema)
-
-
-def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _sources(entry, f"{prefix}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{prefix}/{entry.name}", entry.read_bytes()

@@ -123,7 +123,7 @@ def agreement_masks(radius: int, count: int) -> list[int]:
 
 
 def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> tuple[DataFrame, DataFrame]:
-    """The rows' fingerprints, and each fingerprint's ``component`` and the key of its ``first`` row."""
+    """The rows' fingerprints, and each fingerprint's ``component`` and ``first`` row key."""
     signed = fingerprint(shingle_words).alias("fingerprint")
     rows = stage(docs.select("doc_id", row_key().alias("key"), signed), "fingerprints")
     prints = stage(rows.groupBy("fingerprint").agg(F.min("key").alias("first")), "distinct")

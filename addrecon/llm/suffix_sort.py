@@ -42,7 +42,7 @@ class PolynomialHash:
 
 @dataclass(frozen=True)
 class Suffixes:
-    """Suffix ``i`` is ``data[starts[i]:starts[i] + lengths[i]]``. Those of a bucket are adjacent."""
+    """Suffix ``i`` is ``data[starts[i]:starts[i] + lengths[i]]``. A bucket's are adjacent."""
 
     data: np.ndarray
     starts: np.ndarray
@@ -96,8 +96,8 @@ class Suffixes:
         shared = np.zeros(len(a), np.int64)
         for bit in reversed(range(int(limit.max(initial=0)).bit_length())):
             tried = np.minimum(shared + (1 << bit), limit)
-            agree = hashes.between(start_a, start_a + tried) == hashes.between(start_b, start_b + tried)
-            shared = np.where(agree, tried, shared)
+            hash_a, hash_b = (hashes.between(start, start + tried) for start in (start_a, start_b))
+            shared = np.where(hash_a == hash_b, tried, shared)
         return shared
 
     def _byte(self, suffixes: np.ndarray, position: np.ndarray) -> np.ndarray:

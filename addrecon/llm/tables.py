@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from addrecon.llm.runtime import CORPUS_SETTINGS
-from addrecon.session import set_defaults
+from addrecon.session import JOB_SETTINGS, set_defaults
 from addrecon.sources.extract import table_path
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table with whatever columns it has, and give the session the defaults it lacks."""
-    set_defaults(spark, CORPUS_SETTINGS)
+    set_defaults(spark, JOB_SETTINGS)
     return spark.read.parquet(table_path(data_dir, table))

@@ -71,7 +71,9 @@ def fit_toxicity(
     """
     examples = _examples(docs, labels, examples_per_class)
     grams, ratios = _log_count_ratios(examples)
-    lists = map_texts(partial(_feature_lists, grams=grams), "array<struct<i: short, x: float>>", valid_utf8())
+    lists = map_texts(
+        partial(_feature_lists, grams=grams), "array<struct<i: short, x: float>>", valid_utf8()
+    )
     table = examples.select("doc_id", "toxic", lists.alias("features")).toArrow().sort_by("doc_id")
     toxic = table["toxic"].to_numpy()
     if toxic.all() or not toxic.any():
@@ -174,7 +176,9 @@ def _frequencies(texts: Texts, wanted: np.ndarray | None = None) -> tuple[np.nda
     bounds = np.searchsorted(positions, texts.offsets)
     points = np.insert(points, np.concatenate([bounds[:-1], bounds[1:]]), SPACE)
     text = owners(np.diff(bounds) + 2)
-    stays = np.append(True, (points[1:] != SPACE) | (points[:-1] != SPACE) | (text[1:] != text[:-1]))
+    stays = np.append(
+        True, (points[1:] != SPACE) | (points[:-1] != SPACE) | (text[1:] != text[:-1])
+    )
     points, text = points[stays], text[stays]
 
     keys, hashes = [], points * _MULTIPLIER

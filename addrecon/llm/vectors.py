@@ -18,11 +18,13 @@ def usable_vector(dimension: int | None = None) -> Column:
     # Spark orders NaN above infinity, so two bounds rule out all that is not finite.
     largest = F.greatest(F.array_max(vector), -F.array_min(vector))
     is_usable = (largest > 0) & (largest < float("inf")) & ~F.exists(vector, F.isnull)
-    return F.when(is_usable if dimension is None else is_usable & (F.size(vector) == dimension), vector)
+    if dimension is not None:
+        is_usable &= F.size(vector) == dimension
+    return F.when(is_usable, vector)
 
 
 def common_dimension(rows: DataFrame) -> int:
-    """The length that most usable vectors have, the least if several tie, and 0 if there is none."""
+    """The length that most usable vectors have, the least of a tie, and 0 if there is none."""
     lengths = rows.select(F.array_size(usable_vector()).alias("length"))
     return lengths.agg(F.mode("length", deterministic=True)).first()[0] or 0
 

@@ -1,4 +1,4 @@
-"""A tokenizer of the ``tokenizers`` library, asked once for each distinct word where that is safe."""
+"""A tokenizer of the ``tokenizers`` library, asked once per distinct word where that is safe."""
 
 from __future__ import annotations
 
@@ -88,7 +88,7 @@ class WordTokenizer:
         return encode
 
     def _words(self, texts: Texts) -> tuple[Texts, np.ndarray]:
-        """The words, and the number of each text's first. A text naming an added token is one word."""
+        """The words, and the number of each text's first. One with an added token stays whole."""
         data = texts.translated(FOLD_ASCII).data.copy()
         is_letter = (data >= ord("a")) & (data <= ord("z"))
         # A letter may combine with a following accent differently in its two cases.

@@ -40,3 +40,17 @@ def odd_rows():
         (7, "a" * 300_000),
         (8, "日本語のテキスト 🙂\x00 İ ΣΑΣ x"),
     ]
+
+
+def embeddings(spark, rows):
+    """An embeddings table from ``(vec_id, vector, label)``, with columns of clashing names."""
+    listed = [(i, v.tolist() if hasattr(v, "tolist") else v, label) for i, v, label in rows]
+    table = spark.createDataFrame(listed, "vec_id long, embedding array<double>, label int")
+    return with_clashing_columns(table).selectExpr("*", "'mine' AS vector")
+
+
+def unusable_vectors(dimension):
+    """Vectors that can take no part, the last because it is longer than the others."""
+    ones = [1.0] * (dimension - 1)
+    spoilt = ([*ones, last] for last in (None, float("nan"), float("inf"), float("-inf")))
+    return [None, [], [0.0] * dimension, *spoilt, [*ones, 1.0, 1.0]]

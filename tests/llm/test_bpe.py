@@ -50,7 +50,9 @@ def test_pieces_are_the_matches_of_the_pattern():
 )
 def test_every_code_point_has_the_class_that_the_library_gives_it(kind, pattern):
     single_bytes = {bytes([byte]): byte for byte in range(256)}
-    sieve = tiktoken.Encoding("sieve", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+    sieve = tiktoken.Encoding(
+        "sieve", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={}
+    )
     everything = "".join(chr(c) for c in range(sys.maxunicode + 1) if not 0xD800 <= c < 0xE000)
     expected = set(map(ord, bytes(sieve.encode_ordinary(everything)).decode()))
     assert len(expected.symmetric_difference(np.flatnonzero(Pretokenizer().kinds == kind))) == 0
@@ -61,7 +63,9 @@ def test_a_full_cache_gives_the_same_ids(vocabulary, library):
     for seed in range(5):
         words = [*prose(seed, 200).split(), "ab" * 40, "=" * 47, "x" * 1000]
         ids, offsets = cache.lookup(Texts.from_arrow(pa.array(words)))
-        assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == library.encode_ordinary_batch(words)
+        assert [
+            ids[a:b].tolist() for a, b in pairwise(offsets)
+        ] == library.encode_ordinary_batch(words)
 
 
 def test_odd_rows_round_trip_with_their_offsets(spark, vocabulary, library):
@@ -71,7 +75,9 @@ def test_odd_rows_round_trip_with_their_offsets(spark, vocabulary, library):
     assert [(row.doc_id, row.text) for row in result] == rows
     for row in result:
         assert row.token_ids == library.encode_ordinary(row.text or "")
-        assert row.token_ends == list(accumulate(map(len, library.decode_tokens_bytes(row.token_ids))))
+        assert row.token_ends == list(
+            accumulate(map(len, library.decode_tokens_bytes(row.token_ids)))
+        )
         assert row.decoded == (row.text or "").encode()
         assert row.result == "mine"
 
@@ -88,10 +94,14 @@ def test_an_unknown_id_fails(spark, vocabulary):
 
 
 def test_query_digests(spark, sample_dir, library):
-    texts = dict(spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text").collect())
+    texts = dict(
+        spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text").collect()
+    )
     expected = set()
     for doc_id, text in texts.items():
         ids = library.encode_ordinary(text)
-        digests = (hashlib.sha256(part.encode()).hexdigest() for part in (" ".join(map(str, ids)), text))
+        digests = (
+            hashlib.sha256(part.encode()).hexdigest() for part in (" ".join(map(str, ids)), text)
+        )
         expected.add((doc_id, len(ids), *digests))
     assert set(queries.bpe_round_trip(spark, sample_dir).collect()) == expected

@@ -36,7 +36,9 @@ def test_excess_is_shared_again_until_no_target_is_too_high(spark, many_partitio
     targets = {"Z": 720, "a": 900, "é": 60, None: 720}
     assert {row.source: row.target for row in plan} == targets
     assert taken_by_source(plan) == targets
-    copies = {source: {len(row.positions) for row in plan if row.source == source} for source in targets}
+    copies = {
+        source: {len(row.positions) for row in plan if row.source == source} for source in targets
+    }
     assert copies == {"Z": {0, 1}, "a": {3}, "é": {3}, None: {1, 2}}
     order = sorted((position, row.source or "") for row in plan for position in row.positions)
     assert [position for position, _ in order] == list(range(0, 2400, 10))
@@ -47,7 +49,9 @@ def test_reruns_agree_however_the_rows_are_partitioned(spark, configure):
     counts = {"a": 50, "b": 20}
     first = plan_mix(corpus(spark, counts, 1), settings.MIX).collect()
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    assert sorted(plan_mix(corpus(spark, counts).repartition(5), settings.MIX).collect()) == sorted(first)
+    assert sorted(
+        plan_mix(corpus(spark, counts).repartition(5), settings.MIX).collect()
+    ) == sorted(first)
 
 
 def test_weights_by_name_and_a_smaller_budget(spark):
@@ -55,7 +59,9 @@ def test_weights_by_name_and_a_smaller_budget(spark):
     docs = with_clashing_columns(corpus(spark, {"a": 40, "b": 40, "c": 20}))
     mixed = mix_sources(docs, mix)
     assert mixed.columns == docs.columns
-    assert Counter((row.source, row.copies) for row in mixed.collect()) == {("a", "mine"): 30, ("b", "mine"): 10}
+    assert Counter(
+        (row.source, row.copies) for row in mixed.collect()
+    ) == {("a", "mine"): 30, ("b", "mine"): 10}
 
 
 def test_odd_rows_of_one_source_are_each_taken_once(spark):

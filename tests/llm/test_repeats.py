@@ -18,7 +18,9 @@ from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 def plain_spans(texts, window):
     """For each text its spans and its other bytes."""
     texts = [(text or "").encode() for text in texts]
-    windows = [[hash(text[i : i + window]) for i in range(len(text) - window + 1)] for text in texts]
+    windows = [
+        [hash(text[i : i + window]) for i in range(len(text) - window + 1)] for text in texts
+    ]
     counts = Counter(found for own in windows for found in own)
     for text, own in zip(texts, windows):
         spans = []
@@ -82,7 +84,11 @@ def test_texts_of_two_letters(spark, window, bucket_size):
     for _ in range(60):
         cuts = [rng.randrange(300) for _ in range(rng.randrange(4))]
         noise = "".join(rng.choices("aé", k=rng.randrange(30)))
-        texts.append(noise.join(stock[cut : cut + rng.randrange(50)] for cut in cuts) + "ab" * rng.randrange(25))
+        texts.append(
+            noise.join(
+                stock[cut : cut + rng.randrange(50)] for cut in cuts
+            ) + "ab" * rng.randrange(25)
+        )
     assert_exact(spark, list(enumerate(texts)), window, bucket_size=bucket_size)
 
 
@@ -107,7 +113,8 @@ def test_a_passage_in_every_document_leaves_no_large_bucket(spark):
 
     def largest_bucket(limit):
         places = repeats._candidates(documents(spark, rows), Anchoring(400), limit)
-        return places.groupBy("bucket").agg(F.count_distinct("name").alias("n")).agg(F.max("n")).first()[0]
+        sizes = places.groupBy("bucket").agg(F.count_distinct("name").alias("n"))
+        return sizes.agg(F.max("n")).first()[0]
 
     assert largest_bucket(1000) > 100
     assert largest_bucket(10) <= 10
@@ -116,7 +123,14 @@ def test_a_passage_in_every_document_leaves_no_large_bucket(spark):
 
 def test_removal_keeps_whole_characters_and_other_columns(spark):
     # "é" and "è" begin with the same byte, and "é" and "ĩ" end with the same byte.
-    rows = [(1, "aé-shared-éb"), (2, "cĩ-shared-èd"), (3, "-shared-"), (4, None), (5, ""), (6, "clean text")]
+    rows = [
+        (1, "aé-shared-éb"),
+        (2, "cĩ-shared-èd"),
+        (3, "-shared-"),
+        (4, None),
+        (5, ""),
+        (6, "clean text"),
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     result = remove_repeats(docs, window=8)
     assert result.columns == docs.columns
@@ -134,7 +148,9 @@ def test_query_equals_brute_force_and_shuffles_the_texts_once(spark, sample_dir)
     expected = []
     for doc, (spans, kept) in zip(docs, plain_spans([doc.text for doc in docs], 400)):
         size = len(doc.text.encode())
-        expected.append((doc.doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+        expected.append(
+            (doc.doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        )
     result = queries.repeated_passages(spark, sample_dir)
     assert sorted(result.collect()) == expected
     plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

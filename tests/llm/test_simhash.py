@@ -46,7 +46,9 @@ def drifting_fingerprints(count):
     rng = random.Random(0)
     prints = [0, 2**64 - 1, *(rng.getrandbits(64) for _ in range(5))]
     while len(prints) < count:
-        prints.append(rng.choice(prints) ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(1, 5))))
+        prints.append(
+            rng.choice(prints) ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(1, 5)))
+        )
     return np.unique(np.array(prints, np.uint64))
 
 
@@ -80,13 +82,22 @@ def test_cut_shards_lose_no_link(spark, monkeypatch, broadcast_bytes):
 
 def test_odd_rows(spark, many_partitions):
     long = prose(9, 2000)
-    rows = [*odd_rows(), (20, long), (21, long + " more"), (22, " ONE\r\n"), (23, "two words"), (None, long)]
+    rows = [
+        *odd_rows(),
+        (20, long),
+        (21, long + " more"),
+        (22, " ONE\r\n"),
+        (23, "two words"),
+        (None, long),
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     found = [(i, signed % 2**64, least) for i, signed, least in simhash_groups(docs).collect()]
     assert Counter(found) == Counter(plain_groups(rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert Counter(row.doc_id for row in kept.collect()) == Counter([1, None, 4, 4, -5, 6, 7, 8, 20, 23])
+    assert Counter(
+        row.doc_id for row in kept.collect()
+    ) == Counter([1, None, 4, 4, -5, 6, 7, 8, 20, 23])
 
 
 def test_query_equals_brute_force(spark, sample_dir):

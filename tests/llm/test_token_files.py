@@ -27,7 +27,9 @@ def tokenizer():
     return WordTokenizer(settings.tokenizer_file(settings.WORD_TOKENIZER))
 
 
-@pytest.mark.parametrize("name, by_word", [(settings.WORD_TOKENIZER, True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "name, by_word", [(settings.WORD_TOKENIZER, True), ("byte_bpe_50k.json", False)]
+)
 def test_ids_are_those_of_whole_texts(name, by_word):
     rng = random.Random(0)
     parts = [*"''stSJWIae  \n\x1c\x85 .,<=19éÉßΣİ漢🙂̸́̌̇̊\x00", "'LL", "re"]
@@ -46,7 +48,9 @@ def test_odd_rows_come_back_in_id_order(spark, tmp_path, tokenizer, many_partiti
     result = read_token_files(spark, folder).orderBy("start").collect()
     ids = [doc_id for doc_id, _ in rows]
     assert [row.doc_id for row in result] == [*sorted(i for i in ids if i is not None), None]
-    assert [row.start for row in result] == [0, *accumulate(len(row.token_ids) for row in result[:-1])]
+    assert [row.start for row in result] == [
+        0, *accumulate(len(row.token_ids) for row in result[:-1])
+    ]
     expected = zip(ids, library_ids(text for _, text in rows))
     assert Counter((row.doc_id, *row.token_ids) for row in result) == Counter(
         (doc_id, *tokens, 2) for doc_id, tokens in expected
