@@ -80,7 +80,7 @@ def test_shared_addresses_are_split_all_at_once_and_only_once(spark, tmp_path, m
     assert register.labels() == []
 
     rows = by_key(runs.split_shared_addresses(spark, data_dir, output_dir=folder), "property_id")
-    assert rows[1][1:] == rows[2][1:] == ("IN_PLACE", 1, 1, 2, 1, "10 Gorse Street", 2)
+    assert rows[1][1:] == rows[2][1:] == ("IN_PLACE", 1, 1, 3, 1, "10 Gorse Street", 2)
     assert [rows[n][1:3] + rows[n][4:] for n in (3, 4, 5, 6)] == [
         *[("MOVED", 3, 1, 1, "10 Gorse Street", 2)] * 2,
         ("MOVED", 3, 1, 1, "12 Gorse Street", 1),

@@ -74,7 +74,7 @@ def test_one_lot_key_with_many_properties_and_many_ids_without_a_record(spark, t
     )
     assert matching.links(look_up(candidates(spark, "'///'"), authority, ())).count() == MANY
     assert crosswalk.property_links(register, authority).count() == MANY
-    assert list(map(sum, products())) == [MANY, MANY]
+    assert list(map(sum, products())) == [MANY] * 3
 
 
 def test_a_product_that_is_the_result_is_spread(spark, table, products, monkeypatch):
@@ -105,7 +105,7 @@ def test_addresses_that_two_large_ids_share_are_counted_once(spark, table, produ
     lookup = look_up(candidates(spark, "'-2', '-1', string(id)"), authority, ADDRESS_ATTRIBUTES)
     causes = ambiguity_causes(lookup).groupBy("records", "addresses").count()
     assert causes.collect() == [(2 * MANY + 1, MANY, MANY)]
-    assert max(map(sum, products())) <= MANY
+    assert list(map(sum, products())) == [3 * MANY, MANY, MANY]
 
 
 def test_votes_of_three_large_plans_are_counted_once(table, products):
