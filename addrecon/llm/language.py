@@ -103,8 +103,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _excerpts(docs: DataFrame, limit: int) -> pa.Table:
-    usable = docs.where("lang IS NOT NULL AND text <> ''").select("lang", "text")
-    counts = dict(usable.groupBy("lang").count().take(LANGUAGES + 1))
+    labelled = docs.where("lang IS NOT NULL").select("doc_id", "lang", "text")
+    counts = dict(labelled.groupBy("lang").count().take(LANGUAGES + 1))
     if len(counts) > LANGUAGES:
         raise ValueError(f"the column lang has more than {LANGUAGES} values")
     if not counts:
@@ -113,7 +113,8 @@ def _excerpts(docs: DataFrame, limit: int) -> pa.Table:
     count = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))[F.col("lang")]
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - EXCERPT, F.lit(1))) + 1
     return (
-        usable.withColumn("rank", draw("text") * count)
+        labelled.where("text <> ''")
+        .withColumn("rank", draw("doc_id", "text") * count)
         .where(F.col("rank") < max(limit / len(counts), 20))
         .withColumn("text", F.make_valid_utf8(F.substring("text", start.cast("int"), EXCERPT)))
         .orderBy("rank", "lang")
