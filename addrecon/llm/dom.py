@@ -46,8 +46,8 @@ REGION_WORDS = {
 
 _REGION_OF = {word: region for region, words in REGION_WORDS.items() for word in words.split()}
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-#: Classes such as "has-sidebar" or "tag-social" say what is near an element, not what it is.
-_ASIDES = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
+#: Classes such as "has-sidebar" or "comments-open" say what is near an element, not what it is.
+_REMARKS = re.compile(r"\b(?:has|with|no|layout|tag|category)[-_]\S+|\b\w+[-_](?:open|closed)\b")
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -146,10 +146,13 @@ def _enter(outer: Place, tag: str, attributes: dict[str, str | None]) -> Place:
     region, is_silent = _REGION_OF.get(tag), outer.is_silent or tag in SILENT_TAGS
     if attributes and tag not in ("html", "body"):
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-        named = {_REGION_OF.get(word.lower()) for word in _WORDS.findall(_ASIDES.sub("", names))}
+        named = {_REGION_OF.get(word.lower()) for word in _WORDS.findall(_REMARKS.sub("", names))}
         region = next((name for name in REGION_WORDS if name in named or name == region), None)
         is_silent |= "hidden" in attributes or bool(_HIDING.search(attributes.get("style") or ""))
     around = tuple(name for name in outer.regions if name != region)
     regions = (*around, region) if region else around
+    if "main" in (tag, attributes.get("role")):
+        # A page has one main landmark, so whatever lies around it is only a wrapper.
+        regions = ("main",)
     nesting = (tag, outer.tag, outer.ancestors | {tag}) if tag in BLOCK_TAGS else outer[:3]
     return Place(*nesting, regions, outer.is_link or "href" in attributes, is_silent)

@@ -33,6 +33,11 @@ PAGES = {
         <div class="comment-list"><p>{NOISE}</p></div><form><p>Sign up now.</p></form>""",
         ["Title", A, B],
     ),
+    "misleading wrappers": (
+        f"""<div class="content-sidebar-wrap"><main><article class="post comments-open">
+        <p>{A}</p><p>{B}</p></article></main><div class="widget"><p>{NOISE}</p></div></div>""",
+        [A, B],
+    ),
     "no names at all": (
         f"<div>{MENU}</div><div><h1>Title</h1><p>{A}</p><p>{B}</p></div><div>&copy; 2020 Us</div>",
         ["Title", A, B],
