@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
 from pathlib import Path
@@ -74,12 +74,12 @@ class WordTokenizer:
         """A function that encodes texts, with a cache of its own. Make one for each task."""
         # Spark has given this task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenize = partial(_tokenize, Tokenizer.from_str(self._definition))
-        cache = PieceCache(tokenize)
+        tokenizer = Tokenizer.from_str(self._definition)
+        cache = PieceCache(partial(_tokenize_words, tokenizer))
 
         def encode(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
             if not self.by_word:
-                ids, counts = tokenize(texts.to_arrow())
+                ids, counts = _tokenize(tokenizer, texts.to_arrow())
                 return ids, offsets_of(counts)
             words, first_words = self._words(texts)
             ids, offsets = cache.lookup(words)
@@ -107,14 +107,32 @@ class WordTokenizer:
         return Texts(data, np.append(np.flatnonzero(opens[in_word]), len(data))), first_words
 
 
-def _tokenize(tokenizer: Tokenizer, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    # The library's results are large objects, so only a few are held at a time.
+def _tokenize_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``_tokenize``. The ``WORD_STEPS`` leave a word of a-z as it is, so it skips them."""
+    is_plain = np.asarray(pc.match_substring_regex(words, r"\A[a-z]+\z"))
+    ids, counts = _tokenize(tokenizer, words.filter(~is_plain))
+    found = [(np.repeat(np.flatnonzero(~is_plain), counts), ids)]
+    model_alone, waiting = Tokenizer(tokenizer.model), np.flatnonzero(is_plain)
+    for group in _in_groups(words.filter(is_plain)):
+        encoding = model_alone.encode(group, is_pretokenized=True, add_special_tokens=False)
+        found.append((waiting[encoding.word_ids], np.array(encoding.ids, np.int32)))
+        waiting = waiting[len(group) :]
+    word, ids = map(np.concatenate, zip(*found))
+    return ids[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(words))
+
+
+def _tokenize(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of the texts end to end, and how many each has."""
     lists = [
         encoding.ids
-        for group in Texts.from_arrow(pieces).groups(16 * 1024)
-        for encoding in tokenizer.encode_batch_fast(
-            group.to_arrow().cast(pa.large_string()).to_pylist(), add_special_tokens=False
-        )
+        for group in _in_groups(texts)
+        for encoding in tokenizer.encode_batch_fast(group, add_special_tokens=False)
     ]
     ids = np.fromiter(chain.from_iterable(lists), np.int32)
     return ids, np.fromiter(map(len, lists), np.int64)
+
+
+def _in_groups(texts: pa.Array) -> Iterator[list[str]]:
+    # The library's results are large objects, so only a few are held at a time.
+    for group in Texts.from_arrow(texts).groups(16 * 1024):
+        yield group.to_arrow().cast(pa.large_string()).to_pylist()

@@ -32,7 +32,7 @@ def tokenizer():
 )
 def test_ids_are_those_of_whole_texts(name, by_word):
     rng = random.Random(0)
-    parts = [*"''stSJWIae  \n\x1c\x85 .,<=19éÉßΣİ漢🙂̸́̌̇̊\x00", "'LL", "re"]
+    parts = [*"''stSJWIae  \n\x1c\x85 .,<=19éÉßÿ÷ΣςйЙİ漢🙂̸́̌̇̊\x00", "'LL", "re"]
     parts += ["<|endoftext|>", "<|ENDOFTEXT|>"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(16))) for _ in range(20_000)]
     tokenizer = WordTokenizer(settings.tokenizer_file(name))
