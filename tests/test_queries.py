@@ -6,7 +6,7 @@ import pytest
 
 from addrecon.queries.catalog import QUERIES
 from addrecon.queries.definitions import sql_definition
-from tests.compare import bag, duck
+from tests.compare import bag, defined_rows, duck
 
 # Their results are estimates or are left open. Other modules test what they promise.
 WITHOUT_SQL = {
@@ -23,6 +23,35 @@ WITHOUT_SQL = {
     "undo_address_update",
 }
 
+# What holds for every row of a query, whatever the data.
+ROW_LAWS = {
+    "ambiguity_causes": lambda row: row.addresses <= row.records <= row.match_rows,
+    "chained_runs_history": lambda row: (row.base_run_id is None) == (row.run_id == "initial"),
+    "daily_window_load": lambda row: (
+        max(row.new_properties, row.window_addresses) <= row.window_properties
+    ),
+    "duplicate_principal_records": lambda row: row.survivor_objectid <= row.objectid,
+    "incomplete_backlog": lambda row: row.aged_out <= row.incomplete <= row.properties,
+    "lot_coverage": lambda row: row.propids <= row.xref_rows,
+    "match_indicator": lambda row: row.candidate_rows > row.hidden_properties,
+    "repeat_run": lambda row: row.first_updates + row.second_updates > 0,
+    "shared_address_conflicts": lambda row: (
+        (row.overridden == 0) == (row.variants == 1)
+        and row.overridden < row.updates <= row.properties_at_address
+    ),
+    "split_shared_addresses": lambda row: (
+        (row.action == "MOVED") == (row.address_id != row.old_address_id)
+    ),
+    "stream_authority_changes": lambda row: row.changes < row.sightings,
+}
+
+# Where a query's column has this value, its keys are exactly those of another query.
+SAME_KEYS = {
+    "auto_created_exclusions": ("verdict", "SELECTED", "property_id", "auto_created_candidates"),
+    "chained_runs_history": ("run_id", "20240201_000000", "address_id", "address_updates"),
+    "match_indicator": ("side", "left_only", "address_id", "unmatched_report"),
+}
+
 
 @pytest.fixture(scope="module", params=["sample_dir", "messy_dir", "empty_dir"])
 def data_dir(request):
@@ -59,3 +88,28 @@ def test_query_equals_its_sql_definition(name, data_dir, results):
 def test_open_query_has_rows_exactly_if_its_input_has(name, data_dir, empty_dir, results):
     _, rows = results[name].result()
     assert bool(rows) == (data_dir != empty_dir)
+
+
+@pytest.mark.parametrize("name", ROW_LAWS)
+def test_every_row_obeys_its_law(name, results):
+    assert [row for row in results[name].result()[1] if not ROW_LAWS[name](row)] == []
+
+
+@pytest.mark.parametrize("name", SAME_KEYS)
+def test_two_queries_agree_on_their_keys(name, data_dir, results):
+    column, value, key, other = SAME_KEYS[name]
+    keys = [(row[key],) for row in results[name].result()[1] if row[column] == value]
+    assert bag(keys) == bag(defined_rows(data_dir, other, f"DISTINCT {key}"))
+
+
+@pytest.mark.parametrize("name", ["backfill_all_history"])
+def test_a_backfill_has_every_match_of_the_usual_run(name, data_dir, results):
+    usual = {row[:-1] for row in defined_rows(data_dir, "classify_matches")}
+    assert usual <= {row[:-1] for row in results[name].result()[1]}
+
+
+@pytest.mark.parametrize("name", ["split_shared_addresses"])
+def test_a_split_equals_its_sql_definition_but_for_the_new_ids(name, data_dir, results):
+    columns, expected = duck(data_dir, sql_definition("address_moves"))
+    found = ([row[column] for column in columns] for row in results[name].result()[1])
+    assert bag(found) == bag(expected)
