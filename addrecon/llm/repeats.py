@@ -53,6 +53,9 @@ from addrecon.operators.skew import join_summary
 #: A bucket with more distinct segments than this is split. So many take about 12 MB.
 BUCKET_SIZE = 20_000
 
+#: So is a bucket with twice a task's fair share of all segments, unless it has only this many.
+SMALL_BUCKET = 256
+
 #: The list of crowded buckets goes to every task. The bucket size rises to keep it this short.
 CROWDED_BUCKETS = 4_000_000
 
@@ -136,7 +139,9 @@ def _candidates(docs: DataFrame, anchoring: Anchoring, bucket_size: int) -> Data
         places = stage(join_summary(segments, shared, ["bucket"], "left_semi"), "places")
         if len(anchoring.crowded) == SPLITS:
             return places
-        limit = max(bucket_size, places.count() // CROWDED_BUCKETS)
+        count = places.count()
+        fair_share = count // int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        limit = max(min(bucket_size, max(2 * fair_share, SMALL_BUCKET)), count // CROWDED_BUCKETS)
         sizes = places.groupBy("bucket").agg(F.count_distinct("name").alias("size"))
         crowded = sizes.where(F.col("size") > limit).select("bucket").toArrow()["bucket"]
         if not len(crowded):

@@ -107,7 +107,7 @@ def test_odd_rows_and_the_edges_of_a_window(spark, many_partitions):
     assert_exact(spark, rows, 400)
 
 
-def test_a_passage_in_every_document_leaves_no_large_bucket(spark):
+def test_a_passage_in_every_document_leaves_no_large_bucket(spark, monkeypatch, configure):
     passage = prose(0, 100)
     rows = [(n, f"{prose(n, 70)}{n:03d}{passage}{n:03d}{prose(-n, 70)}") for n in range(1, 200)]
 
@@ -120,6 +120,10 @@ def test_a_passage_in_every_document_leaves_no_large_bucket(spark):
     assert largest_bucket(10) <= 10
     assert_exact(spark, rows, 400, bucket_size=10)
 
+    monkeypatch.setattr(repeats, "SMALL_BUCKET", 10)
+    configure({"spark.sql.shuffle.partitions": "200"})
+    assert largest_bucket(1000) < 100
+
 
 def test_removal_keeps_whole_characters_and_other_columns(spark):
     # "é" and "è" begin with the same byte, and "é" and "ĩ" end with the same byte.
