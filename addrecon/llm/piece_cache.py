@@ -6,11 +6,12 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from addrecon.llm.arrays import Texts, offsets_of, ranges
 
-#: The most pieces that one task remembers.
-CAPACITY = 500_000
+#: The most pieces that one cache remembers. They take about 45 MB.
+CAPACITY = 1_000_000
 
 #: A lookup hashes the remembered pieces too, so it pays to look up this much text at once.
 LOOKUP_BYTES = 2 * 1024 * 1024
@@ -38,14 +39,22 @@ class PieceCache:
             kept = self._capacity // 2
             self._pieces, self._counts = self._pieces[:kept], self._counts[:kept]
             self._ids = self._ids[: self._counts.sum()]
-        known = len(self._pieces)
-        numbered = pa.concat_arrays([self._pieces, pieces.to_arrow()]).dictionary_encode()
-        self._pieces = numbered.dictionary
-        if len(self._pieces) > known:
-            ids, counts = self._tokenize(self._pieces[known:])
+        numbered = pieces.to_arrow().dictionary_encode()
+        entries, which = self._entries(numbered.dictionary), numbered.indices.to_numpy()
+        counts = self._counts[entries].take(which)
+        starts = offsets_of(self._counts)[entries].take(which)
+        return self._ids.take(ranges(starts, counts)), offsets_of(counts)
+
+    def _entries(self, distinct: pa.Array) -> np.ndarray:
+        """Where each of the distinct pieces is remembered, once the new ones have been added."""
+        # Probing this way round builds the smaller hash table.
+        places = pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()
+        entries = np.full(len(distinct), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        if len(new := distinct.filter(entries < 0)):
+            ids, counts = self._tokenize(new)
+            entries[entries < 0] = len(self._pieces) + np.arange(len(new))
+            self._pieces = pa.concat_arrays([self._pieces, new])
             self._ids = np.concatenate([self._ids, ids], dtype=np.int32)
             self._counts = np.concatenate([self._counts, counts])
-        entries = numbered.indices.to_numpy()[known:]
-        counts = self._counts.take(entries)
-        starts = offsets_of(self._counts).take(entries)
-        return self._ids.take(ranges(starts, counts)), offsets_of(counts)
+        return entries

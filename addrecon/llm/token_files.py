@@ -66,7 +66,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: WordTokenizer, en
         position = TaskContext.get().partitionId()
         shard = f"shard-{position:06d}-{uuid4().hex}"
         files, root = _locate(folder)
-        encode, n_docs, n_tokens = tokenizer.encoder(), 0, 0
+        n_docs, n_tokens = 0, 0
         with (
             files.open_output_stream(f"{root}/{shard}.tokens") as token_file,
             files.open_output_stream(f"{root}/{shard}.offsets") as offset_file,
@@ -76,7 +76,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: WordTokenizer, en
             for batch in chain([first], batches):
                 doc_file.write(_document_records(batch["doc_id"]))
                 for texts in Texts.from_arrow(batch["text"]).groups(LOOKUP_BYTES):
-                    ids, offsets = encode(texts)
+                    ids, offsets = tokenizer.encode(texts)
                     ends = offsets[1:] + np.arange(1, len(offsets))
                     token_file.write(np.insert(ids.astype(token_type), offsets[1:], end_id))
                     offset_file.write((n_tokens + ends).astype(_OFFSET))

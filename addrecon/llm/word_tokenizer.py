@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator
+from functools import lru_cache, partial
 from itertools import chain
 from pathlib import Path
+from uuid import UUID, uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -49,9 +50,6 @@ WORD_STEPS = {
     },
 }
 
-#: Takes texts. Gives their token ids end to end, and the offsets that separate the texts.
-Encoder = Callable[[Texts], tuple[np.ndarray, np.ndarray]]
-
 
 class WordTokenizer:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for a tokenizer file.
@@ -62,6 +60,7 @@ class WordTokenizer:
 
     def __init__(self, path: str) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
+        self._identity = uuid4()
         settings = json.loads(self._definition)
         added = settings["added_tokens"]
         self._added = [token["content"] for token in added]
@@ -70,22 +69,15 @@ class WordTokenizer:
         )
         self.largest_id = max(Tokenizer.from_str(self._definition).get_vocab().values())
 
-    def encoder(self) -> Encoder:
-        """A function that encodes texts, with a cache of its own. Make one for each task."""
-        # Spark has given this task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        cache = PieceCache(partial(_tokenize_words, tokenizer))
-
-        def encode(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-            if not self.by_word:
-                ids, counts = _tokenize(tokenizer, texts.to_arrow())
-                return ids, offsets_of(counts)
-            words, first_words = self._words(texts)
-            ids, offsets = cache.lookup(words)
-            return ids, offsets[first_words]
-
-        return encode
+    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of the texts end to end, and the offsets that separate the texts."""
+        tokenizer, cache = _loaded(self._definition, self._identity)
+        if not self.by_word:
+            ids, counts = _tokenize(tokenizer, texts.to_arrow())
+            return ids, offsets_of(counts)
+        words, first_words = self._words(texts)
+        ids, offsets = cache.lookup(words)
+        return ids, offsets[first_words]
 
     def _words(self, texts: Texts) -> tuple[Texts, np.ndarray]:
         """The words, and the number of each text's first. One with an added token stays whole."""
@@ -107,6 +99,15 @@ class WordTokenizer:
         return Texts(data, np.append(np.flatnonzero(opens[in_word]), len(data))), first_words
 
 
+@lru_cache(maxsize=1)
+def _loaded(definition: str, identity: UUID) -> tuple[Tokenizer, PieceCache]:
+    """What the tasks of one worker process share, for as long as they use one ``WordTokenizer``."""
+    # Spark has given this process one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    return tokenizer, PieceCache(partial(_tokenize_words, tokenizer))
+
+
 def _tokenize_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Like ``_tokenize``. The ``WORD_STEPS`` leave a word of a-z as it is, so it skips them."""
     is_plain = np.asarray(pc.match_substring_regex(words, r"\A[a-z]+\z"))

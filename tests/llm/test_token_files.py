@@ -36,7 +36,7 @@ def test_ids_are_those_of_whole_texts(name, by_word):
     parts += ["<|endoftext|>", "<|ENDOFTEXT|>"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(16))) for _ in range(20_000)]
     tokenizer = WordTokenizer(settings.tokenizer_file(name))
-    ids, offsets = tokenizer.encoder()(Texts.from_arrow(pa.array(texts)))
+    ids, offsets = tokenizer.encode(Texts.from_arrow(pa.array(texts)))
     assert tokenizer.by_word == by_word
     assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == library_ids(texts, name)
 
