@@ -46,17 +46,22 @@ def apply_moves(
     register: Register, moves: DataFrame, settings: RunSettings
 ) -> dict[str, DataFrame]:
     """The whole ``addresses`` and ``properties`` after the moves. No row is deleted."""
-    blank = moves.where("action = 'MOVED'").select("address_id").distinct()
-    extended = register.addresses.unionByName(blank, allowMissingColumns=True)
-    homes = moves.where("action = 'MOVED'").selectExpr(
-        "property_id", "address_id AS new_address_id"
+    moved = moves.where("action = 'MOVED'")
+    # A new address is a blank row with one update, however many properties move to it.
+    created = moved.dropDuplicates(["address_id"])
+    blank = created.select("address_id")
+    addresses = apply_updates(
+        register.addresses.unionByName(blank, allowMissingColumns=True),
+        moves.where("action = 'IN_PLACE'").union(created),
+        settings,
     )
+    homes = moved.selectExpr("property_id", "address_id AS new_address_id")
     properties = (
         register.properties.join(homes, "property_id", "left")
         .withColumn("address_id", F.coalesce("new_address_id", "address_id"))
         .drop("new_address_id")
     )
-    return {"addresses": apply_updates(extended, moves, settings), "properties": properties}
+    return {"addresses": addresses, "properties": properties}
 
 
 def _id_before_gap(register: Register, needed: int) -> int:

@@ -87,7 +87,7 @@ def test_shared_addresses_are_split_all_at_once_and_only_once(spark, tmp_path, m
         ("MOVED", 6, 1, 1, "10 Gorse Street", 1),
     ]
     assert {rows[n].address_id for n in (3, 4, 5, 6)} == {9, 10, 11}
-    assert versions(register.read_part("addresses")) == [2, *[1] * 9, None]
+    assert versions(register.read_part("addresses")) == [3, *[1] * 9, None]
     assert by_key(register.read_part("properties"), "property_id")[7].address_id == 6
 
     finished = files(folder)
