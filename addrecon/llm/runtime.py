@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,7 +67,7 @@ def call_kernel(kernel: Callable[[Iterator], Iterator], result: str, *inputs: Co
     """A column computed by a function from Arrow arrays to Arrow arrays, called once per task."""
     prepare(SparkSession.active())
     # The mark stops the optimiser from copying the call into each filter and field that uses it.
-    return F.arrow_udf(kernel, result).asNondeterministic()(*inputs)
+    return F.arrow_udf(_releasing(kernel), result).asNondeterministic()(*inputs)
 
 
 def map_texts(function: Callable[[Texts], pa.Array], result: str, text: Column) -> Column:
@@ -89,4 +90,16 @@ def map_batches(
         for batch in filter(len, batches):
             yield from function(batch)
 
-    return rows.mapInArrow(task, schema)
+    return rows.mapInArrow(_releasing(task), schema)
+
+
+def _releasing(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """The same task, after which the worker gives back freed memory instead of idling with it."""
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return run
