@@ -17,8 +17,9 @@ The texts are shuffled once, and steps 2 and 4 share that shuffle.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +60,18 @@ CROWDED_BUCKETS = 4_000_000
 _SPANS = "array<struct<start: int, end: int>>"
 
 
+@dataclass(frozen=True)
+class Passage:
+    """A span is a passage if it has at least this many words, or else this many bytes."""
+
+    words: int = 0
+    size: int = 0
+
+    def fits_in(self, span: bytes) -> bool:
+        """Whether the span is long enough. Words are separated by ASCII white space."""
+        return len(span) >= self.size or len(span.split()) >= self.words
+
+
 def repeated_spans(
     docs: DataFrame, window: int = 400, bucket_size: int = BUCKET_SIZE, seed: int = 0
 ) -> DataFrame:
@@ -71,9 +84,41 @@ def repeated_spans(
 
     Neither ``bucket_size`` nor ``seed`` changes the result.
     """
+    found = free_name(docs, "found")
+    marked = _with_repeats(docs, found, Anchoring(window, seed), bucket_size)
+    cut = call_kernel(_cut_spans, f"spans {_SPANS}, kept binary", utf8(), F.col(found))
+    return with_fields(marked, cut).drop(found)
+
+
+def remove_repeats(docs: DataFrame, window: int = 400, shortest: Passage = Passage()) -> DataFrame:
+    """The rows of ``docs`` with their ``repeated_spans`` cut out of ``text``.
+
+    A span below the ``shortest`` passage stays, so a narrow window can find passages of short
+    words and still spare stock phrases. A character that a span cuts through goes with it. A row
+    of which nothing is left is dropped. A row without such spans is unchanged, even if its text is
+    null or empty.
+    """
+
+    def kernel(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return (_without_passages(texts, stretches, shortest) for texts, stretches in batches)
+
+    found, rest = free_name(docs, "found"), free_name(docs, "rest")
+    marked = _with_repeats(docs, found, Anchoring(window), BUCKET_SIZE)
+    affected = F.when(F.col(found).isNotNull(), utf8())
+    return (
+        marked.withColumn(rest, call_kernel(kernel, "string", affected, F.col(found)))
+        .where(~F.col(rest).eqNullSafe(""))
+        .withColumn("text", F.coalesce(rest, "text"))
+        .drop(found, rest)
+    )
+
+
+def _with_repeats(docs: DataFrame, found: str, anchoring: Anchoring, bucket_size: int) -> DataFrame:
+    """Add as ``found`` each text's repeated stretches, unordered and overlapping, or else null."""
+    window = anchoring.window
     if window < 1:
         raise ValueError("the window must be at least one byte")
-    key, found = free_name(docs, "key"), free_name(docs, "found")
+    key = free_name(docs, "key")
     keyed = docs.withColumn(key, row_key())
 
     def with_list(rows: DataFrame, *fields: str) -> DataFrame:
@@ -82,7 +127,7 @@ def repeated_spans(
         lists = lists.agg(F.collect_set(F.struct(*fields)).alias(found))
         return keyed.join(lists.hint("merge"), key, "left")
 
-    places = _candidates(docs, Anchoring(window, seed), bucket_size)
+    places = _candidates(docs, anchoring, bucket_size)
     # Both joins read all columns of all rows, which is what lets them share one shuffle.
     fetched = map_batches(
         with_list(places, "bucket", "name", "start", "length", "lead"),
@@ -101,27 +146,7 @@ def repeated_spans(
         "key", "start + low AS start", "start + high AS end"
     )
     periodic = places.where("extent > length").selectExpr("key", "start", "start + extent AS end")
-    cut = call_kernel(_cut_spans, f"spans {_SPANS}, kept binary", utf8(), F.col(found))
-    return with_fields(with_list(spans.union(periodic), "start", "end"), cut).drop(key, found)
-
-
-def remove_repeats(docs: DataFrame, window: int = 400) -> DataFrame:
-    """The rows of ``docs`` with their ``repeated_spans`` cut out of ``text``.
-
-    A character that a span cuts through goes with it. A row of which nothing is left is dropped.
-    A row without spans is unchanged, even if its text is null or empty.
-    """
-    others = [F.col(f"`{name}`") for name in docs.columns if name not in ("doc_id", "text")]
-    packed = docs.select("doc_id", "text", F.struct(*others or [F.lit(0)]).alias("others"))
-    cut = repeated_spans(packed, window)
-    is_cut = F.size("spans") > 0
-    rest = call_kernel(_whole_characters, "string", F.when(is_cut, F.col("kept")), F.col("spans"))
-    return (
-        cut.withColumn("text", F.when(is_cut, rest).otherwise(F.col("text")))
-        .where(~is_cut | (F.col("text") != ""))
-        .select("doc_id", "text", "others.*")
-        .select(*(f"`{name}`" for name in docs.columns))
-    )
+    return with_list(spans.union(periodic), "start", "end").drop(key)
 
 
 def _candidates(docs: DataFrame, anchoring: Anchoring, bucket_size: int) -> DataFrame:
@@ -190,22 +215,26 @@ def _repeats_in_segments(rows: pa.RecordBatch, window: int) -> pa.RecordBatch:
     )
 
 
+def _merged(stretches: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts and ends of the maximal spans in each list, and the offsets between the lists."""
+    spans, offsets = from_lists(stretches)
+    text = owners(np.diff(offsets))
+    # Starts and ends can be sorted apart: a gap opens wherever as many have ended as began.
+    starts = np.sort(text << 32 | spans.field("start").to_numpy())
+    ends = np.sort(text << 32 | spans.field("end").to_numpy())
+    opens = np.ones(len(starts), bool)
+    opens[1:] = starts[1:] > ends[:-1]
+    offsets = offsets_of(np.bincount(text[opens], minlength=len(stretches)))
+    return starts[opens].astype(np.int32), ends[np.roll(opens, -1)].astype(np.int32), offsets
+
+
 def _cut_spans(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for array, lists in batches:
-        texts, (spans, offsets) = Texts.from_arrow(array), from_lists(lists)
+    for array, stretches in batches:
+        texts, (starts, ends, offsets) = Texts.from_arrow(array), _merged(stretches)
         text = owners(np.diff(offsets))
-        # Starts and ends can be sorted apart: a gap opens wherever as many have ended as began.
-        starts = np.sort(text << 32 | spans.field("start").to_numpy())
-        ends = np.sort(text << 32 | spans.field("end").to_numpy())
-        opens = np.ones(len(starts), bool)
-        opens[1:] = starts[1:] > ends[:-1]
-        text = text[opens]
-        starts, ends = starts[opens].astype(np.int32), ends[np.roll(opens, -1)].astype(np.int32)
-        offsets = offsets_of(np.bincount(text, minlength=len(texts)))
-
         edges = (np.stack([starts, ends], axis=1) + texts.offsets[text, None]).ravel()
-        stretches = np.diff(edges, prepend=0, append=len(texts.data))
-        stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
+        lengths = np.diff(edges, prepend=0, append=len(texts.data))
+        stays = np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)
         kept = Texts(texts.data[stays], texts.offsets - offsets_of(ends - starts)[offsets])
         yield to_struct(
             spans=to_lists(to_struct(start=starts, end=ends), offsets),
@@ -213,18 +242,14 @@ def _cut_spans(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Arra
         )
 
 
-def _whole_characters(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """Decode each stretch between spans on its own, so that no halves of characters are joined."""
-
-    def decoded(kept: bytes, spans: list[dict[str, int]]) -> str:
-        joints, removed = [0], 0
-        for span in spans:
-            joints.append(span["start"] - removed)
-            removed += span["end"] - span["start"]
-        stretches = zip(joints, [*joints[1:], len(kept)])
-        return "".join(kept[start:end].decode(errors="ignore") for start, end in stretches)
-
-    for kept, spans in batches:
-        yield pa.array(
-            map(decoded, kept.fill_null(b"").to_pylist(), spans.to_pylist()), pa.string()
-        )
+def _without_passages(texts: pa.Array, stretches: pa.Array, shortest: Passage) -> pa.Array:
+    """What is left of each text, or null if nothing is cut from it."""
+    starts, ends, offsets = _merged(stretches)
+    spans, rests = list(zip(starts.tolist(), ends.tolist())), [None] * len(texts)
+    for row in np.flatnonzero(np.diff(offsets)):
+        text, own = texts[row].as_py(), spans[offsets[row] : offsets[row + 1]]
+        if cuts := [edge for a, b in own if shortest.fits_in(text[a:b]) for edge in (a, b)]:
+            # Each part is decoded on its own, so that no halves of characters are joined.
+            parts = batched([0, *cuts, len(text)], 2)
+            rests[row] = "".join(text[a:b].decode(errors="ignore") for a, b in parts)
+    return pa.array(rests, pa.string())

@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from addrecon.llm.mixing import Mix, cycled_weights
+from addrecon.llm.repeats import Passage
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -24,6 +25,11 @@ SIMHASH_RADIUS = 3
 #: The shortest passage, in bytes, that counts as a repeat.
 REPEAT_BYTES = 400
 
+#: The pipeline also cuts shorter repeats if they have over 50 words. It finds them through a window
+#: that so many words fill even if they have only three letters each.
+PASSAGE = Passage(words=51, size=REPEAT_BYTES)
+PASSAGE_WINDOW = 200
+
 MIX = Mix(cycled_weights([1, 2, 3]), share=1.0, epochs=3)
 
 #: Vectors with at least this cosine are near duplicates.

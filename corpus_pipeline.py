@@ -37,7 +37,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage that still repeats, drop what that empties, and recount ``n_chars``."""
-    rest = remove_repeats(docs, settings.REPEAT_BYTES)
+    rest = remove_repeats(docs, settings.PASSAGE_WINDOW, settings.PASSAGE)
     return rest.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 

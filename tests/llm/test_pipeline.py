@@ -75,6 +75,22 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     assert encoded == mixed and all(row.round_trips for row in rows[5])
 
 
+def test_passages_go_from_51_words_or_400_bytes(spark):
+    def short_words(first, count):
+        return " ".join(map(str, range(first, first + count)))
+
+    going = [short_words(100, 51), short_words(200, 100).replace(" ", "-") + "!"]
+    staying = [short_words(400, 50), short_words(500, 100).replace(" ", "-")]
+    rows, expected = [], {}
+    for passage in going + staying:
+        for opening, closing in ("<>", "[]"):
+            before, after = prose(len(rows), 60) + opening, closing + prose(100 + len(rows), 60)
+            expected[len(rows)] = before + ("" if passage in going else passage) + after
+            rows.append((len(rows), before + passage + after))
+    cut = corpus_pipeline.without_repeated_passages(spark, documents(spark, rows), "")
+    assert {row.doc_id: row.text for row in cut.collect()} == expected
+
+
 def test_run_on_the_sample(spark, sample_dir):
     result = corpus_pipeline.run(spark, sample_dir)
     documents_kept, all_round_trip = result.selectExpr(
