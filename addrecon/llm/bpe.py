@@ -60,6 +60,15 @@ class Vocabulary:
         piece, ids = map(np.concatenate, zip(*done))
         return ids[np.argsort(piece, kind="stable")], np.bincount(piece, minlength=len(pieces))
 
+    def spell(self, lists: pa.Array) -> pa.Array:
+        """The bytes that each list of token ids stands for."""
+        ids, offsets = from_lists(lists)
+        spelled = self.tokens.take(ids)
+        if spelled.null_count:
+            raise ValueError("a token id is null or not in the vocabulary")
+        parts = Texts.from_arrow(spelled)
+        return Texts(parts.data, parts.offsets[offsets]).to_arrow().cast(pa.binary())
+
     def _merge_together(
         self, piece: np.ndarray, ids: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -114,12 +123,14 @@ def read_vocabulary(path: str) -> Vocabulary:
     return Vocabulary({b64decode(token): int(rank) for token, rank in lines})
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False) -> DataFrame:
     """Add the ``token_ids`` of each ``text``, and in ``token_ends`` the byte after each token.
 
     A null or empty text has no tokens. Names of special tokens are ordinary text, and bytes that
     are not UTF-8 are read as U+FFFD. Every row is kept, repeated or not, with its other columns;
     columns named like the new ones are replaced. Memory follows the longest single text.
+
+    With ``verify``, the ids are decoded at once, and ``round_trips`` says if that gave the text.
     """
     pretokenizer = Pretokenizer()
 
@@ -132,12 +143,18 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 offsets = piece_offsets[np.searchsorted(cuts, texts.offsets)]
                 ends = vocabulary.token_lengths.take(ids).cumsum()
                 ends -= np.repeat(texts.offsets[:-1], np.diff(offsets))
-                yield to_struct(
-                    token_ids=to_lists(ids, offsets),
-                    token_ends=to_lists(ends.astype(np.int32), offsets),
-                )
+                fields = {
+                    "token_ids": to_lists(ids, offsets),
+                    "token_ends": to_lists(ends.astype(np.int32), offsets),
+                }
+                if verify:
+                    decoded = vocabulary.spell(fields["token_ids"])
+                    fields["round_trips"] = pc.equal(decoded, texts.to_arrow())
+                yield to_struct(**fields)
 
     result = "token_ids array<int>, token_ends array<int>"
+    if verify:
+        result += ", round_trips boolean"
     return with_fields(docs, call_kernel(kernel, result, valid_utf8()))
 
 
@@ -147,14 +164,8 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     They are bytes because a slice of tokens may end inside a character. A null list gives no
     bytes. An id that is null or not in the vocabulary fails the job.
     """
-    tokens = vocabulary.tokens
 
     def kernel(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids, offsets in map(from_lists, arrays):
-            spelled = tokens.take(ids)
-            if spelled.null_count:
-                raise ValueError("a token id is null or not in the vocabulary")
-            parts = Texts.from_arrow(spelled)
-            yield Texts(parts.data, parts.offsets[offsets]).to_arrow().cast(pa.binary())
+        return map(vocabulary.spell, arrays)
 
     return rows.withColumn("decoded", call_kernel(kernel, "binary", F.col("token_ids")))

@@ -49,13 +49,13 @@ def mixed_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def tokenised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of token ids for each row, and whether they decode to its text. Null is empty."""
     vocabulary = bpe.read_vocabulary(settings.tokenizer_file(settings.BYTE_RANKS))
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).selectExpr(
+    return bpe.encode(docs, vocabulary, verify=True).selectExpr(
         "doc_id",
         "lang",
         "source",
         "bigint(size(token_ids)) AS n_tokens",
         "token_ids",
-        "decoded = binary(nvl(text, '')) AS round_trips",
+        "round_trips",
     )
 
 
