@@ -50,6 +50,9 @@ WORD_STEPS = {
     },
 }
 
+#: Lower-case letters that the ``WORD_STEPS`` neither change nor cut a word at.
+PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+
 
 class WordTokenizer:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for a tokenizer file.
@@ -109,17 +112,27 @@ def _loaded(definition: str, identity: UUID) -> tuple[Tokenizer, PieceCache]:
 
 
 def _tokenize_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Like ``_tokenize``. The ``WORD_STEPS`` leave a word of a-z as it is, so it skips them."""
-    is_plain = np.asarray(pc.match_substring_regex(words, r"\A[a-z]+\z"))
-    ids, counts = _tokenize(tokenizer, words.filter(~is_plain))
-    found = [(np.repeat(np.flatnonzero(~is_plain), counts), ids)]
-    model_alone, waiting = Tokenizer(tokenizer.model), np.flatnonzero(is_plain)
-    for group in _in_groups(words.filter(is_plain)):
-        encoding = model_alone.encode(group, is_pretokenized=True, add_special_tokens=False)
-        found.append((waiting[encoding.word_ids], np.array(encoding.ids, np.int32)))
-        waiting = waiting[len(group) :]
-    word, ids = map(np.concatenate, zip(*found))
-    return ids[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(words))
+    """Like ``_tokenize``, but a word of ``PLAIN_LETTERS`` skips the steps before the model."""
+    words = words.cast(pa.large_string())
+    is_plain = np.asarray(pc.match_substring_regex(words, rf"\A[{PLAIN_LETTERS}]+\z"))
+    counts = np.empty(len(words), np.int64)
+    plain_ids, counts[is_plain] = _tokenize_plain(tokenizer, words.filter(is_plain))
+    other_ids, counts[~is_plain] = _tokenize(tokenizer, words.filter(~is_plain))
+    ids, of_plain_word = np.empty(counts.sum(), np.int32), np.repeat(is_plain, counts)
+    ids[of_plain_word], ids[~of_plain_word] = plain_ids, other_ids
+    return ids, counts
+
+
+def _tokenize_plain(tokenizer: Tokenizer, words: pa.Array) -> tuple[list[int], list[int]]:
+    """Spell the words in the model's alphabet of bytes, and let it merge each."""
+    spell, merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+    spelling = {ord(letter): spell(letter)[0][0] for letter in PLAIN_LETTERS}
+    ids, counts = [], []
+    for word in words.to_numpy(zero_copy_only=False):
+        tokens = merge(word if word.isascii() else word.translate(spelling))
+        ids += [token.id for token in tokens]
+        counts.append(len(tokens))
+    return ids, counts
 
 
 def _tokenize(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -136,4 +149,4 @@ def _tokenize(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.nda
 def _in_groups(texts: pa.Array) -> Iterator[list[str]]:
     # The library's results are large objects, so only a few are held at a time.
     for group in Texts.from_arrow(texts).groups(16 * 1024):
-        yield group.to_arrow().cast(pa.large_string()).to_pylist()
+        yield group.to_arrow().cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()

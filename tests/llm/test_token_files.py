@@ -3,7 +3,7 @@
 import random
 import zlib
 from collections import Counter
-from itertools import accumulate, pairwise
+from itertools import accumulate, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from addrecon.llm import queries, settings
 from addrecon.llm.arrays import Texts
 from addrecon.llm.token_files import read_token_files, write_token_files
-from addrecon.llm.word_tokenizer import WordTokenizer
+from addrecon.llm.word_tokenizer import PLAIN_LETTERS, WordTokenizer
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 
 
@@ -41,6 +41,12 @@ def test_ids_are_those_of_whole_texts(name, by_word):
     assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == library_ids(texts, name)
 
 
+def test_words_that_go_straight_to_the_model(tokenizer):
+    texts = [f"{a}{b} {a}x{b} {a.upper()}{b}," for a, b in product(PLAIN_LETTERS, repeat=2)]
+    ids, offsets = tokenizer.encode(Texts.from_arrow(pa.array(texts)))
+    assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == library_ids(texts)
+
+
 def test_odd_rows_come_back_in_id_order(spark, tmp_path, tokenizer, many_partitions):
     rows = odd_rows() + [(100 - number, prose(number, 30)) for number in range(40)]
     folder = str(tmp_path / "a folder")
