@@ -10,51 +10,71 @@ import pyarrow.compute as pc
 
 from addrecon.llm.arrays import Texts, offsets_of, ranges
 
-#: The most pieces that one cache remembers. They take about 45 MB.
+#: The most pieces that one cache remembers, and the most bytes in them. Words take about 50 MB.
 CAPACITY = 1_000_000
+CAPACITY_BYTES = 16 * 1024 * 1024
 
-#: A lookup hashes the remembered pieces too, so it pays to look up this much text at once.
+#: Equal pieces are looked up together, so it pays to look up this much text at once.
 LOOKUP_BYTES = 2 * 1024 * 1024
 
 #: Takes distinct pieces. Gives their token ids end to end, and how many each piece has.
 Tokenize = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
+_FACTORS = np.random.default_rng(0).integers(1 << 63, size=256) | 1
+
 
 class PieceCache:
     """Tokenises each distinct piece once.
 
-    When full it keeps the half that it met first, which is where the frequent pieces are.
+    Pieces are found by a hash and confirmed by their bytes, so a collision only costs a miss.
+    When full, the cache keeps the half that it met first, which is where the frequent pieces are.
     """
 
     def __init__(self, tokenize: Tokenize, capacity: int = CAPACITY) -> None:
         self._tokenize = tokenize
         self._capacity = capacity
         self._pieces = pa.array([], pa.large_binary())
-        self._ids = np.empty(0, np.int32)
-        self._counts = np.empty(0, np.int64)
+        self._ids, self._offsets = np.empty(0, np.int32), np.zeros(1, np.int64)
+        self._hashes, self._by_hash = np.empty(0, np.int64), np.empty(0, np.int32)
 
     def lookup(self, pieces: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all the pieces end to end, and the offsets that separate them."""
-        if len(self._pieces) > self._capacity:
-            kept = self._capacity // 2
-            self._pieces, self._counts = self._pieces[:kept], self._counts[:kept]
-            self._ids = self._ids[: self._counts.sum()]
+        self._make_room()
         numbered = pieces.to_arrow().dictionary_encode()
-        entries, which = self._entries(numbered.dictionary), numbered.indices.to_numpy()
-        counts = self._counts[entries].take(which)
-        starts = offsets_of(self._counts)[entries].take(which)
-        return self._ids.take(ranges(starts, counts)), offsets_of(counts)
+        entries, which = self._entries(numbered.dictionary), numbered.indices
+        tokens = pa.LargeListArray.from_arrays(self._offsets, self._ids).take(entries).take(which)
+        return tokens.values.to_numpy(), tokens.offsets.to_numpy()
+
+    def _make_room(self) -> None:
+        sizes = Texts.from_arrow(self._pieces).offsets
+        if len(self._pieces) > self._capacity or sizes[-1] > CAPACITY_BYTES:
+            kept = min(self._capacity // 2, np.searchsorted(sizes[1:], CAPACITY_BYTES // 2))
+            self._pieces, self._offsets = self._pieces[:kept], self._offsets[: kept + 1]
+            self._ids, stays = self._ids[: self._offsets[-1]], self._by_hash < kept
+            self._hashes, self._by_hash = self._hashes[stays], self._by_hash[stays]
 
     def _entries(self, distinct: pa.Array) -> np.ndarray:
         """Where each of the distinct pieces is remembered, once the new ones have been added."""
-        # Probing this way round builds the smaller hash table.
-        places = pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()
-        entries = np.full(len(distinct), -1)
-        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
-        if len(new := distinct.filter(entries < 0)):
-            ids, counts = self._tokenize(new)
-            entries[entries < 0] = len(self._pieces) + np.arange(len(new))
-            self._pieces = pa.concat_arrays([self._pieces, new])
+        hashes = _hashes(Texts.from_arrow(distinct))
+        order = np.argsort(hashes)
+        slots, entries = np.searchsorted(self._hashes, hashes[order]), np.full(len(distinct), -1)
+        if len(self._pieces):
+            entries[order] = self._by_hash.take(slots, mode="clip")
+            entries[np.asarray(pc.not_equal(self._pieces.take(entries), distinct))] = -1
+        is_new = entries[order] < 0
+        if len(new := order[is_new]):
+            pieces = distinct.take(new)
+            ids, counts = self._tokenize(pieces)
+            entries[new] = len(self._pieces) + np.arange(len(new))
+            self._pieces = pa.concat_arrays([self._pieces, pieces])
+            self._offsets = np.append(self._offsets, len(self._ids) + np.cumsum(counts))
             self._ids = np.concatenate([self._ids, ids], dtype=np.int32)
-            self._counts = np.concatenate([self._counts, counts])
+            self._hashes = np.insert(self._hashes, slots[is_new], hashes[new])
+            self._by_hash = np.insert(self._by_hash, slots[is_new], entries[new])
         return entries
+
+
+def _hashes(pieces: Texts) -> np.ndarray:
+    """For each piece, the sum of its bytes, each times a random factor for its position."""
+    positions = ranges(np.zeros(len(pieces), np.int64), pieces.lengths).astype(np.uint8)
+    return np.diff(offsets_of(_FACTORS.take(positions) * pieces.data)[pieces.offsets])
