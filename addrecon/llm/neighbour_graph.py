@@ -103,9 +103,10 @@ def build_graph(
         deal * groups + F.pmod(F.xxhash64("node", F.lit(deal)), F.lit(groups)) for deal in (0, 1)
     ]
     strangers = points.select(
-        F.explode(F.array(*hubs)).alias("hub"), "code", F.expr(
-            "float('-inf') AS floor"
-        ), F.expr("true AS is_new")
+        F.explode(F.array(*hubs)).alias("hub"),
+        "code",
+        F.expr("float('-inf') AS floor"),
+        F.expr("true AS is_new"),
     )
     edges = stage(keep_best(_introduce(strangers, degree), degree), "edges")
     for _ in range(passes):

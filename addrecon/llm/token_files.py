@@ -87,9 +87,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: WordTokenizer, en
 
     order = [F.asc_nulls_last("doc_id"), "content"]
     rows = docs.select(
-        F.col("doc_id").cast("long"), F.xxhash64("text").alias(
-            "content"
-        ), valid_utf8().alias("text")
+        F.col("doc_id").cast("long"),
+        F.xxhash64("text").alias("content"),
+        valid_utf8().alias("text"),
     )
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     shards = stage(ordered.mapInArrow(write_shard, _SHARDS), "shards")

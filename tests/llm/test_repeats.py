@@ -84,11 +84,8 @@ def test_texts_of_two_letters(spark, window, bucket_size):
     for _ in range(60):
         cuts = [rng.randrange(300) for _ in range(rng.randrange(4))]
         noise = "".join(rng.choices("aé", k=rng.randrange(30)))
-        texts.append(
-            noise.join(
-                stock[cut : cut + rng.randrange(50)] for cut in cuts
-            ) + "ab" * rng.randrange(25)
-        )
+        excerpts = noise.join(stock[cut : cut + rng.randrange(50)] for cut in cuts)
+        texts.append(excerpts + "ab" * rng.randrange(25))
     assert_exact(spark, list(enumerate(texts)), window, bucket_size=bucket_size)
 
 
