@@ -4,12 +4,17 @@ Each query holds a beam of the best nodes that it has seen. In a step, all queri
 the nodes that are new in their beams to those nodes' neighbourhoods, and take in any better
 members. A query stops when a step no longer improves its answer. Its best nodes are then scored
 again on the original vectors. Neither the graph nor the queries are broadcast.
+
+A fixed beam finds less as a corpus grows, so ``search_to_recall`` measures what it found against
+brute force and widens the beam if that is too little.
 """
 
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import pairwise
 
@@ -30,7 +35,7 @@ from addrecon.llm.neighbour_graph import (
     to_proposals,
     with_nodes,
 )
-from addrecon.llm.runtime import map_batches, stage
+from addrecon.llm.runtime import map_batches, prepare, stage
 from addrecon.llm.training import draw
 from addrecon.llm.vectors import inner_product, to_matrix
 from addrecon.operators.skew import join_summary
@@ -44,6 +49,45 @@ PARTY_SIZE = 2048
 #: The most queries that ``measure_recall`` compares with all rows.
 RECALL_QUERIES = 500
 
+#: The recall to reach on that sample. It leaves several standard errors above 0.9 for all queries.
+RECALL = 0.92
+
+#: The sample meets this many rows at a time.
+_BLOCK_ROWS = 1024
+
+
+@dataclass(frozen=True)
+class Search:
+    """The ``neighbours`` that a search with this ``beam`` found, and their measured ``recall``."""
+
+    neighbours: DataFrame
+    recall: float
+    beam: int
+
+
+def search_to_recall(
+    graph: NeighbourGraph, queries: DataFrame, count: int, recall: float = RECALL, beam: int = BEAM
+) -> Search:
+    """The ``nearest_neighbours``, with the beam doubled until ``measure_recall`` gives ``recall``.
+
+    If a wider beam finds no more, the graph is at fault. The best search is then returned with
+    a warning.
+    """
+
+    def search(width: int) -> Search:
+        found = stage(nearest_neighbours(graph, queries, count, width), "neighbours")
+        return Search(found, measure_recall(graph, queries, found, count), width)
+
+    best = search(max(beam, _finalists(count, beam)))
+    while best.recall < recall:
+        wider = search(2 * best.beam)
+        if wider.recall <= best.recall:
+            advice = "build the graph with a higher degree or more passes"
+            warnings.warn(f"recall stays at {best.recall:.3f}; {advice}", stacklevel=2)
+            break
+        best = wider
+    return best
+
 
 def nearest_neighbours(
     graph: NeighbourGraph, queries: DataFrame, count: int, beam: int = BEAM
@@ -56,8 +100,7 @@ def nearest_neighbours(
     columns are ignored, and an empty graph or an empty table of queries gives no rows.
     """
     asked = with_nodes(queries, graph.dimension)
-    # The beam's scores are rounded, so more nodes than needed are scored exactly.
-    finalists = 2 * count + 1
+    finalists = _finalists(count, beam)
     found = _walk(graph, encode_nodes(asked), finalists, max(beam, finalists))
     among_equals = F.dense_rank().over(Window.partitionBy("node", "vector").orderBy("vec_id"))
     rows = (
@@ -85,30 +128,55 @@ def measure_recall(
 ) -> float:
     """The share of the true neighbours that ``found`` has, for at most ``limit`` queries.
 
-    The sample is compared with every row. Recall falls as a corpus grows, and this tells when the
-    beam has to be widened.
+    The sample is compared with every row, and each task passes on only its best for each query.
+    A row that ties with the last true neighbour is as good as that one. Where there is nothing
+    to find, the recall is 1.
     """
     asked = with_nodes(queries, graph.dimension).orderBy(draw("vec_id")).limit(limit).toArrow()
     if not len(asked):
         return 1.0
+    prepare(queries.sparkSession)
     ids, matrix = asked["vec_id"].to_numpy(), to_matrix(asked["vector"].combine_chunks())
-
-    def best_in_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        batch = batch.sort_by("vec_id")
-        scores = matrix @ to_matrix(batch["vector"]).T
-        best = np.argsort(-scores, axis=1, kind="stable")[:, : count + 1]
-        yield pa.record_batch(
-            {
-                "query_id": np.repeat(ids, best.shape[1]),
-                "vec_id": batch["vec_id"].take(best.ravel()),
-                "score": np.take_along_axis(scores, best, axis=1).ravel(),
-            }
-        )
-
-    scored = map_batches(graph.rows, best_in_batch, "query_id long, vec_id long, score double")
-    truth = _top(scored.where("vec_id <> query_id"), "query_id", count).select("query_id", "vec_id")
-    hits = truth.join(found, ["query_id", "vec_id"], "left")
-    return hits.selectExpr("nvl(avg(int(rank IS NOT NULL)), 1.0D)").first()[0]
+    scored = graph.rows.select("vec_id", "vector").mapInArrow(
+        partial(_brute_force, ids=ids.astype(np.int64), matrix=matrix, size=count + 1),
+        "query_id long, vec_id long, score double",
+    )
+    truth = (
+        _top(scored.where("vec_id <> query_id"), "query_id", count)
+        .groupBy("query_id")
+        .agg(F.expr("count(*) AS wanted"), F.expr("min(score) - 1e-12 * max(abs(score)) AS floor"))
+    )
+    hits = (
+        truth.join(found, "query_id", "left")
+        .groupBy("query_id", "wanted")
+        .agg(F.expr("count_if(score >= floor) AS hits"))
+    )
+    return hits.selectExpr("nvl(sum(least(hits, wanted)) / sum(wanted), 1.0D)").first()[0]
+
+
+def _brute_force(
+    batches: Iterator[pa.RecordBatch], ids: np.ndarray, matrix: np.ndarray, size: int
+) -> Iterator[pa.RecordBatch]:
+    """The ``size`` best of a task's rows for each query, a row of ``matrix``."""
+    scores, names = np.empty((len(ids), 0)), np.empty((len(ids), 0), np.int64)
+    for batch in batches:
+        for start in range(0, len(batch), _BLOCK_ROWS):
+            block = batch[start : start + _BLOCK_ROWS]
+            scores = np.hstack([scores, matrix @ to_matrix(block["vector"]).T])
+            names = np.hstack([names, np.tile(block["vec_id"].to_numpy(), (len(ids), 1))])
+            if scores.shape[1] > size:
+                best = np.argpartition(-scores, size)[:, :size]
+                scores, names = (np.take_along_axis(side, best, 1) for side in (scores, names))
+    askers = np.repeat(ids, scores.shape[1])
+    yield pa.record_batch({"query_id": askers, "vec_id": names.ravel(), "score": scores.ravel()})
+
+
+def _finalists(count: int, beam: int) -> int:
+    """The best nodes of a beam: a search ends once they stand, and they are scored exactly.
+
+    They are more than ``count`` because the beam's scores are rounded.
+    """
+    return max(2 * count + 1, beam // 4)
 
 
 def _walk(graph: NeighbourGraph, askers: DataFrame, wanted: int, beam: int) -> DataFrame:

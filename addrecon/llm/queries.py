@@ -21,7 +21,7 @@ from addrecon.llm.html_text import extract_text, fit_extractor, label_by_markup,
 from addrecon.llm.language import fit_languages, identify_languages
 from addrecon.llm.mixing import plan_mix
 from addrecon.llm.neighbour_graph import build_graph
-from addrecon.llm.neighbour_search import nearest_neighbours
+from addrecon.llm.neighbour_search import search_to_recall
 from addrecon.llm.repeats import repeated_spans
 from addrecon.llm.runtime import call_kernel
 from addrecon.llm.simhash import simhash_groups
@@ -119,10 +119,14 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every twentieth embedding, the twenty others with the largest inner product found."""
+    """For every twentieth embedding, the twenty others with the largest inner product found.
+
+    Every row also has the ``recall`` of the whole search, as measured against brute force.
+    """
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
     asking = embeddings.where(F.col("vec_id") % settings.QUERY_STEP == 0)
-    return nearest_neighbours(build_graph(embeddings), asking, settings.NEIGHBOURS)
+    search = search_to_recall(build_graph(embeddings), asking, settings.NEIGHBOURS)
+    return search.neighbours.withColumn("recall", F.lit(search.recall))
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

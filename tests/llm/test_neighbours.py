@@ -1,11 +1,13 @@
 """The graph search finds what brute force finds."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
 from addrecon.llm import neighbour_graph, queries
 from addrecon.llm.neighbour_graph import DEGREE, ENTRANCE, build_graph
-from addrecon.llm.neighbour_search import measure_recall, nearest_neighbours
+from addrecon.llm.neighbour_search import measure_recall, nearest_neighbours, search_to_recall
 from tests.llm.corpora import embeddings, unusable_vectors
 
 
@@ -46,6 +48,29 @@ def test_recall_with_unequal_lengths_a_crowd_and_copies(spark, monkeypatch):
     ).isEmpty()
 
 
+def test_a_narrow_beam_is_widened_until_the_recall_is_reached(spark):
+    vectors = np.random.default_rng(1).normal(size=(3000, 32))
+    table = embeddings(spark, [(n, vector, 1) for n, vector in enumerate(vectors)])
+    graph, asking = build_graph(table, degree=6, passes=1), table.where("vec_id % 30 = 0")
+    search = search_to_recall(graph, asking, 5, recall=0.9, beam=40)
+    assert search.beam > 40 and search.recall >= 0.9
+    assert search.recall == pytest.approx(recall(vectors, search.neighbours.collect(), 5))
+
+
+def test_a_recall_that_the_graph_cannot_give_is_reported(spark):
+    table = embeddings(spark, [(n, [1.0, float(n)], 1) for n in range(5)])
+    graph = build_graph(table, passes=0)
+    cut_off = replace(graph, neighbourhoods=graph.neighbourhoods.limit(0))
+    with pytest.warns(UserWarning, match="recall stays at 0.000"):
+        assert search_to_recall(cut_off, table, 2).recall == 0
+
+
+def test_any_of_tied_rows_counts_as_found(spark):
+    table = embeddings(spark, [(n, [0.1, 0.7], 1) for n in range(50)] + [(50, [0.1, 0.6], 1)])
+    found = spark.createDataFrame([(1, 49, 0.5), (1, 50, 0.43)], ["query_id", "vec_id", "score"])
+    assert measure_recall(build_graph(table, passes=0), table.where("vec_id = 1"), found, 2) == 0.5
+
+
 def test_odd_rows_ties_and_fewer_rows_than_wanted(spark):
     rows = [(100 + n, vector, 1) for n, vector in enumerate(unusable_vectors(2))]
     rows += [(None, [9.0, 9.0], 1), (1, [1.0, 0.0], None), (1, [1.0, 0.0], 1)]
@@ -68,4 +93,5 @@ def test_query(spark, sample_dir):
     rows = spark.read.parquet(f"{sample_dir}/embeddings.parquet").orderBy("vec_id").collect()
     found = queries.nearest_embeddings(spark, sample_dir).collect()
     assert {row.query_id for row in found} == set(range(0, len(rows), 20))
-    assert recall(np.array([row.embedding for row in rows]), found, 20) > 0.95
+    true_recall = recall(np.array([row.embedding for row in rows]), found, 20)
+    assert true_recall > 0.95 and found[0].recall == pytest.approx(true_recall)

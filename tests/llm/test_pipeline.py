@@ -13,7 +13,7 @@ from tests.llm.test_toxicity import labels, rude
 
 SCHEMAS = {
     queries.bpe_round_trip: "doc_id:bigint,n_tokens:bigint,ids_sha256:string,decoded_sha256:string",
-    queries.nearest_embeddings: "query_id:bigint,rank:int,vec_id:bigint,score:double",
+    queries.nearest_embeddings: "query_id:bigint,rank:int,vec_id:bigint,score:double,recall:double",
     queries.token_file_index: "doc_id:bigint,start:bigint,n_tokens:bigint,ids_crc32:bigint",
     queries.toxicity_scores: "doc_id:bigint,held_out:boolean,score:double,predicted:int",
     queries.source_mix: (
