@@ -11,12 +11,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-from addrecon.llm.training import Parameters
+from addrecon.llm.training import Parameters, sigmoid
 
 #: The symbol that fills up a short sequence. It leaves the state as it is.
 PAD = 256
 
 _SYMBOLS = PAD + 1
+_CACHE_LINE = 64
 
 
 class _Step(NamedTuple):
@@ -40,9 +41,35 @@ class BiGRU:
         self.weights: Parameters = {name: value.astype(dtype) for name, value in weights.items()}
 
     def probabilities(self, symbols: np.ndarray) -> np.ndarray:
-        """For symbols by (position, sequence), the probabilities by (position, label, sequence)."""
-        output = self.weights["output"]
-        return self._softmax(np.stack([output @ step.state.mT for step in self._run(symbols)]))
+        """For symbols by (position, sequence), the probabilities by (position, label, sequence).
+
+        This loop is the cost of labelling a corpus. It takes the steps of ``_run`` without keeping
+        them, in buffers that stay in the cache. As ``2 * sigmoid(x) = 1 + tanh(x / 2)``, halving
+        some weights beforehand gives twice each gate for one addition.
+        """
+        inputs, recurrent = _aligned(self.weights["inputs"]), self.weights["recurrent"] / 2
+        inputs[:2] /= 2
+        output, (length, sequences) = self.weights["output"], symbols.shape
+        blank = np.zeros((3, 2, sequences, inputs.shape[-1]), inputs.dtype)
+        gates, products, state = _aligned(blank), _aligned(blank), _aligned(blank[0])
+        both, (twice_update, twice_reset, candidate) = gates[:2], gates
+        logits = np.empty((length, 2, sequences, output.shape[1]), inputs.dtype)
+        readout = np.ascontiguousarray(output.mT)
+        for rows, step_logits in zip(_rows(symbols), logits):
+            inputs.take(rows, axis=1, out=gates, mode="clip")
+            np.matmul(state, recurrent, out=products)
+            both += products[:2]
+            np.tanh(both, out=both)
+            both += 1
+            twice_reset *= products[2]
+            candidate += twice_reset
+            np.tanh(candidate, out=candidate)
+            state -= candidate
+            state *= twice_update
+            state *= 0.5
+            state += candidate
+            np.matmul(state, readout, out=step_logits)
+        return self._softmax(logits.mT)
 
     def gradients(self, symbols: np.ndarray, labels: np.ndarray) -> Parameters:
         """Backpropagate through time the mean cross-entropy of the positions that are not ``PAD``.
@@ -85,27 +112,29 @@ class BiGRU:
         state = np.zeros((2, symbols.shape[1], inputs.shape[-1]), inputs.dtype)
         for rows in _rows(symbols):
             gates, products = inputs.take(rows, axis=1), state @ recurrent
-            update, reset, candidate = gates
-            # The logistic function of both gates, in place: this loop is the cost of the operator.
-            both = gates[:2]
-            both += products[:2]
-            both *= 0.5
-            np.tanh(both, out=both)
-            both *= 0.5
-            both += 0.5
-            candidate += reset * products[2]
-            np.tanh(candidate, out=candidate)
-            state = state - candidate
-            state *= update
-            state += candidate
+            gates[:2] = sigmoid(gates[:2] + products[:2])
+            gates[2] = np.tanh(gates[2] + gates[1] * products[2])
+            update, _, candidate = gates
+            state = candidate + update * (state - candidate)
             yield _Step(gates, products[2], state)
 
     def _softmax(self, by_direction: np.ndarray) -> np.ndarray:
-        logits = by_direction[:, 0] + by_direction[::-1, 1] + self.weights["bias"]
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
+        logits = np.ascontiguousarray(by_direction[:, 0] + by_direction[::-1, 1])
+        logits += self.weights["bias"]
+        logits -= logits.max(axis=1, keepdims=True)
+        odds = np.exp(logits, out=logits)
+        odds /= odds.sum(axis=1, keepdims=True)
+        return odds
 
 
 def _rows(symbols: np.ndarray) -> np.ndarray:
     """The rows of ``inputs`` that each step reads, by (step, direction, sequence)."""
     return np.stack([symbols, symbols[::-1] + _SYMBOLS], axis=1)
+
+
+def _aligned(values: np.ndarray) -> np.ndarray:
+    """A copy that starts on a cache line, so that no vector instruction straddles two."""
+    room = np.empty(values.nbytes + _CACHE_LINE, np.uint8)
+    copy = np.ndarray(values.shape, values.dtype, room, -room.ctypes.data % _CACHE_LINE)
+    copy[...] = values
+    return copy

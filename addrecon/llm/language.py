@@ -35,7 +35,7 @@ LANGUAGES = 1000
 UNITS = 16
 
 #: The bytes in a stretch, and the stretches in a batch, when predicting and when training.
-STRETCH, BATCH = 256, 384
+STRETCH, BATCH = 256, 576
 TRAINING_STRETCH, TRAINING_BATCH = 64, 48
 
 
