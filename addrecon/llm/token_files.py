@@ -38,6 +38,9 @@ from addrecon.sources.filesystem import FileSystem
 #: A reader returns about this many tokens at a time.
 READ_TOKENS = 1 << 20
 
+#: Hadoop's names for the stores that Arrow knows by another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 _OFFSET = np.dtype("<u8")
 _DOCUMENT = np.dtype([("id", "<i8"), ("is_null", "?")])
 _SHARDS = "position int, shard string, token_type string, n_docs long, n_tokens long"
@@ -118,7 +121,7 @@ def _read_shard(folder: str, shard: str, token_type: str, base: int) -> Iterator
         open_file(f"{root}/{shard}.offsets") as offset_file,
         open_file(f"{root}/{shard}.docs") as doc_file,
     ):
-        all_offsets = np.frombuffer(offset_file.read_buffer(), _OFFSET).astype(np.int64)
+        all_offsets = np.frombuffer(offset_file.read_buffer(), _OFFSET).view("<i8")
         all_docs = np.frombuffer(doc_file.read_buffer(), _DOCUMENT)
         for first, last in runs_within(all_offsets, READ_TOKENS):
             docs, offsets = all_docs[first:last], all_offsets[first : last + 1]
@@ -142,6 +145,7 @@ def _document_records(ids: pa.Array) -> bytes:
 
 def _locate(folder: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a folder as Hadoop spells it."""
-    if folder.startswith("file:"):
-        return fs.LocalFileSystem(), folder.removeprefix("file:")
-    return fs.FileSystem.from_uri(folder)
+    scheme, _, path = folder.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{path}")

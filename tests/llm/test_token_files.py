@@ -4,13 +4,14 @@ import random
 import zlib
 from collections import Counter
 from itertools import accumulate, pairwise, product
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from addrecon.llm import queries, settings
+from addrecon.llm import queries, settings, token_files
 from addrecon.llm.arrays import Texts
 from addrecon.llm.token_files import read_token_files, write_token_files
 from addrecon.llm.word_tokenizer import PLAIN_LETTERS, WordTokenizer
@@ -87,6 +88,12 @@ def test_strays_are_ignored_and_a_dataset_is_not_overwritten(spark, tmp_path, to
         write_token_files(docs, str(tmp_path), tokenizer, 2)
 
 
+@pytest.mark.parametrize("scheme, in_arrow", [("s3a", "s3"), ("s3", "s3"), ("hdfs", "hdfs")])
+def test_stores_are_opened_by_the_names_that_arrow_knows(monkeypatch, scheme, in_arrow):
+    monkeypatch.setattr(token_files.fs, "FileSystem", SimpleNamespace(from_uri=str))
+    assert token_files._locate(f"{scheme}://corpus/tokens") == f"{in_arrow}://corpus/tokens"
+
+
 def test_query_digests(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet").orderBy("doc_id").collect()
     expected, start = [], 0
