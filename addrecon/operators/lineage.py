@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from addrecon.operators.graphs import ENDLESS, connected_components, nearest_origins
@@ -98,11 +98,12 @@ def find_successors(properties: DataFrame, property_lots: DataFrame) -> DataFram
     """
     tenures = stage(_tenures(properties, property_lots), "tenures")
     givers = tenures.where("expired").select("property_id", "lot_id", "crowded", "left_at").dropna()
+    shortcuts = _first_shortcuts(givers, tenures)
+    givers = stage(_with_forks(givers, "left_at", bit=0), "givers")
     current = tenures.where("NOT expired").selectExpr(
         "lot_id", "crowded", "property_id AS successor_id", "0L AS handovers", "held_until"
     )
     reached = _fewest_handovers(_hand_back(current, givers))
-    shortcuts = _first_shortcuts(givers, tenures)
     while True:
         writes = [partial(stage, reached, "successors"), partial(stage, shortcuts, "shortcuts")]
         reached, shortcuts = run_together(properties.sparkSession, writes)
@@ -143,24 +144,27 @@ def _tenures(properties: DataFrame, property_lots: DataFrame) -> DataFrame:
 
 def _hand_back(offers: DataFrame, givers: DataFrame) -> DataFrame:
     """Pass each successor on offer at a lot to the expired properties that left the lot earlier."""
-    offers = offers.withColumn("fork", _forks("held_until", bit=1)).drop("crowded")
-    givers = givers.withColumn("fork", _forks("left_at", bit=0)).drop("crowded")
+    offers = _with_forks(offers, "held_until", bit=1)
     earlier = join_many(offers, givers, ["lot_id", "fork"]).where("left_at < held_until")
     return earlier.selectExpr(*_PAIR, "handovers + 1 AS handovers", "true AS is_new")
 
 
-def _forks(time: str, bit: int) -> Column:
-    """One row for each prefix of a time's binary digits that is followed by ``bit``.
+def _with_forks(rows: DataFrame, time: str, bit: int) -> DataFrame:
+    """One row for each ``fork``: a prefix of a time's binary digits that is followed by ``bit``.
 
     One time is before another exactly if, after some common prefix, it has a 0 and the other a 1.
     Joining on these prefixes therefore yields only the pairs that are in order, and each once.
     On a lot that is not ``crowded`` it is cheaper to test every pair, so there is one fork for all.
     """
     signed = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {time})"
-    leading = f"shiftrightunsigned({signed} ^ shiftleft(1L, 63), place)"
+    leading = "shiftrightunsigned(digits, place)"
     forks = f"""transform(filter(sequence(0, 63), place -> {leading} & 1 = {bit}),
                           place -> shiftleft({leading} | 1, place))"""
-    return F.explode(F.expr(f"IF(crowded, {forks}, array(0L))"))
+    return (
+        rows.withColumn("digits", F.expr(f"{signed} ^ shiftleft(1L, 63)"))
+        .withColumn("fork", F.explode(F.expr(f"IF(crowded, {forks}, array(0L))")))
+        .drop("digits", "crowded")
+    )
 
 
 def _take_shortcuts(shortcuts: DataFrame, reached: DataFrame) -> DataFrame:
