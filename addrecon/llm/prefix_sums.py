@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from addrecon.llm.runtime import stage
@@ -20,27 +20,62 @@ def with_prefix_sums(
     they can be broadcast. The slices are staged because their bounds come from a sample.
     ``order`` must leave no ties.
     """
-    sliced = rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
-    sliced = stage(
-        sliced.withColumns({name: _column(value) for name, value in sums.items()}), "sums"
-    )
-
-    def before(name: str, window: Window) -> Column:
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(name).over(earlier), F.lit(0))
-
+    sliced = _staged_slices(rows, order, sums)
     totals = sliced.groupBy("_slice").agg(*(F.sum(name).alias(name) for name in sums))
-    base = F.struct(*(before(name, Window.orderBy("_slice")).alias(name) for name in sums))
+    base = F.struct(*(_before(name, Window.orderBy("_slice")).alias(name) for name in sums))
     in_slice = Window.partitionBy("_slice").orderBy(*order)
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        sliced.repartitionById(slices, "_slice")
-        .withColumns({name: before(name, in_slice) for name in sums})
+        _by_slice(sliced)
+        .withColumns({name: _before(name, in_slice) for name in sums})
         .join(F.broadcast(totals.select("_slice", base.alias("_base"))), "_slice")
         .withColumns({name: F.col(name) + F.col("_base")[name] for name in sums})
         .drop("_slice", "_base")
     )
 
 
+def with_group_prefix_sums(
+    rows: DataFrame, group: str, order: Sequence[Column | str], **sums: Column | str
+) -> DataFrame:
+    """Like ``with_prefix_sums``, but starting again in each ``group``, which is never null.
+
+    A group may fill many slices. Only the first group of a slice can have begun before it, so
+    there is still at most one total to broadcast for each slice, however many groups there are.
+    """
+    sliced = _staged_slices(rows, [group, *order], sums)
+    in_group = Window.partitionBy(group).orderBy("_slice")
+    base = F.struct(*(_before(name, in_group).alias(name) for name in sums))
+    carried = (
+        sliced.groupBy(group, "_slice")
+        .agg(*(F.sum(name).alias(name) for name in sums))
+        .select(group, "_slice", F.when(F.row_number().over(in_group) > 1, base).alias("_base"))
+        .where("_base IS NOT NULL")
+    )
+    in_slice = Window.partitionBy("_slice", group).orderBy(*order)
+    return (
+        _by_slice(sliced)
+        .withColumns({name: _before(name, in_slice) for name in sums})
+        .join(F.broadcast(carried), [group, "_slice"], "left")
+        .withColumns({name: F.col(name) + F.zeroifnull(F.col("_base")[name]) for name in sums})
+        .drop("_slice", "_base")
+    )
+
+
+def _staged_slices(
+    rows: DataFrame, order: Sequence[Column | str], sums: Mapping[str, Column | str]
+) -> DataFrame:
+    sliced = rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
+    return stage(sliced.withColumns({name: _column(value) for name, value in sums.items()}), "sums")
+
+
+def _by_slice(sliced: DataFrame) -> DataFrame:
+    slices = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sliced.repartitionById(slices, "_slice")
+
+
+def _before(name: str, window: WindowSpec) -> Column:
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(name).over(earlier), F.lit(0))
+
+
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value

@@ -24,6 +24,7 @@ from addrecon.llm.neighbour_graph import build_graph
 from addrecon.llm.neighbour_search import search_to_recall
 from addrecon.llm.repeats import repeated_spans
 from addrecon.llm.runtime import call_kernel
+from addrecon.llm.sharding import plan_shards
 from addrecon.llm.simhash import simhash_groups
 from addrecon.llm.tables import read_corpus_table
 from addrecon.llm.token_files import read_token_files, write_token_files
@@ -70,6 +71,24 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's shard and slot, and the ``law`` that says what the shards have equally.
+
+    ``grown_shard`` is null, because one more shard would move rows between all the others.
+    """
+    plan = plan_shards(read_corpus_table(spark, data_dir, "documents"), settings.SHARDING)
+    return plan.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit(settings.SHARDING.balance).alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "source",
+    )
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the least id among the near copies that it is linked with."""
     docs = read_corpus_table(spark, data_dir, "documents")

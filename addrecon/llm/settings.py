@@ -7,8 +7,10 @@ import os
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from addrecon.llm.merkle import TreeShape
 from addrecon.llm.mixing import Mix, cycled_weights
 from addrecon.llm.repeats import Passage
+from addrecon.llm.sharding import Sharding
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -32,6 +34,11 @@ PASSAGE_WINDOW = 200
 
 MIX = Mix(cycled_weights([1, 2, 3]), share=1.0, epochs=3)
 
+SHARDING = Sharding(shards=8, balance="rows")
+
+#: The manifest covers every column of a document, with a binary tree for each language.
+MANIFEST = TreeShape(("doc_id", "source", "lang", "n_chars", "text"), group="lang")
+
 #: Vectors with at least this cosine are near duplicates.
 DUPLICATE_COSINE = 0.93
 

@@ -1,5 +1,11 @@
 """Slow and plain versions of what several operators compute."""
 
+import re
+from collections import defaultdict
+from hashlib import sha256
+from heapq import heappop, heappush
+from itertools import batched, pairwise
+
 
 def components(count, pairs):
     """For each of ``count`` nodes, the least node that the pairs connect it with."""
@@ -15,3 +21,98 @@ def components(count, pairs):
         low, high = sorted((root(a), root(b)))
         parent[high] = low
     return [root(node) for node in range(count)]
+
+
+def digest(*texts):
+    """The SHA-256 of the texts end to end."""
+    return sha256("".join(texts).encode()).hexdigest()
+
+
+def merkle_leaf(fields):
+    """The digest of a row's fields."""
+    texts = [None if field is None else str(field) for field in fields]
+    return digest(*("-" if text is None else f"{len(text.encode())}:{text}" for text in texts))
+
+
+def merkle_tree(leaves, arity):
+    """The top of a tree, and for each leaf its siblings to the left and right on every level."""
+    paths, nodes, span = [[] for _ in leaves], list(leaves), 1
+    while len(nodes) > 1:
+        runs = list(batched(nodes, arity))
+        for leaf, path in enumerate(paths):
+            run, slot = divmod(leaf // span, arity)
+            path.append(("".join(runs[run][:slot]), "".join(runs[run][slot + 1 :])))
+        nodes, span = [digest(*run) for run in runs], span * arity
+    return nodes[0], paths
+
+
+def merkle_entries(docs, arity=2):
+    """For each row of a documents table its id, leaf, subroot, root and path of siblings."""
+    groups = defaultdict(list)
+    for row in docs:
+        leaf = merkle_leaf([row.doc_id, row.source, row.lang, row.n_chars, row.text])
+        groups[row.lang is not None, (row.lang or "").encode()].append((row.doc_id, leaf))
+    members = [
+        sorted(groups[lang], key=lambda leaf: (leaf[0] is not None, leaf[0] or 0, leaf[1]))
+        for lang in sorted(groups)
+    ]
+    trees = [merkle_tree([leaf for _, leaf in leaves], arity) for leaves in members]
+    root, upper_paths = merkle_tree([subroot for subroot, _ in trees], arity)
+    return [
+        (doc_id, leaf, subroot, root, path + upper)
+        for leaves, (subroot, paths), upper in zip(members, trees, upper_paths)
+        for (doc_id, leaf), path in zip(leaves, paths)
+    ]
+
+
+def conversation_faults(rows):
+    """The first fault of each ``(role, text)``, or None."""
+    faults = []
+    for position, (role, text) in enumerate(rows):
+        visible = re.findall(r"[^\x20\x09-\x0D]", text)
+        if not visible:
+            faults.append("blank")
+        elif (role, text) in rows[:position]:
+            faults.append("duplicate")
+        else:
+            faults.append(None if visible[-1] in ".!?" else "truncated")
+    return faults
+
+
+def cheapest_repair(rows, costs=(1, 2, 5, 5)):
+    """The cost, audit and turns of the best repair, by trying all edits in order of their cost."""
+    rerole, delete, insert, truncated = costs
+    faults, queue = conversation_faults(rows), [(0, "", 0, ())]
+    while True:
+        cost, audit, done, turns = heappop(queue)
+        initials = "".join(role[:1] or "?" for role, _ in turns)
+        if done == len(rows) and re.fullmatch("(s?(ua)+)?", initials):
+            return cost, audit, turns
+        if not re.fullmatch("s?(ua)*u?", initials):
+            continue
+        for role in ("user", "assistant"):
+            heappush(queue, (cost + insert, audit + "I", done, (*turns, (role, ""))))
+        if done < len(rows):
+            heappush(queue, (cost + delete, audit + "D", done + 1, turns))
+            if faults[done] not in ("blank", "duplicate"):
+                cost += truncated * (faults[done] == "truncated")
+                heappush(queue, (cost, audit + "K", done + 1, (*turns, rows[done])))
+                for role in ("user", "assistant"):
+                    turn = (role, rows[done][1])
+                    heappush(queue, (cost + rerole, audit + "R", done + 1, (*turns, turn)))
+
+
+def conversation_report(rows):
+    """The counts, audit and digest of one conversation of ``(turn, role, text)``."""
+    rows = sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, *row[1:]))
+    numbers = {turn for turn, _, _ in rows if turn is not None}
+    said = [(role, text) for _, role, text in rows]
+    faults, (cost, audit, turns) = conversation_faults(said), cheapest_repair(said)
+    return (
+        max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0,
+        *(faults.count(fault) for fault in ("blank", "duplicate", "truncated")),
+        sum(a[0][:1] + b[0][:1] not in ("su", "ua", "au") for a, b in pairwise(said)),
+        cost,
+        audit,
+        digest("\n".join(f"{role}:{text}" for role, text in turns)),
+    )
