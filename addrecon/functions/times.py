@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: The column by which a table may be stored in folders, such as 202402 for February 2024.
+MONTH = "create_month"
+
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
-def moment(time: datetime) -> Column:
+def moment(time: datetime | None) -> Column:
     """A ``timestamp_ntz`` literal."""
-    return F.expr(f"TIMESTAMP_NTZ '{time.isoformat(' ')}'")
+    return F.expr(f"TIMESTAMP_NTZ '{time.isoformat(' ')}'" if time else "NULL::timestamp_ntz")
 
 
 def is_current() -> Column:
@@ -25,6 +28,18 @@ def created_after(start: datetime | None) -> Column:
     return F.lit(True) if start is None else F.col("create_date") > moment(start)
 
 
+def creation_month() -> Column:
+    """The ``MONTH`` of a row's ``create_date``."""
+    return F.expr("100 * year(create_date) + month(create_date)")
+
+
+def from_month_of(rows: DataFrame, start: datetime | None) -> DataFrame:
+    """If the rows lie in folders by month, leave those before that of ``start`` unopened."""
+    if start is None or MONTH not in rows.columns:
+        return rows
+    return rows.where(F.col(MONTH) >= 100 * start.year + start.month)
+
+
 def slot_start(column: str, width: timedelta) -> Column:
     """The start of the fixed slot of time, such as the clock hour, that a time falls in."""
     slot = f"INTERVAL {int(width.total_seconds())} SECONDS"

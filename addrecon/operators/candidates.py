@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from addrecon.functions.addresses import address_label, is_incomplete, suburb_label
-from addrecon.functions.times import created_after, is_current, moment
+from addrecon.functions.times import created_after, from_month_of, is_current, moment
 from addrecon.operators.lots import with_lot_keys
-from addrecon.operators.skew import broadcast_if_small, repeat_rows
+from addrecon.operators.skew import broadcast_if_small, join_stored, repeat_rows
 from addrecon.schemas import CANDIDATE_COLUMNS
 from addrecon.settings import RunSettings
 from addrecon.sources.extract import Register
@@ -45,7 +45,8 @@ def recent_dealings(events: DataFrame, codes: DataFrame, settings: RunSettings)
         "code_id AS responsibility_change_type_id"
     )
     return (
-        events.where("dealing_no <> ''")
+        from_month_of(events, settings.window_start)
+        .where("dealing_no <> ''")
         .where(recent & settled)
         .join(broadcast_if_small(types), "responsibility_change_type_id", "left_semi")
         .select(EVENT_ID, "create_date")
@@ -82,9 +83,8 @@ def transacted_holdings(register: Register, settings: RunSettings) -> DataFrame:
 
 def auto_created_holdings(register: Register, settings: RunSettings) -> DataFrame:
     """Each new, automatically created property, once for each of its current responsibilities."""
-    return holdings(
-        register.properties.where(is_new_automatic(settings)), current_holders(register)
-    )
+    recent = from_month_of(register.properties, settings.window_start)
+    return holdings(recent.where(is_new_automatic(settings)), current_holders(register))
 
 
 def holdings(properties: DataFrame, holders: DataFrame) -> DataFrame:
@@ -108,8 +108,8 @@ def incomplete_addresses(addresses: DataFrame, suburbs: DataFrame) -> DataFrame:
 def candidate_rows(held: DataFrame, register: Register) -> DataFrame:
     """Keep the holdings whose address is incomplete, and repeat each for its current lots."""
     addresses = incomplete_addresses(register.addresses, register.suburbs)
-    incomplete = held.join(
-        addresses.select("address_id", "address", "suburb_and_postcode"), "address_id"
+    incomplete = join_stored(
+        held, addresses.select("address_id", "address", "suburb_and_postcode"), "address_id"
     )
     return with_lot_keys(incomplete, register.property_lots, register.lots)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from addrecon.functions.keys import has_propid, is_principal, unique_id
 from addrecon.functions.text import empty_to_null
-from addrecon.operators.skew import having
+from addrecon.operators.bloom import rows_with_keys
 from addrecon.schemas import AUTHORITY_COLUMNS, SCHEMAS, XREF_COLUMNS
 from addrecon.sources.extract import read_tables
 from addrecon.sources.scratch import stage
@@ -40,7 +40,7 @@ class Authority(Protocol):
 
 @dataclass(frozen=True)
 class AuthoritySnapshot:
-    """Both layers of the authority as tables, so that a lookup is a semi join."""
+    """Both layers of the authority as tables, so that a lookup is a filtered semi join."""
 
     xref: DataFrame
     addresses: DataFrame
@@ -58,11 +58,11 @@ class AuthoritySnapshot:
 
     def lot_xref(self, lot_keys: DataFrame) -> DataFrame:
         """The cross-reference rows for the ``ptlotsecpn`` values in ``lot_keys``."""
-        return having(self.xref, lot_keys, "ptlotsecpn")
+        return rows_with_keys(self.xref, lot_keys, "ptlotsecpn")
 
     def principal_addresses(self, propids: DataFrame) -> DataFrame:
         """The principal records for the ``propid`` values in ``propids``."""
-        return having(self.addresses.where(is_principal()), propids, "propid")
+        return rows_with_keys(self.addresses.where(is_principal()), propids, "propid")
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from addrecon.functions.keys import clean_lot_key, has_propid, lot_key
 from addrecon.functions.times import is_current
-from addrecon.operators.skew import having, join_summary, lacking, splittable, with_group_totals
+from addrecon.operators.skew import (
+    having,
+    join_stored,
+    join_summary,
+    lacking,
+    splittable,
+    with_group_totals,
+)
 from addrecon.sources.scratch import stage
 
 
@@ -23,12 +30,8 @@ def current_links(property_lots: DataFrame) -> DataFrame:
 
 def with_lot_keys(properties: DataFrame, property_lots: DataFrame, lots: DataFrame) -> DataFrame:
     """Repeat each row for every current link of its property to a current lot, adding the key."""
-    return (
-        splittable(properties, "property_id")
-        .join(current_links(property_lots), "property_id")
-        .join(current_lots(lots), "lot_id")
-        .drop("lot_id")
-    )
+    linked = splittable(properties, "property_id").join(current_links(property_lots), "property_id")
+    return join_stored(linked, current_lots(lots), "lot_id").drop("lot_id")
 
 
 def count_lots_per_key(lots: DataFrame) -> DataFrame:

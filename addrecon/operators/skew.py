@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from addrecon.session import estimated_bytes
+from addrecon.sources.layout import BUCKETS
 from addrecon.sources.scratch import stage
 
 #: The number of parts that a hot group is cut into. Parts without rows cost nothing.
@@ -79,6 +80,20 @@ def lacking(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     return join_summary(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
+def join_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Join rows to a table by its unique ``key``, without shuffling it if it lies in buckets.
+
+    A join with buckets cannot be split, so a hot key would fill one task. Only the distinct keys
+    therefore go to the buckets, and what they find is joined to the rows in the usual way.
+    """
+    buckets = stored.schema[key].metadata.get(BUCKETS)
+    if buckets is None:
+        return rows.join(stored, key)
+    rows = stage(rows, f"by_{key}")
+    keys = rows.select(key).distinct().repartition(buckets, key)
+    return join_summary(rows, stored.join(keys, key, "left_semi"), [key])
+
+
 def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join whose output is spread even if a key is common on both sides.
 

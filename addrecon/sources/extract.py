@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from addrecon.schemas import SCHEMAS
 from addrecon.session import JOB_SETTINGS, run_together, set_defaults
+from addrecon.sources.layout import read_laid_out
 
 #: Each attribute of a ``Register`` and the table that it holds.
 REGISTER_TABLES = {
@@ -61,7 +62,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     of ``JOB_SETTINGS`` that it has left unset.
     """
     set_defaults(spark, JOB_SETTINGS)
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
+    return read_laid_out(spark, table, table_path(data_dir, table))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:

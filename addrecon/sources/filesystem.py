@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from contextlib import closing
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
@@ -24,11 +26,33 @@ class FileSystem:
         with closing(self._files.create(self._path(path), False)) as stream:
             stream.write(content)
 
+    def read(self, path: str) -> bytes:
+        """The content of a small file."""
+        with closing(self._files.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def qualified(self, path: str) -> str:
+        """The absolute form of a path, with its scheme."""
+        return self._files.makeQualified(self._path(path)).toString()
+
+    def signature(self, paths: Iterable[str]) -> str:
+        """A short code for the names, sizes and times of all files at or under these paths."""
+        listed = sorted(file for path in paths for file in self._walk(path))
+        return sha256(repr(listed).encode()).hexdigest()[:16]
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents."""
         self._files.mkdirs(self._path(path))
 
     def move(self, source: str, target: str) -> None:
-        """Move a file or folder."""
+        """Move a file or folder: to ``target``, or into it if that is a folder already."""
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
+
+    def _walk(self, path: str) -> Iterator[tuple[str, int, int]]:
+        for status in self._files.listStatus(self._path(path)):
+            name = status.getPath().toString()
+            if status.isDirectory():
+                yield from self._walk(name)
+            else:
+                yield name, status.getLen(), status.getModificationTime()
