@@ -3,83 +3,206 @@
 This is the one step of the log's jobs that runs in Python. Spark's own JSON functions return null
 for a very large value, as they do for a broken one, overlook text after the first value, and pass
 numbers with an exponent through floating point.
+
+A long body is decoded a window at a time, and twice: first to learn if all of it is sound, and then
+to hand out its features in batches. So it needs little more memory than its own bytes.
 """
 
 from __future__ import annotations
 
+import codecs
 import json
-from collections.abc import Sequence
+import re
+from collections import deque
+from collections.abc import Iterable, Iterator, Sequence
 from decimal import Decimal
+from itertools import islice
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 #: A number is written out if its exponent has at most this many digits.
 EXPONENT_DIGITS = 4
 
+#: The bytes of a body that are decoded at a time, unless a single feature is longer.
+WINDOW_BYTES = 2 * 1024 * 1024
+
+_SPACE = re.compile(r"[ \t\n\r]*")
 
-def parse_answer(body: Column, attributes: Sequence[str] = ()) -> Column:
-    """A struct for a body that is exactly one JSON object, and null for any other.
 
-    ``feature_count`` is null if there is no ``features`` array, and ``truncated`` tells whether the
-    service left features out. Given ``attributes``, ``features`` has them for each feature as text:
-    numbers as plain decimals, and other values that are not text as JSON. Nesting too deep for
-    Python's parser raises an error, so that it cannot pass for a malformed body.
+class Answer(NamedTuple):
+    """A body that is exactly one JSON object.
 
-    The functions are nested so that they travel with the job and executors need no copy of this
-    package.
+    Attributes:
+        feature_count: The length of its ``features`` array, if it has one.
+        truncated: Whether the service says that it left features out.
+        batches: The attributes of each feature, with numbers as plain decimal text.
     """
+
+    feature_count: int | None
+    truncated: bool
+    batches: Iterable[list[dict]]
+
+
+def read_answer(body: bytes | pa.Buffer, window: int = WINDOW_BYTES) -> Answer | None:
+    """The answer in a body, or None if it is not one JSON object. ``window`` changes no value.
+
+    Of members with the same name the last counts. Nesting too deep for Python's parser raises an
+    error, so that it cannot pass for a malformed body.
+    """
+    count, truncated, batches = None, False, ()
+    try:
+        for position, (name, value) in enumerate(_members(body, window)):
+            if name == "exceededTransferLimit":
+                truncated = value is True
+            elif name == "features":
+                count, batches = None, ()
+                if isinstance(value, list):
+                    count, batches = len(value), [value]
+                elif isinstance(value, Iterator):
+                    count, batches = sum(map(len, value)), _read_again(body, window, position)
+    except ValueError:
+        return None
+    return Answer(count, truncated, (list(map(_attributes, batch)) for batch in batches))
+
+
+def answer_type(attributes: Sequence[str] = ()) -> pa.StructType:
+    """An answer's verdict and, given ``attributes``, some ``features`` after ``skipped`` others."""
     fields = {"feature_count": pa.int32(), "truncated": pa.bool_()}
     if attributes:
+        fields["skipped"] = pa.int32()
         fields["features"] = pa.list_(pa.struct(dict.fromkeys(attributes, pa.string())))
-    answer_type = pa.struct(fields)
+    return pa.struct(fields)
 
-    def plain_decimal(number: str) -> str:
-        digits, _, exponent = number.lower().partition("e")
-        if len(exponent.lstrip("+-0")) > EXPONENT_DIGITS:
-            return "0" if exponent.startswith("-") or not Decimal(digits) else number
-        whole, _, fraction = f"{Decimal(number):zf}".partition(".")
-        return f"{whole}.{fraction}".rstrip("0").rstrip(".")
 
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    def as_text(value: object) -> str | None:
-        if isinstance(value, str):
-            return value.encode(errors="replace").decode()
-        return None if value is None else json.dumps(value)
-
-    def read(text: bytes | None) -> pa.Array:
-        try:
-            document = json.loads(
-                (text or b"").decode(errors="replace"),
-                parse_int=str,
-                parse_float=plain_decimal,
-                parse_constant=refuse,
-            )
-        except ValueError:
-            document = None
-        if not isinstance(document, dict):
-            return pa.nulls(1, answer_type)
-        answer = {"truncated": document.get("exceededTransferLimit") is True}
-        if isinstance(features := document.get("features"), list):
-            sent = [item.get("attributes") if isinstance(item, dict) else None for item in features]
-            answer["features"] = [values if isinstance(values, dict) else {} for values in sent]
-            answer["feature_count"] = len(features)
+def answer_parts(answer: Answer | None, part_type: pa.StructType) -> Iterator[pa.Array]:
+    """An array of one ``answer_type`` for each batch of features wanted, and at least one."""
+    if answer is None:
+        yield pa.nulls(1, part_type)
+        return
+    part = {"feature_count": answer.feature_count, "truncated": answer.truncated, "skipped": 0}
+    has_features = answer.feature_count and "features" in part_type.names
+    for features in answer.batches if has_features else [[]]:
         try:
-            return pa.array([answer], answer_type)
+            typed = pa.array([{**part, "features": features}], part_type)
         except (pa.ArrowTypeError, UnicodeEncodeError):
-            answer["features"] = [
-                {name: as_text(values.get(name)) for name in attributes}
-                for values in answer["features"]
-            ]
-            return pa.array([answer], answer_type)
-
-    @F.arrow_udf(from_arrow_type(answer_type))
-    def parse_answers(bodies: pa.Array) -> pa.Array:
-        return pa.concat_arrays([read(text.as_py()) for text in bodies])
-
-    # The mark keeps the optimiser from repeating the parse in every filter on its result.
-    return parse_answers.asNondeterministic()(body.cast("binary"))
+            texts = [{name: _as_text(value) for name, value in sent.items()} for sent in features]
+            typed = pa.array([{**part, "features": texts}], part_type)
+        yield typed
+        part["skipped"] += len(features)
+
+
+class _Cursor:
+    """A position in a JSON text, of which only a window is decoded."""
+
+    def __init__(self, body: bytes | pa.Buffer, window: int) -> None:
+        self._unread, self._window = memoryview(body), window
+        self._utf8 = codecs.getincrementaldecoder("utf-8")("replace")
+        self._text, self._at = "", 0
+
+    def peek(self) -> str:
+        """The next character after any white space; empty at the end."""
+        while True:
+            self._at = _SPACE.match(self._text, self._at).end()
+            if self._at < len(self._text) or not self._unread:
+                return self._text[self._at : self._at + 1]
+            self._advance()
+
+    def take(self, *marks: str) -> str:
+        """Pass the next character, which must be one of these."""
+        if (mark := self.peek()) not in marks:
+            raise ValueError(f"expected one of {marks}")
+        self._at += 1
+        return mark
+
+    def value(self) -> object:
+        """Read the next value whole."""
+        self.peek()
+        while self._unread:
+            try:
+                value, end = _DECODER.raw_decode(self._text, self._at)
+            except json.JSONDecodeError:
+                end = len(self._text)
+            # A number at the edge of the window may go on, as the 1 does in "1e+5".
+            if end + 2 < len(self._text):
+                self._at = end
+                return value
+            self._advance()
+        value, self._at = _DECODER.raw_decode(self._text, self._at)
+        return value
+
+    def entries(self, opening: str, closing: str) -> Iterator[None]:
+        """Stop before each entry of an array or object, for the caller to read it."""
+        self.take(opening)
+        mark = self.take(closing) if self.peek() == closing else ","
+        while mark == ",":
+            yield
+            mark = self.take(",", closing)
+
+    def batches(self) -> Iterator[list]:
+        """Read an array, about a window of it at a time."""
+        batch, unread = [], len(self._unread)
+        for _ in self.entries("[", "]"):
+            batch.append(self.value())
+            if len(self._unread) < unread:
+                yield batch
+                batch, unread = [], len(self._unread)
+        if batch:
+            yield batch
+
+    def _advance(self) -> None:
+        """Drop what is passed and decode more, doubling the window if a value is that long."""
+        size = max(self._window, len(self._text) - self._at)
+        more, self._unread = self._unread[:size], self._unread[size:]
+        self._text = self._text[self._at :] + self._utf8.decode(more, final=not self._unread)
+        self._at = 0
+
+
+def _members(body: bytes | pa.Buffer, window: int) -> Iterator[tuple[str, object]]:
+    """The members of a JSON object. In a long body, an array is an iterator of batches."""
+    cursor = _Cursor(body, window)
+    if len(body) <= window and cursor.peek() == "{":
+        yield from cursor.value().items()
+    else:
+        for _ in cursor.entries("{", "}"):
+            if cursor.peek() != '"':
+                raise ValueError("expected a name")
+            name = cursor.value()
+            cursor.take(":")
+            value = cursor.batches() if cursor.peek() == "[" else cursor.value()
+            yield name, value
+            if isinstance(value, Iterator):
+                deque(value, maxlen=0)
+    if cursor.peek():
+        raise ValueError("there is text after the object")
+
+
+def _read_again(body: bytes | pa.Buffer, window: int, position: int) -> Iterator[list]:
+    for _, batches in islice(_members(body, window), position, position + 1):
+        yield from batches
+
+
+def _attributes(feature: object) -> dict:
+    sent = feature.get("attributes") if isinstance(feature, dict) else None
+    return sent if isinstance(sent, dict) else {}
+
+
+def _as_text(value: object) -> str | None:
+    if isinstance(value, str):
+        return value.encode(errors="replace").decode()
+    return None if value is None else json.dumps(value)
+
+
+def _plain_decimal(number: str) -> str:
+    digits, _, exponent = number.lower().partition("e")
+    if len(exponent.lstrip("+-0")) > EXPONENT_DIGITS:
+        return "0" if exponent.startswith("-") or not Decimal(digits) else number
+    whole, _, fraction = f"{Decimal(number):zf}".partition(".")
+    return f"{whole}.{fraction}".rstrip("0").rstrip(".")
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+_DECODER = json.JSONDecoder(parse_int=str, parse_float=_plain_decimal, parse_constant=_refuse)

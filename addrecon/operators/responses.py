@@ -6,18 +6,22 @@ careless reader. Every response therefore gets a verdict before its features are
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType
 
-from addrecon.functions.answers import parse_answer
+from addrecon.functions.answers import Answer, answer_parts, answer_type, read_answer
 from addrecon.functions.keys import has_propid, unique_id
+from addrecon.functions.times import moment
 from addrecon.operators.requests import Layer, requested_keys
 from addrecon.operators.skew import is_small
 from addrecon.schemas import AUTHORITY_COLUMNS, XREF_COLUMNS, text_columns
 from addrecon.sources.scratch import stage
+from addrecon.sources.shipping import ship_package
 
 #: The verdicts of responses that hold a ``features`` array.
 USABLE_VERDICTS = ("OK", "EMPTY", "TRUNCATED")
@@ -47,8 +51,18 @@ def screen(responses: DataFrame) -> DataFrame:
 
     The body is kept only where it is unusable, so the result is light enough to shuffle.
     """
+    verdict_type = answer_type()
+
+    @F.arrow_udf(from_arrow_type(verdict_type))
+    def parse_answers(bodies: pa.Array) -> pa.Array:
+        parts = (part for body in bodies for part in answer_parts(_read(body), verdict_type))
+        return pa.concat_arrays(list(parts))
+
+    ship_package(responses.sparkSession)
+    # The mark keeps the optimiser from repeating the parse in every filter on its result.
+    answer = parse_answers.asNondeterministic()(F.when(F.col("status_code") == 200, F.col("body")))
     return (
-        _with_verdict(responses)
+        _with_verdict(responses.withColumn("answer", answer))
         .withColumn("feature_count", F.col("answer.feature_count"))
         .drop("answer")
     )
@@ -100,12 +114,13 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return single.union(copied.dropDuplicates(["response_id"]))
 
 
-def unpack(responses: DataFrame, layer: Layer) -> DataFrame:
+def unpack(responses: DataFrame, layer: Layer, kept: Sequence[str] = ()) -> DataFrame:
     """Parse one layer's responses, once, into a row per feature with the layer's typed attributes.
 
     Nothing is dropped. A response without features gives one row whose ``feature_no`` is null
     and, if it is unusable, whose ``body`` is set. A feature with an unreadable number has its
-    attributes, as text, in the JSON ``bad_feature``. ``responses`` may be a stream.
+    attributes, as text, in the JSON ``bad_feature``. Any ``kept`` columns of the log come along.
+    ``responses`` may be a stream.
     """
     text = text_columns(layer.schema)
     numbers = [field for field in layer.schema if field.name not in text]
@@ -113,10 +128,14 @@ def unpack(responses: DataFrame, layer: Layer) -> DataFrame:
     unreadable = " OR ".join(
         f"(sent_{field.name} <> '' AND {field.name} IS NULL)" for field in numbers
     )
-    response = ("response_id", "layer", "sent_at", "verdict")
+    origin = ("response_id", "layer", "sent_at", *kept)
+    response = (*origin, "verdict")
+    own = responses.where(f"layer = '{layer.name}'").select(*origin, "status_code", "body")
+    features = "posexplode_outer(features) AS (position, feature)"
     return (
-        _with_verdict(responses.where(f"layer = '{layer.name}'"), layer.schema.names)
-        .selectExpr(*response, "body", "posexplode_outer(answer.features) AS (position, feature)")
+        _with_verdict(_in_parts(own, layer.schema.names))
+        .selectExpr(*response, "body", "answer.skipped", "answer.features")
+        .selectExpr(*response, "body", "skipped", features)
         .select("*", sent)
         .selectExpr(
             "*",
@@ -126,7 +145,7 @@ def unpack(responses: DataFrame, layer: Layer) -> DataFrame:
         .selectExpr(
             *response,
             "body",
-            "position + 1 AS feature_no",
+            "skipped + position + 1 AS feature_no",
             *layer.schema.names,
             f"IF({unreadable}, to_json(struct(feature AS attributes)), NULL) AS bad_feature",
         )
@@ -225,6 +244,30 @@ def attempts_per_key(responses: DataFrame, found: DataFrame, layer: Layer) -> Da
     )
 
 
+def attempt_times(responses: DataFrame, found: DataFrame, layer: Layer) -> DataFrame:
+    """Per key asked: its last request, when each attempt at that was sent, and its ``found`` rows.
+
+    ``sent_ms`` counts from the first attempt in the layer.
+    """
+    attempts = responses.where(f"layer = '{layer.name}'")
+    (first,) = attempts.agg(F.min("sent_at")).first()
+    asked = (
+        attempts.withColumn("since", F.col("sent_at") - moment(first))
+        .selectExpr("*", "since DIV INTERVAL '0.001' SECOND AS ms")
+        .groupBy("request_id", "where_clause")
+        .agg(F.expr("sort_array(collect_set(struct(ms, response_id))).ms AS sent_ms"))
+        .withColumn(layer.key, F.explode(requested_keys(layer)))
+        .groupBy(layer.key)
+        .agg(F.max(F.struct("request_id", "sent_ms")).alias("request"))
+    )
+    return asked.join(found.groupBy(layer.key).count(), layer.key, "left").selectExpr(
+        f"'{layer.name}' AS layer",
+        f"string({layer.key}) AS lookup_key",
+        "request.*",
+        "coalesce(count, 0) AS rows_found",
+    )
+
+
 def xref_rows(unpacked: DataFrame) -> DataFrame:
     """The good features of the lot layer that name a property."""
     named = good_features(unpacked).where(has_propid())
@@ -250,14 +293,47 @@ def latest_records(unpacked: DataFrame) -> DataFrame:
     return unpacked.where("objectid IS NOT NULL").groupBy("objectid").agg(latest).select("record.*")
 
 
-def _with_verdict(responses: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
-    """Add the parsed ``answer`` and the ``verdict``, and drop the body of a usable response."""
-    body = F.when(F.col("status_code") == 200, F.col("body"))
-    return (
-        responses.withColumn("answer", parse_answer(body, attributes))
-        .selectExpr("*", _VERDICT)
-        .withColumn("body", F.when(~is_usable(), F.col("body")))
-    )
+def _in_parts(responses: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """Each response once for each batch of its features, with that part of its ``answer``.
+
+    No row holds all features of a long body. The last column, ``body``, is dropped on the way
+    where it is usable.
+    """
+    part_type = answer_type(attributes)
+
+    def assemble(batch: pa.RecordBatch, rows: list[int], parts: list[pa.Array]) -> pa.RecordBatch:
+        answers = pa.concat_arrays(parts)
+        usable = answers.flatten()[0].is_valid().to_numpy(zero_copy_only=False)
+        bodies = batch["body"].take(pa.array(rows, pa.int64(), mask=usable))
+        others = batch.drop_columns("body").take(rows)
+        return others.append_column("body", bodies).append_column("answer", answers)
+
+    def parse_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            rows, parts = [], []
+            for row, status in enumerate(batch["status_code"].to_pylist()):
+                answer = _read(batch["body"][row]) if status == 200 else None
+                for number, part in enumerate(answer_parts(answer, part_type)):
+                    if number:
+                        yield assemble(batch, rows, parts)
+                        rows, parts = [], []
+                    rows.append(row)
+                    parts.append(part)
+            yield assemble(batch, rows, parts)
+
+    ship_package(responses.sparkSession)
+    schema = StructType([*responses.schema, StructField("answer", from_arrow_type(part_type))])
+    return responses.mapInArrow(parse_answers, schema.toNullable())
+
+
+def _read(body: pa.StringScalar) -> Answer | None:
+    return read_answer(body.as_buffer()) if body.is_valid else None
+
+
+def _with_verdict(answered: DataFrame) -> DataFrame:
+    """Add the ``verdict`` on each parsed ``answer``, and drop the body of a usable response."""
+    unusable_body = F.when(~is_usable(), F.col("body"))
+    return answered.selectExpr("*", _VERDICT).withColumn("body", unusable_body)
 
 
 def _whole_number(field: StructField) -> str:

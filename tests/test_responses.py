@@ -1,10 +1,12 @@
 """Screening and typing raw responses. All bodies, sound or corrupted, are made up for the tests."""
 
 import json
+import tracemalloc
 
 import pytest
 from pyspark.errors import PythonException
 
+from addrecon.functions.answers import read_answer
 from addrecon.operators import responses
 from addrecon.operators.requests import ADDRESS_LAYER, LOT_LAYER
 from addrecon.plans.response_log import ResponseLog
@@ -136,8 +138,33 @@ def test_size_does_not_make_a_body_malformed(spark):
     many = answer(*[{"propid": 1, "note": "x" * 100_000}] * 1401)
     long = answer({"propid": 2, "ptlotsecpn": "x" * 21_000_000})
     unpacked = responses.unpack(log(spark, response(1, many), response(2, long)), LOT_LAYER)
-    found = responses.xref_rows(unpacked).selectExpr("propid", "length(ptlotsecpn)")
-    assert bag(found.collect()) == {(1, None): 1401, (2, 21_000_000): 1}
+    found = responses.xref_rows(unpacked).selectExpr("propid", "feature_no", "length(ptlotsecpn)")
+    assert sorted(found.collect()) == [*((1, n, None) for n in range(1, 1402)), (2, 1, 21_000_000)]
+
+
+@pytest.mark.parametrize("window", [1, 2, 3, 7, 40])
+def test_the_window_changes_no_verdict_and_no_value(window):
+    def content(read):
+        return read and (*read[:2], [feature for batch in read.batches for feature in batch])
+
+    features = " ,".join(f'{{"attributes": {{"né🙂": {sent}}}}},{sent}' for sent in NUMBERS)
+    rich = f'{{"fields": [[1], 2], "n": -1.5e+10, "features": [{features}], "x": "\\"]"}} '.encode()
+    bodies = [body.encode() for body in VERDICTS if body] + [rich.replace(b"\xa9", b"\xff")]
+    bodies += [rich[:end] for end in range(0, len(rich), 13)] + [rich]
+    bodies += [rich[:gap] + rich[gap + 1 :] for gap in range(0, len(rich), 3)]
+    for body in bodies:
+        assert content(read_answer(body, window)) == content(read_answer(body)), body
+    assert read_answer(rich, window).feature_count == 2 * len(NUMBERS)
+
+
+def test_a_long_body_is_read_in_a_fraction_of_its_size():
+    body = answer(*({"propid": n, "roadname": "É" * 30} for n in range(50_000))).encode()
+    tracemalloc.start()
+    batches = read_answer(body, 65_536).batches
+    total = sum(int(sent["propid"]) for batch in batches for sent in batch)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert total == sum(range(50_000)) and peak < len(body) / 10
 
 
 def test_nesting_beyond_the_parser_fails_the_job(spark):
