@@ -9,19 +9,25 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from addrecon.operators.lookup import AuthoritySnapshot
+from addrecon.operators.lookup import AUTHORITY_TABLES, Authority, AuthoritySnapshot
 from addrecon.operators.resolution import METHODS
-from addrecon.plans.address_update import RunConflict, RunOutputs, run_address_update, undo_run
+from addrecon.plans import follow_up, register_snapshot
+from addrecon.plans.address_update import run_address_update
 from addrecon.plans.database_update import update_database
-from addrecon.plans.follow_up import publish_resolutions
+from addrecon.plans.extract_merge import merge_extract
+from addrecon.plans.harvest import harvest_snapshots
+from addrecon.plans.outputs import RunOutputs
 from addrecon.queries.catalog import QUERIES
 from addrecon.session import build_session
 from addrecon.settings import RunSettings
+from addrecon.sources.commits import RunConflict
 from addrecon.sources.database import Database, DatabaseError
-from addrecon.sources.extract import SchemaMismatch
-from addrecon.sources.service import HttpFetch, LookupService, ServiceError
+from addrecon.sources.extract import SchemaMismatch, check_schemas, read_register, read_table
+from addrecon.sources.lookup_log import ServiceError
+from addrecon.sources.pacing import RateLimit
+from addrecon.sources.service import HttpFetch, LookupService
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -36,27 +42,26 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run(args: argparse.Namespace) -> None:
+    spark = build_session()
     job = run_address_update(
-        build_session(),
+        spark,
         args.input,
         args.output,
         _settings(args),
-        authority=_service(args),
+        authority=_authority(spark, args),
         base=args.continue_from,
-        publish=args.publish,
+        publish=args.publish and not args.split,
         log_changes=True,
     )
+    if args.split:
+        follow_up.publish_split_register(job)
     if args.resolve is not None:
-        publish_resolutions(job, args.resolve or METHODS)
+        follow_up.publish_resolutions(job, args.resolve or METHODS)
 
 
 def _run_database(args: argparse.Namespace) -> None:
     spark = build_session()
-    authority = _service(args) or (args.input and AuthoritySnapshot.read(spark, args.input))
-    if not authority:
-        raise SystemExit(
-            "give the authority's snapshots with --input, or its service with --service"
-        )
+    authority = _authority(spark, args)
     credentials = {
         name: spark.conf.get(f"spark.addrecon.jdbc.{name}", None) for name in ("user", "password")
     }
@@ -66,9 +71,38 @@ def _run_database(args: argparse.Namespace) -> None:
     update_database(database, authority, args.output, _settings(args))
 
 
+def _recheck(args: argparse.Namespace) -> None:
+    spark = build_session()
+    outputs, register = RunOutputs(spark, args.output), read_register(spark, args.input)
+    follow_up.recheck_run(outputs, args.run_id, register, _authority(spark, args), _settings(args))
+
+
 def _undo(args: argparse.Namespace) -> None:
-    outputs = RunOutputs(build_session(), args.output)
-    undo_run(outputs, args.run_id, outputs.addresses.read())
+    follow_up.undo_run(RunOutputs(build_session(), args.output), args.run_id)
+
+
+def _merge(args: argparse.Namespace) -> None:
+    merge_extract(RunOutputs(build_session(), args.output), args.input)
+
+
+def _commits(args: argparse.Namespace) -> None:
+    for commit in RunOutputs(build_session(), args.output).register.since():
+        print(commit.number, commit.writer, commit.name, commit.base or "", sep="\t")
+
+
+def _harvest(args: argparse.Namespace) -> None:
+    if not args.service:
+        raise SystemExit("name the service to harvest with --service")
+    spark = build_session()
+    check_schemas(spark, args.input, ["reg_lot"])
+    lots = read_table(spark, args.input, "reg_lot")
+    print(harvest_snapshots(lots, _service(args), args.output, _settings(args).run_id))
+
+
+def _load(args: argparse.Namespace) -> None:
+    spark, run_id = build_session(), _settings(args).run_id
+    register_snapshot.load_register(spark, args.input, args.output, run_id)
+    print(register_snapshot.snapshots(spark, args.output).folder(run_id))
 
 
 def _export(args: argparse.Namespace) -> None:
@@ -117,12 +151,22 @@ def _settings(args: argparse.Namespace) -> RunSettings:
     )
 
 
-def _service(args: argparse.Namespace) -> LookupService | None:
-    if not args.service:
-        return None
+def _authority(spark: SparkSession, args: argparse.Namespace) -> Authority:
+    if args.service:
+        return _service(args)
+    if not (folder := args.authority or args.input):
+        raise SystemExit("name the authority's snapshots with --input, or its --service")
+    check_schemas(spark, folder, AUTHORITY_TABLES)
+    return AuthoritySnapshot.read(spark, folder)
+
+
+def _service(args: argparse.Namespace) -> LookupService:
     lot_url, address_url = args.service
     return LookupService(
-        HttpFetch({"lot": lot_url, "address": address_url}), connections=args.connections
+        HttpFetch({"lot": lot_url, "address": address_url}),
+        connections=args.connections,
+        rate=RateLimit(args.requests_per_minute),
+        pages=args.pages,
     )
 
 
@@ -155,6 +199,24 @@ def _parser() -> argparse.ArgumentParser:
         default=LookupService.connections,
         help="parallel requests to the service",
     )
+    job.add_argument(
+        "--requests-per-minute",
+        type=int,
+        default=RateLimit.requests,
+        help="the most that all connections together may send, retries included",
+    )
+    job.add_argument(
+        "--no-paging",
+        dest="pages",
+        action="store_false",
+        help="follow a truncated answer with narrower requests at once",
+    )
+    job.add_argument("--authority", help="a folder of snapshots to use in place of the input's")
+
+    extract = argparse.ArgumentParser(add_help=False)
+    extract.add_argument("--input", required=True, help="the folder of Parquet tables")
+    folder = argparse.ArgumentParser(add_help=False)
+    folder.add_argument("--output", required=True, help="the output folder")
 
     parser = argparse.ArgumentParser(
         prog="addrecon", description="Repair incomplete addresses in a property register."
@@ -162,9 +224,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     run = commands.add_parser(
-        "run", parents=[job], help="run or resume the address update on an extract"
+        "run", parents=[extract, job], help="run or resume the address update on an extract"
     )
-    run.add_argument("--input", required=True, help="the folder of Parquet tables")
     ending = run.add_mutually_exclusive_group()
     ending.add_argument(
         "--resolve",
@@ -172,6 +233,11 @@ def _parser() -> argparse.ArgumentParser:
         choices=METHODS,
         help="also publish these resolutions of ambiguous matches; all if none is named",
     )
+    ending.add_argument(
+        "--split",
+        action="store_true",
+        help="move repaired properties off addresses that other properties share",
+    )
     ending.add_argument(
         "--no-publish",
         dest="publish",
@@ -194,20 +260,32 @@ def _parser() -> argparse.ArgumentParser:
     database.add_argument("--input", help="the folder with the authority's two snapshot tables")
     database.set_defaults(command=_run_database)
 
-    undo = commands.add_parser("undo", help="publish the addresses with one run taken back")
-    undo.add_argument("--output", required=True, help="the run's output folder")
-    undo.add_argument("--run-id", required=True)
+    recheck = commands.add_parser(
+        "recheck", parents=[extract, job], help="correct a run by what the authority says now"
+    )
+    recheck.add_argument("--run-id", required=True)
+    recheck.set_defaults(command=_recheck)
+
+    undo = commands.add_parser("undo", parents=[folder], help="take one commit back")
+    undo.add_argument("--run-id", required=True, help="the name of the commit")
     undo.set_defaults(command=_undo)
 
-    export = commands.add_parser("export", help="write a run's two reports as CSV")
-    export.add_argument("--output", required=True, help="the run's output folder")
+    simple = {
+        "merge": (_merge, [extract, folder], "take a newer extract into the published register"),
+        "commits": (_commits, [folder], "list each commit's number, writer, name and base"),
+        "harvest": (_harvest, [extract, job], "build the authority's snapshots from its service"),
+        "load": (_load, [extract, folder, settings], "store an extract in buckets and by month"),
+    }
+    for name, (command, parents, purpose) in simple.items():
+        commands.add_parser(name, parents=parents, help=purpose).set_defaults(command=command)
+
+    export = commands.add_parser("export", parents=[folder], help="write a run's reports as CSV")
     export.add_argument("--run-id", help="by default the latest")
     export.add_argument("--to", required=True, help="the folder for the CSV files")
     export.set_defaults(command=_export)
 
-    query = commands.add_parser("query", parents=[settings], help="run one ready-made query")
+    query = commands.add_parser("query", parents=[extract, settings], help="run a ready-made query")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
-    query.add_argument("--input", required=True, help="the folder of Parquet tables")
     query.add_argument("--output", help="the folder for whatever the query publishes")
     query.add_argument(
         "--to", help="a new folder for the result; without it the first rows are shown"

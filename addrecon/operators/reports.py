@@ -125,6 +125,36 @@ def party_outcome_cube(candidates: DataFrame, decisions: DataFrame) -> DataFrame
     )
 
 
+def compare_outcomes(
+    candidates: DataFrame, previous: DataFrame, decisions: DataFrame, corrected: DataFrame
+) -> DataFrame:
+    """Each candidate property's outcome in two sets of decisions, and if its address is rewritten.
+
+    A property without a match is ``UNMATCHED``.
+    """
+    judged = (
+        candidates.select("property_id", "address_id")
+        .distinct()
+        .join(previous.selectExpr("property_id", "outcome AS previous"), "property_id", "left")
+        .join(decisions.select("property_id", "outcome"), "property_id", "left")
+    )
+    rewritten = corrected.selectExpr("address_id", "true AS rewritten")
+    return judged.join(rewritten, "address_id", "left").selectExpr(
+        "property_id",
+        "address_id",
+        "coalesce(previous, 'UNMATCHED') AS previous_outcome",
+        "coalesce(outcome, 'UNMATCHED') AS outcome",
+        "rewritten IS NOT NULL AS rewritten",
+    )
+
+
+def lapsed_repairs(compared: DataFrame, previous: DataFrame) -> DataFrame:
+    """The properties that were valid and no longer are, with the record and values they had."""
+    lapsed = compared.where(f"previous_outcome = '{VALID}' AND outcome <> '{VALID}'")
+    repairs = previous.selectExpr("property_id", "objectid", "new_address AS repair")
+    return lapsed.drop("previous_outcome").join(repairs, "property_id")
+
+
 def compare_exception_reports(previous: DataFrame, latest: DataFrame) -> DataFrame:
     """Per property in either report, whether its exception is new, cleared, changed or open."""
 

@@ -28,6 +28,7 @@ class Layer:
         key: The attribute that requests list.
         where_format: The filter of a request, with ``%s`` for the list of keys.
         out_fields: The attributes that a request asks for.
+        record_id: The whole number that tells its records apart and that a request may bound.
     """
 
     name: str
@@ -35,6 +36,7 @@ class Layer:
     key: str
     where_format: str
     out_fields: str
+    record_id: str | None = None
 
     @property
     def has_text_keys(self) -> bool:
@@ -51,7 +53,9 @@ ADDRESS_LAYER = Layer(
     "propid",
     "propid in (%s) and principaladdresstype = 1",
     "*",
+    "objectid",
 )
+LAYERS = (LOT_LAYER, ADDRESS_LAYER)
 
 
 def request_batches(keys: DataFrame, layer: Layer, batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -70,8 +74,7 @@ def request_batches(keys: DataFrame, layer: Layer, batch_size: int = BATCH_SIZE)
         )
     )
     in_bucket = F.row_number().over(Window.partitionBy("bucket").orderBy("lookup_key"))
-    quoted = """concat("'", replace(lookup_key, "'", "''"), "'")"""
-    written = F.expr(quoted if layer.has_text_keys else "string(lookup_key)")
+    written = _written(F.col("lookup_key"), layer)
     return (
         bucketed.withColumn("position", in_bucket)
         .join(F.broadcast(_bucket_offsets(bucketed)), "bucket")
@@ -86,6 +89,16 @@ def request_batches(keys: DataFrame, layer: Layer, batch_size: int = BATCH_SIZE)
     )
 
 
+def request_filter(layer: Layer) -> Column:
+    """The ``where_clause`` for a row's ``keys`` and its inclusive bounds ``low`` and ``high``."""
+    listed = F.array_join(F.transform("keys", lambda key: _written(key, layer)), ",")
+    bounds = (
+        F.concat(F.lit(f"{layer.record_id} {sign} "), F.col(bound).cast("string"))
+        for sign, bound in ((">=", "low"), ("<=", "high"))
+    )
+    return F.concat_ws(" and ", F.format_string(layer.where_format, listed), *bounds)
+
+
 def requested_keys(layer: Layer) -> Column:
     """The array of distinct keys that a row's ``where_clause`` asks for."""
     if layer.has_text_keys:
@@ -97,6 +110,12 @@ def requested_keys(layer: Layer) -> Column:
     return F.array_distinct(keys)
 
 
+def _written(key: Column, layer: Layer) -> Column:
+    quote = F.lit("'")
+    quoted = F.concat(quote, F.replace(key, quote, F.lit("''")), quote)
+    return quoted if layer.has_text_keys else key.cast("string")
+
+
 def _bucket_offsets(bucketed: DataFrame) -> DataFrame:
     """The number of keys before each bucket: at most ``NUMBERING_BUCKETS`` rows."""
     sizes = bucketed.groupBy("bucket").count()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from addrecon.functions.text import fingerprint
 from addrecon.operators.skew import join_summary, with_rank
-from addrecon.operators.updates import apply_updates
+from addrecon.operators.updates import revised_rows
 from addrecon.schemas import ADDRESS_VALUES
 from addrecon.settings import RunSettings
 from addrecon.sources.extract import Register
@@ -45,25 +45,28 @@ def plan_moves(updates: DataFrame, register: Register) -> DataFrame:
 def apply_moves(
     register: Register, moves: DataFrame, settings: RunSettings
 ) -> dict[str, DataFrame]:
-    """The whole ``addresses`` and ``properties`` after the moves. No row is deleted."""
+    """The rows of ``addresses`` and ``properties`` that the moves write. No row is deleted."""
     moved = moves.where("action = 'MOVED'")
     # A new address is a blank row with one update, however many properties move to it.
     created = moved.dropDuplicates(["address_id"])
     blank = created.select("address_id")
-    addresses = apply_updates(
+    addresses = revised_rows(
         register.addresses.unionByName(blank, allowMissingColumns=True),
         moves.where("action = 'IN_PLACE'").union(created),
         settings,
     )
-    homes = moved.selectExpr("property_id", "address_id AS new_address_id")
-    properties = (
-        register.properties.join(homes, "property_id", "left")
-        .withColumn("address_id", F.coalesce("new_address_id", "address_id"))
-        .drop("new_address_id")
-    )
+    homes = moved.select("property_id", "address_id")
+    properties = register.properties.drop("address_id").join(homes, "property_id")
     return {"addresses": addresses, "properties": properties}
 
 
+def reverse_moves(properties: DataFrame, moves: DataFrame) -> DataFrame:
+    """The rows of the moved properties, back at their old addresses."""
+    moved = moves.where("action = 'MOVED'")
+    homes = moved.selectExpr("property_id", "old_address_id AS address_id")
+    return properties.drop("address_id").join(homes, "property_id")
+
+
 def _id_before_gap(register: Register, needed: int) -> int:
     """An id after which ``needed`` ids are in neither table, even if the greatest id is in use."""
     used = register.addresses.select("address_id").union(register.properties.select("address_id"))

@@ -9,10 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from addrecon.functions.addresses import address_label
-from addrecon.functions.text import fingerprint
+from addrecon.functions.text import empty_to_null, fingerprint
 from addrecon.functions.times import moment, time_text
 from addrecon.operators.matching import VALID
-from addrecon.operators.skew import lacking
 from addrecon.schemas import ADDRESS_VALUES
 from addrecon.settings import RunSettings
 
@@ -55,11 +54,18 @@ def replace_rows(addresses: DataFrame, revised: DataFrame) -> DataFrame:
     return addresses.join(revised, "address_id", "left_anti").unionByName(revised)
 
 
-def apply_updates(addresses: DataFrame, updates: DataFrame, settings: RunSettings) -> DataFrame:
-    """The whole address table after the updates. No row is inserted or deleted."""
-    return lacking(addresses, updates, "address_id").unionByName(
-        revised_rows(addresses, updates, settings)
+def corrected_rows(addresses: DataFrame, updates: DataFrame, settings: RunSettings) -> DataFrame:
+    """The new row of every address whose winning update differs from what it holds.
+
+    Empty text equals null. A correction raises the version by one, however many agree on it.
+    """
+    values = F.struct(*ADDRESS_VALUES)
+    winners = updates.groupBy("address_id").agg(
+        F.max("property_id").alias("property_id"), F.max_by(values, "property_id").alias("wanted")
     )
+    stored = empty_to_null(addresses).select("address_id", values.alias("stored"))
+    outdated = winners.join(stored, "address_id").where("wanted IS DISTINCT FROM stored")
+    return revised_rows(addresses, outdated.select("*", "wanted.*"), settings)
 
 
 def change_log(addresses: DataFrame, revised: DataFrame) -> DataFrame:
@@ -103,19 +109,20 @@ def restored_rows(addresses: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def newer_rows(addresses: DataFrame, published: DataFrame) -> DataFrame:
-    """The addresses that ``published`` lacks, or holds with an earlier version or time."""
-    stamp = "struct(coalesce(version_no, 0) AS version_no, update_date)"
-    known = published.selectExpr("address_id", f"{stamp} AS known")
-    compared = addresses.join(known, "address_id", "left")
-    return compared.where(f"nvl({stamp} > known, true)").drop("known")
+def with_addresses(properties: DataFrame, addresses: DataFrame, how: str = "left") -> DataFrame:
+    """Each ``property_id`` and ``address_id`` with that address's version, suburb and label."""
+    described = ("property_id", "address_id", "version_no", "suburb_id", "address")
+    labelled = addresses.withColumn("address", address_label())
+    return properties.select(*described[:2]).join(labelled, "address_id", how).select(*described)
 
 
 def address_history(tables: Sequence[tuple[str, str | None, DataFrame]]) -> DataFrame:
-    """Every state of every address, from successive tables given with their names and their bases.
+    """Every state of every address, from a table and the rows then written to it in turn.
 
-    A table gives an address a row if it is the first to hold it or has changed its version.
+    Each comes with its name and its base. A row counts if it is an address's first, or changes its
+    version, suburb or label.
     """
+    state = F.struct("version_no", "suburb_id", "address")
     states = (
         addresses.select(
             "address_id",
@@ -131,8 +138,8 @@ def address_history(tables: Sequence[tuple[str, str | None, DataFrame]]) -> Data
     in_order = Window.partitionBy("address_id").orderBy("position")
     return (
         reduce(DataFrame.union, states)
-        .withColumn("before", F.lag(F.struct("version_no")).over(in_order))
-        .where("before IS DISTINCT FROM struct(version_no)")
+        .withColumn("before", F.lag(state).over(in_order))
+        .where(~state.eqNullSafe(F.col("before")))
         .withColumn("position", F.lead("run_id").over(in_order))
         .withColumnRenamed("position", "superseded_by")
         .drop("before")

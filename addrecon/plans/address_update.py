@@ -4,21 +4,21 @@ Every step stores its result under the run id before the next begins, and a step
 stored is read instead of repeated. A run that stopped is therefore resumed by starting it again
 with the same input, ``as_of`` and output folder. Starting a finished run again changes nothing.
 
-Runs into one folder build on each other: each starts from the addresses published there last.
+Runs into one folder build on each other: each works on the last commit of its register, and
+is refused if another writer has committed before it does.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from addrecon.operators import reports, updates
-from addrecon.operators.candidates import select_candidates
+from addrecon.operators.candidates import candidate_lots, select_candidates
 from addrecon.operators.lookup import (
     AUTHORITY_TABLES,
     Authority,
@@ -26,123 +26,34 @@ from addrecon.operators.lookup import (
     Lookup,
     find_propids,
     find_records,
+    look_up,
 )
 from addrecon.operators.matching import decide
+from addrecon.plans.extract_merge import merge_extract
+from addrecon.plans.outputs import RunOutputs
+from addrecon.schemas import ADDRESS_ATTRIBUTES
 from addrecon.session import run_together
 from addrecon.settings import RunSettings
+from addrecon.sources.commits import INITIAL, Commit
 from addrecon.sources.extract import REGISTER_TABLES, Register, check_schemas, read_register
-from addrecon.sources.filesystem import FileSystem
+from addrecon.sources.lookup_log import Service
 from addrecon.sources.published import PublishedTable
-from addrecon.sources.scratch import stage
-from addrecon.sources.service import LoggedLookups, Service
 
 log = logging.getLogger(__name__)
 
-#: The name of the address table that a run is given, as opposed to one that was published.
-INITIAL = "initial"
-
-
-class RunConflict(RuntimeError):
-    """A run cannot go on without contradicting what its output folder already holds."""
-
-
-class Claim(NamedTuple):
-    """How a run began: its settings' digest, its base table, and the table then published last."""
-
-    digest: str
-    base: str
-    head: str
-
-
-class RunOutputs:
-    """The tables of an output folder. Each keeps the rows of every run under its run id."""
-
-    def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        self.spark = spark
-        self._started = f"{output_dir}/staging/started"
-        self.candidates = PublishedTable(spark, f"{output_dir}/staging/candidates")
-        self.xref = PublishedTable(spark, f"{output_dir}/staging/lot_xref")
-        self.records = PublishedTable(spark, f"{output_dir}/staging/principal_addresses")
-        self.decisions = PublishedTable(spark, f"{output_dir}/staging/decisions")
-        self.exceptions = PublishedTable(spark, f"{output_dir}/reports/exceptions")
-        self.unmatched = PublishedTable(spark, f"{output_dir}/reports/unmatched")
-        self.run_log = PublishedTable(spark, f"{output_dir}/run_log")
-        self.change_log = PublishedTable(spark, f"{output_dir}/change_log")
-        self.addresses = PublishedTable(spark, f"{output_dir}/addresses")
-        self.resolutions = PublishedTable(spark, f"{output_dir}/staging/resolutions")
-        self.unresolved = PublishedTable(spark, f"{output_dir}/reports/unresolved")
-        self.moves = PublishedTable(spark, f"{output_dir}/staging/moves")
-        self.register = PublishedTable(spark, f"{output_dir}/register")
-        self._lookups = f"{output_dir}/lookups"
-
-    def head(self) -> str:
-        """The name of the address table that was published last."""
-        return [INITIAL, *self.addresses.labels()][-1]
-
-    def claims(self) -> dict[str, Claim]:
-        """The claim of every run that has begun."""
-        paths = FileSystem(self.spark, self._started).glob(f"{self._started}/*.*.*.*")
-        names = (path.rpartition("/")[2].split(".") for path in paths)
-        return {run_id: Claim(*claim) for run_id, *claim in names}
-
-    def claim(self, run_id: str, digest: str, base: str | None = None) -> Claim:
-        """Tie a run id to its settings and its base table, so that no restart can change either.
-
-        Without ``base``, a new run takes the table published last and a resumed run keeps its own.
-        """
-        claim = self.claims().get(run_id)
-        if claim is None:
-            if base not in (None, INITIAL, *self.addresses.labels()):
-                raise RunConflict(f"no addresses were published as {base}")
-            claim = Claim(digest, base or self.head(), self.head())
-            name = ".".join([run_id, *claim])
-            FileSystem(self.spark, self._started).create(f"{self._started}/{name}")
-        if claim.digest != digest:
-            raise RunConflict(f"run {run_id} was started with other settings")
-        if base not in (None, claim.base):
-            raise RunConflict(f"run {run_id} was started from {claim.base}, not from {base}")
-        return claim
-
-    def publish_addresses(self, addresses: DataFrame, run_id: str, after: str) -> DataFrame:
-        """Publish a run's table once, as the successor of ``after`` and of no later run's."""
-
-        def checked() -> DataFrame:
-            head = self.head()
-            hidden = [label for label in self.addresses.labels() if label > run_id]
-            if hidden or head != after:
-                raise RunConflict(f"run {run_id} would hide the addresses of {[head, *hidden][-1]}")
-            return addresses
-
-        return self.addresses.publish_once(checked, run_id)
-
-    def lookups(self, run_id: str, service: Service) -> LoggedLookups:
-        """An authority that asks ``service`` and logs every attempt under the run id."""
-        return LoggedLookups(self.spark, service, f"{self._lookups}/run_id={run_id}")
-
-    def history(self, initial: DataFrame) -> DataFrame:
-        """Every state of every address, from the ``initial`` table through all published."""
-        claims, tables = self.claims(), [(INITIAL, None, initial)]
-        for label in self.addresses.labels():
-            base = claims[label].base if label in claims else tables[-1][0]
-            tables.append((label, base, self.addresses.read(label)))
-        return updates.address_history(tables)
-
-    def exception_changes(self) -> DataFrame:
-        """Compare the exception reports with the two greatest run ids. A lone report is all new."""
-        run_ids = sorted(self.exceptions.labels())
-        latest = self.exceptions.read(run_ids.pop() if run_ids else None)
-        previous = self.exceptions.read(run_ids[-1]) if run_ids else latest.where("false")
-        return reports.compare_exception_reports(previous, latest)
-
 
 @dataclass(frozen=True)
 class AddressUpdate:
-    """One run over a register, against authority snapshots or a live service."""
+    """One run over a register, against authority snapshots or a live service.
+
+    Only a run whose register comes from an extract, ``input_dir``, can publish to its folder.
+    """
 
     register: Register
     authority: Authority
     outputs: RunOutputs
     settings: RunSettings
+    input_dir: str | None = None
 
     def run(self, *, publish: bool = True, log_changes: bool = False) -> Row:
         """Do whatever is left of the run and return its entry in the run log.
@@ -163,7 +74,7 @@ class AddressUpdate:
                 "run %s finished early: no candidates, so nothing to look up or publish", run_id
             )
             return summary
-        summary = self.write_reports(log_changes)
+        summary = self.write_reports(log_changes, meanwhile=[self.store_base] if publish else [])
         log.info(
             "run %s: %d addresses examined, %d updates, %d exceptions, %d without a match",
             run_id,
@@ -213,10 +124,12 @@ class AddressUpdate:
 
     def current_addresses(self) -> DataFrame:
         """The address table that readers see: the one published last, else the register's own."""
-        published = self.outputs.addresses
-        return published.read() if published.labels() else self.register.addresses
+        commits = self.outputs.register
+        return commits.get().addresses if commits.names() else self.register.addresses
 
-    def write_reports(self, log_changes: bool = False) -> Row:
+    def write_reports(
+        self, log_changes: bool = False, meanwhile: Iterable[Callable[[], None]] = ()
+    ) -> Row:
         """Write both reports, the run log's entry, which is returned, and any change log."""
         lookup, decisions, outputs = self.lookup, self.decisions, self.outputs
         operator = self.settings.operator
@@ -229,15 +142,17 @@ class AddressUpdate:
             stored = self.register.addresses
             builders[outputs.change_log] = partial(updates.change_log, stored, self.revised_rows)
         writes = [partial(self._once, table, build) for table, build in builders.items()]
-        entry, *_ = run_together(outputs.spark, writes)
+        entry, *_ = run_together(outputs.spark, [*writes, *meanwhile])
         return entry.first()
 
-    def publish(self) -> DataFrame:
-        """Publish the updated addresses in one step, unless another run has since the start."""
-        run_id = self.settings.run_id
-        head = self.outputs.claim(run_id, self.settings.digest).head
-        updated = updates.apply_updates(self.register.addresses, self.updates, self.settings)
-        return self.outputs.publish_addresses(updated, run_id, after=head)
+    def store_base(self) -> None:
+        """Make the extract the first commit of the folder, if this run is to follow that."""
+        self.outputs.store_base(self.settings.run_id, self.input_dir)
+
+    def publish(self) -> Commit:
+        """Commit the updated addresses in one step, unless another writer has since the start."""
+        self.store_base()
+        return self.outputs.commit(self.settings.run_id, "run", {"addresses": self.revised_rows})
 
     def _once(self, table: PublishedTable, build: Callable[[], DataFrame]) -> DataFrame:
         return table.publish_once(build, self.settings.run_id)
@@ -263,31 +178,55 @@ def run_address_update(
         settings: The run time, the operator's name and the selection rules.
         authority: What answers the lookups; by default the extract's two snapshot tables.
             The requests to a live service are logged under the run id, and none is sent twice.
-        base: The run whose published addresses to start from, or ``INITIAL`` for the extract's
-            alone. By default it is the table published last. Addresses that are new or newer in
-            the extract are taken from there.
+        base: The commit to start from, as for ``check_out``.
         publish: Whether to go on to publish once the reports are written.
         log_changes: Whether to write the change log, which ``undo_run`` needs.
     """
     check_schemas(
         spark, input_dir, [*REGISTER_TABLES.values(), *(() if authority else AUTHORITY_TABLES)]
     )
-    register, outputs = read_register(spark, input_dir), RunOutputs(spark, output_dir)
-    base = outputs.claim(settings.run_id, settings.digest, base).base
-    if base != INITIAL:
-        published = outputs.addresses.read(base)
-        newer = stage(updates.newer_rows(register.addresses, published), "newer_addresses")
-        register = replace(register, addresses=updates.replace_rows(published, newer))
+    outputs = RunOutputs(spark, output_dir)
+    register = check_out(outputs, input_dir, settings, base)
     if isinstance(authority, Service):
         authority = outputs.lookups(settings.run_id, authority)
     authority = authority or AuthoritySnapshot.read(spark, input_dir)
-    job = AddressUpdate(register, authority, outputs, settings)
+    job = AddressUpdate(register, authority, outputs, settings, input_dir)
     job.run(publish=publish, log_changes=log_changes)
     return job
 
 
-def undo_run(outputs: RunOutputs, run_id: str, current: DataFrame) -> DataFrame:
-    """Publish, once, the ``current`` addresses with one run's change log taken back."""
-    restored = updates.restored_rows(current, outputs.change_log.read(run_id))
-    undone = partial(updates.replace_rows, current, restored)
-    return outputs.addresses.publish_once(undone, f"{run_id}_undone")
+def publish_updates(outputs: RunOutputs, input_dir: str, settings: RunSettings) -> Commit:
+    """Commit what a run would, without its reports. The run can still be started for those."""
+    spark, run_id = outputs.spark, settings.run_id
+    check_schemas(spark, input_dir, [*REGISTER_TABLES.values(), *AUTHORITY_TABLES])
+    register = check_out(outputs, input_dir, settings)
+    if run_id in outputs.register:
+        return outputs.register.get(run_id)
+
+    def revise() -> DataFrame:
+        authority = AuthoritySnapshot.read(spark, input_dir)
+        lookup = look_up(candidate_lots(register, settings), authority, ADDRESS_ATTRIBUTES)
+        valid = updates.valid_updates(decide(lookup, register))
+        return updates.revised_rows(register.addresses, valid, settings)
+
+    revised, _ = run_together(spark, [revise, partial(outputs.store_base, run_id, input_dir)])
+    return outputs.commit(run_id, "publish", {"addresses": revised})
+
+
+def check_out(
+    outputs: RunOutputs, input_dir: str, settings: RunSettings, base: str | None = None
+) -> Register:
+    """Begin or resume a run: the extract's register with the folder's addresses and properties.
+
+    A new run first merges its extract into the folder, if that was built on another. It then takes
+    the last commit, or else the one named ``base``, in which case publishing it takes back all
+    later ones. ``INITIAL`` stands for the extract's own tables.
+    """
+    if outputs.register.names() and settings.run_id not in outputs.claims():
+        merge_extract(outputs, input_dir, refuse_older=True)
+    register = read_register(outputs.spark, input_dir)
+    base = outputs.claim(settings.run_id, settings.digest, base).base
+    if base == INITIAL:
+        return register
+    commit = outputs.register.get(base)
+    return replace(register, addresses=commit.addresses, properties=commit.properties)

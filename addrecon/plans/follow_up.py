@@ -1,62 +1,158 @@
-"""Other ways to finish a run: resolving its ambiguous matches, and splitting shared addresses."""
+"""The writers that follow a run: resolutions, splits, rechecks and undoing.
+
+Each adds one commit to the folder's register, after its reports, and does nothing the second time.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from addrecon.operators import updates
+from addrecon.operators import reports, splitting, updates
+from addrecon.operators.lookup import Authority, look_up
+from addrecon.operators.matching import decide
 from addrecon.operators.resolution import METHODS, accept_resolutions
 from addrecon.operators.skew import lacking
-from addrecon.operators.splitting import apply_moves, plan_moves
 from addrecon.plans.address_update import AddressUpdate
+from addrecon.plans.outputs import RunOutputs
+from addrecon.schemas import ADDRESS_ATTRIBUTES
 from addrecon.session import run_together
+from addrecon.settings import RunSettings
+from addrecon.sources.commits import Commit, CommitLog, RunConflict
+from addrecon.sources.extract import Register
 from addrecon.sources.published import PublishedTable
+from addrecon.sources.scratch import stage
+
+SPLIT, RECHECK = "split", "recheck"
 
 
 def publish_resolutions(job: AddressUpdate, methods: Collection[str] = METHODS) -> DataFrame:
-    """Write the accepted resolutions of a finished run over the table that it published.
+    """Write the accepted resolutions of a finished run to the register.
 
     All is stored under ``<run id>_resolved``: the resolutions, which are returned, their change
-    log, the exceptions that remain, and last the addresses. ``undo_run`` takes that name too.
-    Calling this again changes nothing, and other methods than at first are refused.
+    log, the exceptions that remain, and last the commit. ``undo_run`` takes that name too. An
+    address that has been written since the run is spared. Other methods than at first are refused.
     """
     if unknown := set(methods) - set(METHODS):
         raise ValueError(f"unknown methods {sorted(unknown)}; choose from {METHODS}")
-    outputs, run_id = job.outputs, job.settings.run_id
-    label = f"{run_id}_resolved"
+    outputs, commits, run_id = job.outputs, job.outputs.register, job.settings.run_id
+    name = f"{run_id}_resolved"
+    accept = partial(accept_resolutions, job.lookup, job.decisions, job.register, methods)
     if job.candidates.isEmpty():
-        return accept_resolutions(job.lookup, job.decisions, job.register, methods)
-    addresses = outputs.addresses.read(run_id)
-    outputs.claim(label, "+".join(sorted(set(methods))), run_id)
-
-    def once(table: PublishedTable, rows: DataFrame) -> None:
-        table.publish_once(lambda: rows, label)
+        return accept()
+    outputs.claim(name, "+".join(sorted(set(methods))), run_id)
+    if name in commits:
+        return outputs.resolutions.read(name)
 
-    accept = partial(accept_resolutions, job.lookup, job.decisions, job.register, methods)
-    accepted = outputs.resolutions.publish_once(accept, label)
-    revised = updates.revised_rows(addresses, accepted, job.settings)
+    head = commits.get()
+    accepted = outputs.resolutions.publish(_as_the_run_left_them(accept(), commits, run_id), name)
+    revised = updates.revised_rows(head.addresses, accepted, job.settings)
     exceptions = outputs.exceptions.read(run_id)
     unresolved = lacking(exceptions, accepted, "property_id").select(*exceptions.columns)
-    reports = {
-        outputs.change_log: updates.change_log(addresses, revised),
-        outputs.unresolved: unresolved,
-    }
-    run_together(outputs.spark, [partial(once, *report) for report in reports.items()])
-    resolved = updates.apply_updates(addresses, accepted, job.settings)
-    outputs.publish_addresses(resolved, label, after=run_id)
+    changes = updates.change_log(head.addresses, revised)
+    _file(outputs, name, {outputs.change_log: changes, outputs.unresolved: unresolved})
+    commits.commit(name, "resolve", {"addresses": revised}, after=head.name)
     return accepted
 
 
 def publish_split_register(job: AddressUpdate) -> DataFrame:
-    """Publish a reported run as ``register``: both tables, with properties moved if need be.
+    """Publish a reported run, moving properties off addresses that others are to keep.
 
-    The two tables become visible together. Returns the stored moves; a second call adds nothing.
+    This takes the place of ``job.publish``. Returns the stored moves.
     """
     outputs, run_id = job.outputs, job.settings.run_id
-    moves = outputs.moves.publish_once(lambda: plan_moves(job.updates, job.register), run_id)
-    if run_id not in outputs.register.labels():
-        outputs.register.publish_parts(apply_moves(job.register, moves, job.settings), run_id)
+    if run_id in outputs.register:
+        if outputs.register.get(run_id).writer != SPLIT:
+            raise RunConflict(f"run {run_id} was published without splitting shared addresses")
+        return outputs.moves.read(run_id)
+    plan = partial(splitting.plan_moves, job.updates, job.register)
+    moves = outputs.moves.publish_once(plan, run_id)
+    changes = splitting.apply_moves(job.register, moves, job.settings)
+    logged = updates.change_log(job.register.addresses, changes["addresses"])
+    write_log = partial(outputs.change_log.publish, logged, f"{run_id}_{SPLIT}")
+    run_together(outputs.spark, [write_log, job.store_base])
+    outputs.commit(run_id, SPLIT, changes)
     return moves
+
+
+def recheck_run(
+    outputs: RunOutputs,
+    run_id: str,
+    register: Register,
+    authority: Authority,
+    settings: RunSettings,
+) -> DataFrame:
+    """Judge a finished run's candidates again, and correct the addresses that would now differ.
+
+    All is stored under ``<run id>_rechecked_<time>``: each property's two outcomes, which are
+    returned, the change log, and in ``outputs.lapsed`` the repairs that are no longer valid. Those
+    stay published until someone has reviewed them. An address that anything but a recheck has
+    written since the run is spared. If nothing needs correcting, no commit is made.
+
+    Args:
+        outputs: The run's folder.
+        run_id: The run.
+        register: Supplies the suburbs and the code lists.
+        authority: The authority as it is now.
+        settings: The time and user of the corrections.
+    """
+    commits, name = outputs.register, f"{run_id}_rechecked_{settings.run_id}"
+    if name in commits:
+        return outputs.rechecks.read(name)
+    candidates, previous = outputs.candidates.read(run_id), outputs.decisions.read(run_id)
+    if candidates.isEmpty():
+        return reports.compare_outcomes(candidates, previous, previous, candidates)
+    if run_id not in commits:
+        raise RunConflict(f"run {run_id} is not published")
+
+    head, lookup = commits.get(), look_up(candidates, authority, ADDRESS_ATTRIBUTES)
+    decisions = stage(decide(lookup, register, authority.doubts), "decisions")
+    valid = _as_the_run_left_them(updates.valid_updates(decisions), commits, run_id, but=RECHECK)
+    corrected = stage(updates.corrected_rows(head.addresses, valid, settings), "corrections")
+    compared = reports.compare_outcomes(candidates, previous, decisions, corrected)
+    compared = outputs.rechecks.publish(compared, name)
+    filed = {
+        outputs.change_log: updates.change_log(head.addresses, corrected),
+        outputs.lapsed: reports.lapsed_repairs(compared, previous),
+    }
+    _file(outputs, name, filed)
+    if not corrected.isEmpty():
+        commits.commit(name, RECHECK, {"addresses": corrected}, after=head.name)
+    return compared
+
+
+def undo_run(outputs: RunOutputs, run_id: str) -> Commit:
+    """Take back a run, its resolutions or a recheck from the stored change log.
+
+    An address that has been written since is spared. Properties that a split moved go back, unless
+    they or their new address have been written since. The new addresses stay.
+    """
+    commits = outputs.register
+    is_split, head = commits.get(run_id).writer == SPLIT, commits.get()
+    logged = outputs.change_log.read(f"{run_id}_{SPLIT}" if is_split else run_id)
+    changes = {"addresses": updates.restored_rows(head.addresses, logged)}
+    if is_split:
+        standing = _as_the_run_left_them(outputs.moves.read(run_id), commits, run_id)
+        changes["properties"] = splitting.reverse_moves(head.properties, standing)
+    return commits.commit(f"{run_id}_undone", "undo", changes, after=head.name)
+
+
+def _as_the_run_left_them(
+    rows: DataFrame, commits: CommitLog, run_id: str, but: str | None = None
+) -> DataFrame:
+    """The rows whose property is still at their address, and whose address is not written since.
+
+    The commits of the writer ``but`` do not count.
+    """
+    later = [commit for commit in commits.since(run_id) if commit.writer != but]
+    kept = lacking(rows, commits.changes("addresses", later), "address_id")
+    if any("properties" in commit.changed for commit in (commits.get(run_id), *later)):
+        kept = kept.join(commits.get().properties, ["property_id", "address_id"], "left_semi")
+    return kept.select(*rows.columns)
+
+
+def _file(outputs: RunOutputs, name: str, tables: Mapping[PublishedTable, DataFrame]) -> None:
+    writes = [partial(table.publish, rows, name) for table, rows in tables.items()]
+    run_together(outputs.spark, writes)

@@ -1,4 +1,8 @@
-"""Loading the register into a checked snapshot in which empty text is null."""
+"""Loading the register into a checked snapshot in which empty text is null.
+
+A snapshot is an extract in a ``layout`` that makes it cheaper to select from, and serves as the
+input of any job.
+"""
 
 from __future__ import annotations
 
@@ -8,12 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from addrecon.functions.text import empty_to_null
-from addrecon.schemas import text_columns
+from addrecon.schemas import SCHEMAS, text_columns
 from addrecon.session import run_together
-from addrecon.sources.extract import REGISTER_TABLES, Register, check_schemas, read_table
+from addrecon.sources.extract import (
+    REGISTER_TABLES,
+    Register,
+    check_schemas,
+    read_register,
+    read_table,
+    table_path,
+)
+from addrecon.sources.layout import write_laid_out
 from addrecon.sources.published import PublishedTable
 
 
+def snapshots(spark: SparkSession, snapshot_dir: str) -> PublishedTable:
+    """The finished loads in a folder. One that failed half way is not among them."""
+    return PublishedTable(spark, f"{snapshot_dir}/snapshots")
+
+
 def load_register(spark: SparkSession, input_dir: str, snapshot_dir: str, run_id: str) -> DataFrame:
     """Store the register's nine tables in place of any earlier snapshot, and profile their columns.
 
@@ -22,27 +39,24 @@ def load_register(spark: SparkSession, input_dir: str, snapshot_dir: str, run_id
     empty text.
     """
 
-    def load(table: str) -> DataFrame:
-        rows = read_table(spark, input_dir, table)
-        snapshot = PublishedTable(spark, f"{snapshot_dir}/{table}")
-        return _profile(table, rows, snapshot.publish(empty_to_null(rows), run_id))
+    def declared(data_dir: str, table: str) -> DataFrame:
+        return read_table(spark, data_dir, table).select(*SCHEMAS[table].names)
+
+    def load(folder: str, table: str) -> DataFrame:
+        rows = declared(input_dir, table)
+        write_laid_out(empty_to_null(rows), table, table_path(folder, table))
+        return _profile(table, rows, declared(folder, table))
 
     tables = REGISTER_TABLES.values()
     check_schemas(spark, input_dir, tables)
-    return reduce(DataFrame.union, run_together(spark, [partial(load, table) for table in tables]))
+    with snapshots(spark, snapshot_dir).publishing(run_id) as folder:
+        profiles = run_together(spark, [partial(load, folder, table) for table in tables])
+    return reduce(DataFrame.union, profiles)
 
 
 def read_snapshot(spark: SparkSession, snapshot_dir: str) -> Register:
-    """The newest load that stored all nine tables. One that failed half way is never read."""
-    tables = {
-        table: PublishedTable(spark, f"{snapshot_dir}/{table}")
-        for table in REGISTER_TABLES.values()
-    }
-    first, *others = [table.labels() for table in tables.values()]
-    complete = [run_id for run_id in first if all(run_id in labels for labels in others)]
-    if not complete:
-        raise FileNotFoundError(f"no complete snapshot in {snapshot_dir}")
-    return Register.from_reader(lambda table: tables[table].read(complete[-1]))
+    """The newest snapshot."""
+    return read_register(spark, snapshots(spark, snapshot_dir).folder())
 
 
 def _profile(table: str, given: DataFrame, stored: DataFrame) -> DataFrame:

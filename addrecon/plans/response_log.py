@@ -96,6 +96,14 @@ class ResponseLog:
             "lot_xref", snapshots.refresh_xref(stored, self._log, self.ingest(LOT_LAYER))
         )
 
+    def refresh(self, stored: AuthoritySnapshot) -> AuthoritySnapshot:
+        """Publish both snapshots as the log has changed them."""
+        steps = [
+            partial(self.refresh_xref, stored.xref),
+            partial(self.upsert_addresses, stored.addresses),
+        ]
+        return AuthoritySnapshot(*run_together(self._log.sparkSession, steps))
+
     def _ingest_both(self) -> list[DataFrame]:
         steps = [partial(self.ingest, layer) for layer in (LOT_LAYER, ADDRESS_LAYER)]
         return run_together(self._log.sparkSession, steps)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from addrecon.operators.candidates import candidate_lots
 from addrecon.operators.lookup import AuthoritySnapshot, Lookup, look_up
-from addrecon.plans.address_update import RunOutputs
+from addrecon.plans.outputs import RunOutputs
 from addrecon.schemas import ADDRESS_ATTRIBUTES
 from addrecon.settings import RunSettings
 from addrecon.sources.extract import Register, read_register

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from contextlib import suppress
 from dataclasses import replace
 from datetime import timedelta
 
@@ -10,16 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from addrecon.functions.addresses import address_label, is_incomplete
+from addrecon.operators.lookup import AuthoritySnapshot
 from addrecon.operators.matching import classified_matches
 from addrecon.operators.reports import count_rows
 from addrecon.operators.resolution import METHODS
 from addrecon.operators.skew import join_summary
-from addrecon.plans.address_update import RunOutputs, run_address_update, undo_run
-from addrecon.plans.follow_up import publish_resolutions, publish_split_register
+from addrecon.plans.address_update import run_address_update
+from addrecon.plans.follow_up import (
+    publish_resolutions,
+    publish_split_register,
+    recheck_run,
+    undo_run,
+)
+from addrecon.plans.outputs import RunOutputs
 from addrecon.plans.response_log import ResponseLog
 from addrecon.queries import steps
 from addrecon.queries.common import DEFAULTS, output_folder
 from addrecon.settings import RunSettings
+from addrecon.sources.commits import INITIAL, RunConflict
 from addrecon.sources.extract import read_table
 
 
@@ -128,11 +137,8 @@ def split_shared_addresses(
     folder = output_folder(spark, output_dir)
     job = run_address_update(spark, data_dir, folder, settings, publish=False)
     moves = publish_split_register(job).select("property_id", "action", "old_address_id")
-    addresses, properties = (
-        job.outputs.register.read_part(name, settings.run_id) for name in (
-            "addresses", "properties"
-        )
-    )
+    commit = job.outputs.register.get(settings.run_id)
+    addresses, properties = commit.addresses, commit.properties
     residents = properties.groupBy("address_id").agg(F.count("*").alias("properties_at_address"))
     homes = addresses.select(
         "address_id", "version_no", "suburb_id", address_label().alias("address")
@@ -179,7 +185,60 @@ def undo_address_update(
     job = run_address_update(
         spark, data_dir, output_folder(spark, output_dir), settings, log_changes=True
     )
-    return undo_run(job.outputs, settings.run_id, job.current_addresses())
+    if settings.run_id in job.outputs.register:
+        undo_run(job.outputs, settings.run_id)
+    return job.current_addresses()
+
+
+def register_commit_sequence(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = DEFAULTS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Split, run, resolve, publish and undo in one folder, and show each property at each commit.
+
+    The split, the run and the publishing step are a fortnight apart, and it is the run that is
+    undone. A rival run, prepared beside that one, tries to publish after it and is refused.
+    """
+    folder = output_folder(spark, output_dir)
+    outputs = RunOutputs(spark, folder)
+    run, rival, step = (
+        replace(settings, as_of=settings.as_of + timedelta(weeks=weeks)) for weeks in (2, 3, 4)
+    )
+    split_shared_addresses(spark, data_dir, settings, folder)
+    run_address_update(spark, data_dir, folder, rival, publish=False)
+    job = run_address_update(spark, data_dir, folder, run, log_changes=True)
+    # A run without candidates makes no commit, so there is none to lose against or to undo.
+    if has_committed := run.run_id in outputs.register:
+        with suppress(RunConflict):
+            run_address_update(spark, data_dir, folder, rival)
+    publish_resolutions(job)
+    steps.publish_addresses(spark, data_dir, step, folder)
+    if has_committed:
+        undo_run(outputs, run.run_id)
+    resolved, undone = f"{run.run_id}_resolved", f"{run.run_id}_undone"
+    names = F.lit([INITIAL, settings.run_id, run.run_id, resolved, step.run_id, undone])
+    number = (F.array_position(names, F.col("commit")) - 1).cast("int").alias("commit_no")
+    return outputs.property_history().select(number, "*").drop("commit")
+
+
+def recheck_published_repairs(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = DEFAULTS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Run the job, and correct it a day later on snapshots refreshed from the response log."""
+    folder = output_folder(spark, output_dir)
+    job = run_address_update(spark, data_dir, folder, settings)
+    next_day = replace(settings, as_of=settings.as_of + timedelta(days=1))
+    log = ResponseLog(read_table(spark, data_dir, "service_response"), folder, next_day.run_id)
+    refreshed = log.refresh(AuthoritySnapshot.read(spark, data_dir))
+    compared = recheck_run(job.outputs, settings.run_id, job.register, refreshed, next_day)
+    return compared.join(job.current_addresses(), "address_id").select(
+        *compared.columns, "version_no", "suburb_id", address_label().alias("address")
+    )
 
 
 def exception_report_changes(

@@ -11,11 +11,11 @@ from addrecon.operators.lookup import Authority, AuthoritySnapshot, find_propids
 from addrecon.operators.skew import broadcast_if_small
 from addrecon.operators.validation import CHECKED_ATTRIBUTES
 from addrecon.plans import register_snapshot
+from addrecon.plans.address_update import publish_updates
 from addrecon.queries.common import DEFAULTS, output_folder, register_and_lookup, run_outputs
 from addrecon.schemas import AUTHORITY_COLUMNS, COMPONENTS
 from addrecon.settings import RunSettings
 from addrecon.sources.extract import read_register, read_table, read_tables
-from addrecon.sources.scratch import stage
 
 _RULE_COLUMNS = ("property_id", candidates.PARTY, "ptlotsecpn", "property_status", "address_id")
 
@@ -165,9 +165,7 @@ def publish_addresses(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Merge the valid updates into the address table and publish it in one step."""
-    valid = stage(address_updates(spark, data_dir, settings), "updates")
-    merged = updates.apply_updates(read_table(spark, data_dir, "reg_address"), valid, settings)
-    return run_outputs(spark, output_dir).addresses.publish(merged, settings.run_id)
+    return publish_updates(run_outputs(spark, output_dir), data_dir, settings).addresses
 
 
 def address_change_log(

@@ -2,12 +2,13 @@
 
 Every write goes to a new folder, ``<table>/<label column>=<label>/version=<n>``, and counts only
 once a marker file lies beside its data. A write that fails half way is therefore never read, and
-nothing that a reader may be using is overwritten or deleted. A table has one writer at a time.
+nothing that a reader may be using is overwritten or deleted. A label has one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
@@ -29,22 +30,21 @@ class PublishedTable:
 
     def publish(self, rows: DataFrame, label: str) -> DataFrame:
         """Make ``rows`` the label's content, in place of any before, and return them as stored."""
-        folder = self._next_folder(label)
-        rows.write.parquet(folder)
-        self._files.create(f"{folder}/{MARKER}")
+        with self.publishing(label) as folder:
+            rows.write.parquet(folder)
         self._schemas[label] = rows.schema
         return self._spark.read.schema(rows.schema).parquet(folder)
 
-    def publish_parts(self, parts: Mapping[str, DataFrame], label: str) -> None:
-        """Make several tables the label's content under one marker, so all are visible or none."""
+    @contextmanager
+    def publishing(self, label: str) -> Iterator[str]:
+        """A new folder to fill. All of it becomes the label's content if the block ends well."""
         folder = self._next_folder(label)
-        for name, rows in parts.items():
-            rows.write.parquet(f"{folder}/{name}")
+        yield folder
         self._files.create(f"{folder}/{MARKER}")
 
-    def read_part(self, name: str, label: str | None = None) -> DataFrame:
-        """One of the tables that ``publish_parts`` wrote; by default under the last label."""
-        return self._spark.read.parquet(f"{self._locate(label)[1]}/{name}")
+    def folder(self, label: str | None = None) -> str:
+        """Where the content of a label lies; by default that of the label published last."""
+        return self._locate(label)[1]
 
     def publish_once(self, build: Callable[[], DataFrame], label: str) -> DataFrame:
         """The label's content, which is built and published only if there is none yet."""

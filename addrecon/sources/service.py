@@ -1,20 +1,20 @@
-"""Lookups at the authority's live service, sent from the executors.
+"""The authority's live service, asked from the executors.
 
-Keys are packed into requests by Spark, and a fixed number of tasks sends them in waves. Every
-attempt is logged before anything reads it, so neither a later step nor a restart sends a request
-that has been answered.
+A fixed number of tasks are the connections. Each sends its share of a wave of requests in its own
+slots of time (``pacing``), waits out failures, and logs every attempt. ``lookup_log`` decides what
+there is to send.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Generator, Iterator, Mapping
+from collections.abc import Callable, Generator, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
-from functools import reduce
+from datetime import datetime, timedelta
+from email.utils import mktime_tz, parsedate_tz
 from http.client import HTTPException
-from time import monotonic, sleep
-from typing import Protocol, runtime_checkable
+from itertools import count
+from time import time
+from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import urlopen
@@ -24,43 +24,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from addrecon.operators import responses
-from addrecon.operators.requests import ADDRESS_LAYER, BATCH_SIZE, LOT_LAYER, Layer, request_batches
-from addrecon.operators.skew import having, lacking
-from addrecon.schemas import SCHEMAS
-from addrecon.sources.published import PublishedTable
-from addrecon.sources.scratch import scratch_folder, stage
+from addrecon.functions.answers import Answer, read_answer
+from addrecon.operators.requests import BATCH_SIZE, LAYERS, Layer
+from addrecon.sources.lookup_log import LOG_SCHEMA, LoggedLookups
+from addrecon.sources.pacing import Backoff, Clock, RateLimit, SystemClock
+from addrecon.sources.scratch import scratch_folder
 from addrecon.sources.shipping import ship_package
 
-#: Sends one request, given the layer's name and the query parameters. Returns status and body,
-#: and raises ``OSError`` if nothing came back.
-Fetch = Callable[[str, Mapping[str, str]], tuple[int, str]]
-
-LOG_SCHEMA = SCHEMAS["service_response"]
-
-_LAYERS = (LOT_LAYER, ADDRESS_LAYER)
-
 # A response id is its request's id times this, plus its attempt.
 _IDS_PER_REQUEST = 1_000_000
 
 
-class ServiceError(RuntimeError):
-    """The service gave no complete, readable answer. Going on would treat known lots as unknown."""
-
+class Reply(NamedTuple):
+    """What came back, with the seconds of any ``Retry-After`` header."""
 
-class QuotaReached(ServiceError):
-    """A start of the job has sent as many requests as it was allowed. Another start goes on."""
+    status: int | None
+    body: str
+    retry_after: float | None = None
 
 
-@runtime_checkable
-class Service(Protocol):
-    """Whatever sends requests: ``wave_size`` at a time, of at most ``batch_size`` keys each."""
-
-    batch_size: int
-    wave_size: int
-
-    def send(self, requests: DataFrame, layer: Layer) -> DataFrame:
-        """The log rows for requests with ``request_id``, ``where_clause`` and past ``attempts``."""
+#: Sends one request, given the layer's name and the query parameters. Returns a ``Reply`` or just
+#: status and body, and raises ``OSError`` if nothing came back.
+Fetch = Callable[[str, Mapping[str, str]], Reply | tuple[int, str]]
 
 
 @dataclass(frozen=True)
@@ -70,38 +55,43 @@ class HttpFetch:
     urls: Mapping[str, str]
     timeout_seconds: float = 60.0
 
-    def __call__(self, layer: str, params: Mapping[str, str]) -> tuple[int, str]:
+    def __call__(self, layer: str, params: Mapping[str, str]) -> Reply:
         try:
             with urlopen(
                 f"{self.urls[layer]}?{urlencode(params)}", timeout=self.timeout_seconds
             ) as reply:
-                return reply.status, reply.read().decode("utf-8", errors="replace")
+                return Reply(reply.status, reply.read().decode("utf-8", errors="replace"))
         except HTTPError as error:
-            return error.code, ""
+            return Reply(error.code, "", _seconds((error.headers or {}).get("Retry-After", "")))
         except HTTPException as error:
             raise OSError(f"broken reply: {error!r}") from error
 
 
 @dataclass(frozen=True)
 class LookupService:
-    """A ``Service`` that retries and pages. As an ``Authority``, it logs to a scratch folder.
+    """A ``Service`` that paces, retries and pages. As an ``Authority``, it logs to scratch.
 
     Attributes:
         fetch: Sends one request.
         batch_size: The most keys in one request.
-        pause_seconds: How long a connection rests after each request.
-        max_attempts: How often a request is tried before the job fails.
         connections: How many tasks send requests at a time.
+        rate: What all connections together may send.
+        backoff: How a failed request is tried again before the job fails.
+        pages: Whether to ask for the rest of a truncated answer by offset. Otherwise, or once a
+            page brings nothing new, the request is left to be replaced by narrower ones.
         requests_per_task: The answers are logged whenever each connection has sent this many
             requests, which bounds the work that a lost executor takes with it.
+        clock: Tells the time and waits.
     """
 
     fetch: Fetch
     batch_size: int = BATCH_SIZE
-    pause_seconds: float = 2.0
-    max_attempts: int = responses.MAX_ATTEMPTS
     connections: int = 4
+    rate: RateLimit = RateLimit()
+    backoff: Backoff = Backoff()
+    pages: bool = True
     requests_per_task: int = 500
+    clock: Clock = field(default_factory=SystemClock)
 
     doubts = None
 
@@ -119,170 +109,98 @@ class LookupService:
         return self._in_scratch(propids.sparkSession).principal_addresses(propids)
 
     def send(self, requests: DataFrame, layer: Layer) -> DataFrame:
-        """The log rows of the requests. A connection stops at the first that it has to give up."""
+        """The log rows of a wave of requests."""
 
         def connection(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            # A failure is only logged. Raised here, Spark would retry the task and with it every
-            # request that had already been answered.
-            for request in [request for batch in batches for request in batch.to_pylist()]:
-                if not (yield from self.attempts(layer, request)):
-                    return
+            return self.converse(layer, (row for batch in batches for row in batch.to_pylist()))
 
+        return self.deal(requests).mapInArrow(connection, LOG_SCHEMA)
+
+    def deal(self, requests: DataFrame) -> DataFrame:
+        """The requests in one task for each connection, whose number is their ``turn``."""
         ship_package(requests.sparkSession)
-        turn = F.expr(f"int(request_id DIV {len(_LAYERS)} % {self.connections})")
-        return requests.repartitionById(self.connections, turn).mapInArrow(connection, LOG_SCHEMA)
+        turn = F.expr(f"int((request_id DIV {len(LAYERS)} - 1) % {self.connections})")
+        dealt = requests.withColumn("turn", turn).repartitionById(self.connections, "turn")
+        return dealt.sortWithinPartitions("request_id")
+
+    def converse(self, layer: Layer, requests: Iterable[Mapping]) -> Iterator[pa.RecordBatch]:
+        """One connection's log rows. It sends nothing more once it has given a request up.
+
+        That is only logged. Were it raised, Spark would retry the task and with it every request
+        that had already been answered.
+        """
+        last = datetime.min
+        for request in requests:
+            if last is not None:
+                after = max(last, request["after"] or last)
+                last = yield from self._exchange(layer, request, after)
+
+    def _exchange(
+        self, layer: Layer, request: Mapping, after: datetime
+    ) -> Generator[pa.RecordBatch, None, datetime | None]:
+        """Log each try at each page. Return when the last was sent, or None on giving up."""
+        failures, received, seen = 0, 0, set()
+        for attempt in count(request["attempts"] + 1):
+            after = self.rate.wait_for_turn(self.clock, request["turn"], self.connections, after)
+            reply = self._ask(layer, request["where_clause"], received)
+            replied_at = self.clock.now()
+            yield _log_row(layer, request, attempt, after, replied_at - after, reply)
+            answer = read_answer(reply.body.encode()) if reply.status == 200 else None
+            if answer is None or answer.feature_count is None:
+                failures += 1
+                if (wait := self.backoff.wait(failures, reply.retry_after)) is None:
+                    return None
+                after = replied_at + wait
+            elif answer.truncated and self.pages and (new := _hashes(answer, layer) - seen):
+                failures, received = 0, received + answer.feature_count
+                seen |= new
+            else:
+                return after
 
-    def attempts(self, layer: Layer, request: Mapping) -> Generator[pa.RecordBatch, None, bool]:
-        """Yield a log row for each try at each page. Return whether the request was answered."""
+    def _ask(self, layer: Layer, where_clause: str, offset: int) -> Reply:
         params = {
             "f": "json",
             "returnGeometry": "false",
             "outFields": layer.out_fields,
-            "where": request["where_clause"],
+            "where": where_clause,
         }
-        attempt, failures, received, previous = request["attempts"], 0, 0, None
-        while failures < self.max_attempts:
-            attempt += 1
-            paging = {"resultOffset": str(received)} if received else {}
-            row = {**request, **self._ask(layer, params | paging), "attempt": attempt}
-            row["response_id"] = request["request_id"] * _IDS_PER_REQUEST + attempt
-            yield pa.RecordBatch.from_pylist([row], to_arrow_schema(LOG_SCHEMA))
-            answer = _usable_answer(row["body"]) if row["status_code"] == 200 else None
-            if answer is None:
-                failures += 1
-            elif answer.get("exceededTransferLimit") is not True:
-                return True
-            elif answer == previous:
-                return False
-            else:
-                failures, received, previous = 0, received + len(answer["features"]), answer
-        return False
-
-    def _ask(self, layer: Layer, params: Mapping[str, str]) -> dict[str, object]:
-        row, began = {"layer": layer.name, "sent_at": datetime.now()}, monotonic()
+        if offset:
+            params["resultOffset"] = str(offset)
         try:
-            row["status_code"], row["body"] = self.fetch(layer.name, params)
-            row["elapsed_ms"] = round(1000 * (monotonic() - began))
+            return Reply(*self.fetch(layer.name, params))
         except OSError as error:
-            row["status_code"], row["body"] = None, repr(error)
-        sleep(self.pause_seconds)
-        return row
+            return Reply(None, repr(error))
 
     def _in_scratch(self, spark: SparkSession) -> LoggedLookups:
         return LoggedLookups(spark, self, scratch_folder(spark, "lookups"))
 
 
-@dataclass(frozen=True)
-class LoggedLookups:
-    """An ``Authority`` that answers from a log in ``folder``, and asks a service for what it lacks.
-
-    The requests of a layer are fixed by the first call, so a folder serves one run. ``quota``
-    limits, by layer, the requests of one call; reaching it raises ``QuotaReached``.
-    """
-
-    spark: SparkSession
-    service: Service
-    folder: str
-    quota: Mapping[str, int] = field(default_factory=dict)
-
-    doubts = None
-
-    def lot_xref(self, lot_keys: DataFrame) -> DataFrame:
-        """The cross-reference rows for the ``ptlotsecpn`` values in ``lot_keys``."""
-        return self._look_up(lot_keys, LOT_LAYER)
-
-    def principal_addresses(self, propids: DataFrame) -> DataFrame:
-        """The principal records for the ``propid`` values in ``propids``."""
-        return self._look_up(propids, ADDRESS_LAYER)
-
-    def log(self) -> DataFrame:
-        """Every attempt so far, failed or not, with the columns of ``service_response``."""
-        logs = (self._waves(layer) for layer in _LAYERS)
-        logged = (waves.read_all().drop("wave") for waves in logs if waves.labels())
-        return reduce(DataFrame.union, logged, self.spark.range(0).to(LOG_SCHEMA))
-
-    def _look_up(self, keys: DataFrame, layer: Layer) -> DataFrame:
-        waves, pending = self._waves(layer), stage(self._unanswered(keys, layer), "unanswered")
-        allowed, sent, last = self.quota.get(layer.name), 0, -1
-        wanted = pending.count() if allowed is None else min(pending.count(), allowed)
-        while sent < wanted:
-            size = min(self.service.wave_size, wanted - sent)
-            wave = pending.where(f"request_id > {last}").orderBy("request_id").limit(size)
-            wave, label = stage(wave, "wave"), str(len(waves.labels()))
-            waves.publish(self.service.send(wave, layer), label)
-            _raise_first_failure(_exchanges(_features(waves.read_all([label]), layer)), layer)
-            sent, last = sent + size, wave.agg(F.max("request_id")).first()[0]
-        if sent == allowed:
-            raise QuotaReached(f"stopped after {sent} {layer.name} requests")
-        if not waves.labels():
-            return self.spark.range(0).to(layer.schema)
-        features = stage(_features(waves.read_all(), layer), f"{layer.name}_answers")
-        answered = _exchanges(features).where("answered")
-        if lost := lacking(pending, answered, "request_id").first():
-            raise ServiceError(f"{layer.name} request {lost.request_id} was not sent")
-        whole = having(features, answered, "request_id", "wave")
-        return responses.good_features(whole).select(*layer.schema.names)
-
-    def _unanswered(self, keys: DataFrame, layer: Layer) -> DataFrame:
-        """The requests that are still to be sent, each with its ``attempts`` so far."""
-
-        def pack() -> DataFrame:
-            request_id = f"batch_no * {len(_LAYERS)} + {_LAYERS.index(layer)} AS request_id"
-            batches = request_batches(keys, layer, self.service.batch_size)
-            return batches.selectExpr(request_id, "where_clause")
-
-        stored = PublishedTable(self.spark, f"{self.folder}/requests", "layer")
-        requests, waves = stored.publish_once(pack, layer.name), self._waves(layer)
-        if not waves.labels():
-            return requests.withColumn("attempts", F.lit(0))
-        log = waves.read_all()
-        answered = _exchanges(_features(log, layer)).where("answered")
-        tried = log.groupBy("request_id").agg(F.max("attempt").alias("attempts"))
-        return lacking(requests, answered, "request_id").join(tried, "request_id", "left").fillna(0)
-
-    def _waves(self, layer: Layer) -> PublishedTable:
-        return PublishedTable(self.spark, f"{self.folder}/{layer.name}", "wave")
-
-
-def _features(log: DataFrame, layer: Layer) -> DataFrame:
-    origins = log.select("response_id", "request_id", "wave")
-    return responses.unpack(log, layer).join(origins, "response_id")
-
-
-def _exchanges(features: DataFrame) -> DataFrame:
-    """What came of each request in each wave.
-
-    It is ``answered`` if its last page came and no feature is bad. Leaving out one record could
-    make an ambiguous match look single.
-    """
-    return (
-        features.groupBy("request_id", "wave")
-        .agg(
-            F.max_by("verdict", "response_id").alias("last"),
-            F.count_if(~responses.is_usable()).alias("failures"),
-            F.min("bad_feature").alias("bad_feature"),
-        )
-        .withColumn("answered", F.expr("last IN ('OK', 'EMPTY') AND bad_feature IS NULL"))
-    )
-
-
-def _raise_first_failure(exchanges: DataFrame, layer: Layer) -> None:
-    failed = exchanges.where("NOT answered").orderBy("request_id").first()
-    if failed is None:
-        return
-    if failed.bad_feature:
-        problem = f"unreadable {failed.bad_feature}"
-    elif failed.last == "TRUNCATED":
-        problem = "the answer is truncated and the service does not page"
-    else:
-        problem = f"failed {failed.failures} times, last with {failed.last}"
-    raise ServiceError(f"{layer.name} request {failed.request_id}: {problem}")
-
-
-def _usable_answer(body: str | None) -> dict | None:
-    """The body as a JSON object, if it is one and has a ``features`` array."""
-    try:
-        answer = json.loads(body or "")
-    except ValueError:
-        return None
-    return answer if isinstance(answer, dict) and isinstance(answer.get("features"), list) else None
+def _log_row(
+    layer: Layer, request: Mapping, attempt: int, sent_at: datetime, took: timedelta, reply: Reply
+) -> pa.RecordBatch:
+    row = {
+        **request,
+        "response_id": request["request_id"] * _IDS_PER_REQUEST + attempt,
+        "layer": layer.name,
+        "attempt": attempt,
+        "sent_at": sent_at,
+        "status_code": reply.status,
+        "elapsed_ms": None if reply.status is None else took // timedelta(milliseconds=1),
+        "body": reply.body,
+    }
+    return pa.RecordBatch.from_pylist([row], to_arrow_schema(LOG_SCHEMA))
+
+
+def _hashes(answer: Answer, layer: Layer) -> set[int]:
+    """What tells a page's features apart. Anything else that the service adds is left out."""
+    names = layer.schema.names
+    features = (feature for batch in answer.batches for feature in batch)
+    return {hash(repr([feature.get(name) for name in names])) for feature in features}
+
+
+def _seconds(retry_after: str) -> float | None:
+    """The wait that a ``Retry-After`` header asks for, as seconds or as a date."""
+    if retry_after.strip().isdecimal():
+        return float(retry_after)
+    date = parsedate_tz(retry_after)
+    return max(0.0, mktime_tz(date) - time()) if date else None

@@ -37,3 +37,14 @@ def duck(data_dir, sql):
 def defined_rows(data_dir, name, columns="*"):
     """The rows of a query's SQL definition."""
     return duck(data_dir, f"SELECT {columns} FROM ({sql_definition(name)})")[1]
+
+
+def plan_of(rows):
+    """The physical plan of a DataFrame, as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def scans(plans, table):
+    """The lines of the plans that read one table of an extract."""
+    lines = (line for plan in plans for line in plan.splitlines())
+    return [line for line in lines if "FileScan" in line and f"/{table}.parquet" in line]

@@ -5,8 +5,10 @@ from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from addrecon.session import build_session, overridden
+from tests.compare import plan_of
 from tests.extracts import Extract, messy_extract
 
 
@@ -69,3 +71,27 @@ def many_partitions(configure):
             "spark.sql.shuffle.partitions": "12",
         }
     )
+
+
+@pytest.fixture
+def no_broadcasts(configure):
+    """Plan as if no table were small, and show the plans in full."""
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.maxMetadataStringLength": "2000",
+        }
+    )
+
+
+@pytest.fixture
+def plans(no_broadcasts, monkeypatch):
+    """The plan of every table that is written during the test."""
+    written, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, path):
+        written.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    return written

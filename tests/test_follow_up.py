@@ -1,16 +1,23 @@
-"""Publishing resolutions of ambiguous matches, and moving properties off shared addresses."""
+"""Resolving ambiguous matches, moving properties off shared addresses, and rechecking repairs."""
+
+from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from addrecon import cli
 from addrecon.functions.addresses import address_label
-from addrecon.plans.address_update import RunConflict, RunOutputs, undo_run
-from addrecon.queries import runs
+from addrecon.plans.address_update import run_address_update
+from addrecon.plans.follow_up import undo_run
+from addrecon.plans.outputs import RunOutputs
+from addrecon.queries import runs, steps
 from addrecon.queries.common import DEFAULTS
+from addrecon.sources.commits import INITIAL, RunConflict
 from tests.compare import bag, by_key
 from tests.extracts import AS_OF, Extract
 from tests.test_cases import properties, share_address
-from tests.test_runs import files, versions
+from tests.test_runs import NEXT_WEEK, files, versions
 
 RESOLVED = f"{DEFAULTS.run_id}_resolved"
 
@@ -40,7 +47,7 @@ def test_resolutions_are_published_once_logged_and_undone(spark, ambiguous_dir,
         (3, 7, "NOTE", "Old,(Multiple Addresses)", 2),
     ]
     outputs = RunOutputs(spark, folder)
-    assert versions(outputs.addresses.read()) == [2, 2, 3, 1, 2, 1, 1]
+    assert versions(outputs.register.get().addresses) == [2, 2, 3, 1, 2, 1, 1]
     assert bag(outputs.unresolved.read().select("property_id").collect()) == {(4,): 2, (6,): 2}
 
     finished = files(folder)
@@ -48,7 +55,7 @@ def test_resolutions_are_published_once_logged_and_undone(spark, ambiguous_dir,
     assert files(folder) == finished
     with pytest.raises(RunConflict, match="other settings"):
         runs.publish_resolved_exceptions(spark, ambiguous_dir, output_dir=folder, methods=["NOTE"])
-    assert versions(undo_run(outputs, RESOLVED, outputs.addresses.read())) == [1, 1, 1, 1, 2, 1, 1]
+    assert versions(undo_run(outputs, RESOLVED).addresses) == [1, 1, 1, 1, 2, 1, 1]
 
 
 def test_a_method_that_is_not_accepted_has_no_fallback(spark, ambiguous_dir):
@@ -70,14 +77,14 @@ def test_shared_addresses_are_split_all_at_once_and_only_once(spark, tmp_path, m
     register, write = RunOutputs(spark, folder).register, DataFrameWriter.parquet
 
     def failing_write(writer, path):
-        if path.endswith("/properties"):
+        if path.endswith("/ranges/properties"):
             raise OSError("disk full")
         write(writer, path)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(DataFrameWriter, "parquet", failing_write)
         runs.split_shared_addresses(spark, data_dir, output_dir=folder)
-    assert register.labels() == []
+    assert register.names() == [INITIAL]
 
     rows = by_key(runs.split_shared_addresses(spark, data_dir, output_dir=folder), "property_id")
     assert rows[1][1:] == rows[2][1:] == ("IN_PLACE", 1, 1, 3, 1, "10 Gorse Street", 2)
@@ -87,9 +94,77 @@ def test_shared_addresses_are_split_all_at_once_and_only_once(spark, tmp_path, m
         ("MOVED", 6, 1, 1, "10 Gorse Street", 1),
     ]
     assert {rows[n].address_id for n in (3, 4, 5, 6)} == {9, 10, 11}
-    assert versions(register.read_part("addresses")) == [3, *[1] * 9, None]
-    assert by_key(register.read_part("properties"), "property_id")[7].address_id == 6
+    assert versions(register.get().addresses) == [3, *[1] * 9, None]
+    assert by_key(register.get().properties, "property_id")[7].address_id == 6
 
     finished = files(folder)
     runs.split_shared_addresses(spark, data_dir, output_dir=folder)
     assert files(folder) == finished
+
+    undone = undo_run(RunOutputs(spark, folder), DEFAULTS.run_id)
+    assert bag(undone.properties.collect()) == bag(register.get(INITIAL).properties.collect())
+    assert versions(undone.addresses) == [*[1] * 10, None]
+
+
+def test_a_step_builds_on_a_split_and_a_rival_is_refused(spark, tmp_path):
+    extract = Extract().with_lists()
+    repaired, expired, settling = properties(extract, 3)
+    share_address(repaired, expired)
+    expired.property.update(end_date=AS_OF)
+    settling.property.update(create_user="clerk")
+    settling.add_dealing(settlement_date=AS_OF)
+    data_dir, folder = extract.write(tmp_path), str(tmp_path / "out")
+    rival = replace(DEFAULTS, as_of=AS_OF + timedelta(days=1))
+    prepared = run_address_update(spark, data_dir, folder, rival, publish=False)
+
+    cli.main(["run", "--input", data_dir, "--output", folder, "--as-of", "2024-02-01", "--split"])
+    with pytest.raises(RunConflict, match="would hide the work of 20240201_000000"):
+        prepared.publish()
+    published = steps.publish_addresses(spark, data_dir, NEXT_WEEK, folder)
+    roads = sorted(published.select("address_id", "road_1_name").collect())
+    assert roads == [(1, None), (2, None), (3, "Gorse"), (4, "Gorse")]
+    commits = prepared.outputs.register.since()
+    assert by_key(commits[-1].properties, "property_id")[1].address_id == 4
+    assert [(commit.number, commit.writer, commit.base) for commit in commits] == [
+        (0, "extract", None),
+        (1, "split", INITIAL),
+        (2, "publish", DEFAULTS.run_id),
+    ]
+
+
+def test_recheck_corrects_flags_spares_edits_and_then_rests(spark, tmp_path):
+    extract = Extract().with_lists()
+    _, renumbered, doubled, dropped, found, edited = properties(extract, 6)
+    found.xref.update(propid=None)
+    folder, newer = str(tmp_path / "out"), tmp_path / "newer"
+    outputs = run_address_update(spark, extract.write(tmp_path), folder, DEFAULTS).outputs
+    edit = outputs.register.get().addresses.where("address_id = 6").replace("Gorse", "Mill")
+    outputs.register.commit("edit", "clerk", {"addresses": edit}, after=DEFAULTS.run_id)
+
+    for one in (renumbered, edited):
+        one.record.update(housenumberfirst=12)
+    doubled.add_record()
+    dropped.xref.update(propid=None)
+    found.xref.update(propid=5)
+    newer.mkdir()
+    options = ["--input", extract.write(newer), "--output", folder, "--run-id", DEFAULTS.run_id]
+    cli.main(["recheck", *options, "--as-of", "2024-02-02"])
+    head = outputs.register.get()
+    assert sorted(head.addresses.select("address_id", "version_no", address_label()).collect()) == [
+        (1, 2, "10 Gorse Street"),
+        (2, 3, "12 Gorse Street"),
+        (3, 2, "10 Gorse Street"),
+        (4, 2, "10 Gorse Street"),
+        (5, 2, "10 Gorse Street"),
+        (6, 2, "10 Mill Street"),
+    ]
+    lapsed = outputs.lapsed.read().select("property_id", "outcome", "repair.house_no_1")
+    assert sorted(lapsed.collect()) == [(3, "AMBIGUOUS_MATCH", 10), (4, "UNMATCHED", 10)]
+    numbers = outputs.change_log.read(head.name).where("column_name = 'house_no_1'")
+    assert sorted(numbers.select("address_id", "old_value", "new_value").collect()) == [
+        (2, "10", "12"),
+        (5, None, "10"),
+    ]
+
+    cli.main(["recheck", *options, "--as-of", "2024-02-03"])
+    assert outputs.register.names()[-1] == head.name

@@ -2,38 +2,8 @@
 
 import re
 
-import pytest
-from pyspark.sql import DataFrameWriter
-
 from addrecon.queries import runs, steps
-
-
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
-def scans(plans, table):
-    lines = (line for plan in plans for line in plan.splitlines())
-    return [line for line in lines if "FileScan" in line and f"/{table}.parquet" in line]
-
-
-@pytest.fixture
-def plans(configure, monkeypatch):
-    """The plan of every table that is written during the test."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.maxMetadataStringLength": "2000",
-        }
-    )
-    written, write = [], DataFrameWriter.parquet
-
-    def recording_write(writer, path):
-        written.append(plan_of(writer._df))
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
-    return written
+from tests.compare import plan_of, scans
 
 
 def test_run_stays_in_the_jvm_and_reads_each_authority_table_once(spark, messy_dir, plans):

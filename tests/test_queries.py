@@ -7,6 +7,7 @@ import pytest
 from addrecon.queries.catalog import QUERIES
 from addrecon.queries.definitions import sql_definition
 from tests.compare import bag, defined_rows, duck
+from tests.replay import Replay, expected_commit_sequence, expected_recheck
 
 # Their results are estimates or are left open. Other modules test what they promise.
 WITHOUT_SQL = {
@@ -17,6 +18,8 @@ WITHOUT_SQL = {
     "lookup_request_batches",
     "predict_missing_suburb",
     "rank_ambiguous_matches",
+    "recheck_published_repairs",
+    "register_commit_sequence",
     "resolve_remaining_exceptions",
     "review_sample",
     "split_shared_addresses",
@@ -113,3 +116,15 @@ def test_a_split_equals_its_sql_definition_but_for_the_new_ids(name, data_dir, r
     columns, expected = duck(data_dir, sql_definition("address_moves"))
     found = ([row[column] for column in columns] for row in results[name].result()[1])
     assert bag(found) == bag(expected)
+
+
+@pytest.mark.parametrize("name", ["register_commit_sequence"])
+def test_five_writers_equal_their_sql_applied_in_turn(name, data_dir, results, tmp_path):
+    _, rows = results[name].result()
+    homes = {row.property_id: row.address_id for row in rows if row.commit_no == 1}
+    assert bag(rows) == bag(expected_commit_sequence(Replay(data_dir, tmp_path), homes))
+
+
+@pytest.mark.parametrize("name", ["recheck_published_repairs"])
+def test_a_recheck_equals_the_sql_on_refreshed_snapshots(name, data_dir, results, tmp_path):
+    assert bag(results[name].result()[1]) == bag(expected_recheck(Replay(data_dir, tmp_path)))

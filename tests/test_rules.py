@@ -124,7 +124,7 @@ def run(spark, tmp_path_factory):
     reported = [(row.address_id, row.exception_reason) for row in exceptions]
     reported += [(row.address_id, "UNMATCHED") for row in outputs.unmatched.read().collect()]
     return SimpleNamespace(
-        addresses=by_key(outputs.addresses.read(), "address_id"),
+        addresses=by_key(outputs.register.get().addresses, "address_id"),
         exceptions=exceptions,
         reported=reported,
         summary=outputs.run_log.read().first(),

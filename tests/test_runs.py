@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from addrecon import cli
 from addrecon.functions.text import empty_to_null
-from addrecon.plans.address_update import RunConflict, RunOutputs, run_address_update, undo_run
+from addrecon.plans.address_update import run_address_update
+from addrecon.plans.follow_up import undo_run
+from addrecon.plans.outputs import RunOutputs
 from addrecon.queries import runs
 from addrecon.queries.common import DEFAULTS
+from addrecon.sources.commits import RunConflict
 from addrecon.sources.extract import SchemaMismatch, read_table, table_path
 from tests.compare import bag, by_key
 from tests.extracts import AS_OF, Extract, days_ago
@@ -118,7 +121,7 @@ def test_chosen_base_is_kept_and_undo_spares_another_runs_equal_version(
     with pytest.raises(SystemExit, match="was started from initial"):
         run("2024-02-08", "--continue-from", DEFAULTS.run_id)
     run("2024-02-08")
-    undone = undo_run(outputs, DEFAULTS.run_id, outputs.addresses.read())
+    undone = undo_run(outputs, DEFAULTS.run_id).addresses
     assert versions(undone) == [2, 2, 1, 1]
     assert by_key(undone, "address_id")[1].update_date == NEXT_WEEK.as_of
 
@@ -146,7 +149,7 @@ def test_run_without_candidates_asks_and_publishes_nothing(spark, input_dir, out
     outputs = run_address_update(
         spark, input_dir, output_dir, next_year, authority=UnreachableAuthority()
     ).outputs
-    assert outputs.addresses.labels() == []
+    assert outputs.register.names() == []
     assert outputs.exceptions.read().isEmpty()
     assert tuple(outputs.run_log.read().first()) == (0, 0, 0, 0, 0, "unattended")
 
@@ -170,10 +173,10 @@ def test_undo_restores_the_table(spark, messy_dir):
 
 def test_undo_spares_an_address_edited_since(spark, input_dir, output_dir):
     outputs = run_address_update(spark, input_dir, output_dir, DEFAULTS, log_changes=True).outputs
-    edited = outputs.addresses.read().withColumn(
-        "version_no", F.expr("IF(address_id = 2, 3, version_no)")
-    )
-    undone = by_key(undo_run(outputs, DEFAULTS.run_id, edited), "address_id")
+    edited = outputs.register.get().addresses.where("address_id = 2")
+    changes = {"addresses": edited.withColumn("version_no", F.col("version_no") + 1)}
+    outputs.register.commit("edit", "clerk", changes, after=DEFAULTS.run_id)
+    undone = by_key(undo_run(outputs, DEFAULTS.run_id).addresses, "address_id")
     assert (undone[1].road_1_name, undone[2].road_1_name) == (None, "Gorse")
 
 
@@ -206,7 +209,7 @@ def test_command_line_runs_logs_exports_and_undoes(spark, input_dir, output_dir,
     assert [row["buildingname"] for row in rows] == [AWKWARD_TEXT]
 
     cli.main(["undo", "--output", output_dir, "--run-id", "20240201_000000"])
-    assert versions(RunOutputs(spark, output_dir).addresses.read()) == [1, 1, 1, 1]
+    assert versions(RunOutputs(spark, output_dir).register.get().addresses) == [1, 1, 1, 1]
 
 
 def test_command_line_reports_an_expected_failure_in_one_line(spark, output_dir):

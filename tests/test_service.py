@@ -4,7 +4,9 @@ import io
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from email.utils import formatdate
 from pathlib import Path
+from time import time
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
@@ -12,17 +14,22 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from addrecon.operators.lookup import AuthoritySnapshot
 from addrecon.operators.requests import ADDRESS_LAYER, LOT_LAYER, request_batches, requested_keys
 from addrecon.operators.responses import settle_requests
-from addrecon.plans.address_update import RunOutputs, run_address_update
+from addrecon.plans.address_update import run_address_update
+from addrecon.plans.harvest import harvest_snapshots, harvests
+from addrecon.plans.outputs import RunOutputs
 from addrecon.queries import service as service_queries
 from addrecon.queries import steps
 from addrecon.queries.common import DEFAULTS
 from addrecon.sources import service
-from addrecon.sources.extract import table_path
-from addrecon.sources.service import LOG_SCHEMA, HttpFetch, LookupService, ServiceError
+from addrecon.sources.extract import read_table, table_path
+from addrecon.sources.lookup_log import LOG_SCHEMA, ServiceError
+from addrecon.sources.pacing import InstantClock
+from addrecon.sources.service import HttpFetch, LookupService
 from tests.compare import bag, defined_rows, duck
-from tests.extracts import answer, frame
+from tests.extracts import Extract, answer, frame
 
 # Made-up ways for a request to go wrong. None means that the connection fails.
 FAILURES = (None, (503, ""), (200, "<html>Down</html>"), (200, '{"error": {"code": 400}}'))
@@ -36,11 +43,12 @@ class FakeService:
     journal: Path
     failures: int = 0
     page_size: int = 1000
+    pages: bool = True
     tries: Counter = field(default_factory=Counter)
 
     def __call__(self, layer, params):
         keys = re.findall(r"[^',]+", re.search(r"\((.*)\)", params["where"])[1])
-        offset = int(params.get("resultOffset", 0))
+        offset = int(params.get("resultOffset", 0)) * self.pages
         with self.journal.open("a") as journal:
             print(len(keys), file=journal)
         self.tries[params["where"], offset] += 1
@@ -52,6 +60,10 @@ class FakeService:
             ("lot_xref", "ptlotsecpn") if layer == "lot" else ("authority_address", "propid")
         )
         rows = pq.read_table(table_path(self.data_dir, table)).to_pylist()
+        for bound in re.findall(r"objectid >= (\S+)", params["where"]):
+            rows = [row for row in rows if row["objectid"] >= int(bound)]
+        for bound in re.findall(r"objectid <= (\S+)", params["where"]):
+            rows = [row for row in rows if row["objectid"] <= int(bound)]
         rows = [
             row for row in rows if str(row[key]) in keys and row.get("principaladdresstype", 1) == 1
         ][offset:]
@@ -63,15 +75,18 @@ class FakeService:
         return [int(line) for line in self.journal.read_text().split()]
 
 
+def instant(fetch, **options):
+    """A service that does not really wait."""
+    return LookupService(fetch, clock=InstantClock(), **options)
+
+
 def lot_keys(spark, *keys):
     return frame(spark, "lot_xref", *({"ptlotsecpn": key} for key in keys))
 
 
 def test_flaky_paging_service_gives_what_the_snapshot_gives(spark, messy_dir, tmp_path):
     fake = FakeService(messy_dir, tmp_path / "journal", failures=4, page_size=7)
-    authority = LookupService(
-        fake, batch_size=9, pause_seconds=0, connections=2, requests_per_task=4
-    )
+    authority = instant(fake, batch_size=9, connections=2, requests_per_task=4)
     records = steps.lookup_principal_addresses(spark, messy_dir, authority=authority)
     sent = fake.request_sizes()
     assert bag(records.collect()) == bag(defined_rows(messy_dir, "lookup_principal_addresses"))
@@ -82,12 +97,12 @@ def test_flaky_paging_service_gives_what_the_snapshot_gives(spark, messy_dir, tm
 def test_tenth_failure_fails_the_job_and_stops_the_requests(spark, messy_dir, tmp_path):
     keys = lot_keys(spark, *map(str, range(450)))
     patient = FakeService(messy_dir, tmp_path / "patient", failures=9)
-    assert LookupService(patient, pause_seconds=0).lot_xref(keys).isEmpty()
+    assert instant(patient).lot_xref(keys).isEmpty()
     assert Counter(patient.request_sizes()) == {200: 20, 50: 10}
 
     broken = FakeService(messy_dir, tmp_path / "broken", failures=10)
     with pytest.raises(ServiceError, match="failed 10 times"):
-        LookupService(broken, pause_seconds=0, connections=1).lot_xref(keys)
+        instant(broken, connections=1).lot_xref(keys)
     assert len(broken.request_sizes()) == 10
 
 
@@ -99,12 +114,12 @@ def test_restart_sends_only_the_unanswered_requests(spark, messy_dir, tmp_path):
         return before(layer, params) if before.tries.total() < 2 else (503, "")
 
     def run(fetch):
-        asker = LookupService(fetch, batch_size=9, pause_seconds=0, connections=1)
+        asker = instant(fetch, batch_size=9, connections=1)
         return run_address_update(spark, messy_dir, folder, DEFAULTS, authority=asker)
 
     with pytest.raises(ServiceError, match="failed 10 times"):
         run(breaking)
-    assert RunOutputs(spark, folder).addresses.labels() == []
+    assert RunOutputs(spark, folder).register.names() == []
     job = run(after)
     assert bag(job.current_addresses().collect()) == bag(
         defined_rows(messy_dir, "publish_addresses")
@@ -132,31 +147,67 @@ def test_no_keys_send_no_request(spark, messy_dir, tmp_path):
 )
 def test_incomplete_answer_fails_the_job(spark, body, complaint):
     with pytest.raises(ServiceError, match=complaint):
-        LookupService(lambda layer, params: (200, body), pause_seconds=0).lot_xref(
-            lot_keys(spark, "DP/1//75")
-        )
+        instant(lambda layer, params: (200, body)).lot_xref(lot_keys(spark, "DP/1//75"))
+
+
+def test_the_rate_holds_over_connections_and_waves(spark, tmp_path):
+    calls = []
 
+    def flaky(layer, params):
+        calls.append(params)
+        return (200, answer()) if len(calls) % 5 else (503, "")
+
+    asker = instant(flaky, batch_size=1, connections=3, requests_per_task=14)
+    lookups = RunOutputs(spark, str(tmp_path)).lookups("run", asker)
+    lookups.lot_xref(lot_keys(spark, *map(str, range(80))))
+    times = sorted(row.sent_at for row in lookups.log().collect())
+    assert len(times) > 80
+    assert min((late - early).total_seconds() for early, late in zip(times, times[30:])) >= 60
+
+
+def test_harvest_halves_a_crowded_propid_and_publishes_only_when_complete(spark, tmp_path):
+    extract = Extract().with_lists()
+    _, estate, _ = (extract.add_property(number) for number in (1, 640, 3))
+    for unit in range(40):
+        estate.add_record(unitnumber=unit, sppropid=1000 + unit)
+    data_dir, folder = extract.write(tmp_path), str(tmp_path / "out")
+    fake = FakeService(data_dir, tmp_path / "journal", page_size=15, pages=False)
+    lots = read_table(spark, data_dir, "reg_lot")
+
+    def without_bounds(layer, params):
+        return (500, "") if "objectid" in params["where"] else fake(layer, params)
+
+    with pytest.raises(ServiceError, match="failed 10 times"):
+        harvest_snapshots(lots, instant(without_bounds), folder, "run")
+    assert harvests(spark, folder).labels() == []
 
-def test_connection_rests_two_seconds_after_every_request(monkeypatch):
-    pauses, replies = [], iter([(503, ""), (200, answer())])
-    monkeypatch.setattr(service, "sleep", pauses.append)
-    request = {"request_id": 1, "where_clause": "ptlotsecpn in ('a')", "attempts": 0}
-    attempts = LookupService(lambda layer, params: next(replies)).attempts(LOT_LAYER, request)
-    assert ([row["body"][0].as_py() for row in attempts], pauses) == (["", answer()], [2, 2])
+    harvested = harvest_snapshots(lots, instant(fake, pages=False), folder, "run")
+    snapshot, given = (AuthoritySnapshot.read(spark, path) for path in (harvested, data_dir))
+    assert bag(snapshot.addresses.collect()) == bag(given.addresses.collect())
+    assert bag(snapshot.xref.collect()) == bag(given.xref.collect())
+    requests = spark.read.parquet(table_path(harvested, "requests"))
+    holding = spark.read.parquet(table_path(harvested, "authority_address")).where("propid = 640")
+    used = holding.join(requests, "request_id").select("request_id", "keys", "is_cut").distinct()
+    assert [row[1:] for row in used.take(4)] == [(["640"], False)] * 4
+    assert requests.where("is_cut AND parent_id IS NULL").first()["keys"] == ["1", "3", "640"]
 
 
 def test_http_fetch_encodes_the_query_and_returns_error_statuses(monkeypatch):
     def urlopen(url, timeout):
+        query = parse_qs(urlsplit(url).query)
         if "refuse" in url:
-            raise HTTPError(url, 429, "", None, None)
-        reply = io.BytesIO(parse_qs(urlsplit(url).query)["where"][0].encode())
+            raise HTTPError(url, 429, "", {"Retry-After": query.get("wait", [""])[0]}, None)
+        reply = io.BytesIO(query["where"][0].encode())
         reply.status = 200
         return reply
 
     monkeypatch.setattr(service, "urlopen", urlopen)
     fetch = HttpFetch({"lot": "https://example.invalid/lots"})
-    assert fetch("lot", {"where": "key in ('É/1&2')"}) == (200, "key in ('É/1&2')")
-    assert fetch("lot", {"where": "refuse"}) == (429, "")
+    assert fetch("lot", {"where": "key in ('É/1&2')"}) == (200, "key in ('É/1&2')", None)
+    assert fetch("lot", {"where": "refuse"}) == (429, "", None)
+    for wait in ("25", formatdate(time() + 25, usegmt=True)):
+        asked = fetch("lot", {"where": "refuse", "wait": wait}).retry_after
+        assert asked == pytest.approx(25, abs=3)
 
 
 @pytest.mark.parametrize(("keys", "sizes"), [(0, []), (200, [200]), (201, [200, 1])])

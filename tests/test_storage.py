@@ -8,8 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from addrecon.functions.text import empty_to_null
-from addrecon.plans.register_snapshot import load_register, read_snapshot
-from addrecon.sources.extract import SchemaMismatch, read_table, table_path
+from addrecon.plans.register_snapshot import load_register, read_snapshot, snapshots
+from addrecon.sources.extract import (
+    REGISTER_TABLES,
+    SchemaMismatch,
+    check_schemas,
+    read_table,
+    table_path,
+)
 from addrecon.sources.published import PublishedTable
 from addrecon.sources.scratch import scratch_folder, stage
 from tests.compare import bag
@@ -71,8 +77,11 @@ def test_snapshot_is_the_last_complete_load_without_empty_text(
     spark, messy_dir, empty_dir, tmp_path
 ):
     load_register(spark, empty_dir, str(tmp_path), "1")
+    check_schemas(spark, snapshots(spark, str(tmp_path)).folder(), REGISTER_TABLES.values())
     load_register(spark, messy_dir, str(tmp_path), "2")
-    PublishedTable(spark, str(tmp_path / "reg_address")).publish(spark.range(1), "3")
+    with pytest.raises(OSError), snapshots(spark, str(tmp_path)).publishing("3") as folder:
+        spark.range(1).write.parquet(table_path(folder, "reg_address"))
+        raise OSError("disk full")
     expected = empty_to_null(read_table(spark, messy_dir, "reg_address"))
     assert bag(read_snapshot(spark, str(tmp_path)).addresses.collect()) == bag(expected.collect())
 
