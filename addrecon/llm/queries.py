@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from addrecon.llm import bpe, settings
+from addrecon.llm import bpe, repeats, settings
 from addrecon.llm.arrays import from_lists
 from addrecon.llm.embedding_dedup import embedding_groups
 from addrecon.llm.html_text import extract_text, fit_extractor, label_by_markup, training_pages
@@ -22,8 +22,7 @@ from addrecon.llm.language import fit_languages, identify_languages
 from addrecon.llm.mixing import plan_mix
 from addrecon.llm.neighbour_graph import build_graph
 from addrecon.llm.neighbour_search import search_to_recall
-from addrecon.llm.repeats import repeated_spans
-from addrecon.llm.runtime import call_kernel
+from addrecon.llm.runtime import call_kernel, stage
 from addrecon.llm.sharding import plan_shards
 from addrecon.llm.simhash import simhash_groups
 from addrecon.llm.tables import read_corpus_table
@@ -97,14 +96,31 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document also occurs elsewhere, and a digest of the rest."""
+    """How much of each document also occurs elsewhere, and a digest of the rest.
+
+    Repeats of many short words can stay under that rule's bytes. So each document also has the
+    number and bytes of its repeated passages by the wider rule that the pipeline cuts by. Those are
+    found first. Every long repeat lies in one, so only texts with a long one are searched again.
+    """
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return repeated_spans(docs, settings.REPEAT_BYTES).selectExpr(
+    has_long = f"exists(passages, span -> span.end - span.start >= {settings.REPEAT_BYTES})"
+    marked = repeats.repeated_passages(docs, settings.PASSAGE_WINDOW, settings.PASSAGE).selectExpr(
         "doc_id",
+        "passages",
         "bigint(nvl(octet_length(text), 0)) AS n_bytes",
-        "n_bytes - length(kept) AS n_removed",
+        f"IF({has_long}, NULL, sha2(nvl(text, ''), 256)) AS untouched_sha256",
+        f"IF({has_long}, text, NULL) AS text",
+    )
+    covered = "aggregate({}, 0L, (total, span) -> total + span.end - span.start)".format
+    return repeats.repeated_spans(stage(marked, "passages"), settings.REPEAT_BYTES).selectExpr(
+        "doc_id",
+        "n_bytes",
+        f"{covered('spans')} AS n_removed",
         "bigint(size(spans)) AS n_spans",
-        "sha2(kept, 256) AS kept_sha256",
+        "nvl(untouched_sha256, sha2(kept, 256)) AS kept_sha256",
+        "bigint(size(passages)) AS n_passages",
+        f"{covered('passages')} AS n_passage_bytes",
+        "size(passages) > 0 AS has_repeated_passage",
     )
 
 

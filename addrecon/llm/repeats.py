@@ -6,9 +6,10 @@ The result is exact:
 
 1. One scan cuts the texts into segments around anchors (``anchors``). Only hashes and positions
    leave it. A segment that is alone in its bucket can hold no repeat.
-2. The bytes of the other segments are fetched, and equal segments are counted instead of listed.
+2. The bytes of the other segments are fetched, and each bucket gathers its distinct ones.
 3. The suffixes at the anchors of each bucket are sorted (``suffix_sort``), which gives the
-   repeated windows. A bucket with too many distinct segments was split beforehand.
+   repeated windows. A bucket with too many distinct segments was split beforehand. A segment
+   that occurs twice is repeated as a whole.
 4. The windows go back to every place where their segment occurs, and are merged into spans.
 
 The texts are shuffled once, and steps 2 and 4 share that shuffle.
@@ -90,6 +91,21 @@ def repeated_spans(
     return with_fields(marked, cut).drop(found)
 
 
+def repeated_passages(docs: DataFrame, window: int, shortest: Passage) -> DataFrame:
+    """Add as ``passages`` each row's ``repeated_spans`` that are at least the ``shortest``."""
+
+    def kernel(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        spans = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
+        for texts, stretches in batches:
+            found = dict(_passages(texts, stretches, shortest))
+            yield pa.array([found.get(row, []) for row in range(len(texts))], spans)
+
+    found = free_name(docs, "found")
+    marked = _with_repeats(docs, found, Anchoring(window), BUCKET_SIZE)
+    passages = call_kernel(kernel, _SPANS, F.when(F.col(found).isNotNull(), utf8()), F.col(found))
+    return marked.withColumn("passages", passages).drop(found)
+
+
 def remove_repeats(docs: DataFrame, window: int = 400, shortest: Passage = Passage()) -> DataFrame:
     """The rows of ``docs`` with their ``repeated_spans`` cut out of ``text``.
 
@@ -129,19 +145,20 @@ def _with_repeats(docs: DataFrame, found: str, anchoring: Anchoring, bucket_size
 
     places = _candidates(docs, anchoring, bucket_size)
     # Both joins read all columns of all rows, which is what lets them share one shuffle.
+    listed = with_list(places, "bucket", "name", "start", "length", "lead")
     fetched = map_batches(
-        with_list(places, "bucket", "name", "start", "length", "lead"),
+        listed.withColumn("text", F.when(F.col(found).isNotNull(), F.col("text"))),
         partial(_fetch_segments, column=found),
         "bucket long, name long, lead int, segment binary",
     )
-    counted = fetched.groupBy("bucket", "name", "lead", "segment").agg(F.count("*").alias("copies"))
-    repeats = (
-        counted.repartition("bucket")
-        .sortWithinPartitions("bucket", "name")
-        .mapInArrow(
-            partial(_sort_buckets, window=window), "bucket long, name long, low int, high int"
-        )
+    distinct = F.collect_set(F.struct("name", "lead", "segment")).alias("segments")
+    in_part = map_batches(
+        fetched.groupBy("bucket").agg(distinct).where("size(segments) > 1"),
+        partial(_repeats_in_buckets, window=window),
+        "bucket long, name long, low int, high int",
     )
+    copied = places.groupBy("bucket", "name", "length").count().where("count > 1")
+    repeats = in_part.union(copied.selectExpr("bucket", "name", "0", "length")).hint("merge")
     spans = places.join(repeats, ["bucket", "name"]).selectExpr(
         "key", "start + low AS start", "start + high AS end"
     )
@@ -181,31 +198,18 @@ def _fetch_segments(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBat
         yield pa.record_batch({**columns, "segment": segments.to_arrow().cast(pa.binary())})
 
 
-def _sort_buckets(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Work through distinct segments in bucket order, holding back a bucket until it is whole."""
-    held = []
-    for batch in filter(len, batches):
-        rows = pa.concat_batches([*held, batch])
-        whole = run_starts(rows["bucket"].to_numpy())[-1]
-        held = [rows[whole:]]
-        if whole:
-            yield _repeats_in_segments(rows[:whole], window)
-    for rows in held:
-        yield _repeats_in_segments(rows, window)
-
-
-def _repeats_in_segments(rows: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """The bytes ``low..high`` of each segment that a run of repeated windows covers."""
-    buckets, names = rows["bucket"].to_numpy(), rows["name"].to_numpy()
-    if len(run_starts(buckets, names)) < len(rows):
+def _repeats_in_buckets(batch: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
+    """The bytes ``low..high`` of each segment that a run of windows of other segments covers."""
+    rows, offsets = from_lists(batch["segments"])
+    buckets = np.repeat(batch["bucket"].to_numpy(), np.diff(offsets))
+    names, leads = rows.field("name").to_numpy(), rows.field("lead").to_numpy()
+    by_name = np.lexsort((names, buckets))
+    if len(run_starts(buckets[by_name], names[by_name])) < len(rows):
         raise ArithmeticError("two different segments have the same hashes; use another seed")
-    segments, leads = Texts.from_arrow(rows["segment"]), rows["lead"].to_numpy()
-    repeated = repeated_windows(segments, leads, buckets, window)
-    copied = rows["copies"].to_numpy() > 1
-    repeated[copied] = np.arange(repeated.shape[1]) <= segments.lengths[copied, None] - window
+    repeated = repeated_windows(Texts.from_arrow(rows.field("segment")), leads, buckets, window)
     segment, edge = np.nonzero(np.diff(repeated, prepend=False, append=False))
     segment, edge = segment[::2], edge.astype(np.int32)
-    return pa.record_batch(
+    yield pa.record_batch(
         {
             "bucket": buckets[segment],
             "name": names[segment],
@@ -242,14 +246,24 @@ def _cut_spans(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Arra
         )
 
 
-def _without_passages(texts: pa.Array, stretches: pa.Array, shortest: Passage) -> pa.Array:
-    """What is left of each text, or null if nothing is cut from it."""
+def _passages(
+    texts: pa.Array, stretches: pa.Array, shortest: Passage
+) -> Iterator[tuple[int, list[tuple[int, int]]]]:
+    """The number of each text that has spans which are long enough, with those spans."""
     starts, ends, offsets = _merged(stretches)
-    spans, rests = list(zip(starts.tolist(), ends.tolist())), [None] * len(texts)
-    for row in np.flatnonzero(np.diff(offsets)):
+    spans = list(zip(starts.tolist(), ends.tolist()))
+    for row in np.flatnonzero(np.diff(offsets)).tolist():
         text, own = texts[row].as_py(), spans[offsets[row] : offsets[row + 1]]
-        if cuts := [edge for a, b in own if shortest.fits_in(text[a:b]) for edge in (a, b)]:
-            # Each part is decoded on its own, so that no halves of characters are joined.
-            parts = batched([0, *cuts, len(text)], 2)
-            rests[row] = "".join(text[a:b].decode(errors="ignore") for a, b in parts)
+        if passages := [(a, b) for a, b in own if shortest.fits_in(text[a:b])]:
+            yield row, passages
+
+
+def _without_passages(texts: pa.Array, stretches: pa.Array, shortest: Passage) -> pa.Array:
+    """What is left of each text, or null if nothing is cut from it."""
+    rests = [None] * len(texts)
+    for row, passages in _passages(texts, stretches, shortest):
+        text = texts[row].as_py()
+        # Each part is decoded on its own, so that no halves of characters are joined.
+        parts = batched([0, *(edge for passage in passages for edge in passage), len(text)], 2)
+        rests[row] = "".join(text[a:b].decode(errors="ignore") for a, b in parts)
     return pa.array(rests, pa.string())

@@ -26,7 +26,12 @@ SCHEMAS = {
     ),
     queries.page_texts: "page_id:bigint,url:string,text:string,n_chars:bigint",
     queries.repeated_passages: (
-        "doc_id:bigint,n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept_sha256:string"
+        "doc_id:bigint,n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept_sha256:string,"
+        "n_passages:bigint,n_passage_bytes:bigint,has_repeated_passage:boolean"
+    ),
+    queries.document_shards: (
+        "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,"
+        "grown_shard:int,source:string"
     ),
     corpus_pipeline.run: (
         "doc_id:bigint,lang:string,source:string,n_tokens:bigint,token_ids:array<int>,"

@@ -140,14 +140,16 @@ def test_removal_keeps_whole_characters_and_other_columns(spark):
     ]
 
 
-def test_query_equals_brute_force_and_shuffles_the_texts_once(spark, sample_dir):
+def test_query_equals_brute_force_and_a_search_shuffles_its_texts_once(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet").orderBy("doc_id").collect()
-    expected = []
-    for doc, (spans, kept) in zip(docs, plain_spans([doc.text for doc in docs], 400)):
-        size = len(doc.text.encode())
-        expected.append(
-            (doc.doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        )
+    texts, expected = [doc.text for doc in docs], []
+    searches = (plain_spans(texts, window) for window in (400, 200))
+    for doc, (spans, kept), (narrow, _) in zip(docs, *searches):
+        text = doc.text.encode()
+        removal = (len(text), len(text) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        sizes = [b - a for a, b in narrow if b - a >= 400 or len(text[a:b].split()) > 50]
+        expected.append((doc.doc_id, *removal, len(sizes), sum(sizes), bool(sizes)))
+    assert any(row[-1] and not row[2] for row in expected)
     result = queries.repeated_passages(spark, sample_dir)
     assert sorted(result.collect()) == expected
     plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
