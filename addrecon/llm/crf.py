@@ -4,15 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
-from itertools import batched
 
 import numpy as np
 
+from addrecon.llm.arrays import owners
 from addrecon.llm.training import Adam
 
-#: A longer chain is learned from in parts, so that all can be padded to one length.
-TRAINING_LENGTH = 48
-
 #: The names of the features that hold at one position of a chain.
 Features = Collection[str]
 
@@ -50,25 +47,21 @@ def fit_chain_model(
     chains: Iterable[Sequence[tuple[Features, int]]], steps: int = 150, penalty: float = 0.3
 ) -> ChainModel:
     """Maximise the conditional likelihood of labelled chains, less a squared penalty."""
-    parts = [part for chain in chains for part in batched(chain, TRAINING_LENGTH)]
-    shape = (TRAINING_LENGTH, len(parts))
-    labels, cells, names = np.full(shape, -1), [], []
-    for number, part in enumerate(parts):
-        for position, (features, label) in enumerate(part):
-            labels[position, number] = label
-            cells += [position * len(parts) + number] * len(features)
-            names += features
+    positions = [(at == 0, *entry) for chain in chains for at, entry in enumerate(chain)]
+    opens = np.array([is_first for is_first, _, _ in positions], bool)
+    labels = np.array([label for _, _, label in positions], np.int64)
+    names = [name for _, features, _ in positions for name in features]
     numbers = {name: number for number, name in enumerate(sorted(set(names)))}
-    cells, feature = np.array(cells, np.int64), np.fromiter(map(numbers.get, names), np.int64)
-    present = labels >= 0
-    seen_pairs = np.bincount((2 * labels[:-1] + labels[1:])[present[1:]], minlength=4).reshape(2, 2)
+    feature = np.fromiter(map(numbers.get, names), np.int64)
+    cells = owners(np.array([len(features) for _, features, _ in positions], np.int64))
+    seen_pairs = np.bincount((2 * labels[:-1] + labels[1:])[~opens[1:]], minlength=4).reshape(2, 2)
 
     weights, transitions = np.zeros(len(numbers)), np.zeros((2, 2))
     optimiser = Adam({"weights": weights, "transitions": transitions}, rate=0.25, steps=steps)
     for _ in range(steps):
-        scores = np.bincount(cells, weights[feature], labels.size).reshape(shape)
-        ones, pairs = marginals(scores, transitions, present)
-        slope = np.bincount(feature, (ones - labels).ravel()[cells], len(weights))
+        scores = np.bincount(cells, weights[feature], len(labels))
+        ones, pairs = marginals(scores, transitions, opens)
+        slope = np.bincount(feature, (ones - labels)[cells], len(weights))
         optimiser.step(
             {
                 "weights": slope + penalty * weights,
@@ -79,21 +72,27 @@ def fit_chain_model(
 
 
 def marginals(
-    scores: np.ndarray, transitions: np.ndarray, present: np.ndarray
+    scores: np.ndarray, transitions: np.ndarray, opens: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Forward-backward over chains by (position, chain), scaled at every step.
+    """Forward-backward over whole chains that lie end to end, each from where one ``opens``.
 
-    Gives the probability of label 1 at each position, and the expected count of each pair.
+    Gives the probability of label 1 at each position, and the expected count of each pair. Every
+    position is a matrix from the label before to its own. That of a chain's first forgets the
+    label before, so the products over spans of doubling length need not stop between chains.
     """
-    own = np.stack([np.ones(scores.shape), np.exp(np.clip(scores, -50, 50))], axis=1)
-    step = np.exp(transitions)
-    forward, backward = own.copy(), np.ones_like(own)
-    for position in range(1, len(own)):
-        forward[position] *= step.T @ (forward[position - 1] / forward[position - 1].sum(axis=0))
-    for position in reversed(range(1, len(own))):
-        onward = step @ (own[position] * backward[position])
-        backward[position - 1] = np.where(present[position], onward / onward.sum(axis=0), 1)
+    own = np.stack([np.ones(len(scores)), np.exp(np.clip(scores, -50, 50))])
+    steps = np.where(opens, 1, np.exp(transitions)[:, :, None]) * own
+    before, after = steps.copy(), np.roll(steps, -1, axis=2)
+    longest = np.diff(np.flatnonzero(opens), append=len(opens)).max(initial=1)
+    for span in (1 << bit for bit in range(int(longest - 1).bit_length())):
+        before[..., span:] = _scaled_product(before[..., :-span], before[..., span:])
+        after[..., :-span] = _scaled_product(after[..., :-span], after[..., span:])
+    forward, backward = before.sum(axis=0), after.sum(axis=1)
     single = forward * backward
-    pairs = forward[:-1, :, None] * step[:, :, None] * (own * backward)[1:, None]
-    pairs *= present[1:, None, None] / pairs.sum(axis=(1, 2), keepdims=True)
-    return single[:, 1] / single.sum(axis=1), pairs.sum(axis=(0, 3))
+    pairs = np.roll(forward, 1, axis=1)[:, None] * steps * backward
+    return single[1] / single.sum(axis=0), (pairs * (~opens / pairs.sum(axis=(0, 1)))).sum(axis=2)
+
+
+def _scaled_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    product = np.einsum("ijn,jkn->ikn", left, right)
+    return product / product.sum(axis=(0, 1))

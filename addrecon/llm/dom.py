@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -31,49 +32,45 @@ IMPLIED_ENDS = {
     "a": ({"a"}, set()),
 }
 
-#: The parts of a page, and the words of tag names, classes, ids and roles that stand for them.
-REGION_WORDS = {
-    "comments": "comment commentlist comments discussion disqus replies reply respond responses",
-    "advert": "ad ads adsense advert advertisement advertising promo sponsor sponsored",
-    "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice paywall popup",
-    "form": "form login newsletter search signup subscribe",
-    "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination share social toc",
-    "sidebar": "aside complementary popular rail recommended related side sidebar trending widget",
-    "footer": "colophon contentinfo copyright foot footer legal",
-    "header": "banner header masthead topbar",
-    "main": "article content entry main post story",
-}
+#: Elements that the HTML standard sets apart from the main text.
+MARGIN_TAGS = frozenset({"aside", "footer", "nav"})
 
-_REGION_OF = {word: region for region, words in REGION_WORDS.items() for word in words.split()}
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-#: Classes such as "has-sidebar" or "comments-open" say what is near an element, not what it is.
-_REMARKS = re.compile(r"\b(?:has|with|no|layout|tag|category)[-_]\S+|\b\w+[-_](?:open|closed)\b")
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-class Place(NamedTuple):
-    """What an element and its ancestors say about the text in it.
+@dataclass(eq=False, repr=False, slots=True)
+class Element:
+    """An element of a page.
 
     Attributes:
-        tag: The innermost block-level tag.
-        parent: The block-level tag around that.
-        ancestors: All block-level tags from the root down.
-        regions: The parts of the page that it lies in, each named once, the innermost last.
+        tag: Its tag.
+        parent: The element around it. The page itself has none.
+        classes: The words of its class and its role, in lower case.
+        anchor: The words of its id.
+        is_link: Whether it is a link or lies in one. The other two flags are inherited as well.
+        is_margin: Whether it has one of the ``MARGIN_TAGS``.
+        is_silent: Whether its text is never shown as running text.
     """
 
     tag: str = "body"
-    parent: str = "html"
-    ancestors: frozenset[str] = frozenset()
-    regions: tuple[str, ...] = ()
+    parent: Element | None = None
+    classes: tuple[str, ...] = ()
+    anchor: tuple[str, ...] = ()
     is_link: bool = False
+    is_margin: bool = False
     is_silent: bool = False
 
 
 class Block(NamedTuple):
-    """A block's text, where most of it lies, and the share of it that is in links."""
+    """A block's text, the block-level ``box`` around it, and the share of it that is in links.
+
+    Its ``element`` is the innermost one that holds the largest part of the text.
+    """
 
     text: str
-    place: Place
+    box: Element
+    element: Element
     link_share: float
 
 
@@ -93,9 +90,10 @@ class _BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self._stack: list[tuple[str, Place]] = [("", Place())]
+        self._stack = [Element()]
+        self._boxes = self._stack.copy()
         self._depths: dict[str, list[int]] = {}
-        self._runs: list[tuple[str, Place]] = []
+        self._runs: list[tuple[str, Element, Element]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS and self._depth("p") and self._depth("p") > self._depth(*SILENT_TAGS):
@@ -104,33 +102,34 @@ class _BlockParser(HTMLParser):
             ended, shields = IMPLIED_ENDS[tag]
             if self._depth(*ended) > self._depth(*shields):
                 self._close_from(self._depth(*ended))
-        place = _enter(self._stack[-1][1], tag, dict(attrs))
-        if tag in BLOCK_TAGS and not place.is_silent:
+        element = _enter(self._stack[-1], tag, dict(attrs))
+        if tag in BLOCK_TAGS and not element.is_silent:
             self.end_block()
         if tag == "br":
             self.handle_data(" ")
-        if tag not in VOID_TAGS:
+        if tag not in VOID_TAGS and tag not in ("html", "body"):
             self._depths.setdefault(tag, []).append(len(self._stack))
-            self._stack.append((tag, place))
+            self._stack.append(element)
+            self._boxes.append(element if tag in BLOCK_TAGS else self._boxes[-1])
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCK_TAGS and not self._stack[-1][1].is_silent:
+        if tag in BLOCK_TAGS and not self._stack[-1].is_silent:
             self.end_block()
         if depth := self._depth(tag):
             self._close_from(depth)
 
     def handle_data(self, data: str) -> None:
-        if not (place := self._stack[-1][1]).is_silent:
-            self._runs.append((data, place))
+        if not self._stack[-1].is_silent:
+            self._runs.append((data, self._boxes[-1], self._stack[-1]))
 
     def end_block(self) -> None:
         runs, self._runs = self._runs, []
-        if runs and (text := " ".join("".join(data for data, _ in runs).split())):
+        if runs and (text := " ".join("".join(run[0] for run in runs).split())):
             sizes = Counter()
-            for data, place in runs:
-                sizes[place] += len(data.strip())
-            linked = sum(size for place, size in sizes.items() if place.is_link)
-            self.blocks.append(Block(text, max(sizes, key=sizes.get), linked / sizes.total()))
+            for data, box, element in runs:
+                sizes[box, element] += len(data.strip())
+            linked = sum(size for (_, element), size in sizes.items() if element.is_link)
+            self.blocks.append(Block(text, *max(sizes, key=sizes.get), linked / sizes.total()))
 
     def _depth(self, *tags: str) -> int:
         """The position on the stack of the innermost of these tags; 0 if none is open."""
@@ -138,21 +137,25 @@ class _BlockParser(HTMLParser):
 
     def _close_from(self, depth: int) -> None:
         while len(self._stack) > depth:
-            self._depths[self._stack.pop()[0]].pop()
-
-
-def _enter(outer: Place, tag: str, attributes: dict[str, str | None]) -> Place:
-    """The place inside an element that opens at ``outer``."""
-    region, is_silent = _REGION_OF.get(tag), outer.is_silent or tag in SILENT_TAGS
-    if attributes and tag not in ("html", "body"):
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-        named = {_REGION_OF.get(word.lower()) for word in _WORDS.findall(_REMARKS.sub("", names))}
-        region = next((name for name in REGION_WORDS if name in named or name == region), None)
-        is_silent |= "hidden" in attributes or bool(_HIDING.search(attributes.get("style") or ""))
-    around = tuple(name for name in outer.regions if name != region)
-    regions = (*around, region) if region else around
-    if "main" in (tag, attributes.get("role")):
-        # A page has one main landmark, so whatever lies around it is only a wrapper.
-        regions = ("main",)
-    nesting = (tag, outer.tag, outer.ancestors | {tag}) if tag in BLOCK_TAGS else outer[:3]
-    return Place(*nesting, regions, outer.is_link or "href" in attributes, is_silent)
+            self._depths[self._stack.pop().tag].pop()
+            self._boxes.pop()
+
+
+def _enter(outer: Element, tag: str, attributes: dict[str, str | None]) -> Element:
+    """The element that opens inside ``outer``."""
+    element = Element(
+        tag,
+        outer,
+        is_link=outer.is_link or "href" in attributes,
+        is_margin=outer.is_margin or tag in MARGIN_TAGS,
+        is_silent=outer.is_silent or tag in SILENT_TAGS or "hidden" in attributes,
+    )
+    if attributes:
+        element.classes = _words(*map(attributes.get, ("class", "role", "itemprop")))
+        element.anchor = _words(attributes.get("id"))
+        element.is_silent |= bool(_HIDING.search(attributes.get("style") or ""))
+    return element
+
+
+def _words(*names: str | None) -> tuple[str, ...]:
+    return tuple(word.lower() for name in names if name for word in _WORDS.findall(name))

@@ -1,46 +1,45 @@
 """The main text of web pages, chosen by a conditional random field over their leaf blocks.
 
-Each block (``dom``) is described by its ancestors and by the shape of its text. The field
-(``crf``) labels all blocks of a page together, so a short line stays with the article around it.
-It is fitted in one place, on a bounded sample. Extraction is a map without a shuffle.
+Each block (``dom``) is described by its ancestors and by the shape of its text (``page_features``).
+The field (``crf``) labels all blocks of a page together, so a short line stays with the article
+around it. It is fitted in one place, on a bounded number of pages. Extraction is a map without a
+shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from difflib import SequenceMatcher
-from functools import lru_cache
 from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from addrecon.llm.arrays import Texts
 from addrecon.llm.crf import ChainModel, Features, fit_chain_model
-from addrecon.llm.dom import Block, Place, leaf_blocks
+from addrecon.llm.dom import MARGIN_TAGS, leaf_blocks
+from addrecon.llm.page_features import extents_of, page_features
 from addrecon.llm.page_layouts import layout_examples
 from addrecon.llm.runtime import map_texts, valid_utf8
 from addrecon.llm.training import draw, sample
 
-#: The most labelled pages that the model is fitted on, and the most bytes that one may have.
+#: The most labelled pages that the model is fitted on.
 EXAMPLES = 300
-EXAMPLE_BYTES = 500_000
 
 #: The number of built-in pages that it learns from besides.
-LAYOUTS = 900
+LAYOUTS = 1500
 
 
 def training_pages(pages: DataFrame, limit: int = EXAMPLES) -> DataFrame:
-    """A repeatable sample of the pages that are not too large to learn from."""
-    small = pages.where(F.octet_length("html") <= EXAMPLE_BYTES)
-    return sample(small, draw("html"), limit, pages.count())
+    """A repeatable sample of the pages."""
+    return sample(pages, draw("html"), limit, pages.count())
 
 
 def label_by_markup(pages: DataFrame) -> DataFrame:
-    """The ``html`` and ``text`` of the pages whose authors marked their text as an ``<article>``.
+    """The ``html`` and ``text`` of the pages whose markup leaves no doubt about their text.
 
-    This stands in for labels made by hand.
+    Those have one ``<article>``, and nothing in it has a name or is set apart by its tag. This
+    stands in for labels made by hand.
     """
     labelled = pages.select("html", _per_page(_marked_text).alias("text"))
     return labelled.where("text <> ''")
@@ -67,7 +66,8 @@ def extract_text(pages: DataFrame, model: ChainModel) -> DataFrame:
 
     def main_text(html: str) -> str:
         blocks = leaf_blocks(html)
-        return "\n".join(block.text for block in compress(blocks, model.decode(_features(blocks))))
+        labels = model.decode(page_features(blocks))
+        return "\n".join(block.text for block in compress(blocks, labels))
 
     return pages.withColumn("text", _per_page(main_text))
 
@@ -82,44 +82,22 @@ def _per_page(function: Callable[[str], str]) -> Column:
 
 
 def _marked_text(html: str) -> str:
-    return "\n".join(
-        text
-        for text, place, _ in leaf_blocks(html)
-        if "article" in place.ancestors and place.regions in (("main",), ("main", "header"))
-    )
+    blocks = leaf_blocks(html)
+    extents = extents_of(blocks)
+    articles = [element for element in extents if element.tag == "article"]
+    if len(articles) != 1 or articles[0].is_margin:
+        return ""
+    within = set(articles)
+    for element in extents:
+        if element.parent in within:
+            if element.classes or element.anchor or element.tag in (*MARGIN_TAGS, "form"):
+                return ""
+            within.add(element)
+    return "\n".join(block.text for block in blocks if block.element in within)
 
 
 def _labelled_chain(html: str, text: str) -> list[tuple[Features, int]]:
     blocks = leaf_blocks(html)
     matcher = SequenceMatcher(None, [block.text for block in blocks], text.split("\n"))
     main = {start + i for start, _, size in matcher.get_matching_blocks() for i in range(size)}
-    return [(features, int(i in main)) for i, features in enumerate(_features(blocks))]
-
-
-def _features(blocks: list[Block]) -> Iterator[Features]:
-    has_main = any(block.place.regions == ("main",) for block in blocks)
-    for text, place, link_share in blocks:
-        # Where the markup names no region, the shape of the text has to say more.
-        zone = "named" if place.regions else "outside" if has_main else "unmarked"
-        yield (
-            *_place_features(place),
-            zone,
-            f"{zone} tag={place.tag}",
-            f"{zone} length={min(len(text).bit_length(), 10)}",
-            f"{zone} links={round(3 * link_share)}",
-            f"{zone} sentence={text[-1] in '.!?。'}",
-            f"{zone} copyright={'©' in text}",
-        )
-
-
-@lru_cache(maxsize=4096)
-def _place_features(place: Place) -> Features:
-    # The header of an article holds its title, and that of a site does not.
-    regions = ("main",) if place.regions == ("main", "header") else place.regions
-    return (
-        f"parent={place.parent}",
-        f"furniture={any(region != 'main' for region in regions)}",
-        f"regions={'/'.join(regions)}",
-        *(f"region={region}" for region in regions),
-        *(f"within={tag}" for tag in sorted(place.ancestors - {"html", "body"})),
-    )
+    return [(features, int(i in main)) for i, features in enumerate(page_features(blocks))]

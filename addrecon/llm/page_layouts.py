@@ -1,23 +1,50 @@
 """Labelled pages built from common layouts, for a corpus that comes without labelled pages.
 
 The markup is that of typical sites, and the words are made up. Each page is put together from a
-main part and furniture, so its main text is known.
+main part and furniture, so its main text is known by construction. Its parts are named in one of
+three ways: by the usual words, by words that mean nothing, or not at all. The wrappers of the main
+part often have misleading names besides.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import ChainMap
+from collections.abc import Iterator, Sequence
 from random import Random
 
-from addrecon.llm.dom import REGION_WORDS, leaf_blocks
+from addrecon.llm.dom import leaf_blocks
+
+#: The words by which sites usually name the parts of a page.
+USUAL_NAMES = {
+    "comments": "comment commentlist comments discussion disqus replies reply respond responses",
+    "advert": "ad ads adsense advert advertisement advertising promo sponsor sponsored",
+    "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice paywall popup",
+    "form": "form login newsletter search signup subscribe",
+    "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination share social toc",
+    "sidebar": "aside complementary popular rail recommended related side sidebar trending widget",
+    "footer": "colophon contentinfo copyright foot footer legal",
+    "header": "banner header masthead topbar",
+    "main": "article content entry main post story",
+}
+
+#: The parts that may turn up anywhere, and those whose words may also be an article's topic.
+FURNITURE = [part for part in USUAL_NAMES if part not in ("header", "main")]
+TOPICS = [part for part in FURNITURE if part != "comments"]
+
+#: Words that any part may carry.
+FILLERS = ("area", "block", "body", "box", "container", "inner", "item", "list", "text", "wrap")
+
+#: How often a page is named in each way.
+NAMINGS = ("usual",) * 6 + ("meaningless",) * 3 + ("absent",)
 
 #: In all fragments, {s} is a few words, {m} a sentence and {l} a paragraph.
 ARTICLE_PARTS = (
-    *["<p>{l}</p>"] * 6,
-    *["<p>{m}</p>"] * 3,
+    *["<p>{l}</p>"] * 12,
+    *["<p>{m}</p>"] * 4,
     "<p>{s}</p>",
     '<p>{m} <a href="/">{s}</a> {m}</p>',
     '<p><a href="/">{s}</a> {s}.</p>',
+    "<p><b>{m}</b></p>",
     "<h2>{s}</h2><p>{l}</p>",
     "<section><h3>{s}</h3><p>{l}</p></section>",
     "<ul><li>{s}</li><li>{m}</li></ul>",
@@ -31,20 +58,36 @@ ARTICLE_PARTS = (
     "<table><tr><th>{s}</th><th>{s}</th></tr><tr><td>{s}</td><td>{m}</td></tr></table>",
 )
 
-#: {title} and {body} are the main text. {extra} is furniture that has crept into it.
+#: Parts of an article that have names: {topic} is an id of any words, and {style} a class.
+NAMED_ARTICLE_PARTS = (
+    "<section{topic}><h2>{s}</h2><p>{l}</p></section>",
+    "<section{topic}><p>{l}</p></section>",
+    "<section{topic}><h3>{s}</h3><p>{m}</p><p>{l}</p></section>",
+    "<h2{topic}>{s}</h2><p>{l}</p>",
+    "<p{style}>{l}</p>",
+    "<blockquote{style}>{m}</blockquote>",
+)
+
+#: {title} and {body} are the main text. {extra} is furniture that has crept into it. {main} names
+#: the text, and {wrapper} names something around it.
 ARTICLE_FRAMES = (
     "<article>{title}{body}{extra}</article>",
+    "<article{wrapper}>{title}{body}{extra}</article>",
+    "<article{wrapper}>{title}{body}</article>{extra}",
     "<article><header>{title}</header>{extra}{body}</article>",
+    "<article><header{main}>{title}</header><div{main}>{body}{extra}</div></article>",
     "<main>{title}{extra}{body}</main>",
-    "<main><article>{title}{body}</article>{extra}</main>",
-    '<div id="content">{title}{body}{extra}</div>',
-    '<div class="post"><div class="post-header">{title}</div><div>{body}</div></div>{extra}',
-    '{title}<div class="entry-content">{body}</div>{extra}',
-    '<form id="page"><div class="story">{title}{body}</div>{extra}</form>',
+    "<main><article{wrapper}>{title}{body}</article>{extra}</main>",
+    "<div{wrapper}><article>{title}{body}</article>{extra}</div>",
+    "<div{main}>{title}{body}{extra}</div>",
+    "<div{wrapper}><div{main}>{title}{body}</div></div>{extra}",
+    "<div{wrapper}><div{main}>{title}</div><div>{body}</div></div>{extra}",
+    "{title}<div{main}>{body}</div>{extra}",
+    '<form id="page"><div{main}>{title}{body}</div>{extra}</form>',
     "<div>{title}{body}</div>{extra}",
     "<section>{title}{body}</section>{extra}",
     "<table><tr><td>{title}{body}</td><td>{extra}</td></tr></table>",
-    "{title}{extra}{body}",
+    "{title}{body}{extra}",
 )
 
 LINKS = (
@@ -53,54 +96,104 @@ LINKS = (
     '<h3>{s}</h3><ul><li><a href="/">{m}</a></li><li><a href="/">{m}</a></li></ul>',
 )
 FURNITURE_PARTS = (*LINKS, "{s}", "{m}", "{l}", "<p>{m}</p>", "<h2>{s}</h2><p>{l}</p><p>{l}</p>")
+
+#: Furniture that its tags or its links give away. {comments}, {thread} and {topic} are names.
 SPECIAL_FURNITURE = (
-    '<section id="comments"><h2>{s}</h2><article><p>{l}</p></article></section>',
-    '<ol class="comments"><li><div>{s}</div><div class="content"><p>{l}</p></div></li></ol>',
+    "<section{comments}><h2>{s}</h2><article><p>{l}</p></article></section>",
+    "<section{thread}><h2>{s}</h2><p>{l}</p></section>",
+    "<section{thread}><p>{l}</p><p>{m}</p></section>",
+    "<ol{comments}><li><div>{s}</div><div{main}><p>{l}</p></div></li></ol>",
+    f"<section{{topic}}>{LINKS[2]}</section>",
     "<aside><article><h3>{s}</h3><p>{l}</p></article></aside>",
     "<form><p>{m}</p><label>{s}</label><input></form>",
+    "<form>{l}<input></form>",
 )
 OUTER_FURNITURE = (
     "<header><h1>{s}</h1><p>{m}</p></header>",
-    '<div id="masthead"><h1>{s}</h1></div>',
+    "<div{header}><h1>{s}</h1></div>",
     "<div>&copy; {m}</div>",
     "<p>&copy; {s}</p>",
     "<div>{m}</div>",
     *(f"<div>{links}</div>" for links in LINKS),
 )
-REGION_TAGS = {"menu": "nav", "sidebar": "aside", "footer": "footer", "header": "header"}
+PART_TAGS = {"menu": "nav", "sidebar": "aside", "footer": "footer", "header": "header"}
 
 
-def layout_examples(count: int, seed: int = 0) -> Iterator[tuple[str, str]]:
+def layout_examples(
+    count: int, seed: int = 0, namings: Sequence[str] = NAMINGS
+) -> Iterator[tuple[str, str]]:
     """Pairs of a page and its main text."""
     rng = Random(seed)
+    meaningless = ["".join(rng.choices("bdfgklmnprst", k=7)) for _ in range(8)]
     for _ in range(count):
-        title = _fill(rng, rng.choice(["<h1>{s}</h1>", "<h1>{m}</h1>", "<h2>{s}</h2>", ""]))
-        body = "".join(_fill(rng, part) for part in rng.choices(ARTICLE_PARTS, k=rng.randint(1, 6)))
-        extra = _furniture(rng, inside=True) if rng.random() < 0.7 else ""
-        article = rng.choice(ARTICLE_FRAMES).format(title=title, body=body, extra=extra)
-        above, below = (
-            "".join(_furniture(rng) for _ in range(rng.randint(0, 3))) for _ in range(2)
-        )
-        text = "\n".join(block.text for block in leaf_blocks(title + body))
-        yield f"<body>{above}{article}{below}</body>", text
-
-
-def _furniture(rng: Random, inside: bool = False) -> str:
-    if rng.random() < 0.35:
-        return _fill(rng, rng.choice(SPECIAL_FURNITURE + (() if inside else OUTER_FURNITURE)))
-    region = rng.choice(sorted(REGION_WORDS.keys() - ({"main", "header"} if inside else {"main"})))
-    # Furniture may look just like an article, so that only its region tells them apart.
-    content = _fill(rng, rng.choice(rng.choice([FURNITURE_PARTS, ARTICLE_PARTS])))
-    if region in REGION_TAGS and rng.random() < 0.5:
-        return f"<{REGION_TAGS[region]}>{content}</{REGION_TAGS[region]}>"
-    tag = rng.choice(["div", "div", "section", "div" if "<" in content else "p"])
-    return f'<{tag} class="{rng.choice(REGION_WORDS[region].split())}">{content}</{tag}>'
-
-
-def _fill(rng: Random, fragment: str) -> str:
-    def words(least: int, most: int) -> str:
-        return " ".join(
-            "lorem"[: rng.randint(1, 5)] + "ip" for _ in range(rng.randint(least, most))
-        )
-
-    return fragment.format(s=words(1, 4), m=words(3, 16) + ".", l=words(15, 120) + ".")
+        yield _Site(rng, rng.choice(namings), meaningless).page()
+
+
+class _Site:
+    """Builds a page, naming its parts in one way."""
+
+    def __init__(self, rng: Random, naming: str, meaningless: Sequence[str]) -> None:
+        self._rng, self._naming, self._meaningless = rng, naming, meaningless
+
+    def page(self) -> tuple[str, str]:
+        """A page and its main text."""
+        rng = self._rng
+        title = self._fill(rng.choice(["<h1>{s}</h1>", "<h1>{m}</h1>"] * 2 + ["<h2>{s}</h2>", ""]))
+        kinds = ARTICLE_PARTS + NAMED_ARTICLE_PARTS * rng.choice([0, 1, 8])
+        parts = [self._fill(part) for part in rng.choices(kinds, k=rng.randint(1, 6))]
+        text = "\n".join(block.text for block in leaf_blocks(title + "".join(parts)))
+        # In the middle of the text, only a name that is known can give furniture away.
+        for _ in range(rng.randint(0, 2) if self._naming == "usual" else 0):
+            parts.insert(rng.randint(1, len(parts)), self._interruption())
+        body = "".join(parts)
+        extra = "".join(self._furniture(inside=True) for _ in range(rng.randint(0, 2)))
+        article = self._fill(rng.choice(ARTICLE_FRAMES), title=title, body=body, extra=extra)
+        above, below = ("".join(self._furniture() for _ in range(rng.randint(0, 3))) for _ in "ab")
+        return f"<body>{above}{article}{below}</body>", text
+
+    def __getitem__(self, field: str) -> str:
+        """A new value for a field of a fragment."""
+        rng = self._rng
+        if field in ("s", "m", "l"):
+            count = rng.randint(*{"s": (1, 4), "m": (3, 16), "l": (15, 120)}[field])
+            words = f"w{rng.randrange(10**4)}" + " lorem" * (count - 1)
+            return words if field == "s" else f"{words}."
+        if field in ("topic", "thread"):
+            words = USUAL_NAMES[rng.choice(TOPICS) if field == "topic" else "comments"].split()
+            return f' id="{rng.choice(words)}-{rng.choice(self._meaningless)}"'
+        if field == "style":
+            return f' class="{rng.choice(self._meaningless)}"'
+        if field == "wrapper":
+            return self._name(*rng.sample(["main", "main", rng.choice(FURNITURE)], k=2))
+        return self._name(field)
+
+    def _furniture(self, inside: bool = False) -> str:
+        rng = self._rng
+        if rng.random() < 0.3:
+            return self._fill(rng.choice(SPECIAL_FURNITURE + (() if inside else OUTER_FURNITURE)))
+        part = rng.choice(FURNITURE if inside else [*FURNITURE, "header"])
+        # Furniture may look just like an article, so that only its place or name tells them apart.
+        kind = rng.choice(rng.choice([FURNITURE_PARTS, ARTICLE_PARTS]))
+        content = self._fill(kind * (rng.randint(1, 6) if part == "comments" else 1))
+        if self._naming == "absent" and inside or part in PART_TAGS and rng.random() < 0.5:
+            tag = PART_TAGS.get(part, "aside")
+            return f"<{tag}>{content}</{tag}>"
+        tag = rng.choice(["div", "div", "div", "section"])
+        return f"<{tag}{self._name(part)}>{content}</{tag}>"
+
+    def _interruption(self) -> str:
+        tag, name = self._rng.choice(["div", "p"]), self._name(self._rng.choice(FURNITURE))
+        return f"<{tag}{name}>{self[self._rng.choice('sml')]}</{tag}>"
+
+    def _name(self, *parts: str) -> str:
+        if self._naming == "absent":
+            return ""
+        words = [*map(self._word, parts), *self._rng.sample(FILLERS, self._rng.randint(0, 1))]
+        return f' {self._rng.choice(["class", "class", "id"])}="{"-".join(words)}"'
+
+    def _word(self, part: str) -> str:
+        is_usual = self._naming == "usual"
+        return self._rng.choice(USUAL_NAMES[part].split() if is_usual else self._meaningless)
+
+    def _fill(self, fragment: str, **given: str) -> str:
+        return fragment.format_map(ChainMap(given, self))

@@ -7,10 +7,12 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
-from addrecon.llm import queries
-from addrecon.llm.crf import ChainModel, marginals
+from addrecon.llm import html_text, queries
+from addrecon.llm.crf import ChainModel, fit_chain_model, marginals
 from addrecon.llm.dom import leaf_blocks
 from addrecon.llm.html_text import extract_text, fit_extractor
+from addrecon.llm.page_features import page_features
+from addrecon.llm.page_layouts import layout_examples
 from tests.llm.corpora import prose, with_clashing_columns
 
 A, B, NOISE = (f"{prose(seed, 40)}." for seed in range(3))
@@ -38,6 +40,45 @@ PAGES = {
         <p>{A}</p><p>{B}</p></article></main><div class="widget"><p>{NOISE}</p></div></div>""",
         [A, B],
     ),
+    "a wrapper named for its sidebar": (
+        f'<div class="content-sidebar-wrap"><article><p>{A}</p><p>{B}</p></article></div>',
+        [A, B],
+    ),
+    "an article named for its buttons": (
+        f'<nav>{MENU}</nav><article class="post share-enabled"><h1>Title</h1><p>{A}</article>',
+        ["Title", A],
+    ),
+    "a blog in a widget": (
+        f"""<div class="widget Blog"><div class="post-body"><p>{A}</p><p>{B}</p></div></div>
+        <div class="widget Profile"><p>{NOISE}</p></div>""",
+        [A, B],
+    ),
+    "sections named for their topics": (
+        f"""<article><h1>Title</h1><p>{A}</p><section id="related-work"><h2>Before</h2><p>{B}</p>
+        </section><section id="side-effects"><p>{A}</p></section></article>""",
+        ["Title", A, "Before", B, A],
+    ),
+    "names in another language": (
+        f"""<div class="inhalt"><h1>Title</h1><p>{A}</p><p>{B}</p></div>
+        <div class="kommentare"><p>{NOISE}</p></div><div class="werbung">{NOISE}</div>""",
+        ["Title", A, B],
+    ),
+    "such names beside the text": (
+        f"""<div><h1>Title</h1><p>{A}</p><p>{B}</p>
+        <div class="kommentare"><p>{NOISE}</p></div><div class="werbung">{NOISE}</div></div>""",
+        ["Title", A, B],
+    ),
+    "more furniture than text": (
+        f"""<header><h1>The Site</h1></header><div id="cookie-notice"><p>{NOISE}</p></div>
+        <div id="content"><h1>Title</h1><p>Yes.</p><div class="ad">{NOISE}</div></div>
+        <div class="comments">{f"<div class=comment><p>{NOISE}</p></div>" * 9}</div>""",
+        ["Title", "Yes."],
+    ),
+    "comments in the article": (
+        f"""<article><h1>Title</h1><p>{A}</p><p class="advertisement">{NOISE}</p><p>{B}</p>
+        <section id="reader-comments"><h2>Replies</h2><p>{NOISE}</p></section></article>""",
+        ["Title", A, B],
+    ),
     "no names at all": (
         f"<div>{MENU}</div><div><h1>Title</h1><p>{A}</p><p>{B}</p></div><div>&copy; 2020 Us</div>",
         ["Title", A, B],
@@ -100,11 +141,21 @@ def test_viterbi_and_marginals_equal_a_count_of_all_labellings(seed):
     model = ChainModel(dict(zip("abcdef", scores)), transitions.tolist())
     assert model.decode("abcdef") == labellings[weights.argmax()].tolist()
 
-    ones, pairs = marginals(
-        np.append(scores, [3, -3])[:, None], transitions, np.arange(8)[:, None] < 6
-    )
-    assert ones[:6, 0] == pytest.approx(weights @ labellings)
-    assert pairs[0, 1] == pytest.approx(weights @ (np.diff(labellings) == 1).sum(axis=1))
+    chains = np.concatenate([scores, [3], scores])
+    ones, pairs = marginals(chains, transitions, np.isin(np.arange(13), [0, 6, 7]))
+    assert ones[:6] == pytest.approx(weights @ labellings) and ones[7:] == pytest.approx(ones[:6])
+    assert pairs[0, 1] == pytest.approx(2 * weights @ (np.diff(labellings) == 1).sum(axis=1))
+
+
+def test_held_out_layouts_with_names_never_seen():
+    learned = layout_examples(html_text.LAYOUTS)
+    model = fit_chain_model(html_text._labelled_chain(*page) for page in learned)
+    truth, found = [], []
+    for source, text in layout_examples(300, seed=1, namings=["meaningless"]):
+        truth += [label for _, label in html_text._labelled_chain(source, text)]
+        found += model.decode(page_features(leaf_blocks(source)))
+    hits = np.dot(truth, found)
+    assert hits / sum(found) > 0.9 and hits / sum(truth) > 0.85
 
 
 def test_labels_decide_what_is_kept(spark):
