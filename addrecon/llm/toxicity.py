@@ -2,7 +2,8 @@
 
 Each n-gram's frequency is multiplied by its log-count ratio between toxic and clean texts, and a
 logistic regression weighs the products (Wang and Manning, "Baselines and bigrams", ACL 2012).
-Only evidence *for* toxicity is used, so no choice of friendly words can cancel an insult.
+Only evidence *for* toxicity is used. A score still speaks of a text as a whole: frequencies are
+relative to its length, so a few insults in a long, clean text score low.
 
 Executors count the n-grams of the examples. The regression is fitted in one place on the few
 that were selected. Scoring is a map without a shuffle.
@@ -13,13 +14,23 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from addrecon.llm.arrays import SPACE, Texts, from_lists, offsets_of, owners, to_lists, to_struct
+from addrecon.llm.arrays import (
+    GROUP_BYTES,
+    SPACE,
+    Texts,
+    from_lists,
+    offsets_of,
+    owners,
+    to_lists,
+    to_struct,
+)
 from addrecon.llm.characters import letters_and_numbers, lower_case
 from addrecon.llm.runtime import free_name, map_texts, prepare, stage, valid_utf8
 from addrecon.llm.training import Adam, draw, sample, sigmoid
@@ -169,30 +180,69 @@ def _frequencies(texts: Texts, wanted: np.ndarray | None = None) -> tuple[np.nda
 
     Letters are lower-cased, and any run of other characters than letters and numbers is a space.
     """
+    is_long = len(texts) == 1 and len(texts.data) > GROUP_BYTES
+    keys, counts, lengths = (_count_in_blocks if is_long else _count_at_once)(texts, wanted)
+    owner = keys >> HASH_BITS
+    frequency = np.tanh(counts * PER_CHARACTERS / (lengths[owner] + PADDING))
+    return owner, keys & ((1 << HASH_BITS) - 1), frequency
+
+
+def _count_at_once(texts: Texts, wanted: np.ndarray | None) -> tuple[np.ndarray, ...]:
+    """Each text's number joined with each of its n-grams, their counts, and the texts' lengths."""
+    points, bounds = _characters(texts)
+    points = np.insert(points, np.concatenate([bounds[:-1], bounds[1:]]), SPACE)
+    text = owners(np.diff(bounds) + 2)
+    stays = _outlasts_squeezing(points)
+    stays[1:] |= text[1:] != text[:-1]
+    points, text = points[stays], text[stays]
+    keys = []
+    for order, grams in _grams(points):
+        at = np.arange(len(grams)) if wanted is None else np.flatnonzero(wanted.take(grams))
+        at = at[text[at] == text[at + order - 1]]
+        keys.append(text[at] << HASH_BITS | grams[at])
+    lengths = np.diff(np.searchsorted(text, np.arange(len(texts) + 1)))
+    return *np.unique(np.concatenate(keys), return_counts=True), lengths
+
+
+def _count_in_blocks(
+    text: Texts, wanted: np.ndarray | None, size: int = GROUP_BYTES
+) -> tuple[np.ndarray, ...]:
+    """The same for one text of any length. Each block begins with the end of the one before."""
+    data = np.append(text.data, np.uint8(SPACE))
+    # A cut moves on to the first byte of a character.
+    cuts = {at + np.argmax(data[at : at + 4] & 0xC0 != 0x80) for at in range(0, len(data), size)}
+    counts, tail, length = np.zeros(1 << HASH_BITS, np.int64), np.array([SPACE], np.uint32), 1
+    for start, end in pairwise([*sorted(cuts), len(data)]):
+        points = np.append(tail, _characters(Texts(data[start:end], np.array([0, end - start])))[0])
+        points = points[_outlasts_squeezing(points)]
+        for order, grams in _grams(points):
+            np.add.at(counts, grams[max(0, len(tail) - order + 1) :], 1)
+        tail, length = points[1 - max(ORDERS) :], length + len(points) - len(tail)
+    seen = np.flatnonzero(counts if wanted is None else counts * wanted)
+    return seen, counts[seen], np.array([length])
+
+
+def _characters(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The characters in lower case, all but letters and numbers as spaces, and their offsets."""
     texts = lower_case(texts)
     points, positions = texts.code_points()
     is_letter, is_number = letters_and_numbers()
     points[~(is_letter.take(points) | is_number.take(points))] = SPACE
-    bounds = np.searchsorted(positions, texts.offsets)
-    points = np.insert(points, np.concatenate([bounds[:-1], bounds[1:]]), SPACE)
-    text = owners(np.diff(bounds) + 2)
-    stays = np.append(
-        True, (points[1:] != SPACE) | (points[:-1] != SPACE) | (text[1:] != text[:-1])
-    )
-    points, text = points[stays], text[stays]
+    return points, np.searchsorted(positions, texts.offsets)
+
 
-    keys, hashes = [], points * _MULTIPLIER
+def _outlasts_squeezing(points: np.ndarray) -> np.ndarray:
+    """Whether each character stays once every run of spaces is a single one."""
+    return np.append(True, (points[1:] != SPACE) | (points[:-1] != SPACE))
+
+
+def _grams(points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each order, with the hash of its n-gram at every position."""
+    hashes = points * _MULTIPLIER
     for order in range(2, ORDERS.stop):
         hashes = ((hashes[:-1] ^ hashes[:-1] >> 15) + points[order - 1 :]) * _MULTIPLIER
         if order in ORDERS:
-            grams = hashes >> (32 - HASH_BITS)
-            at = np.arange(len(grams)) if wanted is None else np.flatnonzero(wanted.take(grams))
-            at = at[text[at] == text[at + order - 1]]
-            keys.append(text[at] << HASH_BITS | grams[at])
-    keys, counts = np.unique(np.concatenate(keys), return_counts=True)
-    owner, lengths = keys >> HASH_BITS, np.diff(np.searchsorted(text, np.arange(len(texts) + 1)))
-    frequency = np.tanh(counts * PER_CHARACTERS / (lengths[owner] + PADDING))
-    return owner, keys & ((1 << HASH_BITS) - 1), frequency
+            yield order, hashes >> (32 - HASH_BITS)
 
 
 def _features(texts: Texts, grams: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -1,10 +1,17 @@
 """The classifier finds held-out toxic texts. The insults here are made up for the tests."""
 
+import math
 import random
+import re
+import tracemalloc
+from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from addrecon.llm import queries, settings
+from addrecon.llm import queries, settings, toxicity
+from addrecon.llm.arrays import Texts
 from addrecon.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 
@@ -47,6 +54,45 @@ def test_a_score_depends_on_its_own_text_alone(spark, model):
     assert 0 <= together[0] == together[1] == min(together) < together[2] == together[5] <= 1
 
 
+def plain_frequencies(text):
+    spaced = re.sub(r"[\W_]+", " ", f" {text.lower()} ")
+    counts = Counter()
+    for gram in (spaced[i : i + n] for n in range(3, 7) for i in range(len(spaced) - n + 1)):
+        hashed = 0
+        for character in gram:
+            hashed = ((hashed ^ hashed >> 15) + ord(character)) * 0x9E3779B1 % 2**32
+        counts[hashed >> 10] += 1
+    return {gram: math.tanh(500 * count / (len(spaced) + 800)) for gram, count in counts.items()}
+
+
+def test_scores_equal_a_plain_count_of_n_grams(model):
+    texts = ["", "a", rude(5).upper(), f"?{rude(6)} -- {prose(7, 300)}!", rude(8, 60_000)]
+    weights = dict(zip(model.grams, model.weights))
+    evidence = [
+        sum(weights.get(gram, 0) * value for gram, value in plain_frequencies(text).items())
+        for text in texts
+    ]
+    scores = map(model.scores, Texts.from_arrow(pa.array(texts)).groups())
+    expected = 1 / (1 + np.exp(-model.bias - np.array(evidence)))
+    assert np.concatenate(list(scores)) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("size", [1, 2, 5, 64])
+def test_counts_do_not_depend_on_the_block_size(size):
+    text = Texts.from_arrow(pa.array([f"  É🙂 ,, 日本語 İ {prose(1, 12)}"]))
+    in_blocks = toxicity._count_in_blocks(text, None, size)
+    assert all(map(np.array_equal, in_blocks, toxicity._count_at_once(text, None)))
+
+
+def test_a_very_long_text_is_counted_in_little_more_than_its_own_memory():
+    text = Texts.from_arrow(pa.array([prose(1, 10_000) * 300]))
+    tracemalloc.start()
+    toxicity._frequencies(text)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(text.data) > 18e6 and peak < len(text.data) + 100e6
+
+
 @pytest.mark.parametrize("marks, score", [([], 0), ([(1, 0)], 0), ([(1, 1), (2, 1)], 1)])
 def test_one_class_or_none_gives_one_score(spark, marks, score):
     docs = documents(spark, [(1, rude(1)), (2, prose(2, 50))])
