@@ -38,8 +38,8 @@ def rows_with_keys(
     side as it is, or if the keys are too many for ``max_blocks``.
     """
     wanted = keys.select(F.col(key).cast(rows.schema[key].dataType)).dropna().distinct()
-    smaller = min(estimated_bytes(rows), estimated_bytes(wanted))
-    if smaller <= broadcast_threshold(rows.sparkSession):
+    threshold = broadcast_threshold(rows.sparkSession)
+    if any(estimated_bytes(side) <= threshold for side in (rows, wanted)):
         return rows.join(wanted, key, "left_semi").select(*rows.columns)
     wanted, likely = stage(wanted, "keys"), rows
     if (count := wanted.count()) <= max_blocks * MOST_KEYS_PER_BLOCK:

@@ -130,7 +130,10 @@ class AddressUpdate:
     def write_reports(
         self, log_changes: bool = False, meanwhile: Iterable[Callable[[], None]] = ()
     ) -> Row:
-        """Write both reports, the run log's entry, which is returned, and any change log."""
+        """Write both reports, the run log's entry, which is returned, and any change log.
+
+        The actions in ``meanwhile`` run beside these writes, once the lookups have succeeded.
+        """
         lookup, decisions, outputs = self.lookup, self.decisions, self.outputs
         operator = self.settings.operator
         builders = {
@@ -222,11 +225,12 @@ def check_out(
     the last commit, or else the one named ``base``, in which case publishing it takes back all
     later ones. ``INITIAL`` stands for the extract's own tables.
     """
-    if outputs.register.names() and settings.run_id not in outputs.claims():
+    commits, is_new = outputs.register, settings.run_id not in outputs.claims()
+    if is_new and commits.names() and not commits.has_taken_in(input_dir):
         merge_extract(outputs, input_dir, refuse_older=True)
     register = read_register(outputs.spark, input_dir)
     base = outputs.claim(settings.run_id, settings.digest, base).base
     if base == INITIAL:
         return register
-    commit = outputs.register.get(base)
+    commit = commits.get(base)
     return replace(register, addresses=commit.addresses, properties=commit.properties)

@@ -89,9 +89,10 @@ class RunOutputs:
         return LoggedLookups(self.spark, service, f"{self._lookups}/run_id={run_id}")
 
     def history(self, initial: DataFrame) -> DataFrame:
-        """Every state of every address, from the ``initial`` table and what each commit wrote."""
-        tables = [(INITIAL, None, initial)]
-        for commit in self.register.since()[1:]:
+        """Every state of every address, from what each commit wrote, or else from ``initial``."""
+        commits = self.register.since()
+        tables = [(INITIAL, None, commits[0].addresses if commits else initial)]
+        for commit in commits[1:]:
             tables.append((commit.name, commit.base, self.register.changes("addresses", [commit])))
         return updates.address_history(tables)
 

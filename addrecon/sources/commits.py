@@ -116,6 +116,10 @@ class CommitLog:
         folders = (commit.folder for commit in commits if table in commit.changed)
         return self._read_changes(table, folders)
 
+    def has_taken_in(self, input_dir: str) -> bool:
+        """Whether the last commit or one of its bases was built on this extract's files."""
+        return extract_signature(self._spark, input_dir) in self.get().extracts
+
     def start(self, input_dir: str) -> None:
         """Make an extract commit 0. If there are commits already, they must have taken it in."""
         signature, folder = extract_signature(self._spark, input_dir), _new_folder()

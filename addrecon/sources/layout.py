@@ -38,18 +38,19 @@ def write_laid_out(rows: DataFrame, table: str, path: str) -> None:
     spark, key = rows.sparkSession, rows.columns[0]
     cores = spark.sparkContext.defaultParallelism
     parts = min(max(math.ceil(estimated_bytes(rows) / PART_BYTES), cores), MAX_PARTS)
-    if table in BUCKETED_TABLES:
+    # Without rows there would be no bucket or month, and so no file to hold the schema.
+    if table not in (*BUCKETED_TABLES, *MONTHLY_TABLES) or rows.isEmpty():
+        rows.write.parquet(path)
+    elif table in BUCKETED_TABLES:
         writer = rows.repartition(parts, key).write.bucketBy(parts, key).sortBy(key)
         with _catalog_name(spark) as name:
             writer.saveAsTable(name, format="parquet", path=FileSystem(spark, path).qualified(path))
         FileSystem(spark, path).create(f"{path}/{_MARKER}{parts}")
-    elif table in MONTHLY_TABLES and not rows.isEmpty():
+    else:
         # Ranges that end with the id cut a busy month, or one nightly load, into several tasks.
         order = (MONTH, "create_date", key)
         dated = rows.withColumn(MONTH, creation_month()).repartitionByRange(parts, *order)
         dated.sortWithinPartitions(*order).write.partitionBy(MONTH).parquet(path)
-    else:
-        rows.write.parquet(path)
 
 
 def read_laid_out(spark: SparkSession, table: str, path: str) -> DataFrame:

@@ -145,7 +145,7 @@ class LookupService:
             reply = self._ask(layer, request["where_clause"], received)
             replied_at = self.clock.now()
             yield _log_row(layer, request, attempt, after, replied_at - after, reply)
-            answer = read_answer(reply.body.encode()) if reply.status == 200 else None
+            answer = read_answer((reply.body or "").encode()) if reply.status == 200 else None
             if answer is None or answer.feature_count is None:
                 failures += 1
                 if (wait := self.backoff.wait(failures, reply.retry_after)) is None:
