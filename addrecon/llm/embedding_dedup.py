@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from addrecon.llm.arrays import unite
 from addrecon.llm.prefix_sums import with_prefix_sums
 from addrecon.llm.runtime import call_kernel, map_batches, prepare, stage
-from addrecon.llm.vectors import common_dimension, to_matrix, to_unit, usable_vector
+from addrecon.llm.vectors import by_length, common_dimension, to_matrix, to_unit, usable_vector
 from addrecon.operators.graphs import connected_components
 from addrecon.operators.skew import join_summary
 
@@ -46,29 +46,33 @@ _GATHERED = 4_000_000
 def embedding_groups(rows: DataFrame, threshold: float, block_size: int | None = None) -> DataFrame:
     """For each row its ``vec_id``, ``n_links``, ``component_id``, and whether it is ``kept``.
 
-    Two rows link if they have the same ``label`` and the cosine of their ``embedding`` is at least
-    ``threshold``. A component is named after its least id, and the row with that id is kept.
+    Two rows link if they have the same ``label``, and their ``embedding``s have the same length and
+    a cosine of at least ``threshold``. A component is named after its least id, which is kept.
 
     A row with a null label or without a ``usable_vector`` links with nothing. Repeated rows link
     with each other and are all returned. A row with a null id links like any other, but names no
     component and is never kept. Other columns are ignored, and an empty table gives no rows.
     """
-    dimension = common_dimension(rows)
-    vector = F.when(F.col("label").isNotNull(), usable_vector(dimension))
-    rows = rows.select("vec_id", "label", vector.alias("vector"))
+    vector = F.when(F.col("label").isNotNull(), usable_vector())
+    label = F.struct("label", F.array_size("embedding").alias("length"))
+    rows = rows.select("vec_id", label.alias("label"), vector.alias("vector"))
     usable = rows.where("vector IS NOT NULL")
     distinct = usable.groupBy("label", "vector").agg(
         F.count("*").alias("copies"), F.min("vec_id").alias("least")
     )
     distinct = stage(distinct, "distinct")
-    axes = principal_axes(distinct, dimension)
+    axes = principal_axes(distinct, common_dimension(distinct))
 
     def along_first_axis(vectors: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (pa.array(to_unit(to_matrix(batch))[0] @ axes[:, 0]) for batch in vectors)
+        for batch in vectors:
+            heights = np.empty(len(batch))
+            for positions, matrix in by_length(batch):
+                heights[positions] = _rotated(matrix, axes[:, :1])[:, 0]
+            yield pa.array(heights)
 
     placed = distinct.withColumn("height", call_kernel(along_first_axis, "double", F.col("vector")))
     points = stage(with_prefix_sums(placed, ["label", "height", "vector"], node=F.lit(1)), "points")
-    tiles = _tiles(points, threshold, block_size or max(1, BLOCK_NUMBERS // max(dimension, 64)))
+    tiles = _tiles(points, threshold, block_size)
     compare = partial(_compare_tiles, axes=axes, threshold=threshold)
     found = stage(map_batches(tiles, compare, "node long, links long, root long"), "links")
 
@@ -90,7 +94,7 @@ def embedding_groups(rows: DataFrame, threshold: float, block_size: int | None =
 
 
 def principal_axes(rows: DataFrame, dimension: int) -> np.ndarray:
-    """As columns, the axes of all unit ``vector``s by falling energy.
+    """As columns, the axes of all unit ``vector``s of this dimension, by falling energy.
 
     The vectors are not centred, because only a pure rotation keeps their cosines.
     """
@@ -104,16 +108,24 @@ def principal_axes(rows: DataFrame, dimension: int) -> np.ndarray:
         yield pa.record_batch({"cell": cells, "moment": total.ravel()[cells]})
 
     prepare(rows.sparkSession)
-    partial_sums = rows.select("vector").mapInArrow(moments, "cell long, moment double")
+    vectors = rows.select("vector").where(F.array_size("vector") == dimension)
+    partial_sums = vectors.mapInArrow(moments, "cell long, moment double")
     cells = partial_sums.groupBy("cell").agg(F.sum("moment").alias("moment")).toArrow()
     matrix = np.zeros((dimension, dimension))
     matrix.flat[cells["cell"].to_numpy()] = cells["moment"].to_numpy()
     return np.ascontiguousarray(np.linalg.eigh(matrix).eigenvectors[:, ::-1])
 
 
-def _tiles(points: DataFrame, threshold: float, block_size: int) -> DataFrame:
+def _rotated(vectors: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """Unit vectors along the axes. Those of a rarer length keep their own, which is as exact."""
+    unit, _ = to_unit(vectors)
+    return unit @ axes if unit.shape[1] == len(axes) else unit
+
+
+def _tiles(points: DataFrame, threshold: float, block_size: int | None) -> DataFrame:
     """The members of each two blocks, ``first`` and ``second``, that may hold a link."""
-    blocks = points.groupBy("label", F.expr(f"node DIV {block_size} AS block")).agg(
+    size = block_size or f"greatest(1, {BLOCK_NUMBERS} DIV greatest(size(vector), 64))"
+    blocks = points.groupBy("label", F.expr(f"node DIV {size} AS block")).agg(
         F.min("height").alias("low"),
         F.max("height").alias("high"),
         F.collect_list(F.struct("node", "copies", "vector")).alias("members"),
@@ -148,8 +160,8 @@ class _Block:
     def of(cls, members: pa.StructArray, axes: np.ndarray) -> _Block:
         members = members.take(np.argsort(members.field("node")))
         vectors = to_matrix(members.field("vector"))
-        rotated = to_unit(vectors)[0] @ axes
-        cuts = np.linspace(0, len(axes), PARTS + 1).astype(int)
+        rotated = _rotated(vectors, axes)
+        cuts = np.linspace(0, vectors.shape[1], PARTS + 1).astype(int)
         return cls(
             members.field("node").to_numpy(),
             members.field("copies").to_numpy(),

@@ -5,26 +5,27 @@ every node's list, and the best of the nodes that list it, to their vectors. The
 *neighbourhood* are compared with each other, and each keeps the best that it has met so far.
 
 A neighbourhood has at most twice the degree, however many nodes point at its hub, so a pass costs
-the same for every node. Equal vectors are one node. Every pass is staged.
+the same for every node. Equal vectors are one node. Vectors of different lengths are never
+introduced, so each length has a graph of its own. Every pass is staged.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from addrecon.llm.arrays import Texts, from_lists
 from addrecon.llm.runtime import call_kernel, map_batches, stage
-from addrecon.llm.training import draw, sample
-from addrecon.llm.vectors import common_dimension, to_matrix, to_unit, usable_vector
-from addrecon.operators.skew import join_summary
+from addrecon.llm.training import draw
+from addrecon.llm.vectors import by_length, to_unit, usable_vector
+from addrecon.operators.skew import broadcast_if_small, join_summary
 
 #: The neighbours that each node keeps.
 DEGREE = 32
@@ -36,11 +37,10 @@ SETTLED = 0.05
 #: A node's first neighbours are the best of two random groups of about this size.
 SEED_GROUP = 512
 
-#: The hub of one more neighbourhood, a sample of all nodes from which any search can set out.
-ENTRANCE = 0
+#: The most nodes in an ``entrance``.
 ENTRANCE_SIZE = 256
 
-PROPOSALS = "node long, neighbour long, score float"
+PROPOSALS = "node long, neighbour long, score double"
 
 
 @dataclass(frozen=True)
@@ -50,12 +50,10 @@ class NeighbourGraph:
     Attributes:
         rows: Each indexed ``vec_id`` and ``vector``, with the ``node`` that is its hash.
         neighbourhoods: For each ``hub`` its ``members``, with the codes of their vectors.
-        dimension: The length of the vectors.
     """
 
     rows: DataFrame
     neighbourhoods: DataFrame
-    dimension: int
 
 
 @dataclass(frozen=True)
@@ -82,30 +80,40 @@ class Codes:
         records = data.view(cls.layout((len(data) // len(codes) - 16) // 2))
         return cls(records["node"], records["length"], records["direction"].astype(np.float64))
 
+    @staticmethod
+    def apart(batch: pa.RecordBatch, codes: pa.Array) -> Iterator[pa.RecordBatch]:
+        """The rows of a batch for each length of vector, given one code from each row."""
+        sizes = pc.binary_length(codes).to_numpy()
+        return (batch.filter(sizes == size) for size in np.unique(sizes))
+
     def scores(
         self, rows: slice | np.ndarray, other: Codes, columns: slice | np.ndarray
     ) -> np.ndarray:
-        """The inner products of some of these vectors with some of the others."""
+        """The inner products of some of these directions with some of the other vectors.
+
+        A node's own length changes none of its ranks. Without it, no product of two huge or two
+        tiny lengths can leave the range of a double.
+        """
         cosines = self.directions[rows] @ other.directions[columns].T
-        return (cosines * (self.lengths[rows, None] * other.lengths[columns])).astype(np.float32)
+        return cosines * other.lengths[columns]
 
 
 def build_graph(
     embeddings: DataFrame, degree: int = DEGREE, passes: int = PASSES
 ) -> NeighbourGraph:
     """Index every row that has a ``vec_id`` and a ``usable_vector``. Other columns are ignored."""
-    dimension = common_dimension(embeddings)
-    rows = with_nodes(embeddings, dimension)
+    rows = with_nodes(embeddings)
     points = encode_nodes(rows)
     count = points.count()
-    groups = math.ceil(max(count, 1) / SEED_GROUP)
-    hubs = [
-        deal * groups + F.pmod(F.xxhash64("node", F.lit(deal)), F.lit(groups)) for deal in (0, 1)
-    ]
-    strangers = points.select(
+    peers = stage(points.groupBy(entrance()).agg(F.count("*").alias("peers")), "lengths")
+    placed = points.select("*", entrance()).join(broadcast_if_small(peers), "hub")
+    groups = F.ceil(F.col("peers") / SEED_GROUP)
+    deals = (F.lit(0), F.lit(1))
+    hubs = [F.xxhash64("hub", deal, F.pmod(F.xxhash64("node", deal), groups)) for deal in deals]
+    strangers = placed.select(
         F.explode(F.array(*hubs)).alias("hub"),
         "code",
-        F.expr("float('-inf') AS floor"),
+        F.expr("double('-inf') AS floor"),
         F.expr("true AS is_new"),
     )
     edges = stage(keep_best(_introduce(strangers, degree), degree), "edges")
@@ -115,15 +123,23 @@ def build_graph(
         edges = stage(keep_best(_introduce(members, degree), degree, edges), "edges")
         if edges.where("is_new").count() <= SETTLED * degree * count:
             break
-    entrance = sample(points, draw("node"), ENTRANCE_SIZE, count).withColumn("hub", F.lit(ENTRANCE))
-    members = _members(edges, degree).join(points, "node").drop("is_new").unionByName(entrance)
+    drawn = F.row_number().over(Window.partitionBy("hub").orderBy(draw("node")))
+    likely = placed.where(draw("node") * F.col("peers") < 2 * ENTRANCE_SIZE)
+    entrances = likely.withColumn("drawn", drawn).where(F.col("drawn") <= ENTRANCE_SIZE)
+    members = _members(edges, degree).join(points, "node").select("hub", "code")
+    members = members.union(entrances.select("hub", "code"))
     neighbourhoods = members.groupBy("hub").agg(F.collect_set("code").alias("members"))
-    return NeighbourGraph(rows, stage(neighbourhoods, "neighbourhoods"), dimension)
+    return NeighbourGraph(rows, stage(neighbourhoods, "neighbourhoods"))
 
 
-def with_nodes(embeddings: DataFrame, dimension: int) -> DataFrame:
+def entrance() -> Column:
+    """For a ``code``, the ``hub`` where searches set out: a sample of its length's nodes."""
+    return F.length("code").cast("long").alias("hub")
+
+
+def with_nodes(embeddings: DataFrame) -> DataFrame:
     """The ``vec_id``, ``vector`` and ``node`` of the rows that can take part."""
-    rows = embeddings.select("vec_id", usable_vector(dimension).alias("vector")).dropna()
+    rows = embeddings.select("vec_id", usable_vector().alias("vector")).dropna()
     return rows.withColumn("node", F.xxhash64("vector"))
 
 
@@ -149,7 +165,7 @@ def keep_best(proposals: DataFrame, size: int, known: DataFrame | None = None) -
         .where(F.col("rank") <= size)
         .groupBy("node", "neighbour", "score", "rank")
         .agg(F.min("is_new").alias("is_new"))
-        .withColumn("floor", F.coalesce(last, F.expr("float('-inf')")))
+        .withColumn("floor", F.coalesce(last, F.expr("double('-inf')")))
     )
 
 
@@ -181,6 +197,10 @@ def _introduce(members: DataFrame, degree: int) -> DataFrame:
     """Propose to each other those members of a neighbourhood that have not met in it before."""
 
     def compare(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        firsts = pc.list_element(batch["members"], 0).field("code")
+        return map(compare_alike, Codes.apart(batch, firsts))
+
+    def compare_alike(batch: pa.RecordBatch) -> pa.RecordBatch:
         entries, offsets = from_lists(batch["members"])
         codes, floors = Codes.read(entries.field("code")), entries.field("floor").to_numpy()
         is_old, found = ~np.asarray(entries.field("is_new")), []
@@ -191,7 +211,7 @@ def _introduce(members: DataFrame, degree: int) -> DataFrame:
             np.fill_diagonal(scores, -np.inf)
             i, j = best_above(scores, floors[own], degree)
             found.append((codes.nodes[own[i]], codes.nodes[own[j]], scores[i, j]))
-        yield to_proposals(found)
+        return to_proposals(found)
 
     lists = members.groupBy("hub").agg(
         F.expr("collect_list(struct(code, floor, is_new)) AS members")
@@ -201,8 +221,12 @@ def _introduce(members: DataFrame, degree: int) -> DataFrame:
 
 def _encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     for nodes, vectors in batches:
-        directions, lengths = to_unit(to_matrix(vectors))
-        records = np.empty(len(nodes), Codes.layout(directions.shape[1]))
-        records["node"], records["length"], records["direction"] = nodes, lengths, directions
-        offsets = np.arange(len(nodes) + 1) * records.itemsize
-        yield Texts(records.view(np.uint8), offsets).to_arrow().cast(pa.binary())
+        codes, places = [], []
+        for positions, matrix in by_length(vectors):
+            records = np.empty(len(positions), Codes.layout(matrix.shape[1]))
+            records["node"] = nodes.to_numpy()[positions]
+            records["direction"], records["length"] = to_unit(matrix)
+            offsets = np.arange(len(records) + 1) * records.itemsize
+            codes.append(Texts(records.view(np.uint8), offsets).to_arrow().cast(pa.binary()))
+            places.append(positions)
+        yield pa.concat_arrays(codes).take(np.argsort(np.concatenate(places)))

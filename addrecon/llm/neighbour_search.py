@@ -6,13 +6,12 @@ members. A query stops when a step no longer improves its answer. Its best nodes
 again on the original vectors. Neither the graph nor the queries are broadcast.
 
 A fixed beam finds less as a corpus grows, so ``search_to_recall`` measures what it found against
-brute force and widens the beam if that is too little.
+brute force and does more if that is too little.
 """
 
 from __future__ import annotations
 
 import math
-import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -20,25 +19,26 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from addrecon.llm.arrays import from_lists
 from addrecon.llm.neighbour_graph import (
-    ENTRANCE,
     PROPOSALS,
     Codes,
     NeighbourGraph,
     best_above,
     encode_nodes,
+    entrance,
     keep_best,
     to_proposals,
     with_nodes,
 )
 from addrecon.llm.runtime import map_batches, prepare, stage
 from addrecon.llm.training import draw
-from addrecon.llm.vectors import inner_product, to_matrix
-from addrecon.operators.skew import join_summary
+from addrecon.llm.vectors import by_length, inner_product
+from addrecon.operators.skew import having, join_summary, lacking
 
 #: The nodes that a query keeps in view. A wider beam finds more and costs more.
 BEAM = 160
@@ -52,8 +52,11 @@ RECALL_QUERIES = 500
 #: The recall to reach on that sample. It leaves several standard errors above 0.9 for all queries.
 RECALL = 0.92
 
-#: The sample meets this many rows at a time.
-_BLOCK_ROWS = 1024
+#: Scores that differ by less than this share cannot be ranked in half precision.
+BLUR = 2.0**-11
+
+#: In a comparison with all rows, about so many queries meet so many rows at a time.
+_BLOCK_QUERIES, _BLOCK_ROWS = 2048, 1024
 
 
 @dataclass(frozen=True)
@@ -68,23 +71,29 @@ class Search:
 def search_to_recall(
     graph: NeighbourGraph, queries: DataFrame, count: int, recall: float = RECALL, beam: int = BEAM
 ) -> Search:
-    """The ``nearest_neighbours``, with the beam doubled until ``measure_recall`` gives ``recall``.
+    """The ``nearest_neighbours``, improved until ``measure_recall`` gives ``recall``.
 
-    If a wider beam finds no more, the graph is at fault. The best search is then returned with
-    a warning.
+    If a search falls short, the queries that ended among near copies get ``exact_neighbours``. If
+    that is not enough, the beam is doubled. If a wider beam finds no more, the graph is at fault,
+    and all queries get their exact neighbours.
     """
 
-    def search(width: int) -> Search:
-        found = stage(nearest_neighbours(graph, queries, count, width), "neighbours")
+    def measured(found: DataFrame, width: int) -> Search:
+        found = stage(found, "neighbours")
         return Search(found, measure_recall(graph, queries, found, count), width)
 
+    def search(width: int) -> Search:
+        first = measured(nearest_neighbours(graph, queries, count, width), width)
+        if first.recall >= recall or (blurred := _blurred(first.neighbours, count)).isEmpty():
+            return first
+        again = exact_neighbours(graph, having(queries, blurred.toDF("vec_id"), "vec_id"), count)
+        return measured(lacking(first.neighbours, blurred, "query_id").union(again), width)
+
     best = search(max(beam, _finalists(count, beam)))
     while best.recall < recall:
         wider = search(2 * best.beam)
         if wider.recall <= best.recall:
-            advice = "build the graph with a higher degree or more passes"
-            warnings.warn(f"recall stays at {best.recall:.3f}; {advice}", stacklevel=2)
-            break
+            return measured(exact_neighbours(graph, queries, count), wider.beam)
         best = wider
     return best
 
@@ -99,9 +108,30 @@ def nearest_neighbours(
     no rows. Rows that share an id count as one, with the best score of their vectors. Other
     columns are ignored, and an empty graph or an empty table of queries gives no rows.
     """
-    asked = with_nodes(queries, graph.dimension)
-    finalists = _finalists(count, beam)
+    asked, finalists = with_nodes(queries), _finalists(count, beam)
     found = _walk(graph, encode_nodes(asked), finalists, max(beam, finalists))
+    return _ranked(graph, asked, found, count)
+
+
+def exact_neighbours(graph: NeighbourGraph, queries: DataFrame, count: int) -> DataFrame:
+    """Like ``nearest_neighbours``, but by a pass over all vectors for each block of queries."""
+    asked = with_nodes(queries)
+    askers, nodes = (
+        stage(rows.selectExpr("node AS vec_id", "vector").distinct(), "vectors")
+        for rows in (asked, graph.rows)
+    )
+    blocks, finalists = math.ceil(askers.count() / _BLOCK_QUERIES) or 1, _finalists(count, 0)
+
+    def search(block: int) -> DataFrame:
+        scored = _compare(askers.where(F.pmod("vec_id", F.lit(blocks)) == block), nodes, finalists)
+        best = _top(scored, "query_id", finalists)
+        return stage(best.selectExpr("query_id AS node", "vec_id AS neighbour"), "finalists")
+
+    return _ranked(graph, asked, reduce(DataFrame.union, map(search, range(blocks))), count)
+
+
+def _ranked(graph: NeighbourGraph, asked: DataFrame, found: DataFrame, count: int) -> DataFrame:
+    """The answers, from the exact scores of the ``neighbour``s found for each asking ``node``."""
     among_equals = F.dense_rank().over(Window.partitionBy("node", "vector").orderBy("vec_id"))
     rows = (
         graph.rows.withColumn("copy", among_equals)
@@ -132,15 +162,8 @@ def measure_recall(
     A row that ties with the last true neighbour is as good as that one. Where there is nothing
     to find, the recall is 1.
     """
-    asked = with_nodes(queries, graph.dimension).orderBy(draw("vec_id")).limit(limit).toArrow()
-    if not len(asked):
-        return 1.0
-    prepare(queries.sparkSession)
-    ids, matrix = asked["vec_id"].to_numpy(), to_matrix(asked["vector"].combine_chunks())
-    scored = graph.rows.select("vec_id", "vector").mapInArrow(
-        partial(_brute_force, ids=ids.astype(np.int64), matrix=matrix, size=count + 1),
-        "query_id long, vec_id long, score double",
-    )
+    asked = with_nodes(queries).orderBy(draw("vec_id")).limit(limit)
+    scored = _compare(asked, graph.rows, count + 1)
     truth = (
         _top(scored.where("vec_id <> query_id"), "query_id", count)
         .groupBy("query_id")
@@ -154,21 +177,45 @@ def measure_recall(
     return hits.selectExpr("nvl(sum(least(hits, wanted)) / sum(wanted), 1.0D)").first()[0]
 
 
+def _blurred(found: DataFrame, count: int) -> DataFrame:
+    """The queries whose last two neighbours are too close for the graph to have ranked them."""
+    last = found.where(F.col("rank") >= count - 1).groupBy("query_id")
+    gaps = last.agg(F.expr(f"max(score) - min(score) <= {BLUR} * max(abs(score)) AS is_blurred"))
+    return gaps.where("is_blurred").select("query_id")
+
+
+def _compare(asked: DataFrame, rows: DataFrame, size: int) -> DataFrame:
+    """For each of a bounded number of queries, the ``size`` best rows of each task."""
+    table = asked.select("vec_id", "vector").toArrow()
+    ids, vectors = table["vec_id"].to_numpy().astype(np.int64), table["vector"].combine_chunks()
+    askers = {matrix.shape[1]: (ids[at], matrix) for at, matrix in by_length(vectors)}
+    prepare(rows.sparkSession)
+    return rows.select("vec_id", "vector").mapInArrow(
+        partial(_brute_force, askers=askers, size=size), "query_id long, vec_id long, score double"
+    )
+
+
 def _brute_force(
-    batches: Iterator[pa.RecordBatch], ids: np.ndarray, matrix: np.ndarray, size: int
+    batches: Iterator[pa.RecordBatch], askers: dict[int, tuple[np.ndarray, np.ndarray]], size: int
 ) -> Iterator[pa.RecordBatch]:
-    """The ``size`` best of a task's rows for each query, a row of ``matrix``."""
-    scores, names = np.empty((len(ids), 0)), np.empty((len(ids), 0), np.int64)
-    for batch in batches:
-        for start in range(0, len(batch), _BLOCK_ROWS):
-            block = batch[start : start + _BLOCK_ROWS]
-            scores = np.hstack([scores, matrix @ to_matrix(block["vector"]).T])
-            names = np.hstack([names, np.tile(block["vec_id"].to_numpy(), (len(ids), 1))])
-            if scores.shape[1] > size:
-                best = np.argpartition(-scores, size)[:, :size]
-                scores, names = (np.take_along_axis(side, best, 1) for side in (scores, names))
-    askers = np.repeat(ids, scores.shape[1])
-    yield pa.record_batch({"query_id": askers, "vec_id": names.ravel(), "score": scores.ravel()})
+    """The best of a task's rows for each query. ``askers`` has their ids and matrix by length."""
+    best = {
+        length: (np.empty((len(ids), 0)), np.empty((len(ids), 0), np.int64))
+        for length, (ids, _) in askers.items()
+    }
+    tables = (pa.Table.from_batches([batch]) for batch in batches)
+    for block in (block for table in tables for block in table.to_batches(_BLOCK_ROWS)):
+        for at, vectors in by_length(block["vector"]):
+            if (length := vectors.shape[1]) not in askers:
+                continue
+            (ids, matrix), (scores, names) = askers[length], best[length]
+            scores = np.hstack([scores, matrix @ vectors.T])
+            names = np.hstack([names, np.tile(block["vec_id"].to_numpy()[at], (len(ids), 1))])
+            kept = np.argpartition(-scores, min(size, scores.shape[1] - 1))[:, :size]
+            best[length] = tuple(np.take_along_axis(side, kept, 1) for side in (scores, names))
+    for length, (scores, names) in best.items():
+        ids = np.repeat(askers[length][0], scores.shape[1])
+        yield pa.record_batch({"query_id": ids, "vec_id": names.ravel(), "score": scores.ravel()})
 
 
 def _finalists(count: int, beam: int) -> int:
@@ -183,9 +230,8 @@ def _walk(graph: NeighbourGraph, askers: DataFrame, wanted: int, beam: int) -> D
     """The ``wanted`` best ``neighbour``s that the search finds for each asking ``node``."""
     party = F.pmod("node", F.lit(math.ceil(max(askers.count(), 1) / PARTY_SIZE)))
     # A query that is itself in the graph also sets out from its own neighbourhood.
-    visits = askers.selectExpr(
-        "code", "float('-inf') AS floor", f"explode(array(node, {ENTRANCE}L)) AS hub", "node"
-    )
+    hub = F.explode(F.array("node", entrance())).alias("hub")
+    visits = askers.select("code", F.expr("double('-inf') AS floor"), hub, "node")
     walking, arrived = None, []
     while walking is None or not walking.isEmpty():
         visitors = F.collect_list(F.struct("code", "floor")).alias("visitors")
@@ -203,6 +249,11 @@ def _walk(graph: NeighbourGraph, askers: DataFrame, wanted: int, beam: int) -> D
 
 
 def _visit(batch: pa.RecordBatch, beam: int) -> Iterator[pa.RecordBatch]:
+    for alike in Codes.apart(batch, pc.list_element(batch["members"], 0)):
+        yield _visit_alike(alike, beam)
+
+
+def _visit_alike(batch: pa.RecordBatch, beam: int) -> pa.RecordBatch:
     visitors, parties = from_lists(batch["visitors"])
     members, groups = from_lists(batch["members"])
     askers, floors = Codes.read(visitors.field("code")), visitors.field("floor").to_numpy()
@@ -211,7 +262,7 @@ def _visit(batch: pa.RecordBatch, beam: int) -> Iterator[pa.RecordBatch]:
         scores = askers.scores(slice(first, last), members, slice(start, end))
         i, j = best_above(scores, floors[first:last], beam)
         found.append((askers.nodes[first + i], members.nodes[start + j], scores[i, j]))
-    yield to_proposals(found)
+    return to_proposals(found)
 
 
 def _top(scored: DataFrame, asker: str, count: int) -> DataFrame:

@@ -2,31 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def usable_vector(dimension: int | None = None) -> Column:
+def usable_vector() -> Column:
     """The column ``embedding`` in double precision, or null if it can take no part.
 
-    That is so if it is null, empty or zero, has a component that is null or not finite, or has
-    another length than ``dimension``.
+    That is so if it is null, empty or zero, or has a component that is null or not finite. A vector
+    of any length takes part, and is compared with those of the same length.
     """
     vector = F.col("embedding").cast("array<double>")
     # Spark orders NaN above infinity, so two bounds rule out all that is not finite.
     largest = F.greatest(F.array_max(vector), -F.array_min(vector))
     is_usable = (largest > 0) & (largest < float("inf")) & ~F.exists(vector, F.isnull)
-    if dimension is not None:
-        is_usable &= F.size(vector) == dimension
     return F.when(is_usable, vector)
 
 
 def common_dimension(rows: DataFrame) -> int:
-    """The length that most usable vectors have, the least of a tie, and 0 if there is none."""
-    lengths = rows.select(F.array_size(usable_vector()).alias("length"))
-    return lengths.agg(F.mode("length", deterministic=True)).first()[0] or 0
+    """The length that ``vector`` has most often, the least of a tie, and 0 if there is no row."""
+    return rows.agg(F.mode(F.array_size("vector"), deterministic=True)).first()[0] or 0
 
 
 def inner_product(a: str, b: str) -> Column:
@@ -39,6 +38,14 @@ def to_matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
+def by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length among the lists, their positions and their matrix."""
+    lengths = vectors.value_lengths().to_numpy()
+    for length in np.unique(lengths):
+        positions = np.flatnonzero(lengths == length)
+        yield positions, to_matrix(vectors.take(positions))
+
+
 def to_unit(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rows scaled to length one, and their lengths. Tiny or huge rows do not overflow."""
     largest = np.abs(matrix).max(axis=1, keepdims=True)

@@ -50,7 +50,7 @@ def embeddings(spark, rows):
 
 
 def unusable_vectors(dimension):
-    """Vectors that can take no part, the last because it is longer than the others."""
+    """Vectors that can take no part."""
     ones = [1.0] * (dimension - 1)
     spoilt = ([*ones, last] for last in (None, float("nan"), float("inf"), float("-inf")))
-    return [None, [], [0.0] * dimension, *spoilt, [*ones, 1.0, 1.0]]
+    return [None, [], [0.0] * dimension, *spoilt]

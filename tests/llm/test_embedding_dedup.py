@@ -31,7 +31,7 @@ def test_chains_crowds_and_copies(spark, many_partitions, dimension, block_size)
     assert sorted(found) == plain_groups(vectors, labels, 0.93)
 
 
-def test_odd_rows_and_a_cosine_at_the_threshold(spark):
+def test_odd_rows_rare_lengths_and_a_cosine_at_the_threshold(spark):
     rows = [(100 + n, vector, 1) for n, vector in enumerate(unusable_vectors(2) * 2)]
     rows += [(1, [1.0, 1.0], None), (2, [1.0, 1.0], None)]
     alone = [(vec_id, 0, vec_id, True) for vec_id, _, _ in rows]
@@ -39,9 +39,10 @@ def test_odd_rows_and_a_cosine_at_the_threshold(spark):
     rows += [(7, [1e-200, 0.0], 3), (7, [1e-200, 0.0], 3), (None, [1e200, -0.0], 3)]
     linked = [(5, 1, 4, False), (4, 1, 4, True), (3, 0, 3, True)]
     linked += [(7, 2, 7, True), (7, 2, 7, True), (None, 2, 7, False)]
-    assert Counter(
-        embedding_groups(embeddings(spark, rows), 0.6).collect()
-    ) == Counter(alone + linked)
+    rows += [(8, [1.0, 0.0, 0.0], 2), (9, [1.0, 0.0, 0.1], 2), (10, [2.0], 2), (11, [3.0], 2)]
+    linked += [(8, 1, 8, True), (9, 1, 8, False), (10, 1, 10, True), (11, 1, 10, False)]
+    found = embedding_groups(embeddings(spark, rows), 0.6).collect()
+    assert Counter(found) == Counter(alone + linked)
 
 
 def test_axes_come_in_order_of_energy(spark):

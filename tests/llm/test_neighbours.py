@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from addrecon.llm import neighbour_graph, queries
-from addrecon.llm.neighbour_graph import DEGREE, ENTRANCE, build_graph
-from addrecon.llm.neighbour_search import measure_recall, nearest_neighbours, search_to_recall
+from addrecon.llm.neighbour_graph import DEGREE, build_graph
+from addrecon.llm.neighbour_search import BEAM, measure_recall, nearest_neighbours, search_to_recall
 from tests.llm.corpora import embeddings, unusable_vectors
 
 
@@ -43,9 +43,18 @@ def test_recall_with_unequal_lengths_a_crowd_and_copies(spark, monkeypatch):
     assert measure_recall(
         graph, asking, found.where("rank <= 5"), 10
     ) == pytest.approx(0.5, abs=0.03)
-    assert graph.neighbourhoods.where(
-        f"hub <> {ENTRANCE} AND size(members) > {2 * DEGREE}"
-    ).isEmpty()
+    # Only the entrance is larger.
+    assert graph.neighbourhoods.where(f"size(members) > {2 * DEGREE}").count() == 1
+
+
+def test_recall_among_copies_that_half_precision_cannot_tell_apart(spark):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(1500, 32))
+    vectors[:900] = vectors[0] + 1e-4 * rng.normal(size=(900, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = embeddings(spark, [(n, vector, 1) for n, vector in enumerate(vectors)])
+    search = search_to_recall(build_graph(table, passes=1), table.where("vec_id % 20 = 0"), 20)
+    assert recall(vectors, search.neighbours.collect(), 20) > 0.95
 
 
 def test_a_narrow_beam_is_widened_until_the_recall_is_reached(spark):
@@ -57,12 +66,13 @@ def test_a_narrow_beam_is_widened_until_the_recall_is_reached(spark):
     assert search.recall == pytest.approx(recall(vectors, search.neighbours.collect(), 5))
 
 
-def test_a_recall_that_the_graph_cannot_give_is_reported(spark):
+def test_a_recall_that_the_graph_cannot_give_is_made_up_for(spark):
     table = embeddings(spark, [(n, [1.0, float(n)], 1) for n in range(5)])
     graph = build_graph(table, passes=0)
     cut_off = replace(graph, neighbourhoods=graph.neighbourhoods.limit(0))
-    with pytest.warns(UserWarning, match="recall stays at 0.000"):
-        assert search_to_recall(cut_off, table, 2).recall == 0
+    search = search_to_recall(cut_off, table, 2)
+    assert search.recall == 1
+    assert sorted(search.neighbours.collect())[:3] == [(0, 1, 1, 1), (0, 2, 2, 1), (1, 1, 4, 5)]
 
 
 def test_any_of_tied_rows_counts_as_found(spark):
@@ -83,6 +93,20 @@ def test_odd_rows_ties_and_fewer_rows_than_wanted(spark):
     assert [(row.query_id, row.vec_id) for row in found[4:]] == [(50, n) for n in (5, -2, 1, 4, 3)]
 
 
+def test_each_length_is_searched_on_its_own_at_any_scale(spark):
+    rng, scales = np.random.default_rng(3), {3: 1.0, 4: 1e120, 5: 1e-120}
+    spaces = {size: scale * rng.normal(size=(100, size)) for size, scale in scales.items()}
+    rows = [(100 * size + n, vector, 1) for size in spaces for n, vector in enumerate(spaces[size])]
+    table = embeddings(spark, [*rows, (0, [1.0], 1)])
+    search = search_to_recall(build_graph(table, passes=0), table.where("vec_id % 100 = 0"), 3)
+    assert (search.recall, search.beam) == (1, BEAM)
+    assert [row.vec_id for row in sorted(search.neighbours.collect())] == [
+        100 * size + 1 + n
+        for size, own in spaces.items()
+        for n in np.argsort(-own[1:] @ own[0])[:3]
+    ]
+
+
 def test_a_table_of_one_vector(spark):
     table = embeddings(spark, [(n, [1.0, 2.0], 1) for n in range(50)])
     found = nearest_neighbours(build_graph(table), table.where("vec_id = 1"), 2).collect()
