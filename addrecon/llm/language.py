@@ -25,9 +25,9 @@ from addrecon.llm.training import Adam, draw
 #: The label of a text whose language cannot be told.
 UNDETERMINED = "und"
 
-#: The most documents that the network is fitted on, and the characters taken from each.
+#: The most documents that the network is fitted on, and the training stretches drawn from each.
 EXAMPLES = 4000
-EXCERPT = 1000
+DRAWS = 16
 
 #: More labels than this are not languages, and are refused.
 LANGUAGES = 1000
@@ -70,12 +70,13 @@ class LanguageModel:
 def fit_languages(
     docs: DataFrame, examples: int = EXAMPLES, steps: int = 400, seed: int = 0
 ) -> LanguageModel:
-    """Learn ``lang`` from ``text``, on excerpts of at most ``examples`` rows, as many per language.
+    """Learn ``lang`` from ``text``, on at most ``examples`` rows, as many for each language.
 
+    The executors draw the stretches to train on from anywhere in the whole texts of those rows.
     Rows with a null language or a null or empty text are ignored. If none is left, the model
     calls everything ``UNDETERMINED``.
     """
-    table = _excerpts(docs, examples)
+    table = _training_stretches(docs, examples)
     rng = np.random.default_rng(seed)
     if not len(table):
         return LanguageModel(BiGRU(UNITS, 1, rng), [UNDETERMINED])
@@ -102,7 +103,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _excerpts(docs: DataFrame, limit: int) -> pa.Table:
+def _training_stretches(docs: DataFrame, limit: int) -> pa.Table:
     labelled = docs.where("lang IS NOT NULL").select("doc_id", "lang", "text")
     counts = dict(labelled.groupBy("lang").count().take(LANGUAGES + 1))
     if len(counts) > LANGUAGES:
@@ -111,14 +112,16 @@ def _excerpts(docs: DataFrame, limit: int) -> pa.Table:
         return pa.table({})
     # Scaled by its language's count, a draw is about the row's rank within that language.
     count = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))[F.col("lang")]
-    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - EXCERPT, F.lit(1))) + 1
+    start = f"pmod(xxhash64(rank, n), greatest(length(text) - {TRAINING_STRETCH} + 1, 1)) + 1"
+    stretch = f"make_valid_utf8(substring(text, int({start}), {TRAINING_STRETCH}))"
     return (
         labelled.where("text <> ''")
         .withColumn("rank", draw("doc_id", "text") * count)
         .where(F.col("rank") < max(limit / len(counts), 20))
-        .withColumn("text", F.make_valid_utf8(F.substring("text", start.cast("int"), EXCERPT)))
+        .selectExpr("rank", "lang", f"transform(sequence(1, {DRAWS}), n -> {stretch}) AS stretches")
         .orderBy("rank", "lang")
         .limit(limit)
+        .selectExpr("lang", "explode(stretches) AS text")
         .toArrow()
     )
 

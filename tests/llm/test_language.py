@@ -1,9 +1,11 @@
 """The network's gradients are right, and it tells the language of held-out texts."""
 
+from itertools import batched
+
 import numpy as np
 import pytest
 
-from addrecon.llm import queries
+from addrecon.llm import language, queries
 from addrecon.llm.gru import PAD, BiGRU
 from addrecon.llm.language import fit_languages, identify_languages
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
@@ -59,6 +61,35 @@ def test_a_rare_language_is_learned_and_whole_texts_are_pooled(spark, model):
     assert found[2].score == pytest.approx(0.75, abs=0.03)
 
 
+def test_scores_equal_a_plain_pass_over_the_bytes(spark, model):
+    weights, text = model.network.weights, prose(7, 60, SYLLABLES["up"] + SYLLABLES["down"]) + " É"
+
+    def logits(stretch, direction):
+        state = np.zeros(language.UNITS)
+        for byte in stretch:
+            given = weights["inputs"][:, direction * (PAD + 1) + byte]
+            recalled = state @ weights["recurrent"][:, direction]
+            update, reset = 1 / (1 + np.exp(-given[:2] - recalled[:2]))
+            state = update * state + (1 - update) * np.tanh(given[2] + reset * recalled[2])
+            yield weights["output"][direction] @ state
+
+    shares = []
+    for stretch in batched(text.lower().encode(), language.STRETCH):
+        for ahead, behind in zip(logits(stretch, 0), list(logits(stretch[::-1], 1))[::-1]):
+            odds = np.exp(ahead + behind + weights["bias"][:, 0])
+            shares.append(odds / odds.sum())
+    pooled = np.mean(shares, axis=0)
+    found = identify_languages(documents(spark, [(1, text)]), model).first()
+    assert found.lang_pred == model.languages[pooled.argmax()]
+    assert found.score == pytest.approx(pooled.max(), abs=1e-4)
+
+
+def test_training_reaches_every_part_of_a_long_text(spark):
+    text = "".join(letter * 100_000 for letter in "abcd")
+    drawn = language._training_stretches(documents(spark, [(1, text), (2, text)]), 10)
+    assert {stretch[0] for stretch in drawn["text"].to_pylist()} == set("abcd")
+
+
 def test_odd_rows(spark, model):
     rows = [(9, "12 ?! ½ 🙂"), *odd_rows()]
     found = identify_languages(with_clashing_columns(documents(spark, rows)), model).collect()
