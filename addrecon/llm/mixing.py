@@ -96,21 +96,24 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
     """The rows of ``docs`` with all their columns, each as often as ``plan_mix`` takes it.
 
-    Of rows that agree in id, text and source, one stands for all. Row order means nothing.
+    They come in the order of the mix, by partition and within each, so every file written from
+    them has the target mixture. Of rows that agree in id, text and source, one stands for all.
     """
-    key, copies = free_name(docs, "key"), free_name(docs, "copies")
-    counts = (
-        plan_mix(docs, mix)
-        .where(F.size("positions") > 0)
-        .groupBy(F.struct("key", "source").alias(key))
-        .agg(F.sum(F.size("positions")).alias(copies))
+    key, position = free_name(docs, "key"), free_name(docs, "position")
+    entries = plan_mix(docs, mix).select(
+        F.struct("key", "source").alias(key), F.explode("positions").alias(position)
     )
+    entries = stage(entries, "mix_entries")
+    # Positions count words, so equal ranges of them are equal loads and need no sampling.
+    slices = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    width = (entries.agg(F.max(position)).first()[0] or 0) // slices + 1
     return (
         docs.withColumn(key, F.struct(row_key().alias("key"), "source"))
         .dropDuplicates([key])
-        .join(counts, key)
-        .withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
-        .drop(key, copies)
+        .join(entries.hint("merge"), key)
+        .repartitionById(slices, F.expr(f"int({position} DIV {width})"))
+        .sortWithinPartitions(position)
+        .drop(key, position)
     )
 
 

@@ -1,6 +1,7 @@
 """The mix gives each source its target, fairly at every point, and without Python."""
 
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from addrecon.llm import queries, settings
 from addrecon.llm.mixing import Mix, mix_sources, plan_mix
 from addrecon.llm.prefix_sums import with_prefix_sums
+from addrecon.llm.runtime import row_key
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 
 
@@ -45,6 +47,24 @@ def test_excess_is_shared_again_until_no_target_is_too_high(spark, many_partitio
     assert Counter(source for _, source in order[:120]) == {"Z": 36, "a": 45, "é": 3, "": 36}
 
 
+def test_rows_come_in_the_order_of_a_plain_fair_queue(spark, many_partitions):
+    rows = [(n, prose(n, 1 + n * n % 23), "en", "aab"[n % 3]) for n in range(90)]
+    docs = documents(spark, rows)
+    shuffled = docs.orderBy(F.xxhash64(row_key(), F.lit(settings.MIX.seed))).collect()
+    sizes = {row.doc_id: len(row.text.split()) for row in shuffled}
+    entries, left = [], sum(sizes.values())
+    for source, weight in (("a", 1), ("b", 2)):
+        queue = [row.doc_id for row in shuffled if row.source == source] * settings.MIX.epochs
+        served = accumulate(map(sizes.get, queue))
+        entries += [(words / weight, source, doc_id) for words, doc_id in zip(served, queue)]
+    expected = []
+    for _, _, doc_id in sorted(entries):
+        if sizes[doc_id] / 2 <= left:
+            expected.append(doc_id)
+        left -= sizes[doc_id]
+    assert [row.doc_id for row in mix_sources(docs, settings.MIX).collect()] == expected
+
+
 def test_reruns_agree_however_the_rows_are_partitioned(spark, configure):
     counts = {"a": 50, "b": 20}
     first = plan_mix(corpus(spark, counts, 1), settings.MIX).collect()
