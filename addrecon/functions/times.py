@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: The column by which a table may be stored in folders, such as 202402 for February 2024.
+#: The column by which a scan can skip a table's older rows, such as 202402 for February 2024.
 MONTH = "create_month"
 
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
@@ -34,7 +34,7 @@ def creation_month() -> Column:
 
 
 def from_month_of(rows: DataFrame, start: datetime | None) -> DataFrame:
-    """If the rows lie in folders by month, leave those before that of ``start`` unopened."""
+    """If the rows were stored with their ``MONTH``, leave those before that of ``start`` unread."""
     if start is None or MONTH not in rows.columns:
         return rows
     return rows.where(F.col(MONTH) >= 100 * start.year + start.month)

@@ -84,18 +84,13 @@ def transacted_holdings(register: Register, settings: RunSettings) -> DataFrame:
 def auto_created_holdings(register: Register, settings: RunSettings) -> DataFrame:
     """Each new, automatically created property, once for each of its current responsibilities."""
     recent = from_month_of(register.properties, settings.window_start)
-    return holdings(recent.where(is_new_automatic(settings)), current_holders(register))
+    described = _described(recent.where(is_new_automatic(settings)))
+    return current_holders(register).join(described, "property_id")
 
 
 def holdings(properties: DataFrame, holders: DataFrame) -> DataFrame:
     """Describe the property of each row of ``holders`` by its number, status and address id."""
-    described = properties.selectExpr(
-        "property_id",
-        "nullif(property_no, '') AS property_no",
-        "IF(end_date IS NULL, 'CURRENT', 'EXPIRED') AS property_status",
-        "address_id",
-    )
-    return holders.join(described, "property_id")
+    return join_stored(holders, _described(properties), "property_id")
 
 
 def incomplete_addresses(addresses: DataFrame, suburbs: DataFrame) -> DataFrame:
@@ -163,6 +158,15 @@ def _repeated_rows(held: DataFrame, register: Register, columns: Sequence[str])
     return repeat_rows(rows.agg(F.expr("max(dealt) + sum(holders) AS copies")), "copies")
 
 
+def _described(properties: DataFrame) -> DataFrame:
+    return properties.selectExpr(
+        "property_id",
+        "nullif(property_no, '') AS property_no",
+        "IF(end_date IS NULL, 'CURRENT', 'EXPIRED') AS property_status",
+        "address_id",
+    )
+
+
 def _with_party(responsibilities: DataFrame, codes: DataFrame) -> DataFrame:
     agencies = codes.where("kind = 'agency'").selectExpr(
         "code_id AS agency_id", f"nullif(name, '') AS {PARTY}"

@@ -16,8 +16,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from addrecon.operators.bloom import rows_with_keys
 from addrecon.session import estimated_bytes
-from addrecon.sources.layout import BUCKETS
+from addrecon.sources.layout import BUCKETS, RANGES
 from addrecon.sources.scratch import stage
 
 #: The number of parts that a hot group is cut into. Parts without rows cost nothing.
@@ -81,16 +82,19 @@ def lacking(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
 
 
 def join_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Join rows to a table by its unique ``key``, without shuffling it if it lies in buckets.
+    """Join rows to a table by its unique ``key``, moving as little of it as its layout allows.
 
-    A join with buckets cannot be split, so a hot key would fill one task. Only the distinct keys
-    therefore go to the buckets, and what they find is joined to the rows in the usual way.
+    A table in buckets stays where it is. Such a join cannot be split, so a hot key would fill one
+    task. Only the distinct keys therefore go to the buckets, and what they find is joined to the
+    rows in the usual way. A table in ranges is sifted at its scan by a Bloom filter of the keys.
     """
-    buckets = stored.schema[key].metadata.get(BUCKETS)
-    if buckets is None:
+    layout = stored.schema[key].metadata
+    if rows.isStreaming or not layout.keys() & {BUCKETS, RANGES}:
         return rows.join(stored, key)
     rows = stage(rows, f"by_{key}")
-    keys = rows.select(key).distinct().repartition(buckets, key)
+    if RANGES in layout:
+        return join_summary(rows, rows_with_keys(stored, rows, key), [key])
+    keys = rows.select(key).distinct().repartition(layout[BUCKETS], key)
     return join_summary(rows, stored.join(keys, key, "left_semi"), [key])
 
 

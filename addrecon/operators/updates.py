@@ -12,6 +12,7 @@ from addrecon.functions.addresses import address_label
 from addrecon.functions.text import empty_to_null, fingerprint
 from addrecon.functions.times import moment, time_text
 from addrecon.operators.matching import VALID
+from addrecon.operators.skew import join_stored
 from addrecon.schemas import ADDRESS_VALUES
 from addrecon.settings import RunSettings
 
@@ -36,7 +37,7 @@ def revised_rows(addresses: DataFrame, updates: DataFrame, settings: RunSettings
         F.count("*").alias("updates"),
     )
     stored = addresses.select("address_id", "lot_no", "version_no")
-    return winners.join(stored, "address_id").select(
+    return join_stored(winners, stored, "address_id").select(
         "address_id",
         "lot_no",
         "winner.*",
@@ -64,7 +65,7 @@ def corrected_rows(addresses: DataFrame, updates: DataFrame, settings: RunSettin
         F.max("property_id").alias("property_id"), F.max_by(values, "property_id").alias("wanted")
     )
     stored = empty_to_null(addresses).select("address_id", values.alias("stored"))
-    outdated = winners.join(stored, "address_id").where("wanted IS DISTINCT FROM stored")
+    outdated = join_stored(winners, stored, "address_id").where("wanted IS DISTINCT FROM stored")
     return revised_rows(addresses, outdated.select("*", "wanted.*"), settings)
 
 
@@ -73,7 +74,7 @@ def change_log(addresses: DataFrame, revised: DataFrame) -> DataFrame:
     old = addresses.select("address_id", _values_as_text().alias("old_value"))
     new = revised.select("address_id", _values_as_text().alias("new_value"))
     return (
-        old.join(new, "address_id")
+        join_stored(new, old, "address_id")
         .withColumn("column_name", F.lit(list(UPDATED_COLUMNS)))
         .select("address_id", F.inline(F.arrays_zip("column_name", "old_value", "new_value")))
         .where("old_value IS DISTINCT FROM new_value")
@@ -100,7 +101,7 @@ def restored_rows(addresses: DataFrame, changes: DataFrame) -> DataFrame:
     stands = F.forall(
         "written", lambda change: now[change.column_name].eqNullSafe(change.new_value)
     )
-    untouched = addresses.join(undo, "address_id").where(stands)
+    untouched = join_stored(undo, addresses, "address_id").where(stands)
     return untouched.selectExpr(
         *(
             f"IF(map_contains_key(old, '{name}'), old['{name}']::{data_type}, {name}) AS {name}"

@@ -117,7 +117,7 @@ class AddressUpdate:
         """The values that each valid property writes."""
         return updates.valid_updates(self.decisions)
 
-    @property
+    @cached_property
     def revised_rows(self) -> DataFrame:
         """The new row of every address that the run updates."""
         return updates.revised_rows(self.register.addresses, self.updates, self.settings)
@@ -233,4 +233,5 @@ def check_out(
     if base == INITIAL:
         return register
     commit = commits.get(base)
-    return replace(register, addresses=commit.addresses, properties=commit.properties)
+    properties = commit.tables["properties"].read_with_months()
+    return replace(register, addresses=commit.addresses, properties=properties)

@@ -48,10 +48,11 @@ def publish_resolutions(job: AddressUpdate, methods: Collection[str] = METHODS)
 
     head = commits.get()
     accepted = outputs.resolutions.publish(_as_the_run_left_them(accept(), commits, run_id), name)
-    revised = updates.revised_rows(head.addresses, accepted, job.settings)
+    addresses = head.tables["addresses"].read_near(accepted)
+    revised = updates.revised_rows(addresses, accepted, job.settings)
     exceptions = outputs.exceptions.read(run_id)
     unresolved = lacking(exceptions, accepted, "property_id").select(*exceptions.columns)
-    changes = updates.change_log(head.addresses, revised)
+    changes = updates.change_log(addresses, revised)
     _file(outputs, name, {outputs.change_log: changes, outputs.unresolved: unresolved})
     commits.commit(name, "resolve", {"addresses": revised}, after=head.name)
     return accepted
@@ -110,11 +111,12 @@ def recheck_run(
     head, lookup = commits.get(), look_up(candidates, authority, ADDRESS_ATTRIBUTES)
     decisions = stage(decide(lookup, register, authority.doubts), "decisions")
     valid = _as_the_run_left_them(updates.valid_updates(decisions), commits, run_id, but=RECHECK)
-    corrected = stage(updates.corrected_rows(head.addresses, valid, settings), "corrections")
+    addresses = head.tables["addresses"].read_near(decisions)
+    corrected = stage(updates.corrected_rows(addresses, valid, settings), "corrections")
     compared = reports.compare_outcomes(candidates, previous, decisions, corrected)
     compared = outputs.rechecks.publish(compared, name)
     filed = {
-        outputs.change_log: updates.change_log(head.addresses, corrected),
+        outputs.change_log: updates.change_log(addresses, corrected),
         outputs.lapsed: reports.lapsed_repairs(compared, previous),
     }
     _file(outputs, name, filed)
@@ -132,10 +134,13 @@ def undo_run(outputs: RunOutputs, run_id: str) -> Commit:
     commits = outputs.register
     is_split, head = commits.get(run_id).writer == SPLIT, commits.get()
     logged = outputs.change_log.read(f"{run_id}_{SPLIT}" if is_split else run_id)
-    changes = {"addresses": updates.restored_rows(head.addresses, logged)}
+    addresses = head.tables["addresses"].read_near(logged)
+    changes = {"addresses": updates.restored_rows(addresses, logged)}
     if is_split:
-        standing = _as_the_run_left_them(outputs.moves.read(run_id), commits, run_id)
-        changes["properties"] = splitting.reverse_moves(head.properties, standing)
+        moves = outputs.moves.read(run_id)
+        properties = head.tables["properties"].read_near(moves)
+        standing = _as_the_run_left_them(moves, commits, run_id)
+        changes["properties"] = splitting.reverse_moves(properties, standing)
     return commits.commit(f"{run_id}_undone", "undo", changes, after=head.name)
 
 

@@ -196,7 +196,8 @@ class CommitLog:
         as_given = {table: head.tables[given] for table, given in GIVEN.items()}
         later, combined = self.since(base), {}
         for table, version in (as_given if base == INITIAL else self.get(base).tables).items():
-            back = changes_towards(version.read(), self.changes(table, later))
+            written = self.changes(table, later)
+            back = changes_towards(version.read_near(written), written)
             own = changes.get(table, back.limit(0))
             combined[table] = lacking(back, own, version.key).union(own.select(*back.columns))
         return combined

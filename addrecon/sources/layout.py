@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from addrecon.functions.times import MONTH, creation_month
 from addrecon.schemas import SCHEMAS
@@ -26,6 +27,9 @@ MONTHLY_TABLES = ("reg_property", "reg_change_event")
 #: The entry of a column's metadata that says into how many buckets it divides its table.
 BUCKETS = "buckets"
 
+#: The entry that marks the id of a table which has outgrown one file, and lies in ranges of it.
+RANGES = "ranges"
+
 #: The input that goes to one bucket or one writing task, and the most buckets that Spark allows.
 PART_BYTES = 256 * 1024 * 1024
 MAX_PARTS = 100_000
@@ -42,10 +46,7 @@ def write_laid_out(rows: DataFrame, table: str, path: str) -> None:
     if table not in (*BUCKETED_TABLES, *MONTHLY_TABLES) or rows.isEmpty():
         rows.write.parquet(path)
     elif table in BUCKETED_TABLES:
-        writer = rows.repartition(parts, key).write.bucketBy(parts, key).sortBy(key)
-        with _catalog_name(spark) as name:
-            writer.saveAsTable(name, format="parquet", path=FileSystem(spark, path).qualified(path))
-        FileSystem(spark, path).create(f"{path}/{_MARKER}{parts}")
+        write_buckets(rows, key, parts, path)
     else:
         # Ranges that end with the id cut a busy month, or one nightly load, into several tasks.
         order = (MONTH, "create_date", key)
@@ -65,17 +66,32 @@ def read_laid_out(spark: SparkSession, table: str, path: str) -> DataFrame:
     if not markers:
         return spark.read.schema(schema).parquet(path)
     folder, _, buckets = markers[0].rpartition(f"/{_MARKER}")
-    key = schema.names[0]
+    return read_buckets(spark, schema, schema.names[0], int(buckets), folder)
+
+
+def write_buckets(rows: DataFrame, key: str, buckets: int, path: str) -> None:
+    """Write rows to a new folder, as one file for each bucket of ``key``, sorted by it."""
+    spark = rows.sparkSession
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    with _catalog_name(spark) as name:
+        writer.saveAsTable(name, format="parquet", path=FileSystem(spark, path).qualified(path))
+    FileSystem(spark, path).create(f"{path}/{_MARKER}{buckets}")
+
+
+def read_buckets(
+    spark: SparkSession, schema: StructType, key: str, buckets: int, path: str
+) -> DataFrame:
+    """What ``write_buckets`` wrote, such that a join on ``key`` neither moves nor sorts it."""
     # Without this, Spark sorts the sorted buckets again.
     set_defaults(spark, {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"})
     with _catalog_name(spark) as name:
         spark.sql(
-            f"""CREATE TABLE {name} ({schema.toDDL()}) USING parquet
-                CLUSTERED BY ({key}) SORTED BY ({key}) INTO {int(buckets)} BUCKETS
+            f"""CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet
+                CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS
                 LOCATION {{folder}}""",
-            folder=folder,
+            folder=FileSystem(spark, path).qualified(path),
         )
-        return spark.table(name).withMetadata(key, {BUCKETS: int(buckets)})
+        return spark.table(name).withMetadata(key, {BUCKETS: buckets})
 
 
 @contextmanager

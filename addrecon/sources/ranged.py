@@ -2,7 +2,8 @@
 
 A version of the table is a list of files. A change writes new files for the ranges that it touches
 and shares all others with the version before, so its cost follows the change and not the table.
-The list, with one entry for about a million rows, is all that the driver holds.
+The list, with one entry for about a million rows, is all that the driver holds. It also tells a
+reader which files it need not open.
 """
 
 from __future__ import annotations
@@ -14,9 +15,11 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
+from addrecon.functions.times import MONTH, creation_month
 from addrecon.operators.skew import having, lacking
+from addrecon.sources.layout import RANGES
 
 #: The session setting for the rows of a new range, and its default. Twice as many are split.
 RANGE_ROWS_SETTING = "spark.addrecon.rangeRows"
@@ -50,7 +53,26 @@ class RangedTable:
 
     def read(self) -> DataFrame:
         """All rows of this version."""
-        return read_files(self.spark, self.schema, (f"{self.root}/{r.file}" for r in self.ranges))
+        rows = read_files(self.spark, self.schema, (f"{self.root}/{r.file}" for r in self.ranges))
+        return rows.withMetadata(self.key, {RANGES: True}) if len(self.ranges) > 1 else rows
+
+    def read_near(self, ids: DataFrame) -> DataFrame:
+        """The rows of just those ranges that any of the ``ids`` falls in. No other file is opened.
+
+        The ids may repeat or be unknown. They are read at once, so they should be stored.
+        """
+        if len(self.ranges) <= 1:
+            return self.read()
+        (numbers,) = ids.dropna(subset=self.key).agg(F.collect_set(self._range_number())).first()
+        return replace(self, ranges=tuple(self.ranges[n] for n in sorted(numbers))).read()
+
+    def read_with_months(self) -> DataFrame:
+        """All rows of a table that has a ``create_date``, with the ``MONTH`` stored beside it.
+
+        Spark hands Parquet no filter on a time without a zone. One on the month lets the scan skip
+        every file, row group and page that holds only older rows.
+        """
+        return replace(self, schema=StructType(list(self.schema)).add(MONTH, IntegerType())).read()
 
     def fill(self, rows: DataFrame, folder: str) -> RangedTable:
         """A version that holds just ``rows``, written to a new folder under the root."""
@@ -87,6 +109,8 @@ class RangedTable:
     def _store(self, rows: DataFrame, folder: str) -> tuple[IdRange, ...]:
         """Write each former ``range`` apart, so that no file reaches across one that is shared."""
         path = f"{self.root}/{folder}"
+        if "create_date" in rows.columns:
+            rows = rows.withColumn(MONTH, creation_month())
         writer = rows.sortWithinPartitions("range", self.key).write.partitionBy("range")
         writer.option("maxRecordsPerFile", 2 * self._range_rows()).parquet(path)
         ids = self.spark.read.schema(f"{self.key} long, range int").parquet(path)

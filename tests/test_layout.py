@@ -12,7 +12,7 @@ from addrecon.queries.catalog import QUERIES
 from addrecon.queries.common import DEFAULTS
 from addrecon.sources.extract import read_register
 from addrecon.sources.scratch import stage
-from tests.compare import bag, defined_rows, scans
+from tests.compare import bag, defined_rows, executed_leaves, scans
 
 
 @pytest.fixture(scope="module")
@@ -22,13 +22,6 @@ def snapshot_dir(spark, messy_dir, tmp_path_factory):
     return snapshots(spark, folder).folder()
 
 
-def executed_leaves(rows):
-    """The rows, and the stages or scans that the last stage of their plan read."""
-    found, plan = rows.collect(), rows._jdf.queryExecution().executedPlan().executedPlan().plan()
-    leaves = plan.collectLeaves()
-    return bag(found), [leaves.apply(number) for number in range(leaves.size())]
-
-
 def test_with_a_bloom_filter_the_shuffle_follows_the_matches(spark, no_broadcasts):
     wide = spark.range(60_000).selectExpr("sha2(string(id), 512)", "nullif(id DIV 2, 9) AS propid")
     wide = stage(wide, "wide")
