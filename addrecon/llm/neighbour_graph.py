@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from addrecon.llm.arrays import Texts, from_lists
-from addrecon.llm.runtime import call_kernel, map_batches, stage
+from addrecon.llm.runtime import call_kernel, map_batches, stage, stage_groups
 from addrecon.llm.training import draw
 from addrecon.llm.vectors import by_length, to_unit, usable_vector
 from addrecon.operators.skew import broadcast_if_small, join_summary
@@ -49,7 +49,8 @@ class NeighbourGraph:
 
     Attributes:
         rows: Each indexed ``vec_id`` and ``vector``, with the ``node`` that is its hash.
-        neighbourhoods: For each ``hub`` its ``members``, with the codes of their vectors.
+        neighbourhoods: For each ``hub`` its ``members``, with the codes of their vectors. They lie
+            in sorted buckets of the hub, so that a search can come to them.
     """
 
     rows: DataFrame
@@ -128,8 +129,8 @@ def build_graph(
     entrances = likely.withColumn("drawn", drawn).where(F.col("drawn") <= ENTRANCE_SIZE)
     members = _members(edges, degree).join(points, "node").select("hub", "code")
     members = members.union(entrances.select("hub", "code"))
-    neighbourhoods = members.groupBy("hub").agg(F.collect_set("code").alias("members"))
-    return NeighbourGraph(rows, stage(neighbourhoods, "neighbourhoods"))
+    codes = F.collect_set("code").alias("members")
+    return NeighbourGraph(rows, stage_groups(members, "hub", codes, "neighbourhoods"))
 
 
 def entrance() -> Column:

@@ -3,7 +3,8 @@
 Each query holds a beam of the best nodes that it has seen. In a step, all queries at once join
 the nodes that are new in their beams to those nodes' neighbourhoods, and take in any better
 members. A query stops when a step no longer improves its answer. Its best nodes are then scored
-again on the original vectors. Neither the graph nor the queries are broadcast.
+again on the original vectors. The graph stays in its buckets and the queries travel to it, so what
+a step shuffles follows the number of queries and not the size of the corpus.
 
 A fixed beam finds less as a corpus grows, so ``search_to_recall`` measures what it found against
 brute force and does more if that is too little.
@@ -38,7 +39,8 @@ from addrecon.llm.neighbour_graph import (
 from addrecon.llm.runtime import map_batches, prepare, stage
 from addrecon.llm.training import draw
 from addrecon.llm.vectors import by_length, inner_product
-from addrecon.operators.skew import having, join_summary, lacking
+from addrecon.operators.skew import broadcast_if_small, having, join_summary, lacking
+from addrecon.sources.layout import BUCKETS
 
 #: The nodes that a query keeps in view. A wider beam finds more and costs more.
 BEAM = 160
@@ -228,26 +230,52 @@ def _finalists(count: int, beam: int) -> int:
 
 def _walk(graph: NeighbourGraph, askers: DataFrame, wanted: int, beam: int) -> DataFrame:
     """The ``wanted`` best ``neighbour``s that the search finds for each asking ``node``."""
-    party = F.pmod("node", F.lit(math.ceil(max(askers.count(), 1) / PARTY_SIZE)))
+    can_crowd = askers.count() > PARTY_SIZE
     # A query that is itself in the graph also sets out from its own neighbourhood.
     hub = F.explode(F.array("node", entrance())).alias("hub")
-    visits = askers.select("code", F.expr("double('-inf') AS floor"), hub, "node")
+    frontier = askers.select("node", hub, F.expr("double('-inf') AS floor"))
     walking, arrived = None, []
     while walking is None or not walking.isEmpty():
-        visitors = F.collect_list(F.struct("code", "floor")).alias("visitors")
-        meetings = visits.groupBy("hub", party).agg(visitors).join(graph.neighbourhoods, "hub")
-        proposals = map_batches(
-            meetings.select("visitors", "members"), partial(_visit, beam=beam), PROPOSALS
-        )
+        crowds = _crowds(frontier) if can_crowd else None
+        meetings = _meetings(graph.neighbourhoods, frontier.join(askers, "node"), crowds)
+        proposals = map_batches(meetings, partial(_visit, beam=beam), PROPOSALS)
         gained = F.max(F.col("is_new") & (F.col("rank") <= wanted)).over(Window.partitionBy("node"))
         beams = stage(keep_best(proposals, beam, walking).withColumn("gained", gained), "beams")
         arrived.append(beams.where(~F.col("gained") & (F.col("rank") <= wanted)))
         walking = beams.where("gained")
         frontier = walking.where("is_new").selectExpr("node", "neighbour AS hub", "floor")
-        visits = frontier.join(askers, "node")
     return reduce(DataFrame.union, arrived).select("node", "neighbour")
 
 
+def _crowds(frontier: DataFrame) -> DataFrame | None:
+    """Each ``hub`` whose visitors make up several ``parties``, if there is any."""
+    parties = frontier.groupBy("hub").agg(F.ceil(F.count("*") / PARTY_SIZE).alias("parties"))
+    crowds = stage(parties.where("parties > 1"), "crowds")
+    return None if crowds.isEmpty() else broadcast_if_small(crowds)
+
+
+def _meetings(neighbourhoods: DataFrame, visits: DataFrame, crowds: DataFrame | None) -> DataFrame:
+    """The ``members`` of each visited neighbourhood, once for each party of its ``visitors``.
+
+    Visitors go to the bucket of their hub. A crowd would fill that one task, so there the
+    neighbourhood is sent to the parties instead.
+    """
+    buckets = neighbourhoods.schema["hub"].metadata[BUCKETS]
+    visitors = F.collect_list(F.struct("code", "floor")).alias("visitors")
+    calm = visits if crowds is None else visits.join(crowds, "hub", "left_anti")
+    calm = calm.repartition(buckets, "hub").groupBy("hub").agg(visitors)
+    in_place = neighbourhoods.join(calm.hint("merge"), "hub").select("visitors", "members")
+    if crowds is None:
+        return in_place
+    parties = visits.join(crowds, "hub").withColumn("party", F.pmod("node", "parties"))
+    parties = parties.repartition(buckets, "hub", "party").groupBy("hub", "party").agg(visitors)
+    sent = neighbourhoods.join(crowds, "hub").selectExpr(
+        "hub", "explode(sequence(0L, parties - 1)) AS party", "members"
+    )
+    sent = parties.join(sent.hint("merge"), ["hub", "party"])
+    return in_place.union(sent.select(*in_place.columns))
+
+
 def _visit(batch: pa.RecordBatch, beam: int) -> Iterator[pa.RecordBatch]:
     for alike in Codes.apart(batch, pc.list_element(batch["members"], 0)):
         yield _visit_alike(alike, beam)

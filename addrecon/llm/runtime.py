@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from addrecon.llm.arrays import Texts
 from addrecon.session import JOB_SETTINGS, overridden, set_defaults
-from addrecon.sources import scratch
+from addrecon.sources import layout, scratch
 from addrecon.sources.shipping import ship_package
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def prepare(spark: SparkSession) -> None:
     """Give the session the defaults that it left unset, and its executors this package."""
@@ -23,11 +25,26 @@ def prepare(spark: SparkSession) -> None:
 
 def stage(rows: DataFrame, name: str) -> DataFrame:
     """Store ``rows`` in the shared folder, and let Spark release the shuffles that made them."""
-    release = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with overridden(rows.sparkSession, release):
+    with overridden(rows.sparkSession, _RELEASE_SHUFFLES):
         return scratch.stage(rows, name)
 
 
+def stage_groups(rows: DataFrame, key: str, aggregate: Column, name: str) -> DataFrame:
+    """Group ``rows`` by ``key`` and stage them in sorted buckets of it, in a single shuffle."""
+    spark = rows.sparkSession
+    buckets = min(shuffle_partitions(spark), layout.MAX_PARTS)
+    groups = rows.repartition(buckets, key).groupBy(key).agg(aggregate)
+    path = scratch.scratch_folder(spark, name)
+    with overridden(spark, _RELEASE_SHUFFLES):
+        layout.write_buckets(groups, key, buckets, path)
+    return layout.read_buckets(spark, groups.schema, key, buckets, path)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session deals a shuffle to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def utf8(text: str = "text") -> Column:
     """The bytes of a text column. Null is empty."""
     return F.coalesce(F.col(text), F.lit("")).cast("binary")

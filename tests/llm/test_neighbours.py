@@ -1,11 +1,12 @@
 """The graph search finds what brute force finds."""
 
+import re
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from addrecon.llm import neighbour_graph, queries
+from addrecon.llm import neighbour_graph, neighbour_search, queries
 from addrecon.llm.neighbour_graph import DEGREE, build_graph
 from addrecon.llm.neighbour_search import BEAM, measure_recall, nearest_neighbours, search_to_recall
 from tests.llm.corpora import embeddings, unusable_vectors
@@ -75,6 +76,40 @@ def test_a_recall_that_the_graph_cannot_give_is_made_up_for(spark):
     assert sorted(search.neighbours.collect())[:3] == [(0, 1, 1, 1), (0, 2, 2, 1), (1, 1, 4, 5)]
 
 
+@pytest.fixture(scope="module")
+def small_index(spark):
+    vectors = np.random.default_rng(4).normal(size=(400, 8))
+    table = embeddings(spark, [(n, vector, 1) for n, vector in enumerate(vectors)])
+    return vectors, build_graph(table, passes=0), table.where("vec_id % 4 = 0")
+
+
+def test_a_step_neither_shuffles_nor_sorts_the_graph(small_index, plans):
+    _, graph, asking = small_index
+    nearest_neighbours(graph, asking, 5, beam=11)
+    steps = [plan for plan in plans if "/neighbourhoods-" in plan]
+    assert len(steps) > 1
+    for plan in steps:
+        above, _ = plan.split("/neighbourhoods-")
+        below_join = above.rpartition("SortMergeJoin")[2]
+        assert "Bucketed: true" in below_join and not re.search(r"Exchange|Sort \[", below_join)
+
+
+def test_crowds_are_split_into_parties_and_find_the_same(small_index, monkeypatch):
+    vectors, graph, asking = small_index
+    together = sorted(nearest_neighbours(graph, asking, 5, beam=11).collect())
+    meet, largest = neighbour_search._meetings, []
+
+    def measured(*arguments):
+        meetings = meet(*arguments)
+        largest.append(meetings.selectExpr("max(size(visitors))").first()[0])
+        return meetings
+
+    monkeypatch.setattr(neighbour_search, "PARTY_SIZE", 8)
+    monkeypatch.setattr(neighbour_search, "_meetings", measured)
+    assert sorted(nearest_neighbours(graph, asking, 5, beam=11).collect()) == together
+    assert max(largest) <= 16 and recall(vectors, together, 5) > 0.95
+
+
 def test_any_of_tied_rows_counts_as_found(spark):
     table = embeddings(spark, [(n, [0.1, 0.7], 1) for n in range(50)] + [(50, [0.1, 0.6], 1)])
     found = spark.createDataFrame([(1, 49, 0.5), (1, 50, 0.43)], ["query_id", "vec_id", "score"])
