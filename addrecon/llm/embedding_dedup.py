@@ -4,35 +4,45 @@ Unit vectors are rotated so that the leading dimensions hold the most energy. A
 summed a few dimensions at a time. What the remaining dimensions can add is at most the product of
 the two remaining norms, so a pair is dropped as soon as it cannot reach the threshold.
 
-The result is exact. Equal vectors are compared once. Each label is cut into blocks along the first
-component, a task compares two blocks, and blocks too far apart on that component never meet. A
-task returns counts and a spanning forest, never its pairs. If no direction sets a label's vectors
-apart, the number of its tiles still grows with the square of its size.
+The result is exact. Equal vectors are compared once. Each label is cut into *blocks* along a curve
+through its leading components, and two blocks make a *tile* only if boxes around them are within
+reach of each other. That is decided before any vector moves. A run of blocks is a *panel*, and all
+tiles between two panels are one *meeting*, to which each of their blocks is sent just once. It
+returns counts and a spanning forest, never its pairs. If no direction sets a label's vectors apart,
+the number of its tiles still grows with the square of its size.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from addrecon.llm.arrays import unite
+from addrecon.llm.arrays import to_lists, to_struct, unite
 from addrecon.llm.prefix_sums import with_prefix_sums
-from addrecon.llm.runtime import call_kernel, map_batches, prepare, stage
+from addrecon.llm.runtime import call_kernel, prepare, shuffle_partitions, stage
 from addrecon.llm.vectors import by_length, common_dimension, to_matrix, to_unit, usable_vector
 from addrecon.operators.graphs import connected_components
-from addrecon.operators.skew import join_summary
+from addrecon.operators.skew import broadcast_if_small, join_summary
 
 #: A block holds at most this many numbers, which take 2 MB.
 BLOCK_NUMBERS = 256 * 1024
 
+#: A label is cut into this many panels, or into more if they would exceed this many blocks.
+PANELS, PANEL_BLOCKS = 4, 32
+
+#: The leading components that the curve runs through, and the bits that it takes of each.
+CURVE_AXES, CURVE_BITS = 7, 9
+
+#: The most boxes around one block. Each bounds so many leading components, and the others' norm.
+BOXES, BOX_AXES = 8, 64
+
 #: The bound is tested after each of this many equal parts of the dimensions.
 PARTS = 4
 
@@ -62,19 +72,13 @@ def embedding_groups(rows: DataFrame, threshold: float, block_size: int | None =
     )
     distinct = stage(distinct, "distinct")
     axes = principal_axes(distinct, common_dimension(distinct))
-
-    def along_first_axis(vectors: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in vectors:
-            heights = np.empty(len(batch))
-            for positions, matrix in by_length(batch):
-                heights[positions] = _rotated(matrix, axes[:, :1])[:, 0]
-            yield pa.array(heights)
-
-    placed = distinct.withColumn("height", call_kernel(along_first_axis, "double", F.col("vector")))
-    points = stage(with_prefix_sums(placed, ["label", "height", "vector"], node=F.lit(1)), "points")
-    tiles = _tiles(points, threshold, block_size)
-    compare = partial(_compare_tiles, axes=axes, threshold=threshold)
-    found = stage(map_batches(tiles, compare, "node long, links long, root long"), "links")
+    placed = distinct.withColumn("cell", _cell(axes))
+    points = stage(with_prefix_sums(placed, ["label", "cell", "vector"], node=F.lit(1)), "points")
+    blocks = _blocks(points, axes, block_size)
+    found = _deliveries(blocks, _tiles(blocks, threshold)).mapInArrow(
+        partial(_hold_meetings, axes=axes, threshold=threshold), "node long, links long, root long"
+    )
+    found = stage(found, "links")
 
     components = connected_components(
         found.where("node <> root").selectExpr("node AS a", "root AS b")
@@ -122,28 +126,131 @@ def _rotated(vectors: np.ndarray, axes: np.ndarray) -> np.ndarray:
     return unit @ axes if unit.shape[1] == len(axes) else unit
 
 
-def _tiles(points: DataFrame, threshold: float, block_size: int | None) -> DataFrame:
-    """The members of each two blocks, ``first`` and ``second``, that may hold a link."""
+def _cell(axes: np.ndarray) -> Column:
+    """A ``vector``'s place on a Z-order curve through the leading components.
+
+    Zero lies a third of the way into a cell of every size, so an axis is not cut until the cells
+    are as small as the spread along it.
+    """
+
+    def kernel(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for vectors in arrays:
+            cells = np.zeros(len(vectors), np.int64)
+            for positions, matrix in by_length(vectors):
+                leading = _rotated(matrix, axes[:, :CURVE_AXES])[:, :CURVE_AXES]
+                steps = ((leading + 1) / 3 * 2**CURVE_BITS).astype(np.int64)
+                weights = 1 << np.arange(steps.shape[1])[::-1]
+                for bit in range(CURVE_BITS):
+                    cells[positions] |= ((steps >> bit & 1) @ weights) << (bit * CURVE_AXES)
+            yield pa.array(cells)
+
+    return call_kernel(kernel, "long", F.col("vector"))
+
+
+def _blocks(points: DataFrame, axes: np.ndarray, block_size: int | None) -> DataFrame:
+    """The staged ``members`` and ``boxes`` of each ``block`` of each ``label``."""
     size = block_size or f"greatest(1, {BLOCK_NUMBERS} DIV greatest(size(vector), 64))"
     blocks = points.groupBy("label", F.expr(f"node DIV {size} AS block")).agg(
-        F.min("height").alias("low"),
-        F.max("height").alias("high"),
-        F.collect_list(F.struct("node", "copies", "vector")).alias("members"),
+        F.collect_list(F.struct("node", "copies", "vector")).alias("members")
     )
-    blocks = stage(blocks, "blocks")
-    last = blocks.groupBy("label").agg(F.max("block").alias("last"))
-    # Unit vectors with this cosine are no farther apart than this, along any axis.
-    reach = math.sqrt(max(0.0, 2 - 2 * threshold) + SLACK)
-    pairs = (
-        join_summary(blocks.drop("members"), last, ["label"])
-        .selectExpr("label", "block AS earlier", "high", "explode(sequence(block, last)) AS block")
-        .join(blocks.select("label", "block", "low"), ["label", "block"])
-        .where(F.col("low") - F.col("high") <= reach)
+    return stage(blocks.withColumn("boxes", _boxes(axes)), "blocks")
+
+
+def _boxes(axes: np.ndarray) -> Column:
+    """Boxes around the ``members``: bounds of their leading components and their remaining norm.
+
+    One box around several clusters would also hold the space between them. So the members are
+    first grouped around a few of them, each the farthest from those before (Gonzalez, 1985).
+    """
+
+    def around(outlines: np.ndarray) -> list[dict[str, np.ndarray]]:
+        group, gaps = np.zeros(len(outlines), int), np.full(len(outlines), np.inf)
+        for number in range(BOXES):
+            distances = np.linalg.norm(outlines - outlines[gaps.argmax()], axis=1)
+            group[distances < gaps] = number
+            gaps = np.minimum(gaps, distances)
+        parts = (outlines[group == number] for number in np.unique(group))
+        return [{"low": part.min(axis=0), "high": part.max(axis=0)} for part in parts]
+
+    def kernel(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        box = pa.struct(dict.fromkeys(("low", "high"), pa.list_(pa.float64())))
+        for vectors in (block.values for blocks in arrays for block in blocks):
+            leading, rest = np.hsplit(_rotated(to_matrix(vectors), axes), [BOX_AXES])
+            outlines = np.column_stack([leading, np.linalg.norm(rest, axis=1)])
+            yield pa.array([around(outlines)], pa.list_(box))
+
+    boxes = "array<struct<low: array<double>, high: array<double>>>"
+    return call_kernel(kernel, boxes, F.col("members.vector"))
+
+
+def _tiles(blocks: DataFrame, threshold: float) -> DataFrame:
+    """Each ``block`` with every ``partner`` up to itself that has a box within reach of its own.
+
+    Tiles between the same two panels have the same ``meeting``.
+    """
+    extents = blocks.groupBy("label").agg(
+        F.min("block").alias("first"),
+        F.max("block").alias("last"),
+        F.expr(f"least(ceil(count(*) / {PANELS}), {PANEL_BLOCKS}) AS width"),
+    )
+    panels = (
+        join_summary(blocks.select("label", "block", F.inline("boxes")), extents, ["label"])
+        .groupBy("label", F.expr("(block - first) DIV width AS panel"))
+        .agg(
+            F.expr("max((last - first) DIV width) AS last"),
+            F.expr("collect_list(struct(block, low, high)) AS boxes"),
+        )
+    )
+    pairs = panels.selectExpr(
+        "label", "panel AS earlier", "boxes AS others", "explode(sequence(panel, last)) AS panel"
+    ).join(panels.hint("merge"), ["label", "panel"])
+    return pairs.withColumn("tiles", _within_reach(threshold)).selectExpr(
+        "label", "struct(earlier, panel) AS meeting", "inline(tiles)"
+    )
+
+
+def _within_reach(threshold: float) -> Column:
+    """The tiles between two panels, from the ``boxes`` of the later one and the ``others``."""
+    # The squared distance of two unit vectors is two less twice their cosine.
+    reach = 2 - 2 * threshold + SLACK
+
+    def unpacked(boxes: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        block, low, high = boxes.values.flatten()
+        return block.to_numpy(), to_matrix(low), to_matrix(high)
+
+    def kernel(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for panels in (panels for batch in batches for panels in zip(*batch)):
+            (block, low, high), (partner, other_low, other_high) = map(unpacked, panels)
+            gaps = np.maximum(low[:, None] - other_high, other_low - high[:, None]).clip(0)
+            i, j = np.nonzero((np.vecdot(gaps, gaps) <= reach) & (partner <= block[:, None]))
+            block, partner = np.unique([block[i], partner[j]], axis=1)
+            yield to_lists(to_struct(block=block, partner=partner), [0, len(block)])
+
+    tiles = "array<struct<block: long, partner: long>>"
+    return call_kernel(kernel, tiles, F.col("boxes"), F.col("others"))
+
+
+def _deliveries(blocks: DataFrame, tiles: DataFrame) -> DataFrame:
+    """The blocks of each meeting in order, with their ``partners`` and whether each ``is_partner``.
+
+    A meeting has at most two panels, however large its label is.
+    """
+    both_ends = "inline(array(struct(block, partner), struct(partner AS block, NULL AS partner)))"
+    wanted = (
+        tiles.selectExpr("label", "meeting", both_ends)
+        .groupBy("label", "meeting", "block")
+        .agg(
+            F.collect_list("partner").alias("partners"),
+            F.bool_or(F.isnull("partner")).alias("is_partner"),
+        )
+    )
+    return (
+        blocks.join(broadcast_if_small(stage(wanted, "deliveries")), ["label", "block"])
+        .withColumn("meeting", F.expr("binary(string(struct(label, meeting)))"))
+        .select("meeting", "block", "partners", "is_partner", "members")
+        .repartition(shuffle_partitions(blocks.sparkSession), "meeting")
+        .sortWithinPartitions("meeting", "block")
     )
-    first = blocks.selectExpr("label", "block AS earlier", "members AS first")
-    second = blocks.selectExpr("label", "block", "members AS second")
-    tiles = pairs.join(first, ["label", "earlier"]).join(second, ["label", "block"])
-    return tiles.select("first", "second")
 
 
 @dataclass(frozen=True)
@@ -193,18 +300,33 @@ class _Block:
             yield i[linked], j[linked]
 
 
-def _compare_tiles(
-    batch: pa.RecordBatch, axes: np.ndarray, threshold: float
+def _hold_meetings(
+    batches: Iterator[pa.RecordBatch], axes: np.ndarray, threshold: float
 ) -> Iterator[pa.RecordBatch]:
-    for first, second in zip(batch["first"], batch["second"]):
-        first, second = _Block.of(first.values, axes), _Block.of(second.values, axes)
-        nodes = np.concatenate([first.nodes, second.nodes])
-        links, parent = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-        for i, j in first.links(second, threshold):
-            np.add.at(links, i, second.copies[j])
-            np.add.at(links, len(first.nodes) + j, first.copies[i])
-            unite(parent, i, len(first.nodes) + j)
-        found = np.flatnonzero(links)
-        yield pa.record_batch(
-            {"node": nodes[found], "links": links[found], "root": nodes[parent[found]]}
-        )
+    deliveries = (delivery for batch in batches for delivery in batch.to_struct_array())
+    for _, own in groupby(deliveries, lambda delivery: delivery["meeting"].as_py()):
+        yield _meet(own, axes, threshold)
+
+
+def _meet(
+    deliveries: Iterable[pa.StructScalar], axes: np.ndarray, threshold: float
+) -> pa.RecordBatch:
+    """Each linked node's ``links`` and ``root`` in one meeting. Only partners stay in memory."""
+    held, nodes = {}, []
+    links, parent = np.empty(0, np.int64), np.empty(0, np.int64)
+    for delivery in deliveries:
+        block, start = _Block.of(delivery["members"].values, axes), len(links)
+        nodes.append(block.nodes)
+        links = np.pad(links, (0, len(block.nodes)))
+        parent = np.append(parent, np.arange(start, len(links)))
+        if delivery["is_partner"].as_py():
+            held[delivery["block"].as_py()] = block, start
+        for partner, at in map(held.get, delivery["partners"].as_py()):
+            for i, j in partner.links(block, threshold):
+                np.add.at(links, at + i, block.copies[j])
+                np.add.at(links, start + j, partner.copies[i])
+                unite(parent, at + i, start + j)
+    nodes, found = np.concatenate(nodes), np.flatnonzero(links)
+    return pa.record_batch(
+        {"node": nodes[found], "links": links[found], "root": nodes[parent[found]]}
+    )

@@ -51,11 +51,52 @@ def test_axes_come_in_order_of_energy(spark):
     assert np.abs(principal_axes(rows, 3)).argmax(axis=0).tolist() == [1, 2, 0]
 
 
-def test_blocks_far_apart_on_the_first_axis_make_no_tile(spark):
-    points = spark.range(10).selectExpr(
-        "id AS node", "1 AS label", "id / 5 AS height", "1L AS copies", "array(1.0D) AS vector"
+@pytest.mark.parametrize("corner", ["array(id / 5, 0D)", "array(0D, id / 10, id / 10, id / 7)"])
+def test_blocks_whose_boxes_are_far_apart_make_no_tile(spark, corner):
+    blocks = spark.range(10).selectExpr(
+        "1 AS label", "id AS block", f"array(struct({corner} AS low, {corner} AS high)) AS boxes"
     )
-    assert embedding_dedup._tiles(points, 0.93, block_size=1).count() == 10 + 9
+    assert embedding_dedup._tiles(blocks, 0.93).count() == 10 + 9
+
+
+@pytest.fixture
+def traffic(monkeypatch):
+    """For each search, its blocks, its tiles, the blocks sent, and the most sent to one meeting."""
+    deliver, counts = embedding_dedup._deliveries, []
+
+    def counted(blocks, tiles):
+        deliveries = deliver(blocks, tiles)
+        sent = Counter(deliveries.select("meeting").collect())
+        counts.append((blocks.count(), tiles.count(), sent.total(), max(sent.values())))
+        return deliveries
+
+    monkeypatch.setattr(embedding_dedup, "_deliveries", counted)
+    return counts
+
+
+def check_one_label(spark, vectors, block_size):
+    table = embeddings(spark, [(n, vector, 1) for n, vector in enumerate(vectors)])
+    found = embedding_groups(table, 0.93, block_size).collect()
+    assert sorted(found) == plain_groups(vectors, np.ones(len(vectors)), 0.93)
+
+
+def test_tiles_share_their_blocks_where_no_box_helps(spark, traffic):
+    vectors = np.random.default_rng(0).normal(size=(800, 80))
+    vectors[400:] = vectors[:400] + 0.4 * vectors[400:]
+    check_one_label(spark, vectors, block_size=40)
+    ((blocks, tiles, sent, largest),) = traffic
+    assert tiles > 200 and (blocks, sent, largest) == (20, embedding_dedup.PANELS * 20, 10)
+
+
+def test_a_block_of_a_clustered_label_is_sent_only_a_few_times(spark, traffic, monkeypatch):
+    # Narrow panels leave the saving to the boxes, as in a very large label.
+    monkeypatch.setattr(embedding_dedup, "PANEL_BLOCKS", 4)
+    rng = np.random.default_rng(1)
+    for clusters in (10, 40):
+        centres = np.repeat(rng.normal(size=(clusters, 32)), rng.integers(50, 90, clusters), axis=0)
+        check_one_label(spark, centres + 0.05 * rng.normal(size=centres.shape), block_size=20)
+    for blocks, tiles, sent, largest in traffic:
+        assert sent < 3 * blocks and tiles < 4 * blocks and largest <= 8
 
 
 def test_query_equals_brute_force(spark, sample_dir):
