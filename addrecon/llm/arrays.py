@@ -54,6 +54,16 @@ class Texts:
             offsets = self.offsets[first : last + 1]
             yield Texts(self.data[offsets[0] : offsets[-1]], offsets - offsets[0])
 
+    def window(self, start: int, size: int) -> Texts:
+        """The part of each text that lies in ``size`` bytes of the data from ``start`` on.
+
+        The window is stretched to the end of a character that it would cut.
+        """
+        end = min(start + size, len(self.data))
+        while end < len(self.data) and self.data[end] & 0xC0 == 0x80:
+            end += 1
+        return Texts(self.data[start:end], np.clip(self.offsets, start, end) - start)
+
     def translated(self, table: bytes) -> Texts:
         """The texts with each byte replaced by its entry in ``table``."""
         return Texts(np.frombuffer(self.data.tobytes().translate(table), np.uint8), self.offsets)

@@ -26,6 +26,9 @@ from addrecon.llm.runtime import call_kernel, valid_utf8, with_fields
 #: Pieces up to this many bytes are merged side by side, at one merge each for a pass over them all.
 SHORT_PIECE = 48
 
+#: The tokens that are turned back into bytes at a time.
+SPELLED_TOKENS = 1024 * 1024
+
 _NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -35,7 +38,7 @@ class Vocabulary:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         by_rank = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.large_binary())
-        self.token_lengths = pc.binary_length(self.tokens).fill_null(0).to_numpy()
+        self.token_lengths = pc.binary_length(self.tokens).fill_null(0).cast(pa.int32()).to_numpy()
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int64)
         self._merges = {
             ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
@@ -63,11 +66,15 @@ class Vocabulary:
     def spell(self, lists: pa.Array) -> pa.Array:
         """The bytes that each list of token ids stands for."""
         ids, offsets = from_lists(lists)
-        spelled = self.tokens.take(ids)
-        if spelled.null_count:
-            raise ValueError("a token id is null or not in the vocabulary")
-        parts = Texts.from_arrow(spelled)
-        return Texts(parts.data, parts.offsets[offsets]).to_arrow().cast(pa.binary())
+        data, cuts = bytearray(), np.zeros_like(offsets)
+        for start in range(0, len(ids), SPELLED_TOKENS):
+            spelled = self.tokens.take(ids[start : start + SPELLED_TOKENS])
+            if spelled.null_count:
+                raise ValueError("a token id is null or not in the vocabulary")
+            parts = Texts.from_arrow(spelled)
+            data.extend(parts.data)
+            cuts += parts.offsets.take(offsets - start, mode="clip")
+        return Texts(np.frombuffer(data, np.uint8), cuts).to_arrow().cast(pa.binary())
 
     def _merge_together(
         self, piece: np.ndarray, ids: np.ndarray
@@ -123,34 +130,40 @@ def read_vocabulary(path: str) -> Vocabulary:
     return Vocabulary({b64decode(token): int(rank) for token, rank in lines})
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, verify: bool = False, window: int = LOOKUP_BYTES
+) -> DataFrame:
     """Add the ``token_ids`` of each ``text``, and in ``token_ends`` the byte after each token.
 
     A null or empty text has no tokens. Names of special tokens are ordinary text, and bytes that
     are not UTF-8 are read as U+FFFD. Every row is kept, repeated or not, with its other columns;
-    columns named like the new ones are replaced. Memory follows the longest single text.
+    columns named like the new ones are replaced.
+
+    Texts are cut and merged ``window`` bytes at a time, which does not change the result. Beside a
+    text and its tokens, a worker holds only that window, or else the longest unbroken piece.
 
     With ``verify``, the ids are decoded at once, and ``round_trips`` says if that gave the text.
     """
     pretokenizer = Pretokenizer()
 
+    def tokens_of(texts: Texts, cache: PieceCache) -> pa.Array:
+        looked_up = (cache.lookup(pieces)[0] for pieces in pretokenizer.pieces(texts, window))
+        ids = np.concatenate([np.empty(0, np.int32), *looked_up])
+        starts, ends = texts.offsets.astype(np.int32), vocabulary.token_lengths[ids]
+        offsets = np.searchsorted(np.cumsum(ends, dtype=np.int32, out=ends), starts, "right")
+        # The first text starts at zero, and a long one is always the first of its group.
+        ends[offsets[1] :] -= np.repeat(starts[1:-1], np.diff(offsets[1:]))
+        fields = {"token_ids": to_lists(ids, offsets), "token_ends": to_lists(ends, offsets)}
+        if verify:
+            decoded = vocabulary.spell(fields["token_ids"])
+            fields["round_trips"] = pc.equal(decoded, texts.to_arrow())
+        return to_struct(**fields)
+
     def kernel(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         cache = PieceCache(vocabulary.merge)
         for array in arrays:
-            for texts in Texts.from_arrow(array).groups(LOOKUP_BYTES):
-                cuts = np.append(pretokenizer.piece_starts(texts), len(texts.data))
-                ids, piece_offsets = cache.lookup(Texts(texts.data, cuts))
-                offsets = piece_offsets[np.searchsorted(cuts, texts.offsets)]
-                ends = vocabulary.token_lengths.take(ids).cumsum()
-                ends -= np.repeat(texts.offsets[:-1], np.diff(offsets))
-                fields = {
-                    "token_ids": to_lists(ids, offsets),
-                    "token_ends": to_lists(ends.astype(np.int32), offsets),
-                }
-                if verify:
-                    decoded = vocabulary.spell(fields["token_ids"])
-                    fields["round_trips"] = pc.equal(decoded, texts.to_arrow())
-                yield to_struct(**fields)
+            for texts in Texts.from_arrow(array).groups(window):
+                yield tokens_of(texts, cache)
 
     result = "token_ids array<int>, token_ends array<int>"
     if verify:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from addrecon.llm.arrays import Texts
+from addrecon.llm.arrays import GROUP_BYTES, Texts
 
 
 @cache
@@ -23,6 +23,18 @@ def letters_and_numbers() -> tuple[np.ndarray, np.ndarray]:
     return np.asarray(pc.utf8_is_alpha(characters)), np.asarray(pc.utf8_is_numeric(characters))
 
 
+def has_letter(texts: Texts, size: int = GROUP_BYTES) -> np.ndarray:
+    """Whether each valid UTF-8 text has a letter. About ``size`` bytes are decoded at a time."""
+    found, start = np.zeros(len(texts), bool), 0
+    while start < len(texts.data) and not found.all():
+        window = texts.window(start, size)
+        points, positions = window.code_points()
+        letters = positions[letters_and_numbers()[0].take(points)]
+        found |= np.diff(np.searchsorted(letters, window.offsets)) > 0
+        start += len(window.data)
+    return found
+
+
 def lower_case(texts: Texts) -> Texts:
     """Valid UTF-8 texts with every letter in lower case."""
     return Texts.from_arrow(pc.utf8_lower(texts.to_arrow().cast(pa.large_string())))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from addrecon.llm.arrays import Texts, owners, ranges, to_struct
-from addrecon.llm.characters import letters_and_numbers, lower_case
+from addrecon.llm.characters import has_letter, lower_case
 from addrecon.llm.gru import PAD, BiGRU
 from addrecon.llm.runtime import map_texts, valid_utf8, with_fields
 from addrecon.llm.training import Adam, draw
@@ -59,10 +59,8 @@ class LanguageModel:
             by_position = self.network.probabilities(symbols) * (symbols != PAD)[:, None]
             np.add.at(pooled, text[part], by_position.sum(axis=0).T)
 
-        points, positions = texts.code_points()
-        letters = positions[letters_and_numbers()[0].take(points)]
-        has_letter = np.diff(np.searchsorted(letters, texts.offsets)) > 0
-        names = np.where(has_letter, np.array(self.languages)[pooled.argmax(axis=1)], UNDETERMINED)
+        likeliest = np.array(self.languages)[pooled.argmax(axis=1)]
+        names = np.where(has_letter(texts), likeliest, UNDETERMINED)
         scores = pooled.max(axis=1) / np.maximum(pooled.sum(axis=1), 1)
         return to_struct(lang_pred=names, score=np.where(names == UNDETERMINED, 0, scores))
 

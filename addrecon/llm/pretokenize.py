@@ -11,6 +11,7 @@ every character at once (Mytkowicz et al., "Data-parallel finite-state machines"
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from enum import IntEnum
 
 import numpy as np
@@ -27,6 +28,9 @@ WHITE_SPACE = (
 #: What may follow an apostrophe to make a piece of its own.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
+#: Whether a character opens a piece depends on no more than it and the next two, in bytes.
+LOOKAHEAD_BYTES = 12
+
 
 class Kind(IntEnum):
     """The class of a character. The last four also depend on the characters after it."""
@@ -98,6 +102,24 @@ class Pretokenizer:
         self.is_constant = np.array([len(set(function)) == 1 for function in functions])
         self.outcome = np.array([function[State.CLOSED] for function in functions], np.uint8)
 
+    def pieces(self, texts: Texts, size: int) -> Iterator[Texts]:
+        """All pieces of the texts in order, about ``size`` bytes of them at a time.
+
+        The pattern never looks back, so each window starts afresh at the last piece that the one
+        before was sure of. A window grows only while it holds no whole piece.
+        """
+        start, reach = 0, size
+        while start < len(texts.data):
+            window = texts.window(start, reach)
+            cuts = np.append(self.piece_starts(window), len(window.data))
+            if start + len(window.data) < len(texts.data):
+                cuts = cuts[cuts <= len(window.data) - LOOKAHEAD_BYTES]
+            if len(cuts) > 1:
+                yield Texts(window.data[: cuts[-1]], cuts)
+                start, reach = start + cuts[-1], size
+            else:
+                reach *= 2
+
     def piece_starts(self, texts: Texts) -> np.ndarray:
         """The position in ``texts.data`` of the first byte of every piece."""
         points, positions = texts.code_points()

@@ -9,6 +9,7 @@ the trees of its own shards. Tasks pass on a spanning forest of their matches, n
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, repeat
@@ -21,6 +22,7 @@ from xxhash import xxh64_intdigest
 
 from addrecon.llm.arrays import (
     FOLD_ASCII,
+    GROUP_BYTES,
     SPACE,
     Texts,
     offsets_of,
@@ -46,6 +48,8 @@ TREE_SIZE = 2048
 #: Shingles are hashed and counted this many at a time, however long the text.
 SHINGLES_AT_ONCE = 50_000
 
+_WHITE_SPACE = re.compile(rb"\s")
+
 
 def fingerprint(shingle_words: int = 3) -> Column:
     """The SimHash of the column ``text``, as a signed 64-bit number.
@@ -137,7 +141,28 @@ def _first_rows(groups: DataFrame) -> DataFrame:
     return groups.groupBy("component").agg(F.min("first").alias("first"))
 
 
-def _fingerprints(texts: Texts, shingle_words: int) -> pa.Array:
+def _fingerprints(texts: Texts, shingle_words: int, size: int = GROUP_BYTES) -> pa.Array:
+    is_long = len(texts) == 1 and len(texts.data) > size
+    parts = _stretches(texts.data, shingle_words, size) if is_long else [texts]
+    majorities = sum(_majorities(part, shingle_words) for part in parts)
+    return pa.array(np.packbits(majorities > 0).view("<i8"))
+
+
+def _stretches(text: np.ndarray, shingle_words: int, size: int) -> Iterator[Texts]:
+    """One text in overlapping stretches of about ``size`` bytes. Each shingle is in exactly one."""
+    words, start, is_first = [], 0, True
+    while start < len(text):
+        gap = _WHITE_SPACE.search(text, start + size)
+        end = gap.start() if gap else len(text)
+        words += text[start:end].tobytes().split()
+        if len(words) >= shingle_words or (is_first and end == len(text)):
+            yield Texts.from_arrow(pa.array([b" ".join(words)]))
+            words, is_first = words[len(words) - shingle_words + 1 :], False
+        start = end
+
+
+def _majorities(texts: Texts, shingle_words: int) -> np.ndarray:
+    """By text and bit, the shingles whose hash has the bit less those whose hash lacks it."""
     # With one space after every word, a shingle is a slice of the data.
     spaced = np.insert(texts.translated(FOLD_ASCII).data, texts.offsets[1:], SPACE)
     in_word = spaced != SPACE
@@ -162,7 +187,7 @@ def _fingerprints(texts: Texts, shingle_words: int) -> pa.Array:
         firsts = run_starts(text[part])
         counted = np.add.reduceat(bits.view(np.uint64).reshape(-1, 16), firsts)
         votes[text[part][firsts]] += counted.view(np.uint16)
-    return pa.array(np.packbits(2 * votes > shingles[:, None]).view("<i8"))
+    return 2 * votes - shingles[:, None]
 
 
 def _unsigned(fingerprints: pa.ListScalar) -> np.ndarray:

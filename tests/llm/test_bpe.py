@@ -45,6 +45,24 @@ def test_pieces_are_the_matches_of_the_pattern():
     assert pieces == [piece for text in texts for piece in regex.findall(PATTERN, text)]
 
 
+@pytest.mark.parametrize("size", [1, 13, 16, 50])
+def test_pieces_do_not_depend_on_the_window(size):
+    rng = random.Random(size)
+    parts = [*"'srel1 \n.é漢🙂\u3000", "'re", "'ll", "   ", "x" * 70, " " * 70]
+    texts = ["".join(rng.choices(parts, k=rng.choice([0, 3, 400]))) for _ in range(40)]
+    windows = list(Pretokenizer().pieces(Texts.from_arrow(pa.array(texts)), size))
+    pieces = [piece.decode() for window in windows for piece in window.to_arrow().to_pylist()]
+    assert pieces == [piece for text in texts for piece in regex.findall(PATTERN, text)]
+    assert all(len(window.data) <= size + 2 * (window.lengths[0] + 16) for window in windows)
+
+
+def test_bytes_do_not_depend_on_how_many_tokens_are_spelled_at_once(vocabulary, monkeypatch):
+    lists = pa.array([[], [300, 5, 7000], None, list(range(500, 520)), [9], []])
+    whole = vocabulary.spell(lists)
+    monkeypatch.setattr(bpe, "SPELLED_TOKENS", 2)
+    assert vocabulary.spell(lists) == whole
+
+
 @pytest.mark.parametrize(
     "kind, pattern", [(Kind.LETTER, r"\p{L}"), (Kind.NUMBER, r"\p{N}"), (Kind.WHITE, r"\s")]
 )
@@ -68,10 +86,11 @@ def test_a_full_cache_gives_the_same_ids(vocabulary, library):
         ] == library.encode_ordinary_batch(words)
 
 
-def test_odd_rows_round_trip_with_their_offsets(spark, vocabulary, library):
+@pytest.mark.parametrize("window", [1000, bpe.LOOKUP_BYTES])
+def test_odd_rows_round_trip_with_their_offsets(spark, vocabulary, library, window):
     rows = [*odd_rows(), (9, "it's <|endoftext|> we'll  \n 'd")]
     docs = with_clashing_columns(documents(spark, rows)).selectExpr("*", "1 AS token_ids")
-    result = bpe.decode(bpe.encode(docs, vocabulary), vocabulary).collect()
+    result = bpe.decode(bpe.encode(docs, vocabulary, window=window), vocabulary).collect()
     assert [(row.doc_id, row.text) for row in result] == rows
     for row in result:
         assert row.token_ids == library.encode_ordinary(row.text or "")

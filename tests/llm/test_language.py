@@ -3,9 +3,12 @@
 from itertools import batched
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from addrecon.llm import language, queries
+from addrecon.llm.arrays import Texts
+from addrecon.llm.characters import has_letter
 from addrecon.llm.gru import PAD, BiGRU
 from addrecon.llm.language import fit_languages, identify_languages
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
@@ -90,6 +93,13 @@ def test_training_reaches_every_part_of_a_long_text(spark):
     assert {stretch[0] for stretch in drawn["text"].to_pylist()} == set("abcd")
 
 
+@pytest.mark.parametrize("size", [1, 5, 1000])
+def test_a_letter_is_found_in_any_window(size):
+    texts = ["", "1 2 ½ 🙂" * 9, "🙂" * 30 + "漢", "é", "", "x" + "." * 50, "?"]
+    found = has_letter(Texts.from_arrow(pa.array(texts)), size)
+    assert found.tolist() == [any(map(str.isalpha, text)) for text in texts]
+
+
 def test_odd_rows(spark, model):
     rows = [(9, "12 ?! ½ 🙂"), *odd_rows()]
     found = identify_languages(with_clashing_columns(documents(spark, rows)), model).collect()

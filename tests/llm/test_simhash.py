@@ -5,10 +5,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
-from addrecon.llm import queries
+from addrecon.llm import queries, simhash
+from addrecon.llm.arrays import Texts
 from addrecon.llm.bk_tree import BKTree
 from addrecon.llm.simhash import (
     agreement_masks,
@@ -104,3 +106,12 @@ def test_query_equals_brute_force(spark, sample_dir):
     rows = spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text").collect()
     expected = [(doc_id, f"{value:016x}", least) for doc_id, value, least in plain_groups(rows)]
     assert sorted(queries.near_duplicate_documents(spark, sample_dir).collect()) == sorted(expected)
+
+
+@pytest.mark.parametrize("size", [1, 7, 100])
+def test_a_fingerprint_does_not_depend_on_the_stretches_of_its_text(size):
+    gap = " \t\n\v\f\r" * 30
+    texts = [prose(1, 200), gap, f"One{gap}two{gap}", f"a b{gap}C{gap}", "x" * 300, "a\x1cb c d e"]
+    for text in texts:
+        (found,) = simhash._fingerprints(Texts.from_arrow(pa.array([text])), 3, size).to_pylist()
+        assert found % 2**64 == plain_fingerprint(text)
