@@ -190,7 +190,10 @@ def build_manifest(rows: DataFrame, shape: TreeShape) -> Manifest:
 
 
 def fold_proof(leaf: Column, proof: Column) -> Column:
-    """The root that a leaf gives with a proof. Nothing else of the manifest is needed."""
+    """The root that a leaf gives with a proof. Nothing else of the manifest is needed.
+
+    The proof is taken on trust. For one from elsewhere, use ``manifest_audit.proves``.
+    """
     return F.aggregate(proof, leaf, _parent_digest)
 
 
