@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from addrecon.llm.runtime import stage
+from addrecon.llm.runtime import free_name, stage
+from addrecon.operators.skew import broadcast_if_small
 
 
 def with_prefix_sums(
@@ -60,6 +62,29 @@ def with_group_prefix_sums(
     )
 
 
+def with_stored_positions(rows: DataFrame) -> DataFrame:
+    """Add each row's ``position``, from 0, in the order in which Spark wrote a Parquet table.
+
+    Spark reads the largest files first, so that order is otherwise lost. A position is the row's
+    index in its file plus the rows of the earlier files, and only those counts are sorted. Rows
+    that do not come straight from files are stored first. A column of that name is replaced.
+    """
+    try:
+        stored = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return with_stored_positions(stage(rows, "in_order"))
+    file, start = free_name(rows, "file"), free_name(rows, "start")
+    placed = rows.withColumns({file: stored["file_path"], "position": stored["row_index"]})
+    # From the 100,000th part on, the numbers in the names grow longer.
+    by_number = [F.length(file), file]
+    starts = with_prefix_sums(placed.groupBy(file).count(), by_number, **{start: "count"})
+    return (
+        placed.join(broadcast_if_small(stage(starts.drop("count"), "file_starts")), file)
+        .withColumn("position", F.col(start) + F.col("position"))
+        .drop(file, start)
+    )
+
+
 def _staged_slices(
     rows: DataFrame, order: Sequence[Column | str], sums: Mapping[str, Column | str]
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from addrecon.llm import queries, settings
 from addrecon.llm.mixing import Mix, mix_sources, plan_mix
-from addrecon.llm.prefix_sums import with_prefix_sums
+from addrecon.llm.prefix_sums import with_prefix_sums, with_stored_positions
 from addrecon.llm.runtime import row_key
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 
@@ -27,6 +27,20 @@ def taken_by_source(plan):
     return totals
 
 
+@pytest.mark.parametrize("is_stored", [True, False])
+def test_positions_follow_the_order_of_writing(spark, tmp_path, is_stored):
+    rows = spark.range(0, 60, 1, 5).selectExpr(
+        "id", "repeat(md5(string(id)), int(id)) AS file", "7 AS start", "'mine' AS position"
+    )
+    if is_stored:
+        rows.write.option("maxRecordsPerFile", 5).parquet(str(tmp_path / "rows"))
+        rows = spark.read.parquet(str(tmp_path / "rows"))
+        assert [row.id for row in rows.collect()] != list(range(60))
+    numbered = with_stored_positions(rows)
+    assert numbered.columns == rows.columns
+    assert sorted(numbered.drop("file").collect()) == [(n, 7, n) for n in range(60)]
+
+
 def test_prefix_sums_cross_slices(spark, many_partitions):
     summed = with_prefix_sums(spark.range(500), [F.desc("id")], total="id", rank=F.lit(1))
     assert sorted(summed.collect()) == [(n, sum(range(n + 1, 500)), 499 - n) for n in range(500)]
