@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from addrecon.llm import bpe, settings
 from addrecon.llm.mixing import mix_sources
+from addrecon.llm.prefix_sums import with_stored_positions
 from addrecon.llm.repeats import remove_repeats
 from addrecon.llm.runtime import stage
 from addrecon.llm.simhash import drop_near_duplicates
@@ -47,15 +48,19 @@ def mixed_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of token ids for each row, and whether they decode to its text. Null is empty."""
+    """One row of token ids for each row, and whether they decode to its text. Null is empty.
+
+    ``position`` numbers the rows in the order of the mix, every prefix of which is on target.
+    """
     vocabulary = bpe.read_vocabulary(settings.tokenizer_file(settings.BYTE_RANKS))
-    return bpe.encode(docs, vocabulary, verify=True).selectExpr(
+    return bpe.encode(with_stored_positions(docs), vocabulary, verify=True).selectExpr(
         "doc_id",
         "lang",
         "source",
         "bigint(size(token_ids)) AS n_tokens",
         "token_ids",
         "round_trips",
+        "position",
     )
 
 
