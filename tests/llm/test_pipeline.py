@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from addrecon.llm import queries
+from addrecon.llm import queries, settings
+from addrecon.llm.mixing import plan_mix
 from addrecon.llm.runtime import stage
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 from tests.llm.test_toxicity import labels, rude
@@ -35,7 +36,7 @@ SCHEMAS = {
     ),
     corpus_pipeline.run: (
         "doc_id:bigint,lang:string,source:string,n_tokens:bigint,token_ids:array<int>,"
-        "round_trips:boolean"
+        "round_trips:boolean,position:bigint"
     ),
 }
 
@@ -78,6 +79,10 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     assert changed == {(doc_id, text, len(text)) for doc_id, text in rests}
     assert set(rows[4]) <= set(rows[3]) and mixed[26] == 3 and mixed[1] == 0
     assert encoded == mixed and all(row.round_trips for row in rows[5])
+    plan = plan_mix(tables[3], settings.MIX).collect()
+    queue = sorted((start, row.doc_id) for row in plan for start in row.positions)
+    numbered = sorted((row.position, row.doc_id) for row in rows[5])
+    assert numbered == list(enumerate(doc_id for _, doc_id in queue))
 
 
 def test_passages_go_from_51_words_or_400_bytes(spark):
