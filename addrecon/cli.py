@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from addrecon.operators.lookup import AUTHORITY_TABLES, Authority, AuthoritySnapshot
 from addrecon.operators.resolution import METHODS
-from addrecon.plans import follow_up, register_snapshot
-from addrecon.plans.address_update import run_address_update
+from addrecon.plans import follow_up, rebasing, register_snapshot
+from addrecon.plans.address_update import AddressUpdate, run_address_update
 from addrecon.plans.database_update import update_database
 from addrecon.plans.extract_merge import merge_extract
 from addrecon.plans.harvest import harvest_snapshots
@@ -22,7 +22,7 @@ from addrecon.plans.outputs import RunOutputs
 from addrecon.queries.catalog import QUERIES
 from addrecon.session import build_session
 from addrecon.settings import RunSettings
-from addrecon.sources.commits import RunConflict
+from addrecon.sources.commits import GIVEN, INITIAL, RunConflict
 from addrecon.sources.database import Database, DatabaseError
 from addrecon.sources.extract import SchemaMismatch, check_schemas, read_register, read_table
 from addrecon.sources.lookup_log import ServiceError
@@ -42,19 +42,27 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run(args: argparse.Namespace) -> None:
-    spark = build_session()
-    job = run_address_update(
-        spark,
-        args.input,
-        args.output,
-        _settings(args),
-        authority=_authority(spark, args),
-        base=args.continue_from,
-        publish=args.publish and not args.split,
-        log_changes=True,
-    )
-    if args.split:
-        follow_up.publish_split_register(job)
+    spark, settings = build_session(), _settings(args)
+
+    def start() -> AddressUpdate:
+        started = run_address_update(
+            spark,
+            args.input,
+            args.output,
+            settings,
+            authority=_authority(spark, args),
+            base=args.continue_from,
+            publish=args.publish and not args.split,
+            log_changes=True,
+        )
+        if args.split:
+            follow_up.publish_split_register(started)
+        return started
+
+    if args.rebase:
+        job = rebasing.with_rebasing(start, RunOutputs(spark, args.output), args.input, settings)
+    else:
+        job = start()
     if args.resolve is not None:
         follow_up.publish_resolutions(job, args.resolve or METHODS)
 
@@ -90,6 +98,15 @@ def _commits(args: argparse.Namespace) -> None:
         print(commit.number, commit.writer, commit.name, commit.base or "", sep="\t")
 
 
+def _diff(args: argparse.Namespace) -> None:
+    commits = RunOutputs(build_session(), args.output).register
+    differences = commits.difference(args.table, args.since, args.until)
+    if args.to:
+        _save(differences, args.to, args.format)
+    else:
+        differences.drop("before", "after").show(truncate=80)
+
+
 def _harvest(args: argparse.Namespace) -> None:
     if not args.service:
         raise SystemExit("name the service to harvest with --service")
@@ -244,7 +261,13 @@ def _parser() -> argparse.ArgumentParser:
         action="store_false",
         help="stop once the reports are written",
     )
-    run.add_argument(
+    beginning = run.add_mutually_exclusive_group()
+    beginning.add_argument(
+        "--rebase",
+        action="store_true",
+        help="if another writer commits first, begin again on its result instead of failing",
+    )
+    beginning.add_argument(
         "--continue-from",
         metavar="RUN_ID",
         help="start from this run's addresses, not the latest; 'initial' takes the input's alone",
@@ -270,6 +293,14 @@ def _parser() -> argparse.ArgumentParser:
     undo.add_argument("--run-id", required=True, help="the name of the commit")
     undo.set_defaults(command=_undo)
 
+    diff = commands.add_parser("diff", parents=[folder], help="compare two commits")
+    diff.add_argument("--table", choices=GIVEN, default="addresses")
+    diff.add_argument("--since", default=INITIAL, help="a commit's name; by default the first")
+    diff.add_argument("--until", help="a commit's name; by default the last")
+    diff.add_argument("--to", help="a new folder for the rows; without it the first are shown")
+    diff.add_argument("--format", choices=("parquet", "json"), default="parquet")
+    diff.set_defaults(command=_diff)
+
     simple = {
         "merge": (_merge, [extract, folder], "take a newer extract into the published register"),
         "commits": (_commits, [folder], "list each commit's number, writer, name and base"),

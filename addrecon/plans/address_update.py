@@ -5,7 +5,7 @@ stored is read instead of repeated. A run that stopped is therefore resumed by s
 with the same input, ``as_of`` and output folder. Starting a finished run again changes nothing.
 
 Runs into one folder build on each other: each works on the last commit of its register, and
-is refused if another writer has committed before it does.
+is refused if another writer has committed before it does. ``rebasing`` then begins it again.
 """
 
 from __future__ import annotations

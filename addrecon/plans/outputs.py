@@ -18,11 +18,19 @@ from addrecon.sources.ranged import REMOVED
 
 
 class Claim(NamedTuple):
-    """How a run began: its settings' digest, its base commit, and the commit that was then last."""
+    """How a run began.
+
+    Attributes:
+        digest: The digest of its settings.
+        base: The commit that it works on.
+        head: The commit that was then last.
+        rebases: How often it had been overtaken and begun again.
+    """
 
     digest: str
     base: str
     head: str
+    rebases: int = 0
 
 
 class RunOutputs:
@@ -48,45 +56,70 @@ class RunOutputs:
         self.change_log = PublishedTable(spark, f"{output_dir}/change_log")
         self._started = f"{output_dir}/staging/started"
         self._lookups = f"{output_dir}/lookups"
+        self._held: dict[str, Claim] = {}
 
     def claims(self) -> dict[str, Claim]:
-        """The claim of every run that has begun."""
+        """The latest claim of every run that has begun."""
         paths = FileSystem(self.spark, self._started).glob(f"{self._started}/*.*.*.*")
         names = (path.rpartition("/")[2].split(".") for path in paths)
-        return {run_id: Claim(*claim) for run_id, *claim in names}
+        claims = ((name[0], Claim(*name[1:4], *map(int, name[4:]))) for name in names)
+        return dict(sorted(claims, key=lambda named: named[1].rebases))
 
     def claim(self, run_id: str, digest: str, base: str | None = None) -> Claim:
         """Tie a run id to its settings and its base commit, so that no restart can change either.
 
         Without ``base``, a new run takes the last commit and a resumed run keeps its own.
         """
-        claim = self.claims().get(run_id)
+        claim = self._own_claim(run_id)
         if claim is None:
             names = self.register.names() or [INITIAL]
             if base not in (None, *names):
                 raise RunConflict(f"no addresses were published as {base}")
             claim = Claim(digest, base or names[-1], names[-1])
-            name = ".".join([run_id, *claim])
-            FileSystem(self.spark, self._started).create(f"{self._started}/{name}")
+            self._record(run_id, claim)
         if claim.digest != digest:
             raise RunConflict(f"run {run_id} was started with other settings")
         if base not in (None, claim.base):
             raise RunConflict(f"run {run_id} was started from {claim.base}, not from {base}")
-        return claim
+        return self._held.setdefault(run_id, claim)
+
+    def is_overtaken(self, run_id: str) -> bool:
+        """Whether a run has begun but cannot commit, because another writer has done so since."""
+        claim, names = self.claims().get(run_id), self.register.names() or [INITIAL]
+        return claim is not None and run_id not in names and claim.head != names[-1]
+
+    def reclaim(self, run_id: str) -> Claim:
+        """Withdraw all that a run has staged and reported, and tie it to the last commit.
+
+        The claim comes last. A run that stops before that is still overtaken, so nothing that was
+        worked out from the old base can be published on the new one.
+        """
+        staged = (self.candidates, self.xref, self.records, self.decisions, self.moves)
+        for table in (self.run_log, self.exceptions, self.unmatched, self.change_log, *staged):
+            table.withdraw(run_id)
+        earlier, head = self.claims()[run_id], self.register.get().name
+        self._record(run_id, Claim(earlier.digest, head, head, earlier.rebases + 1))
+        return self._held[run_id]
 
     def store_base(self, run_id: str, input_dir: str) -> None:
         """If a run works on its extract's own tables, see to it that the register holds them."""
-        if self.claims()[run_id].base == INITIAL and run_id not in self.register:
+        if self._own_claim(run_id).base == INITIAL and run_id not in self.register:
             self.register.start(input_dir)
 
     def commit(self, run_id: str, writer: str, changes: Mapping[str, DataFrame]) -> Commit:
         """Publish a run's changes once, unless anything has been committed since it began."""
-        claim = self.claims()[run_id]
+        claim = self._own_claim(run_id)
         return self.register.commit(run_id, writer, changes, after=claim.head, base=claim.base)
 
     def lookups(self, run_id: str, service: Service) -> LoggedLookups:
-        """An authority that asks ``service`` and logs every attempt under the run id."""
-        return LoggedLookups(self.spark, service, f"{self._lookups}/run_id={run_id}")
+        """An authority that asks ``service`` and logs every attempt under the run id.
+
+        A run that was begun again may have other keys, so it has a new log.
+        """
+        claim, folder = self._own_claim(run_id), f"{self._lookups}/run_id={run_id}"
+        if claim and claim.rebases:
+            folder += f"/rebase={claim.rebases}"
+        return LoggedLookups(self.spark, service, folder)
 
     def history(self, initial: DataFrame) -> DataFrame:
         """Every state of every address, from what each commit wrote, or else from ``initial``."""
@@ -118,3 +151,12 @@ class RunOutputs:
         latest = self.exceptions.read(run_ids.pop() if run_ids else None)
         previous = self.exceptions.read(run_ids[-1]) if run_ids else latest.where("false")
         return reports.compare_exception_reports(previous, latest)
+
+    def _own_claim(self, run_id: str) -> Claim | None:
+        """The claim that this object began with. It must not commit under another's later one."""
+        return self._held.get(run_id) or self.claims().get(run_id)
+
+    def _record(self, run_id: str, claim: Claim) -> None:
+        name = ".".join([run_id, *map(str, claim)])
+        FileSystem(self.spark, self._started).create(f"{self._started}/{name}")
+        self._held[run_id] = claim

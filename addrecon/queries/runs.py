@@ -6,17 +6,19 @@ from collections.abc import Collection
 from contextlib import suppress
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from addrecon.functions.addresses import address_label, is_incomplete
+from addrecon.operators.differences import row_differences
 from addrecon.operators.lookup import AuthoritySnapshot
 from addrecon.operators.matching import classified_matches
 from addrecon.operators.reports import count_rows
 from addrecon.operators.resolution import METHODS
 from addrecon.operators.skew import join_summary
-from addrecon.plans.address_update import run_address_update
+from addrecon.plans.address_update import AddressUpdate, run_address_update
 from addrecon.plans.follow_up import (
     publish_resolutions,
     publish_split_register,
@@ -24,6 +26,7 @@ from addrecon.plans.follow_up import (
     undo_run,
 )
 from addrecon.plans.outputs import RunOutputs
+from addrecon.plans.rebasing import with_rebasing
 from addrecon.plans.response_log import ResponseLog
 from addrecon.queries import steps
 from addrecon.queries.common import DEFAULTS, output_folder
@@ -87,11 +90,50 @@ def repeat_run(
     folder = output_folder(spark, output_dir)
     first = run_address_update(spark, data_dir, folder, settings)
     week_later = replace(settings, as_of=settings.as_of + timedelta(weeks=1))
-    second = run_address_update(spark, data_dir, folder, week_later)
-    counts = count_rows("address_id", first_updates=first.updates, second_updates=second.updates)
-    published = counts.join(second.current_addresses(), "address_id")
-    return published.select(
-        *counts.columns, "version_no", "update_date", is_incomplete().alias("still_incomplete")
+    return _updated_by_either(first, run_address_update(spark, data_dir, folder, week_later))
+
+
+def rebase_overtaken_run(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = DEFAULTS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Let a run overtake next week's, begin that one again on top, and show what either updated.
+
+    The result is that of ``repeat_run``, where the two take turns.
+    """
+    folder = output_folder(spark, output_dir)
+    week_later = replace(settings, as_of=settings.as_of + timedelta(weeks=1))
+    start_second = partial(run_address_update, spark, data_dir, folder, week_later)
+    start_second(publish=False)
+    first = run_address_update(spark, data_dir, folder, settings)
+    second = with_rebasing(start_second, first.outputs, data_dir, week_later)
+    return _updated_by_either(first, second)
+
+
+def register_net_changes(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = DEFAULTS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Run the job, publish its resolutions, and compare the last commit with the first."""
+    job = run_address_update(spark, data_dir, output_folder(spark, output_dir), settings)
+    publish_resolutions(job)
+    if job.outputs.register.names():
+        differences = job.outputs.register.difference("addresses", INITIAL)
+    else:
+        nothing = job.register.addresses.limit(0)
+        differences = row_differences(nothing, nothing)
+    return differences.selectExpr(
+        "address_id",
+        "change",
+        "array_join(fields, ',') AS fields",
+        "before.version_no AS previous_version_no",
+        "after.version_no",
+        "before.suburb_id AS previous_suburb_id",
+        "after.suburb_id",
     )
 
 
@@ -252,3 +294,11 @@ def exception_report_changes(
     for as_of in (settings.as_of, settings.as_of - timedelta(weeks=2)):
         steps.exception_report(spark, data_dir, replace(settings, as_of=as_of), folder)
     return RunOutputs(spark, folder).exception_changes()
+
+
+def _updated_by_either(first: AddressUpdate, second: AddressUpdate) -> DataFrame:
+    counts = count_rows("address_id", first_updates=first.updates, second_updates=second.updates)
+    published = counts.join(second.current_addresses(), "address_id")
+    return published.select(
+        *counts.columns, "version_no", "update_date", is_incomplete().alias("still_incomplete")
+    )

@@ -20,6 +20,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, StructType
 
+from addrecon.operators.differences import row_differences
 from addrecon.operators.skew import lacking
 from addrecon.schemas import SCHEMAS
 from addrecon.session import run_together
@@ -116,6 +117,15 @@ class CommitLog:
         folders = (commit.folder for commit in commits if table in commit.changed)
         return self._read_changes(table, folders)
 
+    def difference(self, table: str, first: str, second: str | None = None) -> DataFrame:
+        """The ``row_differences`` of a table from one commit to another, by default the last.
+
+        What was written and taken back in between does not show. The files that both commits share
+        are not opened, so the cost follows neither the table nor the number of commits between.
+        """
+        before, after = (self.get(name).tables[table] for name in (first, second))
+        return row_differences(before.read_unshared(after), after.read_unshared(before))
+
     def has_taken_in(self, input_dir: str) -> bool:
         """Whether the last commit or one of its bases was built on this extract's files."""
         return extract_signature(self._spark, input_dir) in self.get().extracts

@@ -17,6 +17,9 @@ from addrecon.sources.filesystem import FileSystem
 
 MARKER = "_PUBLISHED"
 
+#: Follows the number of a version that says that its label has no content any more.
+WITHDRAWN = ".withdrawn"
+
 
 class PublishedTable:
     """A table with one current version for each label, such as a run id or a batch number."""
@@ -42,6 +45,12 @@ class PublishedTable:
         yield folder
         self._files.create(f"{folder}/{MARKER}")
 
+    def withdraw(self, label: str) -> None:
+        """Leave a label without content until it is published again. Its files stay."""
+        if label in self.labels():
+            self._files.create(f"{self._next_folder(label)}{WITHDRAWN}/{MARKER}")
+        self._schemas.pop(label, None)
+
     def folder(self, label: str | None = None) -> str:
         """Where the content of a label lies; by default that of the label published last."""
         return self._locate(label)[1]
@@ -87,7 +96,8 @@ class PublishedTable:
         markers = self._files.glob(f"{self._folder('*', '*')}/{MARKER}")
         folders = sorted((marker.removesuffix(f"/{MARKER}") for marker in markers), key=_version)
         latest = {_label(folder): folder for folder in folders}
-        return dict(sorted(latest.items(), key=lambda item: _version(item[1])))
+        standing = (folder for folder in latest.values() if not folder.endswith(WITHDRAWN))
+        return {_label(folder): folder for folder in sorted(standing, key=_version)}
 
     def _readable_folders(self) -> dict[str, str]:
         if folders := self._current_folders():
@@ -101,7 +111,7 @@ class PublishedTable:
 
 
 def _version(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+    return int(folder.rpartition("=")[2].removesuffix(WITHDRAWN))
 
 
 def _label(folder: str) -> str:

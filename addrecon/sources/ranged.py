@@ -66,6 +66,10 @@ class RangedTable:
         (numbers,) = ids.dropna(subset=self.key).agg(F.collect_set(self._range_number())).first()
         return replace(self, ranges=tuple(self.ranges[n] for n in sorted(numbers))).read()
 
+    def read_unshared(self, other: RangedTable) -> DataFrame:
+        """The rows of the files that another version lacks. All other rows are in both."""
+        return replace(self, ranges=tuple(sorted(set(self.ranges) - set(other.ranges)))).read()
+
     def read_with_months(self) -> DataFrame:
         """All rows of a table that has a ``create_date``, with the ``MONTH`` stored beside it.
 

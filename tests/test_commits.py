@@ -13,7 +13,7 @@ from addrecon.plans.extract_merge import merge_extract
 from addrecon.plans.outputs import RunOutputs
 from addrecon.sources.commits import INITIAL, CommitLog, RunConflict
 from addrecon.sources.filesystem import FileSystem
-from addrecon.sources.ranged import RANGE_ROWS_SETTING, RangedTable
+from addrecon.sources.ranged import RANGE_ROWS_SETTING, RangedTable, as_changes
 from tests.compare import bag
 from tests.extracts import Extract, days_ago, frame
 from tests.test_runs import files
@@ -101,6 +101,33 @@ def test_of_racing_writers_exactly_one_publishes(spark, tmp_path, monkeypatch):
         commits.start(register(tmp_path / "other", {}, {}))
 
 
+def test_a_difference_is_net_and_opens_no_shared_file(spark, tmp_path, configure):
+    configure({RANGE_ROWS_SETTING: "10"})
+    folder, saved = str(tmp_path / "out"), str(tmp_path / "saved")
+    commits = RunOutputs(spark, folder).register
+    commits.start(register(tmp_path / "extract", dict.fromkeys(range(50), road("")), {}))
+    rows = (road("Mill", address_id=key, house_no_1=4) for key in (1, 2, 99))
+    gone = frame(spark, "reg_address", {"address_id": 3}).selectExpr("*", "true AS is_removed")
+    written = as_changes(frame(spark, "reg_address", *rows)).union(gone)
+    commits.commit("edit", "test", {"addresses": written}, after=INITIAL)
+    restored = frame(spark, "reg_address", {"address_id": 2})
+    commits.commit("back", "test", {"addresses": restored}, after="edit")
+
+    difference = commits.difference("addresses", INITIAL)
+    found = difference.select("address_id", "change", "fields", "after.road_1_name")
+    both = ["house_no_1", "road_1_name"]
+    assert sorted(found.collect()) == [
+        (1, "CHANGED", both, "Mill"),
+        (3, "REMOVED", [], None),
+        (99, "ADDED", both, "Mill"),
+    ]
+    assert len(difference.inputFiles()) == 4
+    assert commits.difference("properties", INITIAL, "edit").isEmpty()
+    cli.main(["diff", "--output", folder, "--since", "back", "--until", "edit", "--to", saved])
+    (undone,) = pq.read_table(saved).to_pylist()
+    assert (undone["address_id"], undone["after"]["road_1_name"]) == (2, "Mill")
+
+
 def test_merge_keeps_repairs_and_moves_unless_the_register_overrules_them(spark, tmp_path, capsys):
     known = {1: road(""), 2: {}, 3: {}, 4: {}, 5: {}, 6: road(None, update_date=days_ago(9))}
     homes = {1: 1, 2: 1, 3: 1, 4: 1, 5: 5}

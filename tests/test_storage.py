@@ -40,6 +40,16 @@ def test_publishing_a_label_again_replaces_only_that_label(spark, tmp_path):
     assert (reader.read().count(), before.count()) == (3, 1)
 
 
+def test_a_withdrawn_label_has_no_content_until_it_is_published_again(spark, tmp_path):
+    table = PublishedTable(spark, str(tmp_path))
+    table.publish(spark.range(1), "a")
+    in_use = table.publish(spark.range(2), "a")
+    table.withdraw("a")
+    assert (table.labels(), in_use.count()) == ([], 2)
+    table.publish_once(lambda: spark.range(3), "a")
+    assert table.read_all().count() == 3
+
+
 def test_write_that_fails_half_way_is_never_read(spark, tmp_path):
     table = PublishedTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
