@@ -6,7 +6,8 @@ from itertools import takewhile
 import pytest
 from pyspark.sql.types import LongType
 
-from addrecon.operators import candidates, updates
+from addrecon.operators import candidates, type_lists, updates
+from addrecon.operators.lookup import AuthoritySnapshot
 from addrecon.queries.common import DEFAULTS
 from addrecon.schemas import SCHEMAS
 from addrecon.sources.extract import read_register
@@ -53,3 +54,8 @@ def test_selecting_candidates_broadcasts_only_the_lists(register):
 
 def test_a_change_log_broadcasts_no_addresses(register):
     assert not broadcast_tables(updates.change_log(register.addresses, register.addresses))
+
+
+def test_mining_aliases_broadcasts_only_the_codes(spark, compact_dir, register):
+    aliases = type_lists.mine_aliases(register, AuthoritySnapshot.read(spark, compact_dir))
+    assert broadcast_tables(aliases) == {"reg_code"}
