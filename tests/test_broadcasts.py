@@ -6,7 +6,7 @@ from itertools import takewhile
 import pytest
 from pyspark.sql.types import LongType
 
-from addrecon.operators import candidates, type_lists, updates
+from addrecon.operators import candidates, splitting, type_lists, updates
 from addrecon.operators.lookup import AuthoritySnapshot
 from addrecon.queries.common import DEFAULTS
 from addrecon.schemas import SCHEMAS
@@ -59,3 +59,9 @@ def test_a_change_log_broadcasts_no_addresses(register):
 def test_mining_aliases_broadcasts_only_the_codes(spark, compact_dir, register):
     aliases = type_lists.mine_aliases(register, AuthoritySnapshot.read(spark, compact_dir))
     assert broadcast_tables(aliases) == {"reg_code"}
+
+
+def test_a_split_broadcasts_neither_addresses_nor_properties(register):
+    moves = register.addresses.selectExpr("*", "address_id AS property_id", "'MOVED' AS action")
+    for rows in splitting.apply_moves(register, moves, DEFAULTS).values():
+        assert not broadcast_tables(rows)
