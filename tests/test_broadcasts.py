@@ -70,3 +70,7 @@ def test_a_split_broadcasts_neither_addresses_nor_properties(register):
 def test_undoing_broadcasts_no_addresses(register):
     logged = updates.change_log(register.addresses, register.addresses)
     assert not broadcast_tables(updates.restored_rows(register.addresses, logged))
+
+
+def test_the_history_of_properties_broadcasts_neither_table(register):
+    assert not broadcast_tables(updates.with_addresses(register.properties, register.addresses))
