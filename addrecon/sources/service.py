@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from email.utils import mktime_tz, parsedate_tz
 from http.client import HTTPException
-from itertools import count
+from itertools import chain, count, pairwise
 from time import time
 from typing import NamedTuple
 from urllib.error import HTTPError
@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from addrecon.functions.answers import Answer, read_answer
 from addrecon.operators.requests import BATCH_SIZE, LAYERS, Layer
-from addrecon.sources.lookup_log import LOG_SCHEMA, LoggedLookups
+from addrecon.sources.lookup_log import CLOSING, OPENING, PIECE_SCHEMA, LoggedLookups
 from addrecon.sources.pacing import Backoff, Clock, RateLimit, SystemClock
 from addrecon.sources.scratch import scratch_folder
 from addrecon.sources.shipping import ship_package
@@ -34,13 +34,30 @@ from addrecon.sources.shipping import ship_package
 # A response id is its request's id times this, plus its attempt.
 _IDS_PER_REQUEST = 1_000_000
 
+_ROW_SCHEMA = to_arrow_schema(PIECE_SCHEMA)
+
+_END = object()
+
 
 class Reply(NamedTuple):
-    """What came back, with the seconds of any ``Retry-After`` header."""
+    """What came back, with the seconds of any ``Retry-After`` header.
+
+    A long body need not be held whole. ``rest`` then yields what follows ``body``, in pieces that
+    each begin with a comma between two features.
+    """
 
     status: int | None
     body: str
     retry_after: float | None = None
+    rest: Iterable[str] = ()
+
+
+class _Page(NamedTuple):
+    """A usable body. It has the ``hashes`` of its features only if another page may be wanted."""
+
+    feature_count: int
+    truncated: bool
+    hashes: set[int]
 
 
 #: Sends one request, given the layer's name and the query parameters. Returns a ``Reply`` or just
@@ -114,7 +131,7 @@ class LookupService:
         def connection(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return self.converse(layer, (row for batch in batches for row in batch.to_pylist()))
 
-        return self.deal(requests).mapInArrow(connection, LOG_SCHEMA)
+        return self.deal(requests).mapInArrow(connection, PIECE_SCHEMA)
 
     def deal(self, requests: DataFrame) -> DataFrame:
         """The requests in one task for each connection, whose number is their ``turn``."""
@@ -144,19 +161,37 @@ class LookupService:
             after = self.rate.wait_for_turn(self.clock, request["turn"], self.connections, after)
             reply = self._ask(layer, request["where_clause"], received)
             replied_at = self.clock.now()
-            yield _log_row(layer, request, attempt, after, replied_at - after, reply)
-            answer = read_answer((reply.body or "").encode()) if reply.status == 200 else None
-            if answer is None or answer.feature_count is None:
+            row = _log_row(layer, request, attempt, after, replied_at - after, reply)
+            page = yield from self._receive(layer, reply, row)
+            if page is None:
                 failures += 1
                 if (wait := self.backoff.wait(failures, reply.retry_after)) is None:
                     return None
                 after = replied_at + wait
-            elif answer.truncated and self.pages and (new := _hashes(answer, layer) - seen):
-                failures, received = 0, received + answer.feature_count
+            elif page.truncated and (new := page.hashes - seen):
+                failures, received = 0, received + page.feature_count
                 seen |= new
             else:
                 return after
 
+    def _receive(
+        self, layer: Layer, reply: Reply, row: Mapping
+    ) -> Generator[pa.RecordBatch, None, _Page | None]:
+        """Log and check a body piece by piece. Return None at the first piece that is unusable."""
+        features, truncated, hashes = 0, False, set()
+        for number, (piece, following) in enumerate(pairwise(chain(_pieces(reply), [_END]))):
+            goes_on = following is not _END
+            logged = {**row, "body": piece, "piece": number, "goes_on": goes_on}
+            yield pa.RecordBatch.from_pylist([logged], _ROW_SCHEMA)
+            text = (OPENING + piece[1:] if number else piece or "") + (CLOSING if goes_on else "")
+            answer = read_answer(text.encode()) if reply.status == 200 else None
+            if answer is None or answer.feature_count is None:
+                return None
+            features, truncated = features + answer.feature_count, truncated or answer.truncated
+            if self.pages and (truncated or goes_on):
+                hashes |= _hashes(answer, layer)
+        return _Page(features, truncated, hashes)
+
     def _ask(self, layer: Layer, where_clause: str, offset: int) -> Reply:
         params = {
             "f": "json",
@@ -175,10 +210,19 @@ class LookupService:
         return LoggedLookups(spark, self, scratch_folder(spark, "lookups"))
 
 
+def _pieces(reply: Reply) -> Iterator[str]:
+    """The pieces of a body. If it breaks off, the error is the last, which makes it malformed."""
+    yield reply.body
+    try:
+        yield from reply.rest
+    except OSError as error:
+        yield repr(error)
+
+
 def _log_row(
     layer: Layer, request: Mapping, attempt: int, sent_at: datetime, took: timedelta, reply: Reply
-) -> pa.RecordBatch:
-    row = {
+) -> dict:
+    return {
         **request,
         "response_id": request["request_id"] * _IDS_PER_REQUEST + attempt,
         "layer": layer.name,
@@ -186,9 +230,7 @@ def _log_row(
         "sent_at": sent_at,
         "status_code": reply.status,
         "elapsed_ms": None if reply.status is None else took // timedelta(milliseconds=1),
-        "body": reply.body,
     }
-    return pa.RecordBatch.from_pylist([row], to_arrow_schema(LOG_SCHEMA))
 
 
 def _hashes(answer: Answer, layer: Layer) -> set[int]:
