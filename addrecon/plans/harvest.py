@@ -36,9 +36,11 @@ def harvest_snapshots(lots: DataFrame, service: Service, output_dir: str, run_id
     if nameless := records.where("objectid IS NULL").select("request_id").first():
         raise ServiceError(f"address request {nameless.request_id}: a record has no objectid")
     latest = F.max_by(F.struct(*records.columns), "request_id").alias("record")
+    # Shuffled first, or each task would sort all the wide rows of its files to save next to none.
+    by_record = records.repartition("objectid").groupBy("objectid")
     tables = {
         "lot_xref": xref.select(*XREF_COLUMNS).distinct(),
-        "authority_address": records.groupBy("objectid").agg(latest).select("record.*"),
+        "authority_address": by_record.agg(latest).select("record.*"),
         "requests": lookups.requests(),
     }
     with published.publishing(run_id) as folder:
