@@ -1,6 +1,7 @@
 """A long answer is received, logged and read in pieces. All answers are made up for the tests."""
 
 from addrecon.operators.requests import LOT_LAYER
+from addrecon.operators.responses import attempts_per_key
 from addrecon.sources.lookup_log import LOG_SCHEMA, LoggedLookups
 from addrecon.sources.pacing import InstantClock
 from addrecon.sources.service import LookupService, Reply
@@ -35,3 +36,9 @@ def test_only_an_answer_whose_every_piece_arrived_counts(spark, tmp_path):
     assert lookups.log().schema == LOG_SCHEMA
     broken, whole = lookups.log().orderBy("attempt").collect()
     assert broken.body.endswith("TimeoutError()") and whole.body == "".join(PIECES)
+
+
+def test_a_response_counts_once_however_many_pieces_it_has(spark, tmp_path):
+    lookups, found = look_up_in_pieces(spark, tmp_path)
+    (row,) = attempts_per_key(lookups.log_in_pieces(), found, LOT_LAYER).collect()
+    assert (row.answers, row.failures, row.rows_found) == (1, 1, 3)
