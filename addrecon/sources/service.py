@@ -42,14 +42,13 @@ _END = object()
 class Reply(NamedTuple):
     """What came back, with the seconds of any ``Retry-After`` header.
 
-    A long body need not be held whole. ``rest`` then yields what follows ``body``, in pieces that
-    each begin with a comma between two features.
+    A long body need not be held whole. It may be an iterator of pieces, of which all but the first
+    begin with a comma between two features.
     """
 
     status: int | None
-    body: str
+    body: str | Iterator[str]
     retry_after: float | None = None
-    rest: Iterable[str] = ()
 
 
 class _Page(NamedTuple):
@@ -212,9 +211,10 @@ class LookupService:
 
 def _pieces(reply: Reply) -> Iterator[str]:
     """The pieces of a body. If it breaks off, the error is the last, which makes it malformed."""
-    yield reply.body
     try:
-        yield from reply.rest
+        yield next(reply.body, "") if isinstance(reply.body, Iterator) else reply.body
+        if isinstance(reply.body, Iterator):
+            yield from reply.body
     except OSError as error:
         yield repr(error)
 

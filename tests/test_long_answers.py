@@ -14,7 +14,8 @@ def look_up_in_pieces(spark, folder):
     """Ask a service whose first answer breaks off half way. Return the lookups and their rows."""
     pieces, tries = PIECES, []
 
-    def rest():
+    def body():
+        yield pieces[0].replace("1", "9") if len(tries) == 1 else pieces[0]
         yield pieces[1]
         if len(tries) == 1:
             raise TimeoutError
@@ -22,8 +23,7 @@ def look_up_in_pieces(spark, folder):
 
     def fetch(layer, params):
         tries.append(params)
-        first = pieces[0].replace("1", "9") if len(tries) == 1 else pieces[0]
-        return Reply(200, first, rest=rest())
+        return Reply(200, body())
 
     service = LookupService(fetch, connections=1, clock=InstantClock())
     lookups = LoggedLookups(spark, service, str(folder))
