@@ -9,7 +9,7 @@ from addrecon.functions.text import folded
 from addrecon.functions.times import is_current
 from addrecon.operators.lots import current_links
 from addrecon.operators.similarity import within_edits
-from addrecon.operators.skew import broadcast_if_small, having, join_summary
+from addrecon.operators.skew import broadcast_if_small, equal_by_hash, having, join_summary
 from addrecon.operators.unions import Unions, split_unions
 from addrecon.operators.validation import suburb_names
 from addrecon.sources.extract import Register
@@ -29,25 +29,27 @@ def suggest_suburbs(records: DataFrame, suburbs: DataFrame, max_edits: int = 2)
     The closest spelling wins, then a suburb with the same postcode, then the least id.
     """
     known = suburb_names(suburbs.where("suburb_id > 0"))
+    targets = known.selectExpr("suburb_name AS target", "postcode AS target_postcode", "suburb_id")
+    resolves = equal_by_hash({"suburb_name": "target", "postcode": "target_postcode"})
     unresolved = (
         records.where("suburbname <> ''")
         .selectExpr(
             "objectid", "upper(suburbname) AS suburb_name", "coalesce(postcode, 0) AS postcode"
         )
-        .join(broadcast_if_small(known), ["suburb_name", "postcode"], "left_anti")
+        .join(broadcast_if_small(targets), resolves, "left_anti")
         .groupBy("suburb_name", "postcode")
         .agg(F.count_distinct("objectid").alias("records"))
     )
     unresolved = stage(unresolved, "unresolved_suburbs")
     probes = unresolved.selectExpr("suburb_name AS name", "postcode")
-    targets = known.selectExpr("suburb_name AS target", "postcode AS target_postcode", "suburb_id")
     nearest = (
         within_edits(probes, targets, max_edits)
         .withColumn("elsewhere", F.expr("postcode IS DISTINCT FROM target_postcode"))
-        .groupBy(F.col("name").alias("suburb_name"), "postcode")
+        .groupBy("name", F.col("postcode").alias("probe_postcode"))
         .agg(F.expr("min(struct(distance, elsewhere, suburb_id)) AS best"))
     )
-    return unresolved.join(nearest, ["suburb_name", "postcode"], "left").selectExpr(
+    same_place = equal_by_hash({"suburb_name": "name", "postcode": "probe_postcode"})
+    return unresolved.join(nearest, same_place, "left").selectExpr(
         *unresolved.columns,
         "best.suburb_id AS suggested_suburb_id",
         "best.distance",

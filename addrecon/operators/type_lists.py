@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from addrecon.functions.keys import is_principal
 from addrecon.operators.crosswalk import sole_records
 from addrecon.operators.lookup import AuthoritySnapshot
-from addrecon.operators.skew import broadcast_if_small, with_rank
+from addrecon.operators.skew import broadcast_if_small, equal_by_hash, with_rank
 from addrecon.operators.validation import TYPE_RULES, listed_types
 from addrecon.sources.extract import Register
 
@@ -46,14 +46,15 @@ def mine_aliases(register: Register, authority: AuthoritySnapshot) -> DataFrame:
     pairs = ", ".join(
         f"'{rule.kind}', upper({rule.attribute}), upper({rule.name}_type)" for rule in rules
     )
-    listed = broadcast_if_small(listed_types(register.codes).drop("spelling"))
+    listed = listed_types(register.codes).selectExpr("kind AS list", "type_value AS entry")
+    listed = broadcast_if_small(listed)
     return (
         sole_records(register, authority, [rule.attribute for rule in rules])
         .join(register.addresses, "address_id")
         .selectExpr(f"stack({len(rules)}, {pairs}) AS (kind, alias, type_value)")
         .where("alias <> ''")
-        .join(listed, ["kind", "type_value"], "left_semi")
-        .join(listed.withColumnRenamed("type_value", "alias"), ["kind", "alias"], "left_anti")
+        .join(listed, equal_by_hash({"kind": "list", "type_value": "entry"}), "left_semi")
+        .join(listed, equal_by_hash({"kind": "list", "alias": "entry"}), "left_anti")
         .groupBy("kind", "alias", "type_value")
         .count()
         .groupBy("kind", "alias")
