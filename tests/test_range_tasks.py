@@ -22,3 +22,10 @@ def test_each_touched_range_is_rewritten_by_its_own_task(spark, tmp_path, config
     assert len(written) == len(tasks) == len(touched)
     expected = [(number, "new" if number in ids else "old") for number in range(800)]
     assert bag(revised.read().collect()) == bag(expected)
+
+
+def test_a_table_below_the_size_of_a_range_is_still_shared_among_the_cores(spark, tmp_path):
+    rows = spark.range(600_000)
+    table = RangedTable(spark, str(tmp_path), rows.schema.toNullable()).fill(rows, "first")
+    assert len(table.ranges) == min(3, spark.sparkContext.defaultParallelism)
+    assert sum(each.rows for each in table.ranges) == table.read().count() == 600_000
