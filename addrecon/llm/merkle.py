@@ -28,6 +28,9 @@ from addrecon.operators.skew import broadcast_if_small, join_summary
 #: What stands in a step for the node's own digest.
 OWN = "*"
 
+#: Proofs are handed down through at most this many levels in one query plan.
+LEVELS_PER_PLAN = 3
+
 _NODE = ["index", "tree"]
 
 
@@ -94,9 +97,11 @@ class Forest:
         """Add to rows of the lowest level the ``top`` of their tree and the ``proof`` up to it.
 
         Proofs are handed down from the top, so the steps that siblings share travel only once.
+        They are staged every few levels. Spark plans a query anew after each of its shuffles, so
+        one plan for all levels would cost the driver more memory the taller the trees are.
         """
         above = None
-        for level in reversed([leaves, *self.levels[1:]]):
+        for height, level in reversed(list(enumerate([leaves, *self.levels[1:]]))):
             proof, top = F.array_compact(F.array("step")), F.col("digest")
             if above is not None:
                 above = above.selectExpr("index AS parent", "tree", "proof", "top").hint("merge")
@@ -104,6 +109,8 @@ class Forest:
                 level = level.join(above, ["parent", "tree"], "left").drop("parent")
                 proof, top = F.coalesce(F.concat(proof, "proof"), proof), F.coalesce("top", top)
             above = level.withColumns({"proof": proof, "top": top})
+            if height and height % LEVELS_PER_PLAN == 0:
+                above = stage(above.select(*_NODE, "proof", "top"), "merkle_proofs")
         return above
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from addrecon.llm.merkle import build_manifest
 from addrecon.llm.settings import MANIFEST
+from tests.compare import plan_of
 from tests.llm.brute_force import digest, merkle_entries
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 
@@ -54,3 +55,15 @@ def test_an_empty_table_has_a_root_and_verifies_nothing(spark):
     manifest = build_manifest(documents(spark, []), MANIFEST)
     assert (manifest.root, manifest.entries().count()) == (digest(), 0)
     assert not manifest.verify(documents(spark, [(1, "a")])).first().verified
+
+
+def test_a_taller_tree_needs_no_larger_plan(spark, plans):
+    def most_joins(leaves):
+        plans.clear()
+        docs = documents(spark, [(number, "a") for number in range(leaves)])
+        checked = build_manifest(docs, MANIFEST).verify(docs)
+        plans.append(plan_of(checked))
+        assert [row.verified for row in checked.collect()] == [True] * leaves
+        return max(plan.count("SortMergeJoin") for plan in plans)
+
+    assert most_joins(128) == most_joins(8)
