@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from addrecon.functions.keys import has_propid
 from addrecon.functions.text import empty_to_null
+from addrecon.operators.bloom import split_likely
 from addrecon.operators.requests import LOT_LAYER
 from addrecon.operators.responses import ANSWER_ORDER, asked_keys, identified_records, xref_rows
 from addrecon.schemas import AUTHORITY_COLUMNS, XREF_COLUMNS
@@ -17,12 +18,18 @@ def upsert_records(stored: DataFrame, unpacked: DataFrame) -> DataFrame:
     """Merge the unpacked address layer into the address snapshot, and tag each record's ``action``.
 
     A record as last answered replaces the stored one whole, nulls included. Nothing is deleted.
-    One grouping removes the copies, picks the last answer and sets it beside the stored record,
-    so the wide rows are shuffled once.
+    One grouping removes the copies, picks the last answer and sets it beside the stored record.
+    It has to sort these wide rows, so a Bloom filter sends it little more than the records that
+    were answered or have copies. All others go straight from the scan to the result.
     """
+    answers = identified_records(unpacked)
+    ids = stored.select("objectid").union(answers.select("objectid"))
+    repeated = ids.groupBy("objectid").count().where("count > 1").drop("count")
+    contested, single = split_likely(stored, stage(repeated, "repeated_records"), "objectid")
+    kept = empty_to_null(single).selectExpr(*AUTHORITY_COLUMNS, "'KEPT' AS action")
     record = f"struct({', '.join(AUTHORITY_COLUMNS)})"
-    old = empty_to_null(stored).selectExpr("objectid", f"{record} AS old")
-    new = identified_records(unpacked).selectExpr(
+    old = empty_to_null(contested).selectExpr("objectid", f"{record} AS old")
+    new = answers.selectExpr(
         "objectid", f"{record} AS new", f"struct({', '.join(ANSWER_ORDER)}) AS answered"
     )
     return (
@@ -39,6 +46,7 @@ def upsert_records(stored: DataFrame, unpacked: DataFrame) -> DataFrame:
                     ELSE 'UPDATED' END AS action""",
         )
         .select("record.*", "action")
+        .union(kept)
     )
 
 
